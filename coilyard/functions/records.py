@@ -26,16 +26,21 @@ def once(value: Column) -> Column:
 
 def literal(value, data_type: DataType) -> Column:
     """A collected value of any nested type as a constant that Catalyst can fold."""
+    return F.expr(_literal_sql(value, data_type)).cast(data_type.simpleString())
+
+
+def _literal_sql(value, data_type: DataType) -> str:
     if value is None:
-        return F.lit(None).cast(data_type)
+        return "NULL"
     if isinstance(data_type, StructType):
-        return record(**{field.name: literal(value[field.name], field.dataType) for field in data_type})
+        return f"struct({', '.join(_literal_sql(item, field.dataType) for item, field in zip(value, data_type))})"
     if isinstance(data_type, ArrayType):
-        return F.array(*(literal(item, data_type.elementType) for item in value)).cast(data_type.simpleString())
+        return f"array({', '.join(_literal_sql(item, data_type.elementType) for item in value)})"
     if isinstance(data_type, MapType):
-        keys = literal(list(value), ArrayType(data_type.keyType))
-        return F.map_from_arrays(keys, literal(list(value.values()), ArrayType(data_type.valueType)))
-    return F.lit(value) if isinstance(value, (str, float, bool)) else F.lit(str(value)).cast(data_type)
+        keys = _literal_sql(value.keys(), ArrayType(data_type.keyType))
+        return f"map_from_arrays({keys}, {_literal_sql(value.values(), ArrayType(data_type.valueType))})"
+    # Spelled as bytes, text needs no quoting, whatever it holds.
+    return f"CAST(string(X'{str(value).encode().hex()}') AS {data_type.simpleString()})"
 
 
 def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:

@@ -5,11 +5,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from coilyard.functions.clock import moment
 from coilyard.functions.draws import uniform_draw
 from coilyard.functions.numeric import all_of, finite, holds, is_finite
-from coilyard.functions.records import record
+from coilyard.functions.records import literal, record, small_frame
 from coilyard.spec import NUMERIC, Factor, ModelSpec
 
 # Rows are split with this seed: a share for validation, then a share of the rest for tuning.
@@ -19,8 +20,7 @@ TUNING_SHARE = 0.2
 
 TRAIN, TUNING, VALIDATION = "train", "tuning", "validation"
 
-_COUNTS = """array<struct<spec_name: string, column_name: string,
-    rows_before: bigint, rows_after: bigint, missing: bigint, outliers: bigint>>"""
+_MISSING, _OUTLIER = 1, 2
 
 
 def conform(frame: DataFrame, spec: ModelSpec, keep: Sequence[str] = ("ts",)) -> DataFrame:
@@ -66,22 +66,27 @@ def clean(frame: DataFrame, spec: ModelSpec, bound_target: bool = False) -> Data
 
 def cleaning_counts(frame: DataFrame, specs: Sequence[ModelSpec], by: Sequence[str] = ()) -> DataFrame:
     """Rows before and after cleaning, and each column's missing values and outliers, for all specs in one scan."""
-    counts = []
+    checks, labels = [], []
     for spec in specs:
-        period = in_period(spec)
-        rows_before, rows_after = F.count_if(period), F.count_if(period & is_usable(spec))
-        counts += [
-            record(
-                spec_name=spec.name,
-                column_name=factor.name,
-                rows_before=rows_before,
-                rows_after=rows_after,
-                missing=F.count_if(period & ~is_present(factor)),
-                outliers=F.count_if(period & is_present(factor) & ~is_allowed(factor)),
-            )
-            for factor in {factor.name: factor for factor in (spec.target, *spec.factors)}.values()
-        ]
-    return frame.groupBy(*by).agg(F.array(*counts).cast(_COUNTS).alias("counts")).select(*by, F.inline("counts"))
+        factors = {factor.name: factor for factor in (spec.target, *spec.factors)}.values()
+        faults = (F.when(is_allowed(it), 0).when(is_present(it), _OUTLIER).otherwise(_MISSING) for it in factors)
+        checks.append(F.when(in_period(spec), record(first=len(labels), faults=F.array(*faults))))
+        labels += [(spec.name, factor.name) for factor in factors]
+    checked = frame.select(*by, F.inline(F.array(*checks).cast("array<struct<first: int, faults: array<int>>>")))
+    kept = f"faults[0] != {_MISSING} AND coalesce(array_max(slice(faults, 2, size(faults))), 0) = 0 AS kept"
+    findings = checked.selectExpr("*", kept).select(*by, "first", "kept", F.posexplode("faults").alias("at", "fault"))
+    findings = findings.selectExpr(*by, "first + at AS label_no", "kept", "fault")
+    if not by:
+        unseen = [(label_no, None, None) for label_no in range(len(labels))]
+        findings = findings.union(small_frame(frame.sparkSession, unseen, "label_no int, kept boolean, fault int"))
+    counts = findings.groupBy(*by, "label_no").agg(
+        F.count("fault").alias("rows_before"),
+        F.count_if("kept").alias("rows_after"),
+        F.count_if(F.col("fault") == _MISSING).alias("missing"),
+        F.count_if(F.col("fault") == _OUTLIER).alias("outliers"),
+    )
+    label = literal(labels, DataType.fromDDL("array<struct<spec_name: string, column_name: string>>"))[F.col("label_no")]
+    return counts.withColumn("label", label).select(*by, "label.*", *counts.columns[-4:])
 
 
 def split_label(key: str, seed: int = SPLIT_SEED, holdout: bool = True) -> Column:

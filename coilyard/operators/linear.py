@@ -112,11 +112,8 @@ class LinearModel:
 
     def bind(self, frame: DataFrame, how: str = "inner") -> DataFrame:
         """Rows with their group's parameters. A left join keeps rows without a model, which then score null."""
-        terms = F.col("terms")
-        parameters = {"baseline": F.col("baseline")}
-        for at in range(len(self.design.terms)):
-            wanted = ("coefficient", "mean", "low", "high") if at < len(self.design.numerics) else ("coefficient", "mean")
-            parameters |= {f"{part}_{at}": terms[at][part] for part in wanted}
+        numeric = F.slice("terms", 1, len(self.design.terms))
+        parameters = {"baseline": F.col("baseline")} | {part: numeric[part] for part in ("coefficient", "mean", "low", "high")}
         for at, name in enumerate(self.design.categories):
             levels = _levels_of(name)
             parameters[f"effects_{at}"] = F.map_from_arrays(levels["level"], levels["coefficient"])
@@ -140,8 +137,8 @@ class LinearModel:
         parts = {}
         for at, term in enumerate(self.design.terms):
             value = term_value(term, overrides)
-            centred = (finite(value) if len(term) == 1 else value) - self._parameter(f"mean_{at}")
-            parts["*".join(term)] = self._parameter(f"coefficient_{at}") * centred
+            centred = (finite(value) if len(term) == 1 else value) - self._parameter("mean", at)
+            parts["*".join(term)] = self._parameter("coefficient", at) * centred
         for at, name in enumerate(self.design.categories):
             level = overrides.get(name, F.col(name))
             effect = F.coalesce(self._parameter(f"effects_{at}")[level], F.lit(0.0))
@@ -156,18 +153,18 @@ class LinearModel:
         parts = []
         for at, term in enumerate(self.design.terms):
             for others in ([*term[:place], *term[place + 1 :]] for place, factor in enumerate(term) if factor == name):
-                parts.append(self._parameter(f"coefficient_{at}") * (term_value(others) if others else 1.0))
+                parts.append(self._parameter("coefficient", at) * (term_value(others) if others else 1.0))
         return add_up(parts)
 
     def curvature(self, name: str) -> Column:
         """The coefficient of a numeric's square."""
         terms = enumerate(self.design.terms)
-        return add_up(self._parameter(f"coefficient_{at}") for at, term in terms if term == (name, name))
+        return add_up(self._parameter("coefficient", at) for at, term in terms if term == (name, name))
 
     def in_domain(self) -> Column:
         """Whether every numeric lies within its training extremes and every level was seen; never null."""
         inside = [
-            F.col(name).between(self._parameter(f"low_{at}"), self._parameter(f"high_{at}"))
+            F.col(name).between(self._parameter("low", at), self._parameter("high", at))
             for at, name in enumerate(self.design.numerics)
         ]
         seen = [
@@ -188,8 +185,8 @@ class LinearModel:
     def _name(self, part: str) -> str:
         return f"_{self.design.target}_{self.design.degree}_{part}"
 
-    def _parameter(self, part: str) -> Column:
-        return F.col(self._name(part))
+    def _parameter(self, part: str, term_no: int | None = None) -> Column:
+        return F.expr(f"`{self._name(part)}`" + ("" if term_no is None else f"[{term_no}]"))
 
 
 def fit_linear(frame: DataFrame, design: Design, by: Sequence[str] = (), least_norm: bool = False) -> LinearModel:

@@ -127,15 +127,14 @@ def fit_trees(
     return grid and fit_ensemble(reduce_to_cells(rows, target, grid), settings)
 
 
-def learning_curves(cells: Cells, fits: Sequence[Settings], patience: int | None = None) -> DataFrame:
-    """For each ``fit_no``, the error on both parts after every tree grown on the training part.
+def learning_curves(cells: Cells, fits: Sequence[Settings], patience: int | None = None) -> list[Sequence[list]]:
+    """For each fit, the RMSE on both parts after every tree grown on the training part.
 
     With ``patience``, a curve ends after that many trees without a new low on the tuning part.
     """
     spark, layout, base, totals = cells.table.sparkSession, cells.grid.layout, cells.mean([TRAIN]), cells.totals.asDict()
     if not cells.fits_in_task:
-        curves = run_together(spark, lambda fit: _curve(_distributed_errors(cells, fit), totals, patience), fits)
-        return spark.createDataFrame([(fit_no, *curve) for fit_no, curve in enumerate(curves)], _CURVES)
+        return run_together(spark, lambda fit: _curve(_distributed_errors(cells, fit), totals, patience), fits)
     shared = cells.shared
 
     def errors(settings: Settings) -> Iterator[list[float]]:
@@ -150,7 +149,8 @@ def learning_curves(cells: Cells, fits: Sequence[Settings], patience: int | None
             curves = (pa.array([curve], pa.list_(pa.float64())) for curve in _curve(errors(fits[fit_no]), totals, patience))
             yield pa.record_batch([[fit_no], *curves], ["fit_no", "rmse_train", "rmse_test"])
 
-    return spark.range(len(fits), numPartitions=len(fits)).mapInArrow(run_fits, _CURVES)
+    one_task_each = spark.range(len(fits), numPartitions=len(fits))
+    return [row[1:] for row in sorted(one_task_each.mapInArrow(run_fits, _CURVES).collect())]
 
 
 def _curve(errors: Iterator[Sequence[float]], totals: dict, patience: int | None) -> list[list[float | None]]:

@@ -12,6 +12,19 @@ from coilyard.sources import geojson
 from coilyard.sources.tables import read_table, store
 from coilyard.workspace import checkpoint, job_folder
 
+__all__ = [
+    "geocode_addresses",
+    "geocoder_first_feature",
+    "snap_delivery_points",
+    "label_road_nodes",
+    "stop_pair_distances",
+    "road_distance_matrix",
+    "route_shortest_paths",
+    "route_fewest_segments",
+    "delivery_road_tours",
+    "subtour_check",
+]
+
 
 def _snapped(spark: SparkSession, data_dir: str, nodes: DataFrame) -> DataFrame:
     points = read_table(spark, data_dir, "delivery_points")

@@ -20,6 +20,15 @@ from coilyard.sources.tables import COIL_KEYS, read_coils, read_table, store
 from coilyard.spec import LINEAR, ModelSpec
 from coilyard.workspace import checkpoint, job_folder
 
+__all__ = [
+    "explain_power_by_period",
+    "explain_specific_energy",
+    "coil_contributions",
+    "term_importance",
+    "reconcile_contributions",
+    "contribution_formula_file",
+]
+
 POWER_FREQUENCIES = ("ShiftWork", "Day", "Month")
 ENERGY_FREQUENCIES = ("Minute", "Hour", "ShiftWork", "Day", "Week", "Month")
 ENERGY_COLUMNS = ["tonnage", "energy", *SPECIFIC_ENERGY.numerics, *SPECIFIC_ENERGY.categories]

@@ -8,6 +8,14 @@ from coilyard.operators.cases import Requirements, screen
 from coilyard.sources.tables import read_table, store
 from coilyard.workspace import checkpoint, job_folder
 
+__all__ = [
+    "rental_fleet_plan",
+    "rental_repair_expansion",
+    "rental_lane_margins",
+    "rental_returns_balance",
+    "rental_plan_economics",
+]
+
 
 def _usable_fleets(spark: SparkSession, data_dir: str, folder: str, requirements: Requirements) -> DataFrame:
     return screen(read_table(spark, data_dir, "rental_fleets"), rentals.KEY, requirements, f"{folder}/skipped")

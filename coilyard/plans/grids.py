@@ -11,6 +11,16 @@ from coilyard.operators.cases import screen
 from coilyard.sources.tables import read_table, store
 from coilyard.workspace import checkpoint, job_folder
 
+__all__ = [
+    "load_day_profile",
+    "plant_hour_parameters",
+    "merit_order_dispatch",
+    "unit_commitment",
+    "schedule_events",
+    "schedule_cost_breakdown",
+    "generation_mix_matrix",
+]
+
 PLANNING_DAY = date(2011, 7, 1)
 PLANT_HOUR = [generation.KEY, "plant", "hour_no"]
 

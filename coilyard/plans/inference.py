@@ -17,6 +17,8 @@ from coilyard.sources.tables import read_coils, read_table, store
 from coilyard.spec import CsvFormat
 from coilyard.workspace import checkpoint, job_folder
 
+__all__ = ["score_exports_to_files", "external_model_sensitivity", "search_model_inputs"]
+
 # The spec whose model is probed and searched, and the limits on the sum and the norm of its two thicknesses.
 PROBED_SPEC = "stand2_boosted"
 MAX_SUM = 32.0

@@ -8,6 +8,14 @@ from coilyard.operators.cases import all_amounts, screen
 from coilyard.sources.tables import read_table, store
 from coilyard.workspace import checkpoint, job_folder
 
+__all__ = [
+    "supply_network_flows",
+    "transport_minimum_use",
+    "depot_option_sets",
+    "depot_selection",
+    "flow_balance_audit",
+]
+
 
 def _usable_networks(spark: SparkSession, data_dir: str, folder: str, *depot_numbers: str) -> DataFrame:
     networks = read_table(spark, data_dir, "supply_networks")

@@ -8,6 +8,8 @@ from coilyard.operators.cases import screen
 from coilyard.sources.tables import read_table, store
 from coilyard.workspace import checkpoint, job_folder
 
+__all__ = ["production_lot_sizing", "product_mix", "linear_plan_audit", "ore_blends", "mine_plan"]
+
 
 def production_lot_sizing(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """What each workshop should make and keep in stock in every period to meet demand at the least cost."""

@@ -12,6 +12,19 @@ from coilyard.operators.cleaning import clean, in_period, is_allowed
 from coilyard.operators.domain import flag_domain
 from coilyard.sources.tables import read_coils
 
+__all__ = [
+    "numeric_profile",
+    "level_profile",
+    "measure_histograms",
+    "measure_percentiles",
+    "correlation_matrix",
+    "target_correlations",
+    "model_domain",
+    "target_factor_density",
+    "frequency_ladder_totals",
+    "domain_split_shifts",
+]
+
 PERCENTILES = (1, 25, 50, 75, 99)
 CATEGORIES = ["metal", "crew"]
 AMOUNTS = ["tonnage", "energy"]

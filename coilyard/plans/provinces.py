@@ -7,6 +7,8 @@ from coilyard.sources.geojson import keyed_places
 from coilyard.sources.tables import read_table, store
 from coilyard.workspace import checkpoint, job_folder
 
+__all__ = ["capital_tours", "map_four_colouring"]
+
 
 def capital_tours(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """A shortest closed tour through each map's capitals; unreadable maps and entries are set aside."""

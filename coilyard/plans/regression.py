@@ -19,6 +19,22 @@ from coilyard.plans.preparation import SCALED_NAMES, scaled_first_stand
 from coilyard.sources.tables import read_coils, read_table, store
 from coilyard.workspace import checkpoint, job_folder, run_together
 
+__all__ = [
+    "fit_linear_per_mill",
+    "fit_stand_models_linear",
+    "coefficient_significance",
+    "fit_polynomial",
+    "ridge_cross_validation",
+    "fit_power_law",
+    "fit_power_law_offset",
+    "predict_from_stored_models",
+    "regression_metrics",
+    "model_vs_measure_density",
+    "model_formula",
+    "factor_sensitivity",
+    "model_report",
+]
+
 # Ridge penalties tried by cross-validation.
 ALPHAS = tuple(0.1 + 0.5 * step for step in range(20))
 

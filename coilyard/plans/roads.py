@@ -9,6 +9,8 @@ from coilyard.sources import geojson
 from coilyard.sources.tables import read_table, store
 from coilyard.workspace import checkpoint, job_folder
 
+__all__ = ["read_road_geometries", "road_graph_edges", "road_components", "junction_colouring"]
+
 
 def read_layers(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Each road segment once, with its geometry read."""

@@ -1,0 +1,22 @@
+"""Every job that SQL can state returns what DuckDB computes from the same tables."""
+
+import importlib
+import importlib.util
+
+import pytest
+
+from coilyard.__main__ import jobs
+from tests.support import assert_same_rows, run_sql
+
+
+def statement_of(job) -> str | None:
+    module = f"{job.__module__}_sql"
+    return importlib.util.find_spec(module) and getattr(importlib.import_module(module), job.__name__.upper(), None)
+
+
+@pytest.mark.parametrize("job", list(filter(statement_of, jobs().values())), ids=lambda job: job.__name__)
+def test_job_equals_its_statement(spark, plant, job):
+    result = job(spark, plant)
+    assert_same_rows(result, run_sql(plant, statement_of(job)))
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert not [step for step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython") if step in plan]
