@@ -11,6 +11,9 @@ from coilyard.operators.linear import LinearModel
 SIGNIFICANCE_LEVEL = 0.05
 NEGLIGIBLE_P = 1e-9
 
+# Beyond this many degrees of freedom, log-gamma differences lose more digits than a corrected normal tail does.
+_NEARLY_NORMAL = 10**6
+
 
 def significance(model: LinearModel) -> DataFrame:
     """Each term's coefficient and test. The test is null without degrees of freedom or any error to measure."""
@@ -33,6 +36,9 @@ def two_sided_p(t_value: float | None, freedom: int) -> float | None:
     if t_value is None or math.isnan(t_value):
         return None
     square = t_value * t_value
+    if freedom > _NEARLY_NORMAL:
+        density = math.exp(-square / 2) / math.sqrt(2 * math.pi)
+        return math.erfc(math.sqrt(square / 2)) + density * abs(t_value) * (square + 1) / (2 * freedom)
     if square > 3 * freedom / (freedom + 2):
         return _incomplete_beta(freedom / 2, 0.5, freedom / (freedom + square))
     return 1 - _incomplete_beta(0.5, freedom / 2, square / (freedom + square))

@@ -9,7 +9,7 @@ lines AS (
            CASE WHEN json_type(document) IS DISTINCT FROM 'OBJECT' THEN 'unreadable'
                 WHEN coalesce(kind, '') NOT IN ('LineString', 'MultiLineString') THEN 'not_a_line'
                 WHEN NOT regexp_matches(written, '["nult]') AND len(positions) >= 2
-                     AND len([1 FOR xy IN positions IF len(xy) != 2]) = 0 THEN 'ok'
+                     AND len([1 FOR xy IN positions IF len(xy) != 2 OR xy[1] + xy[2] IS NULL]) = 0 THEN 'ok'
                 ELSE 'bad_coordinates' END AS status
     FROM documents),
 edges AS (

@@ -10,6 +10,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from coilyard.spec import NUMERIC, ModelSpec
+
 
 def shared_tables(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
@@ -64,3 +66,20 @@ def grouped(frame: DataFrame, key: str) -> dict:
     for row in frame.collect():
         groups.setdefault(row[key], []).append(row)
     return groups
+
+
+def clean_coils(data_dir: str, spec: ModelSpec, in_period: bool = True, with_target: bool = True) -> pd.DataFrame:
+    """A spec's coils, selected with pandas."""
+    coils = pd.read_parquet(f"{data_dir}/coils.parquet").drop_duplicates("coil_id").sort_values("coil_id")
+    keep = (coils.ts.between(spec.start, spec.end) | (not in_period)) & (np.isfinite(coils[spec.target.name]) | (not with_target))
+    for factor in spec.factors:
+        values = coils[factor.name]
+        if factor.kind == NUMERIC:
+            keep &= values.between(factor.low, factor.high)
+        else:
+            keep &= values.notna() if factor.levels is None else values.isin(factor.levels)
+    return coils[keep].reset_index(drop=True)
+
+
+def text_lines(folder: Path, pattern: str) -> list[str]:
+    return [line for file in sorted(folder.rglob(pattern)) for line in file.read_text("utf-8").splitlines()]
