@@ -1,0 +1,44 @@
+"""Levenshtein distances of many pairs of ASCII texts at once, with one bit per letter (Myers, 1999)."""
+
+import numpy as np
+
+WORD_BITS = 64
+
+
+def edit_distances(texts: list[str], labels: list[str], text_no: np.ndarray, label_no: np.ndarray) -> np.ndarray:
+    """The distance between ``texts[text_no[i]]`` and ``labels[label_no[i]]`` for every i."""
+    distances = np.empty(len(text_no), dtype=np.int32)
+    fits_word = np.array([len(label) <= WORD_BITS for label in labels], dtype=bool)[label_no]
+    # Python's own integers hold the bits of the rare label that is longer than a machine word.
+    for chosen, word in ((fits_word, np.uint64), (~fits_word, object)):
+        used, renumbered = np.unique(label_no[chosen], return_inverse=True)
+        if used.size:
+            distances[chosen] = _scan(texts, [labels[at] for at in used], text_no[chosen], renumbered, word)
+    return distances
+
+
+def _letters(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    lengths = np.array([len(text) for text in texts])
+    return np.frombuffer("".join(texts).encode("ascii"), dtype=np.uint8), lengths.cumsum() - lengths, lengths
+
+
+def _scan(texts: list[str], labels: list[str], text_no: np.ndarray, label_no: np.ndarray, word: type) -> np.ndarray:
+    """``rises`` and ``falls`` mark where the current column of the distance table steps up and down along a label."""
+    codes, starts, lengths = _letters(labels)
+    owners = np.repeat(np.arange(len(labels)), lengths)
+    occurrences = np.zeros(len(labels) * 128, dtype=word)
+    np.add.at(occurrences, owners * 128 + codes, 1 << (np.arange(len(codes)) - starts[owners]).astype(word))
+    masks = occurrences.reshape(-1, 128).sum(axis=1)
+
+    codes, starts, lengths = _letters(texts)
+    longest_first = np.argsort(-lengths[text_no], kind="stable")
+    starts, lengths, label_no = starts[text_no[longest_first]], lengths[text_no[longest_first]], label_no[longest_first]
+    rises, falls, rows = masks[label_no], np.zeros(len(label_no), dtype=word), label_no * 128
+    for at, unfinished in enumerate(np.searchsorted(-lengths, -np.arange(lengths[0]))):
+        up, down = rises[:unfinished], falls[:unfinished]
+        equal = occurrences.take(rows[:unfinished] + codes[at:].take(starts[:unfinished]))
+        level = ((equal & up) + up ^ up) | equal | down
+        gains = (down | ~(level | up)) << 1 | 1
+        up[:], down[:] = (up & level) << 1 | ~(level | gains), gains & level
+    ups, downs = (np.bitwise_count(steps & masks[label_no]).astype(int) for steps in (rises, falls))
+    return (lengths + ups - downs)[np.argsort(longest_first)]

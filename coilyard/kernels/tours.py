@@ -7,6 +7,7 @@ EXACT_PLACES = 12
 # Longer tours are improved from several starts: as many as keep the work near that of one tour of this size.
 MAX_STARTS = 6
 SINGLE_START_PLACES = 300
+NEARBY_PLACES = 8
 
 
 def shortest_tour(distances: np.ndarray) -> np.ndarray:
@@ -22,6 +23,14 @@ def shortest_tour(distances: np.ndarray) -> np.ndarray:
     return np.roll(best, -best.argmin())
 
 
+def shortest_passage(distances: np.ndarray) -> np.ndarray:
+    """Like ``shortest_tour``, but from the first place to the last: a tour in which that closing leg is a bargain."""
+    tempting = distances.copy()
+    tempting[0, -1] = tempting[-1, 0] = -1.0 - 3 * distances.max()
+    tour = shortest_tour(tempting)
+    return tour if tour[-1] == len(tour) - 1 else np.roll(tour[::-1], 1)
+
+
 def _held_karp(distances: np.ndarray) -> np.ndarray:
     """``lengths[visited, last]`` is the shortest way from place 0 through a set of the others."""
     others = len(distances) - 1
@@ -50,30 +59,39 @@ def _nearest_neighbours(distances: np.ndarray, start: int) -> np.ndarray:
 
 
 def _improve(distances: np.ndarray, tour: np.ndarray) -> np.ndarray:
-    """Reverse a stretch (2-opt), or else move up to three places elsewhere (Or-opt), for as long as that helps."""
-    size, noise = len(tour), 1e-12 * distances.max()
-    ahead = (np.arange(size) - np.arange(size)[:, None]) % size
+    """Make moves until none helps. A long tour tries the legs at nearby places before it tries all legs."""
+    size, noise = len(tour), 1e-12 * np.abs(distances).max()
+    nearby = np.argsort(distances, axis=1)[:, : NEARBY_PLACES + 1]
     while True:
-        ring = np.concatenate([tour, tour[:4]])
-        around = distances[np.ix_(ring, ring)]
-        legs = np.diagonal(around, 1)
-
-        def reach(from_shift: int, to_shift: int) -> np.ndarray:
-            return around[from_shift : from_shift + size, to_shift : to_shift + size]
-
-        gains = np.triu(legs[:size, None] + legs[:size] - reach(0, 0) - reach(1, 1), 2)
-        if gains.max() > noise:
-            first, last = np.unravel_index(gains.argmax(), gains.shape)
-            tour[first + 1 : last + 1] = tour[last:first:-1].copy()
-            continue
-        for length in (1, 2, 3):
-            freed = legs[:size] + legs[length : length + size] - np.diagonal(around, length + 1)[:size]
-            forward, backward = reach(1, 0) + reach(length, 1), reach(length, 0) + reach(1, 1)
-            gains = np.where(ahead > length, freed[:, None] + legs[:size] - np.minimum(forward, backward), 0.0)
-            if gains.max() > noise:
-                move = np.unravel_index(gains.argmax(), gains.shape)
-                stretch, before, after = np.split(np.roll(tour, -move[0] - 1), [length, ahead[move]])
-                tour = np.concatenate([before, stretch if forward[move] <= backward[move] else stretch[::-1], after])
-                break
-        else:
+        better = None
+        if size > 10 * NEARBY_PLACES:
+            close = np.argsort(tour)[nearby[tour]]
+            better = _move(distances, tour, np.hstack([close, (np.roll(close, -1, axis=0) - 1) % size]), noise)
+        if better is None and (better := _move(distances, tour, np.arange(size)[None], noise)) is None:
             return tour
+        tour = better
+
+
+def _move(distances: np.ndarray, tour: np.ndarray, other: np.ndarray, noise: float) -> np.ndarray | None:
+    """The tour after its best reversal of a stretch (2-opt), or else relocation of up to three places (Or-opt).
+
+    A move opens the leg after some position, and the leg after one of that position's ``other`` positions.
+    """
+    ring, own = np.concatenate([tour, tour[:4]]), np.arange(len(tour))[:, None]
+    ahead = (other - own) % len(tour)
+
+    def between(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        return distances.take(ring[first] * len(tour) + ring[second])
+
+    opened = between(own, own + 1) + between(other, other + 1)
+    for length in (0, 1, 2, 3):
+        backward = between(own + length, other) + between(own + 1, other + 1)
+        forward = between(own + 1, other) + between(own + length, other + 1) if length > 1 else backward
+        bridged = between(own + length, own + length + 1) - between(own, own + length + 1)
+        gains = np.where(ahead > length, opened + bridged - np.minimum(forward, backward), 0.0)
+        best = np.unravel_index(gains.argmax(), gains.shape)
+        if gains[best] > noise:
+            stretch, passed, rest = np.split(np.roll(tour, -best[0] - 1), [length, ahead[best]])
+            stretch = stretch if forward[best] <= backward[best] else stretch[::-1]
+            return np.concatenate([passed if length else passed[::-1], stretch, rest])
+    return None

@@ -3,16 +3,20 @@
 import re
 import unicodedata
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coilyard.functions.numeric import is_finite
 from coilyard.functions.records import once, per_case
+from coilyard.kernels.edit_distance import edit_distances
 from coilyard.operators.partitioning import attach, hash_blocks, spread
 from coilyard.workspace import checkpoint
 
 MATCHES = 5
-STREETS_PER_PAGE = 256
+STREETS_PER_PAGE = 128
+
+_STREET = ["postcode", "street"]
 
 
 def normalise(text: str | None) -> str | None:
@@ -31,22 +35,21 @@ def geocode(points: DataFrame, register: DataFrame, key: str, matches: int = MAT
     sample than a known ``radius``, so by the triangle inequality most streets are ruled out whole.
     """
     normalised = per_case(normalise, "string")
-    addresses = checkpoint(points.select(key, normalised("address").alias("text")))
+    addresses = checkpoint(spread(points.select(key, "address"), key).select(key, normalised("address").alias("text")))
     postcode = F.try_element_at(F.regexp_extract_all("text", F.lit(r"\b[0-9]{5}\b"), 0), F.lit(-1))
     questions = spread(addresses.select("text").distinct()).withColumn("postcode", once(postcode))
 
     located = register.where(is_finite("lon") & is_finite("lat") & F.col("postcode").isNotNull())
     label = normalised(F.concat_ws(" ", "house_no", "street", "postcode", "town")).alias("label")
-    street = F.to_json(F.array("street", "postcode", "town")).alias("street")
-    entries = checkpoint(located.select("postcode", street, label, "address_id", "lon", "lat"))
+    # Two streets of a postcode whose hashes collide only make one street with a larger radius.
+    street = F.xxhash64("street", "town").alias("street")
+    entries = checkpoint(spread(located, "address_id").select("postcode", street, label, "address_id", "lon", "lat"))
 
     promising = _promising_streets(questions, _street_pages(entries, matches), matches)
-    # With a threshold, the distance is computed in a narrow band and is -1 beyond it.
-    distance = F.expr("IF(reach IS NULL, levenshtein(text, label), levenshtein(text, label, reach))")
     best = (
-        attach(promising, entries.drop("postcode"), ["street"])
-        .withColumn("distance", once(distance))
-        .where(F.col("distance") >= 0)
+        attach(promising, entries, _STREET)
+        .withColumn("distance", once(F.arrow_udf(_distances, "int")("text", "label")))
+        .where(F.col("reach").isNull() | (F.col("distance") <= F.col("reach")))
         .withColumn("match_rank", F.row_number().over(Window.partitionBy("text").orderBy("distance", "address_id")))
         .where(F.col("match_rank") <= matches)
         .select("text", "match_rank", "address_id", "distance", "lon", "lat")
@@ -57,29 +60,43 @@ def geocode(points: DataFrame, register: DataFrame, key: str, matches: int = MAT
 def _street_pages(entries: DataFrame, matches: int) -> DataFrame:
     """Each postcode's streets in pages of bounded length.
 
-    A street has its ``sample``, its ``radius``, and the distances of the ``matches`` entries ``nearest`` the sample.
+    A street has its ``sample``, its ``radius``, and the distance from the sample that takes in ``enough`` entries.
     """
-    samples = entries.groupBy("street").agg(F.min("label").alias("sample"))
-    street = ["postcode", "street", "sample"]
-    rings = entries.join(samples, "street").groupBy(*street, F.levenshtein("label", "sample").alias("gap")).count()
+    samples = entries.groupBy(*_STREET).agg(F.min("label").alias("sample"))
+    gap = once(F.arrow_udf(_distances, "int")("label", "sample"))
+    rings = attach(entries, samples, _STREET).withColumn("gap", gap).groupBy(*_STREET, "sample", "gap").count()
     gaps = F.flatten(F.collect_list(F.array_repeat("gap", F.least("count", F.lit(matches)).cast("int"))))
-    streets = rings.groupBy(*street).agg(
-        F.max("gap").alias("radius"), F.slice(F.sort_array(gaps), 1, matches).alias("nearest")
+    streets = rings.groupBy(*_STREET, "sample").agg(
+        F.max("gap").alias("radius"), F.get(F.sort_array(gaps), matches - 1).alias("enough")
     )
     paged = hash_blocks(checkpoint(streets), ["postcode"], ["street"], STREETS_PER_PAGE)
     return paged.groupBy("postcode", "block").agg(F.collect_list(F.struct(*streets.columns[1:])).alias("streets"))
 
 
 def _promising_streets(questions: DataFrame, pages: DataFrame, matches: int) -> DataFrame:
-    """The streets that may hold an entry within ``reach``, the distance that is sure to take in enough entries."""
-    spans = """sort_array(transform(streets, it -> named_struct(
-        'gap', levenshtein(text, it.sample), 'street', it.street, 'radius', it.radius, 'nearest', it.nearest)))"""
-    sure = f"sort_array(flatten(transform(slice(spans, 1, {matches}), it -> transform(it.nearest, near -> it.gap + near))))"
+    """The streets that may hold an entry within ``reach``, a distance that is sure to take in enough entries."""
+    gaps = F.arrow_udf(_distances_to_each, "array<int>")("text", "streets.sample")
+    in_one_street = F.array_min(F.zip_with("gaps", "streets.enough", lambda gap, enough: gap + enough))
+    may_hold = "reach IS NULL OR gap - radius <= reach"
     within_page = (
         attach(questions, pages.drop("block"), ["postcode"])
-        .select("text", once(F.expr(spans)).alias("spans"))
-        .withColumn("reach", once(F.get(F.expr(sure), matches - 1)))
-        .selectExpr("text", "reach", "inline(filter(spans, it -> reach IS NULL OR it.gap - it.radius <= reach))")
+        .withColumn("gaps", once(gaps))
+        .withColumn("reach", once(F.least(in_one_street, F.get(F.sort_array("gaps"), matches - 1))))
+        .select("*", F.posexplode("gaps").alias("at", "gap"))
+        .selectExpr("text", "postcode", "reach", "gap", "streets[at].street AS street", "streets[at].radius AS radius")
+        .where(may_hold)
     )
     overall = spread(within_page, "text").withColumn("reach", F.min("reach").over(Window.partitionBy("text")))
-    return overall.where("reach IS NULL OR gap - radius <= reach").select("text", "reach", "street")
+    return overall.where(may_hold).select("text", "reach", *_STREET)
+
+
+def _distances(texts: pa.Array, labels: pa.Array) -> pa.Array:
+    """What ``levenshtein`` gives for normalised text, in a small part of its time."""
+    texts, labels = texts.dictionary_encode(), labels.dictionary_encode()
+    distinct = texts.dictionary.to_pylist(), labels.dictionary.to_pylist()
+    return pa.array(edit_distances(*distinct, texts.indices.to_numpy(), labels.indices.to_numpy()))
+
+
+def _distances_to_each(texts: pa.Array, labels: pa.Array) -> pa.Array:
+    distances = _distances(texts.take(labels.value_parent_indices()), labels.flatten())
+    return pa.ListArray.from_arrays(labels.offsets.to_numpy() - labels.offsets[0].as_py(), distances)

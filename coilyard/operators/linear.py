@@ -15,7 +15,7 @@ from coilyard.operators.domain import sensitivity
 from coilyard.operators.features import polynomial_terms, term_value
 from coilyard.operators.moments import cell_moments
 from coilyard.operators.partitioning import attach, spread
-from coilyard.sources.tables import exists, read_stored, store, store_partitions
+from coilyard.sources.tables import list_folder, read_stored, store, store_partitions
 from coilyard.spec import ModelSpec
 from coilyard.workspace import checkpoint
 
@@ -91,7 +91,7 @@ class LinearModel:
     def save_once(self, path: str) -> "LinearModel":
         """Like ``save``, unless a complete copy is there already: then that stands, and nothing is fitted."""
         spark = self.table.sparkSession
-        if exists(spark, f"{path}/_SUCCESS"):
+        if "_SUCCESS" in list_folder(spark, path):
             return replace(self, table=read_stored(spark, path, self.table.schema))
         return self.save(path)
 
@@ -215,13 +215,18 @@ def coefficients(models: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return models.where("is_fitted").select(*by, "target", F.inline(F.concat(F.array(intercept), others)), "n_rows", "r2")
 
 
+def with_model_name(frame: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add ``model_name``: the target and the group, spelled so that any file system takes it as a folder name."""
+    parts = (F.url_encode(F.col(key).cast("string")) for key in ["target", *by])
+    return frame.withColumn("model_name", F.concat_ws("@", *parts))
+
+
 def store_each(models: DataFrame, path: str, by: Sequence[str] = ()) -> DataFrame:
     """Store each target's and group's model in a partition of its own, and return all models at ``path``.
 
     Fails unless every parameter is read back bit for bit, which makes the stored models predict as these do.
     """
-    name = F.concat_ws("+", *(F.url_encode(F.col(key).cast("string")) for key in ["target", *by]))
-    named = checkpoint(models.withColumn("model_name", name))
+    named = checkpoint(with_model_name(models, by))
     store_partitions(spread(named, "model_name"), path, ["model_name"])
     stored = checkpoint(read_stored(named.sparkSession, path, named.schema))
     if not named.subtract(stored).isEmpty():

@@ -7,17 +7,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
 from coilyard.functions.records import literal
-from coilyard.workspace import checkpoint
+from coilyard.workspace import checkpoint, is_single_machine
 
 MAX_BROADCAST_BYTES = 32 * 2**20
-LOOKUP_SALTS = 32
+JOIN_BLOCK_ROWS = 200_000
+STREAM_SALTS = 32
+
+# A group that is not among this many largest holds too small a share of the rows to hold up a join.
+MAX_HOT_GROUPS = 50_000
+
 MAX_WINDOW_ROWS = 500_000
 PAIR_BLOCK_ROWS = 500
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks the session is set up to run per stage."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """How many tasks a stage should have: one per core of a single machine, else what the cluster is set up for."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_single_machine(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
@@ -37,12 +43,31 @@ def attach(rows: DataFrame, lookup: DataFrame, by: Sequence[str] = (), how: str
     size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     if size <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), list(by), how)
+    return _salted_join(rows, lookup, list(by), how)
+
+
+def _salted_join(rows: DataFrame, lookup: DataFrame, by: list[str], how: str) -> DataFrame:
+    """Deal a key's rows into blocks, each with its own copy of the key's lookup rows. Only hot keys get several.
+
+    The rows of a stream cannot be counted beforehand, so there every key gets ``STREAM_SALTS`` blocks.
+    """
+    if rows.isStreaming:
+        counted, lookup = (side.withColumn("_salts", F.lit(STREAM_SALTS)) for side in (rows, lookup))
+    else:
+        hot = hot_groups(rows, by, JOIN_BLOCK_ROWS).withColumnRenamed("n_blocks", "_salts")
+        counted, lookup = (side.join(hot, by, "left").fillna({"_salts": 1}) for side in (rows, lookup))
     plain = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*plain), F.lit(LOOKUP_SALTS)))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(LOOKUP_SALTS - 1))))
+    salted = counted.withColumn("_salt", F.pmod(F.hash(*plain), "_salts")).drop("_salts")
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))).drop("_salts")
     return salted.join(copies.hint("merge"), [*by, "_salt"], how).drop("_salt")
 
 
+def hot_groups(frame: DataFrame, by: Sequence[str], block_rows: int) -> DataFrame:
+    """The ``MAX_HOT_GROUPS`` largest groups that exceed ``block_rows``, with their ``n_blocks``, marked for broadcast."""
+    counts = frame.groupBy(*by).agg(F.ceil(F.count("*") / block_rows).cast("int").alias("n_blocks"))
+    return F.broadcast(checkpoint(counts.where("n_blocks > 1").orderBy(F.desc("n_blocks"), *by).limit(MAX_HOT_GROUPS)))
+
+
 def _attach_constants(rows: DataFrame, lookup: DataFrame, how: str) -> DataFrame:
     found = lookup.take(2)
     if len(found) > 1:

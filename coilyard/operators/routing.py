@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from coilyard.operators.graph import TiledGraph, components
 from coilyard.operators.partitioning import attach, largest_group, number_rows, unordered_pairs
 from coilyard.operators.paths import shortest_paths
-from coilyard.operators.tours import matrix_tours, require_tourable
+from coilyard.operators.tours import cut_sections, matrix_tours
 from coilyard.workspace import checkpoint
 
 ROUTE = "route_id"
@@ -44,12 +44,14 @@ def paths_from_start(graph: TiledGraph, snapped: DataFrame, fewest_edges: bool =
 def reachable_stops(graph: TiledGraph, snapped: DataFrame) -> DataFrame:
     """Points with ``is_start``, and with the ``reason`` why their route's tour cannot reach them, or null."""
     located = snapped.dropna(subset="node").join(components(graph).hint("merge"), "node")
-    located = checkpoint(located.select(ROUTE, "point_id", "stop_type", "node", "component"))
+    located = checkpoint(located.select(ROUTE, "point_id", "stop_type", "node", "node_x", "node_y", "component"))
     start = F.min(F.struct(F.col("stop_type") != START_TYPE, "point_id", "component"))
     placed = attach(located, located.groupBy(ROUTE).agg(start.alias("start")), [ROUTE]).selectExpr(
         ROUTE,
         "point_id",
         "node",
+        "node_x AS x",
+        "node_y AS y",
         "point_id = start.point_id AS is_start",
         "IF(component != start.component, 'no road from the start', NULL) AS reason",
     )
@@ -59,23 +61,19 @@ def reachable_stops(graph: TiledGraph, snapped: DataFrame) -> DataFrame:
 
 def road_tours(graph: TiledGraph, stops: DataFrame) -> DataFrame:
     """Reachable stops in the order of a shortest closed tour. Stops that share a node are toured as one place."""
-    places = checkpoint(stops.groupBy(ROUTE, "node").agg(F.count("*").alias("n"), (~F.max("is_start")).alias("later")))
-    largest = require_tourable(places, ROUTE)
-    places = number_rows(places, [ROUTE], ["later", "node"], largest).selectExpr(ROUTE, "int(row_no) AS place_no", "node", "n")
-    pairs = unordered_pairs(places.drop("n"), [ROUTE], "place_no").selectExpr(
-        ROUTE, "a.place_no AS a", "b.place_no AS b", "a.node AS first", "b.node AS second"
-    )
-    route = Window.partitionBy(ROUTE)
-    visits = matrix_tours(places, _measure(graph, pairs), ROUTE).withColumns(
-        {"n_stops": F.sum("n").over(route), "before": F.sum("n").over(route.orderBy("position")) - F.col("n")}
-    )
     place = [ROUTE, "node"]
-    queued = number_rows(stops.withColumn("later", ~F.col("is_start")), place, ["later", "point_id"], largest_group(stops, place))
-    return queued.join(visits.hint("merge"), place).selectExpr(
+    stops = stops.withColumn("precedence", ~F.col("is_start"))
+    places = stops.groupBy(*place, "x", "y").agg(F.count("*").alias("n"), F.min("precedence").alias("precedence"))
+    sections = cut_sections(checkpoint(places), ROUTE, "node")
+    pairs = unordered_pairs(sections.places.select(*sections.keys, "place_no", "node"), sections.keys, "place_no").selectExpr(
+        *sections.keys, "a.place_no AS a", "b.place_no AS b", "a.node AS first", "b.node AS second"
+    )
+    queued = number_rows(stops, place, ["precedence", "point_id"], largest_group(stops, place))
+    return attach(queued.select(*place, "point_id", "row_no"), matrix_tours(sections, _measure(graph, pairs)), place).selectExpr(
         ROUTE,
         "point_id",
-        "int(n_stops) AS n_stops",
-        "int(before + row_no + 1) AS position",
+        "n_stops",
+        "int(position + row_no) AS position",
         "IF(row_no = n - 1, leg, 0D) AS leg",
         "tour_length",
     )

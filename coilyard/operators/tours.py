@@ -1,75 +1,125 @@
 """Closed tours through the stops of many routes, and checks of tours that others have planned."""
 
+from dataclasses import dataclass
+
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coilyard.functions.numeric import array_sum
-from coilyard.functions.records import once, per_case
-from coilyard.kernels.tours import shortest_tour
+from coilyard.functions.records import per_case, record, stack
+from coilyard.kernels.tours import shortest_passage, shortest_tour
 from coilyard.operators.graph import TILE_EDGES, TiledGraph, components
-from coilyard.operators.partitioning import hash_blocks, largest_group, spread
+from coilyard.operators.partitioning import attach, hash_blocks, largest_group, number_rows, spread
+from coilyard.operators.spatial import z_order
 from coilyard.workspace import checkpoint
 
-# A tour is ordered from its full distance matrix within one task.
-MAX_TOUR_PLACES = 2000
+# One task orders this many places from their distance matrix. A longer route is cut into sections of that length.
+SECTION_PLACES = 1000
 
 _TOUR = "array<struct<place_no: int, leg: double>>"
 
 
-def require_tourable(places: DataFrame, route: str) -> int:
-    """The number of places on the longest route. Fails before any matrix is built if that is too many."""
-    largest = largest_group(places, [route])
-    if largest > MAX_TOUR_PLACES:
-        raise ValueError(f"a route has {largest} distinct places; split it into routes of at most {MAX_TOUR_PLACES}")
-    return largest
+@dataclass(frozen=True)
+class Sections:
+    """The places of routes, each with its ``section`` and its ``place_no`` in that section.
+
+    Most routes are one section, which is toured. A longer route is cut along the Z curve, and each section is
+    crossed from its first place to the first of the next, of which it has a ``borrowed`` copy.
+    """
 
+    places: DataFrame
+    route: str
+    any_cut: bool
 
-def straight_tours(stops: DataFrame, route: str, x: str, y: str) -> DataFrame:
-    """Stops in the order of a shortest closed tour by straight lines, starting at the least stop of each route."""
-    require_tourable(stops, route)
-    stop = F.struct(*(name for name in stops.columns if name != route))
-    routes = spread(stops, route).groupBy(route).agg(F.sort_array(F.collect_list(stop)).alias("places"))
-    return _visits(routes, route, per_case(_tour_by_position, _TOUR)(f"places.{x}", f"places.{y}"))
+    @property
+    def keys(self) -> list[str]:
+        return [self.route, "section"]
 
 
-def matrix_tours(places: DataFrame, distances: DataFrame, route: str) -> DataFrame:
-    """Places, numbered by ``place_no`` from the start at 0, in the order of a shortest closed tour.
+def cut_sections(places: DataFrame, route: str, name: str) -> Sections:
+    """Sections of places with a unique ``name`` in their route, a position ``x``, ``y`` and a number ``n`` of stops.
 
-    ``distances`` has each route's ``distance`` between every two places ``a`` and ``b``, one way round.
+    A tour starts at the place with the least ``precedence``.
     """
-    place = F.struct("place_no", *(name for name in places.columns if name not in (route, "place_no")))
-    listed = spread(places, route).groupBy(route).agg(F.sort_array(F.collect_list(place)).alias("places"))
-    cells = spread(distances, route).groupBy(route).agg(F.collect_list(F.struct("a", "b", "distance")).alias("cells"))
-    tour = per_case(_tour_by_matrix, _TOUR)(F.size("places"), "cells.a", "cells.b", "cells.distance")
-    return _visits(listed.join(cells.hint("merge"), route, "left"), route, tour)
+    largest, whole = largest_group(places, [route]), {"section": F.lit(0), "borrowed": F.lit(False)}
+    if largest <= SECTION_PLACES:
+        numbered = number_rows(spread(places, route), [route], ["precedence", name], largest).withColumns(whole)
+        return Sections(numbered.withColumn("place_no", F.col("row_no").cast("int")).drop("row_no"), route, False)
+
+    routes = places.groupBy(route).agg(
+        F.count("*").alias("size"),
+        F.min(F.struct("precedence", name, "x", "y")).alias("start"),
+        record(x=F.min("x"), y=F.min("y")).alias("corner"),
+        F.try_divide(F.lit(2**20 - 1), F.greatest(F.max("x") - F.min("x"), F.max("y") - F.min("y"))).alias("zoom"),
+    )
+    z, start_z = (z_order(f"({it}x - corner.x) * zoom", f"({it}y - corner.y) * zoom") for it in ("", "start."))
+    # The curve is followed from the start onwards, and then from its beginning up to the start.
+    lap = F.when(F.col(name) == F.col("start")[name], 0).when(z >= start_z, 1).otherwise(2)
+    numbered = number_rows(attach(places, routes, [route]).withColumns({"lap": lap, "z": z}), [route], ["lap", "z", name], largest)
+    row_no, before = F.col("row_no"), F.pmod(F.col("row_no") - 1, "size")
+    own = record(section=F.floor(row_no / SECTION_PLACES), place_no=row_no % SECTION_PLACES, borrowed=False)
+    lent = record(section=F.floor(before / SECTION_PLACES), place_no=before % SECTION_PLACES + 1, borrowed=True)
+    roles = F.when((F.col("size") > SECTION_PLACES) & (own.place_no == 0), F.array(own, lent)).otherwise(F.array(own))
+    sectioned = numbered.select(*places.columns, F.inline(roles)).withColumn("place_no", F.col("place_no").cast("int"))
+    return Sections(checkpoint(sectioned), route, True)
+
+
+def straight_tours(sections: Sections) -> DataFrame:
+    """Places in the order of a shortest closed tour by straight lines."""
+    order = per_case(_order_by_position, _TOUR)(F.array_max("places.borrowed"), "places.x", "places.y")
+    return _visits(sections, _gather(sections, sections.places, "place_no", "places").withColumn("tour", order))
+
 
+def matrix_tours(sections: Sections, distances: DataFrame) -> DataFrame:
+    """Places in the order of a shortest closed tour, given the ``distance`` of each section's places ``a`` < ``b``."""
+    cells = _gather(sections, distances.select(*sections.keys, "a", "b", "distance"), "a", "cells")
+    listed = _gather(sections, sections.places, "place_no", "places").join(cells.hint("merge"), sections.keys, "left")
+    order = per_case(_order_by_matrix, _TOUR)(F.array_max("places.borrowed"), F.size("places"), "cells.distance")
+    return _visits(sections, listed.withColumn("tour", order).drop("cells"))
 
-def _visits(routes: DataFrame, route: str, tour: Column) -> DataFrame:
-    """One row per place of each route's tour. Fails unless the tour visits every place exactly once."""
-    complete = F.array_sort("tour.place_no") == F.sequence(F.lit(0), F.size("places") - 1)
+
+def _gather(sections: Sections, rows: DataFrame, first: str, alias: str) -> DataFrame:
+    item = F.struct(first, *(name for name in rows.columns if name not in (first, *sections.keys)))
+    return spread(rows, *sections.keys).groupBy(*sections.keys).agg(F.sort_array(F.collect_list(item)).alias(alias))
+
+
+def _visits(sections: Sections, ordered: DataFrame) -> DataFrame:
+    """One row per place, with the ``position`` of its first stop and the ``leg`` to the next place.
+
+    Fails unless every place is visited exactly once.
+    """
+    complete = F.sort_array("tour.place_no") == F.sequence(F.lit(0), F.size("places") - 1 - F.array_max("places.borrowed").cast("int"))
     length = F.when(complete, array_sum(F.col("tour.leg"))).otherwise(F.raise_error("a tour misses or repeats a stop"))
-    visits = F.transform(
-        "tour", lambda it, at: F.col("places")[it.place_no].withField("position", at + 1).withField("leg", it.leg)
+    stops = F.expr("aggregate(tour, 0L, (total, it) -> total + places[it.place_no].n)")
+    totals = {"before": F.lit(0), "n_stops": stops, "tour_length": length}
+    if sections.any_cut:
+        ordered, route = checkpoint(ordered), Window.partitionBy(sections.route)
+        sums = {name: F.sum(name).over(route) for name in ("n_stops", "tour_length")}
+        sums["before"] = F.sum("n_stops").over(route.orderBy("section")) - F.col("n_stops")
+        ordered = ordered.join(ordered.withColumns(totals).select(*sections.keys, *totals).withColumns(sums), sections.keys)
+    else:
+        ordered = ordered.select("*", stack([record(**totals)]))
+    visits = ordered.select("*", F.posexplode("tour").alias("at", "visit")).select(
+        *sections.keys, *totals, "at", "visit.leg", F.inline(F.array(F.col("places")[F.col("visit.place_no")]))
     )
-    toured = routes.withColumn("tour", tour).withColumn("tour_length", once(length))
-    return toured.select(route, F.size("places").alias("n_stops"), F.inline(visits), "tour_length")
+    position = F.col("before") + F.sum("n").over(Window.partitionBy(*sections.keys).orderBy("at")) - F.col("n") + 1
+    return visits.withColumns({"position": position.cast("int"), "n_stops": F.col("n_stops").cast("int")})
 
 
-def _tour_by_position(xs: list[float], ys: list[float]) -> list[tuple]:
-    return _legs(np.hypot(np.subtract.outer(xs, xs), np.subtract.outer(ys, ys)))
+def _order_by_position(is_passage: bool, xs: list[float], ys: list[float]) -> list[tuple]:
+    return _legs(is_passage, np.hypot(np.subtract.outer(xs, xs), np.subtract.outer(ys, ys)))
 
 
-def _tour_by_matrix(size: int, firsts: list | None, seconds: list | None, lengths: list | None) -> list[tuple]:
+def _order_by_matrix(is_passage: bool, size: int, upper_triangle: list[float] | None) -> list[tuple]:
     distances = np.zeros((size, size))
-    if lengths:
-        distances[firsts, seconds] = distances[seconds, firsts] = lengths
-    return _legs(distances)
+    distances[np.triu_indices(size, 1)] = upper_triangle or []
+    return _legs(is_passage, distances + distances.T)
 
 
-def _legs(distances: np.ndarray) -> list[tuple]:
-    tour = shortest_tour(distances)
-    return list(zip(tour.tolist(), distances[tour, np.roll(tour, -1)].tolist()))
+def _legs(is_passage: bool, distances: np.ndarray) -> list[tuple]:
+    way = shortest_passage(distances) if is_passage else np.append(shortest_tour(distances), 0)
+    return list(zip(way.tolist(), distances[way[:-1], way[1:]].tolist()))
 
 
 def check_sequences(points: DataFrame, tile_edges: int = TILE_EDGES) -> DataFrame:

@@ -212,7 +212,7 @@ def _grow_with_mllib(cells: Cells, settings: Settings, parts: Sequence[str]) ->
     path = f"{job_folder(spark)}/mllib"
     model.save(path)
     term, threshold = "split.featureIndex", "split.leftCategoriesOrThreshold[0]"
-    slot = f"""CASE WHEN leftChild < 0 THEN -1 WHEN {term} < {layout.n_numerics} THEN {term} * {BINS} + floor({threshold})
+    slot = f"""CASE WHEN leftChild < 0 THEN -1 WHEN {term} < {layout.n_numerics} THEN floor({threshold})
         ELSE {term} + {layout.binned - layout.n_numerics} END"""
     nodes = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*")
     value = F.col("prediction") * F.lit(np.array(model.treeWeights))[F.col("treeID")]

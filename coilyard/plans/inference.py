@@ -30,7 +30,7 @@ def supplied_models(spark: SparkSession, data_dir: str, models_path: str | None
     """The models of the data's specs, or the ``.onnx`` files at ``models_path`` under their file names."""
     if models_path is None:
         return load_external_models(read_table(spark, data_dir, "model_specs"))
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.onnx").load(models_path)
+    files = spark.read.format("binaryFile").load(models_path, pathGlobFilter="*.onnx", recursiveFileLookup=True)
     name = F.regexp_extract("path", r"([^/]*)\.onnx$", 1).alias("spec_name")
     return load_external_models(files.select(name, F.col("content").alias("onnx_model")))
 
@@ -92,7 +92,7 @@ def search_model_inputs(spark: SparkSession, data_dir: str, output_dir: str | No
             candidates = candidates.withColumn(name, clamp(most, ranges[name][0], F.col(name)))
         return candidates
 
-    effort = search.Effort(rounds, candidates=24, rounds_per_pass=10, wide_share=0.5, final_radius=0.02)
+    effort = search.Effort(rounds, candidates=80, rounds_per_pass=10, wide_share=0.7, final_radius=0.02)
     searched = search.minimise(groups, keys, ranges, lambda rows: rows.withColumns(outcomes), effort, within_limits)
     store(search.feasible_trace(searched, keys), f"{job_folder(spark, output_dir)}/trace")
     feasible = F.col("best.violation") == 0

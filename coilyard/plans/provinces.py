@@ -14,7 +14,8 @@ def capital_tours(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """A shortest closed tour through each map's capitals; unreadable maps and entries are set aside."""
     places = checkpoint(keyed_places(read_table(spark, data_dir, "province_maps"), "map_id", "capitals", "left_out"))
     store(places.dropna(subset="reason").select("map_id", "province", "reason"), f"{job_folder(spark, output_dir)}/skipped")
-    toured = tours.straight_tours(places.where("reason IS NULL").drop("reason"), "map_id", "lat", "long")
+    stops = places.where("reason IS NULL").selectExpr("map_id", "province", "capital", "lat AS x", "long AS y", "1 AS n", "0 AS precedence")
+    toured = tours.straight_tours(tours.cut_sections(stops, "map_id", "province"))
     return toured.select("map_id", "province", "capital", "n_stops", "position", "leg", "tour_length")
 
 

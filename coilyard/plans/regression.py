@@ -12,8 +12,8 @@ from coilyard.mill import FIRST_STAND, POWER_SPECS
 from coilyard.operators import power_law, profiles, report, ridge
 from coilyard.operators.cleaning import clean, in_period, is_usable
 from coilyard.operators.formulas import display_number, sql_formula
-from coilyard.operators.linear import Design, LinearModel, coefficients, fit_linear, store_each
-from coilyard.operators.partitioning import attach
+from coilyard.operators.linear import Design, LinearModel, coefficients, fit_linear, store_each, with_model_name
+from coilyard.operators.partitioning import attach, spread
 from coilyard.operators.significance import significance
 from coilyard.plans.preparation import SCALED_NAMES, scaled_first_stand
 from coilyard.sources.tables import read_coils, read_table, store
@@ -167,5 +167,6 @@ def model_report(spark: SparkSession, data_dir: str, output_dir: str | None = No
     coils = checkpoint(read_coils(spark, data_dir, FIRST_STAND.columns).where(in_period(FIRST_STAND)).drop("coil_id"))
     model = first_stand_model(coils, ["mill"]).save(f"{folder}/models")
     reports = checkpoint(report.model_reports(coils, FIRST_STAND, model, datetime.now(UTC)))
-    reports.write.mode("overwrite").partitionBy("mill").json(f"{folder}/reports", ignoreNullFields=False)
+    writer = spread(with_model_name(reports, ["mill"]), "model_name").write.mode("overwrite").partitionBy("model_name")
+    writer.json(f"{folder}/reports", ignoreNullFields=False)
     return report.report_figures(reports, ["mill"])

@@ -38,9 +38,11 @@ def store_partitions(frame: DataFrame, path: str, partition_by: Sequence[str]) -
     frame.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)
+def list_folder(spark: SparkSession, path: str) -> list[str]:
+    """The names directly inside a folder of any Hadoop file system; none if it does not exist."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    file_system = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    return [entry.getPath().getName() for entry in file_system.listStatus(folder)] if file_system.exists(folder) else []
 
 
 def folder_name(name: str) -> str:

@@ -16,13 +16,17 @@ CONCURRENT_JOBS = 8
 _setup_lock = threading.Lock()
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    return bool(re.fullmatch(r"local(\[.*])?", spark.sparkContext.master))
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
     context = spark.sparkContext
     with _setup_lock:
         root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
         if not root:
-            if not re.fullmatch(r"local(\[.*])?", context.master):
+            if not is_single_machine(spark):
                 raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
             root = tempfile.mkdtemp(prefix="coilyard-")
         if not context.getCheckpointDir():

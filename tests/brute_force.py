@@ -42,7 +42,7 @@ def linear_program(cost: dict, rules: list[tuple[dict, str, float]], exact: bool
     for row in range(m):
         if basis[row] >= n + m and abs(table[row, : n + m]).max() > zero:
             pivot(row, abs(table[row, : n + m]).argmax())
-    return ("optimal", float(-table[m, -1])) if descend(m) else ("unbounded", None)
+    return ("optimal", round(float(-table[m, -1]), 9)) if descend(m) else ("unbounded", None)
 
 
 def all_distances(edges: list[tuple]) -> dict:

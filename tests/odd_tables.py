@@ -14,6 +14,7 @@ CASE_TABLES = ("supply_networks", "grid_days", "mine_cases", "rental_fleets", "w
 TABLES = ("coils", "coil_exports", "model_specs", "road_segments", "delivery_points", "gazetteer", "province_maps", *CASE_TABLES)
 
 AWKWARD_GRADE = "l'or \\ ${x}=1"
+AWKWARD_MILLS = ("007", "a/b=c d+é%", "")
 ODD_AREA = 900
 
 
@@ -43,7 +44,7 @@ def _coils(coils: list[dict], chance: random.Random, ids: count) -> list[dict]:
     return [
         *(variant(**{name: value}) for name in measures for value in BAD_NUMBERS),
         *(variant(ts=datetime.fromisoformat(time)) for time in edges + clock_changes),
-        *(variant(mill=mill) for mill in ("007", "a/b=c d") for _ in range(150)),
+        *(variant(mill=mill) for mill in AWKWARD_MILLS for _ in range(150)),
         *(variant(mill="one grade", metal="KD12", crew=None) for _ in range(40)),
         *(variant(mill="M00000", metal=metal) for metal in (AWKWARD_GRADE, "", "other") for _ in range(12)),
         *[variant()] * 300,
@@ -61,7 +62,7 @@ def _exports(ids: count) -> list[dict]:
         "larg;pf1\n1;2\n1;2;3\n",
     ]
     sent = datetime(2024, 6, 1, 8, 0, 0, 250)
-    return [{"file_id": next(ids), "mill": mill, "exported_at": sent, "csv_text": it} for it in texts for mill in ("007", "a/b=c d")]
+    return [{"file_id": next(ids), "mill": mill, "exported_at": sent, "csv_text": it} for it in texts for mill in AWKWARD_MILLS]
 
 
 def _segments(ids: count) -> list[dict]:

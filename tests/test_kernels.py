@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 
 from coilyard.kernels import commitment, graphs, leaves, trees
 from coilyard.kernels.colouring import colour_exactly
+from coilyard.kernels.edit_distance import edit_distances
 from coilyard.kernels.simplex import Program
 from coilyard.kernels.tours import shortest_tour
 from coilyard.operators.significance import two_sided_p
@@ -41,6 +42,21 @@ def test_simplex_agrees_with_exact_arithmetic(program):
         assert (levels >= lower - 1e-8).all() and (levels <= upper + 1e-8).all()
 
 
+@thorough
+@given(st.lists(st.one_of(st.text("AB 1", max_size=8), st.text("AB", min_size=62, max_size=70)), min_size=1, max_size=4))
+def test_edit_distances_equal_the_plain_table(texts):
+    def plain(a: str, b: str) -> int:
+        row = list(range(len(b) + 1))
+        for done, letter in enumerate(a, 1):
+            above, row = row, [done]
+            for at, other in enumerate(b):
+                row.append(min(above[at] + (letter != other), above[at + 1] + 1, row[-1] + 1))
+        return row[-1]
+
+    firsts, seconds = np.indices((len(texts), len(texts))).reshape(2, -1)
+    assert list(edit_distances(texts, texts, firsts, seconds)) == [plain(a, b) for a, b in product(texts, texts)]
+
+
 def _distances(seed: int, size: int) -> np.ndarray:
     """Places in a few clusters on a coarse grid, so that some coincide and many distances tie."""
     random = np.random.default_rng(seed)
@@ -60,7 +76,7 @@ def test_short_tours_are_optimal(size):
         assert _length(distances) == pytest.approx(brute_force.least_tour_length(distances))
 
 
-@pytest.mark.parametrize("size", [12, 13, 20, 48, 160])
+@pytest.mark.parametrize("size", [12, 13, 20, 48, 160, 320])
 def test_long_tours_are_within_a_tenth_of_a_lower_bound(size):
     for distances in (_distances(seed, size) for seed in range(6)):
         length = _length(distances)

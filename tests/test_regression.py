@@ -179,7 +179,7 @@ def test_a_planted_offset_law_is_recovered(spark, exponent):
 
 def test_the_report_is_nested_json_per_mill(spark, plant, coils, tmp_path):
     regression.model_report(spark, plant, tmp_path)
-    (report,) = map(json.loads, text_lines(tmp_path / "reports" / "mill=M00000", "*.json"))
+    (report,) = map(json.loads, text_lines(tmp_path / "reports" / "model_name=pf1@M00000", "*.json"))
     rows = coils[coils.mill == "M00000"]
     assert report["cleaning"]["rows_after"] == len(rows) and report["cleaning"]["columns"]["larg"]["outliers"] > 0
     assert set(report["scores"]["test"].values()) == {None} and pd.Timestamp(report["last_ts"]) == rows.ts.max()

@@ -10,13 +10,13 @@ import pandas as pd
 import pytest
 from pytest import approx
 
-from coilyard.operators import geocoding, partitioning, spatial
+from coilyard.operators import geocoding, partitioning, spatial, tours
 from coilyard.operators.graph import TILE_EDGES, TiledGraph, components
 from coilyard.operators.paths import shortest_paths
 from coilyard.plans import deliveries, deliveries_sql, provinces, roads, roads_sql
 from tests import brute_force
 from tests.odd_tables import ODD_AREA
-from tests.support import assert_same_rows, grouped, read_rows, rows_of, run_sql
+from tests.support import assert_same_rows, grouped, read_rows, rows_of, run_sql, write_tables
 
 SMALL_TILES = 200
 both_tilings = pytest.mark.parametrize("tile_edges", [TILE_EDGES, SMALL_TILES])
@@ -86,12 +86,12 @@ def test_shortest_paths_can_be_driven(spark, plant, atlas, tile_edges):
 
 
 def test_road_tours(spark, plant, atlas, tmp_path):
-    tours = grouped(deliveries.delivery_road_tours(spark, plant, tmp_path), "route_id")
+    planned = grouped(deliveries.delivery_road_tours(spark, plant, tmp_path), "route_id")
     left_off = set(pd.read_parquet(tmp_path / "left_off").point_id)
     for route, stops in atlas.routes.items():
         located = [it for it in stops if atlas.between(it, it) is not None]
         start = min(located, key=lambda it: (it not in atlas.departs, it), default=None)
-        rows = sorted(tours.get(route, []), key=lambda row: row.position)
+        rows = sorted(planned.get(route, []), key=lambda row: row.position)
         order = [row.point_id for row in rows]
         assert sorted(order) == [it for it in located if atlas.between(start, it) is not None] == sorted(set(stops) - left_off)
         if rows:
@@ -128,7 +128,7 @@ def test_small_tiles_change_no_result(spark, plant, job, tile_edges, statement):
 
 @pytest.mark.parametrize("name", ["snap_delivery_points", "stop_pair_distances", "geocode_addresses"])
 def test_the_ways_for_huge_groups_change_no_result(spark, plant, monkeypatch, name):
-    for limit, value in {"MAX_BROADCAST_BYTES": 0, "LOOKUP_SALTS": 3, "MAX_WINDOW_ROWS": 0, "PAIR_BLOCK_ROWS": 5}.items():
+    for limit, value in {"MAX_BROADCAST_BYTES": 0, "JOIN_BLOCK_ROWS": 40, "MAX_WINDOW_ROWS": 0, "PAIR_BLOCK_ROWS": 5}.items():
         monkeypatch.setattr(partitioning, limit, value)
     monkeypatch.setattr(spatial, "FAN_OUT", 5)
     monkeypatch.setattr(geocoding, "STREETS_PER_PAGE", 3)
@@ -167,14 +167,14 @@ def test_capital_tours(spark, plant):
             return None
         return position if all(map(math.isfinite, position)) else None
 
-    tours = grouped(provinces.capital_tours(spark, plant), "map_id")
+    planned = grouped(provinces.capital_tours(spark, plant), "map_id")
     for chart in read_rows(plant, "province_maps"):
         try:
             entries = dict(json.loads(chart["capitals"]))
         except (TypeError, ValueError):
             entries = {}
         stops = sorted(code for code, entry in entries.items() if code not in chart["left_out"] and place(entry))
-        rows = sorted(tours.get(chart["map_id"], []), key=lambda row: row.position)
+        rows = sorted(planned.get(chart["map_id"], []), key=lambda row: row.position)
         assert sorted(row.province for row in rows) == stops
         if stops:
             assert rows[0].province == stops[0] and all(row.capital == entries[row.province].get("capital") for row in rows)
@@ -182,6 +182,21 @@ def test_capital_tours(spark, plant):
             assert_good_tour(rows, np.linalg.norm(places[:, None] - places, axis=2))
 
 
+@pytest.mark.parametrize("size", [7, 8, 21, 900])
+def test_a_long_route_is_toured_in_sections(spark, tmp_path, monkeypatch, size):
+    monkeypatch.setattr(tours, "SECTION_PLACES", 400 if size == 900 else 7)
+    # No tour of a 30 by 30 lattice is shorter than 900.
+    places = np.random.default_rng(0).permutation(np.indices((30, 30)).reshape(2, -1).T)[:size]
+    capitals = {f"{at:03}": {"lat": x / 100, "long": y / 100} for at, (x, y) in enumerate(places.tolist())}
+    data = write_tables(tmp_path, province_maps=[{"map_id": 1, "capitals": json.dumps(capitals), "left_out": []}])
+    tour = provinces.capital_tours(spark, data).toPandas().sort_values("position")
+    visited = places[tour.province.astype(int)] / 100
+    assert sorted(tour.province) == list(capitals) and tour.province.iloc[0] == "000"
+    assert list(tour.position) == list(range(1, size + 1)) and set(tour.n_stops) == {size}
+    np.testing.assert_allclose(tour.leg, np.linalg.norm(visited - np.roll(visited, -1, axis=0), axis=1))
+    assert tour.tour_length.to_numpy() == approx(tour.leg.sum()) and tour.leg.sum() <= 1.1 * 9
+
+
 def test_map_colours(spark, plant):
     coloured, outcomes = grouped(provinces.map_four_colouring(spark, plant), "map_id"), set()
     for chart in read_rows(plant, "province_maps"):
