@@ -25,18 +25,20 @@ def _letters(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _scan(texts: list[str], labels: list[str], text_no: np.ndarray, label_no: np.ndarray, word: type) -> np.ndarray:
     """``rises`` and ``falls`` mark where the current column of the distance table steps up and down along a label."""
     codes, starts, lengths = _letters(labels)
-    owners = np.repeat(np.arange(len(labels)), lengths)
-    occurrences = np.zeros(len(labels) * 128, dtype=word)
-    np.add.at(occurrences, owners * 128 + codes, 1 << (np.arange(len(codes)) - starts[owners]).astype(word))
-    masks = occurrences.reshape(-1, 128).sum(axis=1)
+    # Letters are numbered from 1 as the labels use them; 0 stands for all others.
+    in_use = np.bincount(codes, minlength=128) > 0
+    numbers, width, owners = in_use.cumsum() * in_use, in_use.sum() + 1, np.repeat(np.arange(len(labels)), lengths)
+    occurrences = np.zeros(len(labels) * width, dtype=word)
+    np.add.at(occurrences, owners * width + numbers[codes], 1 << (np.arange(len(codes)) - starts[owners]).astype(word))
+    masks = occurrences.reshape(-1, width).sum(axis=1)
 
     codes, starts, lengths = _letters(texts)
-    longest_first = np.argsort(-lengths[text_no], kind="stable")
+    codes, longest_first = numbers[codes], np.argsort(-lengths[text_no], kind="stable")
     starts, lengths, label_no = starts[text_no[longest_first]], lengths[text_no[longest_first]], label_no[longest_first]
-    rises, falls, rows = masks[label_no], np.zeros(len(label_no), dtype=word), label_no * 128
+    rises, falls, rows = masks[label_no], np.zeros(len(label_no), dtype=word), label_no * width
     for at, unfinished in enumerate(np.searchsorted(-lengths, -np.arange(lengths[0]))):
         up, down = rises[:unfinished], falls[:unfinished]
-        equal = occurrences.take(rows[:unfinished] + codes[at:].take(starts[:unfinished]))
+        equal = occurrences[rows[:unfinished] + codes[at:][starts[:unfinished]]]
         level = ((equal & up) + up ^ up) | equal | down
         gains = (down | ~(level | up)) << 1 | 1
         up[:], down[:] = (up & level) << 1 | ~(level | gains), gains & level

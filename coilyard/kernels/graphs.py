@@ -3,6 +3,7 @@
 import heapq
 import math
 from collections import defaultdict
+from collections.abc import Iterator
 from itertools import count
 
 UNREACHED = (math.inf, math.inf)
@@ -36,35 +37,30 @@ def greedy_colours(firsts: list, seconds: list, fixed: list[tuple] | None) -> li
     return [(node, colours[node]) for node in waiting]
 
 
-def adjacency(edges: dict[str, list]) -> dict:
-    """The ways out of each node, from columns ``a``, ``b``, ``length`` and ``edge_id``."""
+def adjacency(firsts: list, seconds: list, lengths: list[float], edge_ids: list[int]) -> dict:
+    """The ways out of each node."""
     ways = defaultdict(list)
-    for a, b, length, edge_id in zip(edges["a"], edges["b"], edges["length"], edges["edge_id"]):
+    for a, b, length, edge_id in zip(firsts, seconds, lengths, edge_ids):
         ways[a].append((b, length, edge_id))
         ways[b].append((a, length, edge_id))
     return ways
 
 
-def sweep(ways: dict, seeds: dict, targets: set, hop_cost: int, limit: tuple, stop_at_targets: bool) -> tuple[dict, dict]:
-    """Dijkstra's search from several seeds, by (hops, length) costs below ``limit``.
+def sweep(ways: dict, seeds: dict, hop_cost: int, limit: tuple, arrivals: dict) -> Iterator[tuple]:
+    """Dijkstra's search from several seeds: yields nodes with their (hops, length) cost, cheapest first.
 
-    Returns the cost of every settled node, and the (previous node, edge) by which each node was reached.
+    It goes only as far as it is read, and not beyond ``limit``. ``arrivals`` receives each node's previous node and edge.
     """
-    best, settled, arrivals, missing = dict(seeds), {}, {}, len(targets)
-    queue = sorted((cost, node) for node, cost in seeds.items())
-    while queue and (missing or not stop_at_targets):
-        cost, node = heapq.heappop(queue)
-        if node in settled:
-            continue
-        settled[node] = cost
-        missing -= node in targets
-        hops, distance = cost[0] + hop_cost, cost[1]
-        for other, length, edge_id in ways[node]:
-            offer = (hops, distance + length)
-            if offer < best.get(other, limit):
-                best[other], arrivals[other] = offer, (node, edge_id)
-                heapq.heappush(queue, (offer, other))
-    return settled, arrivals
+    best, queue = dict(seeds), sorted((*cost, node) for node, cost in seeds.items())
+    while queue:
+        hops, distance, node = heapq.heappop(queue)
+        if (hops, distance) == best[node]:
+            yield node, best[node]
+            hops += hop_cost
+            for other, length, edge_id in ways[node]:
+                if (offer := (hops, distance + length)) < best.get(other, limit):
+                    best[other], arrivals[other] = offer, (node, edge_id)
+                    heapq.heappush(queue, (hops, offer[1], other))
 
 
 def trace(arrivals: dict, node) -> tuple:

@@ -37,10 +37,11 @@ def pool(cells: list[dict], levels: list[list[str]]) -> Moments:
     scatter = (points - centre).T * counts @ (points - centre)
 
     width = means.shape[1]
-    within = np.zeros((width, width))
-    within[np.triu_indices(width)] = counts @ np.array([cell["covariances"] for cell in cells])
+    within, own = np.zeros((width, width)), np.arange(width)[:, None]
+    partners = (own + np.arange(width // 2 + 1)) % width
+    within[own, partners] = within[partners, own] = np.tensordot(counts, [cell["covariances"] for cell in cells], axes=1)
     numeric = [*range(width - 1), -1]
-    scatter[np.ix_(numeric, numeric)] += within + np.triu(within, 1).T
+    scatter[np.ix_(numeric, numeric)] += within
 
     varying = np.diag(scatter) > CONSTANT_TOLERANCE * counts.sum() * centre**2
     return Moments(sum(cell["n"] for cell in cells), centre, scatter * np.outer(varying, varying))

@@ -4,9 +4,9 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from coilyard.kernels.trees import Layout, goes_right
+from coilyard.kernels.trees import Layout, goes_right, pick
 
-_CHUNK_WORDS = 2**16
+_CHUNK_WORDS = 2**15
 
 
 def leaf_paths(nodes: dict[str, np.ndarray]) -> tuple[np.ndarray, list[tuple]]:
@@ -60,7 +60,7 @@ def word_outputs(masks: np.ndarray, values: np.ndarray, slots: np.ndarray) -> It
         hits = masks.take(first, axis=0)
         for other in others:
             hits &= masks.take(other, axis=0)
-        yield values.take(np.bitwise_count(hits - masks.dtype.type(1)) + firsts)
+        yield pick(values, np.bitwise_count(hits - masks.dtype.type(1)) + firsts)
 
 
 def shapley_tables(layout: Layout, nodes: dict[str, np.ndarray]) -> tuple[float, list[tuple]]:
@@ -95,7 +95,7 @@ def shapley_values(n_terms: int, tables: list[tuple], slots: np.ndarray) -> np.n
     """Each row's exact Shapley value of each term, with absent terms averaged over the branches by training counts."""
     values = np.zeros((n_terms, slots.shape[1]))
     for terms, factors, pattern_bits, by_pattern in tables:
-        pattern = sum(bits.take(slots[factor]) for bits, factor in zip(pattern_bits, factors))
+        pattern = sum(pick(bits, slots[factor]) for bits, factor in zip(pattern_bits, factors))
         for term, table in zip(terms, by_pattern):
-            values[term] += table.take(pattern)
+            values[term] += pick(table, pattern)
     return values.T

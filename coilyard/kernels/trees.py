@@ -73,33 +73,52 @@ def grow_ensemble(
 
 def _grow_tree(layout, factors, allowed, slots, weights, targets, settings) -> tuple[list, np.ndarray]:
     """Split all nodes of a level at once. A node that does not split passes its cells on to its left child."""
-    width, every_slot, cells = len(factors), np.arange(len(factors)), np.arange(len(weights))
-    used = np.unique(factors[allowed])
-    slots, starts = slots[used], np.searchsorted(used, factors).clip(max=len(used) - 1) * len(cells)
+    width, used, cells = len(factors), np.unique(factors[allowed]), np.arange(len(weights))
     # Weights and weighted targets are added up in one pass, as the two parts of complex numbers.
-    amounts = np.empty(slots.shape, dtype=complex)
+    amounts, sampled = np.empty(len(cells), dtype=complex), weights > 0
     amounts.real, amounts.imag = weights, weights * targets
-    offsets, totals, levels = np.zeros(len(cells), dtype=np.intp), amounts[:1].sum(axis=1), []
-    for _ in range(settings.max_depth):
-        places, nodes = (slots + offsets).ravel(), np.arange(len(totals))
-        right = np.zeros((len(nodes), width), dtype=complex)
-        np.add.at(right.ravel(), places, amounts.ravel())
-        below = right[:, : layout.binned].reshape(len(nodes), layout.n_numerics, layout.bins).cumsum(axis=2)
-        right[:, : layout.binned] = totals[:, None] - below.reshape(len(nodes), layout.binned)
-        left = totals[:, None] - right
-        possible = allowed & (np.minimum(left.real, right.real) >= settings.min_leaf)
-        gains = possible * (left.imag * right.real - right.imag * left.real) ** 2 / np.maximum(left.real * right.real, 1)
+    node_of, totals, levels = np.zeros(len(cells), dtype=np.intp), amounts.sum(keepdims=True), []
+
+    def sent_right(members: np.ndarray, groups: np.ndarray, n_groups: int) -> np.ndarray:
+        """For each group of cells and each test, the amounts that would go right."""
+        sums, offsets, brought = np.zeros((n_groups, width), dtype=complex), groups * width, pick(amounts, members)
+        for factor in used:
+            np.add.at(sums.ravel(), offsets + pick(slots[factor], members), brought)
+        below = sums[:, : layout.binned].reshape(n_groups, layout.n_numerics, layout.bins).cumsum(axis=2)
+        sums[:, : layout.binned] = (below[:, :, -1:] - below).reshape(n_groups, layout.binned)
+        return sums[:, tests]
+
+    tests = np.flatnonzero(allowed)
+    right = sent_right(np.flatnonzero(sampled), np.intp(0), 1)
+    for depth in range(1, settings.max_depth + 1):
+        nodes, n_right, n_left = np.arange(len(totals)), right.real, totals.real[:, None] - right.real
+        excess = right.imag - n_right * (totals.imag / np.maximum(totals.real, 1))[:, None]
+        gains = (np.minimum(n_left, n_right) >= settings.min_leaf) * excess**2 / np.maximum(n_left * n_right, 1)
         best = gains.argmax(axis=1)
-        splits = (gains[nodes, best] > 1e-20 * totals.imag**2) & (totals.real >= settings.min_split)
+        splits = (gains[nodes, best] * totals.real**2 > 1e-20 * totals.imag**2) & (totals.real >= settings.min_split)
         if not splits.any():
             break
-        levels.append((totals, np.where(splits, best, -1)))
-        moved = right[nodes, best] * splits
+        test, moved = tests[best], right[nodes, best] * splits
+        levels.append((totals, np.where(splits, test, -1)))
         totals = np.column_stack([totals - moved, moved]).ravel()
-        children = 2 * nodes[:, None] + (splits[:, None] & goes_right(layout, best[:, None], every_slot))
-        offsets = (children * width).take(places.take(starts[best].repeat(width).take(offsets) + cells))
+        turns = splits[:, None] & goes_right(layout, test[:, None], np.arange(width))
+        tested_slot = pick(slots, pick(factors[test] * len(cells), node_of) + cells)
+        node_of = 2 * node_of + pick(turns, node_of * width + tested_slot)
+        if depth < settings.max_depth:
+            # Only the smaller child's cells are added up; its sibling has the rest of the parent's.
+            smaller, is_smaller = 2 * nodes + totals.real.reshape(-1, 2).argmin(axis=1), np.zeros(len(totals), dtype=bool)
+            is_smaller[smaller] = True
+            members = np.flatnonzero(pick(is_smaller, node_of) & sampled)
+            part = sent_right(members, pick(node_of, members) >> 1, len(nodes))
+            right = (right - part).repeat(2, axis=0)
+            right[smaller] = part
     levels.append((totals, np.full(len(totals), -1)))
-    return levels, (totals.imag / np.maximum(totals.real, 1)).repeat(width).take(offsets)
+    return levels, pick(totals.imag / np.maximum(totals.real, 1), node_of)
+
+
+def pick(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """``values.ravel()[places]`` without the check of the bounds, which takes longer than the lookup."""
+    return values.take(places, mode="wrap")
 
 
 def goes_right(layout: Layout, test: np.ndarray, slot: np.ndarray) -> np.ndarray:

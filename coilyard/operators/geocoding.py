@@ -4,7 +4,7 @@ import re
 import unicodedata
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coilyard.functions.numeric import is_finite
@@ -44,11 +44,14 @@ def geocode(points: DataFrame, register: DataFrame, key: str, matches: int = MAT
     # Two streets of a postcode whose hashes collide only make one street with a larger radius.
     street = F.xxhash64("street", "town").alias("street")
     entries = checkpoint(spread(located, "address_id").select("postcode", street, label, "address_id", "lon", "lat"))
+    samples = entries.groupBy(*_STREET).agg(F.min("label").alias("sample"))
+    entries = checkpoint(attach(entries, samples, _STREET).withColumn("offset", _distance("label", "sample")))
 
-    promising = _promising_streets(questions, _street_pages(entries, matches), matches)
+    promising = checkpoint(_promising_streets(questions, _street_pages(entries, matches), matches))
     best = (
         attach(promising, entries, _STREET)
-        .withColumn("distance", once(F.arrow_udf(_distances, "int")("text", "label")))
+        .where("reach IS NULL OR abs(gap - offset) <= reach")
+        .withColumn("distance", _distance("text", "label"))
         .where(F.col("reach").isNull() | (F.col("distance") <= F.col("reach")))
         .withColumn("match_rank", F.row_number().over(Window.partitionBy("text").orderBy("distance", "address_id")))
         .where(F.col("match_rank") <= matches)
@@ -62,12 +65,10 @@ def _street_pages(entries: DataFrame, matches: int) -> DataFrame:
 
     A street has its ``sample``, its ``radius``, and the distance from the sample that takes in ``enough`` entries.
     """
-    samples = entries.groupBy(*_STREET).agg(F.min("label").alias("sample"))
-    gap = once(F.arrow_udf(_distances, "int")("label", "sample"))
-    rings = attach(entries, samples, _STREET).withColumn("gap", gap).groupBy(*_STREET, "sample", "gap").count()
-    gaps = F.flatten(F.collect_list(F.array_repeat("gap", F.least("count", F.lit(matches)).cast("int"))))
+    rings = entries.groupBy(*_STREET, "sample", "offset").count()
+    offsets = F.flatten(F.collect_list(F.array_repeat("offset", F.least("count", F.lit(matches)).cast("int"))))
     streets = rings.groupBy(*_STREET, "sample").agg(
-        F.max("gap").alias("radius"), F.get(F.sort_array(gaps), matches - 1).alias("enough")
+        F.max("offset").alias("radius"), F.get(F.sort_array(offsets), matches - 1).alias("enough")
     )
     paged = hash_blocks(checkpoint(streets), ["postcode"], ["street"], STREETS_PER_PAGE)
     return paged.groupBy("postcode", "block").agg(F.collect_list(F.struct(*streets.columns[1:])).alias("streets"))
@@ -87,7 +88,11 @@ def _promising_streets(questions: DataFrame, pages: DataFrame, matches: int) ->
         .where(may_hold)
     )
     overall = spread(within_page, "text").withColumn("reach", F.min("reach").over(Window.partitionBy("text")))
-    return overall.where(may_hold).select("text", "reach", *_STREET)
+    return overall.where(may_hold).select("text", "reach", "gap", *_STREET)
+
+
+def _distance(text: str, label: str) -> Column:
+    return once(F.arrow_udf(_distances, "int")(text, label))
 
 
 def _distances(texts: pa.Array, labels: pa.Array) -> pa.Array:

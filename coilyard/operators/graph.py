@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from coilyard.functions.records import per_case, record, stack
 from coilyard.kernels import graphs
+from coilyard.operators.partitioning import spread
 from coilyard.workspace import checkpoint
 
-TILE_EDGES = 20_000
+TILE_EDGES = 100_000
 
 
 @dataclass(frozen=True)
@@ -47,20 +48,20 @@ class TiledGraph:
         return self.tiles_touch and not self.gates.isEmpty()
 
     def tiles(self) -> DataFrame:
-        return self.edges.groupBy("tile").agg(F.collect_list(F.struct("a", "b")).alias("edges"))
+        return spread(self.edges, "tile").groupBy("tile").agg(F.collect_list(F.struct("a", "b")).alias("edges"))
 
 
 def components(graph: TiledGraph) -> DataFrame:
-    """Each ``node`` with its ``component``, named by its least node."""
+    """Each ``node`` with its ``component``, named by its least node, and with the first ``tile`` that has it."""
     label = per_case(graphs.pieces, f"array<struct<node: {graph.node_type}, component: {graph.node_type}>>")
-    pieces = graph.tiles().select(label("edges.a", "edges.b").alias("pieces")).select(F.inline("pieces"))
+    pieces = graph.tiles().select("tile", label("edges.a", "edges.b").alias("pieces")).select(F.inline("pieces"), "tile")
     if not graph.has_gates:
         return pieces
     pieces = checkpoint(pieces)
-    least = pieces.groupBy("node").agg(F.min("component").alias("piece"))
+    least = pieces.groupBy("node").agg(F.min("component").alias("piece"), F.min("tile").alias("tile"))
     touching = pieces.join(least, "node").selectExpr("component AS high", "piece AS low").where("high != low")
     merged = _merge_stars(touching).withColumnRenamed("high", "piece")
-    return least.join(merged, "piece", "left").select("node", F.coalesce("low", "piece").alias("component"))
+    return least.join(merged, "piece", "left").select("node", F.coalesce("low", "piece").alias("component"), "tile")
 
 
 def _merge_stars(links: DataFrame) -> DataFrame:

@@ -4,16 +4,14 @@ They are aggregated before any shuffle, so a group that holds most of the rows c
 """
 
 from collections.abc import Iterator, Sequence
-from itertools import combinations_with_replacement
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 # Covariances grow with the square of the width. Beyond this many values, matrix products beat SQL aggregates.
-MAX_AGGREGATED_VALUES = 12
+MAX_AGGREGATED_VALUES = 16
 
 # A model is solved from all its cells at once. More of them mean that a factor is an identifier, not a category.
 MAX_CELLS = 20_000
@@ -22,77 +20,71 @@ MAX_CELLS = 20_000
 def cell_moments(frame: DataFrame, values: Sequence[Column], categories: Sequence[str], by: Sequence[str]) -> DataFrame:
     """One row per group, whose array ``cells`` has one entry per combination of levels.
 
-    A cell holds its ``levels``, its row count ``n``, the ``means``, ``lows`` and ``highs`` of the values, and the
-    upper triangle of their ``covariances``.
+    A cell holds its ``levels``, its row count ``n``, and for each value its ``means``, ``lows``, ``highs`` and
+    ``covariances``. The latter are with the value itself and the half of the values that follow it in a circle,
+    which covers every pair.
     """
-    levels = [f"_level_{at}" for at in range(len(categories))]
-    names = [f"_value_{at}" for at in range(len(values))]
+    levels, width = [f"_level_{at}" for at in range(len(categories))], len(values)
     rows = frame.select(
         *by,
         *(F.col(category).cast("string").alias(level) for category, level in zip(categories, levels)),
-        *(value.cast("double").alias(name) for value, name in zip(values, names)),
+        F.array(*values).cast("array<double>").alias("_values"),
     )
-    summarise = _aggregate if len(names) <= MAX_AGGREGATED_VALUES else _multiply
-    cells = summarise(rows, [*by, *levels], names).where(F.col("n") > 0)
-    cell = F.struct(F.array(*levels).cast("array<string>").alias("levels"), "n", "means", "covariances", "lows", "highs")
-    return _bounded(cells, by).groupBy(*by).agg(F.sort_array(F.collect_list(cell)).alias("cells")).where(_fits())
-
-
-def _bounded(cells: DataFrame, by: Sequence[str]) -> DataFrame:
-    """At most one cell too many per group: enough for ``_fits`` to stop the job before memory runs out."""
-    if not by:
-        return cells.limit(MAX_CELLS + 1)
-    numbered = cells.withColumn("_cell_no", F.row_number().over(Window.partitionBy(*by).orderBy("n")))
-    return numbered.where(F.col("_cell_no") <= MAX_CELLS + 1)
-
-
-def _fits() -> Column:
+    strips = (_aggregate if width <= MAX_AGGREGATED_VALUES else _multiply)(rows, [*by, *levels], width)
+    cells = _first(strips, by, levels, width * (MAX_CELLS + 1)).groupBy(*by, *levels, "_n").agg(
+        F.expr("sort_array(collect_list(_strip)) AS _strips")
+    )
+    cell = f"""struct(CAST(array({", ".join(levels)}) AS array<string>) AS levels, _n AS n, _strips.mean AS means,
+        _strips.low AS lows, _strips.high AS highs, _strips.covariances AS covariances)"""
     refusal = F.raise_error(f"a linear model takes at most {MAX_CELLS} combinations of levels")
-    return F.when(F.size("cells") > MAX_CELLS, refusal).otherwise(F.size("cells") > 0)
+    gathered = F.when(F.count("*") > MAX_CELLS, refusal).otherwise(F.sort_array(F.collect_list(F.expr(cell))))
+    return cells.groupBy(*by).agg(gathered.alias("cells")).where(F.size("cells") > 0)
 
 
-def _each(aggregate: str, names: Sequence[str], alias: str) -> Column:
-    return F.expr(f"array({', '.join(f'{aggregate}({name})' for name in names)})").alias(alias)
+def _first(rows: DataFrame, by: Sequence[str], order: Sequence[str], count: int) -> DataFrame:
+    """At most ``count`` rows per group: enough to see that it has too many before memory runs out."""
+    if not by:
+        return rows.limit(count)
+    number = F.row_number().over(Window.partitionBy(*by).orderBy(*order, "_n"))
+    return rows.withColumn("_number", number).where(F.col("_number") <= count)
 
 
-def _aggregate(rows: DataFrame, keys: list[str], names: list[str]) -> DataFrame:
-    pairs = [f"{a}, {b}" for a, b in combinations_with_replacement(names, 2)]
-    return rows.groupBy(*keys).agg(
-        F.count("*").alias("n"),
-        _each("avg", names, "means"),
-        _each("covar_pop", pairs, "covariances"),
-        _each("min", names, "lows"),
-        _each("max", names, "highs"),
-    )
+def _aggregate(rows: DataFrame, keys: list[str], width: int) -> DataFrame:
+    """One strip per cell and value. All pairs in one row would be too wide for whole-stage code generation."""
+    partners = [f"_values[(_at + {lag}) % {width}] AS _x{lag}" for lag in range(width // 2 + 1)]
+    covariances = ", ".join(f"covar_pop(_x0, _x{lag})" for lag in range(len(partners)))
+    strip = f"struct(_at, avg(_x0) AS mean, min(_x0) AS low, max(_x0) AS high, array({covariances}) AS covariances)"
+    paired = rows.selectExpr("*", f"explode(sequence(0, {width - 1})) AS _at").select(*keys, "_at", *map(F.expr, partners))
+    return paired.groupBy(*keys, "_at").agg(F.count("*").alias("_n"), F.expr(strip).alias("_strip"))
 
 
-def _multiply(rows: DataFrame, keys: list[str], names: list[str]) -> DataFrame:
+def _multiply(rows: DataFrame, keys: list[str], width: int) -> DataFrame:
     """Like ``_aggregate``, from each task's matrix products. They are taken about the overall mean to keep digits."""
-    origin = np.array(rows.agg(_each("avg", names, "means")).first()[0], dtype=float)
-    upper = np.triu_indices(len(names))
+    means = dict(rows.select(F.posexplode("_values")).groupBy("pos").avg("col").collect())
+    origin, lags = np.array([means.get(at, 0.0) for at in range(width)]), range(width // 2 + 1)
+    own = np.arange(width)[:, None]
+    partners = (own + lags) % width
 
-    def products(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        totals = {}
+    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            parts = []
             for key, cell in batch.groupby(keys, dropna=False) if keys else [((), batch)]:
-                shifted = cell[names].to_numpy() - origin
-                totals[key] = totals.get(key, 0.0) + shifted.T @ shifted
-        if totals:
-            yield pd.DataFrame([(*key, total[upper]) for key, total in totals.items()], columns=[*keys, "products"])
-
-    schema = StructType([*(rows.schema[key] for key in keys), StructField("products", ArrayType(DoubleType()))])
-    entries = rows.mapInPandas(products, schema).select(*keys, F.posexplode("products").alias("at", "product"))
-    totals = entries.groupBy(*keys, "at").agg(F.sum("product").alias("product"))
-    matrices = totals.groupBy(*keys).agg(
-        F.sort_array(F.collect_list(F.struct("at", "product")))["product"].alias("products")
-    )
-    plain = rows.groupBy(*keys).agg(
-        F.count("*").alias("n"), _each("avg", names, "means"), _each("min", names, "lows"), _each("max", names, "highs")
-    )
-    parts = ["n", "means", "lows", "highs", "products"]
-    merged = plain.unionByName(matrices, True).groupBy(*keys).agg(*(F.max(part).alias(part) for part in parts))
-    shifts, first, second = F.col("shifts"), F.lit(upper[0].astype("int32")), F.lit(upper[1].astype("int32"))
-    return merged.withColumn("shifts", F.zip_with("means", F.lit(origin), lambda mean, start: mean - start)).withColumn(
-        "covariances",
-        F.transform("products", lambda product, at: product / F.col("n") - shifts[first[at]] * shifts[second[at]]),
+                values = np.stack(cell["_values"].to_numpy())
+                shifted = values - origin
+                sums, products = shifted.sum(axis=0)[partners], (shifted.T @ shifted)[own, partners]
+                parts += [(*key, len(cell), *strip) for strip in zip(range(width), values.min(0), values.max(0), sums, products)]
+            yield pd.DataFrame(parts)
+
+    fields = [f"`{key}` {kind}" for key, kind in rows.dtypes[:-1]]
+    fields.append("_n long, _at int, _low double, _high double, _sums array<double>, _products array<double>")
+    mean = "(sum({}[{}]) / sum(_n))".format
+    covariances = ", ".join(f"{mean('_products', lag)} - {mean('_sums', 0)} * {mean('_sums', lag)}" for lag in lags)
+    strip = F.struct(
+        "_at",
+        (F.lit(origin)[F.col("_at")] + F.expr(mean("_sums", 0))).alias("mean"),
+        F.min("_low").alias("low"),
+        F.max("_high").alias("high"),
+        F.expr(f"array({covariances})").alias("covariances"),
     )
+    partials = rows.mapInPandas(summarise, ", ".join(fields))
+    return partials.groupBy(*keys, "_at").agg(F.sum("_n").alias("_n"), strip.alias("_strip"))

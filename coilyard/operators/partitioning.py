@@ -26,9 +26,17 @@ def task_count(spark: SparkSession) -> int:
     return cores if is_single_machine(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def spread(frame: DataFrame, *keys: str) -> DataFrame:
-    """Spread rows that cost far more to process than to store. Sized by bytes, they would share a few tasks."""
-    return frame.repartition(task_count(frame.sparkSession), *keys)
+def spread(frame: DataFrame, *keys: str, waves: int = 1) -> DataFrame:
+    """Spread rows that cost far more to process than to store. Sized by bytes, they would share a few tasks.
+
+    Several ``waves`` of smaller tasks even out groups whose costs differ widely.
+    """
+    return frame.repartition(waves * task_count(frame.sparkSession), *keys)
+
+
+def widen(table: DataFrame) -> DataFrame:
+    """A table just read, spread if its files make fewer tasks than there are cores. A large one is left as it lies."""
+    return table if table.rdd.getNumPartitions() >= table.sparkSession.sparkContext.defaultParallelism else spread(table)
 
 
 def attach(rows: DataFrame, lookup: DataFrame, by: Sequence[str] = (), how: str = "inner") -> DataFrame:

@@ -2,11 +2,13 @@
 
 One search per source serves all its targets. In each step, tasks run the searches through whole tiles; Spark then
 hands the improved costs at shared nodes to the neighbouring tiles. A search ends when nothing on its frontier is
-nearer than its farthest target, so the steps follow the tiles that a path crosses and not the size of the graph.
+nearer than its farthest target, so the work follows the stretch that a search spans and not the size of the graph.
 """
 
+import math
 from collections.abc import Iterator
-from functools import partial
+from dataclasses import dataclass, replace
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,17 +16,31 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from coilyard.functions.records import record
 from coilyard.kernels import graphs
 from coilyard.operators.graph import TiledGraph, components
 from coilyard.operators.partitioning import spread
 from coilyard.workspace import checkpoint
 
-# A tile's searches are shared among tasks in lanes of about this many, each with its own copy of the tile.
-SEARCHES_PER_LANE = 256
 MAX_STEPS = 10_000
 
+# A tile's searches are shared among tasks in lanes, each with its own copy of the tile. Lanes hold this many
+# searches or fewer, but no fewer than a tenth of it.
+SEARCHES_PER_LANE = 2500
+
+# A search that has not reached all its targets has no limit yet. It pauses after this many nodes per tile, twice as
+# many with each step, to let the neighbouring tiles find one.
+FIRST_BUDGET = 400
+
 _PAIR = ["source", "node"]
+_LABEL = ["hops", "distance", "path"]
+_BELOW_LIMIT = "limit IS NULL OR struct(hops, distance) < limit"
+
+
+@dataclass(frozen=True)
+class _Sweep:
+    hop_cost: int
+    with_edges: bool
+    budget: float = math.inf
 
 
 def shortest_paths(
@@ -35,59 +51,71 @@ def shortest_paths(
     Edges need a ``length`` and an ``edge_id``. With ``fewest_edges`` the path with the least ``hops`` wins and length
     only breaks ties; with ``with_edges``, ``path`` lists its edges. Fails rather than return a cost that is not final.
     """
-    pairs = pairs.select(*_PAIR).dropna().distinct()
-    if graph.has_gates:
-        pairs = _connected(pairs, checkpoint(components(graph)))
-    homes = graph.members.groupBy("node").agg(F.min("tile").alias("tile"))
-    targets = checkpoint(pairs.join(homes, "node").groupBy("source", "tile").agg(F.collect_list("node").alias("targets")))
-    sources = targets.groupBy("source").agg(F.sum(F.size("targets")).alias("n_targets"))
-    label = record(hops=0, distance=0.0, path=F.array().cast("array<bigint>"))
-    frontier = sources.join(homes.toDF("source", "tile"), "source").withColumns(
-        {"node": F.col("source"), "label": label, "limit": F.lit(None).cast("struct<hops: int, distance: double>")}
+    # Pairs with no path between them go first, as their searches would flood a whole component.
+    homes = checkpoint(components(graph))
+    connected = pairs.select(*_PAIR).distinct().join(homes.toDF("source", "component", "home"), "source").join(homes, ["node", "component"])
+    targets = checkpoint(connected.groupBy("source", "home", "tile").agg(F.collect_list("node").alias("targets")))
+    sources = targets.groupBy("source", "home").agg(F.sum(F.size("targets")).alias("n_targets"))
+    frontier = sources.selectExpr(
+        "source",
+        "home AS tile",
+        "n_targets",
+        "CAST(NULL AS struct<hops: int, distance: double>) AS limit",
+        "source AS node",
+        "0 AS hops",
+        "0D AS distance",
+        "CAST(array() AS array<bigint>) AS path",
     )
-    advance = partial(_advance, graph, targets, int(fewest_edges), with_edges)
+    sweep = _Sweep(int(fewest_edges), with_edges)
     if not graph.has_gates:
-        return advance(frontier).select(*_PAIR, "label.*")
-
-    known = None
-    for _ in range(max_steps):
-        known = checkpoint(_keep_best(known, advance(frontier)))
-        frontier = checkpoint(_frontier(known, sources).join(graph.gates, "node").where("tile != found_in"))
+        return _advance(graph, targets, frontier, sweep).select(*_PAIR, *_LABEL)
+
+    known, finished = None, []
+    for step in range(max_steps):
+        found = checkpoint(_advance(graph, targets, frontier, replace(sweep, budget=FIRST_BUDGET << min(step, 40))))
+        known = checkpoint(_keep_best(known, found.dropna(subset="node")))
+        frontier = checkpoint(_next_frontier(graph, frontier, found, known))
+        finished.append(known.where("is_target").join(frontier, "source", "left_anti").select(*_PAIR, *_LABEL))
         if frontier.isEmpty():
-            return known.where("is_target").select(*_PAIR, "label.*")
+            return reduce(DataFrame.union, finished)
+        known = known.join(frontier, "source", "left_semi")
     raise RuntimeError(f"shortest paths were still improving after {max_steps} steps")
 
 
-def _connected(pairs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Drop pairs with no path between them, whose searches would otherwise flood a whole component."""
-    return pairs.join(labels.toDF("source", "component"), "source").join(labels, ["node", "component"]).select(*_PAIR)
-
-
 def _keep_best(known: DataFrame | None, found: DataFrame) -> DataFrame:
     """The cheapest label per source and node. It is ``fresh`` only if this step strictly improved on it."""
     offers = found.withColumn("fresh", F.lit(True))
     if known is not None:
         offers = offers.unionByName(known.withColumn("fresh", F.lit(False)))
-    best = F.min(F.struct("label.hops", "label.distance", "fresh", "found_in", "label"))
-    merged = offers.groupBy(*_PAIR).agg(best.alias("best"), F.max("is_target").alias("is_target"))
-    return merged.select(*_PAIR, "best.label", "best.fresh", "best.found_in", "is_target")
+    best = F.min(F.struct("hops", "distance", "fresh", "tile", "path"))
+    return offers.groupBy(*_PAIR).agg(best.alias("best"), F.max("is_target").alias("is_target")).select(*_PAIR, "best.*", "is_target")
+
+
+def _next_frontier(graph: TiledGraph, frontier: DataFrame, found: DataFrame, known: DataFrame) -> DataFrame:
+    """Fresh labels at gates, and the seeds of paused searches, as far as they lie below their source's ``limit``.
 
+    The limit is the cost of the farthest target, once all are reached.
+    """
+    farthest = F.max(F.struct("hops", "distance")).alias("limit")
+    reached = known.where("is_target").groupBy("source").agg(F.count("*").alias("n_targets"), farthest)
+    limits = frontier.select("source", "n_targets").distinct().join(reached, ["source", "n_targets"], "left")
+    fresh = known.where("fresh").withColumnRenamed("tile", "found_in").join(limits, "source").where(_BELOW_LIMIT)
+    handed_on = fresh.join(graph.gates, "node").where("tile != found_in")
+    paused = found.where("node IS NULL").join(limits, "source").where(_BELOW_LIMIT).select("source", "tile", "limit")
+    return frontier.drop("limit").join(paused, ["source", "tile"]).unionByName(handed_on.select(*frontier.columns))
 
-def _frontier(known: DataFrame, sources: DataFrame) -> DataFrame:
-    """Fresh labels below their source's ``limit``: the cost of its farthest target, once all are reached."""
-    cost = F.struct("label.hops", "label.distance")
-    reached = known.where("is_target").groupBy("source").agg(F.count("*").alias("n_targets"), F.max(cost).alias("limit"))
-    limits = sources.join(reached, ["source", "n_targets"], "left")
-    return known.where("fresh").join(limits, "source").where(F.col("limit").isNull() | (cost < F.col("limit")))
 
+def _advance(graph: TiledGraph, targets: DataFrame, frontier: DataFrame, sweep: _Sweep) -> DataFrame:
+    """Run each source's search through the tiles that its frontier touches.
 
-def _advance(graph: TiledGraph, targets: DataFrame, hop_cost: int, with_edges: bool, frontier: DataFrame) -> DataFrame:
-    """Run each source's search through the tiles that its frontier touches; labels come back for targets and gates."""
+    Labels come back for targets and gates. One without a node tells at which cost a search has paused.
+    """
     seeds = frontier.groupBy("source", "tile", "n_targets", "limit").agg(
-        F.collect_list(F.struct("node", "label.*")).alias("seeds")
+        F.collect_list(F.struct(*_LABEL, "node")).alias("seeds")
     )
-    searches = checkpoint(seeds.join(targets, ["source", "tile"], "left"))
-    lanes = searches.groupBy("tile").agg(F.ceil(F.count("*") / SEARCHES_PER_LANE).alias("n_lanes"))
+    searches = checkpoint(seeds.join(targets.drop("home"), ["source", "tile"], "left"))
+    full_lanes = F.count("*") / SEARCHES_PER_LANE
+    lanes = searches.groupBy("tile").agg(F.ceil(F.greatest(full_lanes, F.least(10 * full_lanes, F.lit(16)))).alias("n_lanes"))
     laned = searches.join(lanes, "tile").withColumn("lane", F.pmod(F.xxhash64("source"), "n_lanes"))
     parts = graph.edges.select("tile", "a", "b", "length", "edge_id")
     if graph.has_gates:
@@ -96,35 +124,38 @@ def _advance(graph: TiledGraph, targets: DataFrame, hop_cost: int, with_edges: b
         "tile AS copy_tile", "explode(sequence(0, n_lanes - 1)) AS copy_lane", *parts.columns[1:]
     )
 
-    tile_type = graph.edges.schema["tile"].dataType.simpleString()
     schema = StructType.fromDDL(
         f"""source {graph.node_type}, node {graph.node_type}, hops int, distance double, path array<bigint>,
-        is_target boolean, found_in {tile_type}"""
+        is_target boolean, tile {graph.edges.schema["tile"].dataType.simpleString()}"""
     )
     arrow_schema = to_arrow_schema(schema)
 
     def search_tile(searches: pa.Table, tile: pa.Table) -> pa.Table:
-        rows = list(_labels(searches, tile, hop_cost, with_edges))
-        return pa.table([list(column) for column in zip(*rows)], schema=arrow_schema) if rows else arrow_schema.empty_table()
+        columns = [list(column) for column in zip(*_labels(searches, tile, sweep))]
+        return pa.table(columns, schema=arrow_schema) if columns else arrow_schema.empty_table()
 
-    by_lane = spread(laned, "tile", "lane").groupBy("tile", "lane")
-    found = by_lane.cogroup(spread(copies, "copy_tile", "copy_lane").groupBy("copy_tile", "copy_lane"))
-    return found.applyInArrow(search_tile, schema).select(
-        *_PAIR, F.struct("hops", "distance", "path").alias("label"), "is_target", "found_in"
-    )
+    by_lane = spread(laned, "tile", "lane", waves=3).groupBy("tile", "lane")
+    with_tile = by_lane.cogroup(spread(copies, "copy_tile", "copy_lane", waves=3).groupBy("copy_tile", "copy_lane"))
+    return with_tile.applyInArrow(search_tile, schema)
 
 
-def _labels(searches: pa.Table, tile: pa.Table, hop_cost: int, with_edges: bool) -> Iterator[tuple]:
+def _labels(searches: pa.Table, tile: pa.Table, sweep: _Sweep) -> Iterator[tuple]:
     gates = set(tile["gate"].drop_null().to_pylist()) if "gate" in tile.column_names else set()
-    ways = graphs.adjacency(tile.select(["a", "b", "length", "edge_id"]).drop_null().sort_by("edge_id").to_pydict())
+    edges = tile.select(["a", "b", "length", "edge_id"]).drop_null().sort_by("edge_id")
+    ways = graphs.adjacency(*(column.to_numpy().tolist() for column in edges.columns))
     for search in searches.to_pylist():
-        seeds, targets = {seed["node"]: seed for seed in search["seeds"]}, set(search["targets"] or [])
-        costs = {node: (seed["hops"], seed["distance"]) for node, seed in seeds.items()}
-        limit = tuple(search["limit"].values()) if search["limit"] else graphs.UNREACHED
-        settled, arrivals = graphs.sweep(ways, costs, targets, hop_cost, limit, len(targets) == search["n_targets"])
-        for node in (targets & settled.keys()) | (gates & settled.keys()):
-            path = []
-            if with_edges:
-                seed, onward = graphs.trace(arrivals, node)
-                path = seeds[seed]["path"] + onward
-            yield search["source"], node, *settled[node], path, node in targets, search["tile"]
+        offered = sorted(tuple(seed.values()) for seed in search["seeds"])
+        seeds = {node: ((hops, distance), path) for hops, distance, path, node in reversed(offered)}
+        limit, budget = (tuple(search["limit"].values()), math.inf) if search["limit"] else (graphs.UNREACHED, sweep.budget)
+        targets, missing, arrivals = set(search["targets"] or []), search["n_targets"], {}
+        costs = {node: cost for node, (cost, _) in seeds.items()}
+        for visited, (node, cost) in enumerate(graphs.sweep(ways, costs, sweep.hop_cost, limit, arrivals)):
+            if visited >= budget:
+                yield search["source"], None, *cost, [], False, search["tile"]
+                break
+            if node in targets or node in gates:
+                seed, onward = graphs.trace(arrivals, node) if sweep.with_edges else (offered[0][-1], [])
+                yield search["source"], node, *cost, seeds[seed][1] + onward, node in targets, search["tile"]
+                missing -= node in targets
+                if not missing:
+                    break

@@ -30,7 +30,7 @@ def nearest_nodes(points: DataFrame, nodes: DataFrame, key: str, by: Sequence[st
     """Every point with the ``node_x``, ``node_y`` and ``distance`` of its group's nearest node, at any distance.
 
     The nodes are packed into a tree of pages with bounding boxes. Points descend it by one join per level, and
-    follow a box only if it may hold a node nearer than one that some box is sure to hold. Ties go to the lowest
+    follow a box only if it may hold a node as near as the nearest sample node seen so far. Ties go to the lowest
     x, then y. Points without a position or without nodes get nulls.
     """
     levels = _search_tree(nodes, by)
@@ -38,17 +38,16 @@ def nearest_nodes(points: DataFrame, nodes: DataFrame, key: str, by: Sequence[st
     at_root = located.selectExpr(key, *by, "x", "y", "0L AS page", "double('Infinity') AS reach")
     # All points of a group start at its one root page, so a large group would skew a plain join.
     visits = attach(spread(at_root, key), levels.pop(), [*by, "page"])
-    near, far = "least(abs({0} - it.{0}0), abs({0} - it.{0}1))", "greatest({0} - it.{0}0, it.{0}1 - {0})"
-    outside = "greatest(it.{0}0 - {0}, {0} - it.{0}1, 0D)"
-    # Every side of a tight box touches a node, so a node lies no farther than the far end of the nearer side.
-    at_most = f"least({_square(near, far)}, {_square(far, near)})"
+    dx, dy = (f"greatest(it.{axis}0 - {axis}, {axis} - it.{axis}1, 0D)" for axis in "xy")
+    # The squared distance to the nearest sample, with a margin for rounding.
+    reach = F.expr("pow(array_min(transform(entries, it -> hypot(x - it.sample_x, y - it.sample_y))), 2) * (1 + 1e-12)")
 
     def within_reach(pages: DataFrame) -> DataFrame:
         entries = pages.select(key, *by, "x", "y", "reach", F.explode("entries").alias("it"))
-        return entries.withColumn("square", F.expr(_square(outside, outside))).where("square <= reach")
+        return entries.withColumn("square", F.expr(f"{dx} * {dx} + {dy} * {dy}")).where("square <= reach")
 
     for depth, level in enumerate(reversed(levels)):
-        boxes = within_reach(visits.withColumn("reach", once(F.expr(f"array_min(transform(entries, it -> {at_most}))"))))
+        boxes = within_reach(visits.withColumn("reach", once(F.least("reach", reach))))
         if depth:
             boxes = boxes.withColumn("reach", F.min("reach").over(Window.partitionBy(key))).where("square <= reach")
         visits = boxes.selectExpr(key, *by, "x", "y", "reach", "it.slot AS page").join(level.hint("merge"), [*by, "page"])
@@ -58,25 +57,21 @@ def nearest_nodes(points: DataFrame, nodes: DataFrame, key: str, by: Sequence[st
     )
 
 
-def _square(along_x: str, along_y: str) -> str:
-    dx, dy = along_x.format("x"), along_y.format("y")
-    return f"({dx} * {dx} + {dy} * {dy})"
-
-
 def _search_tree(nodes: DataFrame, by: Sequence[str]) -> list[DataFrame]:
-    """Pages from the leaves to the roots. An entry is a box and the ``slot`` of the page or node that it bounds."""
+    """Pages from the leaves to the roots. An entry has the ``slot`` of a page or node, its box and a sample node."""
     size = largest_group(nodes, by)
     placed = nodes.select(*by, "x", "y", z_order("x", "y").alias("z"))
     boxes = number_rows(placed, by, ["z", "x", "y"], size).selectExpr(
-        *by, "row_no AS slot", "x AS x0", "x AS x1", "y AS y0", "y AS y1"
+        *by, "row_no AS slot", "x AS x0", "x AS x1", "y AS y0", "y AS y1", "x AS sample_x", "y AS sample_y"
     )
     levels = []
     while not levels or size > 1:
         pages = boxes.groupBy(*by, F.floor(F.col("slot") / FAN_OUT).alias("page")).agg(
-            F.collect_list(F.struct("slot", "x0", "x1", "y0", "y1")).alias("entries")
+            F.sort_array(F.collect_list(F.struct(*boxes.columns[len(by) :]))).alias("entries")
         )
         size = -(-size // FAN_OUT)
         levels.append(checkpoint(pages) if size > 1 else pages)
         corners = [f"array_{end}(entries.{axis}{side}) AS {axis}{side}" for axis in "xy" for side, end in enumerate(("min", "max"))]
-        boxes = levels[-1].selectExpr(*by, "page AS slot", *corners)
+        sample = [f"entries[int(size(entries) / 2)].sample_{axis} AS sample_{axis}" for axis in "xy"]
+        boxes = levels[-1].selectExpr(*by, "page AS slot", *corners, *sample)
     return levels

@@ -66,7 +66,7 @@ class Cells:
         """The table as arrays in a fixed order; only for a table that ``fits_in_task``."""
         table = self.table.toArrow().sort_by([(name, "ascending") for name in self.slots])
         parts = {part: (table[f"n_{part}"].to_numpy(), table[f"mean_{part}"].to_numpy()) for part in PARTS}
-        slots = np.array([table[name].to_numpy() for name in self.slots])
+        slots = np.array([table[name].to_numpy() for name in self.slots], dtype=np.int32)
         return self.table.sparkSession.sparkContext.broadcast((slots, parts))
 
 
@@ -140,7 +140,7 @@ def learning_curves(cells: Cells, fits: Sequence[Settings], patience: int | None
     def errors(settings: Settings) -> Iterator[list[float]]:
         slots, parts = shared.value
         centred = [(counts.astype(float), means.astype(float) - base) for counts, means in parts.values()]
-        for grown, (_, total) in enumerate(trees.grow_ensemble(layout, slots.astype(np.intp), *centred[0], settings), 1):
+        for grown, (_, total) in enumerate(trees.grow_ensemble(layout, slots, *centred[0], settings), 1):
             output = total if settings.learning_rate else total / grown
             yield [counts @ np.square(means - output) for counts, means in centred]
 
@@ -175,7 +175,7 @@ def _grow_in_task(cells: Cells, settings: Settings, parts: Sequence[str]) -> pa.
             slots, of_part = shared.value
             counts, means = np.array([of_part[part] for part in parts], dtype=float).transpose(1, 0, 2)
             pooled = (counts * means).sum(axis=0) / np.maximum(counts.sum(axis=0), 1)
-            grown = trees.grow_ensemble(layout, slots.astype(np.intp), counts.sum(axis=0), pooled - base, settings)
+            grown = trees.grow_ensemble(layout, slots, counts.sum(axis=0), pooled - base, settings)
             tables = [trees.node_table(levels) for levels, _ in grown]
             tree = np.repeat(np.arange(len(tables)), [len(table["node"]) for table in tables])
             yield pa.record_batch({"tree": tree} | {name: np.concatenate([it[name] for it in tables]) for name in tables[0]})

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from coilyard.functions.numeric import is_finite
 from coilyard.operators import geocoding, roads, routing, tours
 from coilyard.operators.graph import TILE_EDGES
-from coilyard.operators.partitioning import unordered_pairs
+from coilyard.operators.partitioning import unordered_pairs, widen
 from coilyard.plans.roads import read_edges, read_layers
 from coilyard.sources import geojson
 from coilyard.sources.tables import read_table, store
@@ -45,7 +45,7 @@ def geocode_addresses(spark: SparkSession, data_dir: str, matches: int = geocodi
 
 def geocoder_first_feature(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first match in each stored reply of the outside geocoder."""
-    return geojson.first_features(read_table(spark, data_dir, "delivery_points"), "geocoder_reply", ["point_id"])
+    return geojson.first_features(widen(read_table(spark, data_dir, "delivery_points")), "geocoder_reply", ["point_id"])
 
 
 def snap_delivery_points(spark: SparkSession, data_dir: str) -> DataFrame:

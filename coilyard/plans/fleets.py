@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from coilyard.operators import rentals
 from coilyard.operators.cases import Requirements, screen
+from coilyard.operators.partitioning import widen
 from coilyard.sources.tables import read_table, store
 from coilyard.workspace import checkpoint, job_folder
 
@@ -48,7 +49,7 @@ def rental_lane_margins(spark: SparkSession, data_dir: str) -> DataFrame:
 def rental_returns_balance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Project the returns of the managers' week, and show where its morning stocks do not follow from them."""
     folder = job_folder(spark, output_dir)
-    return rentals.returns_balance(_usable_fleets(spark, data_dir, folder, rentals.balance_requirements()))
+    return rentals.returns_balance(widen(_usable_fleets(spark, data_dir, folder, rentals.balance_requirements())))
 
 
 def rental_plan_economics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from coilyard.functions.numeric import finite
 from coilyard.operators import generation
 from coilyard.operators.cases import screen
+from coilyard.operators.partitioning import widen
 from coilyard.sources.tables import read_table, store
 from coilyard.workspace import checkpoint, job_folder
 
@@ -78,4 +79,4 @@ def schedule_cost_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def generation_mix_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metered output as a wide table of hours by plant type, in gigawatts."""
-    return generation.mix_by_hour(read_table(spark, data_dir, "grid_days"))
+    return generation.mix_by_hour(widen(read_table(spark, data_dir, "grid_days")))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from coilyard.operators import graph, roads
 from coilyard.operators.maps import MAP_COLOURS
+from coilyard.operators.partitioning import widen
 from coilyard.sources import geojson
 from coilyard.sources.tables import read_table, store
 from coilyard.workspace import checkpoint, job_folder
@@ -14,12 +15,13 @@ __all__ = ["read_road_geometries", "road_graph_edges", "road_components", "junct
 
 def read_layers(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Each road segment once, with its geometry read."""
-    return geojson.read_lines(read_table(spark, data_dir, "road_segments").distinct(), strict)
+    return geojson.read_lines(widen(read_table(spark, data_dir, "road_segments")), strict).dropDuplicates(["segment_id"])
 
 
 def read_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable segments as edges. Copies are dropped after parsing, so that only the ends are shuffled."""
-    return checkpoint(roads.segment_edges(geojson.read_lines(read_table(spark, data_dir, "road_segments"))).distinct())
+    lines = geojson.read_lines(widen(read_table(spark, data_dir, "road_segments")))
+    return checkpoint(roads.segment_edges(lines).distinct())
 
 
 def read_road_geometries(
