@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 
 from coilyard import plans
 from coilyard.session import build_session
-from coilyard.sources.tables import store
 from coilyard.spec import ModelSpec, parse_spec
 
 # How an option's text is read, and how the help names it, by the type of the job's parameter.
@@ -41,7 +40,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=inspect.getdoc(job).splitlines()[0], description=inspect.getdoc(job))
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder of input tables")
-        command.add_argument("--result", metavar="PATH", help="store the result as Parquet instead of showing its start")
+        command.add_argument("--result", metavar="PATH", help="a new folder for the whole result, as Parquet")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             flag, default = f"--{parameter.name.replace('_', '-')}", parameter.default
             if parameter.annotation is bool:
@@ -57,7 +56,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job, destination = options.pop("job"), options.pop("result")
     result = job(build_session(), **options)
     if destination:
-        store(result, destination)
+        result.write.parquet(destination)
     else:
         result.show(truncate=False)
 

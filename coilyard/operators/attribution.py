@@ -2,12 +2,15 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coilyard.functions.numeric import add_up, finite, is_finite
+from coilyard.functions.records import record, stack
 from coilyard.operators.linear import LinearModel
+from coilyard.operators.rollups import ladder_sums
 
 # A term is worth keeping if its share of all absolute contributions exceeds this.
 KEPT_SHARE = 0.005
@@ -68,6 +71,17 @@ def importance(means: DataFrame, by: Sequence[str] = (), threshold: float = KEPT
     )
 
 
+def mean_components(
+    explained: DataFrame, by: Sequence[str], factors: Sequence[str], frequencies: Sequence[str], offset: timedelta
+) -> DataFrame:
+    """The mean baseline, contributions and remainder of explained rows, as one row per bucket and ``component``."""
+    columns = dict(zip(["baseline", *factors, "remainder"], ["baseline", *contribution_names(factors), "remainder"]))
+    amounts = {"n_coils": F.lit(1)} | {name: F.col(name) for name in columns.values()}
+    means = (record(component=component, value=F.col(name) / F.col("n_coils")) for component, name in columns.items())
+    sums = ladder_sums(explained, by, amounts, frequencies, offset)
+    return sums.select(*by, "freq", "bucket_start", stack(means), "n_coils")
+
+
 @dataclass(frozen=True)
 class MeanExplanation:
     """Explains the mean of a target over a period.

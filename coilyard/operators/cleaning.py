@@ -72,7 +72,8 @@ def cleaning_counts(frame: DataFrame, specs: Sequence[ModelSpec], by: Sequence[s
         faults = (F.when(is_allowed(it), 0).when(is_present(it), _OUTLIER).otherwise(_MISSING) for it in factors)
         checks.append(F.when(in_period(spec), record(first=len(labels), faults=F.array(*faults))))
         labels += [(spec.name, factor.name) for factor in factors]
-    checked = frame.select(*by, F.inline(F.array(*checks).cast("array<struct<first: int, faults: array<int>>>")))
+    per_spec = F.array_compact(F.array(*checks).cast("array<struct<first: int, faults: array<int>>>"))
+    checked = frame.select(*by, F.inline(per_spec))
     kept = f"faults[0] != {_MISSING} AND coalesce(array_max(slice(faults, 2, size(faults))), 0) = 0 AS kept"
     findings = checked.selectExpr("*", kept).select(*by, "first", "kept", F.posexplode("faults").alias("at", "fault"))
     findings = findings.selectExpr(*by, "first + at AS label_no", "kept", "fault")

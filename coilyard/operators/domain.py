@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from coilyard.functions.numeric import all_of, holds
 from coilyard.functions.records import record, stack
+from coilyard.operators.cleaning import in_period, is_usable
 from coilyard.operators.features import fit_scales
 from coilyard.operators.partitioning import attach
 from coilyard.operators.profiles import extremes, level_counts
+from coilyard.spec import NUMERIC, ModelSpec
 from coilyard.workspace import checkpoint
 
 # A numeric is probed at these shares of its range, while every category stands at a level that no model knows.
@@ -17,6 +19,8 @@ LOW_PROBE = 0.25
 HIGH_PROBE = 0.75
 NEUTRAL_LEVEL = "other"
 
+_OBSERVED = "struct<spec_name: string, factors: array<string>, numbers: array<double>, levels: array<string>>"
+
 
 def flag_domain(
     frame: DataFrame, training: DataFrame, numerics: Sequence[str], categories: Sequence[str], by: Sequence[str] = ()
@@ -32,6 +36,24 @@ def flag_domain(
     return flagged.select(*frame.columns, holds(all_of(checks)).alias("in_domain"))
 
 
+def spec_domains(frame: DataFrame, specs: Sequence[ModelSpec]) -> DataFrame:
+    """The ``low`` and ``high``, or the sorted ``levels``, of every spec's factors over its clean rows, in one scan."""
+
+    def observed(spec: ModelSpec) -> Column:
+        numbers = (F.col(it.name) if it.kind == NUMERIC else F.lit(None) for it in spec.factors)
+        levels = (F.lit(None) if it.kind == NUMERIC else F.col(it.name) for it in spec.factors)
+        values = F.struct(F.lit(spec.name), F.lit([it.name for it in spec.factors]), F.array(*numbers), F.array(*levels))
+        return F.when(in_period(spec) & is_usable(spec), values.cast(_OBSERVED))
+
+    per_spec = frame.select(F.inline(F.array_compact(F.array(*map(observed, specs)).cast(f"array<{_OBSERVED}>"))))
+    values = per_spec.select("*", F.posexplode("factors").alias("position", "factor"))
+    factor, number, level = ["spec_name", "position", "factor"], F.expr("numbers[position]"), F.expr("levels[position]")
+    cells = values.groupBy(*factor, level.alias("level")).agg(F.min(number).alias("low"), F.max(number).alias("high"))
+    return cells.groupBy(*factor).agg(
+        F.min("low").alias("low"), F.max("high").alias("high"), F.sort_array(F.collect_list("level")).alias("levels")
+    )
+
+
 def sensitivity_over(
     training: DataFrame,
     predict: Callable[[DataFrame], DataFrame],

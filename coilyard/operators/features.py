@@ -1,6 +1,8 @@
 """Feature transforms. Each is fitted once into a small table, which can be stored and applied to any rows."""
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame
@@ -48,12 +50,8 @@ def polynomial_terms(numerics: Sequence[str], degree: int) -> list[tuple[str, ..
     return [term for power in range(1, degree + 1) for term in combinations_with_replacement(numerics, power)]
 
 
-def term_value(term: Sequence[str], overrides: dict[str, Column] | None = None) -> Column:
-    """The product of a term's factors, with some of them replaced on request."""
-    value, *others = [(overrides or {}).get(name, F.col(name)) for name in term]
-    for other in others:
-        value = value * other
-    return value
+def term_value(term: Sequence[str]) -> Column:
+    return reduce(operator.mul, map(F.col, term))
 
 
 def fit_terms(frame: DataFrame, numerics: Sequence[str], categories: Sequence[str]) -> DataFrame:

@@ -113,7 +113,8 @@ class LinearModel:
     def bind(self, frame: DataFrame, how: str = "inner") -> DataFrame:
         """Rows with their group's parameters. A left join keeps rows without a model, which then score null."""
         numeric = F.slice("terms", 1, len(self.design.terms))
-        parameters = {"baseline": F.col("baseline")} | {part: numeric[part] for part in ("coefficient", "mean", "low", "high")}
+        parameters = {part: F.col(part) for part in ("baseline", "intercept")}
+        parameters |= {part: numeric[part] for part in ("coefficient", "mean", "low", "high")}
         for at, name in enumerate(self.design.categories):
             levels = _levels_of(name)
             parameters[f"effects_{at}"] = F.map_from_arrays(levels["level"], levels["coefficient"])
@@ -131,30 +132,30 @@ class LinearModel:
         """The training mean of the target."""
         return self._parameter("baseline")
 
-    def contributions(self, overrides: dict[str, Column] | None = None) -> dict[str, Column]:
-        """How far each term moves the prediction from the baseline. An unseen level has effect 0."""
-        overrides = overrides or {}
-        parts = {}
-        for at, term in enumerate(self.design.terms):
-            value = term_value(term, overrides)
-            centred = (finite(value) if len(term) == 1 else value) - self._parameter("mean", at)
-            parts["*".join(term)] = self._parameter("coefficient", at) * centred
+    def contributions(self) -> dict[str, Column]:
+        """How far each term moves the prediction from the baseline; null where its factor is missing."""
+        parts = {
+            "*".join(term): _known(f"{self._sql('coefficient', at)} * ({_product(term)} - {self._sql('mean', at)})")
+            for at, term in enumerate(self.design.terms)
+        }
         for at, name in enumerate(self.design.categories):
-            level = overrides.get(name, F.col(name))
-            effect = F.coalesce(self._parameter(f"effects_{at}")[level], F.lit(0.0))
-            parts[name] = F.when(level.isNotNull(), effect - self._parameter(f"mean_effect_{at}"))
+            parts[name] = self._effect(at) - self._parameter(f"mean_effect_{at}")
         return parts
 
-    def prediction(self, overrides: dict[str, Column] | None = None) -> Column:
-        return self.baseline() + add_up(self.contributions(overrides).values())
+    def prediction(self) -> Column:
+        terms = (f"{self._sql('coefficient', at)} * {_product(term)}" for at, term in enumerate(self.design.terms))
+        numeric = _known(" + ".join([self._sql("intercept"), *terms]))
+        return add_up([numeric, *map(self._effect, range(len(self.design.categories)))])
 
     def slope(self, name: str) -> Column:
         """The derivative of the prediction by one numeric, at the row's values."""
-        parts = []
-        for at, term in enumerate(self.design.terms):
-            for others in ([*term[:place], *term[place + 1 :]] for place, factor in enumerate(term) if factor == name):
-                parts.append(self._parameter("coefficient", at) * (term_value(others) if others else 1.0))
-        return add_up(parts)
+        parts = (
+            f"{self._sql('coefficient', at)} * {_product(term[:place] + term[place + 1 :])}"
+            for at, term in enumerate(self.design.terms)
+            for place, factor in enumerate(term)
+            if factor == name
+        )
+        return _known(" + ".join(parts))
 
     def curvature(self, name: str) -> Column:
         """The coefficient of a numeric's square."""
@@ -185,8 +186,16 @@ class LinearModel:
     def _name(self, part: str) -> str:
         return f"_{self.design.target}_{self.design.degree}_{part}"
 
+    def _sql(self, part: str, term_no: int | None = None) -> str:
+        return f"`{self._name(part)}`" + ("" if term_no is None else f"[{term_no}]")
+
     def _parameter(self, part: str, term_no: int | None = None) -> Column:
-        return F.expr(f"`{self._name(part)}`" + ("" if term_no is None else f"[{term_no}]"))
+        return F.expr(self._sql(part, term_no))
+
+    def _effect(self, category_no: int) -> Column:
+        """The effect of the row's level: 0 for an unseen one, null for a missing one."""
+        level = F.col(self.design.categories[category_no])
+        return F.when(level.isNotNull(), F.coalesce(self._parameter(f"effects_{category_no}")[level], F.lit(0.0)))
 
 
 def fit_linear(frame: DataFrame, design: Design, by: Sequence[str] = (), least_norm: bool = False) -> LinearModel:
@@ -234,6 +243,15 @@ def store_each(models: DataFrame, path: str, by: Sequence[str] = ()) -> DataFram
     return stored.drop("model_name")
 
 
+def _product(factors: Sequence[str]) -> str:
+    """SQL for a product that is NaN where a factor is not finite. Free of nulls, it compiles to plain arithmetic."""
+    return " * ".join(f"coalesce(`{name}` + 0D * `{name}`, double('NaN'))" for name in factors) or "1D"
+
+
+def _known(value: str) -> Column:
+    return F.expr(f"nanvl({value}, NULL)")
+
+
 def _levels_of(name: str) -> Column:
     return F.filter("terms", lambda term: term.level.isNotNull() & (term.factors[0] == name))
 

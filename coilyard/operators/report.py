@@ -1,14 +1,16 @@
-"""The report on a linear model: what cleaning removed, what the training rows look like, and how well it fits."""
+"""Reports on models: what cleaning removed, what the training rows look like, and how well a model fits."""
 
+from collections.abc import Callable
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coilyard.functions.records import find, record
 from coilyard.operators import profiles
-from coilyard.operators.cleaning import clean, cleaning_counts
-from coilyard.operators.domain import HIGH_PROBE, LOW_PROBE
+from coilyard.operators.cleaning import VALIDATION, clean, cleaning_counts
+from coilyard.operators.domain import HIGH_PROBE, LOW_PROBE, sensitivity_over
 from coilyard.operators.formulas import sql_formula
 from coilyard.operators.linear import LinearModel
 from coilyard.spec import ModelSpec
@@ -21,7 +23,7 @@ def model_reports(frame: DataFrame, spec: ModelSpec, model: LinearModel, created
     by, target, training = list(model.by), spec.target.name, clean(frame, spec)
 
     def keyed(key: str, value: Column | str) -> Column:
-        return F.map_from_entries(F.array_sort(F.collect_list(F.struct(key, value)), _by_first_field(key)))
+        return F.map_from_entries(F.collect_list(F.struct(key, value)))
 
     cleaning = (
         cleaning_counts(frame, [spec], by)
@@ -78,8 +80,27 @@ def model_reports(frame: DataFrame, spec: ModelSpec, model: LinearModel, created
     )
 
 
-def _by_first_field(key: str):
-    return lambda a, b: F.when(a[key] < b[key], -1).when(a[key] > b[key], 1).otherwise(0)
+def assessment(rows: DataFrame, spec: ModelSpec, predict: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Figures on a model of any type, as rows of ``subject``, ``metric`` and ``value``.
+
+    They are its scores on the validation rows and on the others, and each factor's correlation and influence.
+    """
+    target, side = spec.target.name, F.when(F.col("split") == VALIDATION, "test").otherwise("train")
+    scored = profiles.regression_metrics(predict(rows).withColumn("side", side), target, ["side"])
+    scores = (
+        record(subject="model", metric=F.concat(F.lit(f"{name}_"), "side"), value=F.col(metric).cast("double"))
+        for name, metric in ({"rows": "n_rows"} | _SCORES).items()
+    )
+    parts = [scored.select(stack(scores))]
+    if spec.numerics:
+        pairs = [(name, target) for name in spec.numerics]
+        parts.append(profiles.correlations(rows, pairs).select("column_a", F.lit("corr"), "r"))
+    if spec.categories:
+        parts.append(profiles.category_correlations(rows, target, spec.categories).select("factor", F.lit("corr"), "r"))
+    if spec.factors:
+        probed = sensitivity_over(rows, predict, spec.numerics, spec.categories)
+        parts.append(probed.select("term", F.lit("influence"), "sensitivity"))
+    return reduce(DataFrame.union, parts)
 
 
 def report_figures(reports: DataFrame, by: list[str]) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coilyard.functions.numeric import all_of, is_finite
+from coilyard.functions.numeric import add_up, all_of, is_finite
 from coilyard.functions.records import once
 from coilyard.kernels import leaves
 from coilyard.kernels.trees import NODE_COLUMNS, Layout, Settings
@@ -46,7 +46,7 @@ class Grid:
     def slot_columns(self) -> list[Column]:
         """Each factor's slot, as columns ``slot_0``, ``slot_1``, ... computed inside the JVM."""
         starts = np.searchsorted(self.layout.factors, range(len(self.factors))).tolist()
-        slots = [F.expr(_bisection(f"`{name}`", cuts, start)) for (name, cuts), start in zip(self.cuts.items(), starts)]
+        slots = [F.expr(_bisection(f"coalesce(`{name}`, 0D)", cuts, start)) for (name, cuts), start in zip(self.cuts.items(), starts)]
         for (name, known), start in zip(self.levels.items(), starts[len(self.cuts) :]):
             position = F.array_position(F.lit(known), F.col(name))
             slots.append((start + F.pmod(position - 1, F.lit(len(known) + 1))).cast("int"))
@@ -110,6 +110,11 @@ class TreeModel:
         grid, settings = Grid(**header["grid"]), Settings(**header["settings"])
         return cls(spark, header["target"], grid, settings, header["base"], node_arrays(table))
 
+    @property
+    def terms(self) -> list[str]:
+        """The numerics, then an indicator ``factor=level`` for every known level."""
+        return [term for term in self.grid.terms if term]
+
     def prediction(self) -> Column:
         """The model's output; null where a factor is missing."""
         grid, base, shared = self.grid, self.base, self._masks
@@ -125,7 +130,7 @@ class TreeModel:
         return frame.withColumn("prediction", self.prediction())
 
     def explain(self, frame: DataFrame) -> DataFrame:
-        """Complete rows with their ``prediction``, the ``expected_value`` and a map ``shapley`` from term to value.
+        """Complete rows with their ``prediction``, the ``expected_value`` and the ``shapley`` values of the ``terms``.
 
         Rows in the same cell of the grid have the same values, so each occupied cell is explained only once.
         """
@@ -148,9 +153,17 @@ class TreeModel:
             *frame.columns,
             (self.base + F.col("_cell.output")).alias("prediction"),
             F.lit(float(self.base + expected)).alias("expected_value"),
-            F.map_from_arrays(F.lit([terms[at] for at in named]), "_cell.values").alias("shapley"),
+            F.col("_cell.values").alias("shapley"),
         )
 
+    def factor_contributions(self) -> dict[str, Column]:
+        """On explained rows, each factor's Shapley value: for a category, the sum over its indicators."""
+        owners = [*self.grid.cuts, *(name for name, known in self.grid.levels.items() for _ in known)]
+        return {
+            name: add_up(F.get("shapley", at) for at, owner in enumerate(owners) if owner == name)
+            for name in self.grid.factors
+        }
+
     @cached_property
     def _masks(self) -> Broadcast:
         return self.spark.sparkContext.broadcast(leaves.leaf_masks(self.grid.layout, self.nodes)[:2])

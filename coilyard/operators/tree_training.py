@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from coilyard.functions.numeric import bin_of
@@ -26,8 +26,9 @@ from coilyard.operators.cleaning import TRAIN, TUNING
 from coilyard.operators.tree_model import BINS, Grid, TreeModel, node_arrays
 from coilyard.workspace import checkpoint, job_folder, run_together
 
-# The most slots (cells times factors) that are sent to tasks whole: some 40 MB on the wire.
-MAX_TASK_SLOTS = 4_000_000
+# The most slots (cells times factors) that are sent to tasks whole: about 100 MB with their counts and means.
+MAX_TASK_SLOTS = 10_000_000
+COARSEST_BINS = 4
 
 # Bin edges are chosen among this many equal steps of a numeric's range, whose counts are exact and so repeatable.
 FINE_BINS = 4096
@@ -51,9 +52,13 @@ class Cells:
     def slots(self) -> list[str]:
         return self.table.columns[: len(self.grid.factors)]
 
+    @property
+    def n_slots(self) -> int:
+        return self.totals.n_cells * len(self.slots)
+
     @property
     def fits_in_task(self) -> bool:
-        return self.totals.n_cells * len(self.slots) <= MAX_TASK_SLOTS
+        return self.n_slots <= MAX_TASK_SLOTS
 
     def count(self, parts: Sequence[str]) -> int:
         return sum(self.totals[f"n_{part}"] for part in parts)
@@ -98,16 +103,39 @@ def _cuts(steps: list[tuple[int, float]]) -> list[float]:
 
 def reduce_to_cells(rows: DataFrame, target: str, grid: Grid) -> Cells:
     """Aggregate rows on the grid. A ``split`` column assigns them to ``PARTS``; without one, all are for training."""
-    split = F.col("split") if "split" in rows.columns else F.lit(TRAIN)
-    placed = rows.select(*grid.slot_columns(), *(F.when(split == part, F.col(target)).alias(part) for part in PARTS))
-    # Single precision hides the order in which partial sums happened to be merged, so that reruns grow the same trees.
-    per_cell = ["count({0}) AS n_{0}", "float(coalesce(avg({0}), 0)) AS mean_{0}", "count({0}) * var_pop({0}) AS spread_{0}"]
-    overall = ["sum(n_{0}) AS n_{0}", "sum(n_{0} * double(mean_{0})) AS sum_{0}", "float(coalesce(sum(spread_{0}), 0)) AS spread_{0}"]
+    rows = rows if "split" in rows.columns else rows.withColumn("split", F.lit(TRAIN))
+    targets = (F.when(F.col("split") == part, F.col(target)).alias(part) for part in PARTS)
+    placed = rows.select(*grid.slot_columns(), *targets)
+    per_cell = {"n": "count({0})", "mean": "avg({0})", "spread": "count({0}) * var_pop({0})"}
+    return _aggregate_cells(placed, target, grid, per_cell)
 
-    def for_parts(aggregates: list[str]) -> list:
-        return [F.expr(aggregate.format(part)) for part in PARTS for aggregate in aggregates]
 
-    table = checkpoint(placed.groupBy(*placed.columns[: -len(PARTS)]).agg(*for_parts(per_cell)))
+def coarsen(cells: Cells, max_slots: int) -> Cells:
+    """The same rows on a grid whose bins are merged in pairs until the table has at most ``max_slots``.
+
+    It stops at ``COARSEST_BINS`` per numeric, whatever the size then is.
+    """
+    mean = "try_divide(sum(n_{0} * double(mean_{0})), sum(n_{0}))"
+    spread = f"greatest(sum(spread_{{0}} + n_{{0}} * pow(mean_{{0}}, 2)) - sum(n_{{0}}) * pow({mean}, 2), 0)"
+    merged, numerics = 1, cells.slots[: len(cells.grid.cuts)]
+    while cells.n_slots > max_slots and BINS // merged > COARSEST_BINS:
+        merged *= 2
+        # A merged bin takes its highest slot, whose test has the same meaning on the fine grid.
+        widened = cells.table.withColumns({name: F.col(name).bitwiseOR(merged - 1) for name in numerics})
+        cells = _aggregate_cells(widened, cells.target, cells.grid, {"n": "sum(n_{0})", "mean": mean, "spread": spread})
+    return cells
+
+
+def _aggregate_cells(placed: DataFrame, target: str, grid: Grid, per_cell: dict[str, str]) -> Cells:
+    """Cells from SQL for a part's count ``n``, its ``mean`` and its ``spread``, the squared error about that mean."""
+
+    def for_parts(aggregates: dict[str, str]) -> list[Column]:
+        return [F.expr(sql.format(part)).alias(f"{name}_{part}") for part in PARTS for name, sql in aggregates.items()]
+
+    # Single precision hides the order in which partial sums happened to be merged, so reruns grow the same trees.
+    settled = per_cell | {"mean": f"float(coalesce({per_cell['mean']}, 0))"}
+    table = checkpoint(placed.groupBy(*placed.columns[: len(grid.factors)]).agg(*for_parts(settled)))
+    overall = {"n": "sum(n_{0})", "sum": "sum(n_{0} * double(mean_{0}))", "spread": "float(coalesce(sum(spread_{0}), 0))"}
     return Cells(target, grid, table, table.agg(F.count("*").alias("n_cells"), *for_parts(overall)).first())
 
 

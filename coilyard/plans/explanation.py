@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coilyard.functions.numeric import is_finite
-from coilyard.functions.records import record, small_frame, stack
+from coilyard.functions.records import small_frame
 from coilyard.mill import DAY_START, FIRST_STAND, SPECIFIC_ENERGY
 from coilyard.operators import attribution, series
 from coilyard.operators.cleaning import VALIDATION, clean, is_usable, split_label
@@ -45,13 +45,9 @@ def explain_power_by_period(
     folder = job_folder(spark, output_dir)
     coils = read_coils(spark, data_dir, spec.columns).where(is_usable(spec))
     model = fit_linear(clean(coils, spec), Design.of(spec), ["mill"]).save(f"{folder}/models")
-    explanation = attribution.MeanExplanation(model)
-    amounts = {name: F.col(name) for name in explanation.amounts}
-    sums = ladder_sums(explanation.rows(coils, ["mill", "ts"]), ["mill"], amounts, POWER_FREQUENCIES, offset)
-    components = (record(component=name.removeprefix("contrib_"), value=F.col(name)) for name in explanation.components)
-    bucket = ["mill", "freq", "bucket_start"]
-    explained = sums.select(*bucket, *explanation.figures()).select(*bucket, stack(components), "n_coils")
-    return store(explained, f"{folder}/series", ["freq"])
+    explained = attribution.explain_rows(coils, model, ["mill", "ts"])
+    means = attribution.mean_components(explained, ["mill"], model.design.factors, POWER_FREQUENCIES, offset)
+    return store(means, f"{folder}/series", ["freq"])
 
 
 def metered(coils: DataFrame) -> DataFrame:

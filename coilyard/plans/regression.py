@@ -16,7 +16,7 @@ from coilyard.operators.linear import Design, LinearModel, coefficients, fit_lin
 from coilyard.operators.partitioning import attach, spread
 from coilyard.operators.significance import significance
 from coilyard.plans.preparation import SCALED_NAMES, scaled_first_stand
-from coilyard.sources.tables import read_coils, read_table, store
+from coilyard.sources.tables import read_coils, read_table, replacing_writer, store
 from coilyard.workspace import checkpoint, job_folder, run_together
 
 __all__ = [
@@ -167,6 +167,6 @@ def model_report(spark: SparkSession, data_dir: str, output_dir: str | None = No
     coils = checkpoint(read_coils(spark, data_dir, FIRST_STAND.columns).where(in_period(FIRST_STAND)).drop("coil_id"))
     model = first_stand_model(coils, ["mill"]).save(f"{folder}/models")
     reports = checkpoint(report.model_reports(coils, FIRST_STAND, model, datetime.now(UTC)))
-    writer = spread(with_model_name(reports, ["mill"]), "model_name").write.mode("overwrite").partitionBy("model_name")
-    writer.json(f"{folder}/reports", ignoreNullFields=False)
+    named, path = spread(with_model_name(reports, ["mill"]), "model_name"), f"{folder}/reports"
+    replacing_writer(named, path, ["model_name"]).json(path, ignoreNullFields=False)
     return report.report_figures(reports, ["mill"])

@@ -6,25 +6,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coilyard.functions.clock import compact_time, slashed_time
+from coilyard.sources.tables import replacing_writer
 
 # Column titles of the comma-separated prediction layout.
 CSV_TITLES = ("Date", "python_onnx")
 
 
-def write_tsv(scores: DataFrame, folder: str, partition_by: Sequence[str], overwrite: str = "static") -> None:
+def write_tsv(scores: DataFrame, folder: str, partition_by: Sequence[str], whole: bool = True) -> None:
     """Non-null predictions as ``yyyyMMdd_HHmmss value`` lines. Despite the extension, a space separates them."""
-    lines = scores.dropna(subset="prediction").select(*partition_by, compact_time(F.col("ts")).alias("ts"), "prediction")
-    writer = lines.write.mode("overwrite").options(partitionOverwriteMode=overwrite, extension="tsv")
-    writer.partitionBy(*partition_by).csv(folder, sep=" ")
+    time = compact_time(F.col("ts")).alias("time")
+    lines = scores.dropna(subset="prediction").select(*partition_by, time, "prediction")
+    replacing_writer(lines, folder, partition_by, whole).option("extension", "tsv").csv(folder, sep=" ")
 
 
 def write_csv(scores: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
     """Non-null predictions as ``yyyy/MM/dd HH:mm:ss,value`` lines under a header."""
     time, value = slashed_time(F.col("ts")).alias(CSV_TITLES[0]), F.col("prediction").alias(CSV_TITLES[1])
     lines = scores.dropna(subset="prediction").select(*partition_by, time, value)
-    lines.write.mode("overwrite").options(partitionOverwriteMode="static").partitionBy(*partition_by).csv(
-        folder, header=True
-    )
+    replacing_writer(lines, folder, partition_by).csv(folder, header=True)
 
 
 def write_listing(
@@ -38,7 +37,7 @@ def write_listing(
     in_order = listing.repartition(1).sortWithinPartitions(*order)
     if titles:
         in_order = in_order.select(*partition_by, *(F.col(name).alias(title) for name, title in titles.items()))
-    in_order.write.mode("overwrite").partitionBy(*partition_by).csv(
+    replacing_writer(in_order, folder, partition_by).csv(
         folder,
         sep=";",
         header=True,

@@ -22,9 +22,10 @@ _DECIMAL = r"\A\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 
 def parse_object(text: str) -> Column:
     """A complete JSON object as a variant; null for anything else."""
-    # The parser stops after the first value. Inside brackets, text that trails the object is an error too.
-    wrapped = F.try_parse_json(F.concat(F.lit("["), F.when(F.col(text).rlike(r"\A\s*\{"), F.col(text)), F.lit("]")))
-    return F.try_variant_get(wrapped, "$[0]", "variant")
+    # The parser stops after the first value. Inside an outer object, text that trails this one is an error too.
+    opened = F.when(F.col(text).rlike(r"\A\s*\{"), F.col(text))
+    wrapped = F.try_parse_json(F.concat(F.lit('[{"whole":'), opened, F.lit("}]")))
+    return F.try_variant_get(wrapped, "$[0].whole", "variant")
 
 
 def read_lines(segments: DataFrame, strict: bool = False) -> DataFrame:

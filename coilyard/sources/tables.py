@@ -1,13 +1,19 @@
 """Parquet tables: the inputs, and the tables that jobs store."""
 
+import re
 from collections.abc import Iterable, Sequence
+from itertools import islice
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 COIL_KEYS = ["coil_id", "mill", "ts"]
 
+# What Spark puts into an output folder: data files, markers, checksums and partition folders.
+_WRITTEN = re.compile(r"part-|_SUCCESS|_temporary|_pending|\..*\.crc|\.spark-staging|\w+=")
+_CHECKED_NAMES = 50
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -27,22 +33,36 @@ def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
+def replacing_writer(frame: DataFrame, path: str, partition_by: Sequence[str] = (), whole: bool = True) -> DataFrameWriter:
+    """A writer that replaces an earlier output at ``path``: all of it, or only the partitions that it has rows for.
+
+    A folder that holds anything but Spark's own files is refused, so a mistyped path costs nobody their data.
+    """
+    if whole:
+        foreign = [name for name in list_folder(frame.sparkSession, path, _CHECKED_NAMES) if not _WRITTEN.match(name)]
+        if foreign:
+            raise FileExistsError(f"{path} is not an earlier output: it holds {foreign[0]!r}")
+    writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static" if whole else "dynamic")
+    return writer.partitionBy(*partition_by)
+
+
 def store(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a table in place of an earlier one, and return the stored rows."""
-    frame.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
+    replacing_writer(frame, path, partition_by).parquet(path)
     return read_stored(frame.sparkSession, path, frame.schema)
 
 
 def store_partitions(frame: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace the partitions that ``frame`` has rows for, and leave the others as they are."""
-    frame.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
+    replacing_writer(frame, path, partition_by, whole=False).parquet(path)
 
 
-def list_folder(spark: SparkSession, path: str) -> list[str]:
+def list_folder(spark: SparkSession, path: str, most: int | None = None) -> list[str]:
     """The names directly inside a folder of any Hadoop file system; none if it does not exist."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     file_system = folder.getFileSystem(spark._jsc.hadoopConfiguration())
-    return [entry.getPath().getName() for entry in file_system.listStatus(folder)] if file_system.exists(folder) else []
+    entries = file_system.listStatus(folder) if file_system.exists(folder) else []
+    return [entry.getPath().getName() for entry in islice(entries, most)]
 
 
 def folder_name(name: str) -> str:

@@ -23,7 +23,8 @@ def linear_program(cost: dict, rules: list[tuple[dict, str, float]], exact: bool
 
     def pivot(row: int, column: int) -> None:
         scaled = table[row] / table[row, column]
-        table[:] -= np.outer(table[:, column], scaled)
+        touched = np.flatnonzero(table[:, column])
+        table[touched] -= np.outer(table[touched, column], scaled)
         table[row], basis[row] = scaled, column
 
     def descend(objective: int) -> bool:

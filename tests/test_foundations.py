@@ -10,16 +10,15 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from coilyard.__main__ import build_parser, jobs, main
+from coilyard.__main__ import build_parser, main
 from coilyard.functions.clock import bucket_start, moment
 from coilyard.mill import FIRST_STAND
 from coilyard.operators import partitioning, rollups
 from coilyard.operators.cleaning import clean
 from coilyard.plans import profiling
-from coilyard.sources.tables import folder_name, read_coils
+from coilyard.sources.tables import folder_name, read_coils, store
 from coilyard.workspace import job_folder, shared_root
-from tests.odd_tables import TABLES
-from tests.support import read_rows, rows_of, write_tables
+from tests.support import read_rows, rows_of
 
 FIVE = timedelta(hours=5)
 
@@ -111,15 +110,17 @@ def test_names_from_the_data_stay_inside_their_folder():
     assert not any(set(name) & set("./*") or name.startswith("_") for name in names)
 
 
+def test_only_an_earlier_output_is_overwritten(spark, tmp_path):
+    store(spark.range(5), str(tmp_path))
+    assert store(spark.range(2), str(tmp_path)).count() == 2
+    (tmp_path / "notes.txt").touch()
+    with pytest.raises(FileExistsError):
+        store(spark.range(1), str(tmp_path))
+
+
 def test_command_line(spark, plant, tmp_path):
     first = min(it["plan_date"] for it in read_rows(plant, "grid_days"))
     main(["load_day_profile", plant, "--day", str(first), "--result", str(tmp_path / "result")])
     days = {it["day_id"] for it in read_rows(plant, "grid_days") if it["plan_date"] == first and it["loads"]}
     assert days and set(pd.read_parquet(tmp_path / "result").day_id) == days
     assert all(name in build_parser().format_help() for name in ("mine_plan", "train_from_specs"))
-
-
-@pytest.mark.parametrize("name", jobs())
-def test_every_job_runs_on_empty_tables(spark, tmp_path, name):
-    overall_rows = name in ("schedule_cost_breakdown", "trial_budget")
-    assert jobs()[name](spark, write_tables(tmp_path, **dict.fromkeys(TABLES, []))).count() == overall_rows

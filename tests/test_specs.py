@@ -95,6 +95,18 @@ def test_cleaning_report(spark, plant, specs):
     assert_same_rows(report, pd.DataFrame(expected, columns=report.columns))
 
 
+def test_domain_formulas_list_what_each_model_has_seen(spark, plant, specs):
+    formulas = dict(preparation.model_domain_formulas(spark, plant).collect())
+    assert '.Arg("esort_1", [Urzanlieux.Finisseur.Train1.esort_1.ProductUnit.Cleaned], ' in formulas["stand1_linear"]
+    for spec in specs.valid:
+        coils = clean_coils(plant, spec)
+        seen = {name: [coils[name].min(), coils[name].max()] for name in spec.numerics}
+        seen |= {name: sorted(coils[name].unique()) for name in spec.categories}
+        arguments = re.findall(r'\.Arg\("(\w+)", \[.*?], (.*?)\) ', formulas.get(spec.name, ""))
+        written = {name: [it[1:-1] if it[0] == '"' else float(it) for it in text.split(", ")] for name, text in arguments}
+        assert written == (seen if len(coils) else {})
+
+
 def test_target_bounds_apply_on_request(spark, plant, specs):
     spec = next(spec for spec in specs.valid if spec.name == "stand1_linear")
     bounded = clean(read_coils(spark, plant, spec.columns), spec, bound_target=True)

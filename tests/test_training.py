@@ -16,7 +16,7 @@ from coilyard.operators.training import load_model, modelling_rows, spec_cells,
 from coilyard.plans import preparation, training, tree_explanation
 from coilyard.sources.tables import read_coils
 from coilyard.spec import FOREST
-from tests.brute_force import r_squared
+from tests.brute_force import evaluate, least_squares, r_squared
 from tests.support import clean_coils, rows_of, shared_tables
 
 HELD_OUT = replace(FIRST_STAND, holdout=True)
@@ -50,6 +50,19 @@ def test_every_spec_gets_a_status_and_every_trained_one_a_model(spark, plant, tm
         assert r_squared(scored[spec.target.name], scored.prediction) == approx(outcome.r2_train, abs=0.06 if holdout else 1e-9)
 
 
+def test_reports_cover_every_model_type(spark, tmp_path):
+    data = shared_tables("sf0.001")
+    reports = training.spec_model_reports(spark, data, tmp_path, n_trials=2).toPandas()
+    assert reports.model_type.nunique() == 7 and reports.value.notna().all()
+    spec = next(it for it in preparation.read_specs(spark, data).valid if it.name == "stand1_linear")
+    coils, figures = clean_coils(data, spec), reports.set_index(["spec_name", "metric", "subject"]).value[spec.name]
+    fit, _ = least_squares(coils, "pf1", [(name,) for name in spec.numerics], ["metal"])
+    influences = {term: fit[term] * (np.ptp(coils[term]) / 2 if term in coils else 1) for term in list(fit)[1:]}
+    assert figures["influence"].to_dict() == approx(influences)
+    assert figures["r2_train", "model"] == approx(r_squared(coils.pf1, evaluate(fit, coils)))
+    assert figures["corr", "metal"] == approx(pd.get_dummies(coils.metal).corrwith(coils.pf1).max())
+
+
 def test_eight_power_models_hold_up_on_their_test_coils(spark, plant, tmp_path):
     scored = training.mill_power_models(spark, plant, tmp_path, n_trials=3).toPandas().sort_values("coil_id")
     reported = pd.read_parquet(tmp_path / "scores").set_index(["target", "split"]).r2
@@ -96,6 +109,15 @@ def test_errors_from_cells_equal_errors_from_rows(rows, monkeypatch, in_tasks, s
     assert model.nodes["n_rows"].min() >= settings.min_leaf
 
 
+def test_coarser_cells_keep_every_row(rows):
+    fine, settings = spec_cells(rows, HELD_OUT), Settings(20, 4, 0.3)
+    coarse = tree_training.coarsen(fine, fine.n_slots // 2)
+    (outcome,) = tuning.run_trials(coarse, [settings])
+    scored = tree_training.fit_ensemble(coarse, settings, ["train"]).predict(rows.where("split = 'tuning'"))
+    assert coarse.n_slots <= fine.n_slots // 2 and coarse.count(["train", "tuning"]) == fine.count(["train", "tuning"])
+    assert outcome.rmse_test == approx(scored.selectExpr("sqrt(avg(pow(prediction - pf1, 2)))").first()[0])
+
+
 def test_trials_that_share_a_fit_score_as_they_would_alone(rows):
     cells, trials = spec_cells(rows, HELD_OUT), [Settings(n_trees, 6, 0.9, row_share=0.5) for n_trees in (3, 400)]
     together = tuning.run_trials(cells, trials, patience=10)
@@ -163,6 +185,15 @@ def test_forest_contributions_add_up_to_the_stored_forest(spark, plant, tmp_path
     assert r_squared(coils.pf1, explained.prediction) > 0.7 and explained.contrib_larg.corr(coils.larg) > 0.8
 
 
+def test_boosted_components_add_up_to_each_period(spark, plant):
+    means = tree_explanation.explain_boosted_by_period(spark, plant).where("freq = 'Day'").toPandas()
+    coils = clean_coils(plant, FIRST_STAND, in_period=False)
+    days = coils.groupby(["mill", pd.Grouper(key="ts", freq="24h", offset="5h")]).pf1.mean()
+    table = means.pivot(index=["mill", "bucket_start"], columns="component", values="value")
+    assert list(table.index) == list(days.index) and table.remainder.var() < 0.1 * days.var()
+    np.testing.assert_allclose(table.sum(axis=1), days, atol=1e-9)
+
+
 def test_kept_terms_get_a_model_of_their_contribution(spark, plant, tmp_path):
     terms = tree_explanation.explain_boosted_model(spark, plant, tmp_path).toPandas().sort_values("share", ascending=False)
     assert set(terms.term[:2]) == {"larg", "esort_1"} and terms.share.sum() == approx(1)
