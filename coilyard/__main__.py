@@ -29,7 +29,9 @@ OPTION_TYPES = {
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """The jobs that the modules of ``plans`` export."""
-    modules = [importlib.import_module(f"{plans.__name__}.{found.name}") for found in pkgutil.iter_modules(plans.__path__)]
+    modules = [
+        importlib.import_module(f"{plans.__name__}.{found.name}") for found in pkgutil.iter_modules(plans.__path__)
+    ]
     return {name: getattr(module, name) for module in modules for name in getattr(module, "__all__", [])}
 
 

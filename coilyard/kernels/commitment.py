@@ -29,7 +29,9 @@ class Day:
         """The cheapest outputs that meet loads and ramps. A free plant may give anything up to its capacity."""
         plants, hours = states.shape
         slow = np.flatnonzero(self.ramp_mw < self.capacity)
-        matrix = np.vstack([np.tile(np.eye(hours), plants), np.kron(np.eye(plants)[slow], np.diff(np.eye(hours), axis=0))])
+        matrix = np.vstack(
+            [np.tile(np.eye(hours), plants), np.kron(np.eye(plants)[slow], np.diff(np.eye(hours), axis=0))]
+        )
         ramps = np.repeat(self.ramp_mw[slow], hours - 1)
         lower = np.concatenate([((states == ON) * self.min_mw).ravel(), self.loads, -ramps])
         upper = np.concatenate([((states != OFF) * self.capacity).ravel(), self.loads, ramps])
@@ -86,7 +88,9 @@ def schedule(day: Day, gap: float, max_branches: int) -> tuple[np.ndarray, np.nd
 
     push(root)
     for branch in count():
-        if not queue or best[0] <= queue[0][0] + gap * abs(queue[0][0]) or branch > max_branches and best[2] is not None:
+        if not queue or best[0] <= queue[0][0] + gap * abs(
+            queue[0][0]
+        ) or branch > max_branches and best[2] is not None:
             break
         bound, _, states, relaxed = queue[0]
         best = min(best, day.realise(states, relaxed), key=lambda found: found[0])
@@ -95,7 +99,9 @@ def schedule(day: Day, gap: float, max_branches: int) -> tuple[np.ndarray, np.nd
         heapq.heappop(queue)
         undecided = (states == FREE) & (relaxed > OUTPUT_TOLERANCE)
         unpaid = day.operating_cost * (1 - relaxed / np.maximum(day.capacity, OUTPUT_TOLERANCE))
-        urgency = np.where(undecided, np.where(relaxed < day.min_mw, np.inf, unpaid), np.where(states == FREE, -1, -np.inf))
+        urgency = np.where(
+            undecided, np.where(relaxed < day.min_mw, np.inf, unpaid), np.where(states == FREE, -1, -np.inf)
+        )
         for state in (OFF, ON) if (states == FREE).any() else ():
             child = states.copy()
             child.flat[urgency.argmax()] = state

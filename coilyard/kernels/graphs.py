@@ -49,7 +49,8 @@ def adjacency(firsts: list, seconds: list, lengths: list[float], edge_ids: list[
 def sweep(ways: dict, seeds: dict, hop_cost: int, limit: tuple, arrivals: dict) -> Iterator[tuple]:
     """Dijkstra's search from several seeds: yields nodes with their (hops, length) cost, cheapest first.
 
-    It goes only as far as it is read, and not beyond ``limit``. ``arrivals`` receives each node's previous node and edge.
+    It goes only as far as it is read, and not beyond ``limit``. ``arrivals`` receives the node and the edge by
+    which each node was reached.
     """
     best, queue = dict(seeds), sorted((*cost, node) for node, cost in seeds.items())
     while queue:

@@ -22,7 +22,9 @@ def leaf_paths(nodes: dict[str, np.ndarray]) -> tuple[np.ndarray, list[tuple]]:
     steps = []
     while ((above := parent[at]) != at).any():
         share = nodes["n_rows"][at] / np.maximum(nodes["n_rows"][above], 1)
-        steps.append((np.where(above != at, nodes["slot"][above], -1), nodes["right"][above] == nodes["node"][at], share))
+        steps.append(
+            (np.where(above != at, nodes["slot"][above], -1), nodes["right"][above] == nodes["node"][at], share)
+        )
         at = above
     return leaves, steps
 
@@ -30,7 +32,11 @@ def leaf_paths(nodes: dict[str, np.ndarray]) -> tuple[np.ndarray, list[tuple]]:
 def _admitted(layout: Layout, tests: np.ndarray, went_right: np.ndarray) -> np.ndarray:
     """For each step, the slots that a row may have and still take it."""
     factors, tests = layout.factors, tests[:, None]
-    return (tests < 0) | (factors != factors[tests]) | (goes_right(layout, tests, np.arange(len(factors))) == went_right[:, None])
+    return (
+        (tests < 0)
+        | (factors != factors[tests])
+        | (goes_right(layout, tests, np.arange(len(factors))) == went_right[:, None])
+    )
 
 
 def leaf_masks(layout: Layout, nodes: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

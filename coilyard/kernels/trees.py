@@ -106,7 +106,9 @@ def _grow_tree(layout, factors, allowed, slots, weights, targets, settings) -> t
         node_of = 2 * node_of + pick(turns, node_of * width + tested_slot)
         if depth < settings.max_depth:
             # Only the smaller child's cells are added up; its sibling has the rest of the parent's.
-            smaller, is_smaller = 2 * nodes + totals.real.reshape(-1, 2).argmin(axis=1), np.zeros(len(totals), dtype=bool)
+            smaller, is_smaller = (
+                2 * nodes + totals.real.reshape(-1, 2).argmin(axis=1), np.zeros(len(totals), dtype=bool)
+            )
             is_smaller[smaller] = True
             members = np.flatnonzero(pick(is_smaller, node_of) & sampled)
             part = sent_right(members, pick(node_of, members) >> 1, len(nodes))

@@ -86,7 +86,9 @@ def cleaning_counts(frame: DataFrame, specs: Sequence[ModelSpec], by: Sequence[s
         F.count_if(F.col("fault") == _MISSING).alias("missing"),
         F.count_if(F.col("fault") == _OUTLIER).alias("outliers"),
     )
-    label = literal(labels, DataType.fromDDL("array<struct<spec_name: string, column_name: string>>"))[F.col("label_no")]
+    label = literal(
+        labels, DataType.fromDDL("array<struct<spec_name: string, column_name: string>>")
+    )[F.col("label_no")]
     return counts.withColumn("label", label).select(*by, "label.*", *counts.columns[-4:])
 
 

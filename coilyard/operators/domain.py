@@ -42,7 +42,9 @@ def spec_domains(frame: DataFrame, specs: Sequence[ModelSpec]) -> DataFrame:
     def observed(spec: ModelSpec) -> Column:
         numbers = (F.col(it.name) if it.kind == NUMERIC else F.lit(None) for it in spec.factors)
         levels = (F.lit(None) if it.kind == NUMERIC else F.col(it.name) for it in spec.factors)
-        values = F.struct(F.lit(spec.name), F.lit([it.name for it in spec.factors]), F.array(*numbers), F.array(*levels))
+        values = F.struct(
+            F.lit(spec.name), F.lit([it.name for it in spec.factors]), F.array(*numbers), F.array(*levels)
+        )
         return F.when(in_period(spec) & is_usable(spec), values.cast(_OBSERVED))
 
     per_spec = frame.select(F.inline(F.array_compact(F.array(*map(observed, specs)).cast(f"array<{_OBSERVED}>"))))

@@ -17,7 +17,9 @@ from coilyard.sources.specs import collect_definitions
 MAX_MODEL_BYTES = 512 * 2**20
 
 # ONNX input types and the Spark types that feed them.
-INPUT_TYPES = {"tensor(float)": "float", "tensor(double)": "double", "tensor(int64)": "long", "tensor(string)": "string"}
+INPUT_TYPES = {
+    "tensor(float)": "float", "tensor(double)": "double", "tensor(int64)": "long", "tensor(string)": "string"
+}
 
 
 @dataclass(frozen=True)
@@ -85,6 +87,8 @@ def _run(session, columns: dict[str, pa.Array]) -> pa.Array:
     complete = np.all([column.is_valid().to_numpy(zero_copy_only=False) for column in columns.values()], axis=0)
     predictions = np.zeros(len(complete))
     if complete.any():
-        feed = {name: column.filter(complete).to_numpy(zero_copy_only=False)[:, None] for name, column in columns.items()}
+        feed = {
+            name: column.filter(complete).to_numpy(zero_copy_only=False)[:, None] for name, column in columns.items()
+        }
         predictions[complete] = np.reshape(session.run(None, feed)[0], (complete.sum(), -1))[:, 0]
     return pa.array(predictions, mask=~complete)

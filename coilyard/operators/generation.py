@@ -136,7 +136,10 @@ def cost_breakdown(days: DataFrame) -> DataFrame:
     priced = plant_hours(days, keep_empty_days=True).dropna(subset=list(TARIFF_VALUES))
     per_plant = sum_costs(schedule_flags(priced), "reading", ["grid", "plant"])
     overall = record(scope="all", grid="", plant="")
-    scopes = [record(scope="plant", grid=F.col("grid"), plant=F.col("plant")), record(scope="grid", grid=F.col("grid"), plant="")]
+    scopes = [
+        record(scope="plant", grid=F.col("grid"), plant=F.col("plant")),
+        record(scope="grid", grid=F.col("grid"), plant=""),
+    ]
     nothing = days.sparkSession.range(1, numPartitions=1).select(stack([overall]), *(F.lit(0.0) for _ in COSTS))
     entries = per_plant.select(stack([*scopes, overall]), *COSTS).union(nothing)
     totals = entries.groupBy("scope", "grid", "plant").agg(*(F.sum(name).alias(name) for name in COSTS))
@@ -147,7 +150,9 @@ def mix_by_hour(days: DataFrame) -> DataFrame:
     """Metered gigawatts per day and hour with one column per plant type, rounded half to even in decimal."""
     names = [*(name.lower() for name in PLANT_TYPES), "other"]
     readings = (
-        days.select(KEY, F.size("loads").alias("n_hours"), F.inline_outer(F.arrays_zip("plants.plant_type", "plants.metered")))
+        days.select(
+            KEY, F.size("loads").alias("n_hours"), F.inline_outer(F.arrays_zip("plants.plant_type", "plants.metered"))
+        )
         .withColumn("kind", F.when(F.col("plant_type").isin(*PLANT_TYPES), F.lower("plant_type")).otherwise("other"))
         .withColumn("at", F.explode(positions(F.col("n_hours"))))
         .select(KEY, (F.col("at") + 1).alias("hour_no"), "kind", finite_or_zero(F.get("metered", "at")).alias("mw"))

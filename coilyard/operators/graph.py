@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from coilyard.functions.records import per_case, record, stack
 from coilyard.kernels import graphs
 from coilyard.operators.partitioning import spread
-from coilyard.workspace import checkpoint
+from coilyard.workspace import checkpoint, stage
 
 TILE_EDGES = 100_000
 
@@ -41,7 +41,7 @@ class TiledGraph:
     def gates(self) -> DataFrame:
         """The members whose node belongs to more than one tile."""
         shared = self.members.groupBy("node").count().where(F.col("count") > 1)
-        return checkpoint(self.members.join(shared, "node", "left_semi"))
+        return stage(self.members.join(shared, "node", "left_semi"))
 
     @cached_property
     def has_gates(self) -> bool:
@@ -54,7 +54,9 @@ class TiledGraph:
 def components(graph: TiledGraph) -> DataFrame:
     """Each ``node`` with its ``component``, named by its least node, and with the first ``tile`` that has it."""
     label = per_case(graphs.pieces, f"array<struct<node: {graph.node_type}, component: {graph.node_type}>>")
-    pieces = graph.tiles().select("tile", label("edges.a", "edges.b").alias("pieces")).select(F.inline("pieces"), "tile")
+    pieces = (
+        graph.tiles().select("tile", label("edges.a", "edges.b").alias("pieces")).select(F.inline("pieces"), "tile")
+    )
     if not graph.has_gates:
         return pieces
     pieces = checkpoint(pieces)
@@ -70,19 +72,24 @@ def _merge_stars(links: DataFrame) -> DataFrame:
     Large-star and small-star steps alternate (Kiveris et al., 2014). Their number grows with the logarithm of the
     graph, not with its diameter, and no step gathers a node's neighbours in one place.
     """
-    links = checkpoint(links.distinct())
+    links = stage(links.distinct())
     while not _are_stars(links):
         lowest = links.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("lowest"))
         large = links.join(lowest, "low", "left").select("high", F.coalesce("lowest", "low").alias("low"))
         centres = large.groupBy("high").agg(F.min("low").alias("centre"))
         small = large.join(centres, "high").where("low != centre").select("low", "centre").union(centres)
-        links = checkpoint(small.toDF("high", "low").distinct())
+        links = stage(small.toDF("high", "low").distinct())
     return links
 
 
 def _are_stars(links: DataFrame) -> bool:
     ends = links.select(stack([record(node=F.col("high"), upward=1), record(node=F.col("low"), upward=0)]))
-    return ends.groupBy("node").agg(F.max("upward").alias("up"), F.count("*").alias("n")).where("up = 1 AND n > 1").isEmpty()
+    return (
+        ends.groupBy("node")
+        .agg(F.max("upward").alias("up"), F.count("*").alias("n"))
+        .where("up = 1 AND n > 1")
+        .isEmpty()
+    )
 
 
 def greedy_colours(graph: TiledGraph) -> DataFrame:
@@ -106,13 +113,13 @@ def _colour_gates(graph: TiledGraph) -> DataFrame:
     nodes = graph.gates.select("node").distinct()
     ends = F.array_sort(F.array(*(record(priority=F.xxhash64(end), node=F.col(end)) for end in "ab")))["node"]
     arcs = graph.edges.where("a != b").select(ends[0].alias("ahead"), ends[1].alias("node")).distinct()
-    arcs = checkpoint(arcs.join(nodes, "node", "left_semi").join(nodes.toDF("ahead"), "ahead", "left_semi"))
-    colours = checkpoint(nodes.join(arcs, "node", "left_anti").withColumn("colour", F.lit(1)))
+    arcs = stage(arcs.join(nodes, "node", "left_semi").join(nodes.toDF("ahead"), "ahead", "left_semi"))
+    colours = stage(nodes.join(arcs, "node", "left_anti").withColumn("colour", F.lit(1)))
     while not arcs.isEmpty():
         seen = arcs.join(colours.toDF("ahead", "colour"), "ahead", "left").groupBy("node").agg(
             F.collect_set("colour").alias("taken"), F.bool_and(F.col("colour").isNotNull()).alias("ready")
         )
         wave = seen.where("ready").selectExpr("node", "array_min(array_except(sequence(1, size(taken) + 1), taken))")
-        colours = checkpoint(colours.union(wave).hint("rebalance"))
-        arcs = checkpoint(arcs.join(colours, "node", "left_anti"))
+        colours = stage(colours.union(wave).hint("rebalance"))
+        arcs = stage(arcs.join(colours, "node", "left_anti"))
     return colours

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coilyard.functions.numeric import add_up, all_of, finite, holds
+from coilyard.functions.numeric import add_up, all_of, holds
 from coilyard.functions.records import per_case, record
 from coilyard.kernels import least_squares
 from coilyard.operators.domain import sensitivity
@@ -221,7 +221,9 @@ def coefficients(models: DataFrame, by: Sequence[str] = ()) -> DataFrame:
             standardized=term.coefficient * F.coalesce(term.deviation, F.lit(1.0)),
         ),
     )
-    return models.where("is_fitted").select(*by, "target", F.inline(F.concat(F.array(intercept), others)), "n_rows", "r2")
+    return models.where("is_fitted").select(
+        *by, "target", F.inline(F.concat(F.array(intercept), others)), "n_rows", "r2"
+    )
 
 
 def with_model_name(frame: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -22,7 +22,9 @@ QUALITY_TOLERANCE = 1e-9
 
 
 def requirements(*more_numbers: str) -> Requirements:
-    return {f"unusable {name}": all_amounts(name) for name in ("mines.capacity", "mines.quality", "targets", *more_numbers)}
+    return {
+        f"unusable {name}": all_amounts(name) for name in ("mines.capacity", "mines.quality", "targets", *more_numbers)
+    }
 
 
 def possible_blends(cases: DataFrame, max_working: int = MAX_WORKING_MINES) -> DataFrame:
@@ -43,14 +45,20 @@ def possible_blends(cases: DataFrame, max_working: int = MAX_WORKING_MINES) -> D
         KEY,
         "year_no",
         "chosen.site AS sites",
-        *(f"coalesce(get(chosen, {slot}).{part}, 0D) AS {part}{slot}" for slot in slots for part in ("gap", "capacity")),
+        *(
+            f"coalesce(get(chosen, {slot}).{part}, 0D) AS {part}{slot}"
+            for slot in slots
+            for part in ("gap", "capacity")
+        ),
     )
 
     def deviation(counts: str) -> str:
         return " + ".join(f"IF({counts.format(slot)}, abs(gap{slot}) * capacity{slot}, 0D)" for slot in slots)
 
     def tons(slot: int) -> str:
-        closer = f"gap{{0}} * gap{slot} > 0 AND (abs(gap{{0}}) < abs(gap{slot}) OR gap{{0}} = gap{slot} AND {{0}} < {slot})"
+        closer = (
+            f"gap{{0}} * gap{slot} > 0 AND (abs(gap{{0}}) < abs(gap{slot}) OR gap{{0}} = gap{slot} AND {{0}} < {slot})"
+        )
         affordable = f"greatest(budget - ({deviation(closer)}), 0D) / abs(gap{slot})"
         return f"IF(gap{slot} = 0, capacity{slot}, least(capacity{slot}, {affordable})) AS tons{slot}"
 
@@ -59,8 +67,16 @@ def possible_blends(cases: DataFrame, max_working: int = MAX_WORKING_MINES) -> D
     working = add_up((amount > 0).cast("int") for amount in amounts)
     return (
         budgeted.selectExpr(KEY, "year_no", "sites", *map(tons, slots))
-        .select(KEY, "year_no", add_up(amounts).alias("blend"), "sites", F.array(*amounts).alias("tons"), working.alias("n"))
-        .select(KEY, "year_no", "blend", "sites", F.explode(F.when(F.size("sites") == F.col("n"), F.array("tons"))).alias("tons"))
+        .select(
+            KEY, "year_no", add_up(amounts).alias("blend"), "sites", F.array(*amounts).alias("tons"), working.alias("n")
+        )
+        .select(
+            KEY,
+            "year_no",
+            "blend",
+            "sites",
+            F.explode(F.when(F.size("sites") == F.col("n"), F.array("tons"))).alias("tons"),
+        )
     )
 
 
@@ -81,7 +97,9 @@ def best_plans(
     )
     pick = per_case(_pick_blends, "struct<profit: double, years: array<struct<blend_no: int, open: array<int>>>>")
     planned = candidates.join(cases.select(KEY, "mines").hint("merge"), KEY).withColumn(
-        "plan", pick("mines.royalty", "blends.year_no", "blends.sites", "blends.blend", F.lit(price), F.lit(discount_rate))
+        "plan", pick(
+            "mines.royalty", "blends.year_no", "blends.sites", "blends.blend", F.lit(price), F.lit(discount_rate)
+        )
     )
     years = F.transform("plan.years", lambda year: F.col("blends")[year.blend_no].withField("open", year.open))
     return _per_mine(planned.select(KEY, "mines", "plan.profit", F.inline(years))).select(

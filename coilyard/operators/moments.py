@@ -54,7 +54,9 @@ def _aggregate(rows: DataFrame, keys: list[str], width: int) -> DataFrame:
     partners = [f"_values[(_at + {lag}) % {width}] AS _x{lag}" for lag in range(width // 2 + 1)]
     covariances = ", ".join(f"covar_pop(_x0, _x{lag})" for lag in range(len(partners)))
     strip = f"struct(_at, avg(_x0) AS mean, min(_x0) AS low, max(_x0) AS high, array({covariances}) AS covariances)"
-    paired = rows.selectExpr("*", f"explode(sequence(0, {width - 1})) AS _at").select(*keys, "_at", *map(F.expr, partners))
+    paired = rows.selectExpr("*", f"explode(sequence(0, {width - 1})) AS _at").select(
+        *keys, "_at", *map(F.expr, partners)
+    )
     return paired.groupBy(*keys, "_at").agg(F.count("*").alias("_n"), F.expr(strip).alias("_strip"))
 
 
@@ -72,7 +74,10 @@ def _multiply(rows: DataFrame, keys: list[str], width: int) -> DataFrame:
                 values = np.stack(cell["_values"].to_numpy())
                 shifted = values - origin
                 sums, products = shifted.sum(axis=0)[partners], (shifted.T @ shifted)[own, partners]
-                parts += [(*key, len(cell), *strip) for strip in zip(range(width), values.min(0), values.max(0), sums, products)]
+                parts += [
+                    (*key, len(cell), *strip)
+                    for strip in zip(range(width), values.min(0), values.max(0), sums, products)
+                ]
             yield pd.DataFrame(parts)
 
     fields = [f"`{key}` {kind}" for key, kind in rows.dtypes[:-1]]

@@ -36,7 +36,9 @@ def spread(frame: DataFrame, *keys: str, waves: int = 1) -> DataFrame:
 
 def widen(table: DataFrame) -> DataFrame:
     """A table just read, spread if its files make fewer tasks than there are cores. A large one is left as it lies."""
-    return table if table.rdd.getNumPartitions() >= table.sparkSession.sparkContext.defaultParallelism else spread(table)
+    return (
+        table if table.rdd.getNumPartitions() >= table.sparkSession.sparkContext.defaultParallelism else spread(table)
+    )
 
 
 def attach(rows: DataFrame, lookup: DataFrame, by: Sequence[str] = (), how: str = "inner") -> DataFrame:
@@ -71,7 +73,7 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, by: list[str], how: str) ->
 
 
 def hot_groups(frame: DataFrame, by: Sequence[str], block_rows: int) -> DataFrame:
-    """The ``MAX_HOT_GROUPS`` largest groups that exceed ``block_rows``, with their ``n_blocks``, marked for broadcast."""
+    """The ``MAX_HOT_GROUPS`` largest groups above ``block_rows`` with their ``n_blocks``, marked for broadcast."""
     counts = frame.groupBy(*by).agg(F.ceil(F.count("*") / block_rows).cast("int").alias("n_blocks"))
     return F.broadcast(checkpoint(counts.where("n_blocks > 1").orderBy(F.desc("n_blocks"), *by).limit(MAX_HOT_GROUPS)))
 

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from coilyard.kernels import graphs
 from coilyard.operators.graph import TiledGraph, components
 from coilyard.operators.partitioning import spread
-from coilyard.workspace import checkpoint
+from coilyard.workspace import checkpoint, stage
 
 MAX_STEPS = 10_000
 
@@ -44,7 +44,11 @@ class _Sweep:
 
 
 def shortest_paths(
-    graph: TiledGraph, pairs: DataFrame, fewest_edges: bool = False, with_edges: bool = False, max_steps: int = MAX_STEPS
+    graph: TiledGraph,
+    pairs: DataFrame,
+    fewest_edges: bool = False,
+    with_edges: bool = False,
+    max_steps: int = MAX_STEPS,
 ) -> DataFrame:
     """The ``distance`` from ``source`` to ``node`` for each distinct connected pair; other pairs give no row.
 
@@ -53,7 +57,12 @@ def shortest_paths(
     """
     # Pairs with no path between them go first, as their searches would flood a whole component.
     homes = checkpoint(components(graph))
-    connected = pairs.select(*_PAIR).distinct().join(homes.toDF("source", "component", "home"), "source").join(homes, ["node", "component"])
+    connected = (
+        pairs.select(*_PAIR)
+        .distinct()
+        .join(homes.toDF("source", "component", "home"), "source")
+        .join(homes, ["node", "component"])
+    )
     targets = checkpoint(connected.groupBy("source", "home", "tile").agg(F.collect_list("node").alias("targets")))
     sources = targets.groupBy("source", "home").agg(F.sum(F.size("targets")).alias("n_targets"))
     frontier = sources.selectExpr(
@@ -72,9 +81,10 @@ def shortest_paths(
 
     known, finished = None, []
     for step in range(max_steps):
-        found = checkpoint(_advance(graph, targets, frontier, replace(sweep, budget=FIRST_BUDGET << min(step, 40))))
-        known = checkpoint(_keep_best(known, found.dropna(subset="node")))
-        frontier = checkpoint(_next_frontier(graph, frontier, found, known))
+        budgeted = replace(sweep, budget=FIRST_BUDGET << min(step, 40))
+        found = stage(_advance(graph, targets, frontier, budgeted).hint("rebalance"))
+        known = stage(_keep_best(known, found.dropna(subset="node")))
+        frontier = stage(_next_frontier(graph, frontier, found, known))
         finished.append(known.where("is_target").join(frontier, "source", "left_anti").select(*_PAIR, *_LABEL))
         if frontier.isEmpty():
             return reduce(DataFrame.union, finished)
@@ -88,7 +98,11 @@ def _keep_best(known: DataFrame | None, found: DataFrame) -> DataFrame:
     if known is not None:
         offers = offers.unionByName(known.withColumn("fresh", F.lit(False)))
     best = F.min(F.struct("hops", "distance", "fresh", "tile", "path"))
-    return offers.groupBy(*_PAIR).agg(best.alias("best"), F.max("is_target").alias("is_target")).select(*_PAIR, "best.*", "is_target")
+    return (
+        offers.groupBy(*_PAIR)
+        .agg(best.alias("best"), F.max("is_target").alias("is_target"))
+        .select(*_PAIR, "best.*", "is_target")
+    )
 
 
 def _next_frontier(graph: TiledGraph, frontier: DataFrame, found: DataFrame, known: DataFrame) -> DataFrame:
@@ -115,7 +129,9 @@ def _advance(graph: TiledGraph, targets: DataFrame, frontier: DataFrame, sweep:
     )
     searches = checkpoint(seeds.join(targets.drop("home"), ["source", "tile"], "left"))
     full_lanes = F.count("*") / SEARCHES_PER_LANE
-    lanes = searches.groupBy("tile").agg(F.ceil(F.greatest(full_lanes, F.least(10 * full_lanes, F.lit(16)))).alias("n_lanes"))
+    lanes = searches.groupBy("tile").agg(
+        F.ceil(F.greatest(full_lanes, F.least(10 * full_lanes, F.lit(16)))).alias("n_lanes")
+    )
     laned = searches.join(lanes, "tile").withColumn("lane", F.pmod(F.xxhash64("source"), "n_lanes"))
     parts = graph.edges.select("tile", "a", "b", "length", "edge_id")
     if graph.has_gates:
@@ -134,8 +150,10 @@ def _advance(graph: TiledGraph, targets: DataFrame, frontier: DataFrame, sweep:
         columns = [list(column) for column in zip(*_labels(searches, tile, sweep))]
         return pa.table(columns, schema=arrow_schema) if columns else arrow_schema.empty_table()
 
-    by_lane = spread(laned, "tile", "lane", waves=3).groupBy("tile", "lane")
-    with_tile = by_lane.cogroup(spread(copies, "copy_tile", "copy_lane", waves=3).groupBy("copy_tile", "copy_lane"))
+    # Searches without a budget differ widely in cost.
+    waves = 3 if math.isinf(sweep.budget) else 1
+    by_lane = spread(laned, "tile", "lane", waves=waves).groupBy("tile", "lane")
+    with_tile = by_lane.cogroup(spread(copies, "copy_tile", "copy_lane", waves=waves).groupBy("copy_tile", "copy_lane"))
     return with_tile.applyInArrow(search_tile, schema)
 
 
@@ -146,7 +164,9 @@ def _labels(searches: pa.Table, tile: pa.Table, sweep: _Sweep) -> Iterator[tuple
     for search in searches.to_pylist():
         offered = sorted(tuple(seed.values()) for seed in search["seeds"])
         seeds = {node: ((hops, distance), path) for hops, distance, path, node in reversed(offered)}
-        limit, budget = (tuple(search["limit"].values()), math.inf) if search["limit"] else (graphs.UNREACHED, sweep.budget)
+        limit, budget = (
+            (tuple(search["limit"].values()), math.inf) if search["limit"] else (graphs.UNREACHED, sweep.budget)
+        )
         targets, missing, arrivals = set(search["targets"] or []), search["n_targets"], {}
         costs = {node: cost for node, (cost, _) in seeds.items()}
         for visited, (node, cost) in enumerate(graphs.sweep(ways, costs, sweep.hop_cost, limit, arrivals)):

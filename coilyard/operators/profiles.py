@@ -128,7 +128,9 @@ def lower_triangle(columns: Sequence[str]) -> list[tuple[str, str]]:
     return [(later, earlier) for at, later in enumerate(columns) for earlier in columns[:at]]
 
 
-def category_correlations(frame: DataFrame, target: str, categories: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+def category_correlations(
+    frame: DataFrame, target: str, categories: Sequence[str], by: Sequence[str] = ()
+) -> DataFrame:
     """For each categorical factor, the highest correlation of a level's indicator with the target.
 
     An indicator's correlation follows from its level's count and mean, so no indicator column is built.
@@ -154,7 +156,9 @@ def domain(frame: DataFrame, numerics: Sequence[str], categories: Sequence[str],
     """What a model trained on ``frame`` has seen: the extremes of each numeric, and each level as ``factor=level``."""
     spans = [record(term=name, min_value=F.min(name), max_value=F.max(name), n_rows=F.count(name)) for name in numerics]
     ranges = frame.groupBy(*by).agg(F.array(*spans).alias("spans")).select(*by, F.inline("spans"))
-    levels = level_counts(frame, categories, by).select(*by, F.concat_ws("=", "factor", "level").alias("term"), "n_rows")
+    levels = level_counts(frame, categories, by).select(
+        *by, F.concat_ws("=", "factor", "level").alias("term"), "n_rows"
+    )
     return ranges.unionByName(levels, allowMissingColumns=True)
 
 

@@ -52,7 +52,9 @@ def minimise(cases: DataFrame, key: str, variables: Column, rules: Column) -> Da
     return solved.select(*cases.columns, "variables", "_solution.status", "_solution.objective", "_solution.values")
 
 
-def minimise_over_options(cases: DataFrame, options: DataFrame, key: str, variables: Column, rules: Column) -> DataFrame:
+def minimise_over_options(
+    cases: DataFrame, options: DataFrame, key: str, variables: Column, rules: Column
+) -> DataFrame:
     """Like ``minimise``, but each case also takes the best ``option`` among its rows in ``options``.
 
     An option has a ``fixed_cost``, which counts towards the objective, and an array of finite ``limits``.
@@ -65,7 +67,9 @@ def minimise_over_options(cases: DataFrame, options: DataFrame, key: str, variab
         .agg(F.sort_array(F.collect_list(option)).alias("_options"))
     )
     work = spread(cases.join(batches.hint("merge"), key, "left"), key, "_batch")
-    solved = work.withColumns({"variables": variables, "_rules": rules}).withColumn("_solution", _solve(F.col("_options")))
+    solved = work.withColumns({"variables": variables, "_rules": rules}).withColumn(
+        "_solution", _solve(F.col("_options"))
+    )
     solution = F.col("_solution")
     best_first = Window.partitionBy(key).orderBy(
         solution.status != UNBOUNDED, solution.objective.asc_nulls_last(), "_batch"

@@ -47,7 +47,10 @@ def _requirements(numbers: dict[str, str], weekly_lists: dict[str, str]) -> Requ
     numbers |= {name: f"flatten({lists})" for name, lists in weekly_lists.items()}
     return (
         {"links are not all pairs of depots": F.expr(complete)}
-        | {f"{name} is not a whole week": F.expr(f"forall({lists}, it -> size(it) = {WEEK})") for name, lists in weekly_lists.items()}
+        | {
+            f"{name} is not a whole week": F.expr(f"forall({lists}, it -> size(it) = {WEEK})")
+            for name, lists in weekly_lists.items()
+        }
         | {f"unusable {name}": all_amounts(F.expr(values)) for name, values in numbers.items()}
     )
 
@@ -61,7 +64,10 @@ def _money() -> dict[str, str]:
 
 
 def _managers_lists(*more: str) -> dict[str, str]:
-    return _fields("depots", "rented", "stock_ok", "stock_damaged", *more) | _fields(_TRANSFERS, "moved_ok", "moved_damaged")
+    return (
+        _fields("depots", "rented", "stock_ok", "stock_damaged", *more)
+        | _fields(_TRANSFERS, "moved_ok", "moved_damaged")
+    )
 
 
 def balance_requirements() -> Requirements:
@@ -79,7 +85,9 @@ def planning_requirements(expansions: bool = False) -> Requirements:
     returned = _total("links", "link", "IF(link.src = origin, link.return_share, 0)")
     return _requirements(numbers, _fields("depots", "demand")) | {
         "rent shares do not add up to 1": F.abs(array_sum(F.col("durations.rent_share")) - 1) <= SHARE_TOLERANCE,
-        "return shares do not add up to 1": F.expr(f"forall(depots.depot, origin -> abs({returned} - 1) <= {SHARE_TOLERANCE})"),
+        "return shares do not add up to 1": F.expr(
+            f"forall(depots.depot, origin -> abs({returned} - 1) <= {SHARE_TOLERANCE})"
+        ),
     }
 
 
@@ -130,7 +138,9 @@ def returns_balance(fleets: DataFrame) -> DataFrame:
     """Returns and leftovers of the managers' week, and how far each morning's stock is from what they imply."""
 
     def entry(depot: str, days_later: str, account: str, cars: str) -> str:
-        return f"named_struct('depot', {depot}, 'weekday', pmod(day + {days_later}, {WEEK}), 'account', '{account}', 'cars', {cars})"
+        return (
+            f"named_struct('depot', {depot}, 'weekday', pmod(day + {days_later}, {WEEK}), 'account', '{account}', 'cars', {cars})"
+        )
 
     def leftover(depot: str, state: str, cars: str) -> list[str]:
         return [entry(depot, "0", f"left_{state}", cars), entry(depot, "1", f"gap_{state}", f"-({cars})")]
@@ -139,7 +149,9 @@ def returns_balance(fleets: DataFrame) -> DataFrame:
     on_link = []
     for state, use in (("ok", "rented"), ("damaged", "repaired")):
         stock, moved = f"it.stock_{state}[day]", f"link.moved_{state}[day]"
-        at_depot += [entry("it.depot", "0", f"gap_{state}", stock), *leftover("it.depot", state, f"{stock} - it.{use}[day]")]
+        at_depot += [
+            entry("it.depot", "0", f"gap_{state}", stock), *leftover("it.depot", state, f"{stock} - it.{use}[day]")
+        ]
         on_link += [entry("link.dst", "1", f"gap_{state}", f"-{moved}"), *leftover("link.src", state, f"-{moved}")]
     rented = "filter(depots, it -> it.depot = link.src)[0].rented[day]"
     returning = entry("link.dst", "stay.rent_days", "returns", f"{rented} * link.return_share * stay.rent_share")
@@ -175,8 +187,12 @@ def _activities(by_option: bool) -> Column:
 
     def activity(account: str, state: str, gives: str, cost="0", days="1", upper="NULL", limit="NULL", dst="it.depot"):
         terms = f"array_append({gives}, {term(_morning(state, 'site', 'day'), '-1')})"
-        labels = {"account": f"'{account}'", "depot": "it.depot", "dst": dst, "weekday": "day", "days": f"double({days})"}
-        return variable(f"{cost} + {OWNERSHIP_COST / WEEK} * {days}", terms, upper, limit if by_option else "NULL", **labels)
+        labels = {
+            "account": f"'{account}'", "depot": "it.depot", "dst": dst, "weekday": "day", "days": f"double({days})"
+        }
+        return variable(
+            f"{cost} + {OWNERSHIP_COST / WEEK} * {days}", terms, upper, limit if by_option else "NULL", **labels
+        )
 
     def tomorrow(state: str, site: str = "site") -> str:
         return f"array({term(_morning(state, site, 'day + 1'))})"
@@ -270,7 +286,9 @@ def best_expanded_weeks(fleets: DataFrame, most: int = MAX_EXPANSIONS) -> DataFr
 
 def depot_days(weeks: DataFrame) -> DataFrame:
     """Morning stocks, rentals and repairs of planned weeks per depot and weekday."""
-    uses = {"stock_ok": ("rented", "left_ok", "moved_ok"), "stock_damaged": ("repaired", "left_damaged", "moved_damaged")}
+    uses = {
+        "stock_ok": ("rented", "left_ok", "moved_ok"), "stock_damaged": ("repaired", "left_damaged", "moved_damaged")
+    }
     entries = weeks.select(KEY, "owned", "profit", F.inline("activities"))
     return _ledger(entries, sum(uses.values(), ()), [KEY, "depot", "weekday", "owned", "profit"]).selectExpr(
         KEY,

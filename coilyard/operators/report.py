@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coilyard.functions.records import find, record
+from coilyard.functions.records import find, record, stack
 from coilyard.operators import profiles
 from coilyard.operators.cleaning import VALIDATION, clean, cleaning_counts
 from coilyard.operators.domain import HIGH_PROBE, LOW_PROBE, sensitivity_over

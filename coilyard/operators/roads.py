@@ -19,7 +19,9 @@ INNER_NODE = "interieur"
 
 def node_name(x: str, y: str) -> Column:
     """One exact key for a position in an area, which takes no join to assign; null without a position."""
-    return F.concat(F.col("area_id").cast("string"), F.lit(" "), F.col(x).cast("string"), F.lit(" "), F.col(y).cast("string"))
+    return F.concat(
+        F.col("area_id").cast("string"), F.lit(" "), F.col(x).cast("string"), F.lit(" "), F.col(y).cast("string")
+    )
 
 
 def rejection() -> Column:
@@ -32,7 +34,9 @@ def segment_edges(lines: DataFrame) -> DataFrame:
     # Adding zero turns -0.0 into 0.0, so that both spell the same node.
     ends = [record(x=xy[0] + 0.0, y=xy[1] + 0.0) for xy in (F.element_at(F.flatten("parts"), at) for at in (1, -1))]
     usable = lines.where(rejection().isNull()).withColumns({"a": F.least(*ends), "b": F.greatest(*ends)})
-    return usable.selectExpr("segment_id", "area_id", "a.x AS x_a", "a.y AS y_a", "b.x AS x_b", "b.y AS y_b", "longueur")
+    return usable.selectExpr(
+        "segment_id", "area_id", "a.x AS x_a", "a.y AS y_a", "b.x AS x_b", "b.y AS y_b", "longueur"
+    )
 
 
 def _ends(edges: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Delivery routes on the road graph. All operators take points that are already snapped to their ``node``."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coilyard.operators.graph import TiledGraph, components
@@ -26,7 +26,9 @@ def distance_matrix(graph: TiledGraph, snapped: DataFrame) -> DataFrame:
 def _measure(graph: TiledGraph, pairs: DataFrame) -> DataFrame:
     """Add the distance between nodes ``first`` and ``second``. Each pair is searched from one end, once for all routes."""
     directed = checkpoint(
-        pairs.selectExpr("*", "IF(first < second, first, second) AS source", "IF(first < second, second, first) AS node")
+        pairs.selectExpr(
+            "*", "IF(first < second, first, second) AS source", "IF(first < second, second, first) AS node"
+        )
     )
     return directed.join(shortest_paths(graph, directed).hint("merge"), ["source", "node"], "left")
 

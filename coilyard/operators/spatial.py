@@ -50,7 +50,9 @@ def nearest_nodes(points: DataFrame, nodes: DataFrame, key: str, by: Sequence[st
         boxes = within_reach(visits.withColumn("reach", once(F.least("reach", reach))))
         if depth:
             boxes = boxes.withColumn("reach", F.min("reach").over(Window.partitionBy(key))).where("square <= reach")
-        visits = boxes.selectExpr(key, *by, "x", "y", "reach", "it.slot AS page").join(level.hint("merge"), [*by, "page"])
+        visits = boxes.selectExpr(key, *by, "x", "y", "reach", "it.slot AS page").join(
+            level.hint("merge"), [*by, "page"]
+        )
     found = within_reach(visits).groupBy(key).agg(F.min(F.struct("square", "it.x0", "it.y0")).alias("_node"))
     return points.join(found.hint("merge"), key, "left").selectExpr(
         *points.columns, "_node.x0 AS node_x", "_node.y0 AS node_y", "sqrt(_node.square) AS distance"
@@ -71,7 +73,11 @@ def _search_tree(nodes: DataFrame, by: Sequence[str]) -> list[DataFrame]:
         )
         size = -(-size // FAN_OUT)
         levels.append(checkpoint(pages) if size > 1 else pages)
-        corners = [f"array_{end}(entries.{axis}{side}) AS {axis}{side}" for axis in "xy" for side, end in enumerate(("min", "max"))]
+        corners = [
+            f"array_{end}(entries.{axis}{side}) AS {axis}{side}"
+            for axis in "xy"
+            for side, end in enumerate(("min", "max"))
+        ]
         sample = [f"entries[int(size(entries) / 2)].sample_{axis} AS sample_{axis}" for axis in "xy"]
         boxes = levels[-1].selectExpr(*by, "page AS slot", *corners, *sample)
     return levels

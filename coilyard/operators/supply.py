@@ -146,13 +146,17 @@ def real_shipments(networks: DataFrame) -> DataFrame:
 
 def flow_balances(networks: DataFrame, shipments: DataFrame) -> DataFrame:
     """Each node's inflow, outflow and slack under some shipments. Names that no list defines are ``unknown``."""
-    limits = {"factory": ("factories", "supply"), "depot": ("depots", "throughput"), "customer": ("customers", "demand")}
+    limits = {
+        "factory": ("factories", "supply"), "depot": ("depots", "throughput"), "customer": ("customers", "demand")
+    }
     roles = ", ".join(
         f"transform({nodes}, it -> named_struct('node', it.node, 'role', named_struct('kind', '{kind}', 'bound', it.{limit})))"
         for kind, (nodes, limit) in limits.items()
     )
     ends = shipments.selectExpr(KEY, "stack(2, dst, flow, 0D, src, 0D, flow) AS (node, inflow, outflow)")
-    entries = networks.selectExpr(KEY, f"inline(concat({roles}))", "0D AS inflow", "0D AS outflow").unionByName(ends, True)
+    entries = networks.selectExpr(
+        KEY, f"inline(concat({roles}))", "0D AS inflow", "0D AS outflow"
+    ).unionByName(ends, True)
     totals = entries.groupBy(KEY, "node").agg(
         F.sum("inflow").alias("inflow"), F.sum("outflow").alias("outflow"), F.collect_list("role").alias("roles")
     )

@@ -56,7 +56,9 @@ def cut_sections(places: DataFrame, route: str, name: str) -> Sections:
     z, start_z = (z_order(f"({it}x - corner.x) * zoom", f"({it}y - corner.y) * zoom") for it in ("", "start."))
     # The curve is followed from the start onwards, and then from its beginning up to the start.
     lap = F.when(F.col(name) == F.col("start")[name], 0).when(z >= start_z, 1).otherwise(2)
-    numbered = number_rows(attach(places, routes, [route]).withColumns({"lap": lap, "z": z}), [route], ["lap", "z", name], largest)
+    numbered = number_rows(
+        attach(places, routes, [route]).withColumns({"lap": lap, "z": z}), [route], ["lap", "z", name], largest
+    )
     row_no, before = F.col("row_no"), F.pmod(F.col("row_no") - 1, "size")
     own = record(section=F.floor(row_no / SECTION_PLACES), place_no=row_no % SECTION_PLACES, borrowed=False)
     lent = record(section=F.floor(before / SECTION_PLACES), place_no=before % SECTION_PLACES + 1, borrowed=True)
@@ -89,7 +91,9 @@ def _visits(sections: Sections, ordered: DataFrame) -> DataFrame:
 
     Fails unless every place is visited exactly once.
     """
-    complete = F.sort_array("tour.place_no") == F.sequence(F.lit(0), F.size("places") - 1 - F.array_max("places.borrowed").cast("int"))
+    complete = F.sort_array("tour.place_no") == F.sequence(
+        F.lit(0), F.size("places") - 1 - F.array_max("places.borrowed").cast("int")
+    )
     length = F.when(complete, array_sum(F.col("tour.leg"))).otherwise(F.raise_error("a tour misses or repeats a stop"))
     stops = F.expr("aggregate(tour, 0L, (total, it) -> total + places[it.place_no].n)")
     totals = {"before": F.lit(0), "n_stops": stops, "tour_length": length}
@@ -97,7 +101,9 @@ def _visits(sections: Sections, ordered: DataFrame) -> DataFrame:
         ordered, route = checkpoint(ordered), Window.partitionBy(sections.route)
         sums = {name: F.sum(name).over(route) for name in ("n_stops", "tour_length")}
         sums["before"] = F.sum("n_stops").over(route.orderBy("section")) - F.col("n_stops")
-        ordered = ordered.join(ordered.withColumns(totals).select(*sections.keys, *totals).withColumns(sums), sections.keys)
+        ordered = ordered.join(
+            ordered.withColumns(totals).select(*sections.keys, *totals).withColumns(sums), sections.keys
+        )
     else:
         ordered = ordered.select("*", stack([record(**totals)]))
     visits = ordered.select("*", F.posexplode("tour").alias("at", "visit")).select(
@@ -149,7 +155,9 @@ def check_sequences(points: DataFrame, tile_edges: int = TILE_EDGES) -> DataFram
     else:
         blocks = hash_blocks(links, ["route_id"], ["a"], tile_edges)
         graph = TiledGraph(blocks.withColumn("tile", F.concat_ws("/", "route_id", "block")))
-    stops = links.groupBy(F.col("a").alias("node")).agg(F.min("route_id").alias("route_id"), F.min("is_sound").alias("is_sound"))
+    stops = links.groupBy(F.col("a").alias("node")).agg(
+        F.min("route_id").alias("route_id"), F.min("is_sound").alias("is_sound")
+    )
     groups = stops.join(components(graph), "node").groupBy("route_id", "component").agg(
         F.count("*").alias("size"), F.min("is_sound").alias("is_sound")
     )

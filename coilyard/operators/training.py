@@ -28,7 +28,9 @@ def modelling_rows(frame: DataFrame, spec: ModelSpec, key: str) -> DataFrame:
     rows = conform(clean(frame, spec), spec, [key])
     if spec.model_type in _POWER_LAWS:
         has_x = bool(spec.factors) and spec.factors[0].kind == NUMERIC
-        rows = rows.where(power_law.is_positive(spec.target.name) & (power_law.is_positive(spec.numerics[0]) if has_x else False))
+        rows = rows.where(
+            power_law.is_positive(spec.target.name) & (power_law.is_positive(spec.numerics[0]) if has_x else False)
+        )
     return rows.withColumn("split", split_label(key, holdout=spec.holdout and spec.model_type not in _POWER_LAWS))
 
 

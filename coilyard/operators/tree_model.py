@@ -46,7 +46,10 @@ class Grid:
     def slot_columns(self) -> list[Column]:
         """Each factor's slot, as columns ``slot_0``, ``slot_1``, ... computed inside the JVM."""
         starts = np.searchsorted(self.layout.factors, range(len(self.factors))).tolist()
-        slots = [F.expr(_bisection(f"coalesce(`{name}`, 0D)", cuts, start)) for (name, cuts), start in zip(self.cuts.items(), starts)]
+        slots = [
+            F.expr(_bisection(f"coalesce(`{name}`, 0D)", cuts, start))
+            for (name, cuts), start in zip(self.cuts.items(), starts)
+        ]
         for (name, known), start in zip(self.levels.items(), starts[len(self.cuts) :]):
             position = F.array_position(F.lit(known), F.col(name))
             slots.append((start + F.pmod(position - 1, F.lit(len(known) + 1))).cast("int"))
@@ -56,7 +59,9 @@ class Grid:
         """The same slots for a batch of factor values, with a row per factor."""
         values = dict(zip(self.factors, columns))
         codes = [np.searchsorted(cuts, np.asarray(values[name]), "right") for name, cuts in self.cuts.items()]
-        codes += [pc.index_in(values[name], pa.array(known)).fill_null(len(known)) for name, known in self.levels.items()]
+        codes += [
+            pc.index_in(values[name], pa.array(known)).fill_null(len(known)) for name, known in self.levels.items()
+        ]
         return np.array(codes) + np.searchsorted(self.layout.factors, range(len(codes)))[:, None]
 
     def tests(self) -> pa.Table:
@@ -92,7 +97,9 @@ class TreeModel:
         Fails unless every number is read back bit for bit, which makes the copy predict as this model does.
         """
         tests = self.grid.tests().take(pa.array(self.nodes["slot"], mask=self.nodes["slot"] < 0))
-        header = {"target": self.target, "base": self.base, "grid": asdict(self.grid), "settings": asdict(self.settings)}
+        header = {
+            "target": self.target, "base": self.base, "grid": asdict(self.grid), "settings": asdict(self.settings)
+        }
         headers = pa.concat_arrays([pa.array([json.dumps(header)]), pa.nulls(len(tests) - 1, pa.string())])
         table = pa.table(self.nodes | dict(zip(tests.column_names, tests.columns)) | {"header": headers})
         self.spark.createDataFrame(table).coalesce(1).write.mode("overwrite").parquet(path)

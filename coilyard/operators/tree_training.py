@@ -135,7 +135,9 @@ def _aggregate_cells(placed: DataFrame, target: str, grid: Grid, per_cell: dict[
     # Single precision hides the order in which partial sums happened to be merged, so reruns grow the same trees.
     settled = per_cell | {"mean": f"float(coalesce({per_cell['mean']}, 0))"}
     table = checkpoint(placed.groupBy(*placed.columns[: len(grid.factors)]).agg(*for_parts(settled)))
-    overall = {"n": "sum(n_{0})", "sum": "sum(n_{0} * double(mean_{0}))", "spread": "float(coalesce(sum(spread_{0}), 0))"}
+    overall = {
+        "n": "sum(n_{0})", "sum": "sum(n_{0} * double(mean_{0}))", "spread": "float(coalesce(sum(spread_{0}), 0))"
+    }
     return Cells(target, grid, table, table.agg(F.count("*").alias("n_cells"), *for_parts(overall)).first())
 
 
@@ -160,7 +162,9 @@ def learning_curves(cells: Cells, fits: Sequence[Settings], patience: int | None
 
     With ``patience``, a curve ends after that many trees without a new low on the tuning part.
     """
-    spark, layout, base, totals = cells.table.sparkSession, cells.grid.layout, cells.mean([TRAIN]), cells.totals.asDict()
+    spark, layout, base, totals = (
+        cells.table.sparkSession, cells.grid.layout, cells.mean([TRAIN]), cells.totals.asDict()
+    )
     if not cells.fits_in_task:
         return run_together(spark, lambda fit: _curve(_distributed_errors(cells, fit), totals, patience), fits)
     shared = cells.shared
@@ -174,7 +178,9 @@ def learning_curves(cells: Cells, fits: Sequence[Settings], patience: int | None
 
     def run_fits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for fit_no in (number for batch in batches for number in batch["id"].to_pylist()):
-            curves = (pa.array([curve], pa.list_(pa.float64())) for curve in _curve(errors(fits[fit_no]), totals, patience))
+            curves = (
+                pa.array([curve], pa.list_(pa.float64())) for curve in _curve(errors(fits[fit_no]), totals, patience)
+            )
             yield pa.record_batch([[fit_no], *curves], ["fit_no", "rmse_train", "rmse_test"])
 
     one_task_each = spark.range(len(fits), numPartitions=len(fits))
@@ -190,7 +196,10 @@ def _curve(errors: Iterator[Sequence[float]], totals: dict, patience: int | None
         if patience and at - best >= patience:
             break
     return [
-        [math.sqrt((error + totals[f"spread_{part}"]) / count) if (count := totals[f"n_{part}"]) else None for error in curve]
+        [
+            math.sqrt((error + totals[f"spread_{part}"]) / count) if (count := totals[f"n_{part}"]) else None
+            for error in curve
+        ]
         for part, curve in zip(PARTS, zip(*seen))
     ]
 
@@ -206,7 +215,9 @@ def _grow_in_task(cells: Cells, settings: Settings, parts: Sequence[str]) -> pa.
             grown = trees.grow_ensemble(layout, slots, counts.sum(axis=0), pooled - base, settings)
             tables = [trees.node_table(levels) for levels, _ in grown]
             tree = np.repeat(np.arange(len(tables)), [len(table["node"]) for table in tables])
-            yield pa.record_batch({"tree": tree} | {name: np.concatenate([it[name] for it in tables]) for name in tables[0]})
+            yield pa.record_batch(
+                {"tree": tree} | {name: np.concatenate([it[name] for it in tables]) for name in tables[0]}
+            )
 
     return cells.table.sparkSession.range(1, numPartitions=1).mapInArrow(grow, _NODES).toArrow()
 
@@ -216,7 +227,9 @@ def _grow_with_mllib(cells: Cells, settings: Settings, parts: Sequence[str]) ->
     spark, layout = cells.table.sparkSession, cells.grid.layout
     level_slots = range(layout.binned, len(layout.factors))
     terms = [*cells.slots[: layout.n_numerics], *(f"slot_{layout.factors[slot]} = {slot}" for slot in level_slots)]
-    count, total = (" + ".join(amount.format(part) for part in parts) for amount in ("n_{0}", "n_{0} * double(mean_{0})"))
+    count, total = (
+        " + ".join(amount.format(part) for part in parts) for amount in ("n_{0}", "n_{0} * double(mean_{0})")
+    )
     weighted = cells.table.where(f"{count} > 0").select(
         array_to_vector(F.expr(f"array({', '.join(f'double({term})' for term in terms)})")).alias("features"),
         F.expr(f"({total}) / ({count}) - {cells.mean(parts)!r}D").alias("label"),

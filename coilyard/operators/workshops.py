@@ -86,5 +86,7 @@ def audit_rules(workshops: DataFrame) -> DataFrame:
         plans.select("*", F.inline("rules"))
         .withColumn("activity", activity)
         .withColumn("slack", slack)
-        .select(KEY, "rule_name", "activity", "slack", (F.col("slack") < -RULE_TOLERANCE).alias("violated"), "objective")
+        .select(
+            KEY, "rule_name", "activity", "slack", (F.col("slack") < -RULE_TOLERANCE).alias("violated"), "objective"
+        )
     )

@@ -43,7 +43,9 @@ def plausible(thicknesses: Sequence[str]) -> str:
 
 
 def ladder(source: str, frequencies: Sequence[str]) -> str:
-    return union(f"SELECT *, '{{}}' AS freq, {{}} AS bucket_start FROM {source}", [(it, BUCKETS[it]) for it in frequencies])
+    return union(
+        f"SELECT *, '{{}}' AS freq, {{}} AS bucket_start FROM {source}", [(it, BUCKETS[it]) for it in frequencies]
+    )
 
 
 USABLE = f"(SELECT * FROM {COILS} WHERE {plausible(FIRST_STAND[1:])} AND isfinite(pf1))"
@@ -63,7 +65,12 @@ def linear_fit(source: str, group: str, target: str = "pf1", numerics: Sequence[
     columns = [*numerics, target]
     gram = [[f"s_{row}_{column}" for column in numerics] for row in numerics]
     slopes = [
-        (_determinant([[f"s_{row}_{target if column == name else column}" for column in numerics] for row in numerics]), name)
+        (
+            _determinant(
+                [[f"s_{row}_{target if column == name else column}" for column in numerics] for row in numerics]
+            ),
+            name,
+        )
         for name in numerics
     ]
     return f"""
@@ -94,14 +101,16 @@ explained AS (
     SELECT *, {each(f"slope_{{0}} * ({finite('{0}')} - mean_{{0}}) AS contrib_{{0}}", numerics)},
            CASE WHEN metal IS NOT NULL THEN coalesce(effect, 0) - mean_effect END AS contrib_metal,
            baseline + {each("contrib_{}", numerics, " + ")} + contrib_metal AS prediction,
-           coalesce({each("{0} BETWEEN low_{0} AND high_{0}", numerics, " AND ")} AND effect IS NOT NULL, false) AS in_domain
+           coalesce({each("{0} BETWEEN low_{0} AND high_{0}", numerics, " AND ")} AND effect IS NOT NULL,
+           false) AS in_domain
     FROM (SELECT *, {group} AS grp FROM {source})
     {join} model USING (grp) {join} centres USING (grp) LEFT JOIN effects USING (grp, metal))"""
 
 
 def bin_of(value: str) -> str:
     low, high = f"min({value}) OVER ()", f"max({value}) OVER ()"
-    return f"CASE WHEN {high} = {low} THEN 0 ELSE least(19, floor(20 * ({value} - {low}) / ({high} - {low}) + 1e-9)) END::INT"
+    position = f"floor(20 * ({value} - {low}) / ({high} - {low}) + 1e-9)"
+    return f"CASE WHEN {high} = {low} THEN 0 ELSE least(19, {position}) END::INT"
 
 
 def pearson(x: str, y: str) -> str:

@@ -34,7 +34,9 @@ def _snapped(spark: SparkSession, data_dir: str, nodes: DataFrame) -> DataFrame:
 def _network(spark: SparkSession, data_dir: str, tile_edges: int):
     """The road graph, and the delivery points snapped to it."""
     edges = read_edges(spark, data_dir)
-    return roads.road_graph(edges, tile_edges), checkpoint(_snapped(spark, data_dir, checkpoint(roads.edge_nodes(edges))))
+    return (
+        roads.road_graph(edges, tile_edges), checkpoint(_snapped(spark, data_dir, checkpoint(roads.edge_nodes(edges))))
+    )
 
 
 def geocode_addresses(spark: SparkSession, data_dir: str, matches: int = geocoding.MATCHES) -> DataFrame:

@@ -47,7 +47,8 @@ WITH RECURSIVE links AS (
 reached AS (
     SELECT route_id, point_id, point_id AS here FROM delivery_points
     UNION SELECT route_id, point_id, there FROM reached JOIN links USING (here)),
-pieces AS (SELECT DISTINCT route_id, min(here) AS lowest, count(*)::INT AS size FROM reached GROUP BY route_id, point_id),
+pieces AS (SELECT DISTINCT route_id, min(here) AS lowest, count(*)::INT AS size
+    FROM reached GROUP BY route_id, point_id),
 routes AS (
     SELECT route_id, count(*)::INT AS n_stops, count(DISTINCT stop_type) = count(*)
            AND list_sort(list(stop_type)) IS NOT DISTINCT FROM list_sort(list(next_stop)) AS is_permutation
@@ -67,7 +68,8 @@ entries AS MATERIALIZED (
     SELECT *, {_NORMALISED.format("concat_ws(' ', house_no, street, postcode, town)")} AS entry
     FROM gazetteer WHERE isfinite(lon) AND isfinite(lat)),
 compared AS (SELECT *, levenshtein(question, entry)::INT AS distance FROM questions LEFT JOIN entries USING (postcode))
-SELECT point_id, ((address_id IS NOT NULL)::INT * row_number() OVER best)::INT AS match_rank, address_id, distance, lon, lat
+SELECT point_id, ((address_id IS NOT NULL)::INT * row_number() OVER best)::INT AS match_rank, address_id, distance, lon,
+       lat
 FROM compared WINDOW best AS (PARTITION BY point_id ORDER BY distance, address_id) QUALIFY match_rank <= 5"""
 
 _PROPERTY = "(first ->> '$.properties.{0}') AS {0}"
@@ -78,8 +80,10 @@ WITH replies AS (
            CASE WHEN json_type(features) = 'ARRAY' THEN json_array_length(features)::INT END AS n_features,
            features -> '$[0]' AS first
     FROM delivery_points WHERE geocoder_reply IS NOT NULL)
-SELECT point_id, CASE WHEN n_features > 0 THEN 'ok' WHEN n_features = 0 THEN 'no_result' ELSE 'unreadable' END AS status,
-       n_features, (first ->> '$.geometry.coordinates[0]')::DOUBLE AS lon, (first ->> '$.geometry.coordinates[1]')::DOUBLE AS lat,
+SELECT point_id, CASE WHEN n_features > 0 THEN 'ok' WHEN n_features = 0
+       THEN 'no_result' ELSE 'unreadable' END AS status,
+       n_features, (first ->> '$.geometry.coordinates[0]')::DOUBLE AS lon,
+       (first ->> '$.geometry.coordinates[1]')::DOUBLE AS lat,
        {_PROPERTY.format("label")}, (first ->> '$.properties.score')::DOUBLE AS score,
        {each(_PROPERTY, ["housenumber", "street", "postcode", "city"])}
 FROM replies"""

@@ -22,12 +22,16 @@ EXPLAIN_POWER_BY_PERIOD = f"""
 WITH {linear_fit(CLEAN, "mill")}, {explained(USABLE, "mill")},
 buckets AS ({ladder("explained", ["ShiftWork", "Day", "Month"])})
 {union(
-    "SELECT mill, freq, bucket_start, '{}' AS component, avg({}) AS value, count(*) AS n_coils FROM buckets GROUP BY ALL",
+    "SELECT mill, freq, bucket_start, '{}' AS component, avg({}) AS value, count(*) AS n_coils "
+    "FROM buckets GROUP BY ALL",
     _COMPONENTS,
 )}"""
 
 _METERED = f"(SELECT * FROM {COILS} WHERE isfinite(energy) AND isfinite(tonnage) AND tonnage >= 0)"
-_WEIGHED = f"(SELECT *, energy / tonnage AS per_ton FROM {_METERED} WHERE {IN_PERIOD} AND {plausible(['esort_7'])} AND tonnage > 0)"
+_WEIGHED = (
+    f"(SELECT *, energy / tonnage AS per_ton FROM {_METERED} "
+    f"WHERE {IN_PERIOD} AND {plausible(['esort_7'])} AND tonnage > 0)"
+)
 
 EXPLAIN_SPECIFIC_ENERGY = f"""
 WITH {linear_fit(_WEIGHED, "0", "per_ton", ["larg", "esort_7"])}, {explained(_METERED, "0", ["larg", "esort_7"])},
@@ -35,12 +39,15 @@ shares AS (
     SELECT mill, freq, bucket_start, sum(energy) / nullif(sum(tonnage), 0) AS indicator,
            CASE WHEN sum(tonnage) > 0 THEN min(baseline) END AS baseline,
            {each(
-               "sum(CASE WHEN in_domain THEN tonnage * contrib_{0} ELSE 0 END) / nullif(sum(tonnage), 0) AS contrib_{0}",
+               "sum(CASE WHEN in_domain THEN tonnage * contrib_{0} ELSE 0 END) "
+               "/ nullif(sum(tonnage), 0) AS contrib_{0}",
                ["larg", "esort_7", "metal"],
            )},
            sum(CASE WHEN in_domain AND tonnage > 0 THEN 0 ELSE energy END) / nullif(sum(tonnage), 0) AS out_of_domain
-    FROM ({ladder("explained", ["Minute", "Hour", "ShiftWork", "Day", "Week", "Month"])}) GROUP BY mill, freq, bucket_start)
-SELECT *, indicator - baseline - contrib_larg - contrib_esort_7 - contrib_metal - out_of_domain AS remainder FROM shares"""
+    FROM ({ladder("explained", ["Minute", "Hour", "ShiftWork", "Day", "Week", "Month"])})
+    GROUP BY mill, freq, bucket_start)
+SELECT *, indicator - baseline - contrib_larg - contrib_esort_7 - contrib_metal - out_of_domain AS remainder
+FROM shares"""
 
 COIL_CONTRIBUTIONS = f"""
 WITH {linear_fit(CLEAN, "mill")}, {explained(COILS, "mill")}
@@ -53,8 +60,10 @@ WITH {linear_fit(CLEAN, "mill")}, {explained(CLEAN, "mill")},
 means AS (
     {union("SELECT mill, '{0}' AS term, avg(abs(contrib_{0})) AS mean_abs FROM explained GROUP BY mill", FIRST_STAND)}
     UNION ALL
-    SELECT mill, 'metal=' || known.metal, avg(abs(known.effect * ((explained.metal = known.metal)::INT - known.occurrences / n_rows)))
+    SELECT mill, 'metal=' || known.metal,
+           avg(abs(known.effect * ((explained.metal = known.metal)::INT - known.occurrences / n_rows)))
     FROM explained JOIN effects known USING (grp) GROUP BY ALL),
 shares AS (SELECT *, coalesce(mean_abs / nullif(sum(mean_abs) OVER (PARTITION BY mill), 0), 0) AS share FROM means)
-SELECT *, share > 0.005 AS kept, row_number() OVER (PARTITION BY mill ORDER BY round(share, 12) DESC, term)::INT AS term_rank
+SELECT *, share > 0.005 AS kept,
+       row_number() OVER (PARTITION BY mill ORDER BY round(share, 12) DESC, term)::INT AS term_rank
 FROM shares"""

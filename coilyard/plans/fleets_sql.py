@@ -29,7 +29,8 @@ lanes AS (
     FROM sites a JOIN sites b USING (fleet_id) WHERE a.depot != b.depot)
 SELECT fleet_id, src, dst, weekday, rent_days,
        {each(finite("{0}"), ["demand[weekday + 1]", "return_share", "rent_share"], " * ")} AS expected_demand,
-       {finite("price_other")} - {finite("marginal_cost")} + 10 AS unit_margin, expected_demand * unit_margin AS expected_margin
+       {finite("price_other")} - {finite("marginal_cost")} + 10 AS unit_margin,
+       expected_demand * unit_margin AS expected_margin
 FROM lanes JOIN stays USING (fleet_id) LEFT JOIN ways USING (fleet_id, src, dst)"""
 
 _MONEY = """[it.transfer_cost FOR it IN links IF it.src != it.dst]
@@ -54,11 +55,13 @@ RENTAL_RETURNS_BALANCE = f"""
 WITH {_tables(_usable(["rented", "repaired", "stock_ok", "stock_damaged"]))},
 mornings AS (SELECT *, unnest(range(1, 7)) AS t FROM sites),
 arriving AS (
-    SELECT fleet_id, dst AS depot, (t - 1 + rent_days) % 6 + 1 AS t, sum(rented[mornings.t] * return_share * rent_share) AS back
+    SELECT fleet_id, dst AS depot, (t - 1 + rent_days) % 6 + 1 AS t,
+           sum(rented[mornings.t] * return_share * rent_share) AS back
     FROM mornings JOIN ways USING (fleet_id) JOIN stays USING (fleet_id) WHERE src = mornings.depot GROUP BY 1, 2, 3),
 moves AS (
     SELECT fleet_id, depot, t, {each(
-        "sum(moved_{0}[t]) FILTER (src = depot) AS out_{0}, sum(moved_{0}[t]) FILTER (dst = depot) AS in_{0}", ["ok", "damaged"]
+        "sum(moved_{0}[t]) FILTER (src = depot) AS out_{0}, sum(moved_{0}[t]) FILTER (dst = depot) AS in_{0}",
+        ["ok", "damaged"],
     )}
     FROM mornings JOIN ways USING (fleet_id) WHERE src != dst GROUP BY ALL),
 days AS (

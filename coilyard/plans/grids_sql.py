@@ -40,18 +40,23 @@ offers AS (
             OVER (PARTITION BY day_id)),
 filled AS (
     SELECT *, base + least(capacity - base, greatest(0, load_mw - sum(base) OVER (PARTITION BY day_id, hour_no)
-           - sum(capacity - base) OVER (PARTITION BY day_id, hour_no ORDER BY unit_cost, plant_no) + capacity - base)) AS output_mw
+           - sum(capacity - base) OVER (PARTITION BY day_id, hour_no ORDER BY unit_cost,
+           plant_no) + capacity - base)) AS output_mw
     FROM offers)
-SELECT day_id, plant, hour_no, unit_cost, output_mw, load_mw - sum(output_mw) OVER (PARTITION BY day_id, hour_no) AS shortfall_mw
+SELECT day_id, plant, hour_no, unit_cost, output_mw,
+       load_mw - sum(output_mw) OVER (PARTITION BY day_id, hour_no) AS shortfall_mw
 FROM filled"""
 
 SCHEDULE_EVENTS = f"""
 WITH {_HOURS}
 SELECT day_id, plant, hour_no, reading > 0 AS is_on,
-       CASE WHEN hour_no = 1 THEN false WHEN reading + previous IS NOT NULL THEN reading > 0 AND previous <= 0 END AS started,
-       CASE WHEN hour_no = 1 THEN false WHEN reading + previous IS NOT NULL THEN reading <= 0 AND previous > 0 END AS stopped,
+       CASE WHEN hour_no = 1 THEN false WHEN reading + previous IS NOT NULL THEN reading > 0
+           AND previous <= 0 END AS started,
+       CASE WHEN hour_no = 1 THEN false WHEN reading + previous IS NOT NULL THEN reading <= 0
+           AND previous > 0 END AS stopped,
        CASE WHEN reading + capacity IS NOT NULL
-            THEN reading > capacity + 1e-6 OR (reading < min_mw - 1e-6 AND (reading > 0 OR nuclear)) END AS load_violation,
+            THEN reading > capacity + 1e-6
+                OR (reading < min_mw - 1e-6 AND (reading > 0 OR nuclear)) END AS load_violation,
        CASE WHEN hour_no = 1 THEN false ELSE abs(reading - previous) > ramp_mw + 1e-6 END AS ramp_violation
 FROM hours"""
 
@@ -61,7 +66,8 @@ counted AS (
     SELECT grid, plant, fuel_cost, operating_cost, startup_cost, reading, previous, health_cost
     FROM plant_days LEFT JOIN (SELECT day_id, plant, reading, previous, health_cost FROM hours) USING (day_id, plant)
     WHERE fuel_cost + operating_cost + startup_cost IS NOT NULL)
-SELECT ['plant', 'grid', '', 'all'][grouping(grid, plant) + 1] AS scope, coalesce(grid, '') AS grid, coalesce(plant, '') AS plant,
+SELECT ['plant', 'grid', '', 'all'][grouping(grid, plant) + 1] AS scope, coalesce(grid, '') AS grid,
+       coalesce(plant, '') AS plant,
        coalesce(sum(reading * fuel_cost) FILTER (reading > 0), 0) AS fuel,
        coalesce(sum(reading * health_cost) FILTER (reading > 0), 0) AS health,
        coalesce(sum(operating_cost) FILTER (reading > 0), 0) AS operating,
@@ -77,5 +83,6 @@ GENERATION_MIX_MATRIX = f"""
 WITH {_HOURS}
 SELECT day_id, hour_no, {each(_GIGAWATTS, [(f"plant_type = '{name}'", name.lower()) for name in _TYPES])},
        {_GIGAWATTS.format(f"coalesce(plant_type, '') NOT IN {tuple(_TYPES)}", "other")}
-FROM (SELECT day_id, generate_subscripts(loads, 1)::INT AS hour_no FROM grid_days) LEFT JOIN hours USING (day_id, hour_no)
+FROM (SELECT day_id, generate_subscripts(loads, 1)::INT AS hour_no FROM grid_days)
+LEFT JOIN hours USING (day_id, hour_no)
 GROUP BY day_id, hour_no"""

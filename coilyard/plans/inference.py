@@ -70,7 +70,9 @@ def external_model_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     return sensitivity_over(coils, model.predict, SECOND_STAND.numerics, SECOND_STAND.categories, ["mill"])
 
 
-def search_model_inputs(spark: SparkSession, data_dir: str, output_dir: str | None = None, rounds: int = 30) -> DataFrame:
+def search_model_inputs(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rounds: int = 30
+) -> DataFrame:
     """The two thicknesses with the supplied model's lowest prediction, per mill and grade; stores the traces."""
     model, keys, controls = _probed_model(spark, data_dir), ["mill", "metal"], ["esort_1", "esort_2"]
     coils = read_coils(spark, data_dir, [*SECOND_STAND.numerics, "metal"]).where(factors_allowed(SECOND_STAND))

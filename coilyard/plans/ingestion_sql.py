@@ -28,10 +28,12 @@ timed AS (
     SELECT *, string_split(line, ';') AS fields, {_FIELD.format("Date")} AS written,
            CASE WHEN len(fields) = len(titles) AND regexp_full_match(written, '\d\d/\d\d/\d\d\d\d \d\d:\d\d:\d\d')
                 THEN try_strptime(written, '%d/%m/%Y %H:%M:%S') END AS ts,
-           CASE WHEN len(fields) != len(titles) THEN 'bad_fields' WHEN ts IS NULL THEN 'bad_date' ELSE 'ok' END AS status
+           CASE WHEN len(fields) != len(titles) THEN 'bad_fields' WHEN ts IS NULL
+               THEN 'bad_date' ELSE 'ok' END AS status
     FROM numbered WHERE line_no > 1 AND line != ''),
 lines AS (
-    SELECT file_id, line_no, mill, status, ts, CASE WHEN status = 'ok' THEN nullif({_FIELD.format("metal")}, '') END AS metal,
+    SELECT file_id, line_no, mill, status, ts,
+           CASE WHEN status = 'ok' THEN nullif({_FIELD.format("metal")}, '') END AS metal,
            {each(_NUMBER, MEASURES)}, exported_at
     FROM timed),
 current_records AS (
@@ -43,7 +45,8 @@ READ_CSV_EXPORTS = f"WITH {LINES} SELECT * EXCLUDE (exported_at) FROM lines"
 MERGE_EXPORTS_INTO_COILS = f"""
 WITH {LINES},
 current_coils AS (SELECT * FROM coils QUALIFY row_number() OVER (PARTITION BY mill, ts ORDER BY coil_id DESC) = 1)
-SELECT mill, ts, CASE WHEN file_id IS NULL THEN 'kept' WHEN coil_id IS NULL THEN 'inserted' ELSE 'updated' END AS action,
+SELECT mill, ts, CASE WHEN file_id IS NULL THEN 'kept' WHEN coil_id IS NULL
+       THEN 'inserted' ELSE 'updated' END AS action,
        coil_id, file_id, CASE WHEN file_id IS NULL THEN c.metal ELSE r.metal END AS metal,
        {each(f"CASE WHEN file_id IS NULL THEN {finite('c.{0}')} ELSE r.{{0}} END AS {{0}}", MEASURES)},
        {finite("tonnage")} AS tonnage

@@ -2,7 +2,9 @@
 
 from coilyard.plans.coils_sql import each, finite, union
 
-_NODE_LISTS = [("factory", "factories", "supply"), ("depot", "depots", "throughput"), ("customer", "customers", "demand")]
+_NODE_LISTS = [
+    ("factory", "factories", "supply"), ("depot", "depots", "throughput"), ("customer", "customers", "demand")
+]
 _DEPOT_NUMBERS = ["throughput", "open_cost", "extra_throughput", "extra_cost"]
 
 
@@ -24,8 +26,10 @@ nodes AS (
     UNION SELECT network_id, 'unknown', node, NULL
     FROM (SELECT network_id, unnest([src, dst]) AS node FROM shipments) ANTI JOIN defined USING (network_id, node)),
 flows AS (
-    SELECT *, (SELECT coalesce(sum(shipped), 0) FROM shipments s WHERE s.network_id = n.network_id AND dst = node) AS inflow,
-              (SELECT coalesce(sum(shipped), 0) FROM shipments s WHERE s.network_id = n.network_id AND src = node) AS outflow
+    SELECT *, (SELECT coalesce(sum(shipped), 0)
+    FROM shipments s WHERE s.network_id = n.network_id AND dst = node) AS inflow,
+              (SELECT coalesce(sum(shipped), 0)
+                  FROM shipments s WHERE s.network_id = n.network_id AND src = node) AS outflow
     FROM nodes n)
 SELECT network_id, kind, node, inflow, outflow, bound - CASE kind WHEN 'factory' THEN outflow ELSE inflow END AS slack,
        coalesce(CASE kind WHEN 'factory' THEN slack >= -1e-6 WHEN 'customer' THEN abs(slack) <= 1e-6

@@ -33,7 +33,8 @@ SELECT coil_id, term_index, term, factor,
 FROM ({union(_TERM_ROW + USABLE, _TERM_VALUES)}) JOIN terms USING (term)"""
 
 POLYNOMIAL_FEATURES = f"""
-WITH scales AS (SELECT {each("min({0}) AS low_{0}, nullif(max({0}) - min({0}), 0) AS span_{0}", FIRST_STAND)} FROM {CLEAN})
+WITH scales AS (SELECT {each("min({0}) AS low_{0}, nullif(max({0}) - min({0}), 0) AS span_{0}", FIRST_STAND)}
+    FROM {CLEAN})
 SELECT coil_id, {each("coalesce(({1} - low_{1}) / span_{1}, 0) AS {0}", zip("abc", FIRST_STAND))},
        a * a AS aa, a * b AS ab, a * c AS ac, b * b AS bb, b * c AS bc, c * c AS cc, metal
 FROM {USABLE}, scales"""
@@ -49,7 +50,8 @@ WITH attributed AS (
 derived AS (
     SELECT spec_name, scope, native AS frequency, unnest(tags) AS tag FROM attributed
     UNION ALL
-    SELECT spec_name, scope, native, unnest(['Conso_Hors_Domaine', production || '_Domaine', production || '_Hors_Domaine'])
+    SELECT spec_name, scope, native,
+           unnest(['Conso_Hors_Domaine', production || '_Domaine', production || '_Hors_Domaine'])
     FROM attributed WHERE is_specific
     UNION ALL
     SELECT spec_name, scope, coarser, unnest(tags || ['Contrib_Prod_Hors_Domaine'])
@@ -58,6 +60,7 @@ listed AS (
     SELECT spec_name, 'source' AS origin, it.parent_scope AS scope, it.frequency, it.tagname AS tag, it.tag_role
     FROM (SELECT spec_name, unnest(series) AS it FROM model_specs)
     UNION ALL SELECT spec_name, 'derived', scope, frequency, tag, NULL FROM derived WHERE tag IS NOT NULL)
-SELECT DISTINCT spec_name, origin, concat_ws('.', scope, tag, frequency, nullif(tag_role, 'Data')) AS series_name, frequency,
+SELECT DISTINCT spec_name, origin, concat_ws('.', scope, tag, frequency, nullif(tag_role, 'Data')) AS series_name,
+       frequency,
        string_split(scope, '.')[1] AS site, coalesce(string_split(scope, '.')[2], site) AS area
 FROM listed"""

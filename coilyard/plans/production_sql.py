@@ -5,18 +5,21 @@ from coilyard.plans.networks_sql import all_amounts
 
 PRODUCTION_LOT_SIZING = f"""
 WITH steps AS (
-    SELECT workshop_id, holding_cost, generate_subscripts(periods, 1)::INT AS period_no, unnest(periods, recursive := true)
+    SELECT workshop_id, holding_cost, generate_subscripts(periods, 1)::INT AS period_no,
+           unnest(periods, recursive := true)
     FROM workshops WHERE {all_amounts("[holding_cost] || flatten([[it.demand, it.unit_cost] FOR it IN periods])")}),
 sources AS (
     SELECT workshop_id, made.period_no, needed.demand AS served
     FROM steps needed JOIN steps made USING (workshop_id) WHERE made.period_no <= needed.period_no
     QUALIFY row_number() OVER (
         PARTITION BY workshop_id, needed.period_no
-        ORDER BY round(made.unit_cost + made.holding_cost * (needed.period_no - made.period_no), 9), made.period_no DESC) = 1),
+        ORDER BY round(made.unit_cost + made.holding_cost * (needed.period_no - made.period_no), 9),
+        made.period_no DESC) = 1),
 lots AS (
     SELECT steps.*, coalesce(sum(served), 0)::BIGINT AS produced
     FROM steps LEFT JOIN sources USING (workshop_id, period_no) GROUP BY ALL),
-stocked AS (SELECT *, sum(produced - demand) OVER (PARTITION BY workshop_id ORDER BY period_no)::BIGINT AS stock FROM lots)
+stocked AS (SELECT *, sum(produced - demand) OVER (PARTITION BY workshop_id ORDER BY period_no)::BIGINT AS stock
+    FROM lots)
 SELECT workshop_id, period_no, demand, produced, stock, produced * unit_cost + stock * holding_cost AS period_cost,
        sum(period_cost) OVER (PARTITION BY workshop_id) AS total_cost
 FROM stocked"""
@@ -27,7 +30,8 @@ WITH quantities AS (
     FROM (SELECT workshop_id, unnest(products, recursive := true) FROM workshops)),
 limits AS (SELECT workshop_id, unnest(rules, max_depth := 2) FROM workshops),
 activities AS (
-    SELECT workshop_id, rule_name, sum(coef * coalesce(quantity, 0)) AS used, count({finite("coef")}) < count(*) AS unknown_use
+    SELECT workshop_id, rule_name, sum(coef * coalesce(quantity, 0)) AS used,
+           count({finite("coef")}) < count(*) AS unknown_use
     FROM (SELECT workshop_id, rule_name, unnest(terms, recursive := true) FROM limits)
     LEFT JOIN quantities USING (workshop_id, product) GROUP BY ALL),
 margins AS (SELECT workshop_id, sum({finite("margin")} * quantity) AS earned FROM quantities GROUP BY ALL)

@@ -22,7 +22,8 @@ _NUMERICS = ["larg", *THICKNESSES]
 _BINNED = f"""
 clean AS MATERIALIZED {CLEAN_TOTAL},
 measured AS ({union(
-    f"SELECT mill, ts, pftot, {bin_of('pftot')} AS target_bin, '{{0}}' AS name, {{0}} AS x, {bin_of('{0}')} AS bin FROM clean",
+    f"SELECT mill, ts, pftot, {bin_of('pftot')} AS target_bin, "
+    f"'{{0}}' AS name, {{0}} AS x, {bin_of('{0}')} AS bin FROM clean",
     ["pftot", *_NUMERICS],
 )})"""
 
@@ -33,7 +34,8 @@ SELECT mill, name AS column_name, count(*) AS n_rows, min(x) AS min_value, max(x
 FROM measured GROUP BY ALL"""
 
 LEVEL_PROFILE = f"""
-SELECT mill, factor, level, count(*) AS n_rows, 100 * count(*) / sum(count(*)) OVER (PARTITION BY mill, factor) AS percent,
+SELECT mill, factor, level, count(*) AS n_rows,
+       100 * count(*) / sum(count(*)) OVER (PARTITION BY mill, factor) AS percent,
        row_number() OVER (PARTITION BY mill, factor ORDER BY count(*) DESC, level)::INT AS level_rank
 FROM ({union(f"SELECT mill, '{{0}}' AS factor, {{0}} AS level FROM {COILS} WHERE {IN_PERIOD}", ["metal", "crew"])})
 WHERE level IS NOT NULL GROUP BY mill, factor, level"""
@@ -47,7 +49,8 @@ FROM bins LEFT JOIN measured USING (name, bin) GROUP BY ALL"""
 
 TARGET_FACTOR_DENSITY = f"""
 WITH {_BINNED}
-SELECT name AS factor, bin AS factor_bin, target_bin, count(*) AS n_rows FROM measured WHERE name != 'pftot' GROUP BY ALL"""
+SELECT name AS factor, bin AS factor_bin, target_bin, count(*) AS n_rows
+FROM measured WHERE name != 'pftot' GROUP BY ALL"""
 
 _VALID = {name: in_bounds(name) for name in _NUMERICS} | {name: f"isfinite({name})" for name in POWERS}
 
@@ -79,7 +82,8 @@ FROM measured WHERE name != 'pftot' GROUP BY ALL
 UNION ALL SELECT mill, 'metal=' || metal, NULL, NULL, count(*) FROM clean GROUP BY mill, metal"""
 
 FREQUENCY_LADDER_TOTALS = f"""
-SELECT mill, freq, bucket_start, count(*) AS n_coils, {each(f"coalesce(sum({finite('{0}')}), 0) AS {{0}}", ["tonnage", "energy"])}
+SELECT mill, freq, bucket_start, count(*) AS n_coils,
+       {each(f"coalesce(sum({finite('{0}')}), 0) AS {{0}}", ["tonnage", "energy"])}
 FROM ({ladder(COILS, list(BUCKETS))}) GROUP BY ALL"""
 
 DOMAIN_SPLIT_SHIFTS = f"""
@@ -88,7 +92,8 @@ WITH domains AS (
     FROM {CLEAN} GROUP BY mill),
 flagged AS (
     SELECT *, {BUCKETS["ShiftWork"]} AS shift_start,
-           coalesce({each("{0} BETWEEN low_{0} AND high_{0}", FIRST_STAND, " AND ")} AND list_contains(metals, metal), false) AS inside
+           coalesce({each("{0} BETWEEN low_{0} AND high_{0}", FIRST_STAND, " AND ")} AND list_contains(metals, metal),
+           false) AS inside
     FROM {COILS} LEFT JOIN domains USING (mill)),
 grid AS (
     SELECT mill, unnest(generate_series(min(shift_start), max(shift_start), INTERVAL 8 HOUR)) AS shift_start

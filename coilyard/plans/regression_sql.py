@@ -25,7 +25,8 @@ WITH points AS (
 laws AS (
     SELECT mill, exp(regr_intercept(ln(y), ln(x))) AS a, regr_slope(ln(y), ln(x)) AS b
     FROM points GROUP BY mill HAVING min(x) < max(x))
-SELECT mill, count(*) AS n_rows, a, b, CASE WHEN min(y) < max(y) THEN 1 - avg(pow(a * pow(x, b) - y, 2)) / var_pop(y) END AS r2
+SELECT mill, count(*) AS n_rows, a, b,
+       CASE WHEN min(y) < max(y) THEN 1 - avg(pow(a * pow(x, b) - y, 2)) / var_pop(y) END AS r2
 FROM points LEFT JOIN laws USING (mill) GROUP BY mill, a, b"""
 
 PREDICT_FROM_STORED_MODELS = f"""
@@ -46,7 +47,8 @@ FROM splits GROUP BY mill, split"""
 MODEL_VS_MEASURE_DENSITY = f"""
 WITH {_SPLITS}
 SELECT *, count(*) AS n_rows
-FROM (SELECT split, {bin_of("pf1")} AS measured_bin, {bin_of("prediction")} AS predicted_bin FROM splits) GROUP BY ALL"""
+FROM (SELECT split, {bin_of("pf1")} AS measured_bin, {bin_of("prediction")} AS predicted_bin FROM splits)
+GROUP BY ALL"""
 
 _FIGURES = [
     ("model", "rows_after", "count(*)"),
@@ -66,6 +68,7 @@ _FIGURES = [
 MODEL_REPORT = f"""
 WITH {linear_fit(CLEAN, "mill")}, {explained(CLEAN, "mill")}
 {union("SELECT mill, '{}' AS subject, '{}' AS metric, ({})::DOUBLE AS value FROM explained GROUP BY mill", _FIGURES)}
-UNION ALL SELECT mill, 'model', 'rows_before', count(*) FROM {COILS} JOIN model ON mill = grp WHERE {IN_PERIOD} GROUP BY mill
+UNION ALL SELECT mill, 'model', 'rows_before', count(*)
+FROM {COILS} JOIN model ON mill = grp WHERE {IN_PERIOD} GROUP BY mill
 UNION ALL SELECT grp, 'metal=' || metal, 'occurrences', occurrences FROM effects
 UNION ALL SELECT grp, 'metal=' || metal, 'influence', effect FROM effects"""

@@ -15,7 +15,9 @@ __all__ = ["read_road_geometries", "road_graph_edges", "road_components", "junct
 
 def read_layers(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Each road segment once, with its geometry read."""
-    return geojson.read_lines(widen(read_table(spark, data_dir, "road_segments")), strict).dropDuplicates(["segment_id"])
+    return geojson.read_lines(
+        widen(read_table(spark, data_dir, "road_segments")), strict
+    ).dropDuplicates(["segment_id"])
 
 
 def read_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +31,9 @@ def read_road_geometries(
 ) -> DataFrame:
     """The positions of every line. Other geometries are quarantined, or with ``strict`` fail the job."""
     lines = checkpoint(read_layers(spark, data_dir, strict))
-    rejected = lines.where(F.col("status") != geojson.OK).selectExpr("segment_id", "area_id", "status AS reason", "geojson")
+    rejected = lines.where(F.col("status") != geojson.OK).selectExpr(
+        "segment_id", "area_id", "status AS reason", "geojson"
+    )
     store(rejected, f"{job_folder(spark, output_dir)}/quarantine")
     return geojson.vertices(lines, ["segment_id", "area_id"])
 

@@ -4,7 +4,8 @@ GRAPH = """
 documents AS (SELECT DISTINCT *, CASE WHEN json_valid(geojson) THEN geojson::JSON END AS document FROM road_segments),
 lines AS (
     SELECT *, document ->> '$.type' AS kind, (document -> '$.coordinates')::VARCHAR AS written,
-           TRY_CAST((CASE WHEN kind = 'LineString' THEN '[' || written || ']' ELSE written END)::JSON AS DOUBLE[][][]) AS parts,
+           TRY_CAST((CASE WHEN kind = 'LineString' THEN '[' || written || ']' ELSE written END)::JSON AS DOUBLE[][][])
+               AS parts,
            flatten(parts) AS positions,
            CASE WHEN json_type(document) IS DISTINCT FROM 'OBJECT' THEN 'unreadable'
                 WHEN coalesce(kind, '') NOT IN ('LineString', 'MultiLineString') THEN 'not_a_line'
@@ -13,14 +14,17 @@ lines AS (
                 ELSE 'bad_coordinates' END AS status
     FROM documents),
 edges AS (
-    SELECT segment_id, area_id, longueur, least(positions[1], positions[-1]) AS a, greatest(positions[1], positions[-1]) AS b
+    SELECT segment_id, area_id, longueur, least(positions[1], positions[-1]) AS a,
+           greatest(positions[1], positions[-1]) AS b
     FROM lines WHERE status = 'ok' AND isfinite(longueur) AND longueur >= 0),
 arcs AS (SELECT * FROM edges UNION ALL SELECT segment_id, area_id, longueur, b, a FROM edges),
-nodes AS (SELECT area_id, a AS node, count(*)::INT AS degree, min(segment_id) AS first_segment FROM arcs GROUP BY ALL)"""
+nodes AS (SELECT area_id, a AS node, count(*)::INT AS degree, min(segment_id) AS first_segment
+    FROM arcs GROUP BY ALL)"""
 
 READ_ROAD_GEOMETRIES = f"""
 WITH {GRAPH},
-strands AS (SELECT *, generate_subscripts(parts, 1)::INT AS part_no, unnest(parts) AS part FROM lines WHERE status = 'ok')
+strands AS (SELECT *, generate_subscripts(parts, 1)::INT AS part_no, unnest(parts) AS part
+    FROM lines WHERE status = 'ok')
 SELECT segment_id, area_id, status, part_no, generate_subscripts(part, 1)::INT AS vertex_no,
        unnest(part)[1] AS x, unnest(part)[2] AS y
 FROM strands

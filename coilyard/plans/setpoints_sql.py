@@ -6,7 +6,8 @@ from coilyard.plans.coils_sql import COILS, IN_PERIOD, THICKNESSES, explained, f
 
 def _slacks(stand: Stand) -> str:
     entry, leaving = finite(stand.entry), finite(stand.exit)
-    return f"""SELECT coil_id, {stand.number} AS stand, {leaving} - {entry} * (1 - {stand.greatest_reduction}) AS lower_slack,
+    return f"""SELECT coil_id, {stand.number} AS stand,
+        {leaving} - {entry} * (1 - {stand.greatest_reduction}) AS lower_slack,
         {entry} * (1 - {stand.least_reduction}) - {leaving} AS upper_slack FROM {COILS}"""
 
 

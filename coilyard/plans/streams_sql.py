@@ -4,7 +4,9 @@ from coilyard.plans.coils_sql import BUCKETS, CLEAN, COILS, USABLE, each, explai
 from coilyard.plans.explanation_sql import EXPLAIN_SPECIFIC_ENERGY, FACTORS
 from coilyard.plans.ingestion_sql import LINES, MEASURES
 
-STREAM_EXPORT_INGEST = f"WITH {LINES} SELECT mill, ts, file_id, line_no, metal, {', '.join(MEASURES)} FROM current_records"
+STREAM_EXPORT_INGEST = (
+    f"WITH {LINES} SELECT mill, ts, file_id, line_no, metal, {', '.join(MEASURES)} FROM current_records"
+)
 
 STREAM_SCORE_COILS = f"""
 WITH {linear_fit(CLEAN, "mill")}, {explained(COILS, "mill", join="LEFT JOIN")}

@@ -59,9 +59,9 @@ def read_lines(segments: DataFrame, strict: bool = False) -> DataFrame:
 def vertices(lines: DataFrame, keep: list[str]) -> DataFrame:
     """One row per position of each line, numbered from 1; a rejected geometry gives one row numbered 0."""
     parts = lines.select(*keep, "status", F.posexplode_outer("parts").alias("part", "positions"))
-    return parts.select("*", F.posexplode_outer("positions").alias("vertex", "xy")).selectExpr(
-        *keep, "status", "coalesce(part + 1, 0) AS part_no", "coalesce(vertex + 1, 0) AS vertex_no", "xy[0] AS x", "xy[1] AS y"
-    )
+    positions = parts.select("*", F.posexplode_outer("positions").alias("vertex", "xy"))
+    numbers = ["coalesce(part + 1, 0) AS part_no", "coalesce(vertex + 1, 0) AS vertex_no", "xy[0] AS x", "xy[1] AS y"]
+    return positions.where("part IS NULL OR vertex IS NOT NULL").selectExpr(*keep, "status", *numbers)
 
 
 def first_features(replies: DataFrame, reply: str, keep: list[str]) -> DataFrame:
@@ -93,7 +93,9 @@ def keyed_places(maps: DataFrame, key: str, document: str, left_out: str) -> Dat
     return (
         maps.select(key, left_out, once(entries).alias("entries"))
         .select(key, left_out, unreadable.alias("unreadable"), F.explode_outer("entries").alias("province", "entry"))
-        .where(F.col("unreadable") | F.col("province").isNotNull() & ~holds(F.array_contains(left_out, F.col("province"))))
+        .where(
+            F.col("unreadable") | F.col("province").isNotNull() & ~holds(F.array_contains(left_out, F.col("province")))
+        )
         .withColumns({"lat": coordinate("lat"), "long": coordinate("long")})
         .select(
             key,

@@ -33,7 +33,9 @@ def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
-def replacing_writer(frame: DataFrame, path: str, partition_by: Sequence[str] = (), whole: bool = True) -> DataFrameWriter:
+def replacing_writer(
+    frame: DataFrame, path: str, partition_by: Sequence[str] = (), whole: bool = True
+) -> DataFrameWriter:
     """A writer that replaces an earlier output at ``path``: all of it, or only the partitions that it has rows for.
 
     A folder that holds anything but Spark's own files is refused, so a mistyped path costs nobody their data.

@@ -45,6 +45,16 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stage(frame: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, through a written table, for the state of a loop.
+
+    A checkpoint keeps Catalyst's size estimate, whose number of digits would multiply with every pass through joins.
+    """
+    path = job_folder(frame.sparkSession)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def run_together(spark: SparkSession, job: Callable, items: Iterable) -> list:
     """Apply ``job`` to every item, submitting their Spark jobs side by side so that the cluster stays full."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:

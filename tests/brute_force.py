@@ -91,7 +91,12 @@ def least_squares(frame, target: str, terms: list[tuple[str, ...]], categories:
         contrast = np.vstack([np.eye(len(levels) - 1), -np.ones(len(levels) - 1)])
         blocks.append(np.equal.outer(frame[name].to_numpy(), np.array(levels, dtype=object)) @ contrast)
         names += [f"{name}={level}" for level in levels]
-        contrasts = np.block([[contrasts, np.zeros((len(contrasts), len(levels) - 1))], [np.zeros((len(levels), contrasts.shape[1])), contrast]])
+        contrasts = np.block(
+            [
+                [contrasts, np.zeros((len(contrasts), len(levels) - 1))],
+                [np.zeros((len(levels), contrasts.shape[1])), contrast],
+            ]
+        )
     design = np.column_stack(blocks)
     scale = np.maximum(np.linalg.norm(design, axis=0), 1e-300)
     if np.linalg.matrix_rank(design / scale, rtol=1e-10) < design.shape[1]:

@@ -11,7 +11,16 @@ from tests.support import read_rows, shared_tables
 
 BAD_NUMBERS = (None, math.nan, math.inf, -math.inf, -1.0, 0.0)
 CASE_TABLES = ("supply_networks", "grid_days", "mine_cases", "rental_fleets", "workshops")
-TABLES = ("coils", "coil_exports", "model_specs", "road_segments", "delivery_points", "gazetteer", "province_maps", *CASE_TABLES)
+TABLES = (
+    "coils",
+    "coil_exports",
+    "model_specs",
+    "road_segments",
+    "delivery_points",
+    "gazetteer",
+    "province_maps",
+    *CASE_TABLES,
+)
 
 AWKWARD_GRADE = "l'or \\ ${x}=1"
 AWKWARD_MILLS = ("007", "a/b=c d+é%", "")
@@ -58,11 +67,16 @@ def _exports(ids: count) -> list[dict]:
         "\n\n",
         "Date;pf1",
         "pf1;metal;Date\r\n 1,5 ; x ;31/03/2024 02:30:00\r\n\r\n-2;;29/02/2023 10:00:00\r\n1.5;a;01/05/2024 10:00:00",
-        "Date;larg\n1/5/2024 10:00:00;3\n01/05/2024 24:00:00;3\n01/05/2024 10:00:00;,5\n01/05/2024 10:00:00;1e3\n;\n \n",
+        "Date;larg\n1/5/2024 10:00:00;3\n01/05/2024 24:00:00;3\n"
+        "01/05/2024 10:00:00;,5\n01/05/2024 10:00:00;1e3\n;\n \n",
         "larg;pf1\n1;2\n1;2;3\n",
     ]
     sent = datetime(2024, 6, 1, 8, 0, 0, 250)
-    return [{"file_id": next(ids), "mill": mill, "exported_at": sent, "csv_text": it} for it in texts for mill in AWKWARD_MILLS]
+    return [
+        {"file_id": next(ids), "mill": mill, "exported_at": sent, "csv_text": it}
+        for it in texts
+        for mill in AWKWARD_MILLS
+    ]
 
 
 def _segments(ids: count) -> list[dict]:
@@ -108,8 +122,13 @@ def _points(ids: count) -> list[dict]:
         (4, "c2", "c1", 10.0, 0.0, None, None),
     ]
     names = ("stop_type", "next_stop", "x", "y", "address", "geocoder_reply")
-    rows = [{"point_id": next(ids), "route_id": 10**6 + it[0], "area_id": ODD_AREA, **dict(zip(names, it[1:]))} for it in stops]
-    return rows + [rows[1] | {"point_id": next(ids), "area_id": area, "stop_type": "away"} for area in (0, ODD_AREA + 1)]
+    rows = [
+        {"point_id": next(ids), "route_id": 10**6 + it[0], "area_id": ODD_AREA, **dict(zip(names, it[1:]))}
+        for it in stops
+    ]
+    return (
+        rows + [rows[1] | {"point_id": next(ids), "area_id": area, "stop_type": "away"} for area in (0, ODD_AREA + 1)]
+    )
 
 
 def _register(ids: count) -> list[dict]:
@@ -123,11 +142,20 @@ def _maps(ids: count) -> list[dict]:
     def borders(pairs) -> list[dict]:
         return [{"province": a, "neighbour": b} for a, b in pairs]
 
-    capitals = {"b": {"lat": "1.5", "long": 2}, "a": {"capital": "A", "lat": 1.5, "long": "2"}, "c": 5, "z": {"lat": 0, "long": 0}}
+    capitals = {
+        "b": {"lat": "1.5", "long": 2},
+        "a": {"capital": "A", "lat": 1.5, "long": "2"},
+        "c": 5,
+        "z": {"lat": 0, "long": 0},
+    }
     capitals |= {"d": {"lat": "NaN", "long": 1}, "e": {"lat": True, "long": 1}, "f": {"lat": "1d", "long": 1}}
     all_touching = [(a, b) for a in "vwxyz" for b in "vwxyz"]
-    cases = [(json.dumps(capitals), all_touching), ("{}", [("a", None), (None, "b"), ("c", "c")]), ("[]", []), (None, [])]
-    return [{"map_id": next(ids), "capitals": text, "left_out": ["z", None], "borders": borders(it)} for text, it in cases]
+    cases = [
+        (json.dumps(capitals), all_touching), ("{}", [("a", None), (None, "b"), ("c", "c")]), ("[]", []), (None, [])
+    ]
+    return [
+        {"map_id": next(ids), "capitals": text, "left_out": ["z", None], "borders": borders(it)} for text, it in cases
+    ]
 
 
 def _damaged_cases(cases: list[dict], chance: random.Random, ids: count) -> list[dict]:
@@ -136,7 +164,9 @@ def _damaged_cases(cases: list[dict], chance: random.Random, ids: count) -> list
     damaged = [cases[0] | {name: []} for name, value in cases[0].items() if isinstance(value, list)]
     for _ in range(60):
         case = copy.deepcopy(chance.choice(cases))
-        holder, place = case, chance.choice([name for name, value in case.items() if value and isinstance(value, (list, float))])
+        holder, place = (
+            case, chance.choice([name for name, value in case.items() if value and isinstance(value, (list, float))])
+        )
         while isinstance(holder[place], (list, dict)) and holder[place]:
             if isinstance(holder[place], list) and holder is not case and chance.random() < 0.3:
                 holder[place] = chance.choice([None, holder[place][:-1]])

@@ -44,7 +44,9 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: pa.Table | pd.DataF
         expected = pa.Table.from_pandas(expected, preserve_index=False)
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows
-    fields = sorted((it for it in actual.schema if not pa.types.is_nested(it.type)), key=lambda it: pa.types.is_floating(it.type))
+    fields = sorted(
+        (it for it in actual.schema if not pa.types.is_nested(it.type)), key=lambda it: pa.types.is_floating(it.type)
+    )
     actual, expected = (table.sort_by([(it.name, "ascending") for it in fields]) for table in (actual, expected))
     for field in actual.schema:
         ours, theirs = actual[field.name], expected[field.name].cast(field.type)
@@ -71,7 +73,10 @@ def grouped(frame: DataFrame, key: str) -> dict:
 def clean_coils(data_dir: str, spec: ModelSpec, in_period: bool = True, with_target: bool = True) -> pd.DataFrame:
     """A spec's coils, selected with pandas."""
     coils = pd.read_parquet(f"{data_dir}/coils.parquet").drop_duplicates("coil_id").sort_values("coil_id")
-    keep = (coils.ts.between(spec.start, spec.end) | (not in_period)) & (np.isfinite(coils[spec.target.name]) | (not with_target))
+    keep = (
+        (coils.ts.between(spec.start, spec.end) | (not in_period))
+        & (np.isfinite(coils[spec.target.name]) | (not with_target))
+    )
     for factor in spec.factors:
         values = coils[factor.name]
         if factor.kind == NUMERIC:

@@ -72,7 +72,10 @@ def test_cleaning_reaches_the_scan(spark, plant):
 
 
 def test_only_a_lookup_measured_as_small_is_broadcast(spark, monkeypatch):
-    rows, lookup = spark.range(3000).selectExpr("id", "least(id % 4, 2) AS key"), spark.range(2).selectExpr("id AS key", "-id AS value")
+    rows, lookup = (
+        spark.range(3000).selectExpr("id", "least(id % 4, 2) AS key"),
+        spark.range(2).selectExpr("id AS key", "-id AS value"),
+    )
     small = partitioning.attach(rows, lookup, ["key"], "left")
     monkeypatch.setattr(partitioning, "MAX_BROADCAST_BYTES", 10)
     large = partitioning.attach(rows, lookup, ["key"], "left")
@@ -82,7 +85,9 @@ def test_only_a_lookup_measured_as_small_is_broadcast(spark, monkeypatch):
 
 def test_constants_keep_every_value(spark):
     values = ("it's \\ ${x}", [0.1, math.inf, None], {"é": -1e-300}, (2**62, datetime(2024, 3, 31, 2, 30), []), None)
-    schema = "a string, b array<double>, c map<string, double>, d struct<n: long, at: timestamp_ntz, none: array<int>>, e boolean"
+    schema = (
+        "a string, b array<double>, c map<string, double>, d struct<n: long, at: timestamp_ntz, none: array<int>>, e boolean"
+    )
     lookup = spark.createDataFrame([values], schema)
     assert partitioning.attach(spark.range(1), lookup).drop("id").collect() == lookup.collect()
     assert partitioning.attach(spark.range(1), lookup.limit(0)).isEmpty()
@@ -95,7 +100,9 @@ def test_rows_are_numbered_across_ranges(spark):
 
 
 def test_the_workspace_is_the_configured_folder(spark):
-    assert job_folder(spark).startswith(spark.conf.get("spark.checkpoint.dir")) and job_folder(spark) != job_folder(spark)
+    assert (
+        job_folder(spark).startswith(spark.conf.get("spark.checkpoint.dir")) and job_folder(spark) != job_folder(spark)
+    )
 
 
 def test_a_cluster_must_name_its_shared_folder():

@@ -29,7 +29,9 @@ def predict(contents):
 
 
 def scored_by_each(rows: pd.DataFrame, contents: dict, predict) -> pd.DataFrame:
-    dated = rows.assign(tsv_date=rows.ts.dt.strftime("%Y%m%d_%H%M%S"), csv_date=rows.ts.dt.strftime("%Y/%m/%d %H:%M:%S"))
+    dated = rows.assign(
+        tsv_date=rows.ts.dt.strftime("%Y%m%d_%H%M%S"), csv_date=rows.ts.dt.strftime("%Y/%m/%d %H:%M:%S")
+    )
     return pd.concat(dated.assign(spec_name=name, prediction=predict(name, rows)) for name in contents)
 
 
@@ -46,7 +48,9 @@ def test_exports_are_scored_into_both_layouts(spark, plant, tmp_path, contents,
     records = run_sql(plant, ingestion_sql.READ_CSV_EXPORTS).to_pandas().query("status == 'ok'")
     assert_same_rows(scores, scored_by_each(records, contents, predict)[scores.columns], 1e-5)
     for name, rows in scores.toPandas().groupby("spec_name"):
-        tsv, csv = (text_lines(tmp_path / "out" / layout / f"spec_name={name}", f"*.{layout}") for layout in ("tsv", "csv"))
+        tsv, csv = (
+            text_lines(tmp_path / "out" / layout / f"spec_name={name}", f"*.{layout}") for layout in ("tsv", "csv")
+        )
         assert csv[0] == "Date,python_onnx"
         assert_exchanged(tsv, " ", rows[["tsv_date", "prediction"]])
         assert_exchanged([line for line in csv if line != csv[0]], ",", rows[["csv_date", "prediction"]])
@@ -81,11 +85,16 @@ def test_input_search_matches_a_fine_grid(spark, plant, tmp_path, predict):
         row, limits = found[key], "esort_1 + esort_2 <= 32 + 1e-9 and sqrt(esort_1 ** 2 + esort_2 ** 2) <= 24 + 1e-9"
         axes = [np.linspace(rows[name].min(), rows[name].max(), 60) for name in ("esort_1", "esort_2")]
         grid = pd.MultiIndex.from_product(axes, names=["esort_1", "esort_2"]).to_frame(index=False).query(limits)
-        assert row.mean_larg == approx(rows.larg.mean()) and row.feasible == (len(grid) > 0) == (row.best_prediction is not None)
+        assert (
+            row.mean_larg == approx(rows.larg.mean())
+            and row.feasible == (len(grid) > 0) == (row.best_prediction is not None)
+        )
         if row.feasible:
             best = pd.DataFrame({"esort_1": [row.best_esort_1], "esort_2": [row.best_esort_2]}).query(limits)
             assert all(axis[0] <= value <= axis[-1] for axis, value in zip(axes, best.iloc[0]))
-            at_best, on_grid = (predict("stand2_boosted", it.assign(larg=row.mean_larg, metal=row.metal)) for it in (best, grid))
+            at_best, on_grid = (
+                predict("stand2_boosted", it.assign(larg=row.mean_larg, metal=row.metal)) for it in (best, grid)
+            )
             assert approx(at_best[0], abs=1e-5) == row.best_prediction <= on_grid.min() + 0.25
     traces = pd.read_parquet(tmp_path / "trace").sort_values("round").groupby(["mill", "metal"]).best_so_far
     assert (traces.size() == 30).all() and not (traces.diff() > 0).any()

@@ -24,7 +24,9 @@ edge_lists = st.lists(st.tuples(st.integers(0, 14), st.integers(0, 14)), max_siz
 @thorough
 @given(st.integers(0, 4).flatmap(lambda n: st.tuples(
     st.lists(small, min_size=n, max_size=n),
-    st.lists(st.tuples(st.lists(small, min_size=n, max_size=n), st.sampled_from(["<=", "<=", ">=", "="]), small), max_size=5),
+    st.lists(
+        st.tuples(st.lists(small, min_size=n, max_size=n), st.sampled_from(["<=", "<=", ">=", "="]), small), max_size=5
+    ),
 )))
 def test_simplex_agrees_with_exact_arithmetic(program):
     cost, rules = program
@@ -43,7 +45,9 @@ def test_simplex_agrees_with_exact_arithmetic(program):
 
 
 @thorough
-@given(st.lists(st.one_of(st.text("AB 1", max_size=8), st.text("AB", min_size=62, max_size=70)), min_size=1, max_size=4))
+@given(
+    st.lists(st.one_of(st.text("AB 1", max_size=8), st.text("AB", min_size=62, max_size=70)), min_size=1, max_size=4)
+)
 def test_edit_distances_equal_the_plain_table(texts):
     def plain(a: str, b: str) -> int:
         row = list(range(len(b) + 1))
@@ -98,11 +102,15 @@ def test_a_colouring_is_found_exactly_when_one_exists(seed):
 
 
 def test_a_small_obstruction_in_a_large_map_is_found():
-    lattice = {(x, y): {((x + dx) % 12, (y + dy) % 12) for dx, dy in [(1, 0), (0, 1), (1, 1), (-1, 0), (0, -1), (-1, -1)]}
-               for x, y in product(range(12), repeat=2)}
+    steps = [(1, 0), (0, 1), (1, 1), (-1, 0), (0, -1), (-1, -1)]
+    lattice = {(x, y): {((x + dx) % 12, (y + dy) % 12) for dx, dy in steps} for x, y in product(range(12), repeat=2)}
     assert colour_exactly(lattice, 4)
     exclaves = {(0, 0), (3, 7), (6, 2), (9, 9), (11, 5)}
-    assert colour_exactly({it: others | exclaves - {it} if it in exclaves else others for it, others in lattice.items()}, 4) is None
+    assert (
+        colour_exactly(
+            {it: others | exclaves - {it} if it in exclaves else others for it, others in lattice.items()}, 4
+        ) is None
+    )
 
 
 @thorough
@@ -142,7 +150,12 @@ def test_commitment_is_within_its_gap_of_the_best_of_all_schedules(seed):
         return math.inf if cost is None else cost + fixed_cost(on)
 
     patterns = [np.reshape(flags, (plants, hours)) for flags in product((0, 1), repeat=plants * hours)]
-    least = min([math.inf, *(cost_of(on) for on in patterns if (on >= day.must_run).all() and (capacity.T @ on >= day.loads).all())])
+    least = min(
+        [
+            math.inf,
+            *(cost_of(on) for on in patterns if (on >= day.must_run).all() and (capacity.T @ on >= day.loads).all()),
+        ]
+    )
     found = commitment.schedule(day, gap=0.02, max_branches=200)
     assert (found is None) == math.isinf(least)
     if found:
@@ -151,7 +164,10 @@ def test_commitment_is_within_its_gap_of_the_best_of_all_schedules(seed):
         assert bound - 1e-6 <= least <= cost + 1e-6 and cost <= 1.02 * least
 
 
-@pytest.mark.parametrize("freedom, t_value, expected", [(1, 1.0, 0.5), (2, 2.0, 1 - 2 / math.sqrt(6)), (10, 2.228138852, 0.05), (5, 0.0, 1.0)])
+@pytest.mark.parametrize(
+    "freedom, t_value, expected",
+    [(1, 1.0, 0.5), (2, 2.0, 1 - 2 / math.sqrt(6)), (10, 2.228138852, 0.05), (5, 0.0, 1.0)],
+)
 def test_student_tail_matches_known_values(freedom, t_value, expected):
     assert two_sided_p(-t_value, freedom) == pytest.approx(expected, rel=1e-8)
 
@@ -169,9 +185,13 @@ def _grown(fit: trees.Settings):
     slots = np.indices((8, 8, 3)).reshape(3, -1) + np.c_[[0, 8, 16]]
     counts = random.integers(0, 4, slots.shape[1]).astype(float)
     targets = np.sin(slots[0] * slots[1] / 9) + (slots[2] == 17) * slots[0] / 4 + random.normal(0, 0.2, len(counts))
-    grown = [(trees.node_table(levels), total) for levels, total in trees.grow_ensemble(LAYOUT, slots, counts, targets, fit)]
+    grown = [
+        (trees.node_table(levels), total) for levels, total in trees.grow_ensemble(LAYOUT, slots, counts, targets, fit)
+    ]
     tables = [table | {"tree": np.full(len(table["node"]), at)} for at, (table, _) in enumerate(grown)]
-    return slots, counts, targets, {name: np.concatenate([it[name] for it in tables]) for name in tables[0]}, grown[-1][1]
+    return (
+        slots, counts, targets, {name: np.concatenate([it[name] for it in tables]) for name in tables[0]}, grown[-1][1]
+    )
 
 
 def test_the_first_split_is_the_best_of_all():
@@ -196,7 +216,9 @@ def test_the_first_split_is_the_best_of_all():
 def test_stored_nodes_reproduce_the_fit_and_respect_its_limits(fit):
     slots, _, _, nodes, fitted = _grown(fit)
     masks, values, _ = leaves.leaf_masks(LAYOUT, nodes)
-    np.testing.assert_allclose(np.vstack(list(leaves.word_outputs(masks, values, slots))).sum(axis=1), fitted, atol=1e-12)
+    np.testing.assert_allclose(
+        np.vstack(list(leaves.word_outputs(masks, values, slots))).sum(axis=1), fitted, atol=1e-12
+    )
     assert (nodes["n_rows"][nodes["node"] > 1] >= fit.min_leaf).all()
     assert (nodes["n_rows"][nodes["slot"] >= 0] >= fit.min_split).all()
     assert len(leaves.leaf_paths(nodes)[1]) <= fit.max_depth
@@ -213,12 +235,17 @@ def test_shapley_values_equal_their_definition():
             return nodes["value"][row]
         if LAYOUT.terms[test] in present:
             return worth(cell, present, tree, children[int(trees.goes_right(LAYOUT, test, cell[LAYOUT.factors[test]]))])
-        return sum(nodes["n_rows"][at[tree, it]] * worth(cell, present, tree, it) for it in children) / nodes["n_rows"][row]
+        return sum(
+            nodes["n_rows"][at[tree, it]] * worth(cell, present, tree, it) for it in children
+        ) / nodes["n_rows"][row]
 
     expected_value, tables = leaves.shapley_tables(LAYOUT, nodes)
     sets = [frozenset(it) for size in range(6) for it in combinations(range(5), size)]
     for cell, values in zip(slots.T[::23], leaves.shapley_values(5, tables, slots[:, ::23])):
         game = {present: sum(worth(cell, present, tree) for tree in range(3)) for present in sets}
-        defined = [sum((game[it | {term}] - game[it]) / (5 * math.comb(4, len(it))) for it in sets if term not in it) for term in range(5)]
+        defined = [
+            sum((game[it | {term}] - game[it]) / (5 * math.comb(4, len(it))) for it in sets if term not in it)
+            for term in range(5)
+        ]
         np.testing.assert_allclose(values, defined, atol=1e-12)
         assert expected_value == pytest.approx(game[frozenset()])

@@ -63,7 +63,9 @@ def test_stand_models(spark, plant):
     for spec in POWER_SPECS:
         rows = clean_coils(plant, spec)
         fit, _ = least_squares(rows, spec.name, polynomial_terms(spec.numerics, 1), ["metal"])
-        expected += [(spec.name, *item, len(rows), r_squared(rows[spec.name], evaluate(fit, rows))) for item in fit.items()]
+        expected += [
+            (spec.name, *item, len(rows), r_squared(rows[spec.name], evaluate(fit, rows))) for item in fit.items()
+        ]
     assert_rows(regression.fit_stand_models_linear(spark, plant), expected)
 
 
@@ -77,21 +79,29 @@ def test_significance(spark, plant, coils):
             if errors[term]:
                 # With t = sqrt(freedom) * tan(angle), Student's density is a power of the cosine.
                 freedom = len(rows) - 3 - rows.metal.nunique()
-                angles = np.linspace([np.arctan(abs(fit[term] / errors[term]) / np.sqrt(freedom)), 0], np.pi / 2, 20_001)
+                angles = np.linspace(
+                    [np.arctan(abs(fit[term] / errors[term]) / np.sqrt(freedom)), 0], np.pi / 2, 20_001
+                )
                 tail, half = np.trapezoid(np.cos(angles) ** (freedom - 1), angles, axis=0)
-                assert row.p_value == approx(tail / half, rel=1e-4, abs=1e-9) and row.significant == (tail / half <= 0.05)
+                assert (
+                    row.p_value == approx(tail / half, rel=1e-4, abs=1e-9) and row.significant == (tail / half <= 0.05)
+                )
     assert not found
 
 
 def test_polynomial(spark, plant, scaled):
     fit, _ = least_squares(scaled, "pf1", polynomial_terms("abc", 2), ["metal"])
     r2 = r_squared(scaled.pf1, evaluate(fit, scaled))
-    assert_rows(regression.fit_polynomial(spark, plant), [(term.replace("*", ""), fit[term], len(scaled), r2) for term in fit])
+    assert_rows(
+        regression.fit_polynomial(spark, plant), [(term.replace("*", ""), fit[term], len(scaled), r2) for term in fit]
+    )
 
 
 def test_ridge_cross_validation(spark, plant, scaled):
     rows = scaled.sort_values(["ts", "coil_id"])
-    x = np.column_stack([*(rows[list(term)].prod(axis=1) for term in polynomial_terms("abc", 2)), pd.get_dummies(rows.metal)])
+    x = np.column_stack(
+        [*(rows[list(term)].prod(axis=1) for term in polynomial_terms("abc", 2)), pd.get_dummies(rows.metal)]
+    )
     y = rows.pf1.to_numpy()
 
     def score(fold: np.ndarray, alpha: float) -> float:
@@ -100,7 +110,9 @@ def test_ridge_cross_validation(spark, plant, scaled):
         weights = np.linalg.solve(centred.T @ centred + alpha * np.eye(x.shape[1]), centred.T @ train_y)
         return r_squared(y[fold], train_y.mean() + (x[fold] - train_x.mean(axis=0)) @ weights)
 
-    means = [np.mean([score(fold, 0.1 + 0.5 * at) for fold in np.array_split(np.arange(len(y)), 5)]) for at in range(20)]
+    means = [
+        np.mean([score(fold, 0.1 + 0.5 * at) for fold in np.array_split(np.arange(len(y)), 5)]) for at in range(20)
+    ]
     expected = [(at, 0.1 + 0.5 * at, mean, at == np.argmax(means)) for at, mean in enumerate(means)]
     assert_rows(regression.ridge_cross_validation(spark, plant), expected, 1e-10)
 
@@ -132,7 +144,9 @@ def test_formulas_predict_in_both_dialects(spark, plant, coils):
 
 
 def test_display_rounds_by_size(spark):
-    shown = {5e-7: "0.0000005000", 5e-6: "0.000005000", -0.0123456: "-0.0123", 0.1: "0.100", 10.0: "10.00", 1234.56: "1234.6"}
+    shown = {
+        5e-7: "0.0000005000", 5e-6: "0.000005000", -0.0123456: "-0.0123", 0.1: "0.100", 10.0: "10.00", 1234.56: "1234.6"
+    }
     numbers = spark.createDataFrame([(value,) for value in shown], "value double")
     assert dict(numbers.select("value", display_number(F.col("value"))).collect()) == shown
 
@@ -149,7 +163,9 @@ def test_reconciled_contributions(spark, plant, coils):
 
 
 def test_what_if_uses_a_wide_quadratic_model(spark, plant):
-    fit, _ = least_squares(clean_coils(plant, TOTAL_POWER), "pftot", polynomial_terms(TOTAL_POWER.numerics, 2), ["metal"])
+    fit, _ = least_squares(
+        clean_coils(plant, TOTAL_POWER), "pftot", polynomial_terms(TOTAL_POWER.numerics, 2), ["metal"]
+    )
     rows, expected = clean_coils(plant, TOTAL_POWER, in_period=False), []
     for stand, percent in ((stand, percent) for stand in range(1, 7) for percent in (-5, 5)):
         thickness = rows[f"esort_{stand}"] * (1 + percent / 100)
@@ -167,8 +183,14 @@ def test_no_exponent_fits_better_than_the_offset_law(spark, plant):
         law, x, y = laws[mill], rows.tonnage.to_numpy(), (rows.energy / rows.tonnage).to_numpy()
         assert law.n_rows == len(rows) and (law.sse is None) == (len(set(x)) < 4)
         if law.sse is not None:
-            tried = [len(y) * y.var() * (1 - np.corrcoef(x**b, y)[0, 1] ** 2) for b in [*np.linspace(-5, 5, 200), law.b + 1e-4, law.b - 1e-4] if abs(b) <= 5]
-            assert law.sse == approx(np.square(law.a * x**law.b + law.c - y).sum()) and law.sse <= min(tried) * (1 + 1e-10)
+            tried = [
+                len(y) * y.var() * (1 - np.corrcoef(x**b, y)[0, 1] ** 2)
+                for b in [*np.linspace(-5, 5, 200), law.b + 1e-4, law.b - 1e-4]
+                if abs(b) <= 5
+            ]
+            assert (
+                law.sse == approx(np.square(law.a * x**law.b + law.c - y).sum()) and law.sse <= min(tried) * (1 + 1e-10)
+            )
 
 
 @pytest.mark.parametrize("exponent", [-4.2, -1.0, 0.3, 5.0])
@@ -201,7 +223,9 @@ def test_storing_a_group_again_replaces_only_that_group(spark, tmp_path):
 
 @pytest.mark.parametrize("z", ["0.1D", "3 * x + 0.7", "id % 2 * 0.3"], ids=["constant", "collinear", "set_by_level"])
 def test_a_redundant_factor_leaves_no_unique_fit(spark, z):
-    rows = spark.range(0, 999, 1, 7).selectExpr("string(id % 2) AS kind", "sin(id) AS x", f"{z} AS z", "2 * x + id % 2 AS y")
+    rows = spark.range(0, 999, 1, 7).selectExpr(
+        "string(id % 2) AS kind", "sin(id) AS x", f"{z} AS z", "2 * x + id % 2 AS y"
+    )
     design = Design("y", ["x", "z"], ["kind"])
     assert fit_linear(rows, design).fitted.isEmpty()
     assert fit_linear(rows, design, least_norm=True).fitted.first().r2 == approx(1)
@@ -215,5 +239,7 @@ def test_an_identifier_is_refused_as_a_category(spark, monkeypatch):
 
 
 def test_percentage_errors_are_trimmed(spark):
-    scored = spark.createDataFrame([(100.0, 110.0), (100.0, 300.0), (0.0, 5.0), (10.0, 20.0)], "y double, prediction double")
+    scored = spark.createDataFrame(
+        [(100.0, 110.0), (100.0, 300.0), (0.0, 5.0), (10.0, 20.0)], "y double, prediction double"
+    )
     assert rows_of(regression_metrics(scored, "y").select("mape")) == [(55.0,)]

@@ -27,7 +27,10 @@ class Atlas:
 
     def __init__(self, data_dir: str):
         rows = run_sql(data_dir, roads_sql.ROAD_GRAPH_EDGES).to_pylist()
-        self.edges = {it["segment_id"]: (*((it["area_id"], it[f"x_{end}"], it[f"y_{end}"]) for end in "ab"), it["longueur"]) for it in rows}
+        self.edges = {
+            it["segment_id"]: (*((it["area_id"], it[f"x_{end}"], it[f"y_{end}"]) for end in "ab"), it["longueur"])
+            for it in rows
+        }
         self.distances = {}
         for area in {it["area_id"] for it in rows}:
             self.distances |= brute_force.all_distances([edge for edge in self.edges.values() if edge[0][0] == area])
@@ -36,7 +39,9 @@ class Atlas:
             it["point_id"]: (points[it["point_id"]]["area_id"], it["node_x"], it["node_y"])
             for it in run_sql(data_dir, deliveries_sql.SNAP_DELIVERY_POINTS).to_pylist()
         }
-        self.routes, self.departs = defaultdict(list), {key for key, it in points.items() if it["stop_type"] == "depart"}
+        self.routes, self.departs = (
+            defaultdict(list), {key for key, it in points.items() if it["stop_type"] == "depart"}
+        )
         for key in sorted(points):
             self.routes[points[key]["route_id"]].append(key)
 
@@ -63,18 +68,24 @@ def assert_good_tour(rows: list, distances: np.ndarray) -> None:
 
 @both_tilings
 def test_road_distances(spark, plant, atlas, tmp_path, tile_edges):
-    expected = [(route, a, b, atlas.between(a, b)) for route, stops in atlas.routes.items() for a, b in combinations(stops, 2)]
+    expected = [
+        (route, a, b, atlas.between(a, b)) for route, stops in atlas.routes.items() for a, b in combinations(stops, 2)
+    ]
     matrix = deliveries.road_distance_matrix(spark, plant, tmp_path, tile_edges)
     assert_same_rows(matrix, pd.DataFrame(expected, columns=matrix.columns))
     kept, rejected = (set(pd.read_parquet(tmp_path / name).segment_id) for name in ("edges", "quarantine"))
-    assert kept == set(atlas.edges) and kept ^ rejected == {it["segment_id"] for it in read_rows(plant, "road_segments")}
+    assert (
+        kept == set(atlas.edges) and kept ^ rejected == {it["segment_id"] for it in read_rows(plant, "road_segments")}
+    )
 
 
 @both_tilings
 def test_shortest_paths_can_be_driven(spark, plant, atlas, tile_edges):
     found = {row.point_id: row for row in deliveries.route_shortest_paths(spark, plant, tile_edges).collect()}
     starts = {route: min(atlas.departs.intersection(stops), default=None) for route, stops in atlas.routes.items()}
-    assert set(found) == {it for route, stops in atlas.routes.items() for it in stops if starts[route] not in (None, it)}
+    assert set(found) == {
+        it for route, stops in atlas.routes.items() for it in stops if starts[route] not in (None, it)
+    }
     for point, row in found.items():
         assert row.distance == approx(atlas.between(starts[row.route_id], point))
         assert (row.segments is None) == (row.distance is None)
@@ -93,7 +104,9 @@ def test_road_tours(spark, plant, atlas, tmp_path):
         start = min(located, key=lambda it: (it not in atlas.departs, it), default=None)
         rows = sorted(planned.get(route, []), key=lambda row: row.position)
         order = [row.point_id for row in rows]
-        assert sorted(order) == [it for it in located if atlas.between(start, it) is not None] == sorted(set(stops) - left_off)
+        assert sorted(order) == [
+            it for it in located if atlas.between(start, it) is not None
+        ] == sorted(set(stops) - left_off)
         if rows:
             assert order[0] == start
             assert_good_tour(rows, np.array([[atlas.between(a, b) for b in order] for a in order]))
@@ -107,10 +120,15 @@ def test_junction_colours_are_greedy_and_repeatable(spark, plant, atlas, tile_ed
         neighbours[b] |= {a} - {b}
     rows = rows_of(roads.junction_colouring(spark, plant, tile_edges))
     colours = {row[:3]: row[4] for row in rows}
-    assert [row[:3] for row in rows] == sorted(neighbours) and rows == rows_of(roads.junction_colouring(spark, plant, tile_edges))
+    assert (
+        [row[:3] for row in rows] == sorted(neighbours)
+        and rows == rows_of(roads.junction_colouring(spark, plant, tile_edges))
+    )
     for *node, n_neighbours, colour, over_limit in rows:
         around = [colours[other] for other in neighbours[tuple(node)]]
-        assert (n_neighbours, over_limit) == (len(around), colour > 4) and colour == min(set(range(1, 99)) - set(around))
+        assert (
+            (n_neighbours, over_limit) == (len(around), colour > 4) and colour == min(set(range(1, 99)) - set(around))
+        )
 
 
 @pytest.mark.parametrize(
@@ -128,7 +146,9 @@ def test_small_tiles_change_no_result(spark, plant, job, tile_edges, statement):
 
 @pytest.mark.parametrize("name", ["snap_delivery_points", "stop_pair_distances", "geocode_addresses"])
 def test_the_ways_for_huge_groups_change_no_result(spark, plant, monkeypatch, name):
-    for limit, value in {"MAX_BROADCAST_BYTES": 0, "JOIN_BLOCK_ROWS": 40, "MAX_WINDOW_ROWS": 0, "PAIR_BLOCK_ROWS": 5}.items():
+    for limit, value in {
+        "MAX_BROADCAST_BYTES": 0, "JOIN_BLOCK_ROWS": 40, "MAX_WINDOW_ROWS": 0, "PAIR_BLOCK_ROWS": 5
+    }.items():
         monkeypatch.setattr(partitioning, limit, value)
     monkeypatch.setattr(spatial, "FAN_OUT", 5)
     monkeypatch.setattr(geocoding, "STREETS_PER_PAGE", 3)
@@ -141,7 +161,9 @@ def test_a_long_chain_is_one_component_however_it_is_tiled(spark):
 
 
 def test_paths_that_are_not_final_are_not_returned(spark):
-    chain = TiledGraph(spark.range(6).selectExpr("id AS tile", "id AS a", "id + 1 AS b", "1D AS length", "id AS edge_id"))
+    chain = TiledGraph(
+        spark.range(6).selectExpr("id AS tile", "id AS a", "id + 1 AS b", "1D AS length", "id AS edge_id")
+    )
     with pytest.raises(RuntimeError, match="still improving"):
         shortest_paths(chain, spark.sql("SELECT 0L AS source, 6L AS node"), max_steps=2)
 
@@ -177,7 +199,10 @@ def test_capital_tours(spark, plant):
         rows = sorted(planned.get(chart["map_id"], []), key=lambda row: row.position)
         assert sorted(row.province for row in rows) == stops
         if stops:
-            assert rows[0].province == stops[0] and all(row.capital == entries[row.province].get("capital") for row in rows)
+            assert (
+                rows[0].province == stops[0]
+                and all(row.capital == entries[row.province].get("capital") for row in rows)
+            )
             places = np.array([place(entries[row.province]) for row in rows])
             assert_good_tour(rows, np.linalg.norm(places[:, None] - places, axis=2))
 

@@ -70,14 +70,18 @@ def test_a_faulty_config_is_refused(good, bad):
 
 def test_spec_table(spark, plant, specs):
     table = preparation.parse_model_specs(spark, plant)
-    assert rows_of(table.where("NOT is_valid")) == [(name, 0, False, *[None] * 9) for name in ("draft_b", "draft_c", "draft_e")]
+    assert rows_of(table.where("NOT is_valid")) == [
+        (name, 0, False, *[None] * 9) for name in ("draft_b", "draft_c", "draft_e")
+    ]
     crews = table.where("spec_name = 'stand6_crews'").select("position", "column_name", "kind", "levels")
     assert rows_of(crews)[::5] == [(0, "pf6", "target", None), (5, "crew", "cat", ["A", "B", "C", "D"])]
     assert table.where("is_valid").count() == sum(1 + len(spec.factors) for spec in specs.valid)
 
 
 def test_clean_tables(spark, plant, specs, tmp_path):
-    tables = {spec.name: clean_coils(plant, spec).rename(columns={spec.target.name: "target_value"}) for spec in specs.valid}
+    tables = {
+        spec.name: clean_coils(plant, spec).rename(columns={spec.target.name: "target_value"}) for spec in specs.valid
+    }
     listing = preparation.clean_by_spec(spark, plant, tmp_path)
     assert_same_rows(listing, pd.concat(tables, names=["spec_name"]).reset_index()[listing.columns])
     assert list(pd.read_parquet(tmp_path / "clean" / "total_by_gauge")) == ["coil_id", "mill", "ts", "pftot", "esort_7"]
@@ -89,8 +93,14 @@ def test_cleaning_report(spark, plant, specs):
         before, after = clean_coils(plant, replace(spec, factors=()), with_target=False), clean_coils(plant, spec)
         for factor in (spec.target, *spec.factors):
             values = before[factor.name].replace([math.inf, -math.inf], math.nan).dropna()
-            inside = values.isin(factor.levels or values) if factor.kind == CATEGORICAL else values.between(factor.low, factor.high)
-            expected.append((spec.name, factor.name, len(before), len(after), len(before) - len(values), (~inside).sum()))
+            inside = (
+                values.isin(factor.levels or values)
+                if factor.kind == CATEGORICAL
+                else values.between(factor.low, factor.high)
+            )
+            expected.append(
+                (spec.name, factor.name, len(before), len(after), len(before) - len(values), (~inside).sum())
+            )
     report = preparation.cleaning_report(spark, plant)
     assert_same_rows(report, pd.DataFrame(expected, columns=report.columns))
 
@@ -103,7 +113,9 @@ def test_domain_formulas_list_what_each_model_has_seen(spark, plant, specs):
         seen = {name: [coils[name].min(), coils[name].max()] for name in spec.numerics}
         seen |= {name: sorted(coils[name].unique()) for name in spec.categories}
         arguments = re.findall(r'\.Arg\("(\w+)", \[.*?], (.*?)\) ', formulas.get(spec.name, ""))
-        written = {name: [it[1:-1] if it[0] == '"' else float(it) for it in text.split(", ")] for name, text in arguments}
+        written = {
+            name: [it[1:-1] if it[0] == '"' else float(it) for it in text.split(", ")] for name, text in arguments
+        }
         assert written == (seen if len(coils) else {})
 
 
@@ -115,10 +127,15 @@ def test_target_bounds_apply_on_request(spark, plant, specs):
 
 def test_the_split_has_its_shares_and_depends_on_ids_alone(spark, plant):
     labels = preparation.holdout_split(spark, plant).toPandas()
-    coils = labels.merge(pd.read_parquet(f"{plant}/coils.parquet", columns=["coil_id", "ts"]).drop_duplicates(), validate="1:1")
+    coils = labels.merge(
+        pd.read_parquet(f"{plant}/coils.parquet", columns=["coil_id", "ts"]).drop_duplicates(), validate="1:1"
+    )
     for _, rows in [("all", coils), *coils.groupby("mill"), *coils.groupby(coils.ts.dt.to_period("M"))]:
         for label, share in {"validation": 0.33, "tuning": 0.134, "train": 0.536}.items():
-            assert abs((rows.split == label).sum() - share * len(rows)) <= 5 * math.sqrt(len(rows) * share * (1 - share)) + 1
+            assert (
+                abs((rows.split == label).sum() - share * len(rows)) <= 5 * math.sqrt(len(rows) * share * (1 - share))
+                + 1
+            )
     assert set(rows_of(preparation.holdout_split(spark, shared_tables("sf0.01")))) < set(labels.itertuples(index=False))
 
 
@@ -129,14 +146,18 @@ def test_contribution_formulas_evaluate_to_the_model(spark, plant, specs, tmp_pa
     assert set(formulas.spec_name) == {"stand1_linear", "stand6_crews", "total_linear"}
     assert set(formulas.name) == set(catalog[catalog.spec_name.isin(formulas.spec_name)].series_name)
 
-    spec, lines = next(it for it in specs.valid if it.name == "total_linear"), formulas[formulas.spec_name == "total_linear"]
+    spec, lines = (
+        next(it for it in specs.valid if it.name == "total_linear"), formulas[formulas.spec_name == "total_linear"]
+    )
     coils, defined = clean_coils(plant, spec), set()
     for line in lines.itertuples():
         assert {name for name in re.findall(r"\[(.*?)]", line.formula) if name.startswith(line.scope)} <= defined
         defined.add(line.name)
         if line.frequency == "ProductUnit" and "Domaine" not in line.tag:
             python = re.sub(r"\[[^]]*?(\w+)\.ProductUnit[^]]*]", r"coils.\1", line.formula)
-            python = re.sub(r'Condition\(Equal\("(.*?)"\),1.0,0.0\)', lambda level: f"eq({json.dumps(level[1])})", python)
+            python = re.sub(
+                r'Condition\(Equal\("(.*?)"\),1.0,0.0\)', lambda level: f"eq({json.dumps(level[1])})", python
+            )
             coils[line.tag] = eval(python, {"coils": coils})
     fit, _ = least_squares(coils, "pftot", polynomial_terms(spec.numerics, 1), ["metal"])
     assert coils.pftot_VAL_MOY[0] == approx(coils.pftot.mean())

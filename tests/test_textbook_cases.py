@@ -1,4 +1,7 @@
-"""Known optima. The distribution and mining cases are from H. P. Williams, Model Building in Mathematical Programming."""
+"""Known optima.
+
+The distribution and mining cases are from H. P. Williams, Model Building in Mathematical Programming.
+"""
 
 from pytest import approx
 
@@ -56,7 +59,10 @@ def test_distribution(spark, tmp_path):
 def test_depot_location(spark, tmp_path):
     depots = networks.depot_selection(spark, write_tables(tmp_path, supply_networks=[network(DEPOTS)]))
     chosen = [("Birmingham", True), ("Exeter", False), ("London", False), ("Northampton", False)]
-    assert depots.first().total_cost == approx(174_000) and rows_of(depots.where("is_open").select("depot", "expanded")) == chosen
+    assert (
+        depots.first().total_cost == approx(174_000)
+        and rows_of(depots.where("is_open").select("depot", "expanded")) == chosen
+    )
 
 
 def test_mining(spark, tmp_path):
@@ -64,7 +70,10 @@ def test_mining(spark, tmp_path):
     case = {"mine_case_id": 1, "mines": mines, "targets": [0.9, 0.8, 1.2, 0.6, 1.0]}
     plan = production.mine_plan(spark, write_tables(tmp_path, mine_cases=[case]), tmp_path / "out")
     sales = spark.read.parquet(str(tmp_path / "out" / "sales_plan"))
-    assert plan.first().profit == approx(146.862e6) and [row[-1] for row in rows_of(sales)] == [5.75, 6.0, 3.25, 5.62, 5.47]
+    assert (
+        plan.first().profit == approx(146.862e6)
+        and [row[-1] for row in rows_of(sales)] == [5.75, 6.0, 3.25, 5.62, 5.47]
+    )
 
 
 def test_workshop(spark, tmp_path):
@@ -73,7 +82,9 @@ def test_workshop(spark, tmp_path):
         "holding_cost": 1.0,
         "periods": [(100, 9.0), (150, 12.0), (200, 10.0), (170, 13.0)],
         "products": [("a", 9.0, None), ("b", 18.0, None)],
-        "rules": [("material", "<=", 50.0, [("a", 7.0), ("b", 4.0)]), ("hours", "<=", 10.0, [("a", 1 / 1.1), ("b", 1 / 0.7)])],
+        "rules": [
+            ("material", "<=", 50.0, [("a", 7.0), ("b", 4.0)]), ("hours", "<=", 10.0, [("a", 1 / 1.1), ("b", 1 / 0.7)])
+        ],
     }
     data = write_tables(tmp_path, workshops=[workshop])
     lots = production.production_lot_sizing(spark, data).select("period_no", "produced", "total_cost")

@@ -29,7 +29,9 @@ def rows(spark, plant):
 
 def assert_scored(trials: pd.DataFrame) -> None:
     assert list(trials.trial) == list(range(1, len(trials) + 1))
-    np.testing.assert_allclose(trials.score, 0.4 * trials.rmse_train + 0.6 * (trials.rmse_train - trials.rmse_test).abs())
+    np.testing.assert_allclose(
+        trials.score, 0.4 * trials.rmse_train + 0.6 * (trials.rmse_train - trials.rmse_test).abs()
+    )
 
 
 def test_every_spec_gets_a_status_and_every_trained_one_a_model(spark, plant, tmp_path):
@@ -47,7 +49,9 @@ def test_every_spec_gets_a_status_and_every_trained_one_a_model(spark, plant, tm
         assert outcome.r2_test > 0.5 if holdout else outcome.r2_test is None
         reloaded = load_model(spark, str(tmp_path / "models" / spec.name))
         scored = reloaded.predict(spark.createDataFrame(coils[spec.columns])).toPandas()
-        assert r_squared(scored[spec.target.name], scored.prediction) == approx(outcome.r2_train, abs=0.06 if holdout else 1e-9)
+        assert r_squared(scored[spec.target.name], scored.prediction) == approx(
+            outcome.r2_train, abs=0.06 if holdout else 1e-9
+        )
 
 
 def test_reports_cover_every_model_type(spark, tmp_path):
@@ -77,9 +81,17 @@ def test_eight_power_models_hold_up_on_their_test_coils(spark, plant, tmp_path):
 @pytest.mark.parametrize(
     "job, n_trials, limits",
     [
-        (training.tune_random_forest, 30, {"n_trees": (10, 500), "max_depth": (4, 6), "min_split": (2, 10), "min_leaf": (1, 4)}),
+        (
+            training.tune_random_forest,
+            30,
+            {"n_trees": (10, 500), "max_depth": (4, 6), "min_split": (2, 10), "min_leaf": (1, 4)},
+        ),
         (training.tune_gradient_boosting, 30, {"n_trees": (10, 300), "learning_rate": (0.025, 0.1)}),
-        (training.tune_early_stop_boosting, 100, {"trees_used": (1, 500), "column_share": (0.5, 0.7), "row_share": (0.7, 0.9)}),
+        (
+            training.tune_early_stop_boosting,
+            100,
+            {"trees_used": (1, 500), "column_share": (0.5, 0.7), "row_share": (0.7, 0.9)},
+        ),
         (training.tune_wide_boosting, 30, {"n_trees": (50, 1000), "max_depth": (1, 10), "learning_rate": (0.01, 1)}),
     ],
     ids=["forest", "boosting", "early_stop", "wide"],
@@ -96,7 +108,9 @@ def test_tuning_refits_the_trial_with_the_lowest_score(spark, plant, tmp_path, j
 
 
 @pytest.mark.parametrize("in_tasks", [True, False], ids=["in_tasks", "with_mllib"])
-@pytest.mark.parametrize("settings", [Settings(12, 4, 0.3, min_leaf=30, row_share=0.9), Settings(8, 6, None)], ids=["boosted", "forest"])
+@pytest.mark.parametrize(
+    "settings", [Settings(12, 4, 0.3, min_leaf=30, row_share=0.9), Settings(8, 6, None)], ids=["boosted", "forest"]
+)
 def test_errors_from_cells_equal_errors_from_rows(rows, monkeypatch, in_tasks, settings):
     if not in_tasks:
         monkeypatch.setattr(tree_training, "MAX_TASK_SLOTS", 0)
@@ -144,7 +158,10 @@ def test_settings_search_is_repeatable_and_keeps_its_limits(spark, plant):
     assert_scored(trace)
     assert trace.equals(again) and list(trace.best_so_far) == list(trace.score.cummin())
     assert list(trace.iloc[0, 1:5]) == [len(clean_coils(plant, SECOND_STAND)), 0.5, 0.04, 100]
-    assert all(trace[name].between(*bounds).all() and trace[name].nunique() > 1 for name, bounds in training.SEARCH_LIMITS.items())
+    assert all(
+        trace[name].between(*bounds).all() and trace[name].nunique() > 1
+        for name, bounds in training.SEARCH_LIMITS.items()
+    )
     assert trace.score.min() < trace.score[0]
 
 
@@ -161,7 +178,9 @@ def test_draws_follow_their_distributions(spark, plant):
     }
     for name, share_below in expected.items():
         values = trials[name].dropna()
-        assert (values.rank(method="max", pct=True) - values.map(share_below)).abs().max() < 2.5 / math.sqrt(len(values))
+        assert (
+            (values.rank(method="max", pct=True) - values.map(share_below)).abs().max() < 2.5 / math.sqrt(len(values))
+        )
     assert (trials.c1.notna() == (trials.branch == 1)).all() and (trials.c2.notna() == (trials.branch == 2)).all()
     assert np.nanmax(np.abs(np.triu(trials[list(expected)].corr("spearman"), 1))) < 0.1
     assert set(rows_of(training.sample_trials(spark, shared_tables("sf0.001")))) < set(rows_of(drawn))
@@ -178,8 +197,15 @@ def test_trial_budget(spark, plant):
 
 def test_forest_contributions_add_up_to_the_stored_forest(spark, plant, tmp_path):
     coils = clean_coils(plant, FIRST_STAND)[["coil_id", *FIRST_STAND.columns]]
-    explained = tree_explanation.tree_contributions(spark, plant, tmp_path).toPandas().sort_values("coil_id", ignore_index=True)
-    scored = load_model(spark, str(tmp_path / "forest")).predict(spark.createDataFrame(coils)).toPandas().sort_values("coil_id")
+    explained = (
+        tree_explanation.tree_contributions(spark, plant, tmp_path).toPandas().sort_values("coil_id", ignore_index=True)
+    )
+    scored = (
+        load_model(spark, str(tmp_path / "forest"))
+        .predict(spark.createDataFrame(coils))
+        .toPandas()
+        .sort_values("coil_id")
+    )
     np.testing.assert_allclose(explained.prediction, scored.prediction, atol=1e-9)
     np.testing.assert_allclose(explained.iloc[:, 3:].sum(axis=1), explained.prediction, atol=1e-9)
     assert r_squared(coils.pf1, explained.prediction) > 0.7 and explained.contrib_larg.corr(coils.larg) > 0.8
@@ -195,9 +221,13 @@ def test_boosted_components_add_up_to_each_period(spark, plant):
 
 
 def test_kept_terms_get_a_model_of_their_contribution(spark, plant, tmp_path):
-    terms = tree_explanation.explain_boosted_model(spark, plant, tmp_path).toPandas().sort_values("share", ascending=False)
+    terms = (
+        tree_explanation.explain_boosted_model(spark, plant, tmp_path).toPandas().sort_values("share", ascending=False)
+    )
     assert set(terms.term[:2]) == {"larg", "esort_1"} and terms.share.sum() == approx(1)
     assert ((terms.share > 0.005) == terms.kept).all() and ((terms.surrogate_r2 > 0.8) == terms.kept).all()
     assert len(list((tmp_path / "contribution_models").glob("Contrib_*"))) == terms.kept.sum()
     values = pd.read_parquet(tmp_path / "shapley_values")
-    np.testing.assert_allclose(values.expected_value + values.shapley.map(lambda it: sum(dict(it).values())), values.prediction)
+    np.testing.assert_allclose(
+        values.expected_value + values.shapley.map(lambda it: sum(dict(it).values())), values.prediction
+    )
