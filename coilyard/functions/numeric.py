@@ -2,7 +2,7 @@
 
 import math
 import operator
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import Column
@@ -26,6 +26,11 @@ def finite_or_zero(value: Column | str) -> Column:
     return F.coalesce(finite(value), F.lit(0.0))
 
 
+def or_nan(name: str) -> Column:
+    """The column, or NaN where it is not a real number. Free of nulls, long formulas compile to plain arithmetic."""
+    return F.expr(f"coalesce(`{name}` + 0D * `{name}`, double('NaN'))")
+
+
 def is_amount(value: Column) -> Column:
     """Whether a value is finite and not negative; never null."""
     return holds((value >= 0) & (value < math.inf))
@@ -45,8 +50,13 @@ def add_up(values: Iterable[Column]) -> Column:
     return reduce(operator.add, list(values) or [F.lit(0.0)])
 
 
-def array_sum(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+def sum_over(items: Column | str, value: Callable[[Column], Column]) -> Column:
+    """The sum of a value over the elements of an array: null if any is, 0 if there are none."""
+    return F.aggregate(items, F.lit(0.0), lambda total, item: total + value(item))
+
+
+def array_sum(values: Column | str) -> Column:
+    return sum_over(values, lambda value: value)
 
 
 def clamp(value: Column, low: Column | float, high: Column | float) -> Column:

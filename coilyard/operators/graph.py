@@ -47,12 +47,16 @@ class TiledGraph:
     def has_gates(self) -> bool:
         return self.tiles_touch and not self.gates.isEmpty()
 
+    @cached_property
+    def components(self) -> DataFrame:
+        """Each ``node`` with its ``component``, named by its least node, and with the first ``tile`` that has it."""
+        return checkpoint(_components(self))
+
     def tiles(self) -> DataFrame:
         return spread(self.edges, "tile").groupBy("tile").agg(F.collect_list(F.struct("a", "b")).alias("edges"))
 
 
-def components(graph: TiledGraph) -> DataFrame:
-    """Each ``node`` with its ``component``, named by its least node, and with the first ``tile`` that has it."""
+def _components(graph: TiledGraph) -> DataFrame:
     label = per_case(graphs.pieces, f"array<struct<node: {graph.node_type}, component: {graph.node_type}>>")
     pieces = (
         graph.tiles().select("tile", label("edges.a", "edges.b").alias("pieces")).select(F.inline("pieces"), "tile")

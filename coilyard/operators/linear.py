@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coilyard.functions.numeric import add_up, all_of, holds
+from coilyard.functions.numeric import add_up, all_of, holds, or_nan
 from coilyard.functions.records import per_case, record
 from coilyard.kernels import least_squares
 from coilyard.operators.domain import sensitivity
@@ -122,7 +122,8 @@ class LinearModel:
                 levels, F.lit(0.0), lambda total, level: total + level.coefficient * level.mean
             )
         named = (value.alias(self._name(part)) for part, value in parameters.items())
-        return attach(frame, self.fitted.select(*self.by, *named), self.by, how)
+        numbers = frame.withColumns({f"_number_{name}": or_nan(name) for name in self.design.numerics})
+        return attach(numbers, self.fitted.select(*self.by, *named), self.by, how)
 
     def predict(self, frame: DataFrame) -> DataFrame:
         """All rows with a ``prediction``: null without a model or where a factor is missing."""
@@ -204,7 +205,8 @@ def fit_linear(frame: DataFrame, design: Design, by: Sequence[str] = (), least_n
     A group whose rows allow many equally good fits gets no model, or with ``least_norm`` the smallest of them.
     """
     solve = per_case(partial(_solve_group, design, least_norm), MODEL_TYPE)
-    solved = cell_moments(frame, design.values(), design.categories, by).select(*by, solve("cells").alias("model"))
+    numbers = frame.withColumns({name: or_nan(name) for name in [*design.numerics, design.target]})
+    solved = cell_moments(numbers, design.values(), design.categories, by).select(*by, solve("cells").alias("model"))
     return LinearModel(solved.select(*by, "model.*"), design, by)
 
 
@@ -246,8 +248,7 @@ def store_each(models: DataFrame, path: str, by: Sequence[str] = ()) -> DataFram
 
 
 def _product(factors: Sequence[str]) -> str:
-    """SQL for a product that is NaN where a factor is not finite. Free of nulls, it compiles to plain arithmetic."""
-    return " * ".join(f"coalesce(`{name}` + 0D * `{name}`, double('NaN'))" for name in factors) or "1D"
+    return " * ".join(f"`_number_{name}`" for name in factors) or "1D"
 
 
 def _known(value: str) -> Column:

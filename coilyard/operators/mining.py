@@ -1,14 +1,15 @@
 """Blending ore from several mines to a required quality, and deciding when to close each mine."""
 
+from collections.abc import Callable
+
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coilyard.functions.numeric import add_up
-from coilyard.functions.records import per_case
+from coilyard.functions.numeric import add_up, array_sum, clamp
+from coilyard.functions.records import once, per_case, record
 from coilyard.operators.cases import Requirements, all_amounts, choose_sites
-from coilyard.operators.partitioning import spread
-from coilyard.operators.snapshots import newest
+from coilyard.operators.partitioning import greatest_per_key, spread
 
 KEY = "mine_case_id"
 
@@ -33,56 +34,47 @@ def possible_blends(cases: DataFrame, max_working: int = MAX_WORKING_MINES) -> D
     Rich ore must offset poor ore exactly, so the weaker side fixes how much deviation either may bring. Each side
     spends that on the ore closest to the target first. A set with an idle member repeats a smaller one and is left out.
     """
-    gap = f"IF(abs(it.quality - target) < {QUALITY_TOLERANCE}, 0D, it.quality - target)"
+
+    def ore(mine: Column, site: Column) -> Column:
+        gap = mine.quality - F.col("target")
+        return record(site=site, gap=F.when(F.abs(gap) < QUALITY_TOLERANCE, 0.0).otherwise(gap), capacity=mine.capacity)
+
     years = spread(cases, KEY).select(KEY, "mines", F.posexplode("targets").alias("at", "target"))
-    ores = years.selectExpr(
-        KEY,
-        "at + 1 AS year_no",
-        f"transform(mines, (it, site) -> named_struct('site', site, 'gap', {gap}, 'capacity', it.capacity)) AS ores",
-    )
-    slots = range(max_working)
-    sets = choose_sites(ores, "ores", max_working).selectExpr(
-        KEY,
-        "year_no",
-        "chosen.site AS sites",
-        *(
-            f"coalesce(get(chosen, {slot}).{part}, 0D) AS {part}{slot}"
-            for slot in slots
-            for part in ("gap", "capacity")
-        ),
-    )
+    ores = years.select(KEY, (F.col("at") + 1).alias("year_no"), F.transform("mines", ore).alias("ores"))
 
-    def deviation(counts: str) -> str:
-        return " + ".join(f"IF({counts.format(slot)}, abs(gap{slot}) * capacity{slot}, 0D)" for slot in slots)
+    # A set's members stand side by side in plain columns; a missing member has no capacity.
+    members = range(max_working)
+    unpacked = [
+        f"coalesce(get(chosen, {at}).{part}, 0D) AS {part}_{at}" for at in members for part in ("gap", "capacity")
+    ]
+    gaps, capacities = ([F.col(f"{part}_{at}") for at in members] for part in ("gap", "capacity"))
 
-    def tons(slot: int) -> str:
-        closer = (
-            f"gap{{0}} * gap{slot} > 0 AND (abs(gap{{0}}) < abs(gap{slot}) OR gap{{0}} = gap{slot} AND {{0}} < {slot})"
-        )
-        affordable = f"greatest(budget - ({deviation(closer)}), 0D) / abs(gap{slot})"
-        return f"IF(gap{slot} = 0, capacity{slot}, least(capacity{slot}, {affordable})) AS tons{slot}"
+    def deviation(counts: Callable[[int], Column]) -> Column:
+        return add_up(F.when(counts(at), F.abs(gaps[at]) * capacities[at]).otherwise(0.0) for at in members)
+
+    def tons(member: int) -> Column:
+        gap, capacity = gaps[member], capacities[member]
+
+        def goes_first(at: int) -> Column:
+            closer = F.abs(gaps[at]) <= F.abs(gap) if at < member else F.abs(gaps[at]) < F.abs(gap)
+            return (gaps[at] * gap > 0) & closer
+
+        affordable = (F.col("budget") - deviation(goes_first)) / F.abs(gap)
+        return F.when(gap == 0, capacity).otherwise(clamp(affordable, 0.0, capacity))
 
-    budgeted = sets.selectExpr("*", f"least({deviation('gap{0} > 0')}, {deviation('gap{0} < 0')}) AS budget")
-    amounts = [F.col(f"tons{slot}") for slot in slots]
-    working = add_up((amount > 0).cast("int") for amount in amounts)
     return (
-        budgeted.selectExpr(KEY, "year_no", "sites", *map(tons, slots))
-        .select(
-            KEY, "year_no", add_up(amounts).alias("blend"), "sites", F.array(*amounts).alias("tons"), working.alias("n")
-        )
-        .select(
-            KEY,
-            "year_no",
-            "blend",
-            "sites",
-            F.explode(F.when(F.size("sites") == F.col("n"), F.array("tons"))).alias("tons"),
-        )
+        choose_sites(ores, "ores", max_working)
+        .selectExpr(KEY, "year_no", "chosen.site AS sites", *unpacked)
+        .withColumn("budget", F.least(deviation(lambda at: gaps[at] > 0), deviation(lambda at: gaps[at] < 0)))
+        .select(KEY, "year_no", "sites", once(F.slice(F.array(*map(tons, members)), 1, F.size("sites"))).alias("tons"))
+        .where(~F.array_contains("tons", 0.0))
+        .withColumn("blend", array_sum("tons"))
     )
 
 
 def largest_blends(cases: DataFrame, max_working: int = MAX_WORKING_MINES) -> DataFrame:
     """Each mine's share of each year's largest possible blend."""
-    largest = newest(possible_blends(cases, max_working), [KEY, "year_no"], ["blend", "sites"])
+    largest = greatest_per_key(possible_blends(cases, max_working), [KEY, "year_no"], ["blend", "sites"])
     return _per_mine(largest.join(cases.select(KEY, "mines").hint("merge"), KEY)).select(
         KEY, "year_no", "mine", "extracted", "blend"
     )

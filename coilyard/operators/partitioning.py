@@ -87,6 +87,12 @@ def _attach_constants(rows: DataFrame, lookup: DataFrame, how: str) -> DataFrame
     return rows if found or how == "left" else rows.where(F.lit(False))
 
 
+def greatest_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The greatest row per key along ``order``. Spark drops a task's losing rows before the shuffle."""
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*(F.desc_nulls_last(name) for name in order)))
+    return frame.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
+
+
 def largest_group(frame: DataFrame, by: Sequence[str]) -> int:
     return frame.groupBy(*by).count().agg(F.max("count")).first()[0] or 0
 

@@ -17,15 +17,16 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from coilyard.kernels import graphs
-from coilyard.operators.graph import TiledGraph, components
+from coilyard.operators.graph import TiledGraph
 from coilyard.operators.partitioning import spread
 from coilyard.workspace import checkpoint, stage
 
 MAX_STEPS = 10_000
 
-# A tile's searches are shared among tasks in lanes, each with its own copy of the tile. Lanes hold this many
-# searches or fewer, but no fewer than a tenth of it.
+# A tile's searches are shared among tasks in lanes, each with its own copy of the tile. A lane holds up to this many
+# searches and targets. While a tile has few lanes, they are filled only to a tenth, to keep the cores busy.
 SEARCHES_PER_LANE = 2500
+TARGETS_PER_LANE = 500_000
 
 # A search that has not reached all its targets has no limit yet. It pauses after this many nodes per tile, twice as
 # many with each step, to let the neighbouring tiles find one.
@@ -55,14 +56,9 @@ def shortest_paths(
     Edges need a ``length`` and an ``edge_id``. With ``fewest_edges`` the path with the least ``hops`` wins and length
     only breaks ties; with ``with_edges``, ``path`` lists its edges. Fails rather than return a cost that is not final.
     """
-    # Pairs with no path between them go first, as their searches would flood a whole component.
-    homes = checkpoint(components(graph))
-    connected = (
-        pairs.select(*_PAIR)
-        .distinct()
-        .join(homes.toDF("source", "component", "home"), "source")
-        .join(homes, ["node", "component"])
-    )
+    # Pairs with no path between them are dropped first, as their searches would flood a whole component.
+    from_home = pairs.select(*_PAIR).distinct().join(graph.components.toDF("source", "component", "home"), "source")
+    connected = from_home.join(graph.components, ["node", "component"])
     targets = checkpoint(connected.groupBy("source", "home", "tile").agg(F.collect_list("node").alias("targets")))
     sources = targets.groupBy("source", "home").agg(F.sum(F.size("targets")).alias("n_targets"))
     frontier = sources.selectExpr(
@@ -128,7 +124,7 @@ def _advance(graph: TiledGraph, targets: DataFrame, frontier: DataFrame, sweep:
         F.collect_list(F.struct(*_LABEL, "node")).alias("seeds")
     )
     searches = checkpoint(seeds.join(targets.drop("home"), ["source", "tile"], "left"))
-    full_lanes = F.count("*") / SEARCHES_PER_LANE
+    full_lanes = F.greatest(F.count("*") / SEARCHES_PER_LANE, F.sum(F.array_size("targets")) / TARGETS_PER_LANE)
     lanes = searches.groupBy("tile").agg(
         F.ceil(F.greatest(full_lanes, F.least(10 * full_lanes, F.lit(16)))).alias("n_lanes")
     )

@@ -1,10 +1,6 @@
 """Solving a linear program for every row of a table.
 
-Callers state each program in two array columns, with Spark expressions:
-
-- ``variables``: structs of ``cost``, ``upper`` (null for none), ``limit_no`` and ``terms``, a list of ``rule`` and
-  ``coef``. Variables are never negative. One with a ``limit_no`` takes its upper bound from an option's limits.
-- ``rules``: structs of ``rule``, ``low`` and ``high`` (null for none). Terms of an unlisted rule are ignored.
+Callers state each program with Spark expressions, in the array columns ``variables`` and ``rules``.
 """
 
 import numpy as np
@@ -13,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coilyard.functions.records import once
+from coilyard.functions.records import once, record
 from coilyard.kernels.simplex import INFEASIBLE, OPTIMAL, UNBOUNDED, Program
 from coilyard.operators.partitioning import spread
 
@@ -25,61 +21,58 @@ _ARROW_SOLUTION = pa.struct(
     {"status": pa.string(), "objective": pa.float64(), "option_no": pa.int32(), "values": pa.list_(pa.float64())}
 )
 
+Value = Column | float | None
+
+
+def variable(cost: Value, terms: Column, upper: Value = None, limit_no: Value = None, **labels: Column) -> Column:
+    """A quantity that is never negative and takes part in rules through its ``terms``.
 
-def variable(cost: str, terms: str, upper: str = "NULL", limit_no: str = "NULL", **labels: str) -> str:
-    """SQL for one variable. Labels are carried along for reading the solution."""
-    fields = {"cost": f"double({cost})", "upper": f"double({upper})", "limit_no": f"int({limit_no})", "terms": terms}
-    return _struct(fields | labels)
+    With a ``limit_no``, its upper bound is that entry of an option's limits. Labels are only carried along.
+    """
+    return record(**labels, cost=_double(cost), upper=_double(upper), limit_no=F.lit(limit_no).cast("int"), terms=terms)
 
 
-def term(rule: str, coef: str = "1") -> str:
-    return _struct({"rule": rule, "coef": f"double({coef})"})
+def term(rule_name: Column, coef: Value = 1.0) -> Column:
+    """A variable's weight in a rule. It is ignored if the program has no such rule."""
+    return record(rule=rule_name, coef=_double(coef))
 
 
-def rule(name: str, low: str = "NULL", high: str = "NULL") -> str:
-    return _struct({"rule": name, "low": f"double({low})", "high": f"double({high})"})
+def rule(name: Column, low: Value = None, high: Value = None) -> Column:
+    """Bounds on the weighted sum of the variables that have a term in this rule; null sets none."""
+    return record(rule=name, low=_double(low), high=_double(high))
 
 
-def _struct(fields: dict[str, str]) -> str:
-    return f"named_struct({', '.join(f'{name!r}, {value}' for name, value in fields.items())})"
+def _double(value: Value) -> Column:
+    return F.lit(value).cast("double")
 
 
-def minimise(cases: DataFrame, key: str, variables: Column, rules: Column) -> DataFrame:
-    """The cases with their ``variables``, a ``status`` and, if that is optimal, the ``objective`` and ``values``."""
-    programs = spread(cases, key).withColumns({"variables": variables, "_rules": rules})
-    only_option = F.expr("array(named_struct('fixed_cost', 0D, 'limits', CAST(array() AS array<double>)))")
-    solved = programs.withColumn("_solution", _solve(only_option))
-    return solved.select(*cases.columns, "variables", "_solution.status", "_solution.objective", "_solution.values")
+def minimise(programs: DataFrame, key: str) -> DataFrame:
+    """Add a ``status`` and, where that is optimal, the least ``objective`` and the variables' ``values``."""
+    only_option = F.array(record(fixed_cost=0.0, limits=F.array().cast("array<double>")))
+    solved = spread(programs, key).withColumn("_solution", _solve(only_option))
+    return solved.select(*programs.columns, "_solution.*").drop("rules", "option_no")
 
 
-def minimise_over_options(
-    cases: DataFrame, options: DataFrame, key: str, variables: Column, rules: Column
-) -> DataFrame:
-    """Like ``minimise``, but each case also takes the best ``option`` among its rows in ``options``.
+def minimise_over_options(programs: DataFrame, options: DataFrame, key: str) -> DataFrame:
+    """Like ``minimise``, but each program also takes the best ``option`` among its rows in ``options``.
 
     An option has a ``fixed_cost``, which counts towards the objective, and an array of finite ``limits``.
     """
     option = F.struct(*(name for name in options.columns if name != key))
-    in_order = Window.partitionBy(key).orderBy(option)
+    option_no = F.row_number().over(Window.partitionBy(key).orderBy(option)) - 1
     batches = (
-        options.withColumn("_batch", F.floor((F.row_number().over(in_order) - 1) / OPTIONS_PER_BATCH))
+        options.withColumn("_batch", F.floor(option_no / OPTIONS_PER_BATCH))
         .groupBy(key, "_batch")
         .agg(F.sort_array(F.collect_list(option)).alias("_options"))
     )
-    work = spread(cases.join(batches.hint("merge"), key, "left"), key, "_batch")
-    solved = work.withColumns({"variables": variables, "_rules": rules}).withColumn(
-        "_solution", _solve(F.col("_options"))
-    )
-    solution = F.col("_solution")
-    best_first = Window.partitionBy(key).orderBy(
-        solution.status != UNBOUNDED, solution.objective.asc_nulls_last(), "_batch"
-    )
-    best = solved.select(*cases.columns, "_batch", "_solution", F.get("_options", solution.option_no).alias("option"))
+    best_first = Window.partitionBy(key).orderBy(F.col("status") != UNBOUNDED, F.asc_nulls_last("objective"), "_batch")
     return (
-        best.withColumn("_rank", F.row_number().over(best_first))
+        spread(programs.join(batches.hint("merge"), key, "left"), key, "_batch")
+        .withColumn("_solution", _solve(F.col("_options")))
+        .select(*programs.columns, "_batch", "_solution.*", F.get("_options", "_solution.option_no").alias("option"))
+        .withColumn("_rank", F.row_number().over(best_first))
         .where(F.col("_rank") == 1)
-        .withColumn("variables", variables)
-        .select(*cases.columns, "variables", "option", "_solution.status", "_solution.objective", "_solution.values")
+        .drop("rules", "option_no", "_batch", "_rank")
     )
 
 
@@ -88,7 +81,7 @@ def _solve(options: Column) -> Column:
         cases = zip(variables, rules, options)
         return pa.array([_best_option(*(part.values for part in case)) for case in cases], _ARROW_SOLUTION)
 
-    return once(F.arrow_udf(solve_batch, _SOLUTION)("variables", "_rules", options))
+    return once(F.arrow_udf(solve_batch, _SOLUTION)("variables", "rules", options))
 
 
 def _numbers(records: pa.StructArray, name: str, default: float = 0.0) -> np.ndarray:

@@ -1,94 +1,73 @@
-"""Car rental fleets over a repeating six-day week: checking the managers' plan, and finding the best one."""
+"""Car rental fleets over a repeating six-day week: the business rules, and checks of the managers' own plan."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coilyard.functions.numeric import array_sum, finite
-from coilyard.functions.records import find
-from coilyard.operators.cases import Requirements, all_amounts, choose_sites
-from coilyard.operators.partitioning import spread
-from coilyard.operators.programs import minimise, minimise_over_options, rule, term, variable
+from coilyard.functions.numeric import array_sum, finite, sum_over
+from coilyard.functions.records import find, positions, record, stack
+from coilyard.operators.cases import Requirements, all_amounts
 
 KEY = "fleet_id"
 
-# The business rules: working days, share of cars that come back damaged, expected damage fee per rental, weekly
-# cost of owning a car, and the size and greatest number of repair capacity expansions.
+# Working days per week, share of cars that come back damaged, expected damage fee per rental, weekly cost of owning
+# a car, and the weekday on whose morning the managers count their cars.
 WEEK = 6
 DAMAGED_SHARE = 0.1
 DAMAGE_FEE = 10.0
 OWNERSHIP_COST = 15.0
-EXPANSION_STEP = 5.0
-MAX_EXPANSIONS = 3
-
-# The weekday on whose morning the managers count their cars.
 COUNTING_DAY = 2
-SHARE_TOLERANCE = 1e-9
-
-_WEEKDAYS = f"sequence(0, {WEEK - 1})"
-_TRANSFERS = "filter(links, link -> link.src != link.dst)"
 
+RETURN_STATES = {"ok": 1 - DAMAGED_SHARE, "damaged": DAMAGED_SHARE}
 
-def _total(items: str, name: str, value: str) -> str:
-    return f"aggregate({items}, 0D, (total, {name}) -> total + {value})"
 
+def transfers() -> Column:
+    """A fleet's links between different depots."""
+    return F.filter("links", lambda link: link.src != link.dst)
 
-def _unit_margin(link: str) -> str:
-    """SQL for what one rental that ends along ``link`` earns on average."""
-    price = f"IF({link}.src = {link}.dst, stay.price_same, stay.price_other)"
-    return _total("durations", "stay", f"stay.rent_share * ({price} - stay.marginal_cost + {DAMAGE_FEE})")
 
+def unit_margin(link: Column, stay: Column) -> Column:
+    """What one rental earns that ends along a link after one of the durations."""
+    return F.when(link.src == link.dst, stay.price_same).otherwise(stay.price_other) - stay.marginal_cost + DAMAGE_FEE
 
-def _requirements(numbers: dict[str, str], weekly_lists: dict[str, str]) -> Requirements:
-    complete = """size(links) = size(depots) * size(depots)
-        AND size(array_except(concat(links.src, links.dst), depots.depot)) = 0"""
-    numbers = {"return_share": "links.return_share", "rent_share": "durations.rent_share"} | numbers
-    numbers |= {name: f"flatten({lists})" for name, lists in weekly_lists.items()}
-    return (
-        {"links are not all pairs of depots": F.expr(complete)}
-        | {
-            f"{name} is not a whole week": F.expr(f"forall({lists}, it -> size(it) = {WEEK})")
-            for name, lists in weekly_lists.items()
-        }
-        | {f"unusable {name}": all_amounts(F.expr(values)) for name, values in numbers.items()}
-    )
 
+def on_each_weekday(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("weekday", F.explode(positions(F.lit(WEEK))))
 
-def _fields(records: str, *names: str) -> dict[str, str]:
-    return {name: f"{records}.{name}" for name in names}
 
-
-def _money() -> dict[str, str]:
-    return _fields("durations", "marginal_cost", "price_same", "price_other") | _fields(_TRANSFERS, "transfer_cost")
+def sum_accounts(entries: DataFrame, accounts: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    """Sum (account, cars) entries into one zero-filled column per account."""
+    sums = (F.expr(f"sum(IF(account = '{account}', cars, 0D))").alias(account) for account in accounts)
+    return entries.groupBy(*keys).agg(*sums)
 
 
-def _managers_lists(*more: str) -> dict[str, str]:
-    return (
-        _fields("depots", "rented", "stock_ok", "stock_damaged", *more)
-        | _fields(_TRANSFERS, "moved_ok", "moved_damaged")
-    )
+def requirements(depot_lists: Sequence[str], with_moves: bool, with_money: bool) -> Requirements:
+    """Links are complete, and the shares and whatever else a job uses are usable, weekly lists for all six days."""
+    numbers = {"return_share": F.col("links.return_share"), "rent_share": F.col("durations.rent_share")}
+    weekly = {name: F.col("depots")[name] for name in depot_lists}
+    if with_moves:
+        weekly |= {name: transfers()[name] for name in ("moved_ok", "moved_damaged")}
+    if with_money:
+        numbers |= {name: F.col("durations")[name] for name in ("marginal_cost", "price_same", "price_other")}
+        numbers["transfer_cost"] = transfers()["transfer_cost"]
+    numbers |= {name: F.flatten(lists) for name, lists in weekly.items()}
+
+    strangers = F.array_except(F.concat("links.src", "links.dst"), "depots.depot")
+    needed = {
+        "links are not all pairs of depots": (F.size("links") == F.size("depots") ** 2) & (F.size(strangers) == 0)
+    }
+    for name, lists in weekly.items():
+        needed[f"{name} is not a whole week"] = F.forall(lists, lambda week: F.size(week) == WEEK)
+    return needed | {f"unusable {name}": all_amounts(values) for name, values in numbers.items()}
 
 
 def balance_requirements() -> Requirements:
-    return _requirements({}, _managers_lists("repaired"))
+    return requirements(["rented", "repaired", "stock_ok", "stock_damaged"], with_moves=True, with_money=False)
 
 
 def economics_requirements() -> Requirements:
-    return _requirements(_money(), _managers_lists())
-
-
-def planning_requirements(expansions: bool = False) -> Requirements:
-    numbers = _money() | _fields("depots", "repair_capacity")
-    if expansions:
-        numbers["expansion_costs"] = "flatten(array_compact(depots.expansion_costs))"
-    returned = _total("links", "link", "IF(link.src = origin, link.return_share, 0)")
-    return _requirements(numbers, _fields("depots", "demand")) | {
-        "rent shares do not add up to 1": F.abs(array_sum(F.col("durations.rent_share")) - 1) <= SHARE_TOLERANCE,
-        "return shares do not add up to 1": F.expr(
-            f"forall(depots.depot, origin -> abs({returned} - 1) <= {SHARE_TOLERANCE})"
-        ),
-    }
+    return requirements(["rented", "stock_ok", "stock_damaged"], with_moves=True, with_money=True)
 
 
 def lane_margins(fleets: DataFrame) -> DataFrame:
@@ -103,7 +82,7 @@ def lane_margins(fleets: DataFrame) -> DataFrame:
     demand = finite(F.get("demand", "weekday")) * F.col("return_share") * finite("rent_share")
     margin = finite("price_other") - finite("marginal_cost") + DAMAGE_FEE
     return (
-        lanes.selectExpr("*", f"explode({_WEEKDAYS}) AS weekday")
+        on_each_weekday(lanes)
         .select("*", F.inline("durations"))
         .withColumns({"expected_demand": demand, "unit_margin": margin, "expected_margin": demand * margin})
         .select(KEY, "src", "dst", "weekday", "rent_days", "expected_demand", "unit_margin", "expected_margin")
@@ -112,197 +91,62 @@ def lane_margins(fleets: DataFrame) -> DataFrame:
 
 def plan_economics(fleets: DataFrame) -> DataFrame:
     """Fleet size and weekly profit of the managers' own week."""
-    start = f"pmod({COUNTING_DAY} - ago, {WEEK})"
-    still_out = _total("sequence(1, stay.rent_days)", "ago", f"IF(ago < stay.rent_days, it.rented[{start}], 0)")
-    on_the_road = _total("durations", "stay", f"stay.rent_share * {still_out}")
-    cars = _total("depots", "it", f"it.stock_ok[{COUNTING_DAY}] + it.stock_damaged[{COUNTING_DAY}] + {on_the_road}")
-    earned = _total("filter(links, link -> link.src = it.depot)", "link", f"link.return_share * {_unit_margin('link')}")
-    moved = _total("concat(link.moved_ok, link.moved_damaged)", "cars", "cars")
-    figures = fleets.selectExpr(
-        KEY,
-        f"{cars} AS cars",
-        _total("depots", "it", f"{_total('it.rented', 'cars', 'cars')} * {earned}") + " AS rental_margin",
-        _total(_TRANSFERS, "link", f"link.transfer_cost * {moved}") + " AS transfers",
-    )
-    owned = figures.withColumn("ownership", OWNERSHIP_COST * F.col("cars"))
-    return owned.withColumn("profit", F.col("rental_margin") - F.col("transfers") - F.col("ownership"))
-
-
-def _ledger(entries: DataFrame, accounts: Sequence[str], keys: Sequence[str]) -> DataFrame:
-    """Sum (account, cars) entries into one zero-filled column per account."""
-    sums = (F.expr(f"sum(IF(account = '{account}', cars, 0D))").alias(account) for account in accounts)
-    return entries.groupBy(*keys).agg(*sums)
 
+    def counted_at(depot: Column) -> Column:
+        def still_out(stay: Column) -> Column:
+            starts = F.transform(positions(stay.rent_days - 1), lambda ago: F.pmod(COUNTING_DAY - 1 - ago, F.lit(WEEK)))
+            return stay.rent_share * sum_over(starts, lambda day: depot.rented[day])
 
-def returns_balance(fleets: DataFrame) -> DataFrame:
-    """Returns and leftovers of the managers' week, and how far each morning's stock is from what they imply."""
-
-    def entry(depot: str, days_later: str, account: str, cars: str) -> str:
-        return (
-            f"named_struct('depot', {depot}, 'weekday', pmod(day + {days_later}, {WEEK}), 'account', '{account}', 'cars', {cars})"
-        )
-
-    def leftover(depot: str, state: str, cars: str) -> list[str]:
-        return [entry(depot, "0", f"left_{state}", cars), entry(depot, "1", f"gap_{state}", f"-({cars})")]
-
-    at_depot = [entry("it.depot", "1", "gap_ok", "-it.repaired[day]")]
-    on_link = []
-    for state, use in (("ok", "rented"), ("damaged", "repaired")):
-        stock, moved = f"it.stock_{state}[day]", f"link.moved_{state}[day]"
-        at_depot += [
-            entry("it.depot", "0", f"gap_{state}", stock), *leftover("it.depot", state, f"{stock} - it.{use}[day]")
-        ]
-        on_link += [entry("link.dst", "1", f"gap_{state}", f"-{moved}"), *leftover("link.src", state, f"-{moved}")]
-    rented = "filter(depots, it -> it.depot = link.src)[0].rented[day]"
-    returning = entry("link.dst", "stay.rent_days", "returns", f"{rented} * link.return_share * stay.rent_share")
-    entries = f"""inline(flatten(concat(
-        transform(depots, it -> array({", ".join(at_depot)})),
-        transform({_TRANSFERS}, link -> array({", ".join(on_link)})),
-        transform(links, link -> transform(durations, stay -> {returning})))))"""
-    days = fleets.selectExpr("*", f"explode({_WEEKDAYS}) AS day").selectExpr(KEY, entries)
-    keys = [KEY, "depot", "weekday"]
-    sound, damaged = (1 - DAMAGED_SHARE) * F.col("returns"), DAMAGED_SHARE * F.col("returns")
-    return _ledger(days, ["returns", "left_ok", "left_damaged", "gap_ok", "gap_damaged"], keys).select(
-        *keys,
-        sound.alias("returns_ok"),
-        damaged.alias("returns_damaged"),
-        "left_ok",
-        "left_damaged",
-        (F.col("gap_ok") - sound).alias("gap_ok"),
-        (F.col("gap_damaged") - damaged).alias("gap_damaged"),
-    )
+        return depot.stock_ok[COUNTING_DAY] + depot.stock_damaged[COUNTING_DAY] + sum_over("durations", still_out)
 
+    def earned_along(link: Column) -> Column:
+        rentals = array_sum(find("depots", lambda depot: depot.depot == link.src).rented) * link.return_share
+        return rentals * sum_over("durations", lambda stay: stay.rent_share * unit_margin(link, stay))
 
-def _morning(state: str, site: str, day: str) -> str:
-    """SQL for the number of the balance of sound or damaged cars at a depot on a morning."""
-    return f"2 * ({site} * {WEEK} + pmod({day}, {WEEK})) + {int(state == 'damaged')}"
+    def paid_along(link: Column) -> Column:
+        return link.transfer_cost * array_sum(F.concat(link.moved_ok, link.moved_damaged))
 
-
-def _activities(by_option: bool) -> Column:
-    """What can be done with a morning's cars. Each activity takes from one balance and gives to later ones.
-
-    Every car is in exactly one activity at a time, so ownership is charged by the days an activity holds it.
-    An option's limits are the depots' repair capacities, followed by the damaged cars that each may take in.
-    """
-
-    def activity(account: str, state: str, gives: str, cost="0", days="1", upper="NULL", limit="NULL", dst="it.depot"):
-        terms = f"array_append({gives}, {term(_morning(state, 'site', 'day'), '-1')})"
-        labels = {
-            "account": f"'{account}'", "depot": "it.depot", "dst": dst, "weekday": "day", "days": f"double({days})"
-        }
-        return variable(
-            f"{cost} + {OWNERSHIP_COST / WEEK} * {days}", terms, upper, limit if by_option else "NULL", **labels
-        )
-
-    def tomorrow(state: str, site: str = "site") -> str:
-        return f"array({term(_morning(state, site, 'day + 1'))})"
-
-    comes_back = ", ".join(
-        term(_morning(state, "way.site", "day + stay.rent_days"), f"{share} * way.return_share * stay.rent_share")
-        for state, share in (("ok", 1 - DAMAGED_SHARE), ("damaged", DAMAGED_SHARE))
-    )
-    returns = f"flatten(transform(it.ways, way -> flatten(transform(durations, stay -> array({comes_back})))))"
-    in_place = [
-        activity("rented", "ok", returns, "-it.margin", "mean_days", "it.demand[day]"),
-        activity("repaired", "damaged", tomorrow("ok"), upper="it.repair_capacity", limit="site"),
-        activity("left_ok", "ok", tomorrow("ok")),
-        activity("left_damaged", "damaged", tomorrow("damaged")),
-    ]
-    move = {"cost": "way.transfer_cost", "dst": "sites[way.site].depot"}
-    intake = {"upper": "IF(sites[way.site].repair_capacity > 0, NULL, 0)", "limit": "size(sites) + way.site"}
-    moves = [
-        activity("moved_ok", "ok", tomorrow("ok", "way.site"), **move),
-        activity("moved_damaged", "damaged", tomorrow("damaged", "way.site"), **move, **intake),
-    ]
-    return F.expr(
-        f"""flatten(transform(sites, (it, site) -> flatten(transform({_WEEKDAYS}, day -> concat(
-            array({", ".join(in_place)}),
-            flatten(transform(filter(it.ways, way -> way.site != site), way -> array({", ".join(moves)}))))))))"""
-    )
-
-
-def _balances() -> Column:
-    """Cars are neither made nor lost. The first balance follows from the others and is left out."""
-    return F.expr(f"transform(sequence(1, 2 * {WEEK} * size(sites) - 1), number -> {rule('number', '0', '0')})")
-
-
-def _planning_view(fleets: DataFrame) -> DataFrame:
-    """Fleets with ``sites``: each depot beside its outgoing ``ways`` and the mean margin of a rental from there."""
-    outgoing = "filter(links, link -> link.src = it.depot)"
-    ways = f"""transform({outgoing}, link -> named_struct(
-        'site', int(array_position(depots.depot, link.dst)) - 1,
-        'return_share', link.return_share, 'transfer_cost', link.transfer_cost))"""
-    margin = _total(outgoing, "link", f"link.return_share * {_unit_margin('link')}")
-    return fleets.where(F.size("depots") > 0).selectExpr(
+    figures = fleets.select(
         KEY,
-        "durations",
-        _total("durations", "stay", "stay.rent_share * stay.rent_days") + " AS mean_days",
-        f"""transform(depots, it -> named_struct('depot', it.depot, 'demand', it.demand,
-            'repair_capacity', it.repair_capacity, 'margin', {margin}, 'ways', {ways})) AS sites""",
+        sum_over("depots", counted_at).alias("cars"),
+        sum_over("links", earned_along).alias("rental_margin"),
+        sum_over(transfers(), paid_along).alias("transfers"),
     )
+    owned = figures.withColumn("ownership", OWNERSHIP_COST * F.col("cars"))
+    return owned.withColumn("profit", F.col("rental_margin") - F.col("transfers") - F.col("ownership"))
 
 
-def _weeks(solved: DataFrame, *keep: str) -> DataFrame:
-    activities = """zip_with(variables, values, (it, cars) ->
-        named_struct('account', it.account, 'depot', it.depot, 'dst', it.dst, 'weekday', it.weekday,
-                     'cars', cars, 'car_days', cars * it.days))"""
-    weeks = solved.selectExpr(KEY, *keep, f"{activities} AS activities", "0 - objective AS profit")
-    return weeks.withColumn("owned", array_sum(F.col("activities.car_days")) / WEEK)
-
-
-def best_weeks(fleets: DataFrame) -> DataFrame:
-    """Each fleet's most profitable week: its ``activities``, its ``profit`` and the cars ``owned``."""
-    return _weeks(minimise(_planning_view(fleets), KEY, _activities(by_option=False), _balances()))
-
+def returns_balance(fleets: DataFrame) -> DataFrame:
+    """Returns and leftovers of the managers' week, and how far each morning's stock is from what they imply.
 
-def expansion_options(fleets: DataFrame, most: int = MAX_EXPANSIONS) -> DataFrame:
-    """Every way to buy at most ``most`` steps of repair capacity, each depot's in list order."""
-    steps = f"slice(coalesce(it.expansion_costs, array()), 1, {most})"
-    sites = spread(fleets.select(KEY, "depots"), KEY).selectExpr(
-        KEY,
-        "depots.repair_capacity AS capacities",
-        # No best plan moves more damaged cars at once than a whole week's rentals.
-        _total("flatten(depots.demand)", "cars", "cars") + " AS intake",
-        f"""flatten(transform(depots, (it, site) -> transform({steps}, (price, at) -> named_struct(
-            'site', site, 'n', at + 1, 'cost', {_total("slice(it.expansion_costs, 1, at + 1)", "cost", "cost")})))) AS purchases""",
-    )
-    allowed = choose_sites(sites, "purchases", most).where(array_sum(F.col("chosen.n")) <= most)
-    bought = "transform(capacities, (now, site) -> coalesce(get(filter(chosen, it -> it.site = site), 0).n, 0))"
-    expanded = f"zip_with(capacities, bought, (now, n) -> now + {EXPANSION_STEP} * n)"
-    return allowed.withColumn("bought", F.expr(bought)).select(
-        KEY,
-        "bought",
-        array_sum(F.col("chosen.cost")).alias("fixed_cost"),
-        F.expr(f"concat({expanded}, transform({expanded}, capacity -> IF(capacity > 0, intake, 0D)))").alias("limits"),
-    )
+    Every figure of the plan is booked to the accounts of the depots and days that it bears on.
+    """
 
+    def today(weekly: str) -> Column:
+        return F.get(weekly, "weekday")
 
-def best_expanded_weeks(fleets: DataFrame, most: int = MAX_EXPANSIONS) -> DataFrame:
-    """Like ``best_weeks``, with the expansions ``bought`` at each of the ``depot_names``."""
-    options, activities = expansion_options(fleets, most), _activities(by_option=True)
-    solved = minimise_over_options(_planning_view(fleets), options, KEY, activities, _balances())
-    return _weeks(solved, "sites.depot AS depot_names", "option.bought")
+    def entry(depot: str, days_later: Column | int, account: str, cars: Column) -> Column:
+        return record(depot=F.col(depot), weekday=(F.col("weekday") + days_later) % WEEK, account=account, cars=cars)
 
+    def leftover(depot: str, state: str, cars: Column) -> list[Column]:
+        return [entry(depot, 0, f"left_{state}", cars), entry(depot, 1, f"gap_{state}", -cars)]
 
-def depot_days(weeks: DataFrame) -> DataFrame:
-    """Morning stocks, rentals and repairs of planned weeks per depot and weekday."""
-    uses = {
-        "stock_ok": ("rented", "left_ok", "moved_ok"), "stock_damaged": ("repaired", "left_damaged", "moved_damaged")
-    }
-    entries = weeks.select(KEY, "owned", "profit", F.inline("activities"))
-    return _ledger(entries, sum(uses.values(), ()), [KEY, "depot", "weekday", "owned", "profit"]).selectExpr(
-        KEY,
-        "depot",
-        "weekday",
-        *(f"{' + '.join(accounts)} AS {stock}" for stock, accounts in uses.items()),
-        "rented",
-        "repaired",
-        "owned AS cars",
-        "profit",
+    at_depot, on_transfer, on_return = [entry("depot", 1, "gap_ok", -today("repaired"))], [], []
+    for state, use in (("ok", "rented"), ("damaged", "repaired")):
+        stock, moved, gap = today(f"stock_{state}"), today(f"moved_{state}"), f"gap_{state}"
+        returned = RETURN_STATES[state] * today("rented") * F.col("return_share") * F.col("rent_share")
+        at_depot += [entry("depot", 0, gap, stock), *leftover("depot", state, stock - today(use))]
+        on_transfer += [entry("dst", 1, gap, -moved), *leftover("src", state, -moved)]
+        on_return.append(entry("dst", F.col("rent_days"), f"returns_{state}", returned))
+        on_return.append(entry("dst", F.col("rent_days"), gap, -returned))
+
+    rented = F.map_from_arrays("depots.depot", "depots.rented")[F.col("src")].alias("rented")
+    returns = fleets.select("*", F.inline("links")).select(KEY, "dst", "return_share", rented, F.inline("durations"))
+    entries = (
+        on_each_weekday(fleets.select(KEY, F.inline("depots")))
+        .select(KEY, stack(at_depot))
+        .union(on_each_weekday(fleets.select(KEY, F.inline(transfers()))).select(KEY, stack(on_transfer)))
+        .union(on_each_weekday(returns).select(KEY, stack(on_return)))
     )
-
-
-def link_days(weeks: DataFrame) -> DataFrame:
-    """Sound and damaged cars that planned weeks move per link and weekday."""
-    entries = weeks.select(KEY, F.inline("activities")).withColumnRenamed("depot", "src").where("src != dst")
-    return _ledger(entries, ["moved_ok", "moved_damaged"], [KEY, "src", "dst", "weekday"])
+    accounts = [f"{kind}_{state}" for kind in ("returns", "left", "gap") for state in RETURN_STATES]
+    return sum_accounts(entries, accounts, [KEY, "depot", "weekday"])

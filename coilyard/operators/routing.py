@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coilyard.operators.graph import TiledGraph, components
+from coilyard.operators.graph import TiledGraph
 from coilyard.operators.partitioning import attach, largest_group, number_rows, unordered_pairs
 from coilyard.operators.paths import shortest_paths
 from coilyard.operators.tours import cut_sections, matrix_tours
@@ -24,13 +24,10 @@ def distance_matrix(graph: TiledGraph, snapped: DataFrame) -> DataFrame:
 
 
 def _measure(graph: TiledGraph, pairs: DataFrame) -> DataFrame:
-    """Add the distance between nodes ``first`` and ``second``. Each pair is searched from one end, once for all routes."""
-    directed = checkpoint(
-        pairs.selectExpr(
-            "*", "IF(first < second, first, second) AS source", "IF(first < second, second, first) AS node"
-        )
-    )
-    return directed.join(shortest_paths(graph, directed).hint("merge"), ["source", "node"], "left")
+    """Add the distance between nodes ``first`` and ``second``, searched from one end and once for all routes."""
+    ends = ["IF(first < second, first, second) AS source", "IF(first < second, second, first) AS node"]
+    directed = checkpoint(pairs.selectExpr("*", *ends).drop("first", "second"))
+    return attach(directed, shortest_paths(graph, directed).drop("hops", "path"), ["source", "node"], "left")
 
 
 def paths_from_start(graph: TiledGraph, snapped: DataFrame, fewest_edges: bool = False) -> DataFrame:
@@ -40,13 +37,12 @@ def paths_from_start(graph: TiledGraph, snapped: DataFrame, fewest_edges: bool =
     )
     stops = attach(snapped.select(ROUTE, "point_id", "node"), starts, [ROUTE]).where("point_id != start_id")
     found = shortest_paths(graph, stops, fewest_edges, with_edges=not fewest_edges)
-    return stops.join(found.hint("merge"), ["source", "node"], "left")
+    return attach(stops, found, ["source", "node"], "left")
 
 
 def reachable_stops(graph: TiledGraph, snapped: DataFrame) -> DataFrame:
     """Points with ``is_start``, and with the ``reason`` why their route's tour cannot reach them, or null."""
-    located = snapped.dropna(subset="node").join(components(graph).hint("merge"), "node")
-    located = checkpoint(located.select(ROUTE, "point_id", "stop_type", "node", "node_x", "node_y", "component"))
+    located = attach(snapped.dropna(subset="node"), graph.components.drop("tile"), ["node"])
     start = F.min(F.struct(F.col("stop_type") != START_TYPE, "point_id", "component"))
     placed = attach(located, located.groupBy(ROUTE).agg(start.alias("start")), [ROUTE]).selectExpr(
         ROUTE,
@@ -67,11 +63,15 @@ def road_tours(graph: TiledGraph, stops: DataFrame) -> DataFrame:
     stops = stops.withColumn("precedence", ~F.col("is_start"))
     places = stops.groupBy(*place, "x", "y").agg(F.count("*").alias("n"), F.min("precedence").alias("precedence"))
     sections = cut_sections(checkpoint(places), ROUTE, "node")
-    pairs = unordered_pairs(sections.places.select(*sections.keys, "place_no", "node"), sections.keys, "place_no").selectExpr(
+    nodes = sections.places.select(*sections.keys, "place_no", "node")
+    pairs = unordered_pairs(nodes, sections.keys, "place_no").selectExpr(
         *sections.keys, "a.place_no AS a", "b.place_no AS b", "a.node AS first", "b.node AS second"
     )
+    visits = matrix_tours(sections, _measure(graph, pairs)).select(
+        *place, "n", "n_stops", "position", "leg", "tour_length"
+    )
     queued = number_rows(stops, place, ["precedence", "point_id"], largest_group(stops, place))
-    return attach(queued.select(*place, "point_id", "row_no"), matrix_tours(sections, _measure(graph, pairs)), place).selectExpr(
+    return attach(queued, visits, place).selectExpr(
         ROUTE,
         "point_id",
         "n_stops",

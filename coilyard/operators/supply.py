@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coilyard.functions.numeric import array_sum, finite, holds, is_finite
+from coilyard.functions.records import record, stack
 from coilyard.kernels.simplex import OPTIMAL
 from coilyard.operators.cases import Requirements, all_amounts, choose_sites
 from coilyard.operators.partitioning import spread
@@ -27,54 +28,57 @@ def requirements(*depot_numbers: str) -> Requirements:
     }
 
 
-def _sent(node: str) -> str:
-    return f"concat('from ', {node})"
+def _keep_lanes(networks: DataFrame, origins: Column, destinations: Column) -> DataFrame:
+    """Networks with only the lanes that lead from one of the origins to one of the destinations."""
+    usable = F.filter(
+        "lanes", lambda it: F.array_contains("origins", it.src) & F.array_contains("destinations", it.dst)
+    )
+    with_ends = spread(networks, KEY).select("*", stack([record(origins=origins, destinations=destinations)]))
+    return with_ends.withColumn("lanes", usable).select(*networks.columns)
 
 
-def _received(node: str) -> str:
-    return f"concat('to ', {node})"
+def _through_depots(networks: DataFrame) -> DataFrame:
+    return _keep_lanes(networks, F.concat("factories.node", "depots.node"), F.concat("depots.node", "customers.node"))
 
 
-def _between(networks: DataFrame, origins: Column, destinations: Column) -> DataFrame:
-    usable = "filter(lanes, lane -> array_contains(_origins, lane.src) AND array_contains(_destinations, lane.dst))"
-    ends = F.inline(F.array(F.struct(origins.alias("_origins"), destinations.alias("_destinations"))))
-    return networks.select("*", ends).withColumn("lanes", F.expr(usable)).select(*networks.columns)
+def _programs(
+    networks: DataFrame, minimum_use: float = 0.0, meet_demand: bool = True, by_option: bool = False
+) -> DataFrame:
+    """The variables are a flow per lane, then a volume per depot, which it must both receive and send."""
 
+    def sent(node: Column) -> Column:
+        return F.concat(F.lit("from "), node)
 
-def _through_depots(networks: DataFrame) -> DataFrame:
-    return _between(networks, F.concat("factories.node", "depots.node"), F.concat("depots.node", "customers.node"))
-
-
-def _variables(by_option: bool = False) -> Column:
-    """A flow per lane, then a volume per depot, which it both receives and sends."""
-    flow = variable("lane.unit_cost", f"array({term(_sent('lane.src'))}, {term(_received('lane.dst'))})")
-    passing = f"array({term(_sent('depot.node'), '-1')}, {term(_received('depot.node'), '-1')})"
-    volume = variable("0", passing, "depot.throughput", "depot_no" if by_option else "NULL")
-    return F.expr(f"concat(transform(lanes, lane -> {flow}), transform(depots, (depot, depot_no) -> {volume}))")
-
-
-def _rules(minimum_use: float = 0.0, meet_demand: bool = True) -> Column:
-    supply = rule(_sent("it.node"), f"{minimum_use}D * it.supply", "it.supply")
-    demand = rule(_received("it.node"), "it.demand" if meet_demand else "0", "it.demand")
-    return F.expr(
-        f"""concat(
-            transform(factories, it -> {supply}),
-            transform(depots, it -> {rule(_sent("it.node"), "0", "0")}),
-            transform(depots, it -> {rule(_received("it.node"), "0", "0")}),
-            transform(customers, it -> {demand}))"""
+    def received(node: Column) -> Column:
+        return F.concat(F.lit("to "), node)
+
+    def flow(lane: Column) -> Column:
+        return variable(lane.unit_cost, F.array(term(sent(lane.src)), term(received(lane.dst))))
+
+    def volume(depot: Column, site: Column) -> Column:
+        passing = F.array(term(sent(depot.node), -1), term(received(depot.node), -1))
+        return variable(0, passing, depot.throughput, site if by_option else None)
+
+    rules = F.concat(
+        F.transform("factories", lambda it: rule(sent(it.node), minimum_use * it.supply, it.supply)),
+        F.transform("depots", lambda it: rule(sent(it.node), 0, 0)),
+        F.transform("depots", lambda it: rule(received(it.node), 0, 0)),
+        F.transform("customers", lambda it: rule(received(it.node), it.demand if meet_demand else 0, it.demand)),
     )
+    variables = F.concat(F.transform("lanes", flow), F.transform("depots", volume))
+    return networks.withColumns({"variables": variables, "rules": rules})
 
 
 def cheapest_flows(networks: DataFrame) -> DataFrame:
     """Networks solved for the cheapest way to meet all demand with every depot available."""
-    return minimise(_through_depots(networks), KEY, _variables(), _rules())
+    return minimise(_programs(_through_depots(networks)), KEY)
 
 
 def cheapest_direct_flows(networks: DataFrame, minimum_use: float = MINIMUM_USE) -> DataFrame:
     """Networks solved on direct lanes, with every factory used to at least a share and demand as a ceiling."""
-    direct = _between(networks, F.col("factories.node"), F.col("customers.node"))
+    direct = _keep_lanes(networks, F.col("factories.node"), F.col("customers.node"))
     without_depots = direct.withColumn("depots", F.slice("depots", 1, 0))
-    return minimise(without_depots, KEY, _variables(), _rules(minimum_use, meet_demand=False))
+    return minimise(_programs(without_depots, minimum_use, meet_demand=False), KEY)
 
 
 def lane_flows(solved: DataFrame) -> DataFrame:
@@ -112,8 +116,8 @@ def depot_options(networks: DataFrame, max_open: int = MAX_OPEN_DEPOTS) -> DataF
         KEY,
         F.array_join("picks.letter", "", "C").alias("choice"),
         F.size("chosen").alias("n_open"),
-        array_sum(F.col("chosen.capacity")).alias("throughput"),
-        (array_sum(F.col("chosen.cost")) - F.col("cost_now")).alias("fixed_cost"),
+        array_sum("chosen.capacity").alias("throughput"),
+        (array_sum("chosen.cost") - F.col("cost_now")).alias("fixed_cost"),
         F.expr("transform(picks, pick -> coalesce(pick.capacity, 0D))").alias("limits"),
     )
 
@@ -121,7 +125,7 @@ def depot_options(networks: DataFrame, max_open: int = MAX_OPEN_DEPOTS) -> DataF
 def cheapest_depots(networks: DataFrame, max_open: int = MAX_OPEN_DEPOTS) -> DataFrame:
     """Networks solved for the ``option`` with the least fixed plus shipping cost."""
     options = depot_options(networks, max_open).select(KEY, "choice", "fixed_cost", "limits")
-    solved = minimise_over_options(_through_depots(networks), options, KEY, _variables(by_option=True), _rules())
+    solved = minimise_over_options(_programs(_through_depots(networks), by_option=True), options, KEY)
     return solved.select(KEY, "depots", "lanes", "option.choice", "status", "objective", "values")
 
 
@@ -146,17 +150,17 @@ def real_shipments(networks: DataFrame) -> DataFrame:
 
 def flow_balances(networks: DataFrame, shipments: DataFrame) -> DataFrame:
     """Each node's inflow, outflow and slack under some shipments. Names that no list defines are ``unknown``."""
-    limits = {
-        "factory": ("factories", "supply"), "depot": ("depots", "throughput"), "customer": ("customers", "demand")
-    }
-    roles = ", ".join(
-        f"transform({nodes}, it -> named_struct('node', it.node, 'role', named_struct('kind', '{kind}', 'bound', it.{limit})))"
-        for kind, (nodes, limit) in limits.items()
+
+    def roles(nodes: str, kind: str, limit: str) -> Column:
+        return F.transform(nodes, lambda it: record(node=it.node, role=record(kind=kind, bound=it[limit])))
+
+    defined = F.concat(
+        roles("factories", "factory", "supply"),
+        roles("depots", "depot", "throughput"),
+        roles("customers", "customer", "demand"),
     )
     ends = shipments.selectExpr(KEY, "stack(2, dst, flow, 0D, src, 0D, flow) AS (node, inflow, outflow)")
-    entries = networks.selectExpr(
-        KEY, f"inline(concat({roles}))", "0D AS inflow", "0D AS outflow"
-    ).unionByName(ends, True)
+    entries = networks.select(KEY, F.inline(defined)).unionByName(ends, allowMissingColumns=True).fillna(0.0)
     totals = entries.groupBy(KEY, "node").agg(
         F.sum("inflow").alias("inflow"), F.sum("outflow").alias("outflow"), F.collect_list("role").alias("roles")
     )

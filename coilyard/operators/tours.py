@@ -1,16 +1,15 @@
-"""Closed tours through the stops of many routes, and checks of tours that others have planned."""
+"""Closed tours through the stops of many routes."""
 
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coilyard.functions.numeric import array_sum
 from coilyard.functions.records import per_case, record, stack
 from coilyard.kernels.tours import shortest_passage, shortest_tour
-from coilyard.operators.graph import TILE_EDGES, TiledGraph, components
-from coilyard.operators.partitioning import attach, hash_blocks, largest_group, number_rows, spread
+from coilyard.operators.partitioning import attach, largest_group, number_rows, spread
 from coilyard.operators.spatial import z_order
 from coilyard.workspace import checkpoint
 
@@ -22,7 +21,7 @@ _TOUR = "array<struct<place_no: int, leg: double>>"
 
 @dataclass(frozen=True)
 class Sections:
-    """The places of routes, each with its ``section`` and its ``place_no`` in that section.
+    """The places of routes, each with its ``place_no`` in its section and, if any route is cut, that ``section``.
 
     Most routes are one section, which is toured. A longer route is cut along the Z curve, and each section is
     crossed from its first place to the first of the next, of which it has a ``borrowed`` copy.
@@ -34,7 +33,12 @@ class Sections:
 
     @property
     def keys(self) -> list[str]:
-        return [self.route, "section"]
+        return [self.route, "section"] if self.any_cut else [self.route]
+
+    @property
+    def is_passage(self) -> Column:
+        """On a section's gathered ``places``: whether it leads on to the next section rather than back to its start."""
+        return F.array_max("places.borrowed") if self.any_cut else F.lit(False)
 
 
 def cut_sections(places: DataFrame, route: str, name: str) -> Sections:
@@ -42,34 +46,37 @@ def cut_sections(places: DataFrame, route: str, name: str) -> Sections:
 
     A tour starts at the place with the least ``precedence``.
     """
-    largest, whole = largest_group(places, [route]), {"section": F.lit(0), "borrowed": F.lit(False)}
+    largest = largest_group(places, [route])
     if largest <= SECTION_PLACES:
-        numbered = number_rows(spread(places, route), [route], ["precedence", name], largest).withColumns(whole)
-        return Sections(numbered.withColumn("place_no", F.col("row_no").cast("int")).drop("row_no"), route, False)
+        numbered = number_rows(spread(places, route), [route], ["precedence", name], largest)
+        return Sections(numbered.select(*places.columns, F.col("row_no").alias("place_no")), route, any_cut=False)
+
+    row_no, before = F.col("row_no"), F.pmod(F.col("row_no") - 1, "size")
+    own = record(section=F.floor(row_no / SECTION_PLACES), place_no=row_no % SECTION_PLACES, borrowed=False)
+    lent = record(section=F.floor(before / SECTION_PLACES), place_no=before % SECTION_PLACES + 1, borrowed=True)
+    roles = F.when((F.col("size") > SECTION_PLACES) & (own.place_no == 0), F.array(own, lent)).otherwise(F.array(own))
+    sectioned = _along_curve(places, route, name, largest).select(*places.columns, F.inline(roles))
+    return Sections(checkpoint(sectioned), route, any_cut=True)
+
 
+def _along_curve(places: DataFrame, route: str, name: str, largest: int) -> DataFrame:
+    """Places with their route's ``size`` and a ``row_no`` along the Z curve, which is entered at the route's start."""
+    extent = F.greatest(F.max("x") - F.min("x"), F.max("y") - F.min("y"))
     routes = places.groupBy(route).agg(
         F.count("*").alias("size"),
         F.min(F.struct("precedence", name, "x", "y")).alias("start"),
         record(x=F.min("x"), y=F.min("y")).alias("corner"),
-        F.try_divide(F.lit(2**20 - 1), F.greatest(F.max("x") - F.min("x"), F.max("y") - F.min("y"))).alias("zoom"),
+        F.try_divide(F.lit(2**20 - 1), extent).alias("zoom"),
     )
     z, start_z = (z_order(f"({it}x - corner.x) * zoom", f"({it}y - corner.y) * zoom") for it in ("", "start."))
-    # The curve is followed from the start onwards, and then from its beginning up to the start.
     lap = F.when(F.col(name) == F.col("start")[name], 0).when(z >= start_z, 1).otherwise(2)
-    numbered = number_rows(
-        attach(places, routes, [route]).withColumns({"lap": lap, "z": z}), [route], ["lap", "z", name], largest
-    )
-    row_no, before = F.col("row_no"), F.pmod(F.col("row_no") - 1, "size")
-    own = record(section=F.floor(row_no / SECTION_PLACES), place_no=row_no % SECTION_PLACES, borrowed=False)
-    lent = record(section=F.floor(before / SECTION_PLACES), place_no=before % SECTION_PLACES + 1, borrowed=True)
-    roles = F.when((F.col("size") > SECTION_PLACES) & (own.place_no == 0), F.array(own, lent)).otherwise(F.array(own))
-    sectioned = numbered.select(*places.columns, F.inline(roles)).withColumn("place_no", F.col("place_no").cast("int"))
-    return Sections(checkpoint(sectioned), route, True)
+    placed = attach(places, routes, [route]).withColumns({"lap": lap, "z": z})
+    return number_rows(placed, [route], ["lap", "z", name], largest)
 
 
 def straight_tours(sections: Sections) -> DataFrame:
     """Places in the order of a shortest closed tour by straight lines."""
-    order = per_case(_order_by_position, _TOUR)(F.array_max("places.borrowed"), "places.x", "places.y")
+    order = per_case(_order_by_position, _TOUR)(sections.is_passage, "places.x", "places.y")
     return _visits(sections, _gather(sections, sections.places, "place_no", "places").withColumn("tour", order))
 
 
@@ -77,7 +84,7 @@ def matrix_tours(sections: Sections, distances: DataFrame) -> DataFrame:
     """Places in the order of a shortest closed tour, given the ``distance`` of each section's places ``a`` < ``b``."""
     cells = _gather(sections, distances.select(*sections.keys, "a", "b", "distance"), "a", "cells")
     listed = _gather(sections, sections.places, "place_no", "places").join(cells.hint("merge"), sections.keys, "left")
-    order = per_case(_order_by_matrix, _TOUR)(F.array_max("places.borrowed"), F.size("places"), "cells.distance")
+    order = per_case(_order_by_matrix, _TOUR)(sections.is_passage, F.size("places"), "cells.distance")
     return _visits(sections, listed.withColumn("tour", order).drop("cells"))
 
 
@@ -91,19 +98,17 @@ def _visits(sections: Sections, ordered: DataFrame) -> DataFrame:
 
     Fails unless every place is visited exactly once.
     """
-    complete = F.sort_array("tour.place_no") == F.sequence(
-        F.lit(0), F.size("places") - 1 - F.array_max("places.borrowed").cast("int")
-    )
-    length = F.when(complete, array_sum(F.col("tour.leg"))).otherwise(F.raise_error("a tour misses or repeats a stop"))
+    last_own_place = F.size("places") - 1 - sections.is_passage.cast("int")
+    complete = F.sort_array("tour.place_no") == F.sequence(F.lit(0), last_own_place)
+    length = F.when(complete, array_sum("tour.leg")).otherwise(F.raise_error("a tour misses or repeats a stop"))
     stops = F.expr("aggregate(tour, 0L, (total, it) -> total + places[it.place_no].n)")
     totals = {"before": F.lit(0), "n_stops": stops, "tour_length": length}
     if sections.any_cut:
         ordered, route = checkpoint(ordered), Window.partitionBy(sections.route)
         sums = {name: F.sum(name).over(route) for name in ("n_stops", "tour_length")}
         sums["before"] = F.sum("n_stops").over(route.orderBy("section")) - F.col("n_stops")
-        ordered = ordered.join(
-            ordered.withColumns(totals).select(*sections.keys, *totals).withColumns(sums), sections.keys
-        )
+        per_section = ordered.withColumns(totals).select(*sections.keys, *totals)
+        ordered = ordered.join(per_section.withColumns(sums), sections.keys)
     else:
         ordered = ordered.select("*", stack([record(**totals)]))
     visits = ordered.select("*", F.posexplode("tour").alias("at", "visit")).select(
@@ -126,46 +131,3 @@ def _order_by_matrix(is_passage: bool, size: int, upper_triangle: list[float] |
 def _legs(is_passage: bool, distances: np.ndarray) -> list[tuple]:
     way = shortest_passage(distances) if is_passage else np.append(shortest_tour(distances), 0)
     return list(zip(way.tolist(), distances[way[:-1], way[1:]].tolist()))
-
-
-def check_sequences(points: DataFrame, tile_edges: int = TILE_EDGES) -> DataFrame:
-    """Whether each route's ``next_stop`` links form one closed tour, and the smallest group of linked stops.
-
-    A link reaches every point that bears the name. Such points are tied to the first of them instead of to each
-    other, so repeated names add one edge per point and not one per pair.
-    """
-    mentions = points.selectExpr("route_id", "stack(2, stop_type, point_id, next_stop, NULL) AS (name, bearer)")
-    names = mentions.groupBy("route_id", "name").agg(
-        F.min("bearer").alias("first_bearer"),
-        F.count("bearer").alias("n_bearers"),
-        F.count_if(F.col("bearer").isNull()).alias("n_links"),
-    )
-    linked = names.where("n_bearers > 0 AND n_links > 0")
-    ends = points.selectExpr("route_id", "point_id", "explode(array(stop_type, next_stop)) AS name")
-    links = checkpoint(
-        ends.join(linked, ["route_id", "name"], "left").selectExpr(
-            "route_id",
-            "point_id AS a",
-            "coalesce(first_bearer, point_id) AS b",
-            "coalesce(n_bearers = 1 AND n_links = 1, false) AS is_sound",
-        )
-    )
-    if largest_group(links, ["route_id"]) <= tile_edges:
-        graph = TiledGraph(links.withColumn("tile", F.col("route_id")), tiles_touch=False)
-    else:
-        blocks = hash_blocks(links, ["route_id"], ["a"], tile_edges)
-        graph = TiledGraph(blocks.withColumn("tile", F.concat_ws("/", "route_id", "block")))
-    stops = links.groupBy(F.col("a").alias("node")).agg(
-        F.min("route_id").alias("route_id"), F.min("is_sound").alias("is_sound")
-    )
-    groups = stops.join(components(graph), "node").groupBy("route_id", "component").agg(
-        F.count("*").alias("size"), F.min("is_sound").alias("is_sound")
-    )
-    smallest = F.min(F.struct("size", "component"))
-    return groups.groupBy("route_id").agg(
-        F.sum("size").cast("int").alias("n_stops"),
-        F.count("*").cast("int").alias("n_components"),
-        smallest["size"].cast("int").alias("smallest_size"),
-        smallest["component"].alias("smallest_point"),
-        ((F.count("*") == 1) & F.min("is_sound")).alias("is_tour"),
-    )

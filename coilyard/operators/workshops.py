@@ -1,10 +1,10 @@
 """Workshop planning: lot sizes over time, and the product mix under linear rules."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coilyard.functions.numeric import array_sum, finite, finite_or_zero, is_amount, is_finite
-from coilyard.functions.records import record
+from coilyard.functions.records import find, record
 from coilyard.operators.cases import Requirements, all_amounts
 from coilyard.operators.programs import minimise, rule, term, variable
 
@@ -57,11 +57,19 @@ def product_mix_requirements() -> Requirements:
 
 def best_mix(workshops: DataFrame) -> DataFrame:
     """Each product's quantity in a mix with the greatest margin, with the ``status`` of its workshop."""
-    coef = "coalesce(get(filter(it.terms, use -> use.product = product.product), 0).coef, 0)"
-    quantity = variable("-product.margin", f"transform(rules, it -> {term('it.rule_name', coef)})")
-    limit = rule("it.rule_name", "IF(it.sense = '<=', NULL, it.rhs)", "IF(it.sense = '>=', NULL, it.rhs)")
-    variables, rules = F.expr(f"transform(products, product -> {quantity})"), F.expr(f"transform(rules, it -> {limit})")
-    solved = minimise(workshops.select(KEY, "products", "rules"), KEY, variables, rules)
+
+    def quantity(product: Column) -> Column:
+        def use_in(limit: Column) -> Column:
+            use = find(limit.terms, lambda use: use.product == product.product)
+            return term(limit.rule_name, F.coalesce(use.coef, F.lit(0.0)))
+
+        return variable(-product.margin, F.transform("limits", use_in))
+
+    def bounds(limit: Column) -> Column:
+        return rule(limit.rule_name, F.when(limit.sense != "<=", limit.rhs), F.when(limit.sense != ">=", limit.rhs))
+
+    program = {"variables": F.transform("products", quantity), "rules": F.transform("limits", bounds)}
+    solved = minimise(workshops.selectExpr(KEY, "products", "rules AS limits").withColumns(program), KEY)
     return solved.select("*", F.posexplode("products.product").alias("at", "product")).select(
         KEY,
         "product",

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coilyard.functions.numeric import is_finite
-from coilyard.operators import geocoding, roads, routing, tours
-from coilyard.operators.graph import TILE_EDGES
+from coilyard.operators import geocoding, roads, routing, sequences
+from coilyard.operators.graph import TILE_EDGES, TiledGraph
 from coilyard.operators.partitioning import unordered_pairs, widen
 from coilyard.plans.roads import read_edges, read_layers
 from coilyard.sources import geojson
@@ -31,12 +31,11 @@ def _snapped(spark: SparkSession, data_dir: str, nodes: DataFrame) -> DataFrame:
     return roads.snap(points.select("point_id", "route_id", "area_id", "stop_type", "x", "y"), nodes)
 
 
-def _network(spark: SparkSession, data_dir: str, tile_edges: int):
+def _network(spark: SparkSession, data_dir: str, tile_edges: int) -> tuple[TiledGraph, DataFrame]:
     """The road graph, and the delivery points snapped to it."""
     edges = read_edges(spark, data_dir)
-    return (
-        roads.road_graph(edges, tile_edges), checkpoint(_snapped(spark, data_dir, checkpoint(roads.edge_nodes(edges))))
-    )
+    nodes = checkpoint(roads.edge_nodes(edges))
+    return roads.road_graph(edges, tile_edges), checkpoint(_snapped(spark, data_dir, nodes))
 
 
 def geocode_addresses(spark: SparkSession, data_dir: str, matches: int = geocoding.MATCHES) -> DataFrame:
@@ -108,4 +107,4 @@ def delivery_road_tours(
 
 def subtour_check(spark: SparkSession, data_dir: str, tile_edges: int = TILE_EDGES) -> DataFrame:
     """Whether each carrier's stop sequence is one closed tour, and its smallest subtour where it is not."""
-    return tours.check_sequences(read_table(spark, data_dir, "delivery_points"), tile_edges)
+    return sequences.check_sequences(read_table(spark, data_dir, "delivery_points"), tile_edges)

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coilyard.operators import rentals
+from coilyard.operators import rental_planning, rentals
 from coilyard.operators.cases import Requirements, screen
-from coilyard.operators.partitioning import widen
 from coilyard.sources.tables import read_table, store
 from coilyard.workspace import checkpoint, job_folder
 
@@ -25,18 +24,19 @@ def _usable_fleets(spark: SparkSession, data_dir: str, folder: str, requirements
 def rental_fleet_plan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """How many cars each fleet should own and where they should be each morning; stores the moves."""
     folder = job_folder(spark, output_dir)
-    weeks = checkpoint(rentals.best_weeks(_usable_fleets(spark, data_dir, folder, rentals.planning_requirements())))
-    store(rentals.link_days(weeks), f"{folder}/moves")
-    return rentals.depot_days(weeks)
+    fleets = _usable_fleets(spark, data_dir, folder, rental_planning.requirements())
+    weeks = checkpoint(rental_planning.best_weeks(fleets))
+    store(rental_planning.link_days(weeks), f"{folder}/moves")
+    return rental_planning.depot_days(weeks)
 
 
 def rental_repair_expansion(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Where each fleet should add repair capacity; stores the week that goes with the choice."""
     folder = job_folder(spark, output_dir)
-    fleets = _usable_fleets(spark, data_dir, folder, rentals.planning_requirements(expansions=True))
-    weeks = checkpoint(rentals.best_expanded_weeks(fleets))
-    store(rentals.depot_days(weeks), f"{folder}/depot_days")
-    store(rentals.link_days(weeks), f"{folder}/moves")
+    fleets = _usable_fleets(spark, data_dir, folder, rental_planning.requirements(expansions=True))
+    weeks = checkpoint(rental_planning.best_expanded_weeks(fleets))
+    store(rental_planning.depot_days(weeks), f"{folder}/depot_days")
+    store(rental_planning.link_days(weeks), f"{folder}/moves")
     bought = F.explode(F.map_from_arrays("depot_names", "bought")).alias("depot", "n_bought")
     return weeks.select(rentals.KEY, bought, F.col("owned").alias("cars"), "profit")
 
@@ -49,7 +49,7 @@ def rental_lane_margins(spark: SparkSession, data_dir: str) -> DataFrame:
 def rental_returns_balance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Project the returns of the managers' week, and show where its morning stocks do not follow from them."""
     folder = job_folder(spark, output_dir)
-    return rentals.returns_balance(widen(_usable_fleets(spark, data_dir, folder, rentals.balance_requirements())))
+    return rentals.returns_balance(_usable_fleets(spark, data_dir, folder, rentals.balance_requirements()))
 
 
 def rental_plan_economics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

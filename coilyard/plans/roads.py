@@ -50,7 +50,7 @@ def road_components(
 ) -> DataFrame:
     """The connected pieces of every layer, to spot roads cut off from the network; stores each node's piece."""
     edges = read_edges(spark, data_dir)
-    members, sizes = roads.node_components(edges, graph.components(roads.road_graph(edges, tile_edges)))
+    members, sizes = roads.node_components(edges, roads.road_graph(edges, tile_edges).components)
     store(members, f"{job_folder(spark, output_dir)}/node_components")
     return roads.compare_components(sizes)
 

@@ -86,7 +86,8 @@ def test_only_a_lookup_measured_as_small_is_broadcast(spark, monkeypatch):
 def test_constants_keep_every_value(spark):
     values = ("it's \\ ${x}", [0.1, math.inf, None], {"é": -1e-300}, (2**62, datetime(2024, 3, 31, 2, 30), []), None)
     schema = (
-        "a string, b array<double>, c map<string, double>, d struct<n: long, at: timestamp_ntz, none: array<int>>, e boolean"
+        "a string, b array<double>, c map<string, double>, "
+        "d struct<n: long, at: timestamp_ntz, none: array<int>>, e boolean"
     )
     lookup = spark.createDataFrame([values], schema)
     assert partitioning.attach(spark.range(1), lookup).drop("id").collect() == lookup.collect()

@@ -11,7 +11,7 @@ import pytest
 from pytest import approx
 
 from coilyard.operators import geocoding, partitioning, spatial, tours
-from coilyard.operators.graph import TILE_EDGES, TiledGraph, components
+from coilyard.operators.graph import TILE_EDGES, TiledGraph
 from coilyard.operators.paths import shortest_paths
 from coilyard.plans import deliveries, deliveries_sql, provinces, roads, roads_sql
 from tests import brute_force
@@ -157,7 +157,7 @@ def test_the_ways_for_huge_groups_change_no_result(spark, plant, monkeypatch, na
 
 def test_a_long_chain_is_one_component_however_it_is_tiled(spark):
     chain = spark.range(2000).selectExpr("id % 97 AS tile", "id * 7919 % 2003 AS a", "(id + 1) * 7919 % 2003 AS b")
-    assert rows_of(components(TiledGraph(chain)).groupBy("component").count()) == [(0, 2001)]
+    assert rows_of(TiledGraph(chain).components.groupBy("component").count()) == [(0, 2001)]
 
 
 def test_paths_that_are_not_final_are_not_returned(spark):
