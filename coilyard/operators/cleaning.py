@@ -59,9 +59,13 @@ def is_usable(spec: ModelSpec, bound_target: bool = False) -> Column:
     return factors_allowed(spec) & is_allowed(spec.target if bound_target else Factor(spec.target.name))
 
 
+def is_clean(spec: ModelSpec, bound_target: bool = False) -> Column:
+    return in_period(spec) & is_usable(spec, bound_target)
+
+
 def clean(frame: DataFrame, spec: ModelSpec, bound_target: bool = False) -> DataFrame:
     """The usable rows of the spec's training period."""
-    return frame.where(in_period(spec) & is_usable(spec, bound_target))
+    return frame.where(is_clean(spec, bound_target))
 
 
 def cleaning_counts(frame: DataFrame, specs: Sequence[ModelSpec], by: Sequence[str] = ()) -> DataFrame:

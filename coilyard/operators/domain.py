@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from coilyard.functions.numeric import all_of, holds
 from coilyard.functions.records import record, stack
-from coilyard.operators.cleaning import in_period, is_usable
+from coilyard.operators.cleaning import is_clean
 from coilyard.operators.features import fit_scales
 from coilyard.operators.partitioning import attach
 from coilyard.operators.profiles import extremes, level_counts
@@ -45,7 +45,7 @@ def spec_domains(frame: DataFrame, specs: Sequence[ModelSpec]) -> DataFrame:
         values = F.struct(
             F.lit(spec.name), F.lit([it.name for it in spec.factors]), F.array(*numbers), F.array(*levels)
         )
-        return F.when(in_period(spec) & is_usable(spec), values.cast(_OBSERVED))
+        return F.when(is_clean(spec), values.cast(_OBSERVED))
 
     per_spec = frame.select(F.inline(F.array_compact(F.array(*map(observed, specs)).cast(f"array<{_OBSERVED}>"))))
     values = per_spec.select("*", F.posexplode("factors").alias("position", "factor"))

@@ -1,5 +1,6 @@
 """Linear and quadratic least-squares models, one per group, kept as a table and scored by Column expressions."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
@@ -9,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coilyard.functions.numeric import add_up, all_of, holds, or_nan
-from coilyard.functions.records import per_case, record
+from coilyard.functions.records import per_case, record, small_frame, stack
 from coilyard.kernels import least_squares
 from coilyard.operators.domain import sensitivity
 from coilyard.operators.features import polynomial_terms, term_value
@@ -49,6 +50,11 @@ class Design:
     def factors(self) -> list[str]:
         return [*self.numerics, *self.categories]
 
+    def anonymous(self) -> "Design":
+        """The same shape over columns that are named by position."""
+        numerics = tuple(f"numeric_{at}" for at in range(len(self.numerics)))
+        return Design("target", numerics, tuple(f"category_{at}" for at in range(len(self.categories))), self.degree)
+
     def values(self) -> list[Column]:
         """The numeric terms, then the target."""
         return [*map(term_value, self.terms), F.col(self.target)]
@@ -205,11 +211,34 @@ def fit_linear(frame: DataFrame, design: Design, by: Sequence[str] = (), least_n
     A group whose rows allow many equally good fits gets no model, or with ``least_norm`` the smallest of them.
     """
     solve = per_case(partial(_solve_group, design, least_norm), MODEL_TYPE)
-    numbers = frame.withColumns({name: or_nan(name) for name in [*design.numerics, design.target]})
-    solved = cell_moments(numbers, design.values(), design.categories, by).select(*by, solve("cells").alias("model"))
+    solved = _cells(frame, design, by).select(*by, solve("cells").alias("model"))
     return LinearModel(solved.select(*by, "model.*"), design, by)
 
 
+def fit_several(frame: DataFrame, fits: dict[str, tuple[Design, Column]]) -> DataFrame:
+    """A model table with a ``fit_name`` for each design, fitted on the rows that meet its condition.
+
+    Designs of the same shape become groups of one fit, and all shapes share whatever shuffle produced ``frame``.
+    """
+    designs, by_shape = {name: design for name, (design, _) in fits.items()}, defaultdict(list)
+    for name, (design, condition) in fits.items():
+        shape = design.anonymous()
+        columns = dict(zip([shape.target, *shape.factors], map(F.col, [design.target, *design.factors])))
+        by_shape[shape].append(record(fit_name=name, wanted=condition, **columns))
+
+    solve = per_case(lambda name, cells: _solve_group(designs[name], False, cells), MODEL_TYPE)
+    models = small_frame(frame.sparkSession, [], f"fit_name string, model {MODEL_TYPE}")
+    for shape, records in by_shape.items():
+        cells = _cells(frame.select(stack(records)).where("wanted"), shape, ["fit_name"])
+        models = models.union(cells.select("fit_name", solve("fit_name", "cells")))
+    return models.select("fit_name", "model.*")
+
+
+def _cells(frame: DataFrame, design: Design, by: Sequence[str]) -> DataFrame:
+    numbers = frame.withColumns({name: or_nan(name) for name in [*design.numerics, design.target]})
+    return cell_moments(numbers, design.values(), design.categories, by)
+
+
 def coefficients(models: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The intercept and every term of each fitted model, in original units and as if the numerics were standardised."""
     numeric = F.filter("terms", lambda term: term.level.isNull())

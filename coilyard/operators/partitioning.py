@@ -108,10 +108,8 @@ def number_rows(frame: DataFrame, by: Sequence[str], order: Sequence[str], large
     # Range bounds are sampled, so the ranges are fixed by a checkpoint before they are read twice.
     ranged = checkpoint(frame.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()))
     keys = [*by, "_range"]
-    sizes = ranged.groupBy(*keys).count().groupBy(*by).agg(F.collect_list(F.struct("_range", "count")).alias("sizes"))
-    offsets = sizes.select(*by, "sizes", F.explode("sizes._range").alias("_range")).select(
-        *keys, F.expr("aggregate(sizes, 0L, (n, size) -> n + IF(size._range < _range, size.count, 0))").alias("_before")
-    )
+    before = F.sum("count").over(Window.partitionBy(*by).orderBy("_range")) - F.col("count")
+    offsets = ranged.groupBy(*keys).count().select(*keys, before.alias("_before"))
     within = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     numbered = ranged.withColumn("row_no", within - 1).join(offsets, keys)
     return numbered.select(*frame.columns, (F.col("row_no") + F.col("_before")).alias("row_no"))

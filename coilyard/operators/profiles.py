@@ -51,7 +51,7 @@ def level_profile(frame: DataFrame, categories: Sequence[str], by: Sequence[str]
 
 
 def percentiles(
-    frame: DataFrame, columns: Sequence[str], percents: Sequence[int], by: Sequence[str] = (), accuracy: int = 4000
+    frame: DataFrame, columns: Sequence[str], percents: Sequence[int], by: Sequence[str] = (), accuracy: int = 2000
 ) -> DataFrame:
     """Percentiles of each column's finite values, from mergeable sketches with a rank error of ``1/accuracy``."""
     shares = F.lit([percent / 100 for percent in percents])

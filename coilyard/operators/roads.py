@@ -57,10 +57,10 @@ def neighbour_counts(edges: DataFrame) -> DataFrame:
 def describe_edges(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Edges with the degrees of their ends and the number of edges between the same two nodes."""
     ends = ["area_id", "x_a", "y_a", "x_b", "y_b"]
-    described = edges.join(edges.groupBy(*ends).agg(F.count("*").cast("int").alias("n_parallel")), ends)
+    described = attach(edges, edges.groupBy(*ends).agg(F.count("*").cast("int").alias("n_parallel")), ends)
     for end in "ab":
         position = ["area_id", f"x_{end}", f"y_{end}"]
-        described = described.join(nodes.toDF(*position, f"degree_{end}"), position)
+        described = attach(described, nodes.toDF(*position, f"degree_{end}"), position)
     return described.select(*edges.columns, "degree_a", "degree_b", "n_parallel")
 
 
@@ -122,6 +122,6 @@ def compare_components(sizes: DataFrame) -> DataFrame:
     areas = sizes.groupBy("area_id").agg(
         F.min(F.struct("n_nodes", "component_id"))["component_id"].alias("smallest"), (F.count("*") == 1).alias("alone")
     )
-    return sizes.join(areas, "area_id").selectExpr(
+    return attach(sizes, areas, ["area_id"]).selectExpr(
         *sizes.columns, "component_id = smallest AS is_smallest", "alone AS covers_area"
     )

@@ -1,23 +1,21 @@
 """Why power and energy differed from their baseline, per coil and per period, under linear models."""
 
 from datetime import timedelta
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coilyard.functions.numeric import is_finite
-from coilyard.functions.records import small_frame
 from coilyard.mill import DAY_START, FIRST_STAND, SPECIFIC_ENERGY
 from coilyard.operators import attribution, series
-from coilyard.operators.cleaning import VALIDATION, clean, is_usable, split_label
-from coilyard.operators.linear import MODEL_TYPE, Design, LinearModel, fit_linear
+from coilyard.operators.cleaning import VALIDATION, clean, is_clean, is_usable, split_label
+from coilyard.operators.linear import Design, LinearModel, fit_linear, fit_several
 from coilyard.operators.rollups import ladder_sums
 from coilyard.plans.regression import first_stand_model
 from coilyard.sources.exchange import write_listing
 from coilyard.sources.specs import load_specs
 from coilyard.sources.tables import COIL_KEYS, read_coils, read_table, store
-from coilyard.spec import LINEAR, ModelSpec
+from coilyard.spec import LINEAR, ModelSpec, columns_of
 from coilyard.workspace import checkpoint, job_folder
 
 __all__ = [
@@ -103,15 +101,14 @@ def contribution_formula_file(
 ) -> DataFrame:
     """Fit each linear spec that has attribution settings, and export its formulas for the series evaluator."""
     attributed = read_table(spark, data_dir, "model_specs").where(F.col("attribution").isNotNull())
-    specs = load_specs(attributed, read_table(spark, data_dir, "coils").schema).valid
-
-    def fit(spec: ModelSpec) -> DataFrame:
-        coils = clean(read_coils(spark, data_dir, spec.columns), spec)
-        training = coils.where(split_label("coil_id", holdout=spec.holdout) != VALIDATION)
-        return fit_linear(training, Design.of(spec)).fitted.withColumn("spec_name", F.lit(spec.name))
-
-    none = small_frame(spark, [], MODEL_TYPE).withColumn("spec_name", F.lit(""))
-    models = reduce(DataFrame.union, (fit(spec) for spec in specs if spec.model_type == LINEAR), none)
+    valid = load_specs(attributed, read_table(spark, data_dir, "coils").schema).valid
+    specs = [spec for spec in valid if spec.model_type == LINEAR]
+    fits = {
+        spec.name: (Design.of(spec), is_clean(spec) & (split_label("coil_id", holdout=spec.holdout) != VALIDATION))
+        for spec in specs
+    }
+    fitted = fit_several(read_coils(spark, data_dir, columns_of(specs)), fits).where("is_fitted")
+    models = checkpoint(fitted.withColumnRenamed("fit_name", "spec_name"))
     formulas = checkpoint(series.evaluator_formulas(attributed.join(models, "spec_name"), offset))
     folder = f"{job_folder(spark, output_dir)}/formulas"
     write_listing(formulas, folder, ["spec_name", "line_no"], series.IMPORT_TITLES, ["spec_name"])

@@ -1,7 +1,6 @@
 """Closed-form power and energy models: fitting, storing, scoring and judging them."""
 
 from datetime import UTC, datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,14 +9,23 @@ from coilyard.functions.clock import moment
 from coilyard.functions.numeric import finite
 from coilyard.mill import FIRST_STAND, POWER_SPECS
 from coilyard.operators import power_law, profiles, report, ridge
-from coilyard.operators.cleaning import clean, in_period, is_usable
+from coilyard.operators.cleaning import clean, in_period, is_clean, is_usable
 from coilyard.operators.formulas import display_number, sql_formula
-from coilyard.operators.linear import Design, LinearModel, coefficients, fit_linear, store_each, with_model_name
+from coilyard.operators.linear import (
+    Design,
+    LinearModel,
+    coefficients,
+    fit_linear,
+    fit_several,
+    store_each,
+    with_model_name,
+)
 from coilyard.operators.partitioning import attach, spread
 from coilyard.operators.significance import significance
 from coilyard.plans.preparation import SCALED_NAMES, scaled_first_stand
 from coilyard.sources.tables import read_coils, read_table, replacing_writer, store
-from coilyard.workspace import checkpoint, job_folder, run_together
+from coilyard.spec import ModelSpec, columns_of
+from coilyard.workspace import checkpoint, job_folder
 
 __all__ = [
     "fit_linear_per_mill",
@@ -49,6 +57,11 @@ def first_stand_model(coils: DataFrame, by: list[str], degree: int = 1) -> Linea
     return fit_linear(clean(coils, FIRST_STAND), Design.of(FIRST_STAND, degree), by)
 
 
+def spec_models(coils: DataFrame, specs: list[ModelSpec]) -> DataFrame:
+    """A table with each spec's linear model of all mills, learned from that spec's own clean coils."""
+    return fit_several(coils, {spec.name: (Design.of(spec), is_clean(spec)) for spec in specs}).drop("fit_name")
+
+
 def fit_linear_per_mill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store one linear model per mill with grade and crew effects, and list the mills that could not be fitted."""
     folder = job_folder(spark, output_dir)
@@ -60,12 +73,8 @@ def fit_linear_per_mill(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def fit_stand_models_linear(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store linear models of the seven stands and of total power in one table, each from its own clean coils."""
-
-    def fit(spec) -> DataFrame:
-        return fit_linear(clean(read_coils(spark, data_dir, spec.columns), spec), Design.of(spec)).table
-
-    tables = run_together(spark, lambda spec: checkpoint(fit(spec)), POWER_SPECS)
-    stored = store_each(reduce(DataFrame.union, tables), f"{job_folder(spark, output_dir)}/models")
+    coils = read_coils(spark, data_dir, columns_of(POWER_SPECS)).where(in_period(FIRST_STAND))
+    stored = store_each(spec_models(coils, POWER_SPECS), f"{job_folder(spark, output_dir)}/models")
     return coefficients(stored).select("target", "term", "coefficient", "n_rows", "r2")
 
 

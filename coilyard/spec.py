@@ -2,6 +2,7 @@
 
 import json
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -79,6 +80,10 @@ class ModelSpec:
         return self.measures + self.categories
 
 
+def columns_of(specs: Iterable[ModelSpec]) -> list[str]:
+    return list(dict.fromkeys(name for spec in specs for name in spec.columns))
+
+
 def parse_spec(name: str, config: str, schema: StructType | None = None) -> ModelSpec:
     """Read a JSON config with ``//`` and ``#`` line comments, and check its columns against ``schema`` if given."""
     try:

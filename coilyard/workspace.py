@@ -46,9 +46,9 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 
 def stage(frame: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, through a written table, for the state of a loop.
+    """Like ``checkpoint``, through a written table: readers can skip columns, and Catalyst knows the true size.
 
-    A checkpoint keeps Catalyst's size estimate, whose number of digits would multiply with every pass through joins.
+    Loops need that. A checkpoint keeps the estimated size, whose digits multiply with every pass through a join.
     """
     path = job_folder(frame.sparkSession)
     frame.write.parquet(path)
