@@ -1,6 +1,7 @@
 """Building records and rows from Column expressions and plain values."""
 
 from collections.abc import Callable, Iterable, Sequence
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -50,6 +51,11 @@ def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: StructType |
     return spark.createDataFrame(table, schema)
 
 
+def concatenate(spark: SparkSession, frames: Iterable[DataFrame], schema: str) -> DataFrame:
+    """The rows of any number of frames, whose columns are taken by position."""
+    return reduce(DataFrame.union, frames, small_frame(spark, [], schema))
+
+
 def positions(count: Column) -> Column:
     """The array 0, 1, ..., count - 1, which is empty for a count of 0."""
     return F.slice(F.sequence(F.lit(0), count), 1, count)

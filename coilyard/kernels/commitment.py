@@ -29,9 +29,8 @@ class Day:
         """The cheapest outputs that meet loads and ramps. A free plant may give anything up to its capacity."""
         plants, hours = states.shape
         slow = np.flatnonzero(self.ramp_mw < self.capacity)
-        matrix = np.vstack(
-            [np.tile(np.eye(hours), plants), np.kron(np.eye(plants)[slow], np.diff(np.eye(hours), axis=0))]
-        )
+        hourly_totals, changes = np.tile(np.eye(hours), plants), np.diff(np.eye(hours), axis=0)
+        matrix = np.vstack([hourly_totals, np.kron(np.eye(plants)[slow], changes)])
         ramps = np.repeat(self.ramp_mw[slow], hours - 1)
         lower = np.concatenate([((states == ON) * self.min_mw).ravel(), self.loads, -ramps])
         upper = np.concatenate([((states != OFF) * self.capacity).ravel(), self.loads, ramps])
@@ -71,40 +70,36 @@ class Day:
                 break
         return cost, settled, outputs
 
+    def branches(self, states: np.ndarray, relaxed: np.ndarray) -> list[np.ndarray]:
+        """Both ways to settle one free hour: one below its plant's minimum, else the one most underpaid."""
+        free = states == FREE
+        if not free.any():
+            return []
+        unpaid = self.operating_cost * (1 - relaxed / np.maximum(self.capacity, OUTPUT_TOLERANCE))
+        cases = [~free, relaxed <= OUTPUT_TOLERANCE, relaxed < self.min_mw]
+        chosen = np.arange(states.size) == np.select(cases, [-np.inf, -1.0, np.inf], unpaid).argmax()
+        return [np.where(chosen.reshape(states.shape), state, states) for state in (OFF, ON)]
+
 
 def schedule(day: Day, gap: float, max_branches: int) -> tuple[np.ndarray, np.ndarray, float, float] | None:
     """On flags, outputs, their cost and a lower bound on the least cost; None only if no schedule exists.
 
-    Rounding the relaxation is usually provably within ``gap`` at once. Otherwise the search branches on the hour
-    of a plant whose fixed costs are most understated, until the gap is proven or the branches are spent.
+    Rounding the relaxation is usually provably within ``gap`` at once. Otherwise the search branches, lowest bound
+    first, until the gap is proven, or until it has a schedule and has spent its branches.
     """
-    root = np.where(day.must_run, ON, FREE).repeat(len(day.loads), axis=1)
-    best, order, queue = (np.inf, None, None), count(), []
-
-    def push(states: np.ndarray) -> None:
-        bound, relaxed = day.relax(states)
-        if relaxed is not None:
-            heapq.heappush(queue, (bound, -next(order), states, relaxed))
-
-    push(root)
-    for branch in count():
-        if not queue or best[0] <= queue[0][0] + gap * abs(
-            queue[0][0]
-        ) or branch > max_branches and best[2] is not None:
-            break
-        bound, _, states, relaxed = queue[0]
-        best = min(best, day.realise(states, relaxed), key=lambda found: found[0])
-        if best[0] <= bound + gap * abs(bound):
-            break
-        heapq.heappop(queue)
-        undecided = (states == FREE) & (relaxed > OUTPUT_TOLERANCE)
-        unpaid = day.operating_cost * (1 - relaxed / np.maximum(day.capacity, OUTPUT_TOLERANCE))
-        urgency = np.where(
-            undecided, np.where(relaxed < day.min_mw, np.inf, unpaid), np.where(states == FREE, -1, -np.inf)
-        )
-        for state in (OFF, ON) if (states == FREE).any() else ():
-            child = states.copy()
-            child.flat[urgency.argmax()] = state
-            push(child)
-    cost, states, outputs = best
-    return None if outputs is None else (states == ON, outputs, cost, min([cost, *(entry[0] for entry in queue[:1])]))
+    cost, on, outputs, queue, order = np.inf, None, None, [], count()
+    unsolved = [np.where(day.must_run, ON, FREE).repeat(len(day.loads), axis=1)]
+    for spent in count():
+        for states in unsolved:
+            bound, relaxed = day.relax(states)
+            if relaxed is not None:
+                heapq.heappush(queue, (bound, -next(order), states, relaxed))
+        if not queue:
+            return None if outputs is None else (on, outputs, cost, cost)
+        bound, _, states, relaxed = heapq.heappop(queue)
+        rounded_cost, settled, rounded = day.realise(states, relaxed)
+        if rounded_cost < cost:
+            cost, on, outputs = rounded_cost, settled == ON, rounded
+        if outputs is not None and (cost <= bound + gap * abs(bound) or spent >= max_branches):
+            return on, outputs, cost, min(bound, cost)
+        unsolved = day.branches(states, relaxed)

@@ -1,5 +1,6 @@
 """Solving least squares from the cell moments that Spark has aggregated."""
 
+from bisect import bisect_left
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,9 +31,8 @@ def pool(cells: list[dict], levels: list[list[str]]) -> Moments:
     counts = np.array([cell["n"] for cell in cells], dtype=float)
     means = np.array([cell["means"] for cell in cells])
     indicators = [
-        np.array(
-            [[cell["levels"][at] == level for level in known] for cell in cells]
-        ) for at, known in enumerate(levels)
+        np.equal.outer([bisect_left(known, cell["levels"][at]) for cell in cells], np.arange(len(known)))
+        for at, known in enumerate(levels)
     ]
     points = np.hstack([means[:, :-1], *indicators, means[:, -1:]])
     centre = counts @ points / counts.sum()
@@ -41,9 +41,8 @@ def pool(cells: list[dict], levels: list[list[str]]) -> Moments:
     width = means.shape[1]
     within, own = np.zeros((width, width)), np.arange(width)[:, None]
     partners = (own + np.arange(width // 2 + 1)) % width
-    within[own, partners] = within[partners, own] = np.tensordot(
-        counts, [cell["covariances"] for cell in cells], axes=1
-    )
+    summed = np.tensordot(counts, [cell["covariances"] for cell in cells], axes=1)
+    within[own, partners] = within[partners, own] = summed
     numeric = [*range(width - 1), -1]
     scatter[np.ix_(numeric, numeric)] += within
 

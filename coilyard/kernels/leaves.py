@@ -69,6 +69,11 @@ def word_outputs(masks: np.ndarray, values: np.ndarray, slots: np.ndarray) -> It
         yield pick(values, np.bitwise_count(hits - masks.dtype.type(1)) + firsts)
 
 
+def outputs(masks: tuple[np.ndarray, ...], slots: np.ndarray) -> np.ndarray:
+    """Each row's sum of leaf values under ``leaf_masks``."""
+    return np.concatenate([chunk.sum(axis=1) for chunk in word_outputs(*masks[:2], slots)])
+
+
 def shapley_tables(layout: Layout, nodes: dict[str, np.ndarray]) -> tuple[float, list[tuple]]:
     """The expected output, and per leaf its terms, the slots that satisfy each, and their Shapley values by pattern.
 

@@ -5,8 +5,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
-# A tree is a table with these columns. A leaf has -1 for its children and its slot.
-NODE_COLUMNS = ("node", "left", "right", "slot", "value", "n_rows")
+# An ensemble is a table of nodes with these columns. A leaf has -1 for its children and its slot.
+NODE_COLUMNS = ("tree", "node", "left", "right", "slot", "value", "n_rows")
 
 
 @dataclass(frozen=True)
@@ -22,6 +22,10 @@ class Settings:
     column_share: float = 1.0
     seed: int = 0
 
+    @property
+    def is_forest(self) -> bool:
+        return self.learning_rate is None
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -50,18 +54,25 @@ class Layout:
 
 
 def grow_ensemble(
-    layout: Layout, slots: np.ndarray, counts: np.ndarray, targets: np.ndarray, settings: Settings
+    layout: Layout,
+    slots: np.ndarray,
+    counts: np.ndarray,
+    targets: np.ndarray,
+    settings: Settings,
+    numbers: range | None = None,
 ) -> Iterator[tuple[list, np.ndarray]]:
     """Yield each tree's levels and the summed output of all trees so far, per cell.
 
-    ``slots`` has a row per factor and a column per cell; ``targets`` are the cells' centred means.
+    ``slots`` has a row per factor and a column per cell; ``targets`` are the cells' centred means. A forest can
+    be grown in pieces, by the ``numbers`` of its trees.
     """
-    random, terms, factors = np.random.default_rng(settings.seed), layout.terms, layout.factors
+    terms, factors = layout.terms, layout.factors
     occurring, total = np.unique(terms[np.unique(slots)]), np.zeros(len(counts))
-    for _ in range(settings.n_trees):
+    for number in numbers or range(settings.n_trees):
+        random = np.random.default_rng([settings.seed, number])
         drawn = np.zeros(terms[-1] + 1, dtype=bool)
         drawn[random.permutation(occurring)[: max(1, round(settings.column_share * len(occurring)))]] = True
-        if settings.learning_rate is None:
+        if settings.is_forest:
             weights, wanted = random.poisson(counts).astype(float), targets
         else:
             sampled = settings.row_share >= 1 or random.random(len(counts), dtype=np.float32) < settings.row_share
@@ -106,9 +117,8 @@ def _grow_tree(layout, factors, allowed, slots, weights, targets, settings) -> t
         node_of = 2 * node_of + pick(turns, node_of * width + tested_slot)
         if depth < settings.max_depth:
             # Only the smaller child's cells are added up; its sibling has the rest of the parent's.
-            smaller, is_smaller = (
-                2 * nodes + totals.real.reshape(-1, 2).argmin(axis=1), np.zeros(len(totals), dtype=bool)
-            )
+            smaller = 2 * nodes + totals.real.reshape(-1, 2).argmin(axis=1)
+            is_smaller = np.zeros(len(totals), dtype=bool)
             is_smaller[smaller] = True
             members = np.flatnonzero(pick(is_smaller, node_of) & sampled)
             part = sent_right(members, pick(node_of, members) >> 1, len(nodes))
@@ -128,11 +138,14 @@ def goes_right(layout: Layout, test: np.ndarray, slot: np.ndarray) -> np.ndarray
     return np.where(test < layout.binned, slot > test, slot == test)
 
 
-def node_table(levels: list) -> dict[str, np.ndarray]:
-    """The reachable nodes of a grown tree, numbered from 1 so that node k has the children 2k and 2k + 1."""
-    totals, slots = (np.concatenate(part) for part in zip(*levels))
-    node = np.arange(1, len(slots) + 1)
-    left, right = (np.where(slots < 0, -1, 2 * node + side) for side in (0, 1))
-    columns = (node, left, right, slots, totals.imag / np.maximum(totals.real, 1), totals.real)
-    reachable = (node == 1) | (slots[node // 2 - 1] >= 0)
-    return {name: column[reachable] for name, column in zip(NODE_COLUMNS, columns)}
+def node_table(grown: dict[int, list]) -> dict[str, np.ndarray]:
+    """The reachable nodes of trees given by number. Nodes count from 1, and node k has the children 2k and 2k + 1."""
+    tables = []
+    for number, levels in grown.items():
+        totals, slots = (np.concatenate(part) for part in zip(*levels))
+        node, value = np.arange(1, len(slots) + 1), totals.imag / np.maximum(totals.real, 1)
+        left, right = (np.where(slots < 0, -1, 2 * node + side) for side in (0, 1))
+        reachable = (node == 1) | (slots[node // 2 - 1] >= 0)
+        columns = (np.full_like(node, number), node, left, right, slots, value, totals.real)
+        tables.append([column[reachable] for column in columns])
+    return {name: np.concatenate(pieces) for name, pieces in zip(NODE_COLUMNS, zip(*tables))}

@@ -1,6 +1,6 @@
 """The seven-stand rolling mill: its columns, its operating limits and its standard model specs."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 
 from coilyard.spec import CATEGORICAL, Factor, ModelSpec
@@ -54,6 +54,7 @@ def rolling_spec(target: str, thicknesses: list[str]) -> ModelSpec:
 
 STAND_SPECS = [rolling_spec(stand.power, [stand.entry, stand.exit]) for stand in STANDS]
 FIRST_STAND, SECOND_STAND = STAND_SPECS[:2]
+FIRST_STAND_WITH_CREW = replace(FIRST_STAND, factors=(*FIRST_STAND.factors, Factor("crew", CATEGORICAL)))
 TOTAL_POWER = rolling_spec("pftot", THICKNESSES)
 POWER_SPECS = [*STAND_SPECS, TOTAL_POWER]
 SPECIFIC_ENERGY = rolling_spec("specific_energy", ["esort_7"])

@@ -20,7 +20,9 @@ TUNING_SHARE = 0.2
 
 TRAIN, TUNING, VALIDATION = "train", "tuning", "validation"
 
-_MISSING, _OUTLIER = 1, 2
+_SOUND, _MISSING, _OUTLIER = range(3)
+_CHECKS = "array<struct<first: int, faults: array<int>>>"
+_LABELS = "array<struct<spec_name: string, column_name: string>>"
 
 
 def conform(frame: DataFrame, spec: ModelSpec, keep: Sequence[str] = ("ts",)) -> DataFrame:
@@ -69,31 +71,39 @@ def clean(frame: DataFrame, spec: ModelSpec, bound_target: bool = False) -> Data
 
 
 def cleaning_counts(frame: DataFrame, specs: Sequence[ModelSpec], by: Sequence[str] = ()) -> DataFrame:
-    """Rows before and after cleaning, and each column's missing values and outliers, for all specs in one scan."""
+    """Rows before and after cleaning, and each column's missing values and outliers, for all specs in one scan.
+
+    Without ``by``, a spec is listed even if its period has no rows.
+    """
     checks, labels = [], []
     for spec in specs:
         factors = {factor.name: factor for factor in (spec.target, *spec.factors)}.values()
-        faults = (F.when(is_allowed(it), 0).when(is_present(it), _OUTLIER).otherwise(_MISSING) for it in factors)
-        checks.append(F.when(in_period(spec), record(first=len(labels), faults=F.array(*faults))))
+        checks.append(F.when(in_period(spec), record(first=len(labels), faults=F.array(*map(_fault, factors)))))
         labels += [(spec.name, factor.name) for factor in factors]
-    per_spec = F.array_compact(F.array(*checks).cast("array<struct<first: int, faults: array<int>>>"))
-    checked = frame.select(*by, F.inline(per_spec))
-    kept = f"faults[0] != {_MISSING} AND coalesce(array_max(slice(faults, 2, size(faults))), 0) = 0 AS kept"
-    findings = checked.selectExpr("*", kept).select(*by, "first", "kept", F.posexplode("faults").alias("at", "fault"))
-    findings = findings.selectExpr(*by, "first + at AS label_no", "kept", "fault")
+
+    # The target comes first. It must be present, but unlike the factors it may be an outlier.
+    kept = f"faults[0] != {_MISSING} AND coalesce(array_max(slice(faults, 2, size(faults))), {_SOUND}) = {_SOUND}"
+    findings = (
+        frame.select(*by, F.inline(F.array_compact(F.array(*checks).cast(_CHECKS))))
+        .withColumn("kept", F.expr(kept))
+        .select(*by, "first", "kept", F.posexplode("faults").alias("at", "fault"))
+        .selectExpr(*by, "first + at AS label_no", "kept", "fault")
+    )
     if not by:
-        unseen = [(label_no, None, None) for label_no in range(len(labels))]
-        findings = findings.union(small_frame(frame.sparkSession, unseen, "label_no int, kept boolean, fault int"))
+        blanks = [(label_no, None, None) for label_no in range(len(labels))]
+        findings = findings.union(small_frame(frame.sparkSession, blanks, "label_no int, kept boolean, fault int"))
     counts = findings.groupBy(*by, "label_no").agg(
         F.count("fault").alias("rows_before"),
         F.count_if("kept").alias("rows_after"),
         F.count_if(F.col("fault") == _MISSING).alias("missing"),
         F.count_if(F.col("fault") == _OUTLIER).alias("outliers"),
     )
-    label = literal(
-        labels, DataType.fromDDL("array<struct<spec_name: string, column_name: string>>")
-    )[F.col("label_no")]
-    return counts.withColumn("label", label).select(*by, "label.*", *counts.columns[-4:])
+    label = literal(labels, DataType.fromDDL(_LABELS))[F.col("label_no")]
+    return counts.withColumn("label", label).select(*by, "label.*", "rows_before", "rows_after", "missing", "outliers")
+
+
+def _fault(factor: Factor) -> Column:
+    return F.when(is_allowed(factor), _SOUND).when(is_present(factor), _OUTLIER).otherwise(_MISSING)
 
 
 def split_label(key: str, seed: int = SPLIT_SEED, holdout: bool = True) -> Column:

@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 
 from coilyard.functions.numeric import finite
 from coilyard.functions.records import record
+from coilyard.operators.partitioning import share
 from coilyard.sources.specs import collect_definitions
 
-MAX_MODEL_BYTES = 512 * 2**20
-
 # ONNX input types and the Spark types that feed them.
 INPUT_TYPES = {
     "tensor(float)": "float", "tensor(double)": "double", "tensor(int64)": "long", "tensor(string)": "string"
@@ -31,10 +30,8 @@ class ExternalModel:
 
     @classmethod
     def of(cls, spark: SparkSession, content: bytes) -> "ExternalModel":
-        if len(content) > MAX_MODEL_BYTES:
-            raise ValueError(f"a model of more than {MAX_MODEL_BYTES} bytes cannot be sent to every task")
         inputs = {tensor.name: INPUT_TYPES[tensor.type] for tensor in _open(bytes(content)).get_inputs()}
-        return cls(spark.sparkContext.broadcast(bytes(content)), inputs)
+        return cls(share(spark, bytes(content)), inputs)
 
     @property
     def numerics(self) -> list[str]:

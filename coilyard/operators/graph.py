@@ -58,9 +58,8 @@ class TiledGraph:
 
 def _components(graph: TiledGraph) -> DataFrame:
     label = per_case(graphs.pieces, f"array<struct<node: {graph.node_type}, component: {graph.node_type}>>")
-    pieces = (
-        graph.tiles().select("tile", label("edges.a", "edges.b").alias("pieces")).select(F.inline("pieces"), "tile")
-    )
+    labelled = graph.tiles().select("tile", label("edges.a", "edges.b").alias("pieces"))
+    pieces = labelled.select(F.inline("pieces"), "tile")
     if not graph.has_gates:
         return pieces
     pieces = checkpoint(pieces)

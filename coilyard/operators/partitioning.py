@@ -1,7 +1,9 @@
 """Joins, ranks and pairings that hold up when one key owns a large share of the rows."""
 
+import pickle
 from collections.abc import Sequence
 
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
@@ -9,15 +11,18 @@ from pyspark.sql.types import AtomicType
 from coilyard.functions.records import literal
 from coilyard.workspace import checkpoint, is_single_machine
 
+# The largest lookup table, measured as JSON, and the largest model that are sent to all tasks.
 MAX_BROADCAST_BYTES = 32 * 2**20
+MAX_MODEL_BYTES = 512 * 2**20
+
+# The most rows of one group that one task joins, ranks or pairs.
 JOIN_BLOCK_ROWS = 200_000
-STREAM_SALTS = 32
+MAX_WINDOW_ROWS = 500_000
+PAIR_BLOCK_ROWS = 500
 
 # A group that is not among this many largest holds too small a share of the rows to hold up a join.
 MAX_HOT_GROUPS = 50_000
-
-MAX_WINDOW_ROWS = 500_000
-PAIR_BLOCK_ROWS = 500
+STREAM_SALTS = 32
 
 
 def task_count(spark: SparkSession) -> int:
@@ -36,9 +41,16 @@ def spread(frame: DataFrame, *keys: str, waves: int = 1) -> DataFrame:
 
 def widen(table: DataFrame) -> DataFrame:
     """A table just read, spread if its files make fewer tasks than there are cores. A large one is left as it lies."""
-    return (
-        table if table.rdd.getNumPartitions() >= table.sparkSession.sparkContext.defaultParallelism else spread(table)
-    )
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table if table.rdd.getNumPartitions() >= cores else spread(table)
+
+
+def share(spark: SparkSession, model: object) -> Broadcast:
+    """Send a model, or something else whose size follows settings and not data, to all tasks after measuring it."""
+    size = len(pickle.dumps(model, pickle.HIGHEST_PROTOCOL))
+    if size > MAX_MODEL_BYTES:
+        raise ValueError(f"{size} bytes are too many to send to every task")
+    return spark.sparkContext.broadcast(model)
 
 
 def attach(rows: DataFrame, lookup: DataFrame, by: Sequence[str] = (), how: str = "inner") -> DataFrame:

@@ -160,9 +160,8 @@ def _labels(searches: pa.Table, tile: pa.Table, sweep: _Sweep) -> Iterator[tuple
     for search in searches.to_pylist():
         offered = sorted(tuple(seed.values()) for seed in search["seeds"])
         seeds = {node: ((hops, distance), path) for hops, distance, path, node in reversed(offered)}
-        limit, budget = (
-            (tuple(search["limit"].values()), math.inf) if search["limit"] else (graphs.UNREACHED, sweep.budget)
-        )
+        limit = tuple(search["limit"].values()) if search["limit"] else graphs.UNREACHED
+        budget = math.inf if search["limit"] else sweep.budget
         targets, missing, arrivals = set(search["targets"] or []), search["n_targets"], {}
         costs = {node: cost for node, (cost, _) in seeds.items()}
         for visited, (node, cost) in enumerate(graphs.sweep(ways, costs, sweep.hop_cost, limit, arrivals)):

@@ -50,9 +50,8 @@ def nearest_nodes(points: DataFrame, nodes: DataFrame, key: str, by: Sequence[st
         boxes = within_reach(visits.withColumn("reach", once(F.least("reach", reach))))
         if depth:
             boxes = boxes.withColumn("reach", F.min("reach").over(Window.partitionBy(key))).where("square <= reach")
-        visits = boxes.selectExpr(key, *by, "x", "y", "reach", "it.slot AS page").join(
-            level.hint("merge"), [*by, "page"]
-        )
+        descending = boxes.selectExpr(key, *by, "x", "y", "reach", "it.slot AS page")
+        visits = descending.join(level.hint("merge"), [*by, "page"])
     found = within_reach(visits).groupBy(key).agg(F.min(F.struct("square", "it.x0", "it.y0")).alias("_node"))
     return points.join(found.hint("merge"), key, "left").selectExpr(
         *points.columns, "_node.x0 AS node_x", "_node.y0 AS node_y", "sqrt(_node.square) AS distance"

@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coilyard import spec as model_types
+from coilyard.functions.numeric import r_squared
 from coilyard.operators import power_law, tuning
 from coilyard.operators.cleaning import VALIDATION, clean, conform, split_label
 from coilyard.operators.linear import Design, LinearModel, fit_linear
 from coilyard.operators.power_law import PowerLaw
+from coilyard.operators.tree_cells import Cells, fit_grid, reduce_to_cells
 from coilyard.operators.tree_model import TreeModel
-from coilyard.operators.tree_training import Cells, fit_grid, reduce_to_cells
 from coilyard.spec import NUMERIC, ModelSpec
 
 Model = LinearModel | PowerLaw | TreeModel
@@ -75,6 +76,13 @@ def train(rows: DataFrame, spec: ModelSpec, n_trials: int | None = None) -> Mode
     return TRAINERS[spec.model_type](learning_rows(rows), spec, n_trials)
 
 
+def r_squared_scores(model: Model, rows: DataFrame, spec: ModelSpec) -> tuple[float | None, float | None]:
+    """R-squared on the modelling rows that were learned from and on the validation rows; None without such rows."""
+    sides = model.predict(rows).groupBy(F.col("split") == VALIDATION)
+    by_side = dict(sides.agg(r_squared(F.col(spec.target.name), F.col("prediction"))).collect())
+    return by_side.get(False), by_side.get(True)
+
+
 def load_model(spark: SparkSession, path: str) -> Model:
     """Read a stored model of any built-in type."""
     columns = spark.read.parquet(path).columns

@@ -1,0 +1,160 @@
+"""Reducing training rows to what a tree can see of them.
+
+A tree sees only which cell of the binned factors a row lies in, so a count and a mean per cell say all there is to
+say about the rows. With few factors that table stays small, however many rows there are.
+"""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import cached_property
+
+import numpy as np
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+
+from coilyard.functions.numeric import bin_of
+from coilyard.functions.records import record, stack
+from coilyard.operators.cleaning import TRAIN, TUNING
+from coilyard.operators.partitioning import share
+from coilyard.operators.tree_model import BINS, Grid
+from coilyard.workspace import checkpoint
+
+# The most slots (cells times factors) that are sent to tasks whole: about 100 MB with their counts and means.
+MAX_TASK_SLOTS = 10_000_000
+
+# Bin edges are chosen among this many equal steps of a numeric's range, whose counts are exact and so repeatable.
+FINE_BINS = 4096
+COARSEST_BINS = 4
+MAX_LEVELS = 2000
+
+PARTS = (TRAIN, TUNING)
+
+
+@dataclass(frozen=True)
+class Cells:
+    """A ``table`` with each occupied cell's slots and, for each of ``PARTS``, three figures on its rows.
+
+    These are their count ``n_<part>``, their ``mean_<part>`` target, and their ``spread_<part>``: the squared error
+    about that mean.
+    """
+
+    target: str
+    grid: Grid
+    table: DataFrame
+    totals: Row
+
+    @property
+    def spark(self) -> SparkSession:
+        return self.table.sparkSession
+
+    @property
+    def slots(self) -> list[str]:
+        return self.table.columns[: len(self.grid.factors)]
+
+    @property
+    def n_slots(self) -> int:
+        return self.totals.n_cells * len(self.slots)
+
+    @property
+    def fits_in_task(self) -> bool:
+        return self.n_slots <= MAX_TASK_SLOTS
+
+    def count(self, parts: Sequence[str]) -> int:
+        return sum(self.totals[f"n_{part}"] for part in parts)
+
+    def mean(self, parts: Sequence[str]) -> float:
+        return float(np.float32(sum(self.totals[f"sum_{part}"] for part in parts) / max(self.count(parts), 1)))
+
+    def rmse(self, part: str, error_of_means: float) -> float | None:
+        """The error of a part's rows, from the count-weighted squared error of their cells' means."""
+        count = self.count([part])
+        return float(np.sqrt((error_of_means + self.totals[f"spread_{part}"]) / count)) if count else None
+
+    @cached_property
+    def shared(self) -> Broadcast:
+        """The slots, and each part's counts and means, as arrays in a fixed order."""
+        if not self.fits_in_task:
+            raise ValueError(f"{self.totals.n_cells} cells are too many to send to every task")
+        table = self.table.toArrow().sort_by([(name, "ascending") for name in self.slots])
+        parts = {part: (table[f"n_{part}"].to_numpy(), table[f"mean_{part}"].to_numpy()) for part in PARTS}
+        return share(self.spark, (np.array([table[name].to_numpy() for name in self.slots], dtype=np.int32), parts))
+
+
+def fit_grid(rows: DataFrame, numerics: Sequence[str], categories: Sequence[str]) -> Grid | None:
+    """Equal-count bins and known levels of rows without missing values; None without rows or factors."""
+    n_rows, *ranges = rows.agg(F.count("*"), *(F.array(F.min(name), F.max(name)) for name in numerics)).first()
+    if not n_rows or not (numerics or categories):
+        return None
+    entries = [record(factor=name, step=0, level=F.col(name), value=0.0) for name in categories]
+    for name, (low, high) in zip(numerics, ranges):
+        step = bin_of(F.col(name), F.lit(low), F.lit(high), FINE_BINS)
+        entries.append(record(factor=name, step=step, level="", value=F.col(name).cast("double")))
+    counted = rows.select(stack(entries)).groupBy("factor", "step", "level").agg(
+        F.count("*").alias("n"), F.min("value").alias("first")
+    )
+    steps = sorted(counted.take(FINE_BINS * len(numerics) + MAX_LEVELS + 1))
+    levels = {name: [step.level for step in steps if step.factor == name] for name in categories}
+    if sum(map(len, levels.values())) > MAX_LEVELS:
+        raise ValueError(f"a tree model takes at most {MAX_LEVELS} levels")
+    return Grid({name: _cuts([step for step in steps if step.factor == name]) for name in numerics}, levels)
+
+
+def _cuts(steps: list[Row]) -> list[float]:
+    counts, firsts = np.array([step.n for step in steps]), np.array([step.first for step in steps])
+    if len(steps) <= BINS:
+        return firsts[1:].tolist()
+    bins = (BINS * (counts.cumsum() - counts / 2) / counts.sum()).astype(int)
+    return firsts[1:][np.diff(bins) > 0].tolist()
+
+
+def reduce_to_cells(rows: DataFrame, target: str, grid: Grid) -> Cells:
+    """Aggregate rows on the grid. A ``split`` column assigns them to ``PARTS``; without one, all are for training."""
+    rows = rows if "split" in rows.columns else rows.withColumn("split", F.lit(TRAIN))
+
+    def figures(part: str) -> tuple[Column, Column, Column]:
+        value = F.when(F.col("split") == part, F.col(target))
+        return F.count(value), F.avg(value), F.count(value) * F.var_pop(value)
+
+    return _aggregate(rows.select(*grid.slot_columns(), "split", target), target, grid, figures)
+
+
+def coarsen(cells: Cells, max_slots: int) -> Cells:
+    """The same rows on a grid whose bins are merged in pairs until the table has at most ``max_slots``.
+
+    It stops at ``COARSEST_BINS`` per numeric, whatever the size then is.
+    """
+
+    def figures(part: str) -> tuple[Column, Column, Column]:
+        n, mean = F.col(f"n_{part}"), F.col(f"mean_{part}").cast("double")
+        pooled = F.try_divide(F.sum(n * mean), F.sum(n))
+        between = F.greatest(F.sum(n * mean * mean) - F.sum(n) * pooled * pooled, F.lit(0.0))
+        return F.sum(n), pooled, F.sum(f"spread_{part}") + between
+
+    bins = BINS
+    while cells.n_slots > max_slots and bins > COARSEST_BINS:
+        bins //= 2
+        # A merged bin takes its highest slot, whose test has the same meaning on the fine grid.
+        merged = {
+            slot: F.col(slot).bitwiseOR((1 << (len(cuts) // bins).bit_length()) - 1)
+            for slot, cuts in zip(cells.slots, cells.grid.cuts.values())
+        }
+        cells = _aggregate(cells.table.withColumns(merged), cells.target, cells.grid, figures)
+    return cells
+
+
+def _aggregate(placed: DataFrame, target: str, grid: Grid, figures: Callable[[str], tuple]) -> Cells:
+    """Group by the leading slot columns. ``figures`` gives the aggregates for a part's count, mean and spread."""
+    per_cell, overall = [], [F.count("*").alias("n_cells")]
+    for part in PARTS:
+        n, mean, spread = figures(part)
+        # Single precision hides the order in which partial sums happened to be merged, so reruns grow the same trees.
+        settled = F.coalesce(mean, F.lit(0.0)).cast("float")
+        per_cell += [n.alias(f"n_{part}"), settled.alias(f"mean_{part}"), spread.alias(f"spread_{part}")]
+        overall += [
+            F.expr(f"sum(n_{part}) AS n_{part}"),
+            F.expr(f"sum(n_{part} * double(mean_{part})) AS sum_{part}"),
+            F.expr(f"float(coalesce(sum(spread_{part}), 0)) AS spread_{part}"),
+        ]
+    table = checkpoint(placed.groupBy(*placed.columns[: len(grid.factors)]).agg(*per_cell))
+    return Cells(target, grid, table, table.agg(*overall).first())

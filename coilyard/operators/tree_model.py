@@ -16,11 +16,14 @@ from coilyard.functions.numeric import add_up, all_of, is_finite
 from coilyard.functions.records import once
 from coilyard.kernels import leaves
 from coilyard.kernels.trees import NODE_COLUMNS, Layout, Settings
-from coilyard.operators.partitioning import attach, spread
+from coilyard.operators.partitioning import attach, share, spread
+from coilyard.sources.tables import replacing_writer
 
 # Numerics are cut into at most this many bins of about equal row counts; trees split between bins.
 BINS = 32
 
+NODE_SCHEMA = "tree long, node long, left long, right long, slot long, value double, n_rows double"
+
 
 @dataclass(frozen=True)
 class Grid:
@@ -102,7 +105,7 @@ class TreeModel:
         }
         headers = pa.concat_arrays([pa.array([json.dumps(header)]), pa.nulls(len(tests) - 1, pa.string())])
         table = pa.table(self.nodes | dict(zip(tests.column_names, tests.columns)) | {"header": headers})
-        self.spark.createDataFrame(table).coalesce(1).write.mode("overwrite").parquet(path)
+        replacing_writer(self.spark.createDataFrame(table).coalesce(1), path).parquet(path)
         stored = self.load(self.spark, path)
         same_nodes = all(np.array_equal(stored.nodes[name], column) for name, column in self.nodes.items())
         if not same_nodes or (stored.grid, stored.base) != (self.grid, self.base):
@@ -111,8 +114,7 @@ class TreeModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "TreeModel":
-        schema = "tree long, node long, left long, right long, slot long, value double, n_rows double, header string"
-        table = spark.read.schema(schema).parquet(path).toArrow()
+        table = spark.read.schema(f"{NODE_SCHEMA}, header string").parquet(path).toArrow()
         header = json.loads(table["header"].drop_null()[0].as_py())
         grid, settings = Grid(**header["grid"]), Settings(**header["settings"])
         return cls(spark, header["target"], grid, settings, header["base"], node_arrays(table))
@@ -124,11 +126,10 @@ class TreeModel:
 
     def prediction(self) -> Column:
         """The model's output; null where a factor is missing."""
-        grid, base, shared = self.grid, self.base, self._masks
+        grid, base, shared = self.grid, self.base, self.shared_masks
 
         def score(*columns: pa.Array) -> pa.Array:
-            outputs = leaves.word_outputs(*shared.value, grid.slots(columns))
-            return pa.array(base + np.concatenate([chunk.sum(axis=1) for chunk in outputs]))
+            return pa.array(base + leaves.outputs(shared.value, grid.slots(columns)))
 
         complete = all_of([*map(is_finite, grid.cuts), *map(F.isnotnull, grid.levels)])
         return F.when(complete, F.arrow_udf(score, "double")(*grid.factors))
@@ -142,14 +143,14 @@ class TreeModel:
         Rows in the same cell of the grid have the same values, so each occupied cell is explained only once.
         """
         expected, tables = leaves.shapley_tables(self.grid.layout, self.nodes)
-        shared, terms = self.spark.sparkContext.broadcast(tables), self.grid.terms
-        named, masks = [at for at, term in enumerate(terms) if term], self._masks
+        shared, terms = share(self.spark, tables), self.grid.terms
+        named, masks = [at for at, term in enumerate(terms) if term], self.shared_masks
 
         def explain_cells(*columns: pa.Array) -> pa.Array:
             slots = np.array(columns, dtype=np.intp)
             values = leaves.shapley_values(len(terms), shared.value, slots)[:, named]
             lists = pa.ListArray.from_arrays(np.arange(len(values) + 1) * len(named), values.ravel())
-            outputs = np.concatenate([chunk.sum(axis=1) for chunk in leaves.word_outputs(*masks.value, slots)])
+            outputs = leaves.outputs(masks.value, slots)
             return pa.StructArray.from_arrays([pa.array(outputs), lists], ["output", "values"])
 
         placed = frame.select("*", *self.grid.slot_columns())
@@ -172,10 +173,10 @@ class TreeModel:
         }
 
     @cached_property
-    def _masks(self) -> Broadcast:
-        return self.spark.sparkContext.broadcast(leaves.leaf_masks(self.grid.layout, self.nodes)[:2])
+    def shared_masks(self) -> Broadcast:
+        return share(self.spark, leaves.leaf_masks(self.grid.layout, self.nodes))
 
 
 def node_arrays(table: pa.Table) -> dict[str, np.ndarray]:
     ordered = table.sort_by([("tree", "ascending"), ("node", "ascending")])
-    return {name: ordered[name].to_numpy() for name in ("tree", *NODE_COLUMNS)}
+    return {name: ordered[name].to_numpy() for name in NODE_COLUMNS}

@@ -1,152 +1,32 @@
-"""Training forests and boosted trees on all rows of a table.
+"""Training forests and boosted trees on the cells of a table.
 
-A tree sees only which cell of the binned factors a row lies in, so Spark first reduces the rows to counts and
-means per cell. With few factors, that table stays small however many rows there are, and every fit is one task:
-hundreds of trials then run side by side. When the table is too large for that, each fit is an MLlib job.
+While the cells are few enough to broadcast, a fit is a task and hundreds of trials run side by side. Beyond that,
+each fit is an MLlib job over the distributed cells. Both give the same kind of model.
 """
 
 import math
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from functools import cached_property
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coilyard.functions.numeric import bin_of
-from coilyard.functions.records import record, stack
+from coilyard.functions.numeric import add_up
 from coilyard.kernels import leaves, trees
 from coilyard.kernels.trees import Settings
 from coilyard.operators.cleaning import TRAIN, TUNING
-from coilyard.operators.tree_model import BINS, Grid, TreeModel, node_arrays
-from coilyard.workspace import checkpoint, job_folder, run_together
-
-# The most slots (cells times factors) that are sent to tasks whole: about 100 MB with their counts and means.
-MAX_TASK_SLOTS = 10_000_000
-COARSEST_BINS = 4
-
-# Bin edges are chosen among this many equal steps of a numeric's range, whose counts are exact and so repeatable.
-FINE_BINS = 4096
-MAX_LEVELS = 2000
-
-PARTS = (TRAIN, TUNING)
-_NODES = "tree long, node long, left long, right long, slot long, value double, n_rows double"
-_CURVES = "fit_no long, rmse_train array<double>, rmse_test array<double>"
-
-
-@dataclass(frozen=True)
-class Cells:
-    """Training rows reduced to a count and a mean target per occupied cell of the grid, for each of ``PARTS``."""
-
-    target: str
-    grid: Grid
-    table: DataFrame
-    totals: Row
-
-    @property
-    def slots(self) -> list[str]:
-        return self.table.columns[: len(self.grid.factors)]
-
-    @property
-    def n_slots(self) -> int:
-        return self.totals.n_cells * len(self.slots)
-
-    @property
-    def fits_in_task(self) -> bool:
-        return self.n_slots <= MAX_TASK_SLOTS
-
-    def count(self, parts: Sequence[str]) -> int:
-        return sum(self.totals[f"n_{part}"] for part in parts)
-
-    def mean(self, parts: Sequence[str]) -> float:
-        return float(np.float32(sum(self.totals[f"sum_{part}"] for part in parts) / max(self.count(parts), 1)))
-
-    @cached_property
-    def shared(self) -> Broadcast:
-        """The table as arrays in a fixed order; only for a table that ``fits_in_task``."""
-        table = self.table.toArrow().sort_by([(name, "ascending") for name in self.slots])
-        parts = {part: (table[f"n_{part}"].to_numpy(), table[f"mean_{part}"].to_numpy()) for part in PARTS}
-        slots = np.array([table[name].to_numpy() for name in self.slots], dtype=np.int32)
-        return self.table.sparkSession.sparkContext.broadcast((slots, parts))
-
-
-def fit_grid(rows: DataFrame, numerics: Sequence[str], categories: Sequence[str]) -> Grid | None:
-    """Equal-count bins and known levels of rows without missing values; None without rows or factors."""
-    ranges = rows.agg(F.count("*"), *(F.array(F.min(name), F.max(name)) for name in numerics)).first()
-    if not ranges[0] or not (numerics or categories):
-        return None
-    nothing = {"step": 0, "level": "", "value": 0.0}
-    entries = [record(factor=name, **nothing | {"level": F.col(name)}) for name in categories]
-    for name, (low, high) in zip(numerics, ranges[1:]):
-        step = bin_of(F.col(name), F.lit(low), F.lit(high), FINE_BINS)
-        entries.append(record(factor=name, **nothing | {"step": step, "value": F.col(name).cast("double")}))
-    counted = rows.select(stack(entries)).groupBy("factor", "step", "level").agg(F.count("*"), F.min("value"))
-    steps = sorted(counted.take(FINE_BINS * len(numerics) + MAX_LEVELS + 1))
-    levels = {name: [step.level for step in steps if step.factor == name] for name in categories}
-    if sum(map(len, levels.values())) > MAX_LEVELS:
-        raise ValueError(f"a tree model takes at most {MAX_LEVELS} levels")
-    return Grid({name: _cuts([step[3:] for step in steps if step.factor == name]) for name in numerics}, levels)
-
-
-def _cuts(steps: list[tuple[int, float]]) -> list[float]:
-    counts, firsts = np.transpose(steps)
-    if len(steps) <= BINS:
-        return firsts[1:].tolist()
-    bins = (BINS * (counts.cumsum() - counts / 2) / counts.sum()).astype(int)
-    return firsts[1:][np.diff(bins) > 0].tolist()
-
-
-def reduce_to_cells(rows: DataFrame, target: str, grid: Grid) -> Cells:
-    """Aggregate rows on the grid. A ``split`` column assigns them to ``PARTS``; without one, all are for training."""
-    rows = rows if "split" in rows.columns else rows.withColumn("split", F.lit(TRAIN))
-    targets = (F.when(F.col("split") == part, F.col(target)).alias(part) for part in PARTS)
-    placed = rows.select(*grid.slot_columns(), *targets)
-    per_cell = {"n": "count({0})", "mean": "avg({0})", "spread": "count({0}) * var_pop({0})"}
-    return _aggregate_cells(placed, target, grid, per_cell)
-
-
-def coarsen(cells: Cells, max_slots: int) -> Cells:
-    """The same rows on a grid whose bins are merged in pairs until the table has at most ``max_slots``.
-
-    It stops at ``COARSEST_BINS`` per numeric, whatever the size then is.
-    """
-    mean = "try_divide(sum(n_{0} * double(mean_{0})), sum(n_{0}))"
-    spread = f"greatest(sum(spread_{{0}} + n_{{0}} * pow(mean_{{0}}, 2)) - sum(n_{{0}}) * pow({mean}, 2), 0)"
-    merged, numerics = 1, cells.slots[: len(cells.grid.cuts)]
-    while cells.n_slots > max_slots and BINS // merged > COARSEST_BINS:
-        merged *= 2
-        # A merged bin takes its highest slot, whose test has the same meaning on the fine grid.
-        widened = cells.table.withColumns({name: F.col(name).bitwiseOR(merged - 1) for name in numerics})
-        cells = _aggregate_cells(widened, cells.target, cells.grid, {"n": "sum(n_{0})", "mean": mean, "spread": spread})
-    return cells
-
-
-def _aggregate_cells(placed: DataFrame, target: str, grid: Grid, per_cell: dict[str, str]) -> Cells:
-    """Cells from SQL for a part's count ``n``, its ``mean`` and its ``spread``, the squared error about that mean."""
-
-    def for_parts(aggregates: dict[str, str]) -> list[Column]:
-        return [F.expr(sql.format(part)).alias(f"{name}_{part}") for part in PARTS for name, sql in aggregates.items()]
-
-    # Single precision hides the order in which partial sums happened to be merged, so reruns grow the same trees.
-    settled = per_cell | {"mean": f"float(coalesce({per_cell['mean']}, 0))"}
-    table = checkpoint(placed.groupBy(*placed.columns[: len(grid.factors)]).agg(*for_parts(settled)))
-    overall = {
-        "n": "sum(n_{0})", "sum": "sum(n_{0} * double(mean_{0}))", "spread": "float(coalesce(sum(spread_{0}), 0))"
-    }
-    return Cells(target, grid, table, table.agg(F.count("*").alias("n_cells"), *for_parts(overall)).first())
+from coilyard.operators.tree_cells import PARTS, Cells, fit_grid, reduce_to_cells
+from coilyard.operators.tree_model import BINS, NODE_SCHEMA, TreeModel, node_arrays
+from coilyard.workspace import job_folder, run_together
 
+# The trees of a forest do not depend on each other, so tasks grow them in runs of this many.
+FOREST_TREES_PER_TASK = 20
 
-def fit_ensemble(cells: Cells, settings: Settings, parts: Sequence[str] = PARTS) -> TreeModel:
-    """Grow one model on the rows of the given parts."""
-    nodes = node_arrays((_grow_in_task if cells.fits_in_task else _grow_with_mllib)(cells, settings, parts))
-    if settings.learning_rate is None:
-        nodes["value"] = nodes["value"] / settings.n_trees
-    return TreeModel(cells.table.sparkSession, cells.target, cells.grid, settings, cells.mean(parts), nodes)
+# The errors on the training and the tuning part after each tree.
+Curve = list[tuple[float | None, float | None]]
 
 
 def fit_trees(
@@ -157,119 +37,132 @@ def fit_trees(
     return grid and fit_ensemble(reduce_to_cells(rows, target, grid), settings)
 
 
-def learning_curves(cells: Cells, fits: Sequence[Settings], patience: int | None = None) -> list[Sequence[list]]:
+def fit_ensemble(cells: Cells, settings: Settings, parts: Sequence[str] = PARTS) -> TreeModel:
+    """Grow one model on the rows of the given parts."""
+    grow = _grow_in_tasks if cells.fits_in_task else _grow_with_mllib
+    nodes = node_arrays(grow(cells, settings, parts).toArrow())
+    if settings.is_forest:
+        nodes["value"] = nodes["value"] / settings.n_trees
+    return TreeModel(cells.spark, cells.target, cells.grid, settings, cells.mean(parts), nodes)
+
+
+def learning_curves(cells: Cells, fits: Sequence[Settings], patience: int | None = None) -> list[Curve]:
     """For each fit, the RMSE on both parts after every tree grown on the training part.
 
     With ``patience``, a curve ends after that many trees without a new low on the tuning part.
     """
-    spark, layout, base, totals = (
-        cells.table.sparkSession, cells.grid.layout, cells.mean([TRAIN]), cells.totals.asDict()
-    )
-    if not cells.fits_in_task:
-        return run_together(spark, lambda fit: _curve(_distributed_errors(cells, fit), totals, patience), fits)
-    shared = cells.shared
+    if cells.fits_in_task:
+        curves = _errors_in_tasks(cells, fits, patience)
+    else:
+        curves = run_together(cells.spark, lambda fit: _until_stale(_distributed_errors(cells, fit), patience), fits)
+    return [[tuple(map(cells.rmse, PARTS, errors)) for errors in curve] for curve in curves]
 
-    def errors(settings: Settings) -> Iterator[list[float]]:
-        slots, parts = shared.value
-        centred = [(counts.astype(float), means.astype(float) - base) for counts, means in parts.values()]
-        for grown, (_, total) in enumerate(trees.grow_ensemble(layout, slots, *centred[0], settings), 1):
-            output = total if settings.learning_rate else total / grown
-            yield [counts @ np.square(means - output) for counts, means in centred]
 
-    def run_fits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for fit_no in (number for batch in batches for number in batch["id"].to_pylist()):
-            curves = (
-                pa.array([curve], pa.list_(pa.float64())) for curve in _curve(errors(fits[fit_no]), totals, patience)
-            )
-            yield pa.record_batch([[fit_no], *curves], ["fit_no", "rmse_train", "rmse_test"])
+def _until_stale(errors: Iterable[Sequence[float]], patience: int | None) -> Curve:
+    curve, best = [], 0
+    for at, (on_train, on_tuning) in enumerate(errors):
+        curve.append((on_train, on_tuning))
+        best = at if on_tuning < curve[best][1] else best
+        if patience and at - best >= patience:
+            break
+    return curve
 
-    one_task_each = spark.range(len(fits), numPartitions=len(fits))
-    return [row[1:] for row in sorted(one_task_each.mapInArrow(run_fits, _CURVES).collect())]
 
+def _one_task_each(spark: SparkSession, count: int, work: Callable[[int], pa.RecordBatch], schema: str) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from map(work, batch["id"].to_pylist())
 
-def _curve(errors: Iterator[Sequence[float]], totals: dict, patience: int | None) -> list[list[float | None]]:
-    """Squared errors of cell means as errors of rows, which also differ from their own cell's mean."""
-    seen, best = [], 0
-    for at, error in enumerate(errors):
-        seen.append(error)
-        best = at if error[1] < seen[best][1] else best
-        if patience and at - best >= patience:
-            break
-    return [
-        [
-            math.sqrt((error + totals[f"spread_{part}"]) / count) if (count := totals[f"n_{part}"]) else None
-            for error in curve
-        ]
-        for part, curve in zip(PARTS, zip(*seen))
-    ]
+    return spark.range(count, numPartitions=count).mapInArrow(run, schema)
 
 
-def _grow_in_task(cells: Cells, settings: Settings, parts: Sequence[str]) -> pa.Table:
+def _grow_in_tasks(cells: Cells, settings: Settings, parts: Sequence[str]) -> DataFrame:
     shared, layout, base = cells.shared, cells.grid.layout, cells.mean(parts)
+    run_length = FOREST_TREES_PER_TASK if settings.is_forest else settings.n_trees
 
-    def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _ in batches:
-            slots, of_part = shared.value
-            counts, means = np.array([of_part[part] for part in parts], dtype=float).transpose(1, 0, 2)
-            pooled = (counts * means).sum(axis=0) / np.maximum(counts.sum(axis=0), 1)
-            grown = trees.grow_ensemble(layout, slots, counts.sum(axis=0), pooled - base, settings)
-            tables = [trees.node_table(levels) for levels, _ in grown]
-            tree = np.repeat(np.arange(len(tables)), [len(table["node"]) for table in tables])
-            yield pa.record_batch(
-                {"tree": tree} | {name: np.concatenate([it[name] for it in tables]) for name in tables[0]}
-            )
-
-    return cells.table.sparkSession.range(1, numPartitions=1).mapInArrow(grow, _NODES).toArrow()
-
-
-def _grow_with_mllib(cells: Cells, settings: Settings, parts: Sequence[str]) -> pa.Table:
-    """The distributed fit. MLlib has no least node size for a split, so half of it serves as the least leaf size."""
-    spark, layout = cells.table.sparkSession, cells.grid.layout
-    level_slots = range(layout.binned, len(layout.factors))
-    terms = [*cells.slots[: layout.n_numerics], *(f"slot_{layout.factors[slot]} = {slot}" for slot in level_slots)]
-    count, total = (
-        " + ".join(amount.format(part) for part in parts) for amount in ("n_{0}", "n_{0} * double(mean_{0})")
+    def grow(run_no: int) -> pa.RecordBatch:
+        slots, of_part = shared.value
+        counts, means = np.array([of_part[part] for part in parts], dtype=float).transpose(1, 0, 2)
+        pooled = (counts * means).sum(axis=0) / np.maximum(counts.sum(axis=0), 1)
+        numbers = range(settings.n_trees)[run_no * run_length :][:run_length]
+        grown = trees.grow_ensemble(layout, slots, counts.sum(axis=0), pooled - base, settings, numbers)
+        return pa.record_batch(trees.node_table({number: levels for number, (levels, _) in zip(numbers, grown)}))
+
+    return _one_task_each(cells.spark, math.ceil(settings.n_trees / run_length), grow, NODE_SCHEMA)
+
+
+def _errors_in_tasks(cells: Cells, fits: Sequence[Settings], patience: int | None) -> list[Curve]:
+    shared, layout, base = cells.shared, cells.grid.layout, cells.mean([TRAIN])
+
+    def errors(settings: Settings) -> Iterator[list[float]]:
+        slots, of_part = shared.value
+        centred = [(counts.astype(float), means.astype(float) - base) for counts, means in of_part.values()]
+        for grown, (_, total) in enumerate(trees.grow_ensemble(layout, slots, *centred[0], settings), 1):
+            output = total / grown if settings.is_forest else total
+            yield [counts @ np.square(means - output) for counts, means in centred]
+
+    def trace(fit_no: int) -> pa.RecordBatch:
+        return pa.record_batch({"fit_no": [fit_no], "curve": [_until_stale(errors(fits[fit_no]), patience)]})
+
+    traced = _one_task_each(cells.spark, len(fits), trace, "fit_no long, curve array<array<double>>")
+    return traced.toArrow().sort_by("fit_no")["curve"].to_pylist()
+
+
+def _grow_with_mllib(cells: Cells, settings: Settings, parts: Sequence[str]) -> DataFrame:
+    """MLlib sees a numeric as its slot and a category as indicators, and weighs each cell by its count."""
+    layout = cells.grid.layout
+    terms = [F.col(name) for name in cells.slots[: layout.n_numerics]]
+    terms += [F.col(cells.slots[factor]) == slot for slot, factor in enumerate(layout.factors) if slot >= layout.binned]
+    count = add_up(F.col(f"n_{part}") for part in parts).cast("double")
+    total = add_up(F.col(f"n_{part}") * F.col(f"mean_{part}").cast("double") for part in parts)
+    weighted = cells.table.where(count > 0).select(
+        array_to_vector(F.array(*(term.cast("double") for term in terms))).alias("features"),
+        (total / count - cells.mean(parts)).alias("label"),
+        count.alias("weight"),
     )
-    weighted = cells.table.where(f"{count} > 0").select(
-        array_to_vector(F.expr(f"array({', '.join(f'double({term})' for term in terms)})")).alias("features"),
-        F.expr(f"({total}) / ({count}) - {cells.mean(parts)!r}D").alias("label"),
-        F.expr(f"double({count})").alias("weight"),
+    model, path = _estimator(settings, cells.count(parts)).fit(weighted), job_folder(cells.spark)
+    model.save(path)
+
+    term = F.col("split.featureIndex")
+    slot = (
+        F.when(F.col("leftChild") < 0, -1)
+        .when(term < layout.n_numerics, F.floor(F.col("split.leftCategoriesOrThreshold")[0]))
+        .otherwise(term - layout.n_numerics + layout.binned)
     )
+    value = F.col("prediction") * F.lit(np.array(model.treeWeights))[F.col("treeID")]
+    stored = cells.spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*")
+    numbers = (number.cast("long") for number in (*map(F.col, ("treeID", "id", "leftChild", "rightChild")), slot))
+    return stored.select(*numbers, value, F.col("impurityStats")[0]).toDF(*trees.NODE_COLUMNS)
+
+
+def _estimator(settings: Settings, n_rows: int) -> GBTRegressor | RandomForestRegressor:
+    # MLlib has no least node size for a split, so half of it serves as a least leaf size.
     least_leaf = max(settings.min_leaf, math.ceil(settings.min_split / 2))
     shape = {
         "weightCol": "weight",
         "maxBins": BINS,
         "maxDepth": settings.max_depth,
-        "minWeightFractionPerNode": min((least_leaf - 0.5) / cells.count(parts), 0.49),
+        "minWeightFractionPerNode": min((least_leaf - 0.5) / n_rows, 0.49),
         "subsamplingRate": settings.row_share,
         "featureSubsetStrategy": "all" if settings.column_share >= 1 else f"{settings.column_share:.6f}",
         "seed": settings.seed,
     }
-    if settings.learning_rate is None:
-        model = RandomForestRegressor(numTrees=settings.n_trees, **shape).fit(weighted)
-    else:
-        # MLlib's trees fit twice the residual.
-        model = GBTRegressor(maxIter=settings.n_trees, stepSize=settings.learning_rate / 2, **shape).fit(weighted)
-    path = f"{job_folder(spark)}/mllib"
-    model.save(path)
-    term, threshold = "split.featureIndex", "split.leftCategoriesOrThreshold[0]"
-    slot = f"""CASE WHEN leftChild < 0 THEN -1 WHEN {term} < {layout.n_numerics} THEN floor({threshold})
-        ELSE {term} + {layout.binned - layout.n_numerics} END"""
-    nodes = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*")
-    value = F.col("prediction") * F.lit(np.array(model.treeWeights))[F.col("treeID")]
-    numbers = (F.expr(number).cast("long") for number in ("treeID", "id", "leftChild", "rightChild", slot))
-    return nodes.select(*numbers, value, F.col("impurityStats")[0]).toDF("tree", *trees.NODE_COLUMNS).toArrow()
+    if settings.is_forest:
+        return RandomForestRegressor(numTrees=settings.n_trees, **shape)
+    # MLlib's trees fit twice the residual.
+    return GBTRegressor(maxIter=settings.n_trees, stepSize=settings.learning_rate / 2, **shape)
 
 
-def _distributed_errors(cells: Cells, settings: Settings) -> Iterator[Sequence[float]]:
+def _distributed_errors(cells: Cells, settings: Settings) -> Curve:
     """The squared errors on both parts after each tree, summed over the cells where they lie."""
     model, slots = fit_ensemble(cells, settings, [TRAIN]), cells.slots
-    shared, base = model.spark.sparkContext.broadcast(leaves.leaf_masks(model.grid.layout, model.nodes)), model.base
+    shared, base = model.shared_masks, model.base
 
     def partial_errors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         masks, values, starts = shared.value
         grown = np.arange(1, len(starts) + 1)
-        scale, errors = 1.0 if settings.learning_rate else len(starts) / grown, {part: 0.0 * grown for part in PARTS}
+        scale = len(starts) / grown if settings.is_forest else 1.0
+        errors = {part: np.zeros(len(starts)) for part in PARTS}
         for batch in batches:
             for chunk in leaves.word_outputs(masks, values, np.array([batch[name] for name in slots])):
                 outputs = base + scale * np.add.reduceat(chunk, starts, axis=1).cumsum(axis=1)
@@ -279,4 +172,4 @@ def _distributed_errors(cells: Cells, settings: Settings) -> Iterator[Sequence[f
         yield pa.record_batch({"grown": grown} | errors)
 
     partials = cells.table.mapInArrow(partial_errors, f"grown long, {TRAIN} double, {TUNING} double")
-    return (row[1:] for row in sorted(partials.groupBy("grown").sum(*PARTS).collect()))
+    return [row[1:] for row in sorted(partials.groupBy("grown").sum(*PARTS).collect())]

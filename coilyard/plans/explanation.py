@@ -9,9 +9,9 @@ from coilyard.functions.numeric import is_finite
 from coilyard.mill import DAY_START, FIRST_STAND, SPECIFIC_ENERGY
 from coilyard.operators import attribution, series
 from coilyard.operators.cleaning import VALIDATION, clean, is_clean, is_usable, split_label
-from coilyard.operators.linear import Design, LinearModel, fit_linear, fit_several
+from coilyard.operators.linear import Design, LinearModel, fit_several
 from coilyard.operators.rollups import ladder_sums
-from coilyard.plans.regression import first_stand_model
+from coilyard.plans.regression import fit_spec
 from coilyard.sources.exchange import write_listing
 from coilyard.sources.specs import load_specs
 from coilyard.sources.tables import COIL_KEYS, read_coils, read_table, store
@@ -42,7 +42,7 @@ def explain_power_by_period(
     """Split each mill's mean power by shift, day and month into baseline, factor contributions and a remainder."""
     folder = job_folder(spark, output_dir)
     coils = read_coils(spark, data_dir, spec.columns).where(is_usable(spec))
-    model = fit_linear(clean(coils, spec), Design.of(spec), ["mill"]).save(f"{folder}/models")
+    model = fit_spec(coils, spec, ["mill"]).save(f"{folder}/models")
     explained = attribution.explain_rows(coils, model, ["mill", "ts"])
     means = attribution.mean_components(explained, ["mill"], model.design.factors, POWER_FREQUENCIES, offset)
     return store(means, f"{folder}/series", ["freq"])
@@ -56,7 +56,7 @@ def metered(coils: DataFrame) -> DataFrame:
 def specific_energy_model(coils: DataFrame) -> LinearModel:
     """Energy per ton on width, final thickness and grade, for all mills together."""
     weighed = metered(coils).withColumn(SPECIFIC_ENERGY.target.name, F.try_divide("energy", "tonnage"))
-    return fit_linear(clean(weighed, SPECIFIC_ENERGY), Design.of(SPECIFIC_ENERGY))
+    return fit_spec(weighed, SPECIFIC_ENERGY)
 
 
 def explain_specific_energy(
@@ -73,24 +73,24 @@ def explain_specific_energy(
     return store(sums.select("mill", "freq", "bucket_start", *explanation.figures()), f"{folder}/series", ["freq"])
 
 
-def coil_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+def coil_contributions(spark: SparkSession, data_dir: str, spec: ModelSpec = FIRST_STAND) -> DataFrame:
     """Split every coil's power into its mill's baseline, one contribution per factor and a remainder."""
-    coils = read_coils(spark, data_dir, FIRST_STAND.columns)
-    return attribution.explain_rows(coils, first_stand_model(coils, ["mill"]), ["coil_id", "mill"])
+    coils = read_coils(spark, data_dir, spec.columns)
+    return attribution.explain_rows(coils, fit_spec(coils, spec, ["mill"]), ["coil_id", "mill"])
 
 
-def term_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def term_importance(spark: SparkSession, data_dir: str, spec: ModelSpec = FIRST_STAND) -> DataFrame:
     """Rank each mill's terms by their share of all absolute contributions, and mark those worth keeping."""
-    coils = clean(read_coils(spark, data_dir, FIRST_STAND.columns), FIRST_STAND)
-    model = first_stand_model(coils, ["mill"]).frozen()
+    coils = clean(read_coils(spark, data_dir, spec.columns), spec)
+    model = fit_spec(coils, spec, ["mill"]).frozen()
     return attribution.importance(attribution.mean_absolute_contributions(coils, model), ["mill"])
 
 
-def reconcile_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_contributions(spark: SparkSession, data_dir: str, spec: ModelSpec = FIRST_STAND) -> DataFrame:
     """Adjust the linear model's contributions so that they explain the quadratic model's prediction in full."""
-    coils = clean(read_coils(spark, data_dir, FIRST_STAND.columns), FIRST_STAND)
-    predicted = first_stand_model(coils, [], degree=2).predict(coils).dropna(subset="prediction")
-    linear = first_stand_model(coils, [])
+    coils = clean(read_coils(spark, data_dir, spec.columns), spec)
+    predicted = fit_spec(coils, spec, degree=2).predict(coils).dropna(subset="prediction")
+    linear = fit_spec(coils, spec)
     names = attribution.contribution_names(linear.design.factors)
     adjusted = attribution.reconcile(attribution.explain_rows(predicted, linear, ["coil_id", "prediction"]), names)
     return adjusted.select("coil_id", "prediction", "baseline", "gap", *names)

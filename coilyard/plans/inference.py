@@ -13,6 +13,7 @@ from coilyard.operators.domain import sensitivity_over
 from coilyard.operators.external import ExternalModel, load_external_models, score_with_each
 from coilyard.plans.ingestion import unpack_exports
 from coilyard.sources import exchange, exports
+from coilyard.sources.specs import read_named_files
 from coilyard.sources.tables import read_coils, read_table, store
 from coilyard.spec import CsvFormat
 from coilyard.workspace import checkpoint, job_folder
@@ -30,9 +31,7 @@ def supplied_models(spark: SparkSession, data_dir: str, models_path: str | None
     """The models of the data's specs, or the ``.onnx`` files at ``models_path`` under their file names."""
     if models_path is None:
         return load_external_models(read_table(spark, data_dir, "model_specs"))
-    files = spark.read.format("binaryFile").load(models_path, pathGlobFilter="*.onnx", recursiveFileLookup=True)
-    name = F.regexp_extract("path", r"([^/]*)\.onnx$", 1).alias("spec_name")
-    return load_external_models(files.select(name, F.col("content").alias("onnx_model")))
+    return load_external_models(read_named_files(spark, models_path, "onnx").withColumnRenamed("content", "onnx_model"))
 
 
 def _probed_model(spark: SparkSession, data_dir: str) -> ExternalModel | None:
@@ -71,7 +70,12 @@ def external_model_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_model_inputs(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, rounds: int = 30
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rounds: int = 30,
+    max_sum: float = MAX_SUM,
+    max_norm: float = MAX_NORM,
 ) -> DataFrame:
     """The two thicknesses with the supplied model's lowest prediction, per mill and grade; stores the traces."""
     model, keys, controls = _probed_model(spark, data_dir), ["mill", "metal"], ["esort_1", "esort_2"]
@@ -84,13 +88,13 @@ def search_model_inputs(
         F.array(*map(F.max, controls)).alias("highs"),
     )
     prediction = model.prediction() if model else F.lit(0.0)
-    excess = F.greatest(F.col(controls[0]) + F.col(controls[1]) - MAX_SUM, F.hypot(*controls) - MAX_NORM)
+    excess = F.greatest(F.col(controls[0]) + F.col(controls[1]) - max_sum, F.hypot(*controls) - max_norm)
     outcomes = {"objective": prediction, "violation": F.greatest(excess - LIMIT_TOLERANCE, F.lit(0.0))}
     ranges = {name: (F.col("lows")[at], F.col("highs")[at]) for at, name in enumerate(controls)}
 
     def within_limits(candidates: DataFrame) -> DataFrame:
         for name, other in zip(controls, (F.col("lows")[1], F.col(controls[0]))):
-            most = F.least(MAX_SUM - other, F.sqrt(F.greatest(MAX_NORM**2 - other * other, F.lit(0.0))))
+            most = F.least(max_sum - other, F.sqrt(F.greatest(max_norm**2 - other * other, F.lit(0.0))))
             candidates = candidates.withColumn(name, clamp(most, ranges[name][0], F.col(name)))
         return candidates
 

@@ -1,4 +1,7 @@
-"""Profiles of the measurements: the numbers behind a model report's tables and charts."""
+"""Profiles of the measurements: the numbers behind a model report's tables and charts.
+
+A job that takes a ``spec`` can profile any target and factors in place of those that its description names.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +14,7 @@ from coilyard.operators.attribution import split_by_domain
 from coilyard.operators.cleaning import clean, in_period, is_allowed
 from coilyard.operators.domain import flag_domain
 from coilyard.sources.tables import read_coils
+from coilyard.spec import ModelSpec
 
 __all__ = [
     "numeric_profile",
@@ -30,13 +34,13 @@ CATEGORIES = ["metal", "crew"]
 AMOUNTS = ["tonnage", "energy"]
 
 
-def _total_power_coils(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
-    return clean(read_coils(spark, data_dir, [*TOTAL_POWER.columns, *extra]), TOTAL_POWER)
+def _clean_coils(spark: SparkSession, data_dir: str, spec: ModelSpec, *extra: str) -> DataFrame:
+    return clean(read_coils(spark, data_dir, [*spec.columns, *extra]), spec)
 
 
-def numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def numeric_profile(spark: SparkSession, data_dir: str, spec: ModelSpec = TOTAL_POWER) -> DataFrame:
     """Count, extremes, mean and deviation of total power and its numeric factors over each mill's clean coils."""
-    return profiles.numeric_profile(_total_power_coils(spark, data_dir), TOTAL_POWER.measures, ["mill"])
+    return profiles.numeric_profile(_clean_coils(spark, data_dir, spec), spec.measures, ["mill"])
 
 
 def level_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,9 +49,11 @@ def level_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.level_profile(coils, CATEGORIES, ["mill"])
 
 
-def measure_histograms(spark: SparkSession, data_dir: str, bins: int = profiles.BINS) -> DataFrame:
+def measure_histograms(
+    spark: SparkSession, data_dir: str, spec: ModelSpec = TOTAL_POWER, bins: int = profiles.BINS
+) -> DataFrame:
     """Histograms of total power and its numeric factors over all clean coils."""
-    return profiles.histograms(_total_power_coils(spark, data_dir), TOTAL_POWER.measures, bins=bins)
+    return profiles.histograms(_clean_coils(spark, data_dir, spec), spec.measures, bins=bins)
 
 
 def measure_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,22 +73,24 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.correlations(coils, profiles.lower_triangle(ROLLING_MEASURES), ["mill"])
 
 
-def target_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+def target_correlations(spark: SparkSession, data_dir: str, spec: ModelSpec = TOTAL_POWER) -> DataFrame:
     """Each factor's correlation with total power per mill; a categorical factor takes that of its best level."""
-    coils = _total_power_coils(spark, data_dir, "crew")
-    numerics = profiles.correlations(coils, [(name, "pftot") for name in TOTAL_POWER.numerics], ["mill"])
-    categories = profiles.category_correlations(coils, "pftot", CATEGORIES, ["mill"])
+    coils = _clean_coils(spark, data_dir, spec, *CATEGORIES)
+    numerics = profiles.correlations(coils, [(name, spec.target.name) for name in spec.numerics], ["mill"])
+    categories = profiles.category_correlations(coils, spec.target.name, CATEGORIES, ["mill"])
     return numerics.select("mill", F.col("column_a").alias("factor"), "r").unionByName(categories)
 
 
-def model_domain(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_domain(spark: SparkSession, data_dir: str, spec: ModelSpec = TOTAL_POWER) -> DataFrame:
     """Where each mill's total power model is valid: the extremes and the grades of its clean coils."""
-    return profiles.domain(_total_power_coils(spark, data_dir), TOTAL_POWER.numerics, TOTAL_POWER.categories, ["mill"])
+    return profiles.domain(_clean_coils(spark, data_dir, spec), spec.numerics, spec.categories, ["mill"])
 
 
-def target_factor_density(spark: SparkSession, data_dir: str, bins: int = profiles.BINS) -> DataFrame:
+def target_factor_density(
+    spark: SparkSession, data_dir: str, spec: ModelSpec = TOTAL_POWER, bins: int = profiles.BINS
+) -> DataFrame:
     """Total power against each numeric factor as cell counts, which stay plottable for any number of coils."""
-    return profiles.density(_total_power_coils(spark, data_dir), "pftot", TOTAL_POWER.numerics, bins=bins)
+    return profiles.density(_clean_coils(spark, data_dir, spec), spec.target.name, spec.numerics, bins=bins)
 
 
 def frequency_ladder_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,10 +100,10 @@ def frequency_ladder_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollups.ladder_sums(coils, ["mill"], amounts, [*BUCKET_SECONDS, "Month"], DAY_START)
 
 
-def domain_split_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+def domain_split_shifts(spark: SparkSession, data_dir: str, spec: ModelSpec = FIRST_STAND) -> DataFrame:
     """Each shift's production and consumption inside and outside its mill's model domain, idle shifts included."""
-    coils = read_coils(spark, data_dir, [*FIRST_STAND.columns, *AMOUNTS])
-    flagged = flag_domain(coils, clean(coils, FIRST_STAND), FIRST_STAND.numerics, FIRST_STAND.categories, ["mill"])
+    coils = read_coils(spark, data_dir, [*spec.columns, *AMOUNTS])
+    flagged = flag_domain(coils, clean(coils, spec), spec.numerics, spec.categories, ["mill"])
     amounts = {"n_coils": F.lit(1)} | split_by_domain(F.col("in_domain"), AMOUNTS)
     shifts = rollups.bucket_sums(flagged, ["mill"], amounts, "ShiftWork", DAY_START)
     return rollups.fill_grid(shifts, ["mill"], "ShiftWork").withColumnRenamed("bucket_start", "shift_start")

@@ -13,10 +13,8 @@ __all__ = ["capital_tours", "map_four_colouring"]
 def capital_tours(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """A shortest closed tour through each map's capitals; unreadable maps and entries are set aside."""
     places = checkpoint(keyed_places(read_table(spark, data_dir, "province_maps"), "map_id", "capitals", "left_out"))
-    store(
-        places.dropna(subset="reason").select("map_id", "province", "reason"),
-        f"{job_folder(spark, output_dir)}/skipped",
-    )
+    skipped = places.dropna(subset="reason").select("map_id", "province", "reason")
+    store(skipped, f"{job_folder(spark, output_dir)}/skipped")
     stops = places.where("reason IS NULL").selectExpr(
         "map_id", "province", "capital", "lat AS x", "long AS y", "1 AS n", "0 AS precedence"
     )

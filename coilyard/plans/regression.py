@@ -1,5 +1,9 @@
-"""Closed-form power and energy models: fitting, storing, scoring and judging them."""
+"""Closed-form power and energy models: fitting, storing, scoring and judging them.
 
+A job that takes a ``spec`` models the first stand's power unless it is given another.
+"""
+
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -7,7 +11,7 @@ from pyspark.sql import functions as F
 
 from coilyard.functions.clock import moment
 from coilyard.functions.numeric import finite
-from coilyard.mill import FIRST_STAND, POWER_SPECS
+from coilyard.mill import FIRST_STAND, FIRST_STAND_WITH_CREW, POWER_SPECS
 from coilyard.operators import power_law, profiles, report, ridge
 from coilyard.operators.cleaning import clean, in_period, is_clean, is_usable
 from coilyard.operators.formulas import display_number, sql_formula
@@ -52,9 +56,9 @@ DESCRIBING_SPEC = "stand1_linear"
 _SCALED_QUADRATIC = Design("pf1", list(SCALED_NAMES), ["metal"], degree=2)
 
 
-def first_stand_model(coils: DataFrame, by: list[str], degree: int = 1) -> LinearModel:
-    """The first stand's power on width, its two thicknesses and grade, learned from the training period."""
-    return fit_linear(clean(coils, FIRST_STAND), Design.of(FIRST_STAND, degree), by)
+def fit_spec(coils: DataFrame, spec: ModelSpec, by: Sequence[str] = (), degree: int = 1) -> LinearModel:
+    """Least squares of the spec's target on its factors, learned from its clean coils."""
+    return fit_linear(clean(coils, spec), Design.of(spec, degree), by)
 
 
 def spec_models(coils: DataFrame, specs: list[ModelSpec]) -> DataFrame:
@@ -62,11 +66,12 @@ def spec_models(coils: DataFrame, specs: list[ModelSpec]) -> DataFrame:
     return fit_several(coils, {spec.name: (Design.of(spec), is_clean(spec)) for spec in specs}).drop("fit_name")
 
 
-def fit_linear_per_mill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store one linear model per mill with grade and crew effects, and list the mills that could not be fitted."""
+def fit_linear_per_mill(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, spec: ModelSpec = FIRST_STAND_WITH_CREW
+) -> DataFrame:
+    """Store one linear model per mill (by default with grade and crew effects), and list the mills without one."""
     folder = job_folder(spark, output_dir)
-    coils = clean(read_coils(spark, data_dir, [*FIRST_STAND.columns, "crew"]), FIRST_STAND).dropna(subset="crew")
-    model = fit_linear(coils, Design("pf1", FIRST_STAND.numerics, ["metal", "crew"]), ["mill"]).save(f"{folder}/models")
+    model = fit_spec(read_coils(spark, data_dir, spec.columns), spec, ["mill"]).save(f"{folder}/models")
     store(model.unfitted, f"{folder}/mills_without_model")
     return model.coefficients().select("mill", "term", "coefficient", "standardized", "n_rows")
 
@@ -78,10 +83,12 @@ def fit_stand_models_linear(spark: SparkSession, data_dir: str, output_dir: str
     return coefficients(stored).select("target", "term", "coefficient", "n_rows", "r2")
 
 
-def coefficient_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+def coefficient_significance(
+    spark: SparkSession, data_dir: str, spec: ModelSpec = FIRST_STAND, header_of: str = DESCRIBING_SPEC
+) -> DataFrame:
     """Each mill's coefficients with standard errors and p-values, labelled from the series header."""
-    tested = significance(first_stand_model(read_coils(spark, data_dir, FIRST_STAND.columns), ["mill"]))
-    header = read_table(spark, data_dir, "model_specs").where(F.col("spec_name") == DESCRIBING_SPEC)
+    tested = significance(fit_spec(read_coils(spark, data_dir, spec.columns), spec, ["mill"]))
+    header = read_table(spark, data_dir, "model_specs").where(F.col("spec_name") == header_of)
     labels = header.select(F.inline("series")).select(F.col("tagname").alias("term"), "description", "unit")
     return attach(tested, labels, ["term"], "left").select(
         "mill",
@@ -127,55 +134,61 @@ def fit_power_law_offset(spark: SparkSession, data_dir: str) -> DataFrame:
     return power_law.fit_power_law_offset(coils, "tonnage", "specific_energy", ["mill"]).summary(coils)
 
 
-def predict_from_stored_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def predict_from_stored_models(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, spec: ModelSpec = FIRST_STAND
+) -> DataFrame:
     """Store each mill's model, then give every coil a prediction and a residual from the reloaded copy."""
-    coils = read_coils(spark, data_dir, FIRST_STAND.columns)
-    stored = first_stand_model(coils, ["mill"]).save_each(f"{job_folder(spark, output_dir)}/models")
-    residual = finite("pf1") - finite("prediction")
+    coils = read_coils(spark, data_dir, spec.columns)
+    stored = fit_spec(coils, spec, ["mill"]).save_each(f"{job_folder(spark, output_dir)}/models")
+    residual = finite(spec.target.name) - finite("prediction")
     return stored.predict(coils).select("coil_id", "mill", "prediction", residual.alias("residual"))
 
 
-def _scored_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+def _scored_splits(spark: SparkSession, data_dir: str, spec: ModelSpec) -> DataFrame:
     """Usable coils scored by the model of all mills; those after the training period are the test split."""
-    coils = read_coils(spark, data_dir, FIRST_STAND.columns)
-    usable = coils.where(is_usable(FIRST_STAND) & (F.col("ts") >= moment(FIRST_STAND.start)))
-    split = F.when(in_period(FIRST_STAND), "train").otherwise("test")
-    return first_stand_model(coils, []).predict(usable).withColumn("split", split)
+    coils = read_coils(spark, data_dir, spec.columns)
+    usable = coils.where(is_usable(spec) & (F.col("ts") >= moment(spec.start)))
+    split = F.when(in_period(spec), "train").otherwise("test")
+    return fit_spec(coils, spec).predict(usable).withColumn("split", split)
 
 
-def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def regression_metrics(spark: SparkSession, data_dir: str, spec: ModelSpec = FIRST_STAND) -> DataFrame:
     """How well one model of all mills fits each mill, in its training period and afterwards."""
-    return profiles.regression_metrics(_scored_splits(spark, data_dir), "pf1", ["mill", "split"])
+    return profiles.regression_metrics(_scored_splits(spark, data_dir, spec), spec.target.name, ["mill", "split"])
 
 
-def model_vs_measure_density(spark: SparkSession, data_dir: str, bins: int = profiles.BINS) -> DataFrame:
+def model_vs_measure_density(
+    spark: SparkSession, data_dir: str, spec: ModelSpec = FIRST_STAND, bins: int = profiles.BINS
+) -> DataFrame:
     """Modelled against measured power as cell counts, in the training period and afterwards."""
-    cells = profiles.density(_scored_splits(spark, data_dir), "pf1", ["prediction"], ["split"], bins)
+    cells = profiles.density(_scored_splits(spark, data_dir, spec), spec.target.name, ["prediction"], ["split"], bins)
     return cells.select(
         "split", F.col("target_bin").alias("measured_bin"), F.col("factor_bin").alias("predicted_bin"), "n_rows"
     )
 
 
-def model_formula(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_formula(spark: SparkSession, data_dir: str, spec: ModelSpec = FIRST_STAND) -> DataFrame:
     """Each mill's quadratic model as a SQL expression: in full precision, and rounded for people to read."""
-    model = first_stand_model(read_coils(spark, data_dir, FIRST_STAND.columns), ["mill"], degree=2)
+    model = fit_spec(read_coils(spark, data_dir, spec.columns), spec, ["mill"], degree=2)
     exact, rounded = sql_formula(model.design), sql_formula(model.design, display_number)
     return model.fitted.select("mill", "n_rows", exact.alias("formula"), rounded.alias("display"))
 
 
-def factor_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+def factor_sensitivity(spark: SparkSession, data_dir: str, spec: ModelSpec = FIRST_STAND) -> DataFrame:
     """Rank how far each factor and grade moves each mill's quadratic model."""
-    model = first_stand_model(read_coils(spark, data_dir, FIRST_STAND.columns), ["mill"], degree=2)
+    model = fit_spec(read_coils(spark, data_dir, spec.columns), spec, ["mill"], degree=2)
     rank = F.row_number().over(Window.partitionBy("mill").orderBy(F.desc("sensitivity"), "term"))
     return model.sensitivity().withColumn("term_rank", rank)
 
 
-def model_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def model_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, spec: ModelSpec = FIRST_STAND
+) -> DataFrame:
     """Store each mill's linear model with a JSON report beside it, and return the report's figures."""
     folder = job_folder(spark, output_dir)
-    coils = checkpoint(read_coils(spark, data_dir, FIRST_STAND.columns).where(in_period(FIRST_STAND)).drop("coil_id"))
-    model = first_stand_model(coils, ["mill"]).save(f"{folder}/models")
-    reports = checkpoint(report.model_reports(coils, FIRST_STAND, model, datetime.now(UTC)))
+    coils = checkpoint(read_coils(spark, data_dir, spec.columns).where(in_period(spec)).drop("coil_id"))
+    model = fit_spec(coils, spec, ["mill"]).save(f"{folder}/models")
+    reports = checkpoint(report.model_reports(coils, spec, model, datetime.now(UTC)))
     named, path = spread(with_model_name(reports, ["mill"]), "model_name"), f"{folder}/reports"
     replacing_writer(named, path, ["model_name"]).json(path, ignoreNullFields=False)
     return report.report_figures(reports, ["mill"])

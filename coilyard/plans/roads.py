@@ -15,9 +15,8 @@ __all__ = ["read_road_geometries", "road_graph_edges", "road_components", "junct
 
 def read_layers(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Each road segment once, with its geometry read."""
-    return geojson.read_lines(
-        widen(read_table(spark, data_dir, "road_segments")), strict
-    ).dropDuplicates(["segment_id"])
+    segments = widen(read_table(spark, data_dir, "road_segments"))
+    return geojson.read_lines(segments, strict).dropDuplicates(["segment_id"])
 
 
 def read_edges(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -185,13 +185,8 @@ def _grown(fit: trees.Settings):
     slots = np.indices((8, 8, 3)).reshape(3, -1) + np.c_[[0, 8, 16]]
     counts = random.integers(0, 4, slots.shape[1]).astype(float)
     targets = np.sin(slots[0] * slots[1] / 9) + (slots[2] == 17) * slots[0] / 4 + random.normal(0, 0.2, len(counts))
-    grown = [
-        (trees.node_table(levels), total) for levels, total in trees.grow_ensemble(LAYOUT, slots, counts, targets, fit)
-    ]
-    tables = [table | {"tree": np.full(len(table["node"]), at)} for at, (table, _) in enumerate(grown)]
-    return (
-        slots, counts, targets, {name: np.concatenate([it[name] for it in tables]) for name in tables[0]}, grown[-1][1]
-    )
+    levels, totals = zip(*trees.grow_ensemble(LAYOUT, slots, counts, targets, fit))
+    return slots, counts, targets, trees.node_table(dict(enumerate(levels))), totals[-1]
 
 
 def test_the_first_split_is_the_best_of_all():

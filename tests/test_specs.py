@@ -14,7 +14,7 @@ from pytest import approx
 
 from coilyard.operators.cleaning import clean
 from coilyard.operators.features import polynomial_terms
-from coilyard.plans import explanation, preparation
+from coilyard.plans import explanation, preparation, training
 from coilyard.sources.tables import read_coils
 from coilyard.spec import CATEGORICAL, CsvFormat, Factor, SpecError, parse_spec
 from tests.brute_force import evaluate, least_squares
@@ -68,6 +68,15 @@ def test_a_faulty_config_is_refused(good, bad):
         parse_spec("trial", CONFIG.replace(good, bad), SCHEMA)
 
 
+def test_a_config_file_trains_on_its_own_csv_files(spark, tmp_path):
+    lines = [f"{day:02}/03/2024|a#1|{day * 10}.5|{day * 2 + 1}" for day in range(1, 32)]
+    (tmp_path / "trial.json").write_text(CONFIG)
+    (tmp_path / "march.csv").write_text("\n".join(["At|grade|width|power", *lines, "01/03/2024|unlisted|1|99"]))
+    files = {"specs_path": str(tmp_path / "trial.json"), "csv_dir": str(tmp_path / "march.csv")}
+    (outcome,) = training.train_from_specs(spark, str(tmp_path), **files).collect()
+    assert outcome[:3] == ("trial", "trained", 31) and outcome.r2_test == approx(1)
+
+
 def test_spec_table(spark, plant, specs):
     table = preparation.parse_model_specs(spark, plant)
     assert rows_of(table.where("NOT is_valid")) == [

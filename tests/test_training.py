@@ -11,9 +11,10 @@ from pytest import approx
 
 from coilyard.kernels.trees import Settings
 from coilyard.mill import FIRST_STAND, POWER_SPECS, SECOND_STAND
-from coilyard.operators import tree_training, tuning
+from coilyard.operators import tree_cells, tree_training, tuning
 from coilyard.operators.training import load_model, modelling_rows, spec_cells, train
 from coilyard.plans import preparation, training, tree_explanation
+from coilyard.plans import trials as trial_jobs
 from coilyard.sources.tables import read_coils
 from coilyard.spec import FOREST
 from tests.brute_force import evaluate, least_squares, r_squared
@@ -82,17 +83,17 @@ def test_eight_power_models_hold_up_on_their_test_coils(spark, plant, tmp_path):
     "job, n_trials, limits",
     [
         (
-            training.tune_random_forest,
+            trial_jobs.tune_random_forest,
             30,
             {"n_trees": (10, 500), "max_depth": (4, 6), "min_split": (2, 10), "min_leaf": (1, 4)},
         ),
-        (training.tune_gradient_boosting, 30, {"n_trees": (10, 300), "learning_rate": (0.025, 0.1)}),
+        (trial_jobs.tune_gradient_boosting, 30, {"n_trees": (10, 300), "learning_rate": (0.025, 0.1)}),
         (
-            training.tune_early_stop_boosting,
+            trial_jobs.tune_early_stop_boosting,
             100,
             {"trees_used": (1, 500), "column_share": (0.5, 0.7), "row_share": (0.7, 0.9)},
         ),
-        (training.tune_wide_boosting, 30, {"n_trees": (50, 1000), "max_depth": (1, 10), "learning_rate": (0.01, 1)}),
+        (trial_jobs.tune_wide_boosting, 30, {"n_trees": (50, 1000), "max_depth": (1, 10), "learning_rate": (0.01, 1)}),
     ],
     ids=["forest", "boosting", "early_stop", "wide"],
 )
@@ -113,7 +114,7 @@ def test_tuning_refits_the_trial_with_the_lowest_score(spark, plant, tmp_path, j
 )
 def test_errors_from_cells_equal_errors_from_rows(rows, monkeypatch, in_tasks, settings):
     if not in_tasks:
-        monkeypatch.setattr(tree_training, "MAX_TASK_SLOTS", 0)
+        monkeypatch.setattr(tree_cells, "MAX_TASK_SLOTS", 0)
     cells = spec_cells(rows, HELD_OUT)
     full, shorter = tuning.run_trials(cells, [settings, replace(settings, n_trees=1)])
     model = tree_training.fit_ensemble(cells, settings, ["train"])
@@ -125,7 +126,7 @@ def test_errors_from_cells_equal_errors_from_rows(rows, monkeypatch, in_tasks, s
 
 def test_coarser_cells_keep_every_row(rows):
     fine, settings = spec_cells(rows, HELD_OUT), Settings(20, 4, 0.3)
-    coarse = tree_training.coarsen(fine, fine.n_slots // 2)
+    coarse = tree_cells.coarsen(fine, fine.n_slots // 2)
     (outcome,) = tuning.run_trials(coarse, [settings])
     scored = tree_training.fit_ensemble(coarse, settings, ["train"]).predict(rows.where("split = 'tuning'"))
     assert coarse.n_slots <= fine.n_slots // 2 and coarse.count(["train", "tuning"]) == fine.count(["train", "tuning"])
@@ -154,19 +155,19 @@ def test_unseen_levels_are_scored_and_missing_values_are_not(spark, rows):
 
 
 def test_settings_search_is_repeatable_and_keeps_its_limits(spark, plant):
-    trace, again = (training.search_boosting_settings(spark, plant, steps=2).toPandas() for _ in range(2))
+    trace, again = (trial_jobs.search_boosting_settings(spark, plant, steps=2).toPandas() for _ in range(2))
     assert_scored(trace)
     assert trace.equals(again) and list(trace.best_so_far) == list(trace.score.cummin())
     assert list(trace.iloc[0, 1:5]) == [len(clean_coils(plant, SECOND_STAND)), 0.5, 0.04, 100]
     assert all(
         trace[name].between(*bounds).all() and trace[name].nunique() > 1
-        for name, bounds in training.SEARCH_LIMITS.items()
+        for name, bounds in trial_jobs.SEARCH_LIMITS.items()
     )
     assert trace.score.min() < trace.score[0]
 
 
 def test_draws_follow_their_distributions(spark, plant):
-    drawn = training.sample_trials(spark, plant)
+    drawn = trial_jobs.sample_trials(spark, plant)
     trials = drawn.toPandas()
     expected = {
         "learning_rate": lambda value: np.searchsorted([0.02, 0.04, 0.08, 0.12], value, "right") / 4,
@@ -183,7 +184,7 @@ def test_draws_follow_their_distributions(spark, plant):
         )
     assert (trials.c1.notna() == (trials.branch == 1)).all() and (trials.c2.notna() == (trials.branch == 2)).all()
     assert np.nanmax(np.abs(np.triu(trials[list(expected)].corr("spearman"), 1))) < 0.1
-    assert set(rows_of(training.sample_trials(spark, shared_tables("sf0.001")))) < set(rows_of(drawn))
+    assert set(rows_of(trial_jobs.sample_trials(spark, shared_tables("sf0.001")))) < set(rows_of(drawn))
 
 
 def test_trial_budget(spark, plant):
@@ -191,7 +192,7 @@ def test_trial_budget(spark, plant):
     sizes = spark.createDataFrame([row[:1] for row in budgets], "n long")
     assert rows_of(sizes.withColumns(tuning.trial_budget(F.col("n")))) == budgets
     counts = clean_coils(plant, FIRST_STAND).mill.value_counts().sort_index()
-    found = training.trial_budget(spark, plant).select("scope", "mill", "n_rows")
+    found = trial_jobs.trial_budget(spark, plant).select("scope", "mill", "n_rows")
     assert rows_of(found) == [("all", "", counts.sum()), *(("mill", *item) for item in counts.items())]
 
 
