@@ -33,8 +33,8 @@ def linear_program(cost: dict, rules: list[tuple[dict, str, float]], exact: bool
             rows = np.flatnonzero(table[:m, column] > zero)
             if not rows.size:
                 return False
-            ties = basis if exact else -table[:, column]
-            pivot(min(rows, key=lambda row: (max(table[row, -1], zero) / table[row, column], ties[row])), column)
+            ratios = np.maximum(table[rows, -1], zero) / table[rows, column]
+            pivot(min(rows[ratios == ratios.min()], key=basis.__getitem__), column)
         return True
 
     descend(m + 1)

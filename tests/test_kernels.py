@@ -106,11 +106,9 @@ def test_a_small_obstruction_in_a_large_map_is_found():
     lattice = {(x, y): {((x + dx) % 12, (y + dy) % 12) for dx, dy in steps} for x, y in product(range(12), repeat=2)}
     assert colour_exactly(lattice, 4)
     exclaves = {(0, 0), (3, 7), (6, 2), (9, 9), (11, 5)}
-    assert (
-        colour_exactly(
-            {it: others | exclaves - {it} if it in exclaves else others for it, others in lattice.items()}, 4
-        ) is None
-    )
+    for province in exclaves:
+        lattice[province] |= exclaves - {province}
+    assert colour_exactly(lattice, 4) is None
 
 
 @thorough

@@ -141,10 +141,8 @@ def test_the_split_has_its_shares_and_depends_on_ids_alone(spark, plant):
     )
     for _, rows in [("all", coils), *coils.groupby("mill"), *coils.groupby(coils.ts.dt.to_period("M"))]:
         for label, share in {"validation": 0.33, "tuning": 0.134, "train": 0.536}.items():
-            assert (
-                abs((rows.split == label).sum() - share * len(rows)) <= 5 * math.sqrt(len(rows) * share * (1 - share))
-                + 1
-            )
+            expected = share * len(rows)
+            assert abs((rows.split == label).sum() - expected) <= 5 * math.sqrt(expected * (1 - share)) + 1
     assert set(rows_of(preparation.holdout_split(spark, shared_tables("sf0.01")))) < set(labels.itertuples(index=False))
 
 
