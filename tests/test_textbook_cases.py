@@ -3,8 +3,11 @@
 The distribution and mining cases are from H. P. Williams, Model Building in Mathematical Programming.
 """
 
+from pyspark.sql import Row
 from pytest import approx
 
+from coilyard.mill import STANDS, THICKNESSES
+from coilyard.operators.setpoints import recommend_linear
 from coilyard.plans import networks, production
 from tests.support import rows_of, write_tables
 
@@ -38,6 +41,20 @@ DEPOTS = [
     ("Northampton", 25_000, 4_000, False, False, 0, 0),
 ]
 
+# A coil rolled from 34 to 2.5 mm. Per stand: the slopes of its power in entry and exit thickness, and the most
+# that these two terms may add up to. Then the constant and the slopes of total power in the six inner thicknesses.
+STAND_LIMITS = [
+    (0.0, -0.295277905864285, -1.409753378329324),
+    (0.5358258835652198, -0.8574295492821795, 5.447931721393919),
+    (1.111705999003748, -1.714048652798057, 5.274982729606171),
+    (1.580107270534108, -2.423124981470143, 3.610368815896264),
+    (2.350600921558399, -3.287116689912771, 6.095392940601074),
+    (2.977036122523272, -4.124942517226981, 3.68159536591245),
+    (3.18983134564704, 0.0, 11.74407100570578),
+]
+TOTAL_CONSTANT = 40.555410799
+TOTAL_SLOPES = [0.240547978, 0.254276450, -0.133941382, -0.072524060, -0.310080567, -0.935111172]
+
 
 def network(depots: list[tuple]) -> dict:
     (_, *sources), *rows = map(str.split, LANE_COSTS.strip().splitlines())
@@ -90,3 +107,17 @@ def test_workshop(spark, tmp_path):
     lots = production.production_lot_sizing(spark, data).select("period_no", "produced", "total_cost")
     assert rows_of(lots) == [(1, 250, 6270), (2, 0, 6270), (3, 370, 6270), (4, 0, 6270)]
     assert production.product_mix(spark, data).first().total_margin == approx(126)
+
+
+def test_rolling_schedule(spark):
+    def model(intercept: float, slopes: dict[str, float]) -> Row:
+        terms = [Row(term=name, coefficient=slope) for name, slope in slopes.items()]
+        return Row(numerics=THICKNESSES, intercept=intercept, terms=terms)
+
+    powers = {
+        stand: model(stand.power_cap - room, {stand.entry: by_entry, stand.exit: by_exit})
+        for stand, (by_entry, by_exit, room) in zip(STANDS, STAND_LIMITS)
+    }
+    coil = spark.createDataFrame([(34.0, 20.0, 12.0, 8.0, 5.5, 4.0, 3.0, 2.5)], THICKNESSES)
+    best = recommend_linear(coil, model(TOTAL_CONSTANT, dict(zip(THICKNESSES[1:], TOTAL_SLOPES))), powers).first()
+    assert (best.opt_1, best.opt_6, best.predicted_opt) == approx((10.53497946600823, 2.5, 40.611241))
