@@ -4,7 +4,7 @@ import argparse
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -35,10 +35,10 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     return {name: getattr(module, name) for module in modules for name in getattr(module, "__all__", [])}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(offered: Mapping[str, Callable[..., DataFrame]] | None = None) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("coilyard", description="Run one job on a folder of Parquet tables.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in sorted(jobs().items()):
+    for name, job in sorted((offered or jobs()).items()):
         command = commands.add_parser(name, help=inspect.getdoc(job).splitlines()[0], description=inspect.getdoc(job))
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder of input tables")
@@ -53,8 +53,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, offered: Mapping[str, Callable[..., DataFrame]] | None = None) -> None:
+    options = vars(build_parser(offered).parse_args(arguments))
     job, destination = options.pop("job"), options.pop("result")
     result = job(build_session(), **options)
     if destination:

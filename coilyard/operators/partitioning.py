@@ -6,15 +6,18 @@ from collections.abc import Sequence
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
+from pyspark.sql.types import AtomicType, BooleanType, NumericType
 
 from coilyard.functions.records import literal
 from coilyard.workspace import checkpoint, is_single_machine
 
-# The largest lookup table, measured as JSON, and the largest model that are sent to all tasks.
+# The largest lookup table and the largest model that are sent to all tasks.
 MAX_BROADCAST_BYTES = 32 * 2**20
 MAX_MODEL_BYTES = 512 * 2**20
 
+# What a row of a broadcast table takes beside the contents of its texts and lists.
+ROW_BYTES, FIELD_BYTES = 24, 8
+
 # The most rows of one group that one task joins, ranks or pairs.
 JOIN_BLOCK_ROWS = 200_000
 MAX_WINDOW_ROWS = 500_000
@@ -53,6 +56,19 @@ def share(spark: SparkSession, model: object) -> Broadcast:
     return spark.sparkContext.broadcast(model)
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table is small enough to send to all tasks. Measuring reads it, so pass a stored one."""
+    varying = [field.name for field in table.schema if not isinstance(field.dataType, NumericType | BooleanType)]
+    contents = (F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0)) for name in varying)
+    size = sum(contents, F.lit(ROW_BYTES + FIELD_BYTES * len(table.columns)).cast("long"))
+    return (table.agg(F.sum(size)).first()[0] or 0) <= MAX_BROADCAST_BYTES
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """A stored table, marked for broadcast if it fits. Joins with a larger one shuffle both sides."""
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
 def attach(rows: DataFrame, lookup: DataFrame, by: Sequence[str] = (), how: str = "inner") -> DataFrame:
     """Add the columns of ``lookup`` to the rows with the same keys, by an inner or a left join.
 
@@ -62,8 +78,7 @@ def attach(rows: DataFrame, lookup: DataFrame, by: Sequence[str] = (), how: str
     if not by:
         return _attach_constants(rows, lookup, how)
     lookup = checkpoint(lookup)
-    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= MAX_BROADCAST_BYTES:
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(by), how)
     return _salted_join(rows, lookup, list(by), how)
 
