@@ -1,6 +1,6 @@
 """Quality rules: plain counts of a text, and how much more likely trusted text is to hold its n-grams than raw text.
 
-Words and pairs of words are hashed into buckets, over which the trusted documents and the whole corpus each define a
+Tokens and pairs of tokens are hashed into buckets, over which the trusted documents and the whole corpus each define a
 multinomial (Xie et al., 2023). Everything here is Spark SQL. Fitting shuffles one row per bucket and task, and judging
 shuffles nothing.
 """
@@ -21,13 +21,15 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 WINDOW_WORDS = 3
 
+# Runs of punctuation are tokens of their own, so that markup and noise tell against a text whatever they cling to.
+TOKEN = r"[^\x00-/:-@\[-`{-~]+|[!-/:-@\[-`{-~]+"
 N_BUCKETS = 2**16
 
 # Sightings added to each bucket's trusted count and to the count expected of it, so that scarce evidence is neutral.
-SMOOTHING = 5.0
+SMOOTHING = 20.0
 
-# The least mean log ratio per n-gram of a kept document: raw text may explain it a tenth better than trusted text.
-MIN_SCORE = -0.1
+# The least mean log ratio per n-gram of a kept document: raw text may explain it up to 1.4 times as well.
+MIN_SCORE = -0.35
 
 # Log ratios are whole multiples of this, so that their sums are exact and reruns agree to the last digit.
 RATIO_UNIT = 1e-3
@@ -39,21 +41,28 @@ class LikelihoodRatios:
 
     log_ratios: tuple[int, ...]
 
-    def score(self, text_words: Column) -> Column:
-        """The mean log ratio of the n-grams of an array of words; 0 without words."""
-        table = F.from_json(F.lit(json.dumps(self.log_ratios, separators=",:")), "array<int>")
+    def score(self, tokens: Column) -> Column:
+        """The mean log ratio of the n-grams of an array of tokens; 0 without tokens."""
+        table = F.from_json(F.lit(json.dumps(self.log_ratios, separators=(",", ":"))), "array<int>")
 
-        def log_ratio(word: Column, place: Column) -> Column:
-            single, pair = _buckets(word, F.get(text_words, place + 1), len(self.log_ratios))
+        def log_ratio(token: Column, place: Column) -> Column:
+            single, pair = _buckets(token, F.get(tokens, place + 1), len(self.log_ratios))
             return F.get(table, single) + F.get(table, pair)
 
-        total = F.aggregate(F.transform(text_words, log_ratio), F.lit(0).cast("long"), lambda sum_, one: sum_ + one)
-        return total * RATIO_UNIT / (2.0 * F.greatest(F.size(text_words), F.lit(1)))
+        return _sum(F.transform(tokens, log_ratio)) * RATIO_UNIT / (2.0 * F.greatest(F.size(tokens), F.lit(1)))
 
 
-def _buckets(word: Column, following: Column, n_buckets: int) -> tuple[Column, Column]:
-    """The buckets of a word, and of the word with the next one or the text's end. Case and punctuation count."""
-    return F.pmod(F.hash(word), F.lit(n_buckets)), F.pmod(F.hash(word, or_empty(following)), F.lit(n_buckets))
+def _tokens(text: str) -> Column:
+    return F.regexp_extract_all(or_empty(text), F.lit(TOKEN), 0)
+
+
+def _buckets(token: Column, following: Column, n_buckets: int) -> tuple[Column, Column]:
+    """The buckets of a token, and of the token with the next one or the text's end. Case counts."""
+    return F.pmod(F.hash(token), F.lit(n_buckets)), F.pmod(F.hash(token, or_empty(following)), F.lit(n_buckets))
+
+
+def _sum(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0).cast("long"), lambda total, number: total + number)
 
 
 def fit_likelihood_ratios(docs: DataFrame, trusted: DataFrame, n_buckets: int = N_BUCKETS) -> LikelihoodRatios:
@@ -64,8 +73,8 @@ def fit_likelihood_ratios(docs: DataFrame, trusted: DataFrame, n_buckets: int =
     """
     listed = broadcast_if_small(trusted.select("doc_id", F.lit(True).alias("is_trusted")).distinct())
     marked = docs.select("doc_id", "text").join(listed, "doc_id", "left")
-    places = marked.select("is_trusted", once(words("text")).alias("words")).select("*", F.posexplode("words"))
-    buckets = _buckets(F.col("col"), F.get("words", F.col("pos") + 1), n_buckets)
+    places = marked.select("is_trusted", once(_tokens("text")).alias("tokens")).select("*", F.posexplode("tokens"))
+    buckets = _buckets(F.col("col"), F.get("tokens", F.col("pos") + 1), n_buckets)
     counts = (
         places.select("is_trusted", F.stack(F.lit(2), *buckets).alias("bucket"))
         .groupBy("bucket")
@@ -94,7 +103,7 @@ def judge_quality(
     Each row is judged by its text alone, so equal texts tie and repeated rows stay. A null text is an empty one: it
     counts and scores 0 and is not kept. An empty table gives an empty result.
     """
-    whole = or_empty(text)
+    whole, score = or_empty(text), let(_tokens(text), ratios.score)
     lines = F.filter(F.split(whole, "\n"), lambda line: line.rlike(WORD))
 
     def measure(text_words: Column) -> Column:
@@ -105,7 +114,7 @@ def judge_quality(
             "n_dup_lines": let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
             "n_repeat_words": _repeated_words(text_words),
         }
-        return record(**{name: count.cast("long") for name, count in counts.items()}, score=ratios.score(text_words))
+        return record(**{name: count.cast("long") for name, count in counts.items()}, score=score)
 
     n_words = F.col("n_words")
     base_failed = (n_words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words)
@@ -133,7 +142,7 @@ def _repeated_words(text_words: Column) -> Column:
 
     def covered(places: Column) -> Column:
         reach = F.transform(places, lambda one, place: F.least(F.get(places, place + 1) - one, F.lit(WINDOW_WORDS)))
-        return F.aggregate(reach, F.lit(0).cast("long"), lambda sum_, one: sum_ + one)
+        return _sum(reach)
 
     def count(windows: Column, twice: Column) -> Column:
         interleaved = F.flatten(F.transform(windows, lambda one, place: F.array(place.cast("long"), one)))
