@@ -52,7 +52,9 @@ class Page(HTMLParser):
         self.blocks: list[list[tuple[int, str]]] = [[]]
         self._open, self._open_tags = [0], Counter()
         self.feed(UNREADABLE.sub("", html))
-        self.close()
+        # What is left is the end of the text, or else a tag or comment that the page broke off in.
+        if not self.rawdata.startswith("<"):
+            self.close()
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in BLOCKS:

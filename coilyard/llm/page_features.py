@@ -24,6 +24,11 @@ HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNO
 LENGTH_STEPS, LENGTH_NAMES = (25, 100, 300), ("few words", "a line", "a paragraph", "a long paragraph")
 MOSTLY_LINKS = 0.7
 
+# In the choice of the core, a container of bare text may be a paragraph of the one around it, which so gets a share of
+# that text. Text that is marked as an article counts several times, and with a head start.
+PARAGRAPH_SHARE = 0.8
+MARKED_FACTOR, MARKED_CHARS = 5, 400
+
 # Each feature, with the log-odds for main text that training starts from and is drawn back to.
 NODE_PRIORS = {
     "marked as furniture": -12.0,
@@ -109,14 +114,19 @@ class Layout:
                 while holder and not self._can_hold_article(holder):
                     holder = elements[elements[holder].parent].block
                 held[holder] += element.n_chars
-                if holder == block and holder and self.kind[block] == LEAF:
-                    held[elements[elements[block].parent].block] += element.n_chars / 2
+                outer = elements[elements[block].parent].block
+                if holder == block > 0 and self.kind[block] == LEAF and elements[outer].tag not in ("html", "body", "tr"):
+                    held[outer] += PARAGRAPH_SHARE * element.n_chars
         titled = {element.parent for element in elements if element.tag == "h1"}
-        core = max(range(len(held)), key=lambda at: held[at] * (1 + (at in titled)) * (1 + 4 * self.is_article[at]))
-        outer = core
+
+        def claim(number: int) -> float:
+            is_marked = self.is_article[number] and held[number] > 0
+            return (MARKED_FACTOR * held[number] + MARKED_CHARS if is_marked else held[number]) * (1 + (number in titled))
+
+        core = outer = max(range(len(held)), key=claim)
         while outer >= 0 and not (self.is_tagged[outer] and elements[outer].tag == "article"):
             outer = elements[outer].parent
-        return max(outer, 0) or core
+        return core if outer < 0 else outer
 
     def _can_hold_article(self, number: int) -> bool:
         tag = self.page.elements[number].tag
