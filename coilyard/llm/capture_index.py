@@ -17,7 +17,11 @@ from coilyard.llm.frames import or_empty, other_columns
 from coilyard.operators.partitioning import task_count
 from coilyard.workspace import stage
 
-URL_PARTS = r"(?s)^(?:[a-z][a-z0-9+.-]*://(?:[^/?#]*@)?(?:www\d*\.)?([^/?#]*?)(?::(?:80|443))?(?=[/?#]|\z))?([^?#]*)\??([^#]*)"
+# Three groups: the host without user, "www" and default port; the path; and the query.
+URL_PARTS = (
+    r"(?s)^(?:[a-z][a-z0-9+.-]*://(?:[^/?#]*@)?(?:www\d*\.)?([^/?#]*?)(?::(?:80|443))?(?=[/?#]|\z))?"
+    r"([^?#]*)\??([^#]*)"
+)
 RANGE_CAPTURES = 100_000
 
 _KEY = ["url_key", "_time", "_page", "archive", "offset"]

@@ -69,12 +69,12 @@ def smith_waterman(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int
 
 
 def _align(items: pa.Array, passages: pa.Array) -> pa.Array:
-    found = [smith_waterman(item.values.to_numpy(), passage.values.to_numpy()) for item, passage in zip(items, passages)]
+    found = [smith_waterman(*(side.values.to_numpy() for side in pair)) for pair in zip(items, passages)]
     return pa.array(found, pa.struct(dict.fromkeys(["score", "start", "end"], pa.int32())))
 
 
 def _seeds(corpus: DataFrame, items: DataFrame) -> DataFrame:
-    """The rare n-grams of each ``item``, with their ``offset`` in it. One with a word that the corpus lacks is useless."""
+    """The rare n-grams of each ``item``, with their ``offset`` in it, less those with a word that the corpus lacks."""
     wanted = stage(items.select(F.explode("terms").alias("term")).select(F.xxhash64("term").alias("hash")).distinct())
     corpus_terms = corpus.select(F.explode("terms").alias("term"))
     found = corpus_terms.join(broadcast_if_small(wanted), F.xxhash64("term") == F.col("hash"), "left")
@@ -95,18 +95,20 @@ def _seeds(corpus: DataFrame, items: DataFrame) -> DataFrame:
     of_item = Window.partitionBy("item")
     ranked = chances.withColumn("rank", F.percent_rank().over(of_item.orderBy("chance")))
     rare = ranked.where((F.col("chance") <= MAX_CHANCE) | (F.col("rank") <= 0.5))
-    return rare.select("gram", "item", "n_words", "offset", F.least(F.count("*").over(of_item), F.lit(MIN_HITS)).alias("needed"))
+    needed = F.least(F.count("*").over(of_item), F.lit(MIN_HITS))
+    return rare.select("gram", "item", "n_words", "offset", needed.alias("needed"))
 
 
 def _passages(corpus: DataFrame, seeds: DataFrame) -> DataFrame:
     """Each suspect ``doc_id`` with its ``passages``: the words around every cluster of hits of one item."""
     hits = _places(corpus, "doc_id").select("doc_id", "place", "gram").join(broadcast_if_small(seeds), "gram")
-    diagonals = hits.groupBy("doc_id", "item", "n_words", "needed", (F.col("place") - F.col("offset")).alias("origin")).count()
+    diagonals = hits.groupBy("doc_id", "item", "n_words", "needed", F.expr("place - offset").alias("origin")).count()
     along = Window.partitionBy("doc_id", "item").orderBy("origin")
     marked = diagonals.withColumn("opens", F.col("origin") - F.lag("origin").over(along) > MAX_DRIFT)
     clusters = marked.withColumn("cluster", F.count_if("opens").over(along))
     first = F.greatest(F.min("origin") - MAX_DRIFT, F.lit(0))
-    passage = F.struct("item", first.alias("first"), (F.max("origin") + F.col("n_words") + MAX_DRIFT - first).alias("length"))
+    length = F.max("origin") + F.col("n_words") + MAX_DRIFT - first
+    passage = F.struct("item", first.alias("first"), length.alias("length"))
     return (
         clusters.groupBy("doc_id", "item", "n_words", "needed", "cluster")
         .agg(passage.alias("passage"), F.sum("count").alias("n_hits"))

@@ -61,7 +61,8 @@ def one_row_per_id(frame: DataFrame, key: str) -> DataFrame:
     is_repeated = named[key] == repeated[key]
     rivals = named.join(repeated, is_repeated, "left_semi")
     rivals = rivals.select(key, row.alias("row"), F.xxhash64(F.to_json(row)).alias("hash"))
-    return named.join(repeated, is_repeated, "left_anti").union(greatest_per_key(rivals, [key], ["hash"]).select("row.*"))
+    winners = greatest_per_key(rivals, [key], ["hash"]).select("row.*")
+    return named.join(repeated, is_repeated, "left_anti").union(winners)
 
 
 def sample_distinct(frame: DataFrame, most: int) -> DataFrame:

@@ -10,7 +10,19 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coilyard.llm import capture_index, contamination, language, licenses, main_text, mixing, quality, simhash, tokens, urls, warc
+from coilyard.llm import (
+    capture_index,
+    contamination,
+    language,
+    licenses,
+    main_text,
+    mixing,
+    quality,
+    simhash,
+    tokens,
+    urls,
+    warc,
+)
 from coilyard.llm.byte_pairs import load_vocabulary
 from coilyard.llm.frames import or_empty, spread_if_small
 from coilyard.sources.tables import read_table
@@ -74,7 +86,8 @@ def near_duplicates(
 def quality_verdicts(spark: SparkSession, data_dir: str, min_score: float = quality.MIN_SCORE) -> DataFrame:
     """Keep or reject every document by plain counts and by its likeness to the trusted documents."""
     docs = read_corpus(spark, data_dir).select("doc_id", "text")
-    judged = quality.judge_quality(docs, quality.fit_likelihood_ratios(docs, trusted_documents(spark, data_dir)), min_score)
+    ratios = quality.fit_likelihood_ratios(docs, trusted_documents(spark, data_dir))
+    judged = quality.judge_quality(docs, ratios, min_score)
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return judged.select("doc_id", *counts, "base_failed", "kept", "score")
 
@@ -96,7 +109,9 @@ def document_languages(
     return identified.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score", "spans")
 
 
-def benchmark_leaks(spark: SparkSession, data_dir: str, min_similarity: float = contamination.MIN_SIMILARITY) -> DataFrame:
+def benchmark_leaks(
+    spark: SparkSession, data_dir: str, min_similarity: float = contamination.MIN_SIMILARITY
+) -> DataFrame:
     """Say of every document whether it holds a verbatim or edited copy of a benchmark item, and where."""
     benchmark = read_table(spark, data_dir, "benchmark")
     return contamination.find_contamination(read_corpus(spark, data_dir), benchmark, min_similarity)

@@ -217,7 +217,8 @@ def _identify(texts: list[str], model: LanguageModel, penalty: float) -> list[tu
     score = certainty * won.max(axis=1) / np.maximum(n_letters, 1)
 
     spans, origin = [[] for _ in texts], words.text_bounds[text] + 1
-    for row, label, start, end in np.stack([text, language, words.start[first] - origin, words.end[last] - origin], 1).tolist():
+    starts, ends = words.start[first] - origin, words.end[last] - origin
+    for row, label, start, end in np.column_stack([text, language, starts, ends]).tolist():
         spans[row].append((model.languages[label], start, end))
     names = [model.languages[label] if count else UNDETERMINED for label, count in zip(winner, n_letters)]
     return list(zip(names, score.tolist(), n_letters.tolist(), spans))
@@ -259,7 +260,8 @@ def _count_features(labelled: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         for language in batch["language"].unique().to_pylist()
     )
     for language, group in groupby(parts, key=lambda part: part[0]):
-        counts = sum(Words(batches.strings(texts[rows])).counts() for _, texts in group for rows in batches.slices(texts))
+        slices = (batches.strings(texts[rows]) for _, texts in group for rows in batches.slices(texts))
+        counts = sum(Words(texts).counts() for texts in slices)
         seen = np.flatnonzero(counts).astype(np.int32)
         yield pa.record_batch({"language": np.full_like(seen, language), "feature": seen, "n": counts[seen]})
 

@@ -95,11 +95,11 @@ def patience_align(ours: Sequence[str], theirs: Sequence[str]) -> list[tuple[int
             aligned.append((a, b))
             a, b = a + 1, b + 1
         in_theirs = _unique_places(theirs, b, b_end)
-        anchors = [(place, in_theirs[word]) for word, place in _unique_places(ours, a, a_end).items() if word in in_theirs]
+        anchors = [(at, in_theirs[word]) for word, at in _unique_places(ours, a, a_end).items() if word in in_theirs]
         if anchors := longest_increasing(anchors):
             aligned += anchors
             posts = pairwise([(a - 1, b - 1), *anchors, (a_end, b_end)])
-            gaps += [(i + 1, i_end, j + 1, j_end) for (i, j), (i_end, j_end) in posts if i + 1 < i_end and j + 1 < j_end]
+            gaps += [(i + 1, i_end, j + 1, j_end) for (i, j), (i_end, j_end) in posts if min(i_end - i, j_end - j) > 1]
         elif a < a_end and b < b_end and ours[a_end - 1] == theirs[b_end - 1]:
             aligned.append((a_end - 1, b_end - 1))
             gaps.append((a, a_end - 1, b, b_end - 1))

@@ -87,7 +87,7 @@ def _message(log_odds: np.ndarray, coupling: np.ndarray) -> np.ndarray:
 def sum_product(
     own: np.ndarray, coupling: np.ndarray, parent: np.ndarray, levels: list[np.ndarray]
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Marginals of binary nodes in trees: of being 1, which earns ``own``, and of equalling the parent, ``coupling``."""
+    """Marginals of binary nodes in trees: of being 1, worth ``own``, and of equalling the parent, ``coupling``."""
     belief, sent_up, agrees = own.copy(), np.zeros(len(own)), np.zeros(len(own))
     for level in reversed(levels):
         sent_up[level] = _message(belief[level], coupling[level])
@@ -176,5 +176,6 @@ def extract_main_text(pages: DataFrame, model: ContentModel, html: str = "html")
     that is expected to be sorted rightly. A null page, or one without main text, gives an empty text. Each row is
     worked on by itself, so repeated rows stay; an empty table gives an empty result.
     """
-    extract = per_slice(lambda sources: _extract(sources, model), "struct<text: string, confidence: double>", PARSED_BYTES)
+    returns = "struct<text: string, confidence: double>"
+    extract = per_slice(lambda sources: _extract(sources, model), returns, PARSED_BYTES)
     return with_fields(pages, extract(html))

@@ -60,7 +60,8 @@ class Mix:
         begins = F.min(F.struct("slot", "slot_offset")).alias("begins")
         copies = self.pieces.groupBy("doc_id", "epoch").agg(begins, F.sum("n_tokens").alias("taken"))
         copies = stage(copies.select("doc_id", "epoch", "begins.*", "taken"))
-        return self.docs.select(*other_columns(self.docs, copies.columns[1:])).join(broadcast_if_small(copies), "doc_id")
+        docs = self.docs.select(*other_columns(self.docs, copies.columns[1:]))
+        return docs.join(broadcast_if_small(copies), "doc_id")
 
 
 def mix_sources(
@@ -132,7 +133,7 @@ def _sources(sizes: DataFrame, weights: Weights, budget_share: float, max_epochs
 
 
 def _running_total(frame: DataFrame, group: list[str], order: list[str], amount: Column) -> DataFrame:
-    """Add ``before``, the sum of ``amount`` over a group's earlier rows. A ``page`` column must rise along the order."""
+    """Add ``before``, the sum of ``amount`` over a group's earlier rows. Their ``page`` must rise along the order."""
     page = [*group, "page"]
     pages = frame.groupBy(*page).agg(F.sum(amount).alias("total"))
     earlier = F.sum("total").over(Window.partitionBy(*group).orderBy("page")) - F.col("total")
@@ -153,7 +154,7 @@ def _blocks(sized: DataFrame, block_tokens: int, seed: int) -> DataFrame:
     laid = _running_total(copies, ["source_no", "epoch"], ["draw", "doc_id"], F.col("size"))
     start = F.col("epoch") * F.col("source_size") + F.col("before")
     laid = laid.withColumns({"start": start, "end": F.least(start + F.col("size"), "quota")}).where("start < end")
-    cut = laid.withColumn("block", F.explode(F.expr(f"sequence(start div {block_tokens}, (end - 1) div {block_tokens})")))
+    cut = laid.selectExpr("*", f"explode(sequence(start div {block_tokens}, (end - 1) div {block_tokens})) AS block")
     block_start = F.col("block") * block_tokens
     first = F.greatest("start", block_start)
     return cut.select(
@@ -176,7 +177,8 @@ def _slots(sources: DataFrame) -> DataFrame:
     n_blocks = sources.agg(F.sum("n_blocks")).first()[0] or 0
     cell_blocks = n_blocks // N_CELLS + 1
     cells = F.expr(f"sequence(blocks_before div {cell_blocks}, (blocks_before + n_blocks - 1) div {cell_blocks})")
-    stretches = sources.where("n_blocks > 0").select("source_no", "blocks_before", "n_blocks", F.explode(cells).alias("cell"))
+    stretches = sources.where("n_blocks > 0").select("source_no", "blocks_before", "n_blocks")
+    stretches = stretches.withColumn("cell", F.explode(cells))
 
     fraction = (F.col("slot") + 1).cast("decimal(15, 0)") * F.lit(GOLDEN_FRACTION) % 1
     points = sources.sparkSession.range(2 * n_blocks).toDF("slot")

@@ -102,7 +102,7 @@ class Layout:
         return [2 * held > landmarks[0] and n_paragraphs > 0 for held, n_paragraphs in zip(landmarks, paragraphs)]
 
     def _wraps_page(self, number: int) -> bool:
-        """A page-wide form, a wrapper named "has-sidebar" or an unclosed menu holds the article and most of the text."""
+        """A page-wide form, a wrapper named "has-sidebar" or an unclosed menu holds the article and most text."""
         prose, all_prose = (self.n_chars[at] - self.link_chars[at] for at in (number, 0))
         return 2 * prose > all_prose and self._holds_article[number]
 
@@ -115,13 +115,15 @@ class Layout:
                     holder = elements[elements[holder].parent].block
                 held[holder] += element.n_chars
                 outer = elements[elements[block].parent].block
-                if holder == block > 0 and self.kind[block] == LEAF and elements[outer].tag not in ("html", "body", "tr"):
+                is_nested = elements[outer].tag not in ("html", "body", "tr")
+                if holder == block > 0 and self.kind[block] == LEAF and is_nested:
                     held[outer] += PARAGRAPH_SHARE * element.n_chars
         titled = {element.parent for element in elements if element.tag == "h1"}
 
         def claim(number: int) -> float:
             is_marked = self.is_article[number] and held[number] > 0
-            return (MARKED_FACTOR * held[number] + MARKED_CHARS if is_marked else held[number]) * (1 + (number in titled))
+            n_chars = MARKED_FACTOR * held[number] + MARKED_CHARS if is_marked else held[number]
+            return 2 * n_chars if number in titled else n_chars
 
         core = outer = max(range(len(held)), key=claim)
         while outer >= 0 and not (self.is_tagged[outer] and elements[outer].tag == "article"):
@@ -178,9 +180,9 @@ class Layout:
         return [name for name, is_found in found.items() if is_found]
 
     def marked_text(self) -> str | None:
-        """The text of the page's one ``article``, or else one ``main``, less furniture; None if there is no such one."""
+        """The text of the page's one ``article``, or else its one ``main``, less furniture; None without either."""
         for tag in ("article", "main"):
-            is_it = [element.tag == tag and is_article for element, is_article in zip(self.page.elements, self.is_article)]
+            is_it = [element.tag == tag and marked for element, marked in zip(self.page.elements, self.is_article)]
             if sum(is_it) == 1:
                 return self.page.text([a and not b for a, b in zip(self.page.inherited(is_it), self.in_furniture)])
         return None

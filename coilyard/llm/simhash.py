@@ -49,7 +49,8 @@ class Ring:
 
     def chain(self, start: int, length: int) -> int:
         """The bits of ``length`` consecutive segments."""
-        return sum(1 << bit for bit in range(BITS) if (bit * self.n_segments // BITS - start) % self.n_segments < length)
+        segments = {(start + step) % self.n_segments for step in range(length)}
+        return sum(1 << bit for bit in range(BITS) if bit * self.n_segments // BITS in segments)
 
     def longest_chain(self, budget: int) -> int:
         """The most segments whose proportional share of the differences, rounded down, is within ``budget``."""
@@ -143,7 +144,7 @@ def group_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> D
 
 def _links(classes: DataFrame, ring: Ring) -> DataFrame:
     """Links that connect the same nodes as all pairs within the distance would, but at most one per bucket member."""
-    keys = [record(start=start, mask=F.lit(int(np.uint64(mask).view(np.int64))).cast("long")) for start, mask in ring.keys()]
+    keys = [record(start=start, mask=F.expr(f"{np.uint64(mask).view(np.int64)}L")) for start, mask in ring.keys()]
     members = classes.select("*", F.inline(F.array(*keys))).select(
         F.xxhash64("start", "mask", F.col("fingerprint").bitwiseAND(F.col("mask"))).alias("bucket"),
         "start",

@@ -30,7 +30,8 @@ CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 def _kind(character: str) -> int:
     """Ask the tokenizer's own splitter, whose Unicode tables may be newer or older than Python's."""
     split = ByteLevel(add_prefix_space=False).pre_tokenize_str
-    joins = (kind for kind, sample in ((LETTER, "a"), (NUMBER, "1"), (SIGN, "!")) if len(split(sample + character)) == 1)
+    samples = {LETTER: "a", NUMBER: "1", SIGN: "!"}
+    joins = (kind for kind, sample in samples.items() if len(split(sample + character)) == 1)
     return next(joins, SPACE)
 
 
@@ -91,7 +92,9 @@ def _plain_tables(texts: list[str], vocabulary: Vocabulary, kinds: batches.Chara
     return [counts[start:end] - counts[start] for start, end in pairwise(edges.tolist())]
 
 
-def prefix_tables(texts: list[str], vocabulary: Vocabulary, kinds: batches.CharacterTable | None = None) -> list[np.ndarray]:
+def prefix_tables(
+    texts: list[str], vocabulary: Vocabulary, kinds: batches.CharacterTable | None = None
+) -> list[np.ndarray]:
     """For each text, the number of tokens of its first 0, 1, 2, ... characters.
 
     A special string is one token once it is complete, and ordinary text until then. Nothing merges across its end.
@@ -110,7 +113,9 @@ def prefix_tables(texts: list[str], vocabulary: Vocabulary, kinds: batches.Chara
     return tables
 
 
-def with_prefix_tokens(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", keep_text: bool = True) -> DataFrame:
+def with_prefix_tokens(
+    docs: DataFrame, vocabulary: Vocabulary, text: str = "text", keep_text: bool = True
+) -> DataFrame:
     """Add ``prefix_tokens``, whose entry i, from 0, is the number of tokens of the text's first i characters.
 
     It replaces a column of that name. A null text is an empty one, with the table [0]. Each row is counted by itself,
@@ -125,7 +130,8 @@ def with_prefix_tokens(docs: DataFrame, vocabulary: Vocabulary, text: str = "tex
         for part in (batch[own] for batch in rows for own in batches.slices(batch[text])):
             tables = prefix_tables(batches.strings(part[text]), vocabulary, kinds)
             offsets = np.cumsum([0, *map(len, tables)], dtype=np.int32)
-            yield part.select(names).append_column(PREFIX_TOKENS, pa.ListArray.from_arrays(offsets, np.concatenate(tables)))
+            column = pa.ListArray.from_arrays(offsets, np.concatenate(tables))
+            yield part.select(names).append_column(PREFIX_TOKENS, column)
 
     return docs.mapInArrow(count, StructType([*kept, StructField(PREFIX_TOKENS, ArrayType(IntegerType()))]))
 

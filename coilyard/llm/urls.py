@@ -52,7 +52,7 @@ class Rule(NamedTuple):
 
 
 def split_url(url: Column | str) -> Column:
-    """A struct of ``host``, with A-Z lower-cased, and ``path``. Both are empty for a null URL or one without ``://``."""
+    """A struct of ``host``, with A-Z lower-cased, and ``path``; both empty for a null or a text without ``://``."""
     host, path = (F.coalesce(F.regexp_extract(url, HOST_AND_PATH, group), F.lit("")) for group in (1, 2))
     return record(host=F.translate(host, string.ascii_uppercase, string.ascii_lowercase), path=path)
 
@@ -93,13 +93,15 @@ def judge_urls(
     verdict = F.coalesce("ruling.verdict", F.when(F.col("purity") >= reject_purity, BLOCK).otherwise(ALLOW))
     added = ["host", "path", "ruling.rule", verdict.alias("verdict"), "template", "purity"]
     taken = judged.select(*added).columns
-    return judged.select(*(F.col("page")[name].alias(name) for name in pages.columns if name.lower() not in taken), *added)
+    kept = (F.col("page")[name].alias(name) for name in pages.columns if name.lower() not in taken)
+    return judged.select(*kept, *added)
 
 
 def _shape(path: str) -> Column:
     """A path's segments, with variable parts as ``*`` and those below the tree as ``**``."""
     segments = F.regexp_extract_all(F.regexp_replace(path, VARIABLE, "*"), F.lit("[^/]+"), 0)
-    return F.when(F.size(segments) > TREE_DEPTH, F.array_append(F.slice(segments, 1, TREE_DEPTH), "**")).otherwise(segments)
+    with_tail = F.array_append(F.slice(segments, 1, TREE_DEPTH), "**")
+    return F.when(F.size(segments) > TREE_DEPTH, with_tail).otherwise(segments)
 
 
 def _sums() -> list[Column]:
@@ -133,7 +135,7 @@ def _branches(children: DataFrame) -> DataFrame:
     nodes = bands.groupBy(*_NODE).agg(F.sort_array(F.collect_list(group)).alias("groups"))
     groups = F.col("groups").cast(nodes.schema["groups"].dataType.simpleString())
     merged = nodes.select(*_NODE, F.inline(F.aggregate(F.slice(groups, 2, N_BANDS), F.slice(groups, 1, 1), _merge)))
-    name = F.when(F.col("first") == F.col("last"), F.col("first")).otherwise(F.format_string("{%s..%s}", "first", "last"))
+    name = F.expr("IF(first = last, first, format_string('{%s..%s}', first, last))")
     named = merged.select(*_NODE, F.explode("bands").alias("band"), name.alias("branch"))
     return children.join(named, [*_NODE, "band"], "left").select(
         *_NODE, "segment", F.coalesce("branch", "segment").alias("branch")

@@ -46,13 +46,15 @@ def test_edited_copies_are_found_and_chance_is_not(spark, monkeypatch, broadcast
         *[reworded(popular)] * 20,
     ]
     innocent = [item[:6], sorted(item), ["too", "short"], *[[]] * 30]
-    texts = [f"{prose(at, 30)} {' '.join(words)} {prose(at + 500, 30)}" for at, words in enumerate(copies + innocent, 10)]
+    passages = enumerate(map(" ".join, copies + innocent), 10)
+    texts = [f"{prose(seed, 30)} {passage} {prose(seed + 500, 30)}" for seed, passage in passages]
     texts += [*ODD_TEXTS, f"{prose(3, 60_000)} {' '.join(item)} {prose(4, 500)} {' '.join(popular)}"]
     items = [(7, " ".join(item)), (9, " ".join(item)), (8, " ".join(popular)), (5, "too short"), (6, None), (None, "")]
     found = in_order(contamination.find_contamination(documents(spark, texts), small_frame(spark, items, ITEMS)))
 
     assert [row.doc_id for row in found if row.contaminated] == [*range(len(copies)), len(texts) - 1]
-    assert len(found) == len(texts) and all((row.similarity > 0) == bool(row.leaks) == row.contaminated for row in found)
+    assert len(found) == len(texts)
+    assert all((row.similarity > 0) == bool(row.leaks) == row.contaminated for row in found)
     assert [tuple(leak) for row in found[:2] for leak in row.leaks] == [(1.0, 7, 30, 70)] * 2
     assert found[2].similarity == (2 * 32 - 7) / 80
     assert {(leak.item_id, leak.start_word) for leak in found[-1].leaks} == {(7, 60_000), (8, 60_540)}

@@ -37,7 +37,8 @@ def test_held_out_documents_are_named_rightly(spark):
 
 def test_held_out_labels_and_sources_have_no_influence(spark, tmp_path):
     docs = read_rows(shared_tables("sf0.001"), "documents")
-    spoilt = [doc | {"lang": "xx", "source": "x"} if zlib.crc32(b"%d" % doc["doc_id"]) % 3 == 1 else doc for doc in docs]
+    changes = {"lang": "xx", "source": "x"}
+    spoilt = [doc | changes if zlib.crc32(b"%d" % doc["doc_id"]) % 3 == 1 else doc for doc in docs]
     folders = shared_tables("sf0.001"), write_tables(tmp_path, documents=spoilt)
     honest, other = (rows_of(jobs.document_languages(spark, folder)) for folder in folders)
     assert honest == other

@@ -34,7 +34,8 @@ def test_alignments_rise_and_pair_equal_words():
     for _ in range(300):
         ours, theirs = (draw.choices("abcdefgh", k=draw.randint(0, 15)) for _ in range(2))
         pairs = licenses.patience_align(ours, theirs)
-        assert all(ours[a] == theirs[b] for a, b in pairs) and all(p[0] < q[0] and p[1] < q[1] for p, q in pairwise(pairs))
+        assert all(ours[a] == theirs[b] for a, b in pairs)
+        assert all(a < next_a and b < next_b for (a, b), (next_a, next_b) in pairwise(pairs))
 
 
 def test_every_template_is_told_from_its_relatives(spark):

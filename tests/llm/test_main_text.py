@@ -34,7 +34,8 @@ LAYOUTS = {
     ),
     "nameless": (
         f"<div class=x1>{LINKS}</div><div class=x2>{NOISE}</div><div class=x3><div class=x4>{PARAGRAPHS}{LINKS}</div>"
-        f"<div class=x5><h3>More</h3>{LINKS}<p>{NOISE}</div><div class=x6>{f'<div><p>{C} {NOISE}</div>' * 6}</div></div>"
+        f"<div class=x5><h3>More</h3>{LINKS}<p>{NOISE}</div>"
+        f"<div class=x6>{f'<div><p>{C} {NOISE}</div>' * 6}</div></div>"
         f"<div class=x7>{NOISE}</div>",
         ARTICLE,
     ),
@@ -68,7 +69,8 @@ LAYOUTS = {
 def extracted(spark) -> dict:
     labelled = main_text.label_by_markup(read_table(spark, shared_tables("sf0.001"), "pages"))
     pages = small_frame(spark, [(name, page) for name, (page, _) in LAYOUTS.items()], "name string, html string")
-    return dict(main_text.extract_main_text(pages, main_text.fit_content_model(labelled)).select("name", "text").collect())
+    found = main_text.extract_main_text(pages, main_text.fit_content_model(labelled))
+    return dict(found.select("name", "text").collect())
 
 
 @pytest.mark.parametrize("name", LAYOUTS)
@@ -94,7 +96,8 @@ def test_labels_teach_the_model(spark):
     pages = small_frame(spark, [*map(page, range(12)), (None, "x"), ("x", None)], "html string, main_text string")
     unseen = small_frame(spark, [(page(20)[0], 1)] * 2, "html string, text int")
     assert "Heading" in main_text.extract_main_text(unseen, main_text.ContentModel()).first().text
-    assert rows_of(main_text.extract_main_text(unseen, main_text.fit_content_model(pages)).select("text")) == [page(20)[1:]] * 2
+    taught = main_text.extract_main_text(unseen, main_text.fit_content_model(pages))
+    assert rows_of(taught.select("text")) == [page(20)[1:]] * 2
 
 
 def test_articles_of_a_whole_table_from_a_few_labelled_pages(spark):

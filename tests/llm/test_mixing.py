@@ -65,7 +65,7 @@ def test_the_stream_has_full_blocks_in_even_proportion(spark):
 def test_documents_come_once_per_epoch_with_their_columns(spark):
     rows = [(1, "a", "x y", "old", 5)] * 2 + [(2, "b", "x " * 9, "old", 6), (None, "a", "x", "old", 7)]
     docs = small_frame(spark, rows, "doc_id long, source string, text string, slot string, size int")
-    mixed = mixing.mix_sources(docs, {"a": 1}).documents().select("doc_id", "size", "epoch", "slot", "slot_offset", "taken")
+    mixed = mixing.mix_sources(docs, {"a": 1}).documents().drop("source", "text")
     assert rows_of(mixed) == [(1, 5, epoch, 0, 2 * epoch, 2) for epoch in range(3)]
     with pytest.raises(ValueError):
         mixing.mix_sources(docs, [1, -1])

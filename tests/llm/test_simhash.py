@@ -31,7 +31,10 @@ def plain_components(prints: list[int], max_distance: int) -> list[int]:
 @pytest.fixture
 def tiny_batches(spark):
     """Many small tasks and batches, so that no one of them sees a whole component."""
-    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.execution.arrow.maxRecordsPerBatch": 97}
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": 97,
+    }
     for name, value in settings.items():
         spark.conf.set(name, value)
     yield
@@ -71,7 +74,8 @@ def test_every_spread_of_differences_has_a_viable_chain(max_distance):
 def test_chains_prune_nearly_all_chance_candidates():
     ring, differing = simhash.Ring(3), np.random.default_rng(0).integers(0, 2**64, 100_000, np.uint64)
     start, mask = ring.keys()[0]
-    within = [np.bitwise_count(differing & ~np.uint64(mask) & chains[start]) <= budget for budget, chains in ring.checks()]
+    differing &= ~np.uint64(mask)
+    within = [np.bitwise_count(differing & chains[start]) <= budget for budget, chains in ring.checks()]
     assert np.all(within, axis=0).mean() < 0.001
 
 
@@ -92,7 +96,7 @@ def test_crowded_buckets_and_long_chains_lose_no_link(spark, monkeypatch, tiny_b
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text, other = prose(1, 300), prose(2, 300)
-    rows = [(4, text, 1), (4, text, 1), (9, text.upper(), 2), (5, other, 3), (None, "no id", 4), (7, None, 5), (8, "", 6)]
+    rows = [(4, text, 1), (4, text, 1), (9, text.upper(), 2), (5, other, 3), (None, "x", 4), (7, None, 5), (8, "", 6)]
     docs = small_frame(spark, rows, "doc_id long, text string, component_id int")
     assert rows_of(simhash.drop_near_duplicates(docs)) == [(4, text, 1), (5, other, 3), (7, None, 5)]
 

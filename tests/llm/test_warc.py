@@ -26,7 +26,8 @@ def test_equal_payloads_revisit_the_least_page(spark, tmp_path):
     for page in reversed(pages):
         payload, first = (page["html"] or "").encode(), least[page["html"] or ""]
         kind = ("response", None) if first == page["page_id"] else ("revisit", first)
-        expected.append((page["page_id"], len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(), *kind))
+        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        expected.append((page["page_id"], len(payload), digest, *kind))
     found = jobs.archive_pages(spark, write_tables(tmp_path / "in", pages=pages), tmp_path / "out")
     assert [row[:5] for row in rows_of(found)] == expected
 
@@ -77,11 +78,13 @@ def test_url_keys(spark):
 
 def test_histories_are_ordered_across_runs_and_ranges(spark, monkeypatch):
     monkeypatch.setattr(capture_index, "RANGE_CAPTURES", 40)
-    draw, urls = random.Random(4), [None, "http://é.net/", *["http://hot.net/"] * 30, *(f"http://s{n}.net/" for n in range(40))]
+    draw = random.Random(4)
+    urls = [None, "http://é.net/", *["http://hot.net/"] * 30, *(f"http://s{n}.net/" for n in range(40))]
     times = [None, *(datetime(1969 + year, 1, 1) for year in range(9))]
     rows = [(draw.choice(urls), draw.choice(times), draw.choice([None, 1, 2]), "file", at, "old") for at in range(600)]
     schema = "url string, captured_at timestamp_ntz, page_id long, archive string, offset long, position string"
-    index = in_order(capture_index.index_captures(small_frame(spark, rows + rows[:5], schema).repartition(7)), "position")
+    records = small_frame(spark, rows + rows[:5], schema).repartition(7)
+    index = in_order(capture_index.index_captures(records), "position")
 
     order = [(row.url_key, row.captured_at or datetime.min, row.page_id or 0, row.offset) for row in index]
     assert [row.position for row in index] == list(range(605)) and order == sorted(order)
