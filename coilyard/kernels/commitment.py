@@ -1,8 +1,15 @@
-"""Deciding which plants of one grid run in which hours of one day."""
+"""Deciding which plants of one grid run in which hours of one day.
+
+Once each hour's load and each ramp has a price, the plants no longer depend on each other, and one pass over the hours
+gives every plant its best schedule. The few plants that prices leave in doubt are then taken through the hours
+together, which both bounds the least cost from below and improves a real schedule.
+"""
 
 import heapq
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 
@@ -11,6 +18,21 @@ from coilyard.kernels.simplex import Program
 FREE, OFF, ON = -1, 0, 1
 OUTPUT_TOLERANCE = 1e-7
 
+# Prices move for this many steps at a time, along the shortfalls averaged with this weight on the latest.
+PRICE_STEPS, AVERAGING = 150, 0.08
+
+# How many plants are taken together for a bound, at the first try, the second, and so on.
+BOUNDING_PLANTS = (10, 13, 16, 18)
+
+# So many plants are rescheduled together, in changing groups, until so many groups in a row have gained nothing.
+IMPROVING_PLANTS, STALE_GROUPS = 8, 4
+
+
+class Schedule(NamedTuple):
+    cost: float = np.inf
+    on: np.ndarray | None = None
+    outputs: np.ndarray | None = None
+
 
 @dataclass(frozen=True)
 class Day:
@@ -25,81 +47,195 @@ class Day:
     startup_cost: np.ndarray
     must_run: np.ndarray
 
+    @cached_property
+    def undecided(self) -> np.ndarray:
+        return np.where(self.must_run, ON, FREE).repeat(len(self.loads), axis=1)
+
+    @cached_property
+    def limits(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The hourly totals and the changes of slow plants as rows over all outputs, with their least and most."""
+        plants, hours = self.unit_costs.shape
+        slow = np.flatnonzero(self.ramp_mw < self.capacity)
+        changes = np.kron(np.eye(plants)[slow], np.diff(np.eye(hours), axis=0))
+        ramps = self.ramp_mw[slow].repeat(hours - 1)
+        return np.vstack([np.tile(np.eye(hours), plants), changes]), np.r_[self.loads, -ramps], np.r_[self.loads, ramps]
+
+    def merit_order(self, states: np.ndarray, costs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The cheapest outputs regardless of ramps, and the hours whose load they meet. States may be stacked."""
+        least = (states == ON) * self.min_mw
+        order, hours = np.argsort(costs, axis=0, kind="stable"), np.arange(len(self.loads))
+        room = ((states != OFF) * self.capacity - least)[..., order, hours]
+        wanted = self.loads - least.sum(axis=-2, keepdims=True) - (room.cumsum(axis=-2) - room)
+        least[..., order, hours] += wanted.clip(0, room)
+        return least, np.abs(least.sum(axis=-2) - self.loads) <= OUTPUT_TOLERANCE + 1e-13 * self.loads
+
     def dispatch(self, states: np.ndarray, surcharge: np.ndarray | float = 0.0) -> np.ndarray | None:
         """The cheapest outputs that meet loads and ramps. A free plant may give anything up to its capacity."""
-        plants, hours = states.shape
-        slow = np.flatnonzero(self.ramp_mw < self.capacity)
-        hourly_totals, changes = np.tile(np.eye(hours), plants), np.diff(np.eye(hours), axis=0)
-        matrix = np.vstack([hourly_totals, np.kron(np.eye(plants)[slow], changes)])
-        ramps = np.repeat(self.ramp_mw[slow], hours - 1)
-        lower = np.concatenate([((states == ON) * self.min_mw).ravel(), self.loads, -ramps])
-        upper = np.concatenate([((states != OFF) * self.capacity).ravel(), self.loads, ramps])
-        _, outputs = Program((self.unit_costs + surcharge).ravel(), matrix).solve(lower, upper)
+        outputs, is_met = self.merit_order(states, self.unit_costs + surcharge)
+        if not is_met.all():
+            return None
+        if (np.abs(np.diff(outputs)) <= self.ramp_mw + OUTPUT_TOLERANCE).all():
+            return outputs
+        rows, least, most = self.limits
+        lower, upper = np.append((states == ON) * self.min_mw, least), np.append((states != OFF) * self.capacity, most)
+        _, outputs = Program((self.unit_costs + surcharge).ravel(), rows).solve(lower, upper)
         return None if outputs is None else outputs.reshape(states.shape)
 
-    def complete(self, states: np.ndarray, hourly_cost: np.ndarray) -> tuple[np.ndarray, float]:
-        """Settle the free hours at the least hourly and switching cost, and return that cost too."""
-        on_costs = np.where(states == OFF, np.inf, hourly_cost)
-        costs = np.stack([np.where(states == ON, np.inf, 0.0), on_costs], axis=2)
-        for hour in range(1, states.shape[1]):
-            costs[:, hour] += np.minimum(costs[:, hour - 1], costs[:, hour - 1, ::-1] + self.startup_cost)
-        settled, switching = np.empty_like(states), 0.0
-        for hour in reversed(range(states.shape[1])):
-            settled[:, hour] = (costs[:, hour] + switching).argmin(axis=1)
-            switching = self.startup_cost * (settled[:, [hour]] != [OFF, ON])
-        return settled, costs[:, -1].min(axis=1).sum()
-
-    def relax(self, states: np.ndarray) -> tuple[float, np.ndarray | None]:
-        """A lower bound on every completion of ``states``: a free plant pays operating cost only pro rata."""
-        surcharge = (states == FREE) * self.operating_cost / np.where(self.capacity > 0, self.capacity, 1.0)
-        outputs = self.dispatch(states, surcharge)
+    def complete(self, states: np.ndarray, hourly_cost: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Settle the free hours at the least hourly and switching cost, and return that cost of each plant too."""
+        extra, switch = self._extra_costs(states, hourly_cost), self.startup_cost[:, 0]
+        on = extra < 0
+        for hour in reversed(range(len(extra) - 1)):
+            on[hour] = extra[hour] < np.where(on[hour + 1], switch, -switch)
+        return on.T, self._fixed_costs(on.T, hourly_cost)
+
+    def _extra_costs(self, states: np.ndarray, hourly_cost: np.ndarray) -> np.ndarray:
+        """By hour and plant, how much more the best way up to that hour costs if it ends on than if it ends off."""
+        extra = np.select([states == ON, states == OFF], [-np.inf, np.inf], hourly_cost).T.copy()
+        switch = self.startup_cost[:, 0]
+        for hour in range(1, len(extra)):
+            extra[hour] += np.minimum(np.maximum(extra[hour - 1], -switch), switch)
+        return extra
+
+    def _fixed_costs(self, on: np.ndarray, hourly_cost: np.ndarray) -> np.ndarray:
+        return (on * hourly_cost).sum(axis=1) + (np.diff(on) * self.startup_cost).sum(axis=1)
+
+    def run(self, on: np.ndarray) -> Schedule:
+        outputs = self.dispatch(on)
         if outputs is None:
-            return np.inf, None
-        _, fixed = self.complete(states, (states == ON) * self.operating_cost)
-        return ((self.unit_costs + surcharge) * outputs).sum() + fixed, outputs
+            return Schedule()
+        fixed = self._fixed_costs(on, self.operating_cost).sum()
+        return Schedule((self.unit_costs * outputs).sum() + fixed, on, outputs)
 
-    def realise(self, states: np.ndarray, relaxed: np.ndarray) -> tuple[float, np.ndarray, np.ndarray | None]:
+    def realise(self, states: np.ndarray, relaxed: np.ndarray) -> Schedule:
         """A real schedule near relaxed outputs. A plant idles through a pause where that beats switching twice."""
         used = relaxed > OUTPUT_TOLERANCE
         prices = np.where(used, self.unit_costs, 0.0).max(axis=0)
         idling = self.operating_cost + self.min_mw * np.maximum(self.unit_costs - prices, 0.0)
-        needed = np.where(used, ON, states)
-        for settled in (self.complete(needed, idling)[0], np.maximum(needed, OFF)):
-            cost, outputs = self.relax(settled)
-            if outputs is not None:
+        found = self.run(self.complete(np.where(used, ON, states), idling)[0])
+        return self.run(used | (states == ON)) if found.on is None else found
+
+    def improve(self, best: Schedule, prices: np.ndarray, group: np.ndarray) -> Schedule:
+        """Reschedule a group of plants, while the others stay on or off as they are and make up its output."""
+        states = best.on.astype(int)
+        states[group] = self.undecided[group]
+        return min(best, self.run(self.jointly(states, prices, group)[1] == ON), key=_cost)
+
+    def bound(
+        self, states: np.ndarray, prices: np.ndarray, cost: float, gap: float
+    ) -> tuple[float, np.ndarray, np.ndarray]:
+        """A lower bound on every completion of ``states``, its prices, and how often each plant ran at such prices.
+
+        Prices rise where the plants' own choices fall short of a limit, until ``cost`` is proven within the gap.
+        """
+        (rows, least, most), best, stride, trial = self.limits, -np.inf, 0.3, prices
+        shares = levels = 0.0
+        for step in range(PRICE_STEPS):
+            net = self.unit_costs - (trial @ rows).reshape(states.shape)
+            outputs = np.where(net < 0, self.capacity, self.min_mw)
+            on, costs = self.complete(states, self.operating_cost + net * outputs)
+            value, weight = costs.sum() + trial @ np.where(trial > 0, least, most), max(AVERAGING, 1 / (step + 1))
+            shares, levels = shares + weight * (on - shares), levels + weight * (rows @ (on * outputs).ravel() - levels)
+            stride *= 1.2 if value > best else 0.96
+            if value > best:
+                best, prices = value, trial
+            shortfall = np.select([prices > 0, prices < 0], [least, most], levels.clip(least, most)) - levels
+            if _is_proven(cost, best, gap) or not shortfall.any():
                 break
-        return cost, settled, outputs
+            trial = prices + stride * min(cost - best, abs(best) + 1) * shortfall / (shortfall @ shortfall)
+            trial[(least < most) & (trial * prices < 0)] = 0.0
+        return best, prices, shares
 
-    def branches(self, states: np.ndarray, relaxed: np.ndarray) -> list[np.ndarray]:
-        """Both ways to settle one free hour: one below its plant's minimum, else the one most underpaid."""
-        free = states == FREE
-        if not free.any():
-            return []
-        unpaid = self.operating_cost * (1 - relaxed / np.maximum(self.capacity, OUTPUT_TOLERANCE))
-        cases = [~free, relaxed <= OUTPUT_TOLERANCE, relaxed < self.min_mw]
-        chosen = np.arange(states.size) == np.select(cases, [-np.inf, -1.0, np.inf], unpaid).argmax()
-        return [np.where(chosen.reshape(states.shape), state, states) for state in (OFF, ON)]
+    def jointly(self, states: np.ndarray, prices: np.ndarray, group: np.ndarray) -> tuple[float, np.ndarray]:
+        """A closer bound, from the cheapest way through a group's on/off sets, and the states with that way fixed.
+
+        Loads are met exactly. Ramps keep their prices, and the other plants pay their fixed costs pro rata.
+        """
+        (rows, least, most), hours = self.limits, len(self.loads)
+        net = self.unit_costs - (prices @ rows).reshape(states.shape)
+        extra = self._extra_costs(states, self.operating_cost + np.minimum(net * self.capacity, net * self.min_mw))
+        switch_prices = extra.T[:, :-1].clip(-self.startup_cost, self.startup_cost)
+        fixed = self.operating_cost - np.diff(switch_prices, prepend=0, append=0)
+        fixed[group], sets = self.operating_cost[group], np.arange(2 ** len(group))
+        flags, is_relaxed = sets[:, None] >> np.arange(len(group)) & 1, states == FREE
+        is_relaxed[group] = False
+        costs = net + prices[:hours] + is_relaxed * self.per_mw(np.maximum(fixed, 0))
+
+        def hourly_costs(some: np.ndarray) -> np.ndarray:
+            tried = states[None].repeat(len(some), axis=0)
+            tried[:, group] = some[:, :, None]
+            outputs, is_met = self.merit_order(tried, costs)
+            is_met &= (states[group] != 1 - tried[:, group]).all(axis=1)
+            pays = (tried == ON) | is_relaxed & (fixed < 0)
+            return np.where(is_met, (outputs * costs + pays * fixed).sum(axis=1), np.inf)
+
+        totals = np.hstack([hourly_costs(flags[first : first + 128]).T for first in sets[::128]]).copy()
+        for hour in range(1, hours):
+            reached = totals[hour - 1]
+            for bit, switch in enumerate(self.startup_cost[group, 0]):
+                reached = np.minimum(reached, reached[sets ^ 1 << bit] + switch)
+            totals[hour] += reached
+        way, switching = states.copy(), 0.0
+        for hour in reversed(range(hours)):
+            way[group, hour] = flags[(totals[hour] + switching).argmin()]
+            switching = (flags != way[group, hour]) @ self.startup_cost[group, 0]
+        return totals[-1].min() + (prices * np.where(prices > 0, least, most))[hours:].sum(), way
 
+    def per_mw(self, cost: np.ndarray) -> np.ndarray:
+        return cost / np.where(self.capacity > 0, self.capacity, 1.0)
 
-def schedule(day: Day, gap: float, max_branches: int) -> tuple[np.ndarray, np.ndarray, float, float] | None:
-    """On flags, outputs, their cost and a lower bound on the least cost; None only if no schedule exists.
 
-    Rounding the relaxation is usually provably within ``gap`` at once. Otherwise the search branches, lowest bound
-    first, until the gap is proven, or until it has a schedule and has spent its branches.
+def _cost(found: Schedule) -> float:
+    return found.cost
+
+
+def _is_proven(cost: float, bound: float, gap: float) -> bool:
+    return bound > -np.inf and cost <= bound + gap * abs(bound) + OUTPUT_TOLERANCE
+
+
+def schedule(day: Day, gap: float) -> tuple[np.ndarray, np.ndarray, float, float] | None:
+    """On flags, outputs, their cost and a lower bound within ``gap`` of it; None only if no schedule exists.
+
+    Where prices alone leave a wider gap, the plant hour that they leave most in doubt is fixed both ways, and each
+    way is priced again. That goes on until the gap is proven.
     """
-    cost, on, outputs, queue, order = np.inf, None, None, [], count()
-    unsolved = [np.where(day.must_run, ON, FREE).repeat(len(day.loads), axis=1)]
-    for spent in count():
-        for states in unsolved:
-            bound, relaxed = day.relax(states)
-            if relaxed is not None:
-                heapq.heappush(queue, (bound, -next(order), states, relaxed))
-        if not queue:
-            return None if outputs is None else (on, outputs, cost, cost)
-        bound, _, states, relaxed = heapq.heappop(queue)
-        rounded_cost, settled, rounded = day.realise(states, relaxed)
-        if rounded_cost < cost:
-            cost, on, outputs = rounded_cost, settled == ON, rounded
-        if outputs is not None and (cost <= bound + gap * abs(bound) or spent >= max_branches):
-            return on, outputs, cost, min(bound, cost)
-        unsolved = day.branches(states, relaxed)
+    best, order, draws = Schedule(), count(), np.random.default_rng(0)
+    pro_rata = day.per_mw(day.operating_cost)
+    cases = [(-np.inf, 0, day.undecided, None)]
+    while cases and not _is_proven(best.cost, cases[0][0], gap):
+        inherited, _, states, prices = heapq.heappop(cases)
+        free = states == FREE
+        if (relaxed := day.dispatch(states, free * pro_rata)) is None:
+            continue
+        best, used = min(best, day.realise(states, relaxed), key=_cost), relaxed > OUTPUT_TOLERANCE
+        settled = day.complete(states, (states == ON) * day.operating_cost)[1].sum()
+        bound, shares = max(inherited, ((day.unit_costs + free * pro_rata) * relaxed).sum() + settled), used / 2
+        if not _is_proven(best.cost, bound, gap):
+            if prices is None:
+                marginal = np.where(used, day.unit_costs + pro_rata, 0.0).max(axis=0)
+                prices = np.pad(marginal, (0, len(day.limits[0]) - len(marginal)))
+            priced, prices, shares = day.bound(states, prices, best.cost, gap)
+            bound = max(bound, priced)
+        doubt = np.sqrt((shares * (1 - shares)).clip(0)) * (day.operating_cost + day.startup_cost)
+        in_doubt = np.argsort(-(doubt + free).sum(axis=1))
+        sizes = BOUNDING_PLANTS if states is day.undecided else BOUNDING_PLANTS[:1]
+        for size in sorted({min(size, len(in_doubt)) for size in sizes}):
+            if _is_proven(best.cost, bound, gap):
+                break
+            joint, way = day.jointly(states, prices, in_doubt[:size])
+            bound, stale = max(bound, joint), 0
+            if joint < np.inf and (outputs := day.dispatch(way, (way == FREE) * pro_rata)) is not None:
+                best = min(best, day.realise(way, outputs), key=_cost)
+            while best.on is not None and not _is_proven(best.cost, bound, gap) and stale < STALE_GROUPS:
+                keenness = (doubt.sum(axis=1) + doubt.mean()) * draws.exponential(size=len(doubt))
+                better = day.improve(best, prices, np.argsort(-keenness)[:IMPROVING_PLANTS])
+                best, stale = better, (stale + 1) * (better is best)
+        if free.any():
+            is_too_low = used & (relaxed < day.min_mw) & (best.on is None)
+            chosen = np.select([~free, is_too_low], [-np.inf, np.inf], doubt).argmax()
+            for state in (OFF, ON):
+                fixed = np.where(np.arange(states.size).reshape(states.shape) == chosen, state, states)
+                heapq.heappush(cases, (bound, -next(order), fixed, prices))
+    if best.on is None:
+        return None
+    return best.on, best.outputs, best.cost, min([best.cost, *(case[0] for case in cases[:1])])

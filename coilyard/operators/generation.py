@@ -26,9 +26,8 @@ TARIFF_VALUES = ("fuel_cost", "operating_cost", "startup_cost")
 COSTS = ("fuel", "health", "operating", "startup", "shutdown")
 LIMIT_TOLERANCE = 1e-6
 
-# A commitment is accepted once it is proven this close to the least cost. The search for a proof has a budget.
+# A commitment is accepted only once it is proven this close to the least cost.
 COST_GAP = 0.02
-MAX_BRANCHES = 200
 
 
 def with_plant_parameters(days: DataFrame) -> DataFrame:
@@ -164,10 +163,10 @@ def mix_by_hour(days: DataFrame) -> DataFrame:
     return readings.groupBy(KEY, "hour_no").pivot("kind", names).agg(gigawatts).fillna(0.0, names)
 
 
-def commit_units(days: DataFrame, gap: float = COST_GAP, max_branches: int = MAX_BRANCHES) -> DataFrame:
+def commit_units(days: DataFrame, gap: float = COST_GAP) -> DataFrame:
     """Days with a ``schedule``: on flags and outputs by plant and hour, its cost and a proven bound; null if none."""
     solve = per_case(
-        partial(_schedule_day, gap, max_branches),
+        partial(_schedule_day, gap),
         "struct<on: array<array<boolean>>, outputs: array<array<double>>, cost: double, lower_bound: double>",
     )
     figures = [f"plants.{field.name}" for field in fields(commitment.Day)[2:]]
@@ -189,11 +188,11 @@ def scheduled_hours(committed: DataFrame) -> DataFrame:
     )
 
 
-def _schedule_day(gap: float, max_branches: int, loads: list, fuel_costs: list, health_costs: list, *figures: list):
+def _schedule_day(gap: float, loads: list, fuel_costs: list, health_costs: list, *figures: list):
     health = np.zeros((len(fuel_costs), len(loads)))
     for hourly, known in zip(health, health_costs):
         hourly[: len(known or [])] = np.array(known or [], dtype=float)[: len(loads)]
     unit_costs = np.c_[fuel_costs] + np.where(np.isfinite(health), health, 0.0)
     day = commitment.Day(np.array(loads), unit_costs, *(np.c_[figure] for figure in figures))
-    found = commitment.schedule(day, gap, max_branches)
+    found = commitment.schedule(day, gap)
     return found and (found[0].tolist(), found[1].tolist(), *found[2:])

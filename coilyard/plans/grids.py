@@ -63,8 +63,7 @@ def unit_commitment(
     hours = generation.scheduled_hours(checkpoint(generation.commit_units(days, gap)))
     per_day = [generation.KEY, "total_cost", "lower_bound"]
     costs = generation.sum_costs(hours.where("feasible"), "output_mw", per_day)
-    is_proven = F.col("total_cost") <= F.col("lower_bound") + gap * F.abs("lower_bound")
-    store(costs.withColumn("gap_is_proven", is_proven), f"{folder}/day_costs")
+    store(costs, f"{folder}/day_costs")
     return hours.select(*PLANT_HOUR, "feasible", "is_on", "output_mw", "total_cost")
 
 
