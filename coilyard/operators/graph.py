@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from coilyard.functions.records import per_case, record, stack
 from coilyard.kernels import graphs
 from coilyard.operators.partitioning import spread
-from coilyard.workspace import checkpoint, stage
+from coilyard.workspace import checkpoint, restage, stage
 
 TILE_EDGES = 100_000
 
@@ -81,7 +81,7 @@ def _merge_stars(links: DataFrame) -> DataFrame:
         large = links.join(lowest, "low", "left").select("high", F.coalesce("lowest", "low").alias("low"))
         centres = large.groupBy("high").agg(F.min("low").alias("centre"))
         small = large.join(centres, "high").where("low != centre").select("low", "centre").union(centres)
-        links = stage(small.toDF("high", "low").distinct())
+        links = restage(links, small.toDF("high", "low").distinct())
     return links
 
 
@@ -123,6 +123,6 @@ def _colour_gates(graph: TiledGraph) -> DataFrame:
             F.collect_set("colour").alias("taken"), F.bool_and(F.col("colour").isNotNull()).alias("ready")
         )
         wave = seen.where("ready").selectExpr("node", "array_min(array_except(sequence(1, size(taken) + 1), taken))")
-        colours = stage(colours.union(wave).hint("rebalance"))
-        arcs = stage(arcs.join(colours, "node", "left_anti"))
+        colours = restage(colours, colours.union(wave).hint("rebalance"))
+        arcs = restage(arcs, arcs.join(colours, "node", "left_anti"))
     return colours

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from coilyard.kernels import graphs
 from coilyard.operators.graph import TiledGraph
 from coilyard.operators.partitioning import spread
-from coilyard.workspace import checkpoint, stage
+from coilyard.workspace import checkpoint, stage, staged
 
 MAX_STEPS = 10_000
 
@@ -78,9 +78,9 @@ def shortest_paths(
     known, finished = None, []
     for step in range(max_steps):
         budgeted = replace(sweep, budget=FIRST_BUDGET << min(step, 40))
-        found = stage(_advance(graph, targets, frontier, budgeted).hint("rebalance"))
-        known = stage(_keep_best(known, found.dropna(subset="node")))
-        frontier = stage(_next_frontier(graph, frontier, found, known))
+        with staged(_advance(graph, targets, frontier, budgeted).hint("rebalance")) as found:
+            known = stage(_keep_best(known, found.dropna(subset="node")))
+            frontier = stage(_next_frontier(graph, frontier, found, known))
         finished.append(known.where("is_target").join(frontier, "source", "left_anti").select(*_PAIR, *_LABEL))
         if frontier.isEmpty():
             return reduce(DataFrame.union, finished)
@@ -123,11 +123,10 @@ def _advance(graph: TiledGraph, targets: DataFrame, frontier: DataFrame, sweep:
     seeds = frontier.groupBy("source", "tile", "n_targets", "limit").agg(
         F.collect_list(F.struct(*_LABEL, "node")).alias("seeds")
     )
-    searches = checkpoint(seeds.join(targets.drop("home"), ["source", "tile"], "left"))
+    searches = seeds.join(targets.drop("home").hint("merge"), ["source", "tile"], "left")
     full_lanes = F.greatest(F.count("*") / SEARCHES_PER_LANE, F.sum(F.array_size("targets")) / TARGETS_PER_LANE)
-    lanes = searches.groupBy("tile").agg(
-        F.ceil(F.greatest(full_lanes, F.least(10 * full_lanes, F.lit(16)))).alias("n_lanes")
-    )
+    n_lanes = F.ceil(F.greatest(full_lanes, F.least(10 * full_lanes, F.lit(16))))
+    lanes = checkpoint(searches.groupBy("tile").agg(n_lanes.alias("n_lanes")))
     laned = searches.join(lanes, "tile").withColumn("lane", F.pmod(F.xxhash64("source"), "n_lanes"))
     parts = graph.edges.select("tile", "a", "b", "length", "edge_id")
     if graph.has_gates:

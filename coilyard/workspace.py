@@ -4,8 +4,10 @@ import re
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +16,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 8
 
 _setup_lock = threading.Lock()
+_staged_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def is_single_machine(spark: SparkSession) -> bool:
@@ -52,7 +55,33 @@ def stage(frame: DataFrame) -> DataFrame:
     """
     path = job_folder(frame.sparkSession)
     frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    table = frame.sparkSession.read.schema(frame.schema).parquet(path)
+    _staged_folders[table] = path
+    return table
+
+
+def release(table: DataFrame) -> None:
+    """Remove the folder that ``stage`` made for a table in this run, once nothing will read it again."""
+    spark = table.sparkSession
+    folder = spark._jvm.org.apache.hadoop.fs.Path(_staged_folders.pop(table))
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def restage(previous: DataFrame, frame: DataFrame) -> DataFrame:
+    """Stage the next state of a loop, and release the one before."""
+    table = stage(frame)
+    release(previous)
+    return table
+
+
+@contextmanager
+def staged(frame: DataFrame) -> Iterator[DataFrame]:
+    """``stage`` for the length of a block."""
+    table = stage(frame)
+    try:
+        yield table
+    finally:
+        release(table)
 
 
 def run_together(spark: SparkSession, job: Callable, items: Iterable) -> list:
