@@ -4,33 +4,94 @@ import numpy as np
 
 EXACT_PLACES = 12
 
-# Longer tours are improved from several starts: as many as keep the work near that of one tour of this size.
-MAX_STARTS = 6
-SINGLE_START_PLACES = 300
+# A longer tour is improved from one start after another, until a lower bound proves it this close to the shortest.
+LENGTH_GAP = 0.08
+MAX_STARTS = 20
+BOUND_STEPS = 60
 NEARBY_PLACES = 8
 
 
 def shortest_tour(distances: np.ndarray) -> np.ndarray:
-    """The places in visiting order from place 0: optimal up to ``EXACT_PLACES``, else a strong local optimum."""
+    """The places in visiting order from place 0: optimal up to ``EXACT_PLACES``, else a strong local optimum.
+
+    The bound can itself lie more than the gap below the shortest tour. Then the best of all starts is taken.
+    """
     size = len(distances)
     if size <= 3:
         return np.arange(size)
     if size <= EXACT_PLACES:
         return _held_karp(distances)
-    starts = np.linspace(0, size - 1, np.clip(SINGLE_START_PLACES // size, 1, MAX_STARTS), dtype=int)
-    tours = [_improve(distances, _nearest_neighbours(distances, start)) for start in starts]
-    best = min(tours, key=lambda tour: distances[tour, np.roll(tour, -1)].sum())
+    best, least, bound = np.arange(size), np.inf, None
+    for start in np.random.default_rng(0).permutation(size)[:MAX_STARTS]:
+        tour = _improve(distances, _nearest_neighbours(distances, start))
+        if (length := distances[tour, np.roll(tour, -1)].sum()) < least:
+            best, least = tour, length
+        bound = _lower_bound(distances, least) if bound is None else bound
+        if least <= (1 + LENGTH_GAP) * bound:
+            break
     return np.roll(best, -best.argmin())
 
 
-def shortest_passage(distances: np.ndarray) -> np.ndarray:
-    """Like ``shortest_tour``, but from the first place to the last: a tour in which that closing leg is a bargain."""
-    tempting = distances.copy()
-    tempting[0, -1] = tempting[-1, 0] = -1.0 - 3 * distances.max()
-    tour = shortest_tour(tempting)
+def _lower_bound(distances: np.ndarray, length: float) -> float:
+    """A tour is a spanning tree and one more leg, whatever tolls the places charge (Held and Karp, 1970).
+
+    Tolls rise at the places where the shortest such tree branches, until a tour of ``length`` is proven good enough.
+    """
+    size, best = len(distances), 0.0
+    tolls = np.zeros(size)
+    for step in range(BOUND_STEPS):
+        legs = distances + tolls + tolls[:, None]
+        reach, link, closed = legs[1].copy(), np.ones(size, int), np.where(np.arange(size) < 2, np.inf, 0.0)
+        for _ in range(size - 2):
+            nearest = (reach + closed).argmin()
+            closed[nearest] = np.inf
+            nearer = legs[nearest] + closed < reach
+            reach[nearer], link[nearer] = legs[nearest, nearer], nearest
+        ends = np.array([[0, 0, *range(2, size)], [*np.argsort(legs[0, 1:])[:2] + 1, *link[2:]]])
+        value, excess = legs[*ends].sum() - 2 * tolls.sum(), np.bincount(ends.ravel()) - 2
+        best = max(best, value)
+        if length <= (1 + LENGTH_GAP) * best or not excess.any():
+            break
+        tolls += 0.96**step * (length - value) * excess / (excess @ excess)
+    return best
+
+
+def improve_passage(distances: np.ndarray) -> np.ndarray:
+    """A way from the first place to the last through all others that is no longer than their given order."""
+    tour = _improve_tied(distances, np.arange(len(distances)), [[0, len(distances) - 1]])
+    tour = np.roll(tour, -tour.argmin())
     return tour if tour[-1] == len(tour) - 1 else np.roll(tour[::-1], 1)
 
 
+def join_chains(distances: np.ndarray, chains: list[list[int]], n_left: int) -> list[list[int]]:
+    """Join chains, each given by its one or two ends, nearest ends first until ``n_left`` remain.
+
+    If that is one, the chains are then rearranged to shorten the closed tour.
+    """
+    at_end, n_chains = {end: chain for chain in chains for end in chain}, len(chains)
+    pairs = np.array(np.triu_indices(len(distances), 1))
+    for a, b in zip(*pairs[:, np.argsort(distances[*pairs], kind="stable")].tolist()):
+        if n_chains <= n_left:
+            break
+        if a in at_end and b in at_end and at_end[a] is not at_end[b]:
+            first, second = at_end.pop(a), at_end.pop(b)
+            joined = (first if first[-1] == a else first[::-1]) + (second if second[0] == b else second[::-1])
+            at_end[joined[0]] = at_end[joined[-1]] = joined
+            n_chains -= 1
+    left = [chain for end, chain in at_end.items() if end == chain[0]]
+    if n_left > 1:
+        return left
+    tour = _improve_tied(distances, np.array(left[0]), chains)
+    return [np.roll(tour, int(sorted(tour[[0, -1]]) in chains)).tolist()]
+
+
+def _improve_tied(distances: np.ndarray, tour: np.ndarray, ties: list[list[int]]) -> np.ndarray:
+    """Improve a tour in which the leg between the ends of each tie is such a bargain that no move opens it."""
+    tempting, (firsts, lasts) = distances.copy(), np.array([(tie[0], tie[-1]) for tie in ties]).T
+    tempting[firsts, lasts] = tempting[lasts, firsts] = (firsts != lasts) * (-1.0 - 3 * distances.max())
+    return _improve(tempting, tour) if len(tour) > 3 else tour
+
+
 def _held_karp(distances: np.ndarray) -> np.ndarray:
     """``lengths[visited, last]`` is the shortest way from place 0 through a set of the others."""
     others = len(distances) - 1

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from coilyard.operators.graph import TiledGraph
 from coilyard.operators.partitioning import attach, largest_group, number_rows, unordered_pairs
 from coilyard.operators.paths import shortest_paths
-from coilyard.operators.tours import cut_sections, matrix_tours
+from coilyard.operators.tours import plan_tours
 from coilyard.workspace import checkpoint
 
 ROUTE = "route_id"
@@ -24,10 +24,13 @@ def distance_matrix(graph: TiledGraph, snapped: DataFrame) -> DataFrame:
 
 
 def _measure(graph: TiledGraph, pairs: DataFrame) -> DataFrame:
-    """Add the distance between nodes ``first`` and ``second``, searched from one end and once for all routes."""
+    """Add the distance between nodes ``first`` and ``second``, searched from one end and once for all routes.
+
+    Pairs are cheaper to make again from their stops than to store.
+    """
     ends = ["IF(first < second, first, second) AS source", "IF(first < second, second, first) AS node"]
-    directed = checkpoint(pairs.selectExpr("*", *ends).drop("first", "second"))
-    return attach(directed, shortest_paths(graph, directed).drop("hops", "path"), ["source", "node"], "left")
+    directed = pairs.selectExpr("*", *ends).drop("first", "second")
+    return directed.join(shortest_paths(graph, directed).drop("hops", "path").hint("merge"), ["source", "node"], "left")
 
 
 def paths_from_start(graph: TiledGraph, snapped: DataFrame, fewest_edges: bool = False) -> DataFrame:
@@ -37,12 +40,12 @@ def paths_from_start(graph: TiledGraph, snapped: DataFrame, fewest_edges: bool =
     )
     stops = attach(snapped.select(ROUTE, "point_id", "node"), starts, [ROUTE]).where("point_id != start_id")
     found = shortest_paths(graph, stops, fewest_edges, with_edges=not fewest_edges)
-    return attach(stops, found, ["source", "node"], "left")
+    return stops.join(found.hint("merge"), ["source", "node"], "left")
 
 
 def reachable_stops(graph: TiledGraph, snapped: DataFrame) -> DataFrame:
     """Points with ``is_start``, and with the ``reason`` why their route's tour cannot reach them, or null."""
-    located = attach(snapped.dropna(subset="node"), graph.components.drop("tile"), ["node"])
+    located = snapped.join(graph.components.drop("tile"), "node")
     start = F.min(F.struct(F.col("stop_type") != START_TYPE, "point_id", "component"))
     placed = attach(located, located.groupBy(ROUTE).agg(start.alias("start")), [ROUTE]).selectExpr(
         ROUTE,
@@ -62,16 +65,17 @@ def road_tours(graph: TiledGraph, stops: DataFrame) -> DataFrame:
     place = [ROUTE, "node"]
     stops = stops.withColumn("precedence", ~F.col("is_start"))
     places = stops.groupBy(*place, "x", "y").agg(F.count("*").alias("n"), F.min("precedence").alias("precedence"))
-    sections = cut_sections(checkpoint(places), ROUTE, "node")
-    nodes = sections.places.select(*sections.keys, "place_no", "node")
-    pairs = unordered_pairs(nodes, sections.keys, "place_no").selectExpr(
-        *sections.keys, "a.place_no AS a", "b.place_no AS b", "a.node AS first", "b.node AS second"
-    )
-    visits = matrix_tours(sections, _measure(graph, pairs)).select(
+
+    def by_road(members: DataFrame, keys: list[str]) -> DataFrame:
+        pairs = unordered_pairs(members.select(*keys, "place_no", "node"), keys, "place_no")
+        ends = ["a.place_no AS a", "b.place_no AS b", "a.node AS first", "b.node AS second"]
+        return _measure(graph, pairs.selectExpr(*keys, *ends))
+
+    visits = plan_tours(checkpoint(places), ROUTE, "node", by_road).select(
         *place, "n", "n_stops", "position", "leg", "tour_length"
     )
     queued = number_rows(stops, place, ["precedence", "point_id"], largest_group(stops, place))
-    return attach(queued, visits, place).selectExpr(
+    return queued.join(visits.hint("merge"), place).selectExpr(
         ROUTE,
         "point_id",
         "n_stops",

@@ -1,6 +1,14 @@
-"""Closed tours through the stops of many routes."""
+"""Closed tours through the stops of many routes.
 
+Most routes fit one task. A longer one is first put in a rough order from the bottom up: nearby places are joined into
+chains, and nearby chains into longer ones, until one task can arrange the ends of all that are left. Then every
+section of that order is improved by itself.
+"""
+
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from itertools import accumulate, groupby
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -8,23 +16,30 @@ from pyspark.sql import functions as F
 
 from coilyard.functions.numeric import array_sum
 from coilyard.functions.records import per_case, record, stack
-from coilyard.kernels.tours import shortest_passage, shortest_tour
+from coilyard.kernels.tours import improve_passage, join_chains, shortest_tour
 from coilyard.operators.partitioning import attach, largest_group, number_rows, spread
 from coilyard.operators.spatial import z_order
-from coilyard.workspace import checkpoint
+from coilyard.workspace import checkpoint, stage
 
-# One task orders this many places from their distance matrix. A longer route is cut into sections of that length.
+# One task orders this many places, or ends of chains, from their distance matrix.
 SECTION_PLACES = 1000
 
+# A level of joining leaves one chain of this many, and so the longest links to the levels above.
+CHAINS_PER_CHAIN = 6
+
+# Takes places with a ``place_no`` within some keys, and gives the ``distance`` of those keys' places ``a`` < ``b``.
+Measure = Callable[[DataFrame, list[str]], DataFrame]
+
 _TOUR = "array<struct<place_no: int, leg: double>>"
+_JOINED = "array<struct<entered: int, leader: int, before: long, joined_length: long>>"
 
 
 @dataclass(frozen=True)
 class Sections:
     """The places of routes, each with its ``place_no`` in its section and, if any route is cut, that ``section``.
 
-    Most routes are one section, which is toured. A longer route is cut along the Z curve, and each section is
-    crossed from its first place to the first of the next, of which it has a ``borrowed`` copy.
+    A route of one section is toured. In a longer one, each section is crossed from its first place to the first of
+    the next, of which it has a ``borrowed`` copy.
     """
 
     places: DataFrame
@@ -41,56 +56,115 @@ class Sections:
         return F.array_max("places.borrowed") if self.any_cut else F.lit(False)
 
 
-def cut_sections(places: DataFrame, route: str, name: str) -> Sections:
-    """Sections of places with a unique ``name`` in their route, a position ``x``, ``y`` and a number ``n`` of stops.
+def plan_tours(places: DataFrame, route: str, name: str, measure: Measure | None = None) -> DataFrame:
+    """Places in the order of a shortest closed tour, by straight lines unless there is a ``measure``.
 
-    A tour starts at the place with the least ``precedence``.
+    A place has a unique ``name`` in its route, a position ``x``, ``y`` and a number ``n`` of stops. A tour starts at
+    the place with the least ``precedence``.
     """
+    sections = _cut_sections(places, route, name, measure)
+    return _visits(sections, _solve(sections.places, sections.keys, measure, _legs, _TOUR, sections.is_passage))
+
+
+def _cut_sections(places: DataFrame, route: str, name: str, measure: Measure | None) -> Sections:
     largest = largest_group(places, [route])
     if largest <= SECTION_PLACES:
         numbered = number_rows(spread(places, route), [route], ["precedence", name], largest)
         return Sections(numbered.select(*places.columns, F.col("row_no").alias("place_no")), route, any_cut=False)
 
+    located, is_long = stage(_locate(places, route)), F.col("size") > SECTION_PLACES
+    short = number_rows(located.where(~is_long), [route], ["precedence", name], SECTION_PLACES)
+    numbered = short.union(_rough_order(located.where(is_long), route, name, measure).select(short.columns))
     row_no, before = F.col("row_no"), F.pmod(F.col("row_no") - 1, "size")
     own = record(section=F.floor(row_no / SECTION_PLACES), place_no=row_no % SECTION_PLACES, borrowed=False)
     lent = record(section=F.floor(before / SECTION_PLACES), place_no=before % SECTION_PLACES + 1, borrowed=True)
-    roles = F.when((F.col("size") > SECTION_PLACES) & (own.place_no == 0), F.array(own, lent)).otherwise(F.array(own))
-    sectioned = _along_curve(places, route, name, largest).select(*places.columns, F.inline(roles))
-    return Sections(checkpoint(sectioned), route, any_cut=True)
+    roles = F.when(is_long & (own.place_no == 0), F.array(own, lent)).otherwise(F.array(own))
+    return Sections(checkpoint(numbered.select(*places.columns, F.inline(roles))), route, any_cut=True)
 
 
-def _along_curve(places: DataFrame, route: str, name: str, largest: int) -> DataFrame:
-    """Places with their route's ``size`` and a ``row_no`` along the Z curve, which is entered at the route's start."""
+def _locate(places: DataFrame, route: str) -> DataFrame:
+    """Places with their route's ``size`` and their position ``z`` along the Z curve."""
     extent = F.greatest(F.max("x") - F.min("x"), F.max("y") - F.min("y"))
     routes = places.groupBy(route).agg(
         F.count("*").alias("size"),
-        F.min(F.struct("precedence", name, "x", "y")).alias("start"),
         record(x=F.min("x"), y=F.min("y")).alias("corner"),
         F.try_divide(F.lit(2**20 - 1), extent).alias("zoom"),
     )
-    z, start_z = (z_order(f"({it}x - corner.x) * zoom", f"({it}y - corner.y) * zoom") for it in ("", "start."))
-    lap = F.when(F.col(name) == F.col("start")[name], 0).when(z >= start_z, 1).otherwise(2)
-    placed = attach(places, routes, [route]).withColumns({"lap": lap, "z": z})
-    return number_rows(placed, [route], ["lap", "z", name], largest)
+    z = z_order("(x - corner.x) * zoom", "(y - corner.y) * zoom")
+    return attach(places, routes, [route]).select(*places.columns, "size", z.alias("z"))
 
 
-def straight_tours(sections: Sections) -> DataFrame:
-    """Places in the order of a shortest closed tour by straight lines."""
-    order = per_case(_order_by_position, _TOUR)(sections.is_passage, "places.x", "places.y")
-    return _visits(sections, _gather(sections, sections.places, "place_no", "places").withColumn("tour", order))
+def _rough_order(places: DataFrame, route: str, name: str, measure: Measure | None) -> DataFrame:
+    """Located places with a ``row_no`` along a fair tour from their route's start.
 
+    Meanwhile each place has a ``rank``, from 0, in a ``chain`` of some ``length``. At first it is a chain by itself.
+    """
+    linked, complete = places.withColumns({"chain": F.col(name), "rank": F.lit(0), "length": F.lit(1)}), []
+    while not linked.isEmpty():
+        moved = attach(linked, _join_level(linked, route, measure), [route, "chain"]).withColumns(
+            {
+                "chain": F.col("joined"),
+                "rank": F.col("before") + F.abs(F.col("rank") - F.col("entered_at")),
+                "length": F.col("joined_length"),
+            }
+        )
+        moved = stage(moved.select(linked.columns))
+        linked = moved.where("length < size")
+        complete.append(moved.where("length = size"))
+    ranked = reduce(DataFrame.union, complete)
+    starts = ranked.groupBy(route).agg(F.min_by("rank", F.struct("precedence", name)).alias("start"))
+    return attach(ranked, starts, [route]).withColumn("row_no", F.pmod(F.col("rank") - F.col("start"), "size"))
+
+
+def _join_level(linked: DataFrame, route: str, measure: Measure | None) -> DataFrame:
+    """For each chain, the one that it has ``joined``, the places ``before`` it there and the rank it is entered at."""
+    per_section, keys = SECTION_PLACES // 2, [route, "section"]
+    heads = linked.where("rank = 0").select(route, "chain", "z")
+    chains = attach(number_rows(heads, [route], ["z", "chain"]), heads.groupBy(route).count(), [route]).select(
+        route,
+        "chain",
+        F.floor(F.col("row_no") / per_section).alias("section"),
+        (F.col("count") <= per_section).alias("is_last"),
+    )
+    ends = linked.where("rank IN (0, length - 1)").join(chains, [route, "chain"])
+    ends = number_rows(ends, keys, ["chain", "rank"], SECTION_PLACES).withColumnRenamed("row_no", "place_no")
+    arguments = F.col("places")[0]["is_last"], F.col("places.chain"), F.col("places.length")
+    solved = _solve(checkpoint(ends), keys, measure, _join_section, _JOINED, *arguments)
+    return solved.select(route, "places", F.inline("tour")).selectExpr(
+        route,
+        "places[entered].chain AS chain",
+        "places[entered].rank AS entered_at",
+        "places[leader].chain AS joined",
+        "before",
+        "joined_length",
+    )
+
+
+def _join_section(distances: np.ndarray, is_last: bool, chain_of: list, lengths: list[int]) -> list[tuple]:
+    chains = [list(ends) for _, ends in groupby(range(len(chain_of)), chain_of.__getitem__)]
+    rows = []
+    for joined in join_chains(distances, chains, 1 if is_last else max(len(chains) // CHAINS_PER_CHAIN, 2)):
+        entered = [next(ends) for _, ends in groupby(joined, chain_of.__getitem__)]
+        before = [0, *accumulate(lengths[end] for end in entered)]
+        rows += [(end, entered[0], count, before[-1]) for end, count in zip(entered, before)]
+    return rows
 
-def matrix_tours(sections: Sections, distances: DataFrame) -> DataFrame:
-    """Places in the order of a shortest closed tour, given the ``distance`` of each section's places ``a`` < ``b``."""
-    cells = _gather(sections, distances.select(*sections.keys, "a", "b", "distance"), "a", "cells")
-    listed = _gather(sections, sections.places, "place_no", "places").join(cells.hint("merge"), sections.keys, "left")
-    order = per_case(_order_by_matrix, _TOUR)(sections.is_passage, F.size("places"), "cells.distance")
-    return _visits(sections, listed.withColumn("tour", order).drop("cells"))
 
+def _solve(
+    places: DataFrame, keys: list[str], measure: Measure | None, helper: Callable, returns: str, *arguments: Column
+) -> DataFrame:
+    """One row per group, with its ``places`` in order and, as ``tour``, a helper's result on their distance matrix."""
+    listed, triangle = _gather(places, keys, "place_no", "places"), F.lit(None).cast("array<double>")
+    if measure:
+        cells = _gather(measure(places, keys).select(*keys, "a", "b", "distance"), keys, "a", "cells")
+        listed, triangle = listed.join(cells.hint("merge"), keys, "left"), F.col("cells.distance")
+    solve = per_case(lambda xs, ys, cells, *rest: helper(_matrix(xs, ys, cells), *rest), returns)
+    return listed.withColumn("tour", solve("places.x", "places.y", triangle, *arguments)).drop("cells")
 
-def _gather(sections: Sections, rows: DataFrame, first: str, alias: str) -> DataFrame:
-    item = F.struct(first, *(name for name in rows.columns if name not in (first, *sections.keys)))
-    return spread(rows, *sections.keys).groupBy(*sections.keys).agg(F.sort_array(F.collect_list(item)).alias(alias))
+
+def _gather(rows: DataFrame, keys: list[str], first: str, alias: str) -> DataFrame:
+    item = F.struct(first, *(name for name in rows.columns if name not in (first, *keys)))
+    return spread(rows, *keys).groupBy(*keys).agg(F.sort_array(F.collect_list(item)).alias(alias))
 
 
 def _visits(sections: Sections, ordered: DataFrame) -> DataFrame:
@@ -118,16 +192,14 @@ def _visits(sections: Sections, ordered: DataFrame) -> DataFrame:
     return visits.withColumns({"position": position.cast("int"), "n_stops": F.col("n_stops").cast("int")})
 
 
-def _order_by_position(is_passage: bool, xs: list[float], ys: list[float]) -> list[tuple]:
-    return _legs(is_passage, np.hypot(np.subtract.outer(xs, xs), np.subtract.outer(ys, ys)))
-
-
-def _order_by_matrix(is_passage: bool, size: int, upper_triangle: list[float] | None) -> list[tuple]:
-    distances = np.zeros((size, size))
-    distances[np.triu_indices(size, 1)] = upper_triangle or []
-    return _legs(is_passage, distances + distances.T)
+def _matrix(xs: list[float], ys: list[float], upper_triangle: list[float] | None) -> np.ndarray:
+    if upper_triangle is None:
+        return np.hypot(np.subtract.outer(xs, xs), np.subtract.outer(ys, ys))
+    distances = np.zeros((len(xs), len(xs)))
+    distances[np.triu_indices(len(xs), 1)] = upper_triangle
+    return distances + distances.T
 
 
-def _legs(is_passage: bool, distances: np.ndarray) -> list[tuple]:
-    way = shortest_passage(distances) if is_passage else np.append(shortest_tour(distances), 0)
+def _legs(distances: np.ndarray, is_passage: bool) -> list[tuple]:
+    way = improve_passage(distances) if is_passage else np.append(shortest_tour(distances), 0)
     return list(zip(way.tolist(), distances[way[:-1], way[1:]].tolist()))

@@ -18,7 +18,7 @@ def capital_tours(spark: SparkSession, data_dir: str, output_dir: str | None = N
     stops = places.where("reason IS NULL").selectExpr(
         "map_id", "province", "capital", "lat AS x", "long AS y", "1 AS n", "0 AS precedence"
     )
-    toured = tours.straight_tours(tours.cut_sections(stops, "map_id", "province"))
+    toured = tours.plan_tours(stops, "map_id", "province")
     return toured.select("map_id", "province", "capital", "n_stops", "position", "leg", "tour_length")
 
 
