@@ -1,16 +1,13 @@
 """Matching free-text addresses against an address register by edit distance, exactly and without trying them all."""
 
-import re
-import unicodedata
-
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coilyard.functions.numeric import is_finite
-from coilyard.functions.records import once, per_case
-from coilyard.kernels.edit_distance import edit_distances
-from coilyard.operators.partitioning import attach, hash_blocks, spread
+from coilyard.functions.records import once
+from coilyard.operators.partitioning import hash_blocks, spread
 from coilyard.workspace import checkpoint
 
 MATCHES = 5
@@ -19,13 +16,17 @@ STREETS_PER_PAGE = 128
 _STREET = ["postcode", "street"]
 
 
-def normalise(text: str | None) -> str | None:
-    """Upper-case letters and digits without accents, in words separated by single spaces."""
-    if text is None:
-        return None
-    if not text.isascii():
-        text = "".join(part for part in unicodedata.normalize("NFD", text) if unicodedata.category(part)[0] != "M")
-    return re.sub("[^A-Z0-9]+", " ", text.upper()).strip()
+def _decompose(texts: pa.Array) -> pa.Array:
+    return pc.utf8_normalize(texts, "NFD")
+
+
+def normalise(text: Column | str) -> Column:
+    """Upper-case letters and digits without accents, in words separated by single spaces.
+
+    Only the canonical decomposition, which Spark lacks, is left to Arrow, a whole batch at a time.
+    """
+    bare = F.regexp_replace(F.arrow_udf(_decompose, "string")(text), r"\p{M}+", "")
+    return F.trim(F.regexp_replace(F.upper(bare), "[^A-Z0-9]+", " "))
 
 
 def geocode(points: DataFrame, register: DataFrame, key: str, matches: int = MATCHES) -> DataFrame:
@@ -34,30 +35,30 @@ def geocode(points: DataFrame, register: DataFrame, key: str, matches: int = MAT
     Each distinct address is compared with one sample entry per street. No entry of the street is farther from its
     sample than a known ``radius``, so by the triangle inequality most streets are ruled out whole.
     """
-    normalised = per_case(normalise, "string")
-    addresses = checkpoint(spread(points.select(key, "address"), key).select(key, normalised("address").alias("text")))
+    addresses = checkpoint(spread(points.select(key, "address"), key).select(key, normalise("address").alias("text")))
     postcode = F.try_element_at(F.regexp_extract_all("text", F.lit(r"\b[0-9]{5}\b"), 0), F.lit(-1))
-    questions = spread(addresses.select("text").distinct()).withColumn("postcode", once(postcode))
+    questions = addresses.select("text").distinct().withColumn("postcode", once(postcode))
 
     located = register.where(is_finite("lon") & is_finite("lat") & F.col("postcode").isNotNull())
-    label = normalised(F.concat_ws(" ", "house_no", "street", "postcode", "town")).alias("label")
+    label = F.concat_ws(" ", "house_no", "street", "postcode", "town").alias("label")
     # Two streets of a postcode whose hashes collide only make one street with a larger radius.
     street = F.xxhash64("street", "town").alias("street")
-    entries = checkpoint(spread(located, "address_id").select("postcode", street, label, "address_id", "lon", "lat"))
-    samples = entries.groupBy(*_STREET).agg(F.min("label").alias("sample"))
-    entries = checkpoint(attach(entries, samples, _STREET).withColumn("offset", _distance("label", "sample")))
+    raw = located.select("postcode", street, label, "address_id", "lon", "lat")
+    samples = raw.groupBy(*_STREET).agg(F.min("label").alias("sample")).withColumn("sample", normalise("sample"))
+    entries = spread(raw.join(samples, _STREET), "address_id").withColumn("label", once(normalise("label")))
+    entries = checkpoint(entries.withColumn("offset", F.levenshtein("label", "sample")))
 
-    promising = checkpoint(_promising_streets(questions, _street_pages(entries, matches), matches))
+    promising = _promising_streets(questions, _street_pages(entries, matches), matches)
+    candidates = promising.join(entries, _STREET).where("reach IS NULL OR abs(gap - offset) <= reach")
     best = (
-        attach(promising, entries, _STREET)
-        .where("reach IS NULL OR abs(gap - offset) <= reach")
-        .withColumn("distance", _distance("text", "label"))
-        .where(F.col("reach").isNull() | (F.col("distance") <= F.col("reach")))
+        spread(candidates)
+        .withColumn("distance", once(F.expr("levenshtein(text, label, coalesce(reach, length(text) + length(label)))")))
+        .where("distance >= 0")
         .withColumn("match_rank", F.row_number().over(Window.partitionBy("text").orderBy("distance", "address_id")))
         .where(F.col("match_rank") <= matches)
         .select("text", "match_rank", "address_id", "distance", "lon", "lat")
     )
-    return attach(addresses, best, ["text"], "left").drop("text").fillna({"match_rank": 0})
+    return addresses.join(best, "text", "left").drop("text").fillna({"match_rank": 0})
 
 
 def _street_pages(entries: DataFrame, matches: int) -> DataFrame:
@@ -76,11 +77,11 @@ def _street_pages(entries: DataFrame, matches: int) -> DataFrame:
 
 def _promising_streets(questions: DataFrame, pages: DataFrame, matches: int) -> DataFrame:
     """The streets that may hold an entry within ``reach``, a distance that is sure to take in enough entries."""
-    gaps = F.arrow_udf(_distances_to_each, "array<int>")("text", "streets.sample")
+    gaps = F.transform("streets.sample", lambda sample: F.levenshtein("text", sample))
     in_one_street = F.array_min(F.zip_with("gaps", "streets.enough", lambda gap, enough: gap + enough))
     may_hold = "reach IS NULL OR gap - radius <= reach"
     within_page = (
-        attach(questions, pages.drop("block"), ["postcode"])
+        spread(questions.join(pages.drop("block"), "postcode"))
         .withColumn("gaps", once(gaps))
         .withColumn("reach", once(F.least(in_one_street, F.get(F.sort_array("gaps"), matches - 1))))
         .select("*", F.posexplode("gaps").alias("at", "gap"))
@@ -89,19 +90,3 @@ def _promising_streets(questions: DataFrame, pages: DataFrame, matches: int) ->
     )
     overall = spread(within_page, "text").withColumn("reach", F.min("reach").over(Window.partitionBy("text")))
     return overall.where(may_hold).select("text", "reach", "gap", *_STREET)
-
-
-def _distance(text: str, label: str) -> Column:
-    return once(F.arrow_udf(_distances, "int")(text, label))
-
-
-def _distances(texts: pa.Array, labels: pa.Array) -> pa.Array:
-    """What ``levenshtein`` gives for normalised text, in a small part of its time."""
-    texts, labels = texts.dictionary_encode(), labels.dictionary_encode()
-    distinct = texts.dictionary.to_pylist(), labels.dictionary.to_pylist()
-    return pa.array(edit_distances(*distinct, texts.indices.to_numpy(), labels.indices.to_numpy()))
-
-
-def _distances_to_each(texts: pa.Array, labels: pa.Array) -> pa.Array:
-    distances = _distances(texts.take(labels.value_parent_indices()), labels.flatten())
-    return pa.ListArray.from_arrays(labels.offsets.to_numpy() - labels.offsets[0].as_py(), distances)
