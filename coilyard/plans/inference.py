@@ -51,8 +51,8 @@ def score_exports_to_files(
     folder, models = job_folder(spark, output_dir), supplied_models(spark, data_dir, models_path)
     numerics = sorted({name for model in models.values() for name in model.numerics})
     categories = sorted({name for model in models.values() for name in model.categories})
-    files = exports.read_landing(spark, landing_dir or unpack_exports(spark, data_dir))
-    records = exports.records(exports.parse_lines(files, numerics, categories, csv_format))
+    lines = exports.read_lines(spark.read, landing_dir or unpack_exports(spark, data_dir))
+    records = exports.records(exports.parse_lines(lines, numerics, categories, csv_format, exports.landing_labels()))
     scores = checkpoint(score_with_each(records, models, ["file_id", "line_no", "mill", "ts"]))
     exchange.write_tsv(scores, f"{folder}/tsv", ["spec_name"])
     exchange.write_csv(scores, f"{folder}/csv", ["spec_name"])
