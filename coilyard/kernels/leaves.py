@@ -1,23 +1,40 @@
 """Evaluating and explaining tree ensembles leaf by leaf, for many rows at once."""
 
-from collections.abc import Iterator
-
 import numpy as np
 
-from coilyard.kernels.trees import Layout, goes_right, pick
+from coilyard.kernels.trees import Layout, Settings, goes_right, pick
 
 _CHUNK_WORDS = 2**15
 
 
-def leaf_paths(nodes: dict[str, np.ndarray]) -> tuple[np.ndarray, list[tuple]]:
-    """The rows of all leaves, and their steps up to the root as (test, went right, share of the parent's rows).
-
-    ``nodes`` is sorted by tree and node. A path that has reached its root has the test -1.
-    """
+def _parents(nodes: dict[str, np.ndarray]) -> np.ndarray:
+    """The row of each node's parent, or of a root itself. ``nodes`` is sorted by tree and node."""
     keys, inner = nodes["tree"].astype(np.int64) << 32 | nodes["node"], np.flatnonzero(nodes["slot"] >= 0)
     parent = np.arange(len(keys))
     for side in ("left", "right"):
         parent[np.searchsorted(keys, keys[inner] >> 32 << 32 | nodes[side][inner])] = inner
+    return parent
+
+
+def prune(nodes: dict[str, np.ndarray], settings: Settings) -> dict[str, np.ndarray]:
+    """The first trees of a forest as they would have grown under a lower depth and a greater least size to split."""
+    parent, rows = _parents(nodes), np.arange(len(nodes["tree"]))
+    kept = level = (parent == rows) & (nodes["tree"] < settings.n_trees)
+    splits = np.zeros(len(rows), bool)
+    for _ in range(settings.max_depth):
+        splitting = level & (nodes["slot"] >= 0) & (nodes["n_rows"] >= settings.min_split)
+        level = splitting[parent] & (parent != rows)
+        kept, splits = kept | level, splits | splitting
+    ended = {name: np.where(splits, nodes[name], -1) for name in ("left", "right", "slot")}
+    return {name: column[kept] for name, column in (nodes | ended).items()}
+
+
+def leaf_paths(nodes: dict[str, np.ndarray]) -> tuple[np.ndarray, list[tuple]]:
+    """The rows of all leaves, and their steps up to the root as (test, went right, share of the parent's rows).
+
+    A path that has reached its root has the test -1.
+    """
+    parent = _parents(nodes)
     leaves = at = np.flatnonzero(nodes["slot"] < 0)
     steps = []
     while ((above := parent[at]) != at).any():
@@ -39,8 +56,8 @@ def _admitted(layout: Layout, tests: np.ndarray, went_right: np.ndarray) -> np.n
     )
 
 
-def leaf_masks(layout: Layout, nodes: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per slot, a bit for each leaf that admits it; the value behind each bit; and each tree's first word.
+def leaf_masks(layout: Layout, nodes: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Per slot, a bit for each leaf that admits it, and the value behind each bit.
 
     A row's masks have exactly one bit per tree in common (QuickScorer; Lucchese et al., 2015).
     """
@@ -55,23 +72,20 @@ def leaf_masks(layout: Layout, nodes: dict[str, np.ndarray]) -> tuple[np.ndarray
     word, bit = np.divmod(np.arange(len(leaves)) + np.repeat(starts * bits - firsts, sizes), bits)
     flags, values = np.zeros((admitted.shape[1], ends[-1], bits), dtype=bool), np.zeros((ends[-1], bits + 1))
     flags[:, word, bit], values[word, bit] = admitted.T, nodes["value"][leaves]
-    return np.packbits(flags, axis=2, bitorder="little").view(f"<u{bits // 8}")[:, :, 0], values, starts
+    return np.packbits(flags, axis=2, bitorder="little").view(f"<u{bits // 8}")[:, :, 0], values
 
 
-def word_outputs(masks: np.ndarray, values: np.ndarray, slots: np.ndarray) -> Iterator[np.ndarray]:
-    """What each word adds to each row's prediction, in chunks of rows that fit the processor's cache."""
+def outputs(leaves: tuple[np.ndarray, np.ndarray], slots: np.ndarray) -> np.ndarray:
+    """Each row's sum of leaf values under ``leaf_masks``, worked out in chunks that fit the processor's cache."""
+    (masks, values), sums = leaves, np.empty(slots.shape[1])
     firsts, step = np.arange(len(values)) * values.shape[1], max(_CHUNK_WORDS // len(values), 1)
-    for start in range(0, max(slots.shape[1], 1), step):
+    for start in range(0, len(sums), step):
         first, *others = slots[:, start : start + step]
         hits = masks.take(first, axis=0)
         for other in others:
             hits &= masks.take(other, axis=0)
-        yield pick(values, np.bitwise_count(hits - masks.dtype.type(1)) + firsts)
-
-
-def outputs(masks: tuple[np.ndarray, ...], slots: np.ndarray) -> np.ndarray:
-    """Each row's sum of leaf values under ``leaf_masks``."""
-    return np.concatenate([chunk.sum(axis=1) for chunk in word_outputs(*masks[:2], slots)])
+        sums[start : start + step] = pick(values, np.bitwise_count(hits - masks.dtype.type(1)) + firsts).sum(axis=1)
+    return sums
 
 
 def shapley_tables(layout: Layout, nodes: dict[str, np.ndarray]) -> tuple[float, list[tuple]]:

@@ -1,4 +1,4 @@
-"""Growing regression trees on the cell totals that Spark has aggregated."""
+"""Choosing the splits of boosted trees from a histogram of residuals that Spark has aggregated."""
 
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -53,31 +53,23 @@ class Layout:
         return np.append(self.factors[: self.binned], self.n_numerics + np.arange(sum(self.level_counts)))
 
 
-def grow_ensemble(
-    layout: Layout,
-    slots: np.ndarray,
-    counts: np.ndarray,
-    targets: np.ndarray,
-    settings: Settings,
-    numbers: range | None = None,
+def boost(
+    layout: Layout, slots: np.ndarray, counts: np.ndarray, sums: np.ndarray, settings: Settings, numbers: range
 ) -> Iterator[tuple[list, np.ndarray]]:
-    """Yield each tree's levels and the summed output of all trees so far, per cell.
+    """For each of the trees so numbered, its levels and every cell's summed output of these trees so far.
 
-    ``slots`` has a row per factor and a column per cell; ``targets`` are the cells' centred means. A forest can
-    be grown in pieces, by the ``numbers`` of its trees.
+    ``slots`` has a row per factor of the histogram and a column per cell. ``counts`` and ``sums`` are those of the
+    sampled rows' residuals. Leaf values are whole numbers.
     """
-    terms, factors = layout.terms, layout.factors
-    occurring, total = np.unique(terms[np.unique(slots)]), np.zeros(len(counts))
-    for number in numbers or range(settings.n_trees):
-        random = np.random.default_rng([settings.seed, number])
-        drawn = np.zeros(terms[-1] + 1, dtype=bool)
-        drawn[random.permutation(occurring)[: max(1, round(settings.column_share * len(occurring)))]] = True
-        if settings.is_forest:
-            weights, wanted = random.poisson(counts).astype(float), targets
-        else:
-            sampled = settings.row_share >= 1 or random.random(len(counts), dtype=np.float32) < settings.row_share
-            weights, wanted = counts * sampled, settings.learning_rate * (targets - total)
-        levels, outputs = _grow_tree(layout, factors, drawn[terms], slots, weights, wanted, settings)
+    terms, means, total = layout.terms, sums / np.maximum(counts, 1), np.zeros(len(counts))
+    occurring = np.unique(terms[np.unique(slots)])
+    row_of = (layout.factors == layout.factors[slots[:, :1]]).argmax(axis=0)
+    for number in numbers:
+        shuffled = np.random.default_rng([settings.seed, number]).permutation(occurring)
+        drawn = np.zeros(terms[-1] + 1, bool)
+        drawn[shuffled[: max(1, round(settings.column_share * len(occurring)))]] = True
+        wanted = settings.learning_rate * (means - total)
+        levels, outputs = _grow_tree(layout, row_of, drawn[terms], slots, counts, wanted, settings)
         total += outputs
         yield levels, total
 
@@ -125,7 +117,11 @@ def _grow_tree(layout, factors, allowed, slots, weights, targets, settings) -> t
             right = (right - part).repeat(2, axis=0)
             right[smaller] = part
     levels.append((totals, np.full(len(totals), -1)))
-    return levels, pick(totals.imag / np.maximum(totals.real, 1), node_of)
+    return levels, pick(_values(totals), node_of)
+
+
+def _values(totals: np.ndarray) -> np.ndarray:
+    return np.rint(totals.imag / np.maximum(totals.real, 1))
 
 
 def pick(values: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -143,7 +139,7 @@ def node_table(grown: dict[int, list]) -> dict[str, np.ndarray]:
     tables = []
     for number, levels in grown.items():
         totals, slots = (np.concatenate(part) for part in zip(*levels))
-        node, value = np.arange(1, len(slots) + 1), totals.imag / np.maximum(totals.real, 1)
+        node, value = np.arange(1, len(slots) + 1), _values(totals)
         left, right = (np.where(slots < 0, -1, 2 * node + side) for side in (0, 1))
         reachable = (node == 1) | (slots[node // 2 - 1] >= 0)
         columns = (np.full_like(node, number), node, left, right, slots, value, totals.real)

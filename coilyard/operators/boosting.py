@@ -1,0 +1,163 @@
+"""Gradient boosting of many fits at once, in a few passes over the rows.
+
+In a pass, Spark scores all rows with every fit's trees so far, draws each fit's sample of rows, and sums the residuals
+into a histogram over some of the factors. The bins fix how large a histogram can be, whatever the number of rows,
+and for squared error it holds all that trees on those factors need, so it yields a whole run of them. The passes grow
+with the logarithm of the longest fit, where MLlib would scan the rows once per level, tree and fit.
+"""
+
+import math
+import pickle
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, field
+from functools import partial
+from itertools import cycle
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import functions as F
+
+from coilyard.kernels import leaves, trees
+from coilyard.kernels.trees import Layout, Settings
+from coilyard.operators.binning import N_FOLDS, PARTS, Binned
+from coilyard.operators.cleaning import TRAIN, TUNING
+from coilyard.operators.partitioning import share, task_count
+from coilyard.operators.tree_model import TreeModel
+
+# A histogram spans as many neighbouring factors as have at most this many combinations of bins and levels.
+HISTOGRAM_CELLS = 2**20
+
+# A run has this many trees, and half as many more as came before it.
+FIRST_RUN_TREES = 10
+
+_SUMS = [f"{figure}_{part}" for part in ("sample", *PARTS) for figure in ("n", "residual")]
+
+
+@dataclass
+class _Fit:
+    """The trees of a fit, run by run, and after each tree how much squared error they take off either part."""
+
+    settings: Settings
+    runs: list[dict[str, np.ndarray]] = field(default_factory=list)
+    gains: list[list[float]] = field(default_factory=list)
+
+
+class _Order(NamedTuple):
+    """What one pass is to grow for a fit."""
+
+    settings: Settings
+    numbers: range
+    gains: list[list[float]]
+    patience: int | None
+
+
+def fit_boosted(binned: Binned, settings: Settings, parts: Sequence[str] = PARTS) -> TreeModel:
+    (fit,) = _boost(binned, [settings], parts, None)
+    nodes = {name: np.concatenate([run[name] for run in fit.runs]) for name in trees.NODE_COLUMNS}
+    return binned.model(settings, binned.mean(parts), nodes)
+
+
+def learning_curves(binned: Binned, fits: Sequence[Settings], patience: int | None = None) -> list[list[tuple]]:
+    """For each fit, the RMSE on both parts after every tree grown on the training part.
+
+    With ``patience``, a fit stops after that many trees without a new low on the tuning part.
+    """
+    base, grown = binned.mean([TRAIN]), _boost(binned, fits, [TRAIN], patience if binned.count([TUNING]) else None)
+    return [[tuple(map(binned.rmse, PARTS, (base, base), gains)) for gains in fit.gains] for fit in grown]
+
+
+def factor_windows(layout: Layout) -> list[list[int]]:
+    """The factors of each histogram in turn: all of them if they fit, else overlapping stretches of their order."""
+    widths, windows, first = np.bincount(layout.factors).tolist(), {}, 0
+    while first not in windows:
+        ring = [(first + step) % len(widths) for step in range(len(widths))]
+        sizes = range(len(ring), 1, -1)
+        fitting = (size for size in sizes if math.prod(widths[at] for at in ring[:size]) <= HISTOGRAM_CELLS)
+        windows[first] = window = ring[: next(fitting, 1)]
+        first = first if window == ring else ring[max(len(window) - 1, 1)]
+    return list(windows.values())
+
+
+def _is_stale(gains: list[list[float]], patience: int | None) -> bool:
+    return bool(patience and gains) and len(gains) - 1 - np.argmax([tuning for _, tuning in gains]) >= patience
+
+
+def _boost(binned: Binned, all_settings: Sequence[Settings], parts: Sequence[str], patience: int | None) -> list[_Fit]:
+    fits, layout, earlier = [_Fit(settings) for settings in all_settings], binned.grid.layout, []
+    windows = factor_windows(layout)
+
+    def order(fit: _Fit) -> _Order:
+        # Without a new sample or other factors, a further pass would only sum the same histogram again.
+        is_steady = len(windows) == 1 and fit.settings.row_share >= 1
+        length = None if is_steady else FIRST_RUN_TREES + len(fit.gains) // 2
+        return _Order(fit.settings, range(len(fit.gains), fit.settings.n_trees)[:length], fit.gains, patience)
+
+    for window in cycle(windows):
+        orders = {at: order(fit) for at, fit in enumerate(fits) if not _is_stale(fit.gains, patience)}
+        orders = {at: wanted for at, wanted in orders.items() if wanted.numbers}
+        if not orders:
+            break
+        sum_batches = partial(_partial_histograms, layout, window, parts, binned.mean(parts), orders, list(earlier))
+        partials = binned.cells.mapInArrow(sum_batches, f"turn int, cell long, {' double, '.join(_SUMS)} double")
+        histograms = partials.groupBy("turn", "cell").agg(*(F.sum(name).alias(name) for name in _SUMS))
+        by_fit = histograms.repartitionById(min(len(orders), task_count(binned.spark)), "turn").groupBy("turn")
+        grown = by_fit.applyInArrow(_grower(layout, window, list(orders.values())), "turn int, run binary")
+        masks = {}
+        for at, (_, run) in zip(orders, sorted(grown.collect()), strict=True):
+            nodes, masks[at], fits[at].gains = pickle.loads(run)
+            fits[at].runs.append(nodes)
+        earlier.append((window, share(binned.spark, masks)))
+    for _, shared in earlier:
+        shared.destroy()
+    return fits
+
+
+def _axes(layout: Layout, window: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """The first slot of each of a histogram's factors, as a column, and their numbers of slots."""
+    return np.searchsorted(layout.factors, window)[:, None], np.bincount(layout.factors)[window]
+
+
+def _partial_histograms(
+    layout: Layout,
+    window: list[int],
+    parts: Sequence[str],
+    base: int,
+    orders: dict[int, _Order],
+    earlier: list[tuple[list[int], Broadcast]],
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
+    firsts, widths = _axes(layout, window)
+    for batch in batches:
+        *slots, split, fold, n, total = map(np.array, batch.columns)
+        slots, in_part, is_learned = np.array(slots), split == np.c_[list(PARTS)], np.isin(split, parts)
+        cells, cell_of = np.unique(np.ravel_multi_index(slots[window] - firsts, widths), return_inverse=True)
+        for turn, (at, (settings, numbers, _, _)) in enumerate(orders.items()):
+            output = sum(leaves.outputs(masks.value[at], slots[factors]) for factors, masks in earlier)
+            residual = total - n * (base + output)
+            places = np.random.default_rng([settings.seed, numbers.start]).permutation(N_FOLDS)
+            is_sampled = is_learned & (places[fold] < max(1, round(settings.row_share * N_FOLDS)))
+            sums = [np.bincount(cell_of, amount * rows) for rows in (is_sampled, *in_part) for amount in (n, residual)]
+            yield pa.record_batch([np.full(len(cells), turn, np.int32), cells, *sums], ["turn", "cell", *_SUMS])
+
+
+def _grower(layout: Layout, window: list[int], orders: list[_Order]):
+    firsts, widths = _axes(layout, window)
+
+    def grow(histogram: pa.Table) -> pa.Table:
+        histogram = histogram.sort_by("cell")
+        settings, numbers, gains, patience = orders[histogram["turn"][0].as_py()]
+        slots = firsts + np.unravel_index(histogram["cell"].to_numpy(), widths)
+        n, residual = np.array([histogram[name] for name in _SUMS]).reshape(-1, 2, len(histogram)).transpose(1, 0, 2)
+        before, gains, levels = gains[-1] if gains else 0.0, list(gains), {}
+        for number, (tree, output) in zip(numbers, trees.boost(layout, slots, n[0], residual[0], settings, numbers)):
+            levels[number] = tree
+            gains.append((before + (2 * residual[1:] - n[1:] * output) @ output).tolist())
+            if _is_stale(gains, patience):
+                break
+        nodes, goes_on = trees.node_table(levels), len(gains) < settings.n_trees
+        run = nodes, leaves.leaf_masks(layout, nodes) if goes_on else None, gains
+        return pa.table({"turn": histogram["turn"][:1], "run": [pickle.dumps(run)]})
+
+    return grow

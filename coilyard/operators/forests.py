@@ -1,0 +1,90 @@
+"""Random forests, grown by MLlib on binned rows and kept as tables of nodes.
+
+A forest's trees do not depend on each other, nor does a split on those below it. So one large forest, pruned, stands
+for all that differ from it only in their number of trees, their depth or the least size of a node that splits.
+"""
+
+from collections.abc import Iterator, Sequence
+from dataclasses import replace
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import RandomForestRegressor
+from pyspark.sql import functions as F
+
+from coilyard.kernels import leaves
+from coilyard.kernels.trees import NODE_COLUMNS, Settings
+from coilyard.operators.binning import PARTS, Binned
+from coilyard.operators.cleaning import TRAIN
+from coilyard.operators.partitioning import share
+from coilyard.operators.tree_model import BINS, TreeModel, node_arrays
+from coilyard.workspace import job_folder, run_together
+
+
+def fit_forest(binned: Binned, settings: Settings, parts: Sequence[str] = PARTS) -> TreeModel:
+    return binned.model(settings, binned.mean(parts), _averaged(_grow(binned, settings, parts), settings))
+
+
+def forest_errors(binned: Binned, trials: Sequence[Settings]) -> list[tuple[float | None, ...]]:
+    """Each trial's RMSE on both parts when grown on the training part. One pass over the rows scores them all."""
+    if not binned.count([TRAIN]):
+        return [(None, None)] * len(trials)
+    largest = {name: max(getattr(trial, name) for trial in trials) for name in ("n_trees", "max_depth")}
+    parent_of = {trial: replace(trial, min_split=2, **largest) for trial in trials}
+    parents = list(dict.fromkeys(parent_of.values()))
+    grown = dict(zip(parents, run_together(binned.spark, lambda parent: _grow(binned, parent, [TRAIN]), parents)))
+    forests = (_averaged(grown[parent_of[trial]], trial) for trial in trials)
+    shared = share(binned.spark, [leaves.leaf_masks(binned.grid.layout, nodes) for nodes in forests])
+    names, base = binned.slots, binned.mean([TRAIN])
+
+    def partial_gains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            slots, n = np.array([batch[name] for name in names]), batch["n"].to_numpy()
+            residuals, in_part = batch["total"].to_numpy() - n * base, np.array(batch["split"]) == np.c_[list(PARTS)]
+            outputs = (leaves.outputs(masks, slots) for masks in shared.value)
+            gains = np.array([in_part @ (output * (2 * residuals - n * output)) for output in outputs])
+            yield pa.record_batch([np.arange(len(gains)), *gains.T], ["trial", *PARTS])
+
+    gains = binned.cells.mapInArrow(partial_gains, f"trial long, {' double, '.join(PARTS)} double")
+    summed = sorted(gains.groupBy("trial").sum(*PARTS).collect())
+    return [tuple(binned.rmse(part, base, gain) for part, gain in zip(PARTS, row[1:])) for row in summed]
+
+
+def _averaged(nodes: dict[str, np.ndarray], settings: Settings) -> dict[str, np.ndarray]:
+    pruned = leaves.prune(nodes, settings)
+    return pruned | {"value": pruned["value"] / settings.n_trees}
+
+
+def _grow(binned: Binned, settings: Settings, parts: Sequence[str]) -> dict[str, np.ndarray]:
+    """MLlib sees a numeric as its slot and a category as indicators. Sorted rows make its bootstrap repeatable."""
+    layout = binned.grid.layout
+    terms = [F.col(name) for name in binned.slots[: layout.n_numerics]]
+    levels = list(enumerate(layout.factors))[layout.binned :]
+    terms += [F.col(binned.slots[factor]) == slot for slot, factor in levels]
+    rows = binned.rows.where(F.col("split").isin(*parts))
+    examples = rows.repartition(binned.n_tasks, *rows.columns).sortWithinPartitions(*rows.columns).select(
+        array_to_vector(F.array(*(term.cast("double") for term in terms))).alias("features"),
+        (F.col("label") - binned.mean(parts)).alias("label"),
+    )
+    estimator = RandomForestRegressor(
+        numTrees=settings.n_trees,
+        maxDepth=settings.max_depth,
+        maxBins=BINS,
+        minInstancesPerNode=settings.min_leaf,
+        subsamplingRate=settings.row_share,
+        featureSubsetStrategy="all" if settings.column_share >= 1 else f"{settings.column_share:.6f}",
+        seed=settings.seed,
+    )
+    path = job_folder(binned.spark)
+    estimator.fit(examples).save(path)
+
+    term = F.col("split.featureIndex")
+    slot = (
+        F.when(F.col("leftChild") < 0, -1)
+        .when(term < layout.n_numerics, F.floor(F.col("split.leftCategoriesOrThreshold")[0]))
+        .otherwise(term - layout.n_numerics + layout.binned)
+    )
+    stored = binned.spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*")
+    numbers = (number.cast("long") for number in (*map(F.col, ("treeID", "id", "leftChild", "rightChild")), slot))
+    return node_arrays(stored.select(*numbers, "prediction", F.col("impurityStats")[0]).toDF(*NODE_COLUMNS).toArrow())

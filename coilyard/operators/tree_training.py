@@ -1,32 +1,14 @@
-"""Training forests and boosted trees on the cells of a table.
+"""Fitting one forest or one boosted model with given settings."""
 
-While the cells are few enough to broadcast, a fit is a task and hundreds of trials run side by side. Beyond that,
-each fit is an MLlib job over the distributed cells. Both give the same kind of model.
-"""
+from collections.abc import Sequence
 
-import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from pyspark.sql import DataFrame
 
-import numpy as np
-import pyarrow as pa
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from coilyard.functions.numeric import add_up
-from coilyard.kernels import leaves, trees
 from coilyard.kernels.trees import Settings
-from coilyard.operators.cleaning import TRAIN, TUNING
-from coilyard.operators.tree_cells import PARTS, Cells, fit_grid, reduce_to_cells
-from coilyard.operators.tree_model import BINS, NODE_SCHEMA, TreeModel, node_arrays
-from coilyard.workspace import job_folder, run_together
-
-# The trees of a forest do not depend on each other, so tasks grow them in runs of this many.
-FOREST_TREES_PER_TASK = 20
-
-# The errors on the training and the tuning part after each tree.
-Curve = list[tuple[float | None, float | None]]
+from coilyard.operators.binning import PARTS, Binned, bin_rows, fit_grid
+from coilyard.operators.boosting import fit_boosted
+from coilyard.operators.forests import fit_forest
+from coilyard.operators.tree_model import TreeModel
 
 
 def fit_trees(
@@ -34,142 +16,9 @@ def fit_trees(
 ) -> TreeModel | None:
     """Fit one model with fixed settings to rows without missing values; None if there are none."""
     grid = fit_grid(rows, numerics, categories)
-    return grid and fit_ensemble(reduce_to_cells(rows, target, grid), settings)
+    return grid and fit_ensemble(bin_rows(rows, target, grid), settings)
 
 
-def fit_ensemble(cells: Cells, settings: Settings, parts: Sequence[str] = PARTS) -> TreeModel:
+def fit_ensemble(binned: Binned, settings: Settings, parts: Sequence[str] = PARTS) -> TreeModel:
     """Grow one model on the rows of the given parts."""
-    grow = _grow_in_tasks if cells.fits_in_task else _grow_with_mllib
-    nodes = node_arrays(grow(cells, settings, parts).toArrow())
-    if settings.is_forest:
-        nodes["value"] = nodes["value"] / settings.n_trees
-    return TreeModel(cells.spark, cells.target, cells.grid, settings, cells.mean(parts), nodes)
-
-
-def learning_curves(cells: Cells, fits: Sequence[Settings], patience: int | None = None) -> list[Curve]:
-    """For each fit, the RMSE on both parts after every tree grown on the training part.
-
-    With ``patience``, a curve ends after that many trees without a new low on the tuning part.
-    """
-    if cells.fits_in_task:
-        curves = _errors_in_tasks(cells, fits, patience)
-    else:
-        curves = run_together(cells.spark, lambda fit: _until_stale(_distributed_errors(cells, fit), patience), fits)
-    return [[tuple(map(cells.rmse, PARTS, errors)) for errors in curve] for curve in curves]
-
-
-def _until_stale(errors: Iterable[Sequence[float]], patience: int | None) -> Curve:
-    curve, best = [], 0
-    for at, (on_train, on_tuning) in enumerate(errors):
-        curve.append((on_train, on_tuning))
-        best = at if on_tuning < curve[best][1] else best
-        if patience and at - best >= patience:
-            break
-    return curve
-
-
-def _one_task_each(spark: SparkSession, count: int, work: Callable[[int], pa.RecordBatch], schema: str) -> DataFrame:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from map(work, batch["id"].to_pylist())
-
-    return spark.range(count, numPartitions=count).mapInArrow(run, schema)
-
-
-def _grow_in_tasks(cells: Cells, settings: Settings, parts: Sequence[str]) -> DataFrame:
-    shared, layout, base = cells.shared, cells.grid.layout, cells.mean(parts)
-    run_length = FOREST_TREES_PER_TASK if settings.is_forest else settings.n_trees
-
-    def grow(run_no: int) -> pa.RecordBatch:
-        slots, of_part = shared.value
-        counts, means = np.array([of_part[part] for part in parts], dtype=float).transpose(1, 0, 2)
-        pooled = (counts * means).sum(axis=0) / np.maximum(counts.sum(axis=0), 1)
-        numbers = range(settings.n_trees)[run_no * run_length :][:run_length]
-        grown = trees.grow_ensemble(layout, slots, counts.sum(axis=0), pooled - base, settings, numbers)
-        return pa.record_batch(trees.node_table({number: levels for number, (levels, _) in zip(numbers, grown)}))
-
-    return _one_task_each(cells.spark, math.ceil(settings.n_trees / run_length), grow, NODE_SCHEMA)
-
-
-def _errors_in_tasks(cells: Cells, fits: Sequence[Settings], patience: int | None) -> list[Curve]:
-    shared, layout, base = cells.shared, cells.grid.layout, cells.mean([TRAIN])
-
-    def errors(settings: Settings) -> Iterator[list[float]]:
-        slots, of_part = shared.value
-        centred = [(counts.astype(float), means.astype(float) - base) for counts, means in of_part.values()]
-        for grown, (_, total) in enumerate(trees.grow_ensemble(layout, slots, *centred[0], settings), 1):
-            output = total / grown if settings.is_forest else total
-            yield [counts @ np.square(means - output) for counts, means in centred]
-
-    def trace(fit_no: int) -> pa.RecordBatch:
-        return pa.record_batch({"fit_no": [fit_no], "curve": [_until_stale(errors(fits[fit_no]), patience)]})
-
-    traced = _one_task_each(cells.spark, len(fits), trace, "fit_no long, curve array<array<double>>")
-    return traced.toArrow().sort_by("fit_no")["curve"].to_pylist()
-
-
-def _grow_with_mllib(cells: Cells, settings: Settings, parts: Sequence[str]) -> DataFrame:
-    """MLlib sees a numeric as its slot and a category as indicators, and weighs each cell by its count."""
-    layout = cells.grid.layout
-    terms = [F.col(name) for name in cells.slots[: layout.n_numerics]]
-    terms += [F.col(cells.slots[factor]) == slot for slot, factor in enumerate(layout.factors) if slot >= layout.binned]
-    count = add_up(F.col(f"n_{part}") for part in parts).cast("double")
-    total = add_up(F.col(f"n_{part}") * F.col(f"mean_{part}").cast("double") for part in parts)
-    weighted = cells.table.where(count > 0).select(
-        array_to_vector(F.array(*(term.cast("double") for term in terms))).alias("features"),
-        (total / count - cells.mean(parts)).alias("label"),
-        count.alias("weight"),
-    )
-    model, path = _estimator(settings, cells.count(parts)).fit(weighted), job_folder(cells.spark)
-    model.save(path)
-
-    term = F.col("split.featureIndex")
-    slot = (
-        F.when(F.col("leftChild") < 0, -1)
-        .when(term < layout.n_numerics, F.floor(F.col("split.leftCategoriesOrThreshold")[0]))
-        .otherwise(term - layout.n_numerics + layout.binned)
-    )
-    value = F.col("prediction") * F.lit(np.array(model.treeWeights))[F.col("treeID")]
-    stored = cells.spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*")
-    numbers = (number.cast("long") for number in (*map(F.col, ("treeID", "id", "leftChild", "rightChild")), slot))
-    return stored.select(*numbers, value, F.col("impurityStats")[0]).toDF(*trees.NODE_COLUMNS)
-
-
-def _estimator(settings: Settings, n_rows: int) -> GBTRegressor | RandomForestRegressor:
-    # MLlib has no least node size for a split, so half of it serves as a least leaf size.
-    least_leaf = max(settings.min_leaf, math.ceil(settings.min_split / 2))
-    shape = {
-        "weightCol": "weight",
-        "maxBins": BINS,
-        "maxDepth": settings.max_depth,
-        "minWeightFractionPerNode": min((least_leaf - 0.5) / n_rows, 0.49),
-        "subsamplingRate": settings.row_share,
-        "featureSubsetStrategy": "all" if settings.column_share >= 1 else f"{settings.column_share:.6f}",
-        "seed": settings.seed,
-    }
-    if settings.is_forest:
-        return RandomForestRegressor(numTrees=settings.n_trees, **shape)
-    # MLlib's trees fit twice the residual.
-    return GBTRegressor(maxIter=settings.n_trees, stepSize=settings.learning_rate / 2, **shape)
-
-
-def _distributed_errors(cells: Cells, settings: Settings) -> Curve:
-    """The squared errors on both parts after each tree, summed over the cells where they lie."""
-    model, slots = fit_ensemble(cells, settings, [TRAIN]), cells.slots
-    shared, base = model.shared_masks, model.base
-
-    def partial_errors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        masks, values, starts = shared.value
-        grown = np.arange(1, len(starts) + 1)
-        scale = len(starts) / grown if settings.is_forest else 1.0
-        errors = {part: np.zeros(len(starts)) for part in PARTS}
-        for batch in batches:
-            for chunk in leaves.word_outputs(masks, values, np.array([batch[name] for name in slots])):
-                outputs = base + scale * np.add.reduceat(chunk, starts, axis=1).cumsum(axis=1)
-                rows, batch = batch[: len(chunk)], batch[len(chunk) :]
-                for part in PARTS:
-                    errors[part] += rows[f"n_{part}"].to_numpy() @ np.square(outputs - np.c_[rows[f"mean_{part}"]])
-        yield pa.record_batch({"grown": grown} | errors)
-
-    partials = cells.table.mapInArrow(partial_errors, f"grown long, {TRAIN} double, {TUNING} double")
-    return [row[1:] for row in sorted(partials.groupBy("grown").sum(*PARTS).collect())]
+    return (fit_forest if settings.is_forest else fit_boosted)(binned, settings, parts)

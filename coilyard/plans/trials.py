@@ -98,8 +98,8 @@ def _tune(
 ) -> DataFrame:
     """Store a study's trials and its best model, and add that model's R-squared on the validation coils."""
     folder, rows = job_folder(spark, output_dir), _modelling_rows(spark, data_dir, spec, holdout=True)
-    if cells := training.spec_cells(rows, spec):
-        trials, model = tuning.tune(cells, study)
+    if binned := training.binned_rows(rows, spec):
+        trials, model = tuning.tune(binned, study)
         _, r2 = training.r_squared_scores(model.save(f"{folder}/model"), rows.where(F.col("split") == VALIDATION), spec)
     else:
         trials, r2 = tuning.trial_table(spark, study), None
@@ -116,8 +116,8 @@ def search_boosting_settings(
 ) -> DataFrame:
     """Improve three settings of a boosted model, by default the second stand's, step by step; stores the best."""
     rows = _modelling_rows(spark, data_dir, spec, holdout=False)
-    cells, n_rows = training.spec_cells(rows, spec), rows.count()
-    tried = tuning.improve_settings(cells, SEARCH_START, SEARCH_LIMITS, steps) if cells else {}
+    binned, n_rows = training.binned_rows(rows, spec), rows.count()
+    tried = tuning.improve_settings(binned, SEARCH_START, SEARCH_LIMITS, steps) if binned else {}
     lows = accumulate((outcome.score for outcome in tried.values()), min)
     trials = [
         (trial, n_rows, *(getattr(settings, name) for name in SEARCH_LIMITS), *outcome[1:], low)
