@@ -49,7 +49,8 @@ def build_parser(offered: Mapping[str, Callable[..., DataFrame]] | None = None)
                 command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
             elif parameter.annotation in OPTION_TYPES:
                 read, shown = OPTION_TYPES[parameter.annotation]
-                command.add_argument(flag, type=read, metavar=shown, default=default)
+                is_required = default is parameter.empty
+                command.add_argument(flag, type=read, metavar=shown, default=default, required=is_required)
     return parser
 
 

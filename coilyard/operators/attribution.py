@@ -112,12 +112,13 @@ class SpecificExplanation:
     """Explains consumption per unit produced over a period, in the same two steps as ``MeanExplanation``.
 
     Contributions are weighted by production and count only inside the model's domain. What the other rows
-    consume forms a component of its own.
+    consume forms a component of its own. With ``needs_production``, a row that produced nothing is outside.
     """
 
     model: LinearModel
     production: str
     consumption: str
+    needs_production: bool = True
 
     @property
     def weighted(self) -> list[str]:
@@ -130,7 +131,8 @@ class SpecificExplanation:
 
     def rows(self, frame: DataFrame, keep: Sequence[str]) -> DataFrame:
         inside, production = F.col("in_domain"), F.col(self.production)
-        flagged = self.model.bind(frame).withColumn("in_domain", (production > 0) & self.model.in_domain())
+        is_counted = (production > 0) | (not self.needs_production)
+        flagged = self.model.bind(frame).withColumn("in_domain", is_counted & self.model.in_domain())
         amounts = {"n_coils": F.lit(1), "baseline": self.model.baseline()}
         amounts |= split_by_domain(inside, [self.production, self.consumption])
         for name, contribution in zip(self.weighted, self.model.contributions().values()):

@@ -1,6 +1,7 @@
 """Power laws ``y = a * x^b`` and ``y = a * x^b + c``, one per group, on rows with positive x and y."""
 
 import math
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -23,6 +24,8 @@ MIN_DISTINCT_X = 4
 SLICE_WIDTH = 1 / 16
 SERIES_TERMS = 13
 
+_EQUATION = re.compile(r"(?P<a>[^*]+)\*\[.*]\.Pow\((?P<b>[^)]+)\)(\+\((?P<c>[^)]+)\))?", re.DOTALL)
+
 
 @dataclass(frozen=True)
 class PowerLaw:
@@ -65,6 +68,17 @@ class PowerLaw:
         return F.when(is_positive(self.x), law.a * F.pow(self.x, law.b) + law.c)
 
 
+def equation(a: float, b: float, c: float | None, series: str) -> str:
+    """A law in the series evaluator's notation, with every digit. ``series`` is the bracketed name of x."""
+    return f"{a!r}*{series}.Pow({b!r})" + ("" if c is None else f"+({c!r})")
+
+
+def evaluate_equation(text: str, x: str) -> Column:
+    """What an ``equation``, read back from its text, gives for a column."""
+    a, b, c = (float(number or 0) for number in _EQUATION.fullmatch(text).group("a", "b", "c"))
+    return a * F.pow(x, b) + c
+
+
 def is_positive(name: str) -> Column:
     return (F.col(name) > 0) & is_finite(name)
 

@@ -3,10 +3,12 @@
 from collections.abc import Callable
 from datetime import datetime
 from functools import reduce
+from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from coilyard.functions.numeric import finite
 from coilyard.functions.records import find, record, stack
 from coilyard.operators import profiles
 from coilyard.operators.cleaning import VALIDATION, clean, cleaning_counts
@@ -103,6 +105,63 @@ def assessment(rows: DataFrame, spec: ModelSpec, predict: Callable[[DataFrame],
     return reduce(DataFrame.union, parts)
 
 
+def feature_correlations(rows: DataFrame, target: str, numerics: list[str], categories: list[str]) -> dict:
+    """Each feature's correlation with the target: a numeric's where it is finite, a category's at its best level."""
+    values = rows.withColumns({name: finite(name) for name in numerics})
+    found = dict.fromkeys([*numerics, *categories])
+    if numerics:
+        found |= profiles.correlations(values, [(name, target) for name in numerics]).select("column_a", "r").collect()
+    if categories:
+        found |= profiles.category_correlations(values, target, categories).collect()
+    return found
+
+
+def data_section(rows: DataFrame, spec: ModelSpec, correlations: dict, cleaning: list[Row], figures: dict) -> dict:
+    """A full report's account of a spec's clean ``rows``.
+
+    It takes the ``feature_correlations``, the spec's ``cleaning_counts``, and its model's ``assessment`` by subject
+    and metric. A feature that the spec does not use has only its correlation.
+    """
+    target, counts = spec.target.name, {row.column_name: row for row in cleaning}
+    statistics = {row.column_name: row for row in profiles.numeric_profile(rows, spec.measures).collect()}
+    levels = sorted(profiles.level_counts(rows, spec.categories).collect())
+    matrix = profiles.correlations(rows, list(product(spec.measures, repeat=2))).collect()
+
+    def describe(name: str, correlation: float | None) -> dict:
+        entry = {"name": name, "corr_coef": correlation, "used": name in spec.columns}
+        if name in statistics:
+            entry["continous_serie_info"] = {
+                **{figure: statistics[name][f"{figure}_value"] for figure in ("min", "max", "mean")},
+                "standard_deviation": statistics[name].std_value,
+                "influence_weight": figures.get((name, "influence")),
+                "missingdata": counts[name].missing,
+                "outliers": counts[name].outliers,
+            }
+        elif name in spec.categories:
+            listed = [
+                {"name": level, "occurrences": count, "influence_weight": figures.get((f"{name}={level}", "influence"))}
+                for factor, level, count in levels
+                if factor == name
+            ]
+            entry["discrete_serie_info"] = {"categorical_variables": listed}
+        return entry
+
+    return {
+        "start_date": statistics[target].first_ts.isoformat(),
+        "end_date": statistics[target].last_ts.isoformat(),
+        "cleaning_info": {"line_count_before": cleaning[0].rows_before, "line_count_after": cleaning[0].rows_after},
+        "target": describe(target, 1.0),
+        "features": [describe(*feature) for feature in correlations.items()],
+        "corr_matrix": {a: {row.column_b: row.r for row in sorted(matrix) if row.column_a == a} for a in spec.measures},
+    }
+
+
+def score_section(figures: dict) -> dict:
+    """The train and test scores among an ``assessment``; those of the test are None without a hold-out."""
+    metrics = (f"{name}_{side}" for side in ("train", "test") for name in _SCORES)
+    return {metric: figures.get(("model", metric)) for metric in metrics}
+
+
 def report_figures(reports: DataFrame, by: list[str]) -> DataFrame:
     """The numbers of the reports as rows of ``subject``, ``metric`` and ``value``."""
 

@@ -3,17 +3,20 @@
 from collections.abc import Callable
 from functools import partial
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coilyard import spec as model_types
 from coilyard.functions.numeric import r_squared
 from coilyard.operators import power_law, tuning
+from coilyard.operators.binning import Binned, bin_rows, fit_grid
 from coilyard.operators.cleaning import VALIDATION, clean, conform, split_label
 from coilyard.operators.linear import Design, LinearModel, fit_linear
 from coilyard.operators.power_law import PowerLaw
-from coilyard.operators.tree_cells import Cells, fit_grid, reduce_to_cells
 from coilyard.operators.tree_model import TreeModel
+from coilyard.sources.tables import folder_name, list_folder
 from coilyard.spec import NUMERIC, ModelSpec
 
 Model = LinearModel | PowerLaw | TreeModel
@@ -21,28 +24,32 @@ Model = LinearModel | PowerLaw | TreeModel
 # Takes the rows to learn from, the spec and a number of trials, and returns None if the rows determine no model.
 Trainer = Callable[[DataFrame, ModelSpec, int | None], Model | None]
 
-_POWER_LAWS = (model_types.POWER_LAW, model_types.POWER_LAW_OFFSET)
+POWER_LAWS = (model_types.POWER_LAW, model_types.POWER_LAW_OFFSET)
+
+
+class ModelError(ValueError):
+    """A stored model that is missing or cannot be read."""
 
 
 def modelling_rows(frame: DataFrame, spec: ModelSpec, key: str) -> DataFrame:
     """The spec's clean rows with their ``split``. Power laws need positive values and hold nothing out."""
     rows = conform(clean(frame, spec), spec, [key])
-    if spec.model_type in _POWER_LAWS:
+    if spec.model_type in POWER_LAWS:
         has_x = bool(spec.factors) and spec.factors[0].kind == NUMERIC
         rows = rows.where(
             power_law.is_positive(spec.target.name) & (power_law.is_positive(spec.numerics[0]) if has_x else False)
         )
-    return rows.withColumn("split", split_label(key, holdout=spec.holdout and spec.model_type not in _POWER_LAWS))
+    return rows.withColumn("split", split_label(key, holdout=spec.holdout and spec.model_type not in POWER_LAWS))
 
 
 def learning_rows(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("split") != VALIDATION)
 
 
-def spec_cells(rows: DataFrame, spec: ModelSpec) -> Cells | None:
-    """The cells of modelling rows, in which the validation rows have no part; None without other rows."""
+def binned_rows(rows: DataFrame, spec: ModelSpec) -> Binned | None:
+    """Modelling rows on their grid, in which the validation rows have no part; None without other rows."""
     grid = fit_grid(learning_rows(rows), spec.numerics, spec.categories)
-    return grid and reduce_to_cells(learning_rows(rows), spec.target.name, grid)
+    return grid and bin_rows(learning_rows(rows), spec.target.name, grid)
 
 
 def _least_squares(degree: int, rows: DataFrame, spec: ModelSpec, _: int | None) -> LinearModel | None:
@@ -55,8 +62,8 @@ def _power_law(fit: Callable[..., PowerLaw], rows: DataFrame, spec: ModelSpec, _
 
 
 def _trees(study: tuning.Study, rows: DataFrame, spec: ModelSpec, n_trials: int | None) -> TreeModel | None:
-    cells = spec_cells(rows, spec)
-    return cells and tuning.tune(cells, study, n_trials)[1]
+    binned = binned_rows(rows, spec)
+    return binned and tuning.tune(binned, study, n_trials)[1]
 
 
 # Add an entry to make a further model type available to specs. Its models need ``save`` and ``predict``.
@@ -83,7 +90,17 @@ def r_squared_scores(model: Model, rows: DataFrame, spec: ModelSpec) -> tuple[fl
     return by_side.get(False), by_side.get(True)
 
 
+def model_path(folder: str, name: str) -> str:
+    """Where a training job with the output ``folder`` stores the model of a spec."""
+    return f"{folder}/models/{folder_name(name)}"
+
+
 def load_model(spark: SparkSession, path: str) -> Model:
     """Read a stored model of any built-in type."""
-    columns = spark.read.parquet(path).columns
-    return (TreeModel if "header" in columns else LinearModel if "terms" in columns else PowerLaw).load(spark, path)
+    if "_SUCCESS" not in list_folder(spark, path):
+        raise ModelError(f"no complete model is stored at {path}")
+    try:
+        columns = spark.read.parquet(path).columns
+        return (TreeModel if "header" in columns else LinearModel if "terms" in columns else PowerLaw).load(spark, path)
+    except (PySparkException, Py4JJavaError, LookupError, TypeError, ValueError) as error:
+        raise ModelError(f"the model at {path} is unreadable: {str(error).partition('\n')[0]}") from error

@@ -4,8 +4,11 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
+from coilyard.functions.clock import FREQUENCIES
 from coilyard.functions.numeric import is_finite
+from coilyard.functions.records import concatenate, record, stack
 from coilyard.mill import DAY_START, FIRST_STAND, SPECIFIC_ENERGY
 from coilyard.operators import attribution, series
 from coilyard.operators.cleaning import VALIDATION, clean, is_clean, is_usable, split_label
@@ -13,14 +16,15 @@ from coilyard.operators.linear import Design, LinearModel, fit_several
 from coilyard.operators.rollups import ladder_sums
 from coilyard.plans.regression import fit_spec
 from coilyard.sources.exchange import write_listing
-from coilyard.sources.specs import load_specs
-from coilyard.sources.tables import COIL_KEYS, read_coils, read_table, store
+from coilyard.sources.specs import load_specs, store_reasons
+from coilyard.sources.tables import COIL_KEYS, folder_name, read_coils, read_table, store
 from coilyard.spec import LINEAR, ModelSpec, columns_of
-from coilyard.workspace import checkpoint, job_folder
+from coilyard.workspace import checkpoint, job_folder, run_together, stage
 
 __all__ = [
     "explain_power_by_period",
     "explain_specific_energy",
+    "explain_consumption_by_spec",
     "coil_contributions",
     "term_importance",
     "reconcile_contributions",
@@ -31,6 +35,8 @@ POWER_FREQUENCIES = ("ShiftWork", "Day", "Month")
 ENERGY_FREQUENCIES = ("Minute", "Hour", "ShiftWork", "Day", "Week", "Month")
 ENERGY_COLUMNS = ["tonnage", "energy", *SPECIFIC_ENERGY.numerics, *SPECIFIC_ENERGY.categories]
 
+_SPEC_SERIES = "spec_name string, mill string, freq string, bucket_start timestamp_ntz, component string, value double"
+
 
 def explain_power_by_period(
     spark: SparkSession,
@@ -48,9 +54,9 @@ def explain_power_by_period(
     return store(means, f"{folder}/series", ["freq"])
 
 
-def metered(coils: DataFrame) -> DataFrame:
+def metered(coils: DataFrame, production: str = "tonnage", consumption: str = "energy") -> DataFrame:
     """The coils whose production and consumption are both known."""
-    return coils.where(is_finite("energy") & is_finite("tonnage") & (F.col("tonnage") >= 0))
+    return coils.where(is_finite(consumption) & is_finite(production) & (F.col(production) >= 0))
 
 
 def specific_energy_model(coils: DataFrame) -> LinearModel:
@@ -73,6 +79,57 @@ def explain_specific_energy(
     return store(sums.select("mill", "freq", "bucket_start", *explanation.figures()), f"{folder}/series", ["freq"])
 
 
+def explain_consumption_by_spec(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    specs_dir: str | None = None,
+    offset: timedelta = DAY_START,
+) -> DataFrame:
+    """Split consumption per unit produced as each linear spec's attribution settings say, at every coarser frequency.
+
+    ``specs_dir`` may name another folder for the spec table. A spec that asks for such series but cannot have them is
+    set aside with its reason.
+    """
+    folder, schema = job_folder(spark, output_dir), read_table(spark, data_dir, "coils").schema
+    wanted = read_table(spark, specs_dir or data_dir, "model_specs").where("attribution.is_conso_spec")
+    specs = load_specs(wanted, schema)
+    meters = (F.substring_index(f"attribution.{name}", ".", -1) for name in ("prod_series", "conso_series"))
+    listed = wanted.select("spec_name", F.get("series", 0).frequency, *meters).collect()
+    settings = {name: rest for name, *rest in listed}
+    numeric = {field.name for field in schema if isinstance(field.dataType, NumericType)}
+
+    def objection(spec: ModelSpec) -> str | None:
+        frequency, *columns = settings[spec.name]
+        if spec.model_type != LINEAR:
+            return "the model is not linear"
+        if not numeric.issuperset(columns):
+            return "production and consumption must be numeric columns of the coils"
+        return None if frequency in FREQUENCIES[:-1] else f"no known frequency is coarser than {frequency}"
+
+    usable = [spec for spec in specs.valid if not objection(spec)]
+    reasons = {spec.name: objection(spec) for spec in specs.valid if spec not in usable}
+    store_reasons(spark, specs.rejected | reasons, f"{folder}/skipped")
+    metering = [name for spec in usable for name in settings[spec.name][1:]]
+    coils = stage(read_coils(spark, data_dir, columns_of(usable) + metering))
+
+    def explain(spec: ModelSpec) -> DataFrame:
+        frequency, *columns = settings[spec.name]
+        amounts = {name: F.col(column).cast("double") for name, column in zip(("production", "consumption"), columns)}
+        model = fit_spec(coils, spec).save(f"{folder}/models/{folder_name(spec.name)}")
+        explanation = attribution.SpecificExplanation(model, *amounts, needs_production=False)
+        per_coil = explanation.rows(metered(coils.withColumns(amounts), *amounts), COIL_KEYS)
+        per_coil = store(per_coil, f"{folder}/coil_amounts/{folder_name(spec.name)}")
+        coarser = [name for name in FREQUENCIES[FREQUENCIES.index(frequency) + 1 :] if name in ENERGY_FREQUENCIES]
+        sums = ladder_sums(per_coil, ["mill"], {name: F.col(name) for name in explanation.amounts}, coarser, offset)
+        names = ["baseline", *model.design.factors, "out_of_domain", "remainder"]
+        components = (record(component=name, value=value) for name, value in zip(names, explanation.figures()[1:]))
+        return sums.select(F.lit(spec.name), "mill", "freq", "bucket_start", stack(components))
+
+    series_of_all = concatenate(spark, run_together(spark, explain, usable), _SPEC_SERIES)
+    return store(series_of_all, f"{folder}/series", ["spec_name", "freq"])
+
+
 def coil_contributions(spark: SparkSession, data_dir: str, spec: ModelSpec = FIRST_STAND) -> DataFrame:
     """Split every coil's power into its mill's baseline, one contribution per factor and a remainder."""
     coils = read_coils(spark, data_dir, spec.columns)

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Iterable, Sequence
+from contextlib import closing
 from itertools import islice
 from urllib.parse import quote
 
@@ -59,6 +60,13 @@ def store_partitions(frame: DataFrame, path: str, partition_by: Sequence[str]) -
     replacing_writer(frame, path, partition_by, whole=False).parquet(path)
 
 
+def write_document(spark: SparkSession, path: str, text: str) -> None:
+    """Write a short text, such as a report, as one UTF-8 file on any Hadoop file system."""
+    file = spark._jvm.org.apache.hadoop.fs.Path(path)
+    with closing(file.getFileSystem(spark._jsc.hadoopConfiguration()).create(file)) as stream:
+        stream.write(bytearray(text.encode()))
+
+
 def list_folder(spark: SparkSession, path: str, most: int | None = None) -> list[str]:
     """The names directly inside a folder of any Hadoop file system; none if it does not exist."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)

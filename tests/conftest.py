@@ -1,5 +1,6 @@
 import pytest
 
+from coilyard.plans import training, tree_explanation
 from coilyard.session import build_session
 from tests.odd_tables import odd_tables
 from tests.support import write_tables
@@ -26,3 +27,25 @@ def spark(tmp_path_factory):
 def plant(tmp_path_factory) -> str:
     """A folder with every table: the shared rows, and odd ones on top."""
     return write_tables(tmp_path_factory.mktemp("plant"), **odd_tables())
+
+
+@pytest.fixture(scope="session")
+def spec_models(spark, plant, tmp_path_factory) -> tuple:
+    """The folder of every spec's trained model, and each spec's outcome."""
+    folder = tmp_path_factory.mktemp("spec_models")
+    return folder, {row.spec_name: row for row in training.train_from_specs(spark, plant, folder, n_trials=4).collect()}
+
+
+@pytest.fixture(scope="session")
+def power_models(spark, plant, tmp_path_factory) -> tuple:
+    """The folder of the eight tuned power models, and the coils that they scored."""
+    folder = tmp_path_factory.mktemp("power_models")
+    return folder, training.mill_power_models(spark, plant, folder, n_trials=3).toPandas().sort_values("coil_id")
+
+
+@pytest.fixture(scope="session")
+def contribution_models(spark, plant, tmp_path_factory) -> tuple:
+    """The folder of an explained boosted model, and its terms from the weightiest."""
+    folder = tmp_path_factory.mktemp("contribution_models")
+    terms = tree_explanation.explain_boosted_model(spark, plant, folder).toPandas()
+    return folder, terms.sort_values("share", ascending=False)

@@ -22,7 +22,7 @@ TABLES = (
     *CASE_TABLES,
 )
 
-AWKWARD_GRADE = "l'or \\ ${x}=1"
+AWKWARD_GRADE = "l'or \\ ${x}=1/2\" A;B"
 AWKWARD_MILLS = ("007", "a/b=c d+é%", "")
 ODD_AREA = 900
 

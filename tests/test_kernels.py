@@ -10,7 +10,6 @@ from hypothesis import strategies as st
 
 from coilyard.kernels import commitment, graphs, leaves, trees
 from coilyard.kernels.colouring import colour_exactly
-from coilyard.kernels.edit_distance import edit_distances
 from coilyard.kernels.simplex import Program
 from coilyard.kernels.tours import shortest_tour
 from coilyard.operators.significance import two_sided_p
@@ -44,23 +43,6 @@ def test_simplex_agrees_with_exact_arithmetic(program):
         assert (levels >= lower - 1e-8).all() and (levels <= upper + 1e-8).all()
 
 
-@thorough
-@given(
-    st.lists(st.one_of(st.text("AB 1", max_size=8), st.text("AB", min_size=62, max_size=70)), min_size=1, max_size=4)
-)
-def test_edit_distances_equal_the_plain_table(texts):
-    def plain(a: str, b: str) -> int:
-        row = list(range(len(b) + 1))
-        for done, letter in enumerate(a, 1):
-            above, row = row, [done]
-            for at, other in enumerate(b):
-                row.append(min(above[at] + (letter != other), above[at + 1] + 1, row[-1] + 1))
-        return row[-1]
-
-    firsts, seconds = np.indices((len(texts), len(texts))).reshape(2, -1)
-    assert list(edit_distances(texts, texts, firsts, seconds)) == [plain(a, b) for a, b in product(texts, texts)]
-
-
 def _distances(seed: int, size: int) -> np.ndarray:
     """Places in a few clusters on a coarse grid, so that some coincide and many distances tie."""
     random = np.random.default_rng(seed)
@@ -154,7 +136,7 @@ def test_commitment_is_within_its_gap_of_the_best_of_all_schedules(seed):
             *(cost_of(on) for on in patterns if (on >= day.must_run).all() and (capacity.T @ on >= day.loads).all()),
         ]
     )
-    found = commitment.schedule(day, gap=0.02, max_branches=200)
+    found = commitment.schedule(day, gap=0.02)
     assert (found is None) == math.isinf(least)
     if found:
         on, outputs, cost, bound = found
@@ -162,6 +144,47 @@ def test_commitment_is_within_its_gap_of_the_best_of_all_schedules(seed):
         assert bound - 1e-6 <= least <= cost + 1e-6 and cost <= 1.02 * least
 
 
+def _gas_day(capacity, fuel, operating, startup, loads) -> commitment.Day:
+    capacity, fuel, operating, startup = np.array([capacity, fuel, operating, startup], float)[:, :, None]
+    unit_costs, must_run = fuel.repeat(len(loads), axis=1), np.zeros(capacity.shape, bool)
+    return commitment.Day(loads, unit_costs, capacity, capacity / 100, capacity, operating, startup, must_run)
+
+
+def _gas_days() -> list[commitment.Day]:
+    wave = 0.35 + 0.2 * np.sin(2 * np.pi * np.arange(24) / 24)
+    days = [
+        _gas_day(
+            [900, 500, 400, 1100, 300, 500, 800],
+            [35, 32, 37, 20, 27, 31, 28],
+            [2000, 2000, 500, 500, 2500, 2500, 4500],
+            [15000, 40000, 15000, 10000, 10000, 20000, 10000],
+            np.round(4500 * wave),
+        )
+    ]
+    for seed, size in enumerate([5, 7, 10, 13, 13, 14]):
+        capacity, fuel, operating, startup = np.random.default_rng(seed).integers(1, 12, (4, size))
+        loads = 100 * capacity.sum() * wave
+        days.append(_gas_day(100 * capacity, 18 + 2 * fuel, 900 * operating, 6000 * startup, loads))
+    return days
+
+
+@pytest.mark.parametrize("day", _gas_days())
+def test_whole_days_with_dear_switching_are_proven_within_the_gap(day):
+    sets = np.arange(2 ** len(day.capacity))
+    on = sets >> np.arange(len(day.capacity))[:, None] & 1
+    least = np.zeros(len(sets))
+    for load in day.loads:
+        cost = (on * (day.operating_cost + day.min_mw * day.unit_costs[:, :1])).sum(axis=0)
+        missing = load - day.min_mw.T @ on
+        for plant in np.argsort(day.unit_costs[:, 0]):
+            more = np.clip(missing, 0, on[plant] * (day.capacity - day.min_mw)[plant])
+            cost, missing = cost + more * day.unit_costs[plant, 0], missing - more
+            least = np.minimum(least, least[sets ^ 1 << plant] + day.startup_cost[plant])
+        least = least + np.where(np.abs(missing) < 1e-6, cost, math.inf)[0]
+    *_, cost, bound = commitment.schedule(day, gap=0.02)
+    assert bound - 1e-6 <= least.min() <= cost + 1e-6 and cost <= 1.02 * bound + 1e-6
+
+
 @pytest.mark.parametrize(
     "freedom, t_value, expected",
     [(1, 1.0, 0.5), (2, 2.0, 1 - 2 / math.sqrt(6)), (10, 2.228138852, 0.05), (5, 0.0, 1.0)],
@@ -183,7 +206,7 @@ def _grown(fit: trees.Settings):
     slots = np.indices((8, 8, 3)).reshape(3, -1) + np.c_[[0, 8, 16]]
     counts = random.integers(0, 4, slots.shape[1]).astype(float)
     targets = np.sin(slots[0] * slots[1] / 9) + (slots[2] == 17) * slots[0] / 4 + random.normal(0, 0.2, len(counts))
-    levels, totals = zip(*trees.grow_ensemble(LAYOUT, slots, counts, targets, fit))
+    levels, totals = zip(*trees.boost(LAYOUT, slots, counts, 1e6 * counts * targets, fit, range(fit.n_trees)))
     return slots, counts, targets, trees.node_table(dict(enumerate(levels))), totals[-1]
 
 
@@ -201,24 +224,28 @@ def test_the_first_split_is_the_best_of_all():
 @pytest.mark.parametrize(
     "fit",
     [
-        trees.Settings(20, 3, 0.3, min_split=40, min_leaf=9, row_share=0.8, column_share=0.5),
-        trees.Settings(5, 10, None),
-        trees.Settings(5, 5, 1.0, row_share=0.001),
+        trees.Settings(20, 3, 0.3, min_split=40, min_leaf=9, column_share=0.5),
+        trees.Settings(5, 10, 0.5),
+        trees.Settings(5, 5, 1.0, min_leaf=1000),
     ],
 )
 def test_stored_nodes_reproduce_the_fit_and_respect_its_limits(fit):
     slots, _, _, nodes, fitted = _grown(fit)
-    masks, values, _ = leaves.leaf_masks(LAYOUT, nodes)
-    np.testing.assert_allclose(
-        np.vstack(list(leaves.word_outputs(masks, values, slots))).sum(axis=1), fitted, atol=1e-12
-    )
+    assert np.array_equal(leaves.outputs(leaves.leaf_masks(LAYOUT, nodes), slots), fitted)
     assert (nodes["n_rows"][nodes["node"] > 1] >= fit.min_leaf).all()
     assert (nodes["n_rows"][nodes["slot"] >= 0] >= fit.min_split).all()
     assert len(leaves.leaf_paths(nodes)[1]) <= fit.max_depth
 
 
+def test_a_pruned_tree_is_the_one_grown_under_tighter_limits():
+    tight = trees.Settings(1, 4, 1.0, min_split=50)
+    pruned, grown = leaves.prune(_grown(trees.Settings(3, 7, 1.0))[3], tight), _grown(tight)[3]
+    assert all(np.array_equal(pruned[name], grown[name]) for name in trees.NODE_COLUMNS)
+
+
 def test_shapley_values_equal_their_definition():
-    slots, _, _, nodes, _ = _grown(trees.Settings(3, 6, None))
+    slots, _, _, nodes, _ = _grown(trees.Settings(3, 6, 0.5))
+    nodes["value"] /= 1e6
     at = {key: row for row, key in enumerate(zip(nodes["tree"], nodes["node"]))}
 
     def worth(cell: np.ndarray, present: set, tree: int, node: int = 1) -> float:

@@ -222,6 +222,58 @@ def test_a_long_route_is_toured_in_sections(spark, tmp_path, monkeypatch, size):
     assert tour.tour_length.to_numpy() == approx(tour.leg.sum()) and tour.leg.sum() <= 1.1 * 9
 
 
+def _ring(size: int) -> np.ndarray:
+    turns = 2 * np.pi * np.arange(size) / size
+    return 10 * np.c_[np.cos(turns), np.sin(turns)]
+
+
+def test_tours_of_thousands_of_capitals_stay_within_a_tenth(spark, tmp_path):
+    random = np.random.default_rng(0)
+    lattice, corners = (np.indices(shape).reshape(2, -1).T for shape in ((13, 13), (2, 4)))
+    shapes = [random.permutation(it) for it in (_ring(1500), _ring(2500), np.vstack(30 * corners[:, None] + lattice))]
+    # Legs within the eight lattices are at least 1 long, and the eight or more between them at least 18.
+    shortest = [20 * math.pi, 20 * math.pi, 8 * (13 * 13 - 1) + 8 * 18]
+    capitals = (json.dumps({at: {"lat": x, "long": y} for at, (x, y) in enumerate(it.tolist())}) for it in shapes)
+    maps = [{"map_id": at, "capitals": listed, "left_out": []} for at, listed in enumerate(capitals)]
+    data = write_tables(tmp_path, province_maps=maps)
+    toured = provinces.capital_tours(spark, data).toPandas().sort_values("position").groupby("map_id").province
+    for at, places in enumerate(shapes):
+        order = toured.get_group(at).astype(int)
+        length = np.linalg.norm(places[order] - np.roll(places[order], 1, axis=0), axis=1).sum()
+        assert sorted(order) == list(range(len(places))) and length <= 1.1 * shortest[at]
+
+
+def test_a_tour_of_a_long_ring_road_goes_round_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tours, "SECTION_PLACES", 200)
+    ring = _ring(500).tolist()
+    lines = (json.dumps({"type": "LineString", "coordinates": [ring[at - 1], ring[at]]}) for at in range(len(ring)))
+    data = write_tables(
+        tmp_path,
+        road_segments=[{"segment_id": at, "area_id": 1, "geojson": it, "longueur": 1.0} for at, it in enumerate(lines)],
+        delivery_points=[
+            {"point_id": at, "route_id": 1, "area_id": 1, "x": x, "y": y, "stop_type": "c"}
+            for at, (x, y) in enumerate(ring)
+        ],
+    )
+    tour = deliveries.delivery_road_tours(spark, data).toPandas().sort_values("position")
+    assert tour.point_id.iloc[0] == 0 and sorted(tour.point_id) == list(range(len(ring)))
+    assert tour.leg.sum() == len(ring)
+
+
+def test_accents_case_and_spaces_do_not_count_and_ties_go_to_the_lowest_id(spark, tmp_path):
+    # Made-up addresses.
+    street = {"street": "Rue de l'Église", "postcode": "01234", "town": "Großbourg", "lon": 1.0, "lat": 2.0}
+    register = [street | {"address_id": key, "house_no": number} for key, number in ((9, "12"), (4, "12"), (2, "14"))]
+    texts = [" 12,  RUE de l e\u0301glise 01234 grossbourg", "13 rue de l'église 01234 Großbourg", "12 rue 99999", None]
+    points = [{"point_id": at, "address": text} for at, text in enumerate(texts)]
+    data = write_tables(tmp_path, gazetteer=register, delivery_points=points)
+    assert [row[:4] for row in rows_of(deliveries.geocode_addresses(spark, data))] == [
+        *((0, 1, 4, 0), (0, 2, 9, 0), (0, 3, 2, 1)),
+        *((1, 1, 2, 1), (1, 2, 4, 1), (1, 3, 9, 1)),
+        *((2, 0, None, None), (3, 0, None, None)),
+    ]
+
+
 def test_map_colours(spark, plant):
     coloured, outcomes = grouped(provinces.map_four_colouring(spark, plant), "map_id"), set()
     for chart in read_rows(plant, "province_maps"):

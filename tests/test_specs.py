@@ -1,5 +1,6 @@
 """Reading specs, and the cleaning, splitting and formulas that follow from them."""
 
+import csv
 import json
 import math
 import re
@@ -12,6 +13,7 @@ import pytest
 from pyspark.sql.types import DoubleType, StringType, StructType
 from pytest import approx
 
+from coilyard.operators import binning, moments
 from coilyard.operators.cleaning import clean
 from coilyard.operators.features import polynomial_terms
 from coilyard.plans import explanation, preparation, training
@@ -77,6 +79,24 @@ def test_a_config_file_trains_on_its_own_csv_files(spark, tmp_path):
     assert outcome[:3] == ("trial", "trained", 31) and outcome.r2_test == approx(1)
 
 
+def test_a_spec_with_too_many_levels_stops_no_other(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(binning, "MAX_LEVELS", 20)
+    monkeypatch.setattr(moments, "MAX_CELLS", 20)
+    any_grade = re.sub(r'"modalites": \[.*]', '"modalites": ""', CONFIG)
+    configs = {"good": CONFIG, "linear": any_grade, "trees": any_grade.replace("Lineaire", "Lgbm")}
+    for name, config in configs.items():
+        (tmp_path / f"{name}.json").write_text(config)
+    lines = [f"01/03/2024|{grade}|{at}|{2 * at}" for at in range(30) for grade in ("a#1", at)]
+    (tmp_path / "march.csv").write_text("\n".join(["At|grade|width|power", *lines]))
+    outcomes = training.train_from_specs(spark, "", tmp_path / "out", str(tmp_path), str(tmp_path / "march.csv"))
+    assert rows_of(outcomes.select("spec_name", "n_rows", "r2_train")) == [
+        ("good", 30, approx(1)),
+        ("linear", 60, None),
+        ("trees", 60, None),
+    ]
+    assert pd.read_parquet(tmp_path / "out" / "bad_specs").reason.str.contains("at most 20").sum() == 2
+
+
 def test_spec_table(spark, plant, specs):
     table = preparation.parse_model_specs(spark, plant)
     assert rows_of(table.where("NOT is_valid")) == [
@@ -122,9 +142,7 @@ def test_domain_formulas_list_what_each_model_has_seen(spark, plant, specs):
         seen = {name: [coils[name].min(), coils[name].max()] for name in spec.numerics}
         seen |= {name: sorted(coils[name].unique()) for name in spec.categories}
         arguments = re.findall(r'\.Arg\("(\w+)", \[.*?], (.*?)\) ', formulas.get(spec.name, ""))
-        written = {
-            name: [it[1:-1] if it[0] == '"' else float(it) for it in text.split(", ")] for name, text in arguments
-        }
+        written = {name: json.loads(f"[{text}]") for name, text in arguments}
         assert written == (seen if len(coils) else {})
 
 
@@ -162,9 +180,7 @@ def test_contribution_formulas_evaluate_to_the_model(spark, plant, specs, tmp_pa
         defined.add(line.name)
         if line.frequency == "ProductUnit" and "Domaine" not in line.tag:
             python = re.sub(r"\[[^]]*?(\w+)\.ProductUnit[^]]*]", r"coils.\1", line.formula)
-            python = re.sub(
-                r'Condition\(Equal\("(.*?)"\),1.0,0.0\)', lambda level: f"eq({json.dumps(level[1])})", python
-            )
+            python = re.sub(r'Condition\(Equal\((".*?")\),1.0,0.0\)', r"eq(\1)", python)
             coils[line.tag] = eval(python, {"coils": coils})
     fit, _ = least_squares(coils, "pftot", polynomial_terms(spec.numerics, 1), ["metal"])
     assert coils.pftot_VAL_MOY[0] == approx(coils.pftot.mean())
@@ -172,6 +188,6 @@ def test_contribution_formulas_evaluate_to_the_model(spark, plant, specs, tmp_pa
 
     header, *written = text_lines(tmp_path / "formulas" / "spec_name=total_linear", "*.csv")
     assert header == "ScopeMangling;Description;Identifiant;Fréquence;Rôles;Type de données;Unités;Formule"
-    assert [line.split(";")[-1] for line in written] == list(lines.formula)
+    assert [fields[-1] for fields in csv.reader(written, delimiter=";")] == list(lines.formula)
     assert '.Sum("8h","5h")/[Écraipont.Finisseur.tonnage.ShiftWork]' in "".join(written)
     assert text_lines(tmp_path / "series_catalog", "*.csv")[0] == "spec_name;origin;series_name;frequency;site;area"

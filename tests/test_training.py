@@ -9,14 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
-from coilyard.kernels.trees import Settings
+from coilyard.kernels.trees import Layout, Settings
 from coilyard.mill import FIRST_STAND, POWER_SPECS, SECOND_STAND
-from coilyard.operators import tree_cells, tree_training, tuning
-from coilyard.operators.training import load_model, modelling_rows, spec_cells, train
+from coilyard.operators import boosting, tree_training, tuning
+from coilyard.operators.training import binned_rows, load_model, modelling_rows, train
 from coilyard.plans import preparation, training, tree_explanation
 from coilyard.plans import trials as trial_jobs
 from coilyard.sources.tables import read_coils
-from coilyard.spec import FOREST
+from coilyard.spec import EARLY_STOP_BOOSTING, FOREST
 from tests.brute_force import evaluate, least_squares, r_squared
 from tests.support import clean_coils, rows_of, shared_tables
 
@@ -35,12 +35,12 @@ def assert_scored(trials: pd.DataFrame) -> None:
     )
 
 
-def test_every_spec_gets_a_status_and_every_trained_one_a_model(spark, plant, tmp_path):
-    outcomes = {row.spec_name: row for row in training.train_from_specs(spark, plant, tmp_path, n_trials=4).collect()}
+def test_every_spec_gets_a_status_and_every_trained_one_a_model(spark, plant, spec_models):
+    folder, outcomes = spec_models
     drafts = [outcomes[f"draft_{letter}"].status for letter in "abcde"]
     assert drafts == ["unknown_type", "bad_config", "bad_config", "no_rows", "bad_config"]
     trained = [spec for spec in preparation.read_specs(spark, plant).valid if not spec.name.startswith("draft")]
-    assert sorted(folder.name for folder in (tmp_path / "models").iterdir()) == [spec.name for spec in trained]
+    assert sorted(model.name for model in folder.glob("models/*/")) == [spec.name for spec in trained]
     for spec in trained:
         outcome, coils, holdout = outcomes[spec.name], clean_coils(plant, spec), spec.holdout
         if spec.model_type in ("RegressionPuissance", "RegressionExp"):
@@ -48,7 +48,7 @@ def test_every_spec_gets_a_status_and_every_trained_one_a_model(spark, plant, tm
         assert (outcome.status, outcome.n_rows) == ("trained", len(coils))
         assert outcome.n_test == approx(0.33 * len(coils) * holdout, rel=0.1)
         assert outcome.r2_test > 0.5 if holdout else outcome.r2_test is None
-        reloaded = load_model(spark, str(tmp_path / "models" / spec.name))
+        reloaded = load_model(spark, str(folder / "models" / spec.name))
         scored = reloaded.predict(spark.createDataFrame(coils[spec.columns])).toPandas()
         assert r_squared(scored[spec.target.name], scored.prediction) == approx(
             outcome.r2_train, abs=0.06 if holdout else 1e-9
@@ -68,9 +68,9 @@ def test_reports_cover_every_model_type(spark, tmp_path):
     assert figures["corr", "metal"] == approx(pd.get_dummies(coils.metal).corrwith(coils.pf1).max())
 
 
-def test_eight_power_models_hold_up_on_their_test_coils(spark, plant, tmp_path):
-    scored = training.mill_power_models(spark, plant, tmp_path, n_trials=3).toPandas().sort_values("coil_id")
-    reported = pd.read_parquet(tmp_path / "scores").set_index(["target", "split"]).r2
+def test_eight_power_models_hold_up_on_their_test_coils(plant, power_models):
+    folder, scored = power_models
+    reported = pd.read_parquet(folder / "scores").set_index(["target", "split"]).r2
     for spec in POWER_SPECS:
         own, coils = scored[scored.target == spec.name], clean_coils(plant, spec)
         test = own[own.split == "test"]
@@ -108,40 +108,50 @@ def test_tuning_refits_the_trial_with_the_lowest_score(spark, plant, tmp_path, j
     assert (stored.settings.max_depth, len(set(stored.nodes["tree"]))) == (best.max_depth, best.n_trees)
 
 
-@pytest.mark.parametrize("in_tasks", [True, False], ids=["in_tasks", "with_mllib"])
 @pytest.mark.parametrize(
-    "settings", [Settings(12, 4, 0.3, min_leaf=30, row_share=0.9), Settings(8, 6, None)], ids=["boosted", "forest"]
+    "settings, histogram_cells",
+    [
+        (Settings(30, 4, 0.3, min_leaf=30, row_share=0.9, column_share=0.7), boosting.HISTOGRAM_CELLS),
+        (Settings(50, 4, 0.3, min_split=90), 1024),
+        (Settings(8, 6, None, min_split=60, min_leaf=4), None),
+    ],
+    ids=["boosted", "two_factors_at_a_time", "forest"],
 )
-def test_errors_from_cells_equal_errors_from_rows(rows, monkeypatch, in_tasks, settings):
-    if not in_tasks:
-        monkeypatch.setattr(tree_cells, "MAX_TASK_SLOTS", 0)
-    cells = spec_cells(rows, HELD_OUT)
-    full, shorter = tuning.run_trials(cells, [settings, replace(settings, n_trees=1)])
-    model = tree_training.fit_ensemble(cells, settings, ["train"])
+def test_a_trial_has_the_errors_of_its_model_on_the_rows(rows, monkeypatch, settings, histogram_cells):
+    monkeypatch.setattr(boosting, "HISTOGRAM_CELLS", histogram_cells)
+    binned = binned_rows(rows, HELD_OUT)
+    full, shorter = tuning.run_trials(binned, [settings, replace(settings, n_trees=1)])
+    model = tree_training.fit_ensemble(binned, settings, ["train"])
     errors = dict(model.predict(rows).groupBy("split").agg(F.expr("sqrt(avg(pow(prediction - pf1, 2)))")).collect())
     assert (full.rmse_train, full.rmse_test) == approx((errors["train"], errors["tuning"]))
     assert errors["validation"] < 1.1 and full.rmse_test < shorter.rmse_test
-    assert model.nodes["n_rows"].min() >= settings.min_leaf
+    sizes = model.nodes["n_rows"]
+    assert sizes.min() >= settings.min_leaf and sizes[model.nodes["slot"] >= 0].min() >= settings.min_split
+    assert sizes.max() == approx(settings.row_share * binned.count(["train"]), rel=0.05)
+
 
+def test_rows_are_sampled_even_where_they_share_a_cell(spark):
+    rows = spark.range(4000).selectExpr("id", "double(id % 2) AS x", "double(id % 2 + id % 7) AS y")
+    model = tree_training.fit_trees(rows, "y", ["x"], [], Settings(1, row_share=0.3))
+    assert list(model.nodes["n_rows"]) == approx([1200, 600, 600], rel=0.15)
 
-def test_coarser_cells_keep_every_row(rows):
-    fine, settings = spec_cells(rows, HELD_OUT), Settings(20, 4, 0.3)
-    coarse = tree_cells.coarsen(fine, fine.n_slots // 2)
-    (outcome,) = tuning.run_trials(coarse, [settings])
-    scored = tree_training.fit_ensemble(coarse, settings, ["train"]).predict(rows.where("split = 'tuning'"))
-    assert coarse.n_slots <= fine.n_slots // 2 and coarse.count(["train", "tuning"]) == fine.count(["train", "tuning"])
-    assert outcome.rmse_test == approx(scored.selectExpr("sqrt(avg(pow(prediction - pf1, 2)))").first()[0])
+
+def test_histograms_take_turns_over_the_factors_of_a_wide_model():
+    assert boosting.factor_windows(Layout(3, 32, (16,))) == [[0, 1, 2, 3]]
+    windows = boosting.factor_windows(Layout(9, 32, (16,)))
+    assert windows[:4] == [[0, 1, 2, 3], [3, 4, 5, 6], [6, 7, 8, 9], [9, 0, 1, 2]]
 
 
 def test_trials_that_share_a_fit_score_as_they_would_alone(rows):
-    cells, trials = spec_cells(rows, HELD_OUT), [Settings(n_trees, 6, 0.9, row_share=0.5) for n_trees in (3, 400)]
-    together = tuning.run_trials(cells, trials, patience=10)
-    assert together == [tuning.run_trials(cells, [trial], patience=10)[0] for trial in trials]
+    binned, trials = binned_rows(rows, HELD_OUT), [Settings(n_trees, 6, 0.9, row_share=0.5) for n_trees in (3, 400)]
+    together = tuning.run_trials(binned, trials, patience=10)
+    assert together == [tuning.run_trials(binned, [trial], patience=10)[0] for trial in trials]
     assert together[0].trees_used == 3 and together[1].trees_used < 100
 
 
-def test_validation_rows_have_no_influence(rows):
-    spec = replace(HELD_OUT, model_type=FOREST)
+@pytest.mark.parametrize("model_type", [FOREST, EARLY_STOP_BOOSTING])
+def test_validation_rows_have_no_influence(rows, model_type):
+    spec = replace(HELD_OUT, model_type=model_type)
     spoilt = rows.withColumns({name: F.expr(f"IF(split = 'validation', -1, {name})") for name in ("pf1", "larg")})
     honest, other = (train(frame, spec, n_trials=2) for frame in (rows, spoilt.repartition(7)))
     assert honest.grid == other.grid and np.array_equal(honest.nodes["value"], other.nodes["value"])
@@ -221,14 +231,12 @@ def test_boosted_components_add_up_to_each_period(spark, plant):
     np.testing.assert_allclose(table.sum(axis=1), days, atol=1e-9)
 
 
-def test_kept_terms_get_a_model_of_their_contribution(spark, plant, tmp_path):
-    terms = (
-        tree_explanation.explain_boosted_model(spark, plant, tmp_path).toPandas().sort_values("share", ascending=False)
-    )
+def test_kept_terms_get_a_model_of_their_contribution(contribution_models):
+    folder, terms = contribution_models
     assert set(terms.term[:2]) == {"larg", "esort_1"} and terms.share.sum() == approx(1)
     assert ((terms.share > 0.005) == terms.kept).all() and ((terms.surrogate_r2 > 0.8) == terms.kept).all()
-    assert len(list((tmp_path / "contribution_models").glob("Contrib_*"))) == terms.kept.sum()
-    values = pd.read_parquet(tmp_path / "shapley_values")
+    assert len(list((folder / "contribution_models").glob("Contrib_*"))) == terms.kept.sum()
+    values = pd.read_parquet(folder / "shapley_values")
     np.testing.assert_allclose(
         values.expected_value + values.shapley.map(lambda it: sum(dict(it).values())), values.prediction
     )
