@@ -2,6 +2,7 @@
 
 import re
 from bisect import bisect
+from collections import Counter
 from functools import cached_property
 
 from coilyard.llm.dom import HEADINGS, Element, Page
@@ -18,6 +19,13 @@ FURNITURE_WORDS = frozenset(
 ARTICLE_TAGS = frozenset(["article", "main"])
 ARTICLE_WORDS = frozenset("article content entry main post story".split())
 
+# Headings with which a box says that it is not the article.
+FURNITURE_HEADING = re.compile(
+    r"[\W\d]*((readers?'? )?(comments?|responses|replies)|leave a (comment|reply)|advertisement|sponsored"
+    r"|(related|popular|recommended)( (articles|links|posts|stories))?|most read|newsletter)[\W\d]*",
+    re.IGNORECASE,
+)
+
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -40,7 +48,9 @@ NODE_PRIORS = {
     "beside the core": -3.0,
     "far from the core": -4.0,
     "outside a marked core": -3.0,
+    "inside a marked article": 0.5,
     "title beside the core": 8.0,
+    "bare box among paragraphs": -5.0,
     "list of links": -8.0,
     "mostly a link": -2.5,
     "is a paragraph": 0.5,
@@ -70,6 +80,10 @@ def _marks(element: Element) -> tuple[bool, bool]:
     return is_furniture, is_article
 
 
+def _make(element: Element) -> tuple:
+    return element.parent, element.tag, element.attributes.get("class")
+
+
 class Layout:
     """A page's elements as a model sees them. Without ``use_marks``, tags and names do not say what anything is.
 
@@ -88,9 +102,31 @@ class Layout:
 
         marks = [_marks(element) if use_marks else (False, False) for element in elements]
         self.is_tagged = [use_marks and element.tag in ARTICLE_TAGS for element in elements]
-        self.is_furniture = [is_marked and not self._wraps_page(number) for number, (is_marked, _) in enumerate(marks)]
+        headed = self._headed_as_furniture()
+        self.is_furniture = [
+            (is_marked or number in headed) and not self._wraps_page(number)
+            for number, (is_marked, _) in enumerate(marks)
+        ]
         self.in_furniture = page.inherited(self.is_furniture)
         self.is_article = [is_marked and not inside for (_, is_marked), inside in zip(marks, self.in_furniture)]
+        self.in_article = page.inherited(self.is_article)
+
+    def _headed_as_furniture(self) -> set[int]:
+        """The boxes that open with a heading such as "3 comments"."""
+        elements = self.page.elements
+        openers = (block[0] for block in self.page.blocks if len(block) == 1)
+        return {
+            number - 1
+            for number, text in openers
+            if elements[number].tag in HEADINGS - {"h1"}
+            and elements[number].parent == number - 1
+            and elements[number - 1].tag in ("div", "section", "td")
+            and FURNITURE_HEADING.fullmatch(text)
+        }
+
+    @cached_property
+    def _has_paragraphs(self) -> set[int]:
+        return {element.parent for element in self.page.elements if element.tag == "p"}
 
     @cached_property
     def _holds_article(self) -> list[bool]:
@@ -119,9 +155,11 @@ class Layout:
                 if holder == block > 0 and self.kind[block] == LEAF and is_nested:
                     held[outer] += PARAGRAPH_SHARE * element.n_chars
         titled = {element.parent for element in elements if element.tag == "h1"}
+        makes = Counter(_make(element) for element, is_marked in zip(elements, self.is_article) if is_marked)
 
         def claim(number: int) -> float:
-            is_marked = self.is_article[number] and held[number] > 0
+            """Several marked boxes of one make are more likely teasers than articles."""
+            is_marked = self.is_article[number] and held[number] > 0 and makes[_make(elements[number])] == 1
             n_chars = MARKED_FACTOR * held[number] + MARKED_CHARS if is_marked else held[number]
             return 2 * n_chars if number in titled else n_chars
 
@@ -136,18 +174,20 @@ class Layout:
 
     def _zones(self, core: int) -> list[str]:
         elements, made = self.page.elements, self.page.elements[core]
-        make = (made.parent, made.tag, made.attributes.get("class"))
-        has_twins = made.tag in ("article", "section") or bool(make[2])
+        has_twins = made.tag in ("article", "section") or bool(made.attributes.get("class"))
+        is_flat = made.tag in ("html", "body") and core in self._has_paragraphs
         around, above = set(), made.parent
         while above >= 0:
             around.add(above)
             above = elements[above].parent
         zones = []
         for number, element in enumerate(elements):
-            if number == core or has_twins and (element.parent, element.tag, element.attributes.get("class")) == make:
+            if number == core or has_twins and _make(element) == _make(made):
                 zones.append("is the core")
             elif number in around:
                 zones.append("around the core")
+            elif is_flat and element.parent == core and element.tag == "div":
+                zones.append("beside the core")
             elif element.parent in around:
                 zones.append("beside the core" if element.parent == made.parent else "far from the core")
             else:
@@ -166,10 +206,13 @@ class Layout:
             return []
         tag, is_leaf = self.page.elements[number].tag, self.kind[number] == LEAF
         is_linked = self.link_chars[number] > MOSTLY_LINKS * self.n_chars[number]
+        is_among_paragraphs = self.page.elements[number].parent in self._has_paragraphs
         found = {
             zone: True,
             "marked as article": self.is_article[number],
             "outside a marked core": core_is_marked and zone in ("beside the core", "far from the core"),
+            "inside a marked article": self.in_article[number],
+            "bare box among paragraphs": tag == "div" and is_leaf and zone == "inside the core" and is_among_paragraphs,
             "title beside the core": tag == "h1" and zone == "beside the core" and not is_linked,
             "list of links": is_linked and self.n_links[number] > 2,
             "mostly a link": is_linked,

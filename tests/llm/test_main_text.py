@@ -49,6 +49,10 @@ LAYOUTS = {
         f"<div>{LINKS}</div><div><div>{A}</div><div>{B}</div><div>Yes.</div><div>{C}</div></div><div>{NOISE}</div>",
         f"{A} {B} Yes. {C}",
     ),
+    "flat": (f"<body><div>{NOISE}</div>{PARAGRAPHS}<div><p>{C}<p>{NOISE}</div><div>{NOISE}</div>", ARTICLE),
+    "advert among paragraphs": (f"<div>{LINKS}</div><div><p>{A}</p><div>{NOISE}</div><p>{B}</div>", f"{A} {B}"),
+    "headed comments": (f"<div><p>{C}</div><div><h3>3 Comments</h3><p>{TALK}<p>{TALK}<p>{A}</div>", C),
+    "teasers": (f"<div><h1>Title</h1><p>{C}</div><div>{f'<article><p>{NOISE}</article>' * 4}</div>", f"Title {C}"),
     "short article": (f"<div class=ad>{TALK}</div><article><p>Brief.</article><div><p>{NOISE}</div>", "Brief."),
     "references": (
         "<title>No</title><script>'</p>'</script><style>p{}</style><!-- <p>no --><article><p title='a>b'> caf&eacute;"
