@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coilyard.llm.frames import or_empty, other_columns
-from coilyard.operators.partitioning import task_count
+from coilyard.operators.partitioning import broadcast_if_small, task_count
 from coilyard.workspace import stage
 
 # Three groups: the host without user, "www" and default port; the path; and the query.
@@ -99,8 +99,7 @@ def index_captures(records: DataFrame) -> DataFrame:
     merged = parts.mapInArrow(_merge_range, f"{runs.schema.toDDL()}, position long, capture_no long")
     merged = stage(merged.withColumn("_range", F.spark_partition_id()))
 
-    # There is one row per range, so as many as that stage had tasks.
-    starts = F.broadcast(_range_starts(merged))
+    starts = broadcast_if_small(stage(_range_starts(merged)))
     carried = F.when(merged["url_key"] == starts["open_key"], starts["open_captures"]).otherwise(0)
     return merged.join(starts, "_range").select(
         *(merged[f"`{name}`"] for name in records.select(*fields).columns),

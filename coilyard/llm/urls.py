@@ -133,6 +133,7 @@ def _branches(children: DataFrame) -> DataFrame:
     )
     group = F.struct(F.array("band").alias("bands"), "n_labelled", "n_bad", "first", "last")
     nodes = bands.groupBy(*_NODE).agg(F.sort_array(F.collect_list(group)).alias("groups"))
+    # The cast makes every field nullable, as those of a pooled group are.
     groups = F.col("groups").cast(nodes.schema["groups"].dataType.simpleString())
     merged = nodes.select(*_NODE, F.inline(F.aggregate(F.slice(groups, 2, N_BANDS), F.slice(groups, 1, 1), _merge)))
     name = F.expr("IF(first = last, first, format_string('{%s..%s}', first, last))")

@@ -75,3 +75,8 @@ def test_clean_rows_stay_once_with_all_their_columns(spark):
     docs = small_frame(spark, rows, "doc_id long, text string, item_id int")
     kept = contamination.drop_contaminated(docs, small_frame(spark, [(1, item)], ITEMS))
     assert rows_of(kept) == [(2, clean, 2), (3, None, 3)]
+
+
+def test_an_empty_benchmark_contaminates_nothing(spark):
+    found = contamination.find_contamination(documents(spark, [prose(1, 20)]), small_frame(spark, [], ITEMS))
+    assert rows_of(found) == [(0, False, 0.0, [])]
