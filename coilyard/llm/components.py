@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coilyard.functions.records import record, stack
-from coilyard.llm.batches import whole_groups
-from coilyard.workspace import stage
+from coilyard.workspace import restage, stage
 
 LINKS = "high long, low long"
 
@@ -40,13 +39,15 @@ def least_connected(links: DataFrame) -> DataFrame:
     while not _are_stars(links):
         lowest = links.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("lowest"))
         moved = links.join(lowest, "low", "left").select("high", F.coalesce("lowest", "low").alias("low"))
-        links = stage(moved.repartition("high").sortWithinPartitions("high").mapInArrow(_contract, LINKS))
+        by_node = moved.groupBy("high").agg(F.collect_set("low").alias("lows"))
+        links = restage(links, by_node.mapInArrow(_contract, LINKS))
     return links
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for links in whole_groups(batches, "high"):
-        yield pa.record_batch([*star_links(np.stack([end.to_numpy() for end in links.columns]))], ["high", "low"])
+    for high, lows in (batch.columns for batch in batches):
+        ends = np.stack([high.take(lows.value_parent_indices()).to_numpy(), lows.flatten().to_numpy()])
+        yield pa.record_batch([*star_links(ends)], ["high", "low"])
 
 
 def _are_stars(links: DataFrame) -> bool:
