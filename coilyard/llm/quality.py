@@ -1,8 +1,9 @@
 """Quality rules: plain counts of a text, and how much more likely trusted text is to hold its n-grams than raw text.
 
-Tokens and pairs of tokens are hashed into buckets, over which the trusted documents and the whole corpus each define a
-multinomial (Xie et al., 2023). Everything here is Spark SQL. Fitting shuffles one row per bucket and task, and judging
-shuffles nothing.
+A text's n-grams are its words, its pairs of words, and the last two characters of each word, which give away markup
+and noise whatever word they cling to. They are hashed into buckets, over which the trusted documents and the whole
+corpus each define a multinomial (Xie et al., 2023). Everything here is Spark SQL. Fitting shuffles one row per bucket
+and task, and judging shuffles nothing.
 """
 
 import json
@@ -12,7 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coilyard.functions.records import once, record
+from coilyard.functions.numeric import add_up
+from coilyard.functions.records import once, positions, record
 from coilyard.llm.frames import WORD, let, or_empty, with_fields, words
 from coilyard.operators.partitioning import broadcast_if_small
 
@@ -21,9 +23,11 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 WINDOW_WORDS = 3
 
-# Runs of punctuation are tokens of their own, so that markup and noise tell against a text whatever they cling to.
-TOKEN = r"[^\x00-/:-@\[-`{-~]+|[!-/:-@\[-`{-~]+"
-N_BUCKETS = 2**16
+# Up to so many repeated windows are quicker looked through than put in a hash set.
+FEW_REPEATS = 24
+
+BUCKET_BITS = 16
+NGRAMS_PER_WORD = 3
 
 # Sightings added to each bucket's trusted count and to the count expected of it, so that scarce evidence is neutral.
 SMOOTHING = 20.0
@@ -41,31 +45,33 @@ class LikelihoodRatios:
 
     log_ratios: tuple[int, ...]
 
-    def score(self, tokens: Column) -> Column:
-        """The mean log ratio of the n-grams of an array of tokens; 0 without tokens."""
+    def score(self, text_words: Column, pairs: Column) -> Column:
+        """The mean log ratio of the n-grams of a text, from its words and their pair hashes; 0 without words."""
         table = F.from_json(F.lit(json.dumps(self.log_ratios, separators=(",", ":"))), "array<int>")
 
-        def log_ratio(token: Column, place: Column) -> Column:
-            single, pair = _buckets(token, F.get(tokens, place + 1), len(self.log_ratios))
-            return F.get(table, single) + F.get(table, pair)
+        def log_ratio(word: Column, pair: Column) -> Column:
+            return add_up(table[bucket] for bucket in _buckets(word, pair, len(self.log_ratios)))
 
-        return _sum(F.transform(tokens, log_ratio)) * RATIO_UNIT / (2.0 * F.greatest(F.size(tokens), F.lit(1)))
+        total = _sum(F.zip_with(text_words, pairs, log_ratio))
+        return total * RATIO_UNIT / NGRAMS_PER_WORD / F.greatest(F.size(text_words), F.lit(1))
 
 
-def _tokens(text: str) -> Column:
-    return F.regexp_extract_all(or_empty(text), F.lit(TOKEN), 0)
+def _pair_hash(word: Column, following: Column) -> Column:
+    """One number for a word and the next, which is null at the end of a text."""
+    return F.xxhash64(word, following)
 
 
-def _buckets(token: Column, following: Column, n_buckets: int) -> tuple[Column, Column]:
-    """The buckets of a token, and of the token with the next one or the text's end. Case counts."""
-    return F.pmod(F.hash(token), F.lit(n_buckets)), F.pmod(F.hash(token, or_empty(following)), F.lit(n_buckets))
+def _buckets(word: Column, pair: Column, n_buckets: int) -> list[Column]:
+    """The buckets of a word, of its pair and of its ending. Case counts."""
+    ending = F.crc32(F.substring(word, -2, 2))
+    return [hashed.bitwiseAND(n_buckets - 1) for hashed in (F.hash(word), pair, ending)]
 
 
 def _sum(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0).cast("long"), lambda total, number: total + number)
 
 
-def fit_likelihood_ratios(docs: DataFrame, trusted: DataFrame, n_buckets: int = N_BUCKETS) -> LikelihoodRatios:
+def fit_likelihood_ratios(docs: DataFrame, trusted: DataFrame, bucket_bits: int = BUCKET_BITS) -> LikelihoodRatios:
     """Count, in one pass, the n-grams of every ``text`` and of those whose ``doc_id`` is listed in ``trusted``.
 
     Null texts have no n-grams, a row without an id is raw text only, and listing an id twice changes nothing.
@@ -73,16 +79,17 @@ def fit_likelihood_ratios(docs: DataFrame, trusted: DataFrame, n_buckets: int =
     """
     listed = broadcast_if_small(trusted.select("doc_id", F.lit(True).alias("is_trusted")).distinct())
     marked = docs.select("doc_id", "text").join(listed, "doc_id", "left")
-    places = marked.select("is_trusted", once(_tokens("text")).alias("tokens")).select("*", F.posexplode("tokens"))
-    buckets = _buckets(F.col("col"), F.get("tokens", F.col("pos") + 1), n_buckets)
+    places = marked.select("is_trusted", once(words("text")).alias("words")).select("*", F.posexplode("words"))
+    buckets = _buckets(F.col("col"), _pair_hash(F.col("col"), F.get("words", F.col("pos") + 1)), 2**bucket_bits)
+    ngrams = F.stack(F.lit(NGRAMS_PER_WORD), *(bucket.cast("int") for bucket in buckets))
     counts = (
-        places.select("is_trusted", F.stack(F.lit(2), *buckets).alias("bucket"))
+        places.select("is_trusted", ngrams.alias("bucket"))
         .groupBy("bucket")
         .agg(F.count("*").alias("n_raw"), F.count("is_trusted").alias("n_trusted"))
         .collect()
     )
     trusted_share = sum(row.n_trusted for row in counts) / max(1, sum(row.n_raw for row in counts))
-    log_ratios = [0] * n_buckets
+    log_ratios = [0] * 2**bucket_bits
     for bucket, n_raw, n_trusted in counts:
         log_ratios[bucket] = round(math.log((n_trusted + SMOOTHING) / (n_raw * trusted_share + SMOOTHING)) / RATIO_UNIT)
     return LikelihoodRatios(tuple(log_ratios))
@@ -103,54 +110,59 @@ def judge_quality(
     Each row is judged by its text alone, so equal texts tie and repeated rows stay. A null text is an empty one: it
     counts and scores 0 and is not kept. An empty table gives an empty result.
     """
-    whole, score = or_empty(text), let(_tokens(text), ratios.score)
+    whole = or_empty(text)
     lines = F.filter(F.split(whole, "\n"), lambda line: line.rlike(WORD))
 
-    def measure(text_words: Column) -> Column:
+    def measure(text_words: Column, pairs: Column) -> Column:
         counts = {
             "n_words": F.size(text_words),
             "word_chars": F.length(F.concat_ws("", text_words)),
             "n_symbols": F.regexp_count(whole, F.lit(SYMBOL)),
             "n_dup_lines": let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
-            "n_repeat_words": _repeated_words(text_words),
+            "n_repeat_words": _repeated_words(pairs),
         }
-        return record(**{name: count.cast("long") for name, count in counts.items()}, score=score)
+        counts = {name: count.cast("long") for name, count in counts.items()}
+        return record(**counts, score=ratios.score(text_words, pairs))
+
+    def with_pairs(text_words: Column) -> Column:
+        pairs = F.zip_with(text_words, F.slice(text_words, 2, F.size(text_words)), _pair_hash)
+        return let(pairs, lambda hashed: measure(text_words, hashed))
 
     n_words = F.col("n_words")
     base_failed = (n_words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words)
-    return with_fields(docs, let(words(text), measure)).withColumns(
+    return with_fields(docs, let(words(text), with_pairs)).withColumns(
         {"base_failed": base_failed, "kept": ~base_failed & (F.col("score") >= min_score)}
     )
 
 
-def _repeated_words(text_words: Column) -> Column:
+def _repeated_words(pairs: Column) -> Column:
     """How many words lie in a window that occurs twice or more, in n log n steps however repetitive the text is.
 
-    Windows are hashed to negative longs and interleaved with their places. Taking the repeated hashes out of that
-    list, which Spark does with a hash set, leaves the places of repeated windows without a hash behind them.
+    A window is two overlapping pairs, whose 64-bit hashes give its own. Sorting finds the repeated ones. If those are
+    many, the hashes are interleaved with their places. Taking the repeated ones out of that list, which Spark does
+    with a hash set, leaves their places without a hash behind them.
     """
-
-    def window(word: Column, place: Column) -> Column:
-        following = (F.get(text_words, place + step) for step in range(1, WINDOW_WORDS))
-        return F.xxhash64(word, *following).bitwiseOR(F.lit(-(2**63)))
+    n_windows = F.greatest(F.size(pairs) - (WINDOW_WORDS - 1), F.lit(0))
 
     def repeated(ordered: Column) -> Column:
-        return F.filter(ordered, lambda one, place: one == F.get(ordered, place + 1))
+        return F.filter(F.slice(ordered, 2, n_windows), lambda one, before: one == ordered[before])
 
     def bare_places(left: Column) -> Column:
-        return F.filter(left, lambda one, place: (one >= 0) & F.coalesce(F.get(left, place + 1) >= 0, F.lit(True)))
+        return F.filter(F.slice(left, 2, F.size(left)), lambda one, before: one - 1 == left[before])
 
     def covered(places: Column) -> Column:
-        reach = F.transform(places, lambda one, place: F.least(F.get(places, place + 1) - one, F.lit(WINDOW_WORDS)))
+        reach = F.transform(places, lambda one, at: F.least(F.get(places, at + 1) - one, F.lit(WINDOW_WORDS)))
         return _sum(reach)
 
     def count(windows: Column, twice: Column) -> Column:
-        interleaved = F.flatten(F.transform(windows, lambda one, place: F.array(place.cast("long"), one)))
-        places = let(F.array_except(interleaved, twice), bare_places)
+        looked_up = F.filter(positions(n_windows), lambda place: F.array_contains(twice, windows[place]))
+        interleaved = F.flatten(F.transform(windows, lambda one, place: F.array(one, place.cast("long"))))
+        sifted = let(F.array_except(F.array_prepend(interleaved, -1), twice), bare_places)
+        places = F.when(F.size(twice) <= FEW_REPEATS, looked_up).otherwise(sifted)
         return F.when(F.size(twice) > 0, let(places, covered)).otherwise(0)
 
-    n_windows = F.greatest(F.size(text_words) - (WINDOW_WORDS - 1), F.lit(0))
+    firsts, seconds = (F.slice(pairs, start, n_windows) for start in (1, 2))
     return let(
-        F.transform(F.slice(text_words, 1, n_windows), window),
+        F.zip_with(firsts, seconds, lambda first, second: first.bitwiseXOR(F.shiftleft(second, 1))),
         lambda windows: let(let(F.sort_array(windows), repeated), lambda twice: count(windows, twice)),
     )
