@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from coilyard.__main__ import build_parser
 from coilyard.llm import jobs
+from coilyard.operators import partitioning
 from coilyard.sources.tables import read_table
 from coilyard.workspace import stage
-from tests.support import read_rows, shared_tables, write_tables
+from tests.support import read_rows, rows_of, shared_tables, write_tables
 
 TABLES = ("documents", "labels", "benchmark", "pages")
 
@@ -61,6 +62,18 @@ def test_each_stage_drops_its_own_cases(spark, tmp_path):
     assert mixed.agg(F.sum("taken"), F.max("epoch")).first() == (pytest.approx(n_words, rel=0.001), 2)
 
 
+def test_results_are_the_same_when_nothing_fits_a_broadcast(spark, monkeypatch):
+    measuring = [corpus_pipeline.run, jobs.url_verdicts, jobs.archive_pages]
+
+    def results() -> list:
+        with ThreadPoolExecutor(len(measuring)) as pool:
+            return list(pool.map(lambda job: rows_of(job(spark, shared_tables("sf0.001")).drop("text")), measuring))
+
+    broadcast = results()
+    monkeypatch.setattr(partitioning, "MAX_BROADCAST_BYTES", -1)
+    assert results() == broadcast and all(broadcast)
+
+
 def test_empty_tables_give_empty_results(spark, empty):
     everything = [corpus_pipeline.run, *(getattr(jobs, name) for name in jobs.__all__)]
     with ThreadPoolExecutor(4) as pool:
