@@ -243,9 +243,8 @@ def test_tours_of_thousands_of_capitals_stay_within_a_tenth(spark, tmp_path):
         assert sorted(order) == list(range(len(places))) and length <= 1.1 * shortest[at]
 
 
-def test_a_tour_of_a_long_ring_road_goes_round_once(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tours, "SECTION_PLACES", 200)
-    ring = _ring(500).tolist()
+def test_a_tour_of_a_long_ring_road_goes_round_once(spark, tmp_path):
+    ring = _ring(1500).tolist()
     lines = (json.dumps({"type": "LineString", "coordinates": [ring[at - 1], ring[at]]}) for at in range(len(ring)))
     data = write_tables(
         tmp_path,
