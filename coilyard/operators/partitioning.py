@@ -77,7 +77,11 @@ def attach(rows: DataFrame, lookup: DataFrame, by: Sequence[str] = (), how: str
     """
     if not by:
         return _attach_constants(rows, lookup, how)
-    lookup = checkpoint(lookup)
+    return attach_stored(rows, checkpoint(lookup), by, how)
+
+
+def attach_stored(rows: DataFrame, lookup: DataFrame, by: Sequence[str], how: str = "inner") -> DataFrame:
+    """``attach`` for a keyed lookup that is stored already, and so can be measured without being written again."""
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(by), how)
     return _salted_join(rows, lookup, list(by), how)
