@@ -5,7 +5,7 @@ equal size. The stream is a row of slots. Slot i goes to the source whose stretc
 the fractional part of (i + 1) times the golden ratio, and a source's k-th slot takes its k-th block.
 
 Everything here is Spark SQL over ids and sizes. Running totals are taken in two levels, so that a window holds the
-square root of a source's rows, however large its share. Only the table of sources passes through one task.
+square root of a source's rows, however large its share, or one range of the sources, however many there are.
 """
 
 import math
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from coilyard.functions.draws import uniform_draw
 from coilyard.functions.records import positions
 from coilyard.llm.frames import one_row_per_id, other_columns, words
-from coilyard.operators.partitioning import broadcast_if_small
+from coilyard.operators.partitioning import attach_stored, broadcast_if_small
 from coilyard.workspace import stage
 
 GOLDEN_FRACTION = Decimal("0.618033988749894848")
@@ -87,8 +87,9 @@ def mix_sources(
     size = F.size(words("text")) if size is None else F.greatest(size, F.lit(0))
     measured = stage(docs.select("doc_id", "source", size.cast("long").alias("size")))
     sources = stage(_sources(measured, weights, budget_share, max_epochs, block_tokens))
-    known = broadcast_if_small(sources).withColumnRenamed("source", "name")
-    sized = measured.join(known, F.col("source").eqNullSafe(F.col("name")))
+    # Inside an array, a null source equals itself.
+    name = F.array("source")
+    sized = attach_stored(measured.withColumn("name", name), sources.withColumn("name", name).drop("source"), ["name"])
     pieces = _blocks(sized, block_tokens, seed).join(_slots(sources), ["source_no", "block"])
     return Mix(
         docs,
@@ -104,35 +105,47 @@ def _weight(weights: Weights) -> Column:
     if isinstance(weights, Mapping):
         named = (F.when(F.col("source").eqNullSafe(name), float(value)) for name, value in weights.items())
         return F.coalesce(*named, F.lit(0.0))
-    return F.get(F.lit([float(value) for value in values]), F.col("source_no") % len(values))
+    return F.get(F.lit([float(value) for value in values]), (F.col("source_no") % len(values)).cast("int"))
 
 
 def _sources(sizes: DataFrame, weights: Weights, budget_share: float, max_epochs: int, block_tokens: int) -> DataFrame:
-    """Each source's ``target``, its whole-token ``quota``, and its ``n_blocks`` with those of the sources before it.
-
-    If the k sources with the least room per weight are full, the others get the rest at one rate per weight. The
-    true rate is the greatest of these over all k.
-    """
+    """Each source's ``target``, its whole-token ``quota``, and its ``n_blocks`` with those of the sources before it."""
+    weight, by_name = _weight(weights), F.asc_nulls_last("source")
     sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_docs"))
-    by_name, everything = Window.orderBy(F.asc_nulls_last("source")), Window.partitionBy()
-    weight, room = F.col("weight"), F.col("room")
-    fullest_first = Window.orderBy(F.try_divide(room, weight), "source_no")
-    rest = budget_share * F.sum("source_size").over(everything) - F.sum(room).over(fullest_first) + room
-    open_weight = F.sum(weight).over(Window.orderBy(F.try_divide(room, weight).desc(), F.desc("source_no")))
-    return (
-        sources.withColumn("source_no", F.row_number().over(by_name) - 1)
-        .withColumn("weight", _weight(weights))
-        .withColumn("room", F.when(weight > 0, max_epochs * F.col("source_size")).otherwise(0))
-        .withColumn("rate", F.try_divide(rest, open_weight))
-        .withColumn("target", F.least(room.cast("double"), weight * F.max("rate").over(everything)))
+    paged = stage(sources.repartitionByRange(by_name).withColumn("page", F.spark_partition_id()))
+    numbered = _running_total(paged, [], [by_name], F.lit(1)).withColumnRenamed("before", "source_no")
+    room = F.when(weight > 0, max_epochs * F.col("source_size")).otherwise(0)
+    weighted = stage(numbered.withColumns({"weight": weight, "room": room}))
+    target = F.least(F.col("room").cast("double"), F.col("weight") * _rate(weighted, budget_share))
+    planned = (
+        weighted.withColumn("target", target)
         .withColumn("quota", F.round("target").cast("long"))
         .withColumn("n_blocks", F.ceil(F.col("quota") / block_tokens))
-        .withColumn("blocks_before", F.sum("n_blocks").over(by_name) - F.col("n_blocks"))
-        .drop("room", "rate")
     )
+    placed = _running_total(planned, [], ["source_no"], F.col("n_blocks"))
+    return placed.withColumnRenamed("before", "blocks_before").drop("page", "weight", "room")
 
 
-def _running_total(frame: DataFrame, group: list[str], order: list[str], amount: Column) -> DataFrame:
+def _rate(sources: DataFrame, budget_share: float) -> float:
+    """The tokens per unit of ``weight`` at which the sources, each up to its ``room``, give the budget.
+
+    A round shares among the open sources what the full ones leave. It halves either the weight that is open or the
+    tokens that are missing, so rounds are few. Each collects one row per distinct weight.
+    """
+    rate = 0.0
+    while True:
+        is_full = F.col("room") <= rate * F.col("weight")
+        given = F.sum(F.when(is_full, F.col("room")).otherwise(0)).alias("given")
+        sums = [F.sum("source_size").alias("size"), given, F.count_if(~is_full).alias("n_open")]
+        classes = sources.groupBy("weight").agg(*sums).collect()
+        rest = budget_share * sum(row.size for row in classes) - sum(row.given for row in classes)
+        open_weight = math.fsum(row.weight * row.n_open for row in classes)
+        if not open_weight or rest / open_weight <= rate:
+            return rate
+        rate = rest / open_weight
+
+
+def _running_total(frame: DataFrame, group: list[str], order: list[Column | str], amount: Column) -> DataFrame:
     """Add ``before``, the sum of ``amount`` over a group's earlier rows. Their ``page`` must rise along the order."""
     page = [*group, "page"]
     pages = frame.groupBy(*page).agg(F.sum(amount).alias("total"))

@@ -10,6 +10,7 @@ from pytest import approx
 
 from coilyard.functions.records import small_frame
 from coilyard.llm import jobs, mixing
+from coilyard.operators import partitioning
 from tests.llm.support import ODD_TEXTS, plain_words, plan_of
 from tests.support import rows_of, write_tables
 
@@ -45,6 +46,24 @@ def test_sources_give_their_targets(spark, tmp_path):
     assert rows_of(jobs.source_mix(spark, data)) == found and "Python" not in plan_of(mixed)
 
 
+def test_thousands_of_sources_and_a_hot_one_are_planned_in_ranges(spark, monkeypatch):
+    monkeypatch.setattr(partitioning, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(partitioning, "JOIN_BLOCK_ROWS", 100)
+    session, draw = spark.newSession(), random.Random(1)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    names = [*[None] * 1_000, *(f"site{number}" for number in range(2_000))]
+    rows = [(at, name, int(draw.paretovariate(0.8))) for at, name in enumerate(names)]
+    docs = small_frame(session, rows, "doc_id long, source string, n long")
+    found = mixing.mix_sources(docs, (5, 2, 1), block_tokens=16, size=F.col("n")).taken().collect()
+    sizes, taken = Counter(), Counter()
+    for row in found:
+        sizes[row.source] += row.size
+        taken[row.source] += row.taken
+    targets = plain_targets(sizes)
+    assert len(found) == len(rows) and {row.source: row.target for row in found} == approx(targets)
+    assert dict(taken) == approx(targets, abs=0.5)
+
+
 def test_the_stream_has_full_blocks_in_even_proportion(spark):
     source = F.when(F.col("id") % 10 < 7, "web").when(F.col("id") % 10 < 9, "books").otherwise("code")
     docs = spark.range(3000).select(F.col("id").alias("doc_id"), source.alias("source"), (F.col("id") % 97).alias("n"))
