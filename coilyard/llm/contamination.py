@@ -2,7 +2,8 @@
 
 An n-gram is rare if its words seldom meet by chance, given how often each occurs in the whole corpus. Its own count
 would not do: an item that leaked into many documents would make its n-grams look common, and so hide itself.
-Texts are not shuffled while the seeds and the list of suspects fit a broadcast; only the seed hits are.
+Only seed hits are shuffled while the seeds and the list of suspects fit a broadcast. Beyond that, so are the n-grams
+and the texts that pass a Bloom filter of them.
 """
 
 import numpy as np
@@ -12,7 +13,8 @@ from pyspark.sql import functions as F
 
 from coilyard.functions.records import once
 from coilyard.llm.frames import one_row_per_id, or_empty
-from coilyard.operators.partitioning import attach, broadcast_if_small
+from coilyard.llm.lookups import join_sparse, sift
+from coilyard.operators.partitioning import attach_stored, fits_broadcast
 from coilyard.workspace import stage
 
 # Case, punctuation and spacing do not tell a copy from its item.
@@ -73,19 +75,29 @@ def _align(items: pa.Array, passages: pa.Array) -> pa.Array:
     return pa.array(found, pa.struct(dict.fromkeys(["score", "start", "end"], pa.int32())))
 
 
+def _term_counts(corpus: DataFrame, items: DataFrame) -> DataFrame:
+    """The ``count`` of each word's ``hash`` in the corpus, summed by every task before the shuffle.
+
+    If the words of the items fit a broadcast, all other words are counted together under a null hash.
+    """
+    term = F.explode("terms").alias("term")
+    wanted = stage(items.select(term).select(F.xxhash64("term").alias("hash")).distinct())
+    if not fits_broadcast(wanted):
+        return corpus.select(term).groupBy(F.xxhash64("term").alias("hash")).count()
+    found = corpus.select(term).join(F.broadcast(wanted), F.xxhash64("term") == F.col("hash"), "left")
+    return found.groupBy("hash").count()
+
+
 def _seeds(corpus: DataFrame, items: DataFrame) -> DataFrame:
     """The rare n-grams of each ``item``, with their ``offset`` in it, less those with a word that the corpus lacks."""
-    wanted = stage(items.select(F.explode("terms").alias("term")).select(F.xxhash64("term").alias("hash")).distinct())
-    corpus_terms = corpus.select(F.explode("terms").alias("term"))
-    found = corpus_terms.join(broadcast_if_small(wanted), F.xxhash64("term") == F.col("hash"), "left")
-    counts = stage(found.groupBy("hash").count())
+    counts = stage(_term_counts(corpus, items))
     n_terms = counts.agg(F.sum("count")).first()[0] or 1
 
     grams = _places(items, "item", "n_words")
     hashes = F.array(*(F.xxhash64(f"term_{step}") for step in range(SEED_WORDS)))
     log_chance = F.sum(F.log(F.col("count") / n_terms).cast("decimal(12, 6)"))
     possible = (
-        attach(grams.withColumn("hash", F.explode(hashes)), counts, ["hash"])
+        attach_stored(grams.withColumn("hash", F.explode(hashes)), counts, ["hash"])
         .groupBy("gram", "item", "n_words", F.col("place").alias("offset"))
         .agg(log_chance.alias("log_chance"), F.count("*").alias("n_found"))
         .where(F.col("n_found") == SEED_WORDS)
@@ -99,9 +111,17 @@ def _seeds(corpus: DataFrame, items: DataFrame) -> DataFrame:
     return rare.select("gram", "item", "n_words", "offset", needed.alias("needed"))
 
 
-def _passages(corpus: DataFrame, seeds: DataFrame) -> DataFrame:
+def _hits(corpus: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Every ``place`` of a seed in a document. Where seeds are shuffled, those of a widely leaked item are salted."""
+    grams = _places(corpus, "doc_id").select("doc_id", "place", "gram")
+    if fits_broadcast(seeds):
+        return grams.join(F.broadcast(seeds), "gram")
+    likely, _ = sift(grams, seeds, "gram")
+    return attach_stored(stage(likely), seeds, ["gram"])
+
+
+def _passages(hits: DataFrame) -> DataFrame:
     """Each suspect ``doc_id`` with its ``passages``: the words around every cluster of hits of one item."""
-    hits = _places(corpus, "doc_id").select("doc_id", "place", "gram").join(broadcast_if_small(seeds), "gram")
     diagonals = hits.groupBy("doc_id", "item", "n_words", "needed", F.expr("place - offset").alias("origin")).count()
     along = Window.partitionBy("doc_id", "item").orderBy("origin")
     marked = diagonals.withColumn("opens", F.col("origin") - F.lag("origin").over(along) > MAX_DRIFT)
@@ -123,18 +143,18 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, min_similarity: float) -> Data
     corpus = texts.select("doc_id", once(_terms("text")).alias("terms"))
     items = benchmark.groupBy(_terms("text").alias("terms")).agg(F.min("item_id").alias("item_id"))
     items = stage(items.withColumns({"item": F.xxhash64("terms"), "n_words": F.size("terms")}))
-    suspects = stage(_passages(corpus, stage(_seeds(corpus, items))))
+    suspects = stage(_passages(_hits(corpus, stage(_seeds(corpus, items)))))
 
     def hashed(terms: Column | str) -> Column:
         return F.transform(terms, lambda term: F.xxhash64(term))
 
     passages = (
-        texts.join(broadcast_if_small(suspects), "doc_id")
+        join_sparse(texts, suspects, "doc_id")
         .select("doc_id", "passages", once(hashed(_terms("text"))).alias("terms"))
         .select("doc_id", "terms", F.inline("passages"))
         .select("doc_id", "item", "first", F.slice("terms", F.col("first") + 1, F.col("length")).alias("passage"))
     )
-    pairs = attach(passages, items.withColumn("terms", hashed("terms")), ["item"])
+    pairs = attach_stored(passages, items.withColumn("terms", hashed("terms")), ["item"])
     align = F.arrow_udf(_align, "struct<score: int, start: int, end: int>")
     aligned = pairs.select("doc_id", "item_id", "n_words", "first", F.inline(F.array(align("terms", "passage"))))
     n_words = F.col("n_words")
@@ -179,4 +199,4 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, min_similarity: flo
     """The documents in which ``find_contamination`` finds nothing, with all their columns."""
     docs = one_row_per_id(docs, "doc_id")
     leaky = stage(_leaks(docs, benchmark, min_similarity).select("doc_id"))
-    return docs.join(broadcast_if_small(leaky), docs["doc_id"] == leaky["doc_id"], "left_anti")
+    return join_sparse(docs, leaky, "doc_id", "left_anti")

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coilyard.functions.draws import uniform_draw
-from coilyard.operators.partitioning import broadcast_if_small, greatest_per_key
+from coilyard.llm.lookups import join_sparse
+from coilyard.operators.partitioning import greatest_per_key
 from coilyard.workspace import stage
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -57,12 +58,10 @@ def one_row_per_id(frame: DataFrame, key: str) -> DataFrame:
     repeated = stage(named.groupBy(key).agg(F.count("*").alias("n")).where("n > 1").select(key))
     if repeated.isEmpty():
         return named
-    repeated, row = broadcast_if_small(repeated), F.struct(*other_columns(frame, []))
-    is_repeated = named[key] == repeated[key]
-    rivals = named.join(repeated, is_repeated, "left_semi")
+    rivals, row = join_sparse(named, repeated, key, "left_semi"), F.struct(*other_columns(frame, []))
     rivals = rivals.select(key, row.alias("row"), F.xxhash64(F.to_json(row)).alias("hash"))
     winners = greatest_per_key(rivals, [key], ["hash"]).select("row.*")
-    return named.join(repeated, is_repeated, "left_anti").union(winners)
+    return join_sparse(named, repeated, key, "left_anti").union(winners)
 
 
 def sample_distinct(frame: DataFrame, most: int) -> DataFrame:

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from coilyard.functions.numeric import add_up
 from coilyard.functions.records import once, positions, record
 from coilyard.llm.frames import WORD, let, or_empty, with_fields, words
-from coilyard.operators.partitioning import broadcast_if_small
+from coilyard.llm.lookups import join_sparse
+from coilyard.workspace import stage
 
 SYMBOL = r"[#*$%&|<>]"
 MIN_WORDS = 50
@@ -77,8 +78,8 @@ def fit_likelihood_ratios(docs: DataFrame, trusted: DataFrame, bucket_bits: int
     Null texts have no n-grams, a row without an id is raw text only, and listing an id twice changes nothing.
     Without trusted text every ratio is 1.
     """
-    listed = broadcast_if_small(trusted.select("doc_id", F.lit(True).alias("is_trusted")).distinct())
-    marked = docs.select("doc_id", "text").join(listed, "doc_id", "left")
+    listed = stage(trusted.select("doc_id", F.lit(True).alias("is_trusted")).distinct())
+    marked = join_sparse(docs.select("doc_id", "text"), listed, "doc_id", "left")
     places = marked.select("is_trusted", once(words("text")).alias("words")).select("*", F.posexplode("words"))
     buckets = _buckets(F.col("col"), _pair_hash(F.col("col"), F.get("words", F.col("pos") + 1)), 2**bucket_bits)
     ngrams = F.stack(F.lit(NGRAMS_PER_WORD), *(bucket.cast("int") for bucket in buckets))

@@ -21,6 +21,7 @@ from coilyard.functions.records import record
 from coilyard.llm.batches import per_slice, whole_groups
 from coilyard.llm.components import LINKS, least_connected, star_links
 from coilyard.llm.frames import one_row_per_id
+from coilyard.llm.lookups import join_sparse
 from coilyard.operators.partitioning import attach, broadcast_if_small
 from coilyard.workspace import stage
 
@@ -115,7 +116,7 @@ def drop_near_duplicates(
     """The one row with the least id in each of the ``near_duplicate_groups``, with all its columns."""
     docs = one_row_per_id(docs, "doc_id")
     copies = stage(_groups(docs, shingle_words, max_distance).where("doc_id != component_id").select("doc_id"))
-    return docs.join(broadcast_if_small(copies), docs["doc_id"] == copies["doc_id"], "left_anti")
+    return join_sparse(docs, copies, "doc_id", "left_anti")
 
 
 def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:

@@ -14,8 +14,9 @@ from pyspark.sql.types import StructType
 
 from coilyard.llm.batches import slices
 from coilyard.llm.frames import one_row_per_id, or_empty
+from coilyard.llm.lookups import join_sparse
 from coilyard.llm.warc_records import RECORD, Capture, decode_archive, encode_record, gzip_member
-from coilyard.operators.partitioning import attach, broadcast_if_small
+from coilyard.operators.partitioning import attach
 from coilyard.workspace import stage
 
 # An archive holds so many chunks of about so many bytes of payload, which bounds what its reader holds.
@@ -46,7 +47,7 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) ->
     groups = digests.groupBy("digest").agg(F.min("capture").alias("original"), F.count("*").alias("n_pages"))
     copies = attach(digests.drop("capture"), groups.where("n_pages > 1").drop("n_pages"), ["digest"])
     revisits = stage(copies.where("page_id != original.page_id").select("page_id", "original"))
-    records = captures.join(broadcast_if_small(revisits), "page_id", "left").select("capture", "payload", "original")
+    records = join_sparse(captures, revisits, "page_id", "left").select("capture", "payload", "original")
     chunks = records.mapInArrow(_encode_chunks, "chunk binary").select(F.col("chunk").cast("string"))
     chunks.write.option("maxRecordsPerFile", CHUNKS_PER_ARCHIVE).text(folder, compression="none", lineSep=LAST_BYTE)
 
