@@ -68,7 +68,8 @@ def read_archives(spark: SparkSession, folder: str, with_payloads: bool = True)
 
     A response's ``payload_bytes`` and ``payload_digest`` are measured, and ``is_intact`` says whether the digest is
     the stated one. A revisit has no ``payload``, states those of the full payload, and ``refers_to`` its response's
-    page. A damaged stretch is a row that is not intact, with nulls but for its place. A task holds one file at a time.
+    page. A damaged stretch is a row that is not intact, with nulls but for its place. Files may be uncompressed or
+    have a gzip member per record, and a task holds one of them at a time.
     """
     schema = StructType.fromDDL(f"archive string, {RECORD}")
     schema = schema if with_payloads else StructType(schema.fields[:-1])

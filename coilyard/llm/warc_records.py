@@ -1,4 +1,4 @@
-"""WARC 1.1 records (ISO 28500) as bytes, each in a gzip member of its own so that an offset finds it."""
+"""WARC 1.1 records (ISO 28500) as bytes, each written as a gzip member of its own so that an offset finds it."""
 
 import base64
 import hashlib
@@ -15,7 +15,7 @@ MISSING_URL = "about:blank"
 PAGE_ID = re.compile(r"<urn:x-capture:\d+:(-?\d{1,19})>")
 
 GZIP_MAGIC, GZIP_FORMAT, GZIP_LEVEL = b"\x1f\x8b\x08", 31, 4
-BLANK_LINE = b"\r\n\r\n"
+WARC_MAGIC, BLANK_LINE = b"WARC/", b"\r\n\r\n"
 READ_BYTES = 2**13
 
 
@@ -25,11 +25,11 @@ class Capture(NamedTuple):
     captured_at: datetime
 
     def headers(self, record_id: str, uri: str, date: str) -> dict[str, str]:
-        """The capture's id, URL and time under three header names. Blanks and controls in the URL are escaped."""
+        """The capture's id, URL and time under three header names. Blanks, controls and angle brackets are escaped."""
         stamp = self.captured_at.isoformat()
         return {
             record_id: f"<urn:x-capture:{re.sub(r'\D', '', stamp)}:{self.page_id}>",
-            uri: re.sub(r"[\x00-\x20\x7f]", lambda found: quote(found[0]), self.url or MISSING_URL),
+            uri: re.sub(r"[\x00-\x20\x7f<>]", lambda found: quote(found[0]), self.url or MISSING_URL),
             date: f"{stamp}Z",
         }
 
@@ -83,20 +83,34 @@ def encode_record(capture: Capture, payload: bytes, original: Capture | None = N
 
 
 def decode_archive(archive: bytes) -> Iterator[Record]:
-    """The records of a file. Damage costs the stretch up to the next gzip member, and is reported as one record."""
+    """The records of a file, uncompressed or gzipped one by one.
+
+    Damage costs the stretch up to the next start of a record, and is reported as one record.
+    """
+    magic, unpack = (WARC_MAGIC, _cut_out) if archive.startswith(WARC_MAGIC) else (GZIP_MAGIC, _inflate)
     offset = 0
     while offset < len(archive):
         try:
-            data, end = _inflate(memoryview(archive), offset)
+            data, end = unpack(archive, offset)
             if data:
                 yield _decode_record(data, offset, end - offset)
         except (zlib.error, KeyError, ValueError):
-            end = found if (found := archive.find(GZIP_MAGIC, offset + 1)) > 0 else len(archive)
+            end = found if (found := archive.find(magic, offset + 1)) > 0 else len(archive)
             yield Record(offset, end - offset)
         offset = end
 
 
-def _inflate(archive: memoryview, offset: int) -> tuple[bytes, int]:
+def _cut_out(archive: bytes, offset: int) -> tuple[bytes, int]:
+    block_start = archive.index(BLANK_LINE, offset) + len(BLANK_LINE)
+    headers, _ = _split_message(archive[offset:block_start])
+    block_end = block_start + int(headers["content-length"])
+    if block_end < block_start or not archive.startswith(BLANK_LINE, block_end):
+        raise ValueError("the record does not end where its length says")
+    end = block_end + len(BLANK_LINE)
+    return archive[offset:end], end
+
+
+def _inflate(archive: bytes, offset: int) -> tuple[bytes, int]:
     inflater, parts = zlib.decompressobj(GZIP_FORMAT), []
     while not inflater.eof:
         if not (chunk := archive[offset : offset + READ_BYTES]):
@@ -115,7 +129,7 @@ def _split_message(message: bytes) -> tuple[dict[str, str], bytes]:
 def _decode_record(data: bytes, offset: int, length: int) -> Record:
     headers, rest = _split_message(data)
     record_type, size = headers["warc-type"], int(headers["content-length"])
-    if not data.startswith(b"WARC/") or rest[size:] != BLANK_LINE:
+    if not data.startswith(WARC_MAGIC) or rest[size:] != BLANK_LINE:
         raise ValueError("a gzip member must hold one whole record")
     is_http = headers.get("content-type", "").startswith("application/http")
     http, payload = _split_message(rest[:size]) if is_http else ({}, rest[:size])
@@ -128,5 +142,7 @@ def _decode_record(data: bytes, offset: int, length: int) -> Record:
     ids = (PAGE_ID.fullmatch(headers.get(name, "")) for name in ("warc-record-id", "warc-refers-to"))
     page_id, refers_to = (match and int(match[1]) for match in ids)
     captured_at = datetime.fromisoformat(headers["warc-date"].removesuffix("Z"))
-    is_intact, url = algorithm != "sha1" or stated == found, headers.get("warc-target-uri")
+    # Some writers of WARC 1.0 put the URL in angle brackets.
+    url = re.sub(r"\A<(.*)>\Z", r"\1", headers["warc-target-uri"]) if "warc-target-uri" in headers else None
+    is_intact = algorithm != "sha1" or stated == found
     return Record(offset, length, is_intact, record_type, page_id, url, captured_at, refers_to, n_bytes, found, payload)

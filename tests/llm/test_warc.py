@@ -60,6 +60,24 @@ def test_damage_costs_only_its_own_record():
     assert found == [(0, True), (None, False), (2, False), (3, True), (None, False)]
 
 
+def test_uncompressed_archives_of_other_writers(spark, tmp_path):
+    def record(kind: str, block: bytes, length: int | None = None) -> bytes:
+        head = f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Date: 2024-03-31T02:30:00Z\r\nWARC-Target-URI: <http://a.net/>"
+        return f"{head}\r\nContent-Length: {length or len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
+
+    # The second and third records state wrong lengths on purpose.
+    nested = record("resource", b"inner")
+    records = [record("resource", nested), record("request", b"abc", 10**30), record("request", b"", -4), nested]
+    (tmp_path / "crawl.warc").write_bytes(b"".join(records))
+    found = in_order(warc.read_archives(spark, str(tmp_path)), "offset")
+    assert [row.length for row in found] == [len(one) for one in records]
+    assert [(row.is_intact, row.url, row.captured_at, row.payload) for row in found] == [
+        (True, "http://a.net/", WHEN, nested),
+        *[(False, None, None, None)] * 2,
+        (True, "http://a.net/", WHEN, b"inner"),
+    ]
+
+
 @given(st.lists(st.lists(st.integers(0, 9)).map(sorted), max_size=11))
 def test_the_loser_tree_merges_like_a_sort(runs):
     assert list(capture_index.loser_tree_merge(runs)) == sorted(item for run in runs for item in run)
