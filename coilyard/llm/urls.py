@@ -3,7 +3,7 @@
 The tree grows one path segment at a time. Segments that vary from page to page become wildcards, and sibling
 branches whose labels cannot be told apart are merged, together with everything below them. A template is rejected
 if its smoothed share of bad labels is high. URLs are first reduced to counts per path shape, so a host with a third
-of all pages is only as large as it has shapes, and no task gathers a node's children.
+of all pages is only as large as it has shapes. Joins salt the nodes with many, and no task gathers a node's children.
 """
 
 import string
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coilyard.functions.records import record
-from coilyard.llm.frames import other_columns
+from coilyard.llm.frames import or_empty, other_columns
 from coilyard.operators.partitioning import attach
 from coilyard.workspace import stage
 
@@ -41,6 +41,7 @@ REJECT_PURITY = 0.8
 
 _COUNTS = ("n_urls", "n_labelled", "n_bad")
 _NODE = ["host", "template"]
+_NO_BAND = -1
 
 
 class Rule(NamedTuple):
@@ -110,24 +111,25 @@ def _sums() -> list[Column]:
 
 def _templates(shapes: DataFrame) -> DataFrame:
     """The ``template`` and ``purity`` of each host's shapes."""
-    grown = shapes.withColumn("template", F.lit(""))
+    grown, goes_on = shapes.withColumn("template", F.lit("")), F.col("segment") != ""
     for level in range(shapes.agg(F.max(F.size("shape"))).first()[0] or 0):
-        stepping = grown.withColumn("segment", F.get("shape", level))
-        children = stepping.where(F.col("segment").isNotNull()).groupBy(*_NODE, "segment").agg(*_sums())
-        placed = stepping.join(_branches(children.where(F.col("n_urls") >= MIN_SUPPORT)), [*_NODE, "segment"], "left")
-        branch = F.when(F.col("segment").isNotNull(), F.coalesce("branch", F.lit("*")))
+        stepping = grown.withColumn("segment", or_empty(F.get("shape", level)))
+        children = stepping.where(goes_on).groupBy(*_NODE, "segment").agg(*_sums())
+        frequent = stage(children.where(F.col("n_urls") >= MIN_SUPPORT))
+        placed = attach(stepping, _branches(frequent), [*_NODE, "segment"], "left")
+        branch = F.when(goes_on, F.coalesce("branch", F.lit("*")))
         grown = stage(placed.withColumn("template", F.concat_ws("/", "template", branch)).select(*grown.columns))
     purity = (F.sum("n_bad") + PRIOR_LABELS) / (F.sum("n_labelled") + 2 * PRIOR_LABELS)
-    scored = grown.join(grown.groupBy(*_NODE).agg(purity.alias("purity")), _NODE)
+    scored = attach(grown, grown.groupBy(*_NODE).agg(purity.alias("purity")), _NODE)
     return scored.select("host", "shape", F.regexp_replace("template", "^$", "/").alias("template"), "purity")
 
 
 def _branches(children: DataFrame) -> DataFrame:
     """The ``branch`` of each frequent segment: itself, or ``{first..last}`` of the siblings that it merges with."""
     band = F.when(F.col("n_labelled") >= MIN_LABELS, F.floor(N_BANDS * F.col("n_bad") / F.col("n_labelled")))
-    children = children.withColumn("band", band)
+    children = children.withColumn("band", band.otherwise(_NO_BAND))
     bands = (
-        children.where(F.col("band").isNotNull())
+        children.where(F.col("band") != _NO_BAND)
         .groupBy(*_NODE, "band")
         .agg(*_sums(), F.min("segment").alias("first"), F.max("segment").alias("last"))
     )
@@ -138,7 +140,7 @@ def _branches(children: DataFrame) -> DataFrame:
     merged = nodes.select(*_NODE, F.inline(F.aggregate(F.slice(groups, 2, N_BANDS), F.slice(groups, 1, 1), _merge)))
     name = F.expr("IF(first = last, first, format_string('{%s..%s}', first, last))")
     named = merged.select(*_NODE, F.explode("bands").alias("band"), name.alias("branch"))
-    return children.join(named, [*_NODE, "band"], "left").select(
+    return attach(children, named, [*_NODE, "band"], "left").select(
         *_NODE, "segment", F.coalesce("branch", "segment").alias("branch")
     )
 

@@ -1,10 +1,12 @@
 """URL rules by hand, and path templates on made-up sites."""
 
+import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
 from coilyard.functions.records import small_frame
 from coilyard.llm import jobs, urls
+from coilyard.operators import partitioning
 from tests.llm.support import in_order
 from tests.support import write_tables
 
@@ -33,7 +35,10 @@ def test_the_longest_rule_that_fits_decides(spark, tmp_path):
     assert [tuple(row)[1:5] for row in in_order(judged, "page_id")] == list(RULED.values())
 
 
-def test_templates_generalise_merge_and_reject(spark, monkeypatch):
+@pytest.mark.parametrize("broadcast_bytes", [partitioning.MAX_BROADCAST_BYTES, 0], ids=["broadcast", "salted"])
+def test_templates_generalise_merge_and_reject(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(partitioning, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(partitioning, "JOIN_BLOCK_ROWS", 10)
     monkeypatch.setattr(urls, "TREE_DEPTH", 3)
     slugs = [a + b for a in "abcde" for b in "fghijk"]
     rows = [(f"http://a.net/{part}/{slug}", True) for part in ("tag", "search") for slug in slugs]
