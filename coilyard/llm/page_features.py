@@ -4,6 +4,7 @@ import re
 from bisect import bisect
 from collections import Counter
 from functools import cached_property
+from itertools import takewhile
 
 from coilyard.llm.dom import HEADINGS, Element, Page
 
@@ -16,6 +17,11 @@ FURNITURE_WORDS = frozenset(
     recommended related replies reply respond search share sharing side sidebar signup social sponsor sponsored
     subscribe toolbar topbar widget""".split()
 )
+# The same, where a name runs its words together, as in "usercomments" or "adbox".
+FURNITURE_COMPOUND = re.compile(
+    r"advert|breadcrumb|comment(?!ar[yi]|able)|cookie|footer|menu|navigation|newsletter|sidebar"
+    r"|\bads?(banner|block|box|bygoogle|container|slot|unit|wrap)"
+)
 ARTICLE_TAGS = frozenset(["article", "main"])
 ARTICLE_WORDS = frozenset("article content entry main post story".split())
 
@@ -26,6 +32,9 @@ FURNITURE_HEADING = re.compile(
     re.IGNORECASE,
 )
 
+# From one of these words on, a name tells what an element has or is about, as in "has-comments" or "tag-social".
+QUALIFIERS = frozenset("and category has no tag topic with without".split())
+
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -66,18 +75,26 @@ INLINE, LEAF, CONTAINER = range(3)
 EDGE_PRIORS = {INLINE: 4.0, LEAF: 1.5, CONTAINER: 1.5}
 
 
-def _marks(element: Element) -> tuple[bool, bool]:
-    """Whether an element's tag and attributes call it furniture, and whether they call it an article."""
-    if element.tag in ("html", "body"):
-        return False, False
-    is_furniture, is_article = element.tag in FURNITURE_TAGS, element.tag in ARTICLE_TAGS
-    if attributes := element.attributes:
-        names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop"))
-        words = {word.lower() for word in NAME_WORD.findall(names)}
-        is_hidden = "hidden" in attributes or HIDDEN_STYLE.search(attributes.get("style") or "") is not None
-        is_furniture |= is_hidden or not words.isdisjoint(FURNITURE_WORDS)
+def _name_words(element: Element) -> set[str]:
+    """The words with which attributes say what an element is. A heading's id of several words only repeats its text."""
+    names = {name: element.attributes.get(name) or "" for name in ("class", "id", "role", "itemprop")}
+    if element.tag in HEADINGS and "-" in names["id"]:
+        del names["id"]
+    spelled = (map(str.lower, NAME_WORD.findall(name)) for name in " ".join(names.values()).split())
+    return {word for words in spelled for word in takewhile(lambda word: word not in QUALIFIERS, words)}
+
+
+def _marks(element: Element) -> tuple[frozenset[str], bool]:
+    """The words by which an element's tag and attributes call it furniture, and whether they call it an article."""
+    furniture, is_article = FURNITURE_TAGS & {element.tag}, element.tag in ARTICLE_TAGS
+    if (attributes := element.attributes) and element.tag not in ("html", "body"):
+        words = _name_words(element)
+        furniture |= {word for word in words if word in FURNITURE_WORDS or FURNITURE_COMPOUND.search(word)}
+        is_hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
+        if is_hidden or HIDDEN_STYLE.search(attributes.get("style") or ""):
+            furniture |= {"hidden"}
         is_article |= not words.isdisjoint(ARTICLE_WORDS)
-    return is_furniture, is_article
+    return furniture, is_article
 
 
 def _make(element: Element) -> tuple:
@@ -100,17 +117,29 @@ class Layout:
             if element.block == number and self.n_chars[number]:
                 self.kind[elements[element.parent].block] = CONTAINER
 
-        marks = [_marks(element) if use_marks else (False, False) for element in elements]
+        # Inside program text, class names are those of a syntax highlighter.
+        is_unmarked = page.inherited([element.tag == "code" or not use_marks for element in elements])
+        marks = [(frozenset(), False) if plain else _marks(element) for element, plain in zip(elements, is_unmarked)]
         self.is_tagged = [use_marks and element.tag in ARTICLE_TAGS for element in elements]
-        headed = self._headed_as_furniture()
-        self.is_furniture = [
-            (is_marked or number in headed) and not self._wraps_page(number)
-            for number, (is_marked, _) in enumerate(marks)
-        ]
+        headers = {number for number, (words, _) in enumerate(marks) if words == {"header"}}
+        furniture = {number for number, (words, _) in enumerate(marks) if words} - headers
+        furniture |= self._without_article_headings(headers) | self._headed_as_furniture()
+        self.is_furniture = [number in furniture and not self._wraps_page(number) for number in range(len(elements))]
         self.in_furniture = page.inherited(self.is_furniture)
         self.is_article = [is_marked and not inside for (_, is_marked), inside in zip(marks, self.in_furniture)]
         self.in_article = page.inherited(self.is_article)
 
+    def _without_article_headings(self, headers: set[int]) -> set[int]:
+        """The furniture among headers. Of one inside an ``article``, that is only what stands beside its headings."""
+        elements = self.page.elements
+        if not headers:
+            return headers
+        in_article = self.page.inherited([element.tag == "article" for element in elements])
+        n_headings = self.page.subtree_sums([element.tag in HEADINGS or element.tag == "th" for element in elements])
+        own = {number for number in headers if in_article[number] and n_headings[number]}
+        bylines = {at for at, element in enumerate(elements) if element.parent in own and not n_headings[at]}
+        return (headers - own) | bylines
+
     def _headed_as_furniture(self) -> set[int]:
         """The boxes that open with a heading such as "3 comments"."""
         elements = self.page.elements

@@ -54,6 +54,31 @@ LAYOUTS = {
     "headed comments": (f"<div><p>{C}</div><div><h3>3 Comments</h3><p>{TALK}<p>{TALK}<p>{A}</div>", C),
     "teasers": (f"<div><h1>Title</h1><p>{C}</div><div>{f'<article><p>{NOISE}</article>' * 4}</div>", f"Title {C}"),
     "short article": (f"<div class=ad>{TALK}</div><article><p>Brief.</article><div><p>{NOISE}</div>", "Brief."),
+    "headers of the article": (
+        f"<header><h1>Site</h1></header><article><header><h1>Title</h1><p>By Ann</header><p>{A}</p>"
+        f"<section><div class=section-header><h2>Next</h2></div><p>{B}</section>"
+        "<table><tr class=header><th>a<tr><td>b</table></article>",
+        f"Title {A} Next {B} a b",
+    ),
+    "topics in names": (
+        f"<article class='post tag-social category-search'>{PARAGRAPHS}</article><aside>{f'<p>{TALK}' * 3}</aside>",
+        ARTICLE,
+    ),
+    "parts in names": (
+        f"<div class='layout with-sidebar'><div class='post has-comments'>{PARAGRAPHS}</div></div>{COMMENTS}",
+        ARTICLE,
+    ),
+    "names run together": (
+        f"<div id=cookiebar><p>{NOISE}</div><div>{PARAGRAPHS}<div class=adbox><p>{NOISE}</div></div>"
+        f"<div id=usercomments>{f'<p>{TALK}' * 4}</div>",
+        ARTICLE,
+    ),
+    "a commentary": (f"<div>{LINKS}</div><div class=commentary><p>{A}<p>{B}</div>", f"{A} {B}"),
+    "a manual": (
+        f"<main><h2 id=search-methods>Search methods</h2><p>{A}<span aria-hidden=true>icon</span>"
+        "<pre><code>x = 1 <span class=hljs-comment># why</span></code></pre></main>",
+        f"Search methods {A} x = 1 # why",
+    ),
     "references": (
         "<title>No</title><script>'</p>'</script><style>p{}</style><!-- <p>no --><article><p title='a>b'> caf&eacute;"
         "&#32;&amp;amp;\n&lt;b&gt; un<b>broken</b><span hidden>no</span></p><pre>a\n  b</pre><table><tr><td>c<td>d",
