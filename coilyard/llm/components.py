@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coilyard.functions.records import record, stack
+from coilyard.operators.partitioning import attach
 from coilyard.workspace import restage, stage
 
 LINKS = "high long, low long"
@@ -33,12 +34,12 @@ def least_connected(links: DataFrame) -> DataFrame:
     A round moves every link on to the least neighbour of its low end; then each task contracts the links that it
     holds. These are the large-star and small-star steps of Kiveris et al. (2014), so the rounds grow with the
     logarithm of a component. Links are grouped by their high end, of which a task emits one per batch; the many
-    links into the centre of a large group never meet.
+    links into the centre of a large group are salted where they are joined, and so never meet.
     """
     links = stage(links)
     while not _are_stars(links):
         lowest = links.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("lowest"))
-        moved = links.join(lowest, "low", "left").select("high", F.coalesce("lowest", "low").alias("low"))
+        moved = attach(links, lowest, ["low"], "left").select("high", F.coalesce("lowest", "low").alias("low"))
         by_node = moved.groupBy("high").agg(F.collect_set("low").alias("lows"))
         links = restage(links, by_node.mapInArrow(_contract, LINKS))
     return links

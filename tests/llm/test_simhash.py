@@ -9,6 +9,7 @@ import xxhash
 
 from coilyard.functions.records import small_frame
 from coilyard.llm import components, jobs, simhash
+from coilyard.operators import partitioning
 from tests.llm.support import ODD_TEXTS, documents, in_order, plain_words, prose
 from tests.support import read_rows, rows_of, shared_tables
 
@@ -108,6 +109,14 @@ def test_distance_zero_groups_equal_fingerprints_only(spark):
         simhash.group_fingerprints(prints, 32)
 
 
+def test_the_links_into_a_hub_are_salted_without_loss(spark, monkeypatch):
+    monkeypatch.setattr(partitioning, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(partitioning, "JOIN_BLOCK_ROWS", 50)
+    links = [*((spoke, 3) for spoke in range(10, 500)), (3, 2), (2, 1), (5, 4)]
+    found = components.least_connected(small_frame(spark, links, components.LINKS))
+    assert rows_of(found) == [(2, 1), (3, 1), (5, 4), *((spoke, 1) for spoke in range(10, 500))]
+
+
 def test_star_links_point_at_the_least_node():
     ends = np.array([[9, 7, 30, 5, 20, 7], [7, 5, 20, -1, 30, 7]])
     assert components.star_links(ends).tolist() == [[5, 7, 9, 30], [-1, -1, -1, 20]]
