@@ -26,8 +26,8 @@ GOLDEN_FRACTION = Decimal("0.618033988749894848")
 MAX_EPOCHS = 3
 BLOCK_TOKENS = 1024
 
-# The unit interval is cut into this many cells, on which points and stretches are joined.
-N_CELLS = 4096
+# Points and stretches are joined on cells of the unit interval. There is one per source, and at least this many.
+FEWEST_CELLS = 4096
 
 # Weights by source, or a pattern that repeats over the sources in the order of their names, null last.
 Weights = Mapping[str | None, float] | Sequence[float]
@@ -187,8 +187,8 @@ def _slots(sources: DataFrame) -> DataFrame:
     Of n golden-ratio points no two neighbours are 2 / n apart, so twice as many points as blocks give every source
     enough slots. Its blocks end within the first half, but for the few that it was behind by.
     """
-    n_blocks = sources.agg(F.sum("n_blocks")).first()[0] or 0
-    cell_blocks = n_blocks // N_CELLS + 1
+    n_blocks, n_sources = sources.agg(F.zeroifnull(F.sum("n_blocks")), F.count("*")).first()
+    cell_blocks = n_blocks // max(n_sources, FEWEST_CELLS) + 1
     cells = F.expr(f"sequence(blocks_before div {cell_blocks}, (blocks_before + n_blocks - 1) div {cell_blocks})")
     stretches = sources.where("n_blocks > 0").select("source_no", "blocks_before", "n_blocks")
     stretches = stretches.withColumn("cell", F.explode(cells))
