@@ -50,11 +50,13 @@ GNU_HEADER = """free software: you can redistribute it and/or modify it under th
 UNLICENSE_TEXT = """This is free and [unencumbered] software released into the public domain. Anyone is free to copy,
     modify, publish, use, compile, sell, or distribute this software"""
 
-GNU_NAMES = {
-    "GPL": "[GNU] [General] Public License",
-    "LGPL": "[GNU] [Lesser] [General] Public License",
-    "AGPL": "[GNU] [Affero] [General] Public License",
-}
+GNU_NAMES = (
+    ("GPL", "[GNU] [General] Public License"),
+    ("LGPL", "[GNU] [Lesser] [General] Public License"),
+    ("LGPL", "[GNU] [Library] [General] Public License"),
+    ("AGPL", "[GNU] [Affero] [General] Public License"),
+)
+GNU_NOTICES = ("{}, version 3", "licensed under the {}, version 3", GNU_HEADER)
 
 # The Creative Commons licenses: their short and long names, and their terms.
 CREATIVE_COMMONS = (
@@ -66,24 +68,57 @@ CREATIVE_COMMONS = (
     ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives", RESTRICTED),
 )
 
+CREATIVE_COMMONS_NOTICES = (
+    "[Licensed] under [CC {short}] 4.0",
+    "[Creative Commons {title}] 4.0 License",
+    "licensed under a [Creative Commons {title}] 4.0 International License",
+)
+
+# Licenses, their terms, and their identifiers in the SPDX tags of source files.
+SPDX_IDENTIFIERS = (
+    ("MIT", PERMISSIVE, "[MIT]"),
+    ("ISC", PERMISSIVE, "[ISC]"),
+    ("BSD", PERMISSIVE, "[BSD]"),
+    ("Apache", PERMISSIVE, "[Apache]-2.0"),
+    ("Boost", PERMISSIVE, "[BSL]-1.0"),
+    ("MPL", COPYLEFT, "[MPL]-2.0"),
+    ("EPL", COPYLEFT, "[EPL]-2.0"),
+    ("GPL", COPYLEFT, "[GPL]-3.0"),
+    ("LGPL", COPYLEFT, "[LGPL]-3.0"),
+    ("AGPL", COPYLEFT, "[AGPL]-3.0"),
+    ("GFDL", COPYLEFT, "[GFDL]-1.3"),
+    *((f"CC-{short}", terms, f"[CC-{short}]-4.0") for short, _, terms in CREATIVE_COMMONS),
+    ("CC0", PUBLIC_DOMAIN, "[CC0]-1.0"),
+    ("Unlicense", PUBLIC_DOMAIN, "[Unlicense]"),
+)
+
 TEMPLATES = (
     Template("MIT", PERMISSIVE, "Released under the [MIT License]"),
+    Template("MIT", PERMISSIVE, "under the terms of the [MIT License]"),
     Template("MIT", PERMISSIVE, MIT_TEXT),
     Template("ISC", PERMISSIVE, ISC_TEXT),
     Template("BSD", PERMISSIVE, "Released under the [BSD License]"),
+    Template("BSD", PERMISSIVE, "under the terms of the [BSD License]"),
     Template("BSD-2-Clause", PERMISSIVE, BSD_TWO_CLAUSES),
     Template("BSD-3-Clause", PERMISSIVE, f"{BSD_TWO_CLAUSES} {BSD_THIRD_CLAUSE}"),
     Template("Apache", PERMISSIVE, "Licensed under the [Apache] License, Version 2.0"),
     Template("Apache", PERMISSIVE, "Licensed under the [Apache] 2.0 [License]"),
     Template("Apache", PERMISSIVE, APACHE_HEADER),
+    Template("Boost", PERMISSIVE, "Distributed under the [Boost] Software [License], Version 1.0"),
     Template("MPL", COPYLEFT, "subject to the terms of the [Mozilla] Public License, v. 2.0"),
-    *(Template(name, COPYLEFT, f"licensed under the {title}, version 3") for name, title in GNU_NAMES.items()),
-    *(Template(name, COPYLEFT, GNU_HEADER.format(title)) for name, title in GNU_NAMES.items()),
-    *(Template(f"CC-{short}", terms, f"[Licensed] under [CC {short}] 4.0") for short, _, terms in CREATIVE_COMMONS),
+    Template("MPL", COPYLEFT, "[Mozilla] Public License Version 1.1"),
+    Template("EPL", COPYLEFT, "under the terms of the [Eclipse] Public License v. 2.0"),
+    *(Template(name, COPYLEFT, notice.format(title)) for name, title in GNU_NAMES for notice in GNU_NOTICES),
+    *(Template(name, COPYLEFT, f"under the [{name}] v3") for name in ("GPL", "LGPL", "AGPL")),
+    Template("GFDL", COPYLEFT, "under the terms of the [GNU] Free [Documentation] License, Version 1.3"),
     *(
-        Template(f"CC-{short}", terms, f"licensed under a [Creative Commons {title}] 4.0 International License")
+        Template(f"CC-{short}", terms, notice.format(short=short, title=title))
         for short, title, terms in CREATIVE_COMMONS
+        for notice in CREATIVE_COMMONS_NOTICES
     ),
+    *(Template(name, terms, f"[SPDX]-License-[Identifier]: {tag}") for name, terms, tag in SPDX_IDENTIFIERS),
+    Template("CC0", PUBLIC_DOMAIN, "[CC0] 1.0 Universal"),
+    Template("CC0", PUBLIC_DOMAIN, "under [CC0]"),
     Template("Unlicense", PUBLIC_DOMAIN, UNLICENSE_TEXT),
     Template("Public-Domain", PUBLIC_DOMAIN, "[dedicated] to the [public domain]"),
     Template("All-Rights-Reserved", RESERVED, "[All rights reserved]"),

@@ -17,9 +17,17 @@ from coilyard.llm.batches import per_slice
 from coilyard.llm.frames import with_fields
 from coilyard.llm.license_texts import TEMPLATES, TERMS, Template
 
-TOKEN = re.compile(r"[0-9]+(?:\.[0-9]+)*|[^\W\d_]+")
+# Names that count as one word, however they are parted or run into their version.
+COMPOUND = r"(?i:(?:cc0|non[ -]commercial|share[ -]alike|no[ -]deriv(?:ative works|atives|s))\b|[al]?gpl(?=v[0-9]))"
+TOKEN = re.compile(rf"{COMPOUND}|[0-9]+(?:\.[0-9]+)*|[^\W\d_]+")
 ANY_NUMBER = "0"
-SPELLINGS = {"licence": "license", "licenced": "licensed", "sublicence": "sublicense", "noderivs": "noderivatives"}
+SPELLINGS = {
+    "licence": "license",
+    "licenced": "licensed",
+    "noderivativeworks": "noderivatives",
+    "noderivs": "noderivatives",
+    "sublicence": "sublicense",
+}
 
 # The least share of a template's words that a match has, and of the words that it spans that are the template's.
 MIN_COVERAGE = 0.75
@@ -51,7 +59,8 @@ class _Pattern(NamedTuple):
 
 
 def _normalise(token: str) -> str:
-    return ANY_NUMBER if token[0].isdigit() else SPELLINGS.get(word := token.lower(), word)
+    word = token.lower().replace(" ", "").replace("-", "")
+    return ANY_NUMBER if word[0].isdigit() else SPELLINGS.get(word, word)
 
 
 def _compile(template: Template) -> _Pattern:
@@ -135,7 +144,7 @@ def _matches(text: str, by_cue: dict[str, list[_Pattern]], min_coverage: float)
 
 
 def _scan(text: str, by_cue: dict[str, list[_Pattern]], min_coverage: float) -> tuple:
-    matches = sorted(_matches(text, by_cue, min_coverage), key=lambda match: (-len(match[0]), -match[1].coverage))
+    matches = sorted(_matches(text, by_cue, min_coverage), key=lambda match: -len(match[0]) * match[1].coverage)
     notices, claimed = [], set()
     for places, notice in matches:
         if 2 * len(places & claimed) < len(places):
@@ -155,8 +164,8 @@ def scan_licenses(
     """Add the license notices of every row's whole text, in place of columns of the same names.
 
     ``notices`` lists them in text order, each with the share of its template that it covers and its characters from
-    ``start`` up to ``end``, counted from 0. Of templates that match the same words, the one with the most wins, then
-    the best covered, then the first. ``license``, ``terms`` and ``coverage`` are those of the strictest notice; "all
+    ``start`` up to ``end``, counted from 0. Of templates that match the same words, the most words times coverage
+    win, and on a tie the first. ``license``, ``terms`` and ``coverage`` are those of the strictest notice; "all
     rights reserved" rules only where nothing is granted, since many free licenses begin with it.
 
     A text without a notice, as a null or empty one is, has none of these and coverage 0. Each row is scanned by

@@ -66,6 +66,21 @@ def test_edited_repeated_and_false_notices(spark):
     assert tuple(found[-1])[1:] == (None, None, 0.0, [])
 
 
+def test_notices_as_sites_and_source_files_word_them(spark):
+    expected = {
+        "// SPDX-License-Identifier: LGPL-2.1-or-later": ("LGPL", "2.1"),
+        "# SPDX-License-Identifier: CC0-1.0": ("CC0", "1.0"),
+        "Licensed under the terms of the MIT license": ("MIT", None),
+        "Distributed under the GNU AGPLv3": ("AGPL", "3"),
+        "Text is available under the Creative Commons Attribution-ShareAlike 4.0 License": ("CC-BY-SA", "4.0"),
+        "Creative Commons Attribution-Share Alike 3.0 Unported": ("CC-BY-SA", "3.0"),
+        "licensed under a Creative Commons Attribution-Non-Commercial 4.0 International License": ("CC-BY-NC", "4.0"),
+        "a Creative Commons Attribution-Noncommercial-No Derivative Works 2.5 License": ("CC-BY-NC-ND", "2.5"),
+    }
+    found = in_order(licenses.scan_licenses(documents(spark, list(expected))))
+    assert [(notice.license, notice.version) for row in found for notice in row.notices] == list(expected.values())
+
+
 def test_the_strictest_grant_rules_and_rows_stay_as_they_are(spark):
     text = "😀 All rights reserved. Released under the MIT License. Figures: licensed under CC BY-NC 4.0."
     docs = small_frame(spark, [(None, text, 1)] * 2, "doc_id long, text string, License int")
