@@ -1,7 +1,7 @@
 """The corpus jobs. Each applies one operator, with production settings, to a whole table of a data folder.
 
 The tables are ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality, toxic) for some of them,
-``benchmark`` (item_id, text) and ``pages`` (page_id, url, html).
+``benchmark`` (item_id, text), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding).
 """
 
 import os
@@ -13,20 +13,24 @@ from pyspark.sql import functions as F
 from coilyard.llm import (
     capture_index,
     contamination,
+    impact_search,
     language,
     licenses,
     main_text,
     mixing,
     quality,
     simhash,
+    spelling,
+    token_alignment,
     tokens,
     urls,
     warc,
 )
 from coilyard.llm.byte_pairs import load_vocabulary
+from coilyard.llm.encoders import load_encoder
 from coilyard.llm.frames import or_empty, spread_if_small
 from coilyard.sources.tables import read_table
-from coilyard.workspace import job_folder
+from coilyard.workspace import job_folder, stage
 
 __all__ = [
     "near_duplicates",
@@ -39,6 +43,9 @@ __all__ = [
     "source_mix",
     "archive_pages",
     "page_texts",
+    "spelling_variants",
+    "token_alignments",
+    "nearest_embeddings",
 ]
 
 URL_RULES = (
@@ -53,9 +60,11 @@ URL_RULES = (
 SPAM_WORDS = ("adult", "ads", "bets", "betting", "casino", "pills", "poker", "porn", "spam", "viagra", "xxx")
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+OTHER_TOKENIZER_FILE = "piece_bpe_32k.model"
 TOKEN_LIMIT = 512
 SOURCE_WEIGHTS = (5, 2, 1)
 CRAWL_DATE = date(2025, 1, 1)
+QUERY_STEP = 50
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -72,6 +81,10 @@ def trusted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "labels").where("quality = 1 AND NOT toxic <=> 1").select("doc_id")
 
 
+def tokenizer_path(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def near_duplicates(
     spark: SparkSession,
     data_dir: str,
@@ -124,7 +137,7 @@ def token_counts(
 
     ``tokenizer`` is a byte-level BPE file; by default byte_bpe_50k.json in the folder that TOKENIZER_DIR names.
     """
-    vocabulary = load_vocabulary(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    vocabulary = load_vocabulary(tokenizer or tokenizer_path(TOKENIZER_FILE))
     n_bytes = F.octet_length(or_empty("text")).cast("long")
     docs = read_corpus(spark, data_dir).select("doc_id", n_bytes.alias("n_bytes"), "text")
     return tokens.with_prefix_tokens(docs, vocabulary, keep_text=False).select(
@@ -166,3 +179,34 @@ def page_texts(spark: SparkSession, data_dir: str, training_pages: int = main_te
     model = main_text.fit_content_model(main_text.label_by_markup(pages, training_pages), training_pages)
     extracted = main_text.extract_main_text(pages, model)
     return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "confidence")
+
+
+def spelling_variants(
+    spark: SparkSession, data_dir: str, min_length: int = spelling.MIN_LENGTH, min_count: int = spelling.MIN_COUNT
+) -> DataFrame:
+    """Lead every word of the documents to the far more frequent word, one edit away, that it is likely a slip of."""
+    occurrences = spelling.word_occurrences(read_corpus(spark, data_dir), min_length)
+    return spelling.group_spellings(occurrences, min_length, min_count)
+
+
+def token_alignments(
+    spark: SparkSession, data_dir: str, tokenizer_a: str | None = None, tokenizer_b: str | None = None
+) -> DataFrame:
+    """Align two tokenizers on every document, and say how usual its links are across the corpus.
+
+    By default they are byte_bpe_50k.json and piece_bpe_32k.model in the folder that TOKENIZER_DIR names.
+    """
+    a = load_encoder(spark, tokenizer_a or tokenizer_path(TOKENIZER_FILE))
+    b = load_encoder(spark, tokenizer_b or tokenizer_path(OTHER_TOKENIZER_FILE))
+    aligned = token_alignment.align_tokens(read_corpus(spark, data_dir), a, b).documents
+    digest = F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("")
+    return aligned.withColumn("groups_sha256", digest).drop("groups")
+
+
+def nearest_embeddings(
+    spark: SparkSession, data_dir: str, top: int = impact_search.TOP, query_step: int = QUERY_STEP
+) -> DataFrame:
+    """For every embedding whose id is a multiple of ``query_step``, exactly the others of highest inner product."""
+    vectors = stage(impact_search.integer_vectors(read_table(spark, data_dir, "embeddings")))
+    queries = vectors.where(F.col("vec_id") % query_step == 0)
+    return impact_search.search(impact_search.build_index(vectors), queries, top)

@@ -13,7 +13,7 @@ from coilyard.sources.tables import read_table
 from coilyard.workspace import stage
 from tests.support import read_rows, rows_of, shared_tables, write_tables
 
-TABLES = ("documents", "labels", "benchmark", "pages")
+TABLES = ("documents", "labels", "benchmark", "pages", "embeddings")
 
 
 @pytest.fixture(scope="module")
