@@ -1,6 +1,5 @@
-"""Choosing the splits of boosted trees from a histogram of residuals that Spark has aggregated."""
+"""How tree ensembles are described: the settings that grow them, and the numbering of the tests in their nodes."""
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -53,77 +52,6 @@ class Layout:
         return np.append(self.factors[: self.binned], self.n_numerics + np.arange(sum(self.level_counts)))
 
 
-def boost(
-    layout: Layout, slots: np.ndarray, counts: np.ndarray, sums: np.ndarray, settings: Settings, numbers: range
-) -> Iterator[tuple[list, np.ndarray]]:
-    """For each of the trees so numbered, its levels and every cell's summed output of these trees so far.
-
-    ``slots`` has a row per factor of the histogram and a column per cell. ``counts`` and ``sums`` are those of the
-    sampled rows' residuals. Leaf values are whole numbers.
-    """
-    terms, means, total = layout.terms, sums / np.maximum(counts, 1), np.zeros(len(counts))
-    occurring = np.unique(terms[np.unique(slots)])
-    row_of = (layout.factors == layout.factors[slots[:, :1]]).argmax(axis=0)
-    for number in numbers:
-        shuffled = np.random.default_rng([settings.seed, number]).permutation(occurring)
-        drawn = np.zeros(terms[-1] + 1, bool)
-        drawn[shuffled[: max(1, round(settings.column_share * len(occurring)))]] = True
-        wanted = settings.learning_rate * (means - total)
-        levels, outputs = _grow_tree(layout, row_of, drawn[terms], slots, counts, wanted, settings)
-        total += outputs
-        yield levels, total
-
-
-def _grow_tree(layout, factors, allowed, slots, weights, targets, settings) -> tuple[list, np.ndarray]:
-    """Split all nodes of a level at once. A node that does not split passes its cells on to its left child."""
-    width, used, cells = len(factors), np.unique(factors[allowed]), np.arange(len(weights))
-    # Weights and weighted targets are added up in one pass, as the two parts of complex numbers.
-    amounts, sampled = np.empty(len(cells), dtype=complex), weights > 0
-    amounts.real, amounts.imag = weights, weights * targets
-    node_of, totals, levels = np.zeros(len(cells), dtype=np.intp), amounts.sum(keepdims=True), []
-
-    def sent_right(members: np.ndarray, groups: np.ndarray, n_groups: int) -> np.ndarray:
-        """For each group of cells and each test, the amounts that would go right."""
-        sums, offsets, brought = np.zeros((n_groups, width), dtype=complex), groups * width, pick(amounts, members)
-        for factor in used:
-            np.add.at(sums.ravel(), offsets + pick(slots[factor], members), brought)
-        below = sums[:, : layout.binned].reshape(n_groups, layout.n_numerics, layout.bins).cumsum(axis=2)
-        sums[:, : layout.binned] = (below[:, :, -1:] - below).reshape(n_groups, layout.binned)
-        return sums[:, tests]
-
-    tests = np.flatnonzero(allowed)
-    right = sent_right(np.flatnonzero(sampled), np.intp(0), 1)
-    for depth in range(1, settings.max_depth + 1):
-        nodes, n_right, n_left = np.arange(len(totals)), right.real, totals.real[:, None] - right.real
-        excess = right.imag - n_right * (totals.imag / np.maximum(totals.real, 1))[:, None]
-        gains = (np.minimum(n_left, n_right) >= settings.min_leaf) * excess**2 / np.maximum(n_left * n_right, 1)
-        best = gains.argmax(axis=1)
-        splits = (gains[nodes, best] * totals.real**2 > 1e-20 * totals.imag**2) & (totals.real >= settings.min_split)
-        if not splits.any():
-            break
-        test, moved = tests[best], right[nodes, best] * splits
-        levels.append((totals, np.where(splits, test, -1)))
-        totals = np.column_stack([totals - moved, moved]).ravel()
-        turns = splits[:, None] & goes_right(layout, test[:, None], np.arange(width))
-        tested_slot = pick(slots, pick(factors[test] * len(cells), node_of) + cells)
-        node_of = 2 * node_of + pick(turns, node_of * width + tested_slot)
-        if depth < settings.max_depth:
-            # Only the smaller child's cells are added up; its sibling has the rest of the parent's.
-            smaller = 2 * nodes + totals.real.reshape(-1, 2).argmin(axis=1)
-            is_smaller = np.zeros(len(totals), dtype=bool)
-            is_smaller[smaller] = True
-            members = np.flatnonzero(pick(is_smaller, node_of) & sampled)
-            part = sent_right(members, pick(node_of, members) >> 1, len(nodes))
-            right = (right - part).repeat(2, axis=0)
-            right[smaller] = part
-    levels.append((totals, np.full(len(totals), -1)))
-    return levels, pick(_values(totals), node_of)
-
-
-def _values(totals: np.ndarray) -> np.ndarray:
-    return np.rint(totals.imag / np.maximum(totals.real, 1))
-
-
 def pick(values: np.ndarray, places: np.ndarray) -> np.ndarray:
     """``values.ravel()[places]`` without the check of the bounds, which takes longer than the lookup."""
     return values.take(places, mode="wrap")
@@ -132,16 +60,3 @@ def pick(values: np.ndarray, places: np.ndarray) -> np.ndarray:
 def goes_right(layout: Layout, test: np.ndarray, slot: np.ndarray) -> np.ndarray:
     """Whether a test sends a slot of the same factor to the right."""
     return np.where(test < layout.binned, slot > test, slot == test)
-
-
-def node_table(grown: dict[int, list]) -> dict[str, np.ndarray]:
-    """The reachable nodes of trees given by number. Nodes count from 1, and node k has the children 2k and 2k + 1."""
-    tables = []
-    for number, levels in grown.items():
-        totals, slots = (np.concatenate(part) for part in zip(*levels))
-        node, value = np.arange(1, len(slots) + 1), _values(totals)
-        left, right = (np.where(slots < 0, -1, 2 * node + side) for side in (0, 1))
-        reachable = (node == 1) | (slots[node // 2 - 1] >= 0)
-        columns = (np.full_like(node, number), node, left, right, slots, value, totals.real)
-        tables.append([column[reachable] for column in columns])
-    return {name: np.concatenate(pieces) for name, pieces in zip(NODE_COLUMNS, zip(*tables))}

@@ -1,5 +1,6 @@
 """The seven-stand rolling mill: its columns, its operating limits and its standard model specs."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 
@@ -42,14 +43,17 @@ WIDTH_BOUNDS = {"low": 0.0, "high": 1800.0}
 THICKNESS_BOUNDS = {"low": 1.0, "high": 35.0}
 
 
+def standard_spec(target: str, numerics: Iterable[str], categories: Iterable[str]) -> ModelSpec:
+    """The spec of any model of the coils, with the standard period, and bounds on its width and thicknesses."""
+    bounds = {"larg": WIDTH_BOUNDS} | dict.fromkeys(THICKNESSES, THICKNESS_BOUNDS)
+    factors = [Factor(name, **bounds.get(name, {})) for name in numerics]
+    factors += [Factor(name, CATEGORICAL) for name in categories]
+    return ModelSpec(target, Factor(target), tuple(factors), *TRAINING_PERIOD)
+
+
 def rolling_spec(target: str, thicknesses: list[str]) -> ModelSpec:
     """The standard spec of ``target`` on width, the given thicknesses and the steel grade."""
-    factors = (
-        Factor("larg", **WIDTH_BOUNDS),
-        *(Factor(name, **THICKNESS_BOUNDS) for name in thicknesses),
-        Factor("metal", CATEGORICAL),
-    )
-    return ModelSpec(target, Factor(target), factors, *TRAINING_PERIOD)
+    return standard_spec(target, ["larg", *thicknesses], ["metal"])
 
 
 STAND_SPECS = [rolling_spec(stand.power, [stand.entry, stand.exit]) for stand in STANDS]

@@ -1,12 +1,11 @@
 """Training rows as a tree sees them: the bin or level of each factor, and the target as a whole number of small units.
 
-Sums of whole numbers do not depend on the order in which tasks finish, so reruns grow the same trees.
+Sums of whole numbers do not depend on the order in which tasks finish, so reruns grow the same forests.
 """
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -27,18 +26,18 @@ MAX_LEVELS = 2000
 # The target's range is about two to this power of units.
 TARGET_BITS = 30
 
-# A hash deals every row into one of so many folds. A sample of the rows is a draw of folds.
-N_FOLDS = 100
+# Fewer rows than the first number are not worth a task of their own, and no task gets more than the second.
+TASK_ROWS, MAX_TASK_ROWS = 8_000, 2_000_000
 
-# Scoring fewer rows than this is not worth a task of its own.
-TASK_ROWS = 8_000
+# A scan for one level of a single tree is so short that it takes this many rows to be worth a task.
+TREE_TASK_ROWS = 30_000
 
 PARTS = (TRAIN, TUNING)
 
 
 @dataclass(frozen=True)
 class Binned:
-    """``rows`` with their slots, ``split``, ``fold`` and ``label``, which is the target in ``unit`` above ``low``.
+    """``rows`` with their slots, ``split`` and ``label``, which is the target in ``unit`` above ``low``.
 
     ``moments`` has each part's count and its sums of labels and of their squares.
     """
@@ -59,15 +58,8 @@ class Binned:
         return self.rows.columns[: len(self.grid.factors)]
 
     @property
-    def n_tasks(self) -> int:
-        return min(task_count(self.spark), math.ceil(self.count(PARTS) / TASK_ROWS))
-
-    @cached_property
-    def cells(self) -> DataFrame:
-        """The number ``n`` and the ``total`` label of the rows that no tree and no sample can tell apart."""
-        sums = F.count("*").cast("double").alias("n"), F.sum("label").alias("total")
-        cells = self.rows.groupBy(*self.slots, "split", "fold").agg(*sums)
-        return checkpoint(cells.repartition(self.n_tasks, *self.slots))
+    def fewest_tasks(self) -> int:
+        return max(math.ceil(self.count(PARTS) / TREE_TASK_ROWS), 1)
 
     def count(self, parts: Sequence[str]) -> int:
         return sum(self.moments[part][0] for part in parts)
@@ -115,12 +107,17 @@ def _cuts(steps: list[Row]) -> list[float]:
 
 
 def bin_rows(rows: DataFrame, target: str, grid: Grid) -> Binned:
-    """Place rows on the grid, once for all fits. Without a ``split`` among ``PARTS``, all are for training."""
+    """Place rows on the grid and deal them to tasks, once for all fits. Without a ``split``, all are for training.
+
+    Their place and order follow from their values alone, which makes MLlib's samples of them repeatable.
+    """
     rows = rows if "split" in rows.columns else rows.withColumn("split", F.lit(TRAIN))
-    low, high = rows.agg(F.min(target), F.max(target)).first()
+    n_rows, low, high = rows.agg(F.count("*"), F.min(target), F.max(target)).first()
     unit = 2.0 ** (math.frexp(high - low)[1] - TARGET_BITS)
-    label, fold = F.rint((F.col(target) - low) / unit), F.pmod(F.xxhash64(*rows.columns), F.lit(N_FOLDS))
-    binned = checkpoint(rows.select(*grid.slot_columns(), "split", fold.alias("fold"), label.alias("label")))
+    label = F.rint((F.col(target) - low) / unit).alias("label")
+    placed = rows.select(*grid.slot_columns(), "split", label, F.xxhash64(*rows.columns).alias("hash"))
+    n_tasks = math.ceil(max(min(task_count(rows.sparkSession), n_rows / TASK_ROWS), n_rows / MAX_TASK_ROWS))
+    binned = checkpoint(placed.repartition(n_tasks, "hash").sortWithinPartitions("hash").drop("hash"))
     exact = F.col("label").cast("decimal(12, 0)")
     sums = binned.groupBy("split").agg(F.count("*"), F.sum(exact), F.sum(exact * exact)).collect()
     moments = dict.fromkeys(PARTS, (0, 0, 0)) | {part: tuple(map(int, figures)) for part, *figures in sums}

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coilyard.functions.numeric import all_of, holds
@@ -19,7 +19,7 @@ LOW_PROBE = 0.25
 HIGH_PROBE = 0.75
 NEUTRAL_LEVEL = "other"
 
-# No model type takes a factor with more levels than this.
+# No model type of a spec takes a factor with more levels than this.
 MAX_LISTED_LEVELS = 20_000
 
 _OBSERVED = "struct<spec_name: string, factors: array<string>, numbers: array<double>, levels: array<string>>"
@@ -42,7 +42,7 @@ def flag_domain(
 def spec_domains(frame: DataFrame, specs: Sequence[ModelSpec]) -> DataFrame:
     """The ``low`` and ``high``, or the sorted ``levels``, of every spec's factors over its clean rows, in one scan.
 
-    ``levels`` is null for a factor with too many to be part of a model.
+    ``levels`` is null for a factor whose ``n_levels`` are too many to list; those are counted and never gathered.
     """
 
     def observed(spec: ModelSpec) -> Column:
@@ -57,13 +57,12 @@ def spec_domains(frame: DataFrame, specs: Sequence[ModelSpec]) -> DataFrame:
     values = per_spec.select("*", F.posexplode("factors").alias("position", "factor"))
     factor, number, level = ["spec_name", "position", "factor"], F.expr("numbers[position]"), F.expr("levels[position]")
     cells = values.groupBy(*factor, level.alias("level")).agg(F.min(number).alias("low"), F.max(number).alias("high"))
-    numbered = cells.withColumn("number", F.row_number().over(Window.partitionBy(*factor).orderBy("level")))
-    levels = F.when(F.count("*") <= MAX_LISTED_LEVELS, F.sort_array(F.collect_list("level")))
-    return (
-        numbered.where(F.col("number") <= MAX_LISTED_LEVELS + 1)
-        .groupBy(*factor)
-        .agg(F.min("low").alias("low"), F.max("high").alias("high"), levels.alias("levels"))
-    )
+    cells = checkpoint(cells)
+    extents = F.min("low").alias("low"), F.max("high").alias("high"), F.count("level").alias("n_levels")
+    counted = attach(cells.drop("low", "high"), cells.groupBy(*factor).agg(*extents), factor)
+    is_listed = F.col("n_levels") <= MAX_LISTED_LEVELS
+    levels = F.sort_array(F.collect_list(F.when(is_listed, F.col("level"))))
+    return counted.groupBy(*factor, "low", "high", "n_levels").agg(F.when(is_listed, levels).alias("levels"))
 
 
 def sensitivity_over(

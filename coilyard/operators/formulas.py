@@ -11,7 +11,7 @@ from coilyard.operators.linear import Design
 DISPLAY_DECIMALS = ((1e-6, 10), (1e-5, 9), (1e-4, 7), (1e-3, 6), (1e-2, 5), (0.1, 4), (10.0, 3), (1000.0, 2))
 
 # Characters that SQL dialects escape or substitute in different ways. They are spelled as chr(code).
-_UNPORTABLE = "'\\$\0"
+UNPORTABLE = "'\\$\0"
 
 
 def exact_number(value: Column) -> Column:
@@ -30,7 +30,7 @@ def quoted(text: Column) -> Column:
     spelled = F.transform(
         F.regexp_extract_all(text, F.lit("(?s)."), 0),
         lambda letter: F.when(
-            letter.isin(*_UNPORTABLE), F.format_string("' || chr(%d) || '", F.ascii(letter))
+            letter.isin(*UNPORTABLE), F.format_string("' || chr(%d) || '", F.ascii(letter))
         ).otherwise(letter),
     )
     return F.format_string("'%s'", F.array_join(spelled, ""))

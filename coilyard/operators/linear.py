@@ -116,6 +116,13 @@ class LinearModel:
             raise ValueError(f"expected models of exactly one design at {path}")
         return cls(table, Design(*designs[0]), table.columns[: table.columns.index("target")])
 
+    def checked(self) -> "LinearModel":
+        """These models, once it is certain that the table has none of another design."""
+        for found in self.table.select("target", "numerics", "categories", "degree").distinct().take(2):
+            if Design(*found) != self.design:
+                raise ValueError(f"expected models of {self.design}, but found {Design(*found)}")
+        return self
+
     def bind(self, frame: DataFrame, how: str = "inner") -> DataFrame:
         """Rows with their group's parameters. A left join keeps rows without a model, which then score null."""
         numeric = F.slice("terms", 1, len(self.design.terms))

@@ -12,7 +12,7 @@ from coilyard.functions.numeric import finite
 from coilyard.functions.records import find, record, stack
 from coilyard.operators import profiles
 from coilyard.operators.cleaning import VALIDATION, clean, cleaning_counts
-from coilyard.operators.domain import HIGH_PROBE, LOW_PROBE, sensitivity_over
+from coilyard.operators.domain import HIGH_PROBE, LOW_PROBE, MAX_LISTED_LEVELS, sensitivity_over
 from coilyard.operators.formulas import sql_formula
 from coilyard.operators.linear import LinearModel
 from coilyard.spec import ModelSpec
@@ -116,15 +116,27 @@ def feature_correlations(rows: DataFrame, target: str, numerics: list[str], cate
     return found
 
 
-def data_section(rows: DataFrame, spec: ModelSpec, correlations: dict, cleaning: list[Row], figures: dict) -> dict:
+def level_table(rows: DataFrame, spec: ModelSpec, assessed: DataFrame) -> DataFrame:
+    """Every ``factor`` and ``level`` of a spec's clean rows, with ``n_rows`` and its ``influence`` as assessed."""
+    influences = assessed.where("metric = 'influence'").select("subject", F.col("value").alias("influence"))
+    counted = profiles.level_counts(rows, spec.categories).withColumn("subject", F.concat_ws("=", "factor", "level"))
+    return counted.join(influences, "subject", "left").drop("subject")
+
+
+def data_section(
+    rows: DataFrame, spec: ModelSpec, correlations: dict, cleaning: list[Row], figures: dict, levels: DataFrame
+) -> dict:
     """A full report's account of a spec's clean ``rows``.
 
-    It takes the ``feature_correlations``, the spec's ``cleaning_counts``, and its model's ``assessment`` by subject
-    and metric. A feature that the spec does not use has only its correlation.
+    It takes the ``feature_correlations``, the spec's ``cleaning_counts``, its model's ``assessment`` by subject and
+    metric, and the stored ``level_table``. A feature that the spec does not use has only its correlation. Of a factor
+    with more than ``MAX_LISTED_LEVELS``, the report gives the number and leaves the list to that table.
     """
     target, counts = spec.target.name, {row.column_name: row for row in cleaning}
     statistics = {row.column_name: row for row in profiles.numeric_profile(rows, spec.measures).collect()}
-    levels = sorted(profiles.level_counts(rows, spec.categories).collect())
+    n_levels = dict(levels.groupBy("factor").count().collect())
+    short = [name for name, count in n_levels.items() if count <= MAX_LISTED_LEVELS]
+    shown = sorted(levels.where(F.col("factor").isin(short)).collect())
     matrix = profiles.correlations(rows, list(product(spec.measures, repeat=2))).collect()
 
     def describe(name: str, correlation: float | None) -> dict:
@@ -139,11 +151,11 @@ def data_section(rows: DataFrame, spec: ModelSpec, correlations: dict, cleaning:
             }
         elif name in spec.categories:
             listed = [
-                {"name": level, "occurrences": count, "influence_weight": figures.get((f"{name}={level}", "influence"))}
-                for factor, level, count in levels
+                {"name": level, "occurrences": count, "influence_weight": influence}
+                for factor, level, count, influence in shown
                 if factor == name
             ]
-            entry["discrete_serie_info"] = {"categorical_variables": listed}
+            entry["discrete_serie_info"] = {"level_count": n_levels[name], "categorical_variables": listed}
         return entry
 
     return {

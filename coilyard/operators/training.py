@@ -1,34 +1,53 @@
-"""Fitting whichever model type a spec names."""
+"""Fitting, storing and loading whichever model type a spec names, built in or registered by the caller."""
 
 from collections.abc import Callable
+from dataclasses import dataclass, replace
 from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coilyard import spec as model_types
-from coilyard.functions.numeric import r_squared
-from coilyard.operators import power_law, tuning
+from coilyard.functions.draws import Distribution
+from coilyard.functions.numeric import holds, r_squared
+from coilyard.operators import effects, estimators, power_law, tuning
 from coilyard.operators.binning import Binned, bin_rows, fit_grid
 from coilyard.operators.cleaning import VALIDATION, clean, conform, split_label
+from coilyard.operators.effects import EffectsModel
+from coilyard.operators.estimators import EstimatorModel
 from coilyard.operators.linear import Design, LinearModel, fit_linear
 from coilyard.operators.power_law import PowerLaw
 from coilyard.operators.tree_model import TreeModel
 from coilyard.sources.tables import folder_name, list_folder
+from coilyard.sources.versions import VersionError, Versions
 from coilyard.spec import NUMERIC, ModelSpec
 
-Model = LinearModel | PowerLaw | TreeModel
-
-# Takes the rows to learn from, the spec and a number of trials, and returns None if the rows determine no model.
-Trainer = Callable[[DataFrame, ModelSpec, int | None], Model | None]
+Model = LinearModel | PowerLaw | TreeModel | EstimatorModel | EffectsModel
 
 POWER_LAWS = (model_types.POWER_LAW, model_types.POWER_LAW_OFFSET)
 
 
+@dataclass(frozen=True)
+class Effort:
+    """How hard to tune: ``n_trials``, else as many as suit the rows if ``by_size``, else the model type's usual number.
+
+    Boosted trees take few and long steps, unless ``long_boosting`` asks for hundreds of short ones.
+    """
+
+    n_trials: int | None = None
+    by_size: bool = False
+    long_boosting: bool = False
+
+
+# Takes the rows to learn from, and returns None if they determine no model.
+Trainer = Callable[[DataFrame, ModelSpec, Effort], Model | None]
+
+
 class ModelError(ValueError):
-    """A stored model that is missing or cannot be read."""
+    """A stored model that is missing, cannot be read, or does not predict as it should."""
 
 
 def modelling_rows(frame: DataFrame, spec: ModelSpec, key: str) -> DataFrame:
@@ -52,35 +71,50 @@ def binned_rows(rows: DataFrame, spec: ModelSpec) -> Binned | None:
     return grid and bin_rows(learning_rows(rows), spec.target.name, grid)
 
 
-def _least_squares(degree: int, rows: DataFrame, spec: ModelSpec, _: int | None) -> LinearModel | None:
+def _least_squares(degree: int, rows: DataFrame, spec: ModelSpec, _: Effort) -> LinearModel | None:
     model = fit_linear(rows, Design.of(spec, degree), least_norm=True).frozen()
     return None if model.fitted.isEmpty() else model
 
 
-def _power_law(fit: Callable[..., PowerLaw], rows: DataFrame, spec: ModelSpec, _: int | None) -> PowerLaw:
+def _power_law(fit: Callable[..., PowerLaw], rows: DataFrame, spec: ModelSpec, _: Effort) -> PowerLaw:
     return fit(rows, spec.numerics[0], spec.target.name)
 
 
-def _trees(study: tuning.Study, rows: DataFrame, spec: ModelSpec, n_trials: int | None) -> TreeModel | None:
-    binned = binned_rows(rows, spec)
-    return binned and tuning.tune(binned, study, n_trials)[1]
+def _trees(study: tuning.Study, rows: DataFrame, spec: ModelSpec, effort: Effort) -> TreeModel | None:
+    binned, study = binned_rows(rows, spec), replace(study, n_trials=effort.n_trials or study.n_trials)
+    return binned and tuning.tune(binned, study if effort.long_boosting else tuning.shortened(study))[1]
 
 
-# Add an entry to make a further model type available to specs. Its models need ``save`` and ``predict``.
 TRAINERS: dict[str, Trainer] = {
     model_types.LINEAR: partial(_least_squares, 1),
     model_types.QUADRATIC: partial(_least_squares, 2),
     model_types.POWER_LAW: partial(_power_law, power_law.fit_power_law),
     model_types.POWER_LAW_OFFSET: partial(_power_law, power_law.fit_power_law_offset),
-    **{name: partial(_trees, study) for name, study in tuning.STUDIES.items()},
+    **{name: partial(_trees, study) for name, study in tuning.LONG_STUDIES.items()},
 }
+BUILT_IN_TYPES = frozenset(TRAINERS)
+
+
+def register_model_type(name: str, estimator: Estimator, space: dict[str, Distribution] | None = None) -> None:
+    """Let specs name a ``pyspark.ml`` regressor as their model type. ``space`` gives draws for its tuned parameters.
 
+    A name can be registered anew, but not that of a built-in type.
+    """
+    if name in BUILT_IN_TYPES:
+        raise ValueError(f"{name} is a built-in model type")
+    space = dict(space or {})
+    if unknown := [setting for setting in space if not estimator.hasParam(setting)]:
+        raise ValueError(f"{type(estimator).__name__} has no parameter {unknown[0]!r}")
+    TRAINERS[name] = lambda rows, spec, effort: estimators.tune_estimator(estimator, space, rows, spec, effort.n_trials)
 
-def train(rows: DataFrame, spec: ModelSpec, n_trials: int | None = None) -> Model | None:
+
+def train(rows: DataFrame, spec: ModelSpec, effort: Effort = Effort()) -> Model | None:
     """Tune and fit the spec's model type on modelling rows, leaving the validation rows out."""
     if spec.model_type not in TRAINERS:
         raise ValueError(f"unknown model type {spec.model_type!r}")
-    return TRAINERS[spec.model_type](learning_rows(rows), spec, n_trials)
+    if effort.by_size and not effort.n_trials:
+        effort = replace(effort, n_trials=tuning.sized_trials(rows))
+    return TRAINERS[spec.model_type](learning_rows(rows), spec, effort)
 
 
 def r_squared_scores(model: Model, rows: DataFrame, spec: ModelSpec) -> tuple[float | None, float | None]:
@@ -95,12 +129,43 @@ def model_path(folder: str, name: str) -> str:
     return f"{folder}/models/{folder_name(name)}"
 
 
-def load_model(spark: SparkSession, path: str) -> Model:
-    """Read a stored model of any built-in type."""
-    if "_SUCCESS" not in list_folder(spark, path):
+def save_model(spark: SparkSession, model: Model, path: str) -> Model:
+    """Store a model of any type as the next version at ``path``, and return the reloaded copy.
+
+    It takes the place of the earlier one only once it is complete, and that one can still be loaded by its number.
+    """
+    return Versions(spark, path).publish(model.save)[1]
+
+
+def model_folder(spark: SparkSession, path: str, version: int | None = None) -> str:
+    """Where a version of a model lies, by default the current one. A model without versions lies at ``path`` itself."""
+    versions = Versions(spark, path)
+    try:
+        return versions.folder(version) if version is not None or versions.numbers() else path
+    except VersionError as error:
+        raise ModelError(str(error)) from error
+
+
+def load_model(spark: SparkSession, path: str, version: int | None = None) -> Model:
+    """Read a stored model of any type: its current version, or the one with the given number."""
+    folder = model_folder(spark, path, version)
+    described = {estimators.DESCRIPTION: EstimatorModel, effects.DESCRIPTION: EffectsModel}
+    marker = next((name for name in list_folder(spark, folder) if name in (*described, "_SUCCESS")), None)
+    if not marker:
         raise ModelError(f"no complete model is stored at {path}")
     try:
-        columns = spark.read.parquet(path).columns
-        return (TreeModel if "header" in columns else LinearModel if "terms" in columns else PowerLaw).load(spark, path)
+        if marker in described:
+            return described[marker].load(spark, folder)
+        columns = spark.read.parquet(folder).columns
+        kind = TreeModel if "header" in columns else LinearModel if "terms" in columns else PowerLaw
+        return kind.load(spark, folder)
     except (PySparkException, Py4JJavaError, LookupError, TypeError, ValueError) as error:
         raise ModelError(f"the model at {path} is unreadable: {str(error).partition('\n')[0]}") from error
+
+
+def check_predictions(scored: DataFrame, model: Model, tolerance: float = 0.0) -> None:
+    """Fail unless the ``prediction`` of every row is the model's within ``tolerance``, and null where that is."""
+    given, own = F.col("_given"), F.col("prediction")
+    compared = model.predict(scored.withColumnRenamed("prediction", "_given"))
+    if differing := compared.where(~(given.eqNullSafe(own) | holds(F.abs(given - own) <= tolerance))).count():
+        raise ModelError(f"{differing} rows do not have the model's prediction")

@@ -1,14 +1,32 @@
-"""Fitting one forest or one boosted model with given settings."""
+"""Forests and boosted trees, grown by MLlib on binned rows and kept as tables of nodes.
 
-from collections.abc import Sequence
+Every tree may split on every factor. MLlib scans the rows once per level: for all trees of a forest together, but
+for boosted trees one after another, so that their cost is their number times their depth.
+"""
 
+from collections.abc import Iterator, Sequence
+from dataclasses import replace
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from coilyard.kernels.trees import Settings
+from coilyard.kernels import leaves
+from coilyard.kernels.trees import NODE_COLUMNS, Settings
 from coilyard.operators.binning import PARTS, Binned, bin_rows, fit_grid
-from coilyard.operators.boosting import fit_boosted
-from coilyard.operators.forests import fit_forest
-from coilyard.operators.tree_model import TreeModel
+from coilyard.operators.cleaning import TRAIN
+from coilyard.operators.partitioning import share
+from coilyard.operators.tree_model import BINS, TreeModel, node_arrays
+from coilyard.workspace import run_together, scratch_folder
+
+Errors = tuple[float | None, float | None]
+Ensemble = GBTRegressionModel | RandomForestRegressionModel
+
+_SAVED_NODES = """treeID int, nodeData struct<id: int, prediction: double, impurityStats: array<double>, leftChild: int,
+    rightChild: int, split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>>>"""
 
 
 def fit_trees(
@@ -20,5 +38,107 @@ def fit_trees(
 
 
 def fit_ensemble(binned: Binned, settings: Settings, parts: Sequence[str] = PARTS) -> TreeModel:
-    """Grow one model on the rows of the given parts."""
-    return (fit_forest if settings.is_forest else fit_boosted)(binned, settings, parts)
+    """Grow one model on the rows of the given parts. The first of boosted trees counts in full."""
+    nodes = _nodes(binned, _grow(binned, settings, parts))
+    if settings.is_forest:
+        return binned.model(settings, binned.mean(parts), _averaged(nodes, settings))
+    weights = np.where(nodes["tree"] == 0, 1.0, _step(settings))
+    return binned.model(settings, binned.mean(parts), nodes | {"value": weights * nodes["value"]})
+
+
+def learning_curve(binned: Binned, settings: Settings) -> list[Errors]:
+    """The RMSE on both parts after every boosted tree grown on the training part; None where there are no rows."""
+    if not binned.count([TRAIN]):
+        return [(None, None)] * settings.n_trees
+    model = _grow(binned, settings, [TRAIN])
+
+    def errors(part: str) -> list[float | None]:
+        if not binned.count([part]):
+            return [None] * settings.n_trees
+        squared = model.evaluateEachIteration(_examples(binned, [part], binned.mean([TRAIN])), "squared")
+        return (binned.unit * np.sqrt(squared)).tolist()
+
+    return list(zip(*map(errors, PARTS)))
+
+
+def forest_errors(binned: Binned, trials: Sequence[Settings]) -> list[Errors]:
+    """Each trial's RMSE on both parts when grown on the training part. One pass over the rows scores them all.
+
+    A forest's trees do not depend on each other, nor does a split on those below it. So one large forest, pruned,
+    stands for all that differ from it only in their number of trees, their depth or the least node that splits.
+    """
+    if not binned.count([TRAIN]):
+        return [(None, None)] * len(trials)
+    largest = {name: max(getattr(trial, name) for trial in trials) for name in ("n_trees", "max_depth")}
+    parent_of = {trial: replace(trial, min_split=2, **largest) for trial in trials}
+    parents = list(dict.fromkeys(parent_of.values()))
+    grown = run_together(binned.spark, lambda parent: _nodes(binned, _grow(binned, parent, [TRAIN])), parents)
+    forests = (_averaged(grown[parents.index(parent_of[trial])], trial) for trial in trials)
+    shared = share(binned.spark, [leaves.leaf_masks(binned.grid.layout, nodes) for nodes in forests])
+    names, base = binned.slots, binned.mean([TRAIN])
+
+    def partial_gains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            slots, residuals = np.array([batch[name] for name in names]), batch["label"].to_numpy() - base
+            in_part = np.array(batch["split"]) == np.c_[list(PARTS)]
+            outputs = (leaves.outputs(masks, slots) for masks in shared.value)
+            gains = np.array([in_part @ (output * (2 * residuals - output)) for output in outputs])
+            yield pa.record_batch([np.arange(len(gains)), *gains.T], ["trial", *PARTS])
+
+    gains = binned.rows.mapInArrow(partial_gains, f"trial long, {' double, '.join(PARTS)} double")
+    summed = sorted(gains.groupBy("trial").sum(*PARTS).collect())
+    return [tuple(binned.rmse(part, base, gain) for part, gain in zip(PARTS, row[1:])) for row in summed]
+
+
+def _averaged(nodes: dict[str, np.ndarray], settings: Settings) -> dict[str, np.ndarray]:
+    pruned = leaves.prune(nodes, settings)
+    return pruned | {"value": pruned["value"] / settings.n_trees}
+
+
+def _step(settings: Settings) -> float:
+    """MLlib fits its trees to twice the residuals."""
+    return settings.learning_rate / 2
+
+
+def _examples(binned: Binned, parts: Sequence[str], base: int) -> DataFrame:
+    """MLlib sees a numeric as its slot and a category as indicators."""
+    layout = binned.grid.layout
+    levels = list(enumerate(layout.factors))[layout.binned :]
+    terms = [*binned.slots[: layout.n_numerics], *(f"{binned.slots[factor]} = {slot}" for slot, factor in levels)]
+    features = array_to_vector(F.expr(f"array({', '.join(f'double({term})' for term in terms)})"))
+    rows = binned.rows.where(F.col("split").isin(*parts))
+    return rows.select(features.alias("features"), (F.col("label") - base).alias("label"))
+
+
+def _grow(binned: Binned, settings: Settings, parts: Sequence[str]) -> Ensemble:
+    examples = _examples(binned, parts, binned.mean(parts))
+    common = {
+        "maxDepth": settings.max_depth,
+        "maxBins": BINS,
+        "subsamplingRate": settings.row_share,
+        "featureSubsetStrategy": "all" if settings.column_share >= 1 else f"{settings.column_share:.6f}",
+        "seed": settings.seed,
+    }
+    if settings.is_forest:
+        forest = RandomForestRegressor(numTrees=settings.n_trees, minInstancesPerNode=settings.min_leaf, **common)
+        return forest.fit(examples)
+    # MLlib limits only the leaves. Two of half the least size to split keep that limit too.
+    min_leaf = max(settings.min_leaf, -(-settings.min_split // 2))
+    boosting = GBTRegressor(maxIter=settings.n_trees, stepSize=_step(settings), minInstancesPerNode=min_leaf, **common)
+    return boosting.fit(examples.coalesce(binned.fewest_tasks))
+
+
+def _nodes(binned: Binned, model: Ensemble) -> dict[str, np.ndarray]:
+    """The nodes of a model, which MLlib gives out only in its saved form."""
+    layout, term = binned.grid.layout, F.col("split.featureIndex")
+    slot = (
+        F.when(F.col("leftChild") < 0, -1)
+        .when(term < layout.n_numerics, F.floor(F.col("split.leftCategoriesOrThreshold")[0]))
+        .otherwise(term - layout.n_numerics + layout.binned)
+    )
+    numbers = (number.cast("long") for number in (*map(F.col, ("treeID", "id", "leftChild", "rightChild")), slot))
+    with scratch_folder(binned.spark) as path:
+        model.save(path)
+        saved = binned.spark.read.schema(_SAVED_NODES).parquet(f"{path}/data").select("treeID", "nodeData.*")
+        nodes = saved.select(*numbers, "prediction", F.col("impurityStats")[0]).toDF(*NODE_COLUMNS)
+        return node_arrays(nodes.toArrow())

@@ -4,15 +4,16 @@ A job that takes a ``spec`` models the first stand's power unless it is given an
 """
 
 from collections.abc import Sequence
-from datetime import UTC, datetime
+from dataclasses import replace
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from coilyard.functions.clock import moment
+from coilyard.functions.clock import bucket_start, moment
 from coilyard.functions.numeric import finite
-from coilyard.mill import FIRST_STAND, FIRST_STAND_WITH_CREW, POWER_SPECS
-from coilyard.operators import power_law, profiles, report, ridge
+from coilyard.mill import DAY_START, FIRST_STAND, FIRST_STAND_WITH_CREW, POWER_SPECS
+from coilyard.operators import effects, power_law, profiles, report, ridge
 from coilyard.operators.cleaning import clean, in_period, is_clean, is_usable
 from coilyard.operators.formulas import display_number, sql_formula
 from coilyard.operators.linear import (
@@ -26,10 +27,12 @@ from coilyard.operators.linear import (
 )
 from coilyard.operators.partitioning import attach, spread
 from coilyard.operators.significance import significance
+from coilyard.operators.training import save_model
 from coilyard.plans.preparation import SCALED_NAMES, scaled_first_stand
 from coilyard.sources.tables import read_coils, read_table, replacing_writer, store
+from coilyard.sources.versions import Versions
 from coilyard.spec import ModelSpec, columns_of
-from coilyard.workspace import checkpoint, job_folder
+from coilyard.workspace import checkpoint, job_folder, stage
 
 __all__ = [
     "fit_linear_per_mill",
@@ -45,6 +48,8 @@ __all__ = [
     "model_formula",
     "factor_sensitivity",
     "model_report",
+    "fit_daily_mill_drift",
+    "retrain_model_versions",
 ]
 
 # Ridge penalties tried by cross-validation.
@@ -192,3 +197,52 @@ def model_report(
     named, path = spread(with_model_name(reports, ["mill"]), "model_name"), f"{folder}/reports"
     replacing_writer(named, path, ["model_name"]).json(path, ignoreNullFields=False)
     return report.report_figures(reports, ["mill"])
+
+
+def fit_daily_mill_drift(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    spec: ModelSpec = FIRST_STAND,
+    offset: timedelta = DAY_START,
+    tolerance: float = effects.TOLERANCE,
+) -> DataFrame:
+    """How each mill drifts from day to day, net of what it rolled: one linear model with a level per mill and day.
+
+    It learns from the usable coils of all dates and is stored with its effects as tables, from which those coils are
+    then split into their parts. Fails rather than store a fit that is not within ``tolerance``.
+    """
+    day_start, target = bucket_start(F.col("ts"), "Day", offset), spec.target.name
+    coils = stage(read_coils(spark, data_dir, spec.columns).where(is_usable(spec)).withColumn("day_start", day_start))
+    factors = {"day": ["mill", "day_start"]} | {name: [name] for name in spec.categories}
+    parts = [*(f"{name}_effect" for name in factors), "numeric_part", "prediction"]
+    if model := effects.fit_effects(coils, target, spec.numerics, factors, tolerance):
+        explained = save_model(spark, model, f"{job_folder(spark, output_dir)}/model").explain(coils)
+    else:
+        explained = coils.withColumns(dict.fromkeys(parts, F.lit(0.0)))
+    residual = F.col(target) - F.col("prediction")
+    return explained.select("coil_id", "mill", "day_start", *parts, residual.alias("residual"))
+
+
+def retrain_model_versions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, spec: ModelSpec = FIRST_STAND
+) -> DataFrame:
+    """Retrain each mill's model on all coils since the spec's start, publish it, and compare it with the one before.
+
+    A store without versions first gets the models of the spec's own period. A run that stops midway leaves the earlier
+    version current, and the next completes the new one. Every coil is scored by the two reloaded versions.
+    """
+    coils = stage(read_coils(spark, data_dir, spec.columns))
+    versions = Versions(spark, f"{job_folder(spark, output_dir)}/models")
+
+    def reloaded() -> LinearModel:
+        return LinearModel(spark.read.parquet(versions.folder()), Design.of(spec), ["mill"]).checked()
+
+    if not versions.numbers():
+        versions.publish(fit_spec(coils, spec, ["mill"]).save)
+    previous = reloaded()
+    versions.publish(fit_spec(coils, replace(spec, end=datetime.max), ["mill"]).save)
+    compared = {"prediction_previous": previous, "prediction_current": reloaded()}
+    for name, model in compared.items():
+        coils = model.predict(coils).withColumnRenamed("prediction", name)
+    return coils.selectExpr("coil_id", "mill", *compared, "prediction_current - prediction_previous AS change")

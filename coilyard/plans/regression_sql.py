@@ -72,3 +72,17 @@ UNION ALL SELECT mill, 'model', 'rows_before', count(*)
 FROM {COILS} JOIN model ON mill = grp WHERE {IN_PERIOD} GROUP BY mill
 UNION ALL SELECT grp, 'metal=' || metal, 'occurrences', occurrences FROM effects
 UNION ALL SELECT grp, 'metal=' || metal, 'influence', effect FROM effects"""
+
+
+def _scored_by(training: str) -> str:
+    return f"""(WITH {linear_fit(training, "mill")}, {explained(COILS, "mill", join="LEFT JOIN")}
+    SELECT coil_id, mill, prediction FROM explained)"""
+
+
+_SINCE_START = f"(SELECT * FROM {USABLE} WHERE ts >= TIMESTAMP '2024-01-01 09:45:00')"
+
+RETRAIN_MODEL_VERSIONS = f"""
+SELECT coil_id, mill, earlier.prediction AS prediction_previous, later.prediction AS prediction_current,
+       later.prediction - earlier.prediction AS change
+FROM {_scored_by(CLEAN)} earlier
+JOIN {_scored_by(_SINCE_START)} later USING (coil_id, mill)"""

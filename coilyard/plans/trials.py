@@ -1,4 +1,8 @@
-"""Tuning tree models, and planning the trials that tuning takes."""
+"""Tuning tree models, and planning the trials that tuning takes.
+
+Boosting trials that differ only in their number of trees share a fit. ``n_fits`` says how many there are at least;
+with as many as trials, every trial has settings of its own, at many times the cost.
+"""
 
 from dataclasses import replace
 from itertools import accumulate
@@ -6,7 +10,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coilyard.functions.draws import choice, log_normal, log_uniform, only_if, uniform
+from coilyard.functions.draws import choice, log_normal, log_uniform, only_if, stepped, uniform
 from coilyard.functions.records import record, small_frame, stack
 from coilyard.kernels.trees import Settings
 from coilyard.mill import FIRST_STAND, SECOND_STAND
@@ -28,7 +32,7 @@ __all__ = [
 
 CANDIDATE_SPACE = {
     "learning_rate": tuning.EARLY_STOP_BOOSTING.space["learning_rate"],
-    "n_trees": tuning.EARLY_STOP_BOOSTING.space["n_trees"],
+    "n_trees": stepped(20, 500, 10),
     "penalty": log_uniform(0.001, 10.0),
     "branch": choice(1, 2),
     "c1": only_if("branch", 1, log_normal(shift=1.0)),
@@ -60,9 +64,11 @@ def tune_gradient_boosting(
     output_dir: str | None = None,
     spec: ModelSpec = FIRST_STAND,
     n_trials: int = tuning.BOOSTING.n_trials,
+    n_fits: int = tuning.BOOSTING.n_fits,
 ) -> DataFrame:
     """Tune plain gradient boosting, by default of the first stand's power, and store the best."""
-    return _tune(spark, data_dir, output_dir, spec, replace(tuning.BOOSTING, n_trials=n_trials))
+    study = replace(tuning.BOOSTING, n_trials=n_trials, n_fits=n_fits)
+    return _tune(spark, data_dir, output_dir, spec, study)
 
 
 def tune_early_stop_boosting(
@@ -71,9 +77,11 @@ def tune_early_stop_boosting(
     output_dir: str | None = None,
     spec: ModelSpec = FIRST_STAND,
     n_trials: int = tuning.EARLY_STOP_BOOSTING.n_trials,
+    n_fits: int = tuning.EARLY_STOP_BOOSTING.n_fits,
 ) -> DataFrame:
     """Tune boosting with row and column sampling, whose trials stop early, and store the best grown in full."""
-    return _tune(spark, data_dir, output_dir, spec, replace(tuning.EARLY_STOP_BOOSTING, n_trials=n_trials))
+    study = replace(tuning.EARLY_STOP_BOOSTING, n_trials=n_trials, n_fits=n_fits)
+    return _tune(spark, data_dir, output_dir, spec, study)
 
 
 def tune_wide_boosting(
@@ -82,9 +90,11 @@ def tune_wide_boosting(
     output_dir: str | None = None,
     spec: ModelSpec = FIRST_STAND,
     n_trials: int = tuning.WIDE_BOOSTING.n_trials,
+    n_fits: int = tuning.WIDE_BOOSTING.n_fits,
 ) -> DataFrame:
     """Tune boosting over wide ranges of depth, rate and sampling, and store the best."""
-    return _tune(spark, data_dir, output_dir, spec, replace(tuning.WIDE_BOOSTING, n_trials=n_trials))
+    study = replace(tuning.WIDE_BOOSTING, n_trials=n_trials, n_fits=n_fits)
+    return _tune(spark, data_dir, output_dir, spec, study)
 
 
 def _modelling_rows(spark: SparkSession, data_dir: str, spec: ModelSpec, holdout: bool) -> DataFrame:
@@ -100,11 +110,11 @@ def _tune(
     folder, rows = job_folder(spark, output_dir), _modelling_rows(spark, data_dir, spec, holdout=True)
     if binned := training.binned_rows(rows, spec):
         trials, model = tuning.tune(binned, study)
-        _, r2 = training.r_squared_scores(model.save(f"{folder}/model"), rows.where(F.col("split") == VALIDATION), spec)
+        stored = training.save_model(spark, model, f"{folder}/model")
+        _, r2 = training.r_squared_scores(stored, rows.where(F.col("split") == VALIDATION), spec)
     else:
         trials, r2 = tuning.trial_table(spark, study), None
-    n_trees, *others = study.space
-    settings = [n_trees, "trees_used", *others] if study.patience else [n_trees, *others]
+    settings = ["n_trees", "trees_used", *study.space] if study.patience else ["n_trees", *study.space]
     n_rows = F.lit(rows.count()).cast("long").alias("n_rows")
     r2_validation = F.when(F.col("trial_rank") == 1, r2).cast("double").alias("r2_validation")
     table = trials.select("trial", n_rows, *settings, "rmse_train", "rmse_test", "score", "trial_rank", r2_validation)
@@ -112,7 +122,7 @@ def _tune(
 
 
 def search_boosting_settings(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, spec: ModelSpec = SECOND_STAND, steps: int = 3
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, spec: ModelSpec = SECOND_STAND, steps: int = 2
 ) -> DataFrame:
     """Improve three settings of a boosted model, by default the second stand's, step by step; stores the best."""
     rows = _modelling_rows(spark, data_dir, spec, holdout=False)

@@ -1,8 +1,10 @@
 """Parquet tables: the inputs, and the tables that jobs store."""
 
 import re
+import uuid
 from collections.abc import Iterable, Sequence
 from contextlib import closing
+from datetime import UTC, datetime
 from itertools import islice
 from urllib.parse import quote
 
@@ -34,6 +36,11 @@ def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
+def read_if_written(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """A table that is only ever appended to, which has no rows before its first write."""
+    return spark.read.schema(schema).parquet(*([path] if list_folder(spark, path, 1) else []))
+
+
 def replacing_writer(
     frame: DataFrame, path: str, partition_by: Sequence[str] = (), whole: bool = True
 ) -> DataFrameWriter:
@@ -60,17 +67,45 @@ def store_partitions(frame: DataFrame, path: str, partition_by: Sequence[str]) -
     replacing_writer(frame, path, partition_by, whole=False).parquet(path)
 
 
+def _locate(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop file system of a path, and the path as that takes it."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()), place
+
+
 def write_document(spark: SparkSession, path: str, text: str) -> None:
     """Write a short text, such as a report, as one UTF-8 file on any Hadoop file system."""
-    file = spark._jvm.org.apache.hadoop.fs.Path(path)
-    with closing(file.getFileSystem(spark._jsc.hadoopConfiguration()).create(file)) as stream:
+    file_system, file = _locate(spark, path)
+    with closing(file_system.create(file)) as stream:
         stream.write(bytearray(text.encode()))
 
 
+def publish_document(spark: SparkSession, path: str, text: str) -> bool:
+    """Make a new document appear whole or not at all. If ``path`` is taken, that stays and the answer is false."""
+    folder, _, name = path.rpartition("/")
+    draft = f"{folder}/_{name}-{uuid.uuid4().hex}"
+    write_document(spark, draft, text)
+    file_system, file = _locate(spark, path)
+    is_published = not file_system.exists(file) and file_system.rename(_locate(spark, draft)[1], file)
+    if not file_system.exists(file):
+        raise OSError(f"{path} could not be published")
+    return is_published
+
+
+def read_document(spark: SparkSession, path: str) -> str:
+    file_system, file = _locate(spark, path)
+    with closing(file_system.open(file)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def modified_at(spark: SparkSession, path: str) -> datetime:
+    file_system, place = _locate(spark, path)
+    return datetime.fromtimestamp(file_system.getFileStatus(place).getModificationTime() / 1000, UTC)
+
+
 def list_folder(spark: SparkSession, path: str, most: int | None = None) -> list[str]:
     """The names directly inside a folder of any Hadoop file system; none if it does not exist."""
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    file_system = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    file_system, folder = _locate(spark, path)
     entries = file_system.listStatus(folder) if file_system.exists(folder) else []
     return [entry.getPath().getName() for entry in islice(entries, most)]
 

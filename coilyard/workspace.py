@@ -62,8 +62,21 @@ def stage(frame: DataFrame) -> DataFrame:
 
 def release(table: DataFrame) -> None:
     """Remove the folder that ``stage`` made for a table in this run, once nothing will read it again."""
-    spark = table.sparkSession
-    folder = spark._jvm.org.apache.hadoop.fs.Path(_staged_folders.pop(table))
+    _remove_own(table.sparkSession, _staged_folders.pop(table))
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder in the shared workspace for the length of a block."""
+    path = job_folder(spark)
+    try:
+        yield path
+    finally:
+        _remove_own(spark, path)
+
+
+def _remove_own(spark: SparkSession, path: str) -> None:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
@@ -84,6 +97,15 @@ def staged(frame: DataFrame) -> Iterator[DataFrame]:
         release(table)
 
 
+@contextmanager
+def persisted(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for the length of a block. What a lost one held is computed again."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()
+
+
 def run_together(spark: SparkSession, job: Callable, items: Iterable) -> list:
     """Apply ``job`` to every item, submitting their Spark jobs side by side so that the cluster stays full."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:

@@ -1,6 +1,7 @@
 """Helpers shared by the tests."""
 
 import os
+from dataclasses import replace
 from pathlib import Path
 
 import duckdb
@@ -10,6 +11,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from coilyard.operators import tuning
+from coilyard.plans import trials
 from coilyard.spec import NUMERIC, ModelSpec
 
 
@@ -88,3 +91,24 @@ def clean_coils(data_dir: str, spec: ModelSpec, in_period: bool = True, with_tar
 
 def text_lines(folder: Path, pattern: str) -> list[str]:
     return [line for file in sorted(folder.rglob(pattern)) for line in file.read_text("utf-8").splitlines()]
+
+
+def use_few_trees(monkeypatch, most: int) -> None:
+    """Have the boosting studies draw from 1 to ``most`` trees. Hundreds of them take minutes whatever the rows."""
+    for name in ("BOOSTING", "EARLY_STOP_BOOSTING", "WIDE_BOOSTING"):
+        monkeypatch.setattr(tuning, name, replace(getattr(tuning, name), trees=range(1, most + 1)))
+    monkeypatch.setattr(trials, "SEARCH_START", replace(trials.SEARCH_START, n_trees=most // 2))
+    monkeypatch.setitem(trials.SEARCH_LIMITS, "n_trees", (1, most))
+
+
+def fail_once(monkeypatch, owner, name: str, on_call: int) -> None:
+    """Stand in for a machine that is lost at some point of a run."""
+    original, calls = getattr(owner, name), []
+
+    def failing(*arguments):
+        calls.append(None)
+        if len(calls) == on_call:
+            raise OSError("lost")
+        return original(*arguments)
+
+    monkeypatch.setattr(owner, name, failing)

@@ -199,53 +199,47 @@ def test_student_tail_approaches_the_normal_one(t_value):
 
 
 LAYOUT = trees.Layout(n_numerics=2, bins=8, level_counts=(3,))
+SLOTS = np.indices((8, 8, 3)).reshape(3, -1) + np.c_[[0, 8, 16]]
 
 
-def _grown(fit: trees.Settings):
-    random = np.random.default_rng(1)
-    slots = np.indices((8, 8, 3)).reshape(3, -1) + np.c_[[0, 8, 16]]
-    counts = random.integers(0, 4, slots.shape[1]).astype(float)
-    targets = np.sin(slots[0] * slots[1] / 9) + (slots[2] == 17) * slots[0] / 4 + random.normal(0, 0.2, len(counts))
-    levels, totals = zip(*trees.boost(LAYOUT, slots, counts, 1e6 * counts * targets, fit, range(fit.n_trees)))
-    return slots, counts, targets, trees.node_table(dict(enumerate(levels))), totals[-1]
+def _grown(fit: trees.Settings) -> tuple[dict, np.ndarray]:
+    """Trees whose every node draws its value and its split by chance, and their summed output for each cell."""
+    counts, rows, total = np.random.default_rng(1).integers(1, 4, SLOTS.shape[1]), [], np.zeros(SLOTS.shape[1])
 
+    def grow(tree: int, node: int, cells: np.ndarray) -> None:
+        random, n_rows = np.random.default_rng([tree, node]), float(counts[cells].sum())
+        value, sides = random.normal(), [trees.goes_right(LAYOUT, it, SLOTS[LAYOUT.factors[it]]) for it in range(19)]
+        tests = [test for test, right in enumerate(sides) if 0 < (cells & right).sum() < cells.sum()]
+        if node >= 2**fit.max_depth or n_rows < fit.min_split or not tests:
+            rows.append((tree, node, -1, -1, -1, value, n_rows))
+            total[cells] += value
+            return
+        rows.append((tree, node, 2 * node, 2 * node + 1, test := random.choice(tests), value, n_rows))
+        grow(tree, 2 * node, cells & ~sides[test])
+        grow(tree, 2 * node + 1, cells & sides[test])
 
-def test_the_first_split_is_the_best_of_all():
-    slots, counts, targets, nodes, _ = _grown(trees.Settings(n_trees=1, max_depth=1, learning_rate=1.0))
-
-    def error(test: int) -> float:
-        right = trees.goes_right(LAYOUT, test, slots[LAYOUT.factors[test]])
-        sides = [side for side in (right, ~right) if counts[side].sum()]
-        return sum(counts[it] @ np.square(targets[it] - np.average(targets[it], weights=counts[it])) for it in sides)
-
-    assert nodes["slot"][0] == min(range(19), key=error)
+    for tree in range(fit.n_trees):
+        grow(tree, 1, np.ones(len(total), bool))
+    return dict(zip(trees.NODE_COLUMNS, map(np.array, zip(*sorted(rows))))), total
 
 
 @pytest.mark.parametrize(
-    "fit",
-    [
-        trees.Settings(20, 3, 0.3, min_split=40, min_leaf=9, column_share=0.5),
-        trees.Settings(5, 10, 0.5),
-        trees.Settings(5, 5, 1.0, min_leaf=1000),
-    ],
+    "fit", [trees.Settings(20, 3, min_split=40), trees.Settings(5, 10), trees.Settings(5, 5, min_split=1000)]
 )
-def test_stored_nodes_reproduce_the_fit_and_respect_its_limits(fit):
-    slots, _, _, nodes, fitted = _grown(fit)
-    assert np.array_equal(leaves.outputs(leaves.leaf_masks(LAYOUT, nodes), slots), fitted)
-    assert (nodes["n_rows"][nodes["node"] > 1] >= fit.min_leaf).all()
-    assert (nodes["n_rows"][nodes["slot"] >= 0] >= fit.min_split).all()
+def test_leaf_masks_give_what_walking_the_trees_does(fit):
+    nodes, walked = _grown(fit)
+    np.testing.assert_allclose(leaves.outputs(leaves.leaf_masks(LAYOUT, nodes), SLOTS), walked, atol=1e-12)
     assert len(leaves.leaf_paths(nodes)[1]) <= fit.max_depth
 
 
 def test_a_pruned_tree_is_the_one_grown_under_tighter_limits():
-    tight = trees.Settings(1, 4, 1.0, min_split=50)
-    pruned, grown = leaves.prune(_grown(trees.Settings(3, 7, 1.0))[3], tight), _grown(tight)[3]
+    tight = trees.Settings(1, 4, min_split=50)
+    pruned, grown = leaves.prune(_grown(trees.Settings(3, 7))[0], tight), _grown(tight)[0]
     assert all(np.array_equal(pruned[name], grown[name]) for name in trees.NODE_COLUMNS)
 
 
 def test_shapley_values_equal_their_definition():
-    slots, _, _, nodes, _ = _grown(trees.Settings(3, 6, 0.5))
-    nodes["value"] /= 1e6
+    slots, (nodes, _) = SLOTS, _grown(trees.Settings(3, 6))
     at = {key: row for row, key in enumerate(zip(nodes["tree"], nodes["node"]))}
 
     def worth(cell: np.ndarray, present: set, tree: int, node: int = 1) -> float:

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql.types import DoubleType, StringType, StructType
 from pytest import approx
 
-from coilyard.operators import binning, moments
+from coilyard.operators import binning, domain, moments
 from coilyard.operators.cleaning import clean
 from coilyard.operators.features import polynomial_terms
 from coilyard.plans import explanation, preparation, training
@@ -135,7 +135,7 @@ def test_cleaning_report(spark, plant, specs):
 
 
 def test_domain_formulas_list_what_each_model_has_seen(spark, plant, specs):
-    formulas = dict(preparation.model_domain_formulas(spark, plant).collect())
+    formulas = dict(preparation.model_domain_formulas(spark, plant).drop("reason").collect())
     assert '.Arg("esort_1", [Urzanlieux.Finisseur.Train1.esort_1.ProductUnit.Cleaned], ' in formulas["stand1_linear"]
     for spec in specs.valid:
         coils = clean_coils(plant, spec)
@@ -146,6 +146,13 @@ def test_domain_formulas_list_what_each_model_has_seen(spark, plant, specs):
         assert written == (seen if len(coils) else {})
 
 
+def test_a_formula_that_is_left_out_has_its_reason(spark, plant, monkeypatch):
+    monkeypatch.setattr(domain, "MAX_LISTED_LEVELS", 5)
+    found = {row.spec_name: row for row in preparation.model_domain_formulas(spark, plant).collect()}
+    assert all((row.formula is None) != (row.reason is None) for row in found.values())
+    assert found["total_by_gauge"].formula and re.match(r"metal has \d+ levels", found["stand1_linear"].reason)
+
+
 def test_target_bounds_apply_on_request(spark, plant, specs):
     spec = next(spec for spec in specs.valid if spec.name == "stand1_linear")
     bounded = clean(read_coils(spark, plant, spec.columns), spec, bound_target=True)

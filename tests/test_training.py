@@ -9,16 +9,16 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
-from coilyard.kernels.trees import Layout, Settings
+from coilyard.kernels.trees import Settings
 from coilyard.mill import FIRST_STAND, POWER_SPECS, SECOND_STAND
-from coilyard.operators import boosting, tree_training, tuning
-from coilyard.operators.training import binned_rows, load_model, modelling_rows, train
+from coilyard.operators import tree_training, tuning
+from coilyard.operators.training import Effort, binned_rows, load_model, modelling_rows, train
 from coilyard.plans import preparation, training, tree_explanation
 from coilyard.plans import trials as trial_jobs
 from coilyard.sources.tables import read_coils
 from coilyard.spec import EARLY_STOP_BOOSTING, FOREST
 from tests.brute_force import evaluate, least_squares, r_squared
-from tests.support import clean_coils, rows_of, shared_tables
+from tests.support import clean_coils, rows_of, shared_tables, use_few_trees
 
 HELD_OUT = replace(FIRST_STAND, holdout=True)
 
@@ -87,17 +87,18 @@ def test_eight_power_models_hold_up_on_their_test_coils(plant, power_models):
             30,
             {"n_trees": (10, 500), "max_depth": (4, 6), "min_split": (2, 10), "min_leaf": (1, 4)},
         ),
-        (trial_jobs.tune_gradient_boosting, 30, {"n_trees": (10, 300), "learning_rate": (0.025, 0.1)}),
+        (trial_jobs.tune_gradient_boosting, 30, {"min_split": (2, 10), "learning_rate": (0.025, 0.1)}),
         (
             trial_jobs.tune_early_stop_boosting,
             100,
             {"trees_used": (1, 500), "column_share": (0.5, 0.7), "row_share": (0.7, 0.9)},
         ),
-        (trial_jobs.tune_wide_boosting, 30, {"n_trees": (50, 1000), "max_depth": (1, 10), "learning_rate": (0.01, 1)}),
+        (trial_jobs.tune_wide_boosting, 30, {"min_leaf": (1, 10), "max_depth": (1, 10), "learning_rate": (0.01, 1)}),
     ],
     ids=["forest", "boosting", "early_stop", "wide"],
 )
-def test_tuning_refits_the_trial_with_the_lowest_score(spark, plant, tmp_path, job, n_trials, limits):
+def test_tuning_refits_the_trial_with_the_lowest_score(spark, plant, tmp_path, monkeypatch, job, n_trials, limits):
+    use_few_trees(monkeypatch, 25)
     trials = job(spark, plant, tmp_path).toPandas().sort_values("trial")
     assert_scored(trials)
     assert list(trials.sort_values(["score", "trial"]).trial_rank) == list(range(1, n_trials + 1))
@@ -109,16 +110,32 @@ def test_tuning_refits_the_trial_with_the_lowest_score(spark, plant, tmp_path, j
 
 
 @pytest.mark.parametrize(
-    "settings, histogram_cells",
+    "study, n_trials, trees",
     [
-        (Settings(30, 4, 0.3, min_leaf=30, row_share=0.9, column_share=0.7), boosting.HISTOGRAM_CELLS),
-        (Settings(50, 4, 0.3, min_split=90), 1024),
-        (Settings(8, 6, None, min_split=60, min_leaf=4), None),
+        (tuning.BOOSTING, 30, range(10, 301, 10)),
+        (tuning.EARLY_STOP_BOOSTING, 100, range(20, 501, 10)),
+        (tuning.WIDE_BOOSTING, 30, range(50, 1001)),
     ],
-    ids=["boosted", "two_factors_at_a_time", "forest"],
 )
-def test_a_trial_has_the_errors_of_its_model_on_the_rows(rows, monkeypatch, settings, histogram_cells):
-    monkeypatch.setattr(boosting, "HISTOGRAM_CELLS", histogram_cells)
+def test_boosting_trials_are_distinct_and_span_their_space_in_few_fits(spark, study, n_trials, trees):
+    trials = tuning.study_trials(spark, study)
+    assert len(set(trials)) == n_trials and trials == tuning.study_trials(spark, study)
+    assert {trees[-1]} < {trial.n_trees for trial in trials} <= set(trees)
+    assert len({replace(trial, n_trees=0) for trial in trials}) == study.n_fits
+    assert all(len({getattr(trial, name) for trial in trials}) >= 2 for name in study.space)
+    apart = tuning.study_trials(spark, replace(study, n_fits=n_trials))
+    assert len(apart) == n_trials and len({replace(trial, n_trees=0) for trial in apart}) > n_trials / 2
+
+
+@pytest.mark.parametrize(
+    "settings",
+    [
+        Settings(15, 4, 0.5, min_split=90, min_leaf=30, row_share=0.9, column_share=0.7),
+        Settings(8, 6, None, min_split=60, min_leaf=4),
+    ],
+    ids=["boosted", "forest"],
+)
+def test_a_trial_has_the_errors_of_its_model_on_the_rows(rows, settings):
     binned = binned_rows(rows, HELD_OUT)
     full, shorter = tuning.run_trials(binned, [settings, replace(settings, n_trees=1)])
     model = tree_training.fit_ensemble(binned, settings, ["train"])
@@ -136,24 +153,44 @@ def test_rows_are_sampled_even_where_they_share_a_cell(spark):
     assert list(model.nodes["n_rows"]) == approx([1200, 600, 600], rel=0.15)
 
 
-def test_histograms_take_turns_over_the_factors_of_a_wide_model():
-    assert boosting.factor_windows(Layout(3, 32, (16,))) == [[0, 1, 2, 3]]
-    windows = boosting.factor_windows(Layout(9, 32, (16,)))
-    assert windows[:4] == [[0, 1, 2, 3], [3, 4, 5, 6], [6, 7, 8, 9], [9, 0, 1, 2]]
+@pytest.mark.parametrize("law", ["10 * x0 * x4", "10 * x8"])
+def test_boosted_trees_see_all_factors_in_any_order(spark, law):
+    names = [f"x{at}" for at in range(9)]
+    rows = spark.range(2000).select(*(F.rand(seed * 99).alias(name) for seed, name in enumerate(names)))
+    rows = rows.withColumn("y", F.expr(law)).checkpoint()
+    orders = [names, ["x8", "x4", "x0", "x1", "x2", "x3", "x5", "x6", "x7"]]
+    models = [tree_training.fit_trees(rows, "y", order, [], Settings(4, 4, 0.8, min_leaf=10)) for order in orders]
+    rmse = F.expr("sqrt(avg(pow(prediction - y, 2)))")
+    first, second = (model.predict(rows).agg(rmse).first()[0] for model in models)
+    assert first == approx(second) and first < 0.35
+
+
+def test_later_trees_take_the_learning_rate_of_the_residuals(spark):
+    rows = spark.range(400).selectExpr("double(id % 2) AS a", "double(id % 4 > 1) AS b", "100 * a + 8 * b AS y")
+    model = tree_training.fit_trees(rows, "y", ["a", "b"], [], Settings(3, 1, 0.25))
+    errors = model.predict(rows).selectExpr("round(abs(prediction - y), 4)").distinct()
+    assert rows_of(errors) == [(4 * 0.75**2,)]
 
 
 def test_trials_that_share_a_fit_score_as_they_would_alone(rows):
-    binned, trials = binned_rows(rows, HELD_OUT), [Settings(n_trees, 6, 0.9, row_share=0.5) for n_trees in (3, 400)]
-    together = tuning.run_trials(binned, trials, patience=10)
-    assert together == [tuning.run_trials(binned, [trial], patience=10)[0] for trial in trials]
-    assert together[0].trees_used == 3 and together[1].trees_used < 100
+    binned, trials = binned_rows(rows, HELD_OUT), [Settings(n_trees, 3, 0.9, row_share=0.5) for n_trees in (3, 8)]
+    together = tuning.run_trials(binned, trials, patience=2)
+    assert together == [tuning.run_trials(binned, [trial], patience=2)[0] for trial in trials]
+    assert together[0].trees_used == 3
+
+
+def test_a_trial_keeps_its_best_count_before_its_patience_runs_out():
+    curve = [(0.0, error) for error in (9, 7, 7, 8, 6, 8, 8, 8, 1)]
+    assert [tuning.trees_used(curve, patience) for patience in (None, 2, 3, 4)] == [9, 2, 5, 9]
+    assert tuning.trees_used([(1.0, None)] * 4, 2) == 4
 
 
 @pytest.mark.parametrize("model_type", [FOREST, EARLY_STOP_BOOSTING])
-def test_validation_rows_have_no_influence(rows, model_type):
+def test_validation_rows_have_no_influence(rows, monkeypatch, model_type):
+    monkeypatch.setattr(tuning, "SHORT_TREES", range(2, 5))
     spec = replace(HELD_OUT, model_type=model_type)
     spoilt = rows.withColumns({name: F.expr(f"IF(split = 'validation', -1, {name})") for name in ("pf1", "larg")})
-    honest, other = (train(frame, spec, n_trials=2) for frame in (rows, spoilt.repartition(7)))
+    honest, other = (train(frame, spec, Effort(n_trials=2)) for frame in (rows, spoilt.repartition(7)))
     assert honest.grid == other.grid and np.array_equal(honest.nodes["value"], other.nodes["value"])
 
 
@@ -164,11 +201,13 @@ def test_unseen_levels_are_scored_and_missing_values_are_not(spark, rows):
     assert rows_of(scored.where("prediction IS NOT NULL").select("id")) == [(1,)]
 
 
-def test_settings_search_is_repeatable_and_keeps_its_limits(spark, plant):
+def test_settings_search_is_repeatable_and_keeps_its_limits(spark, plant, monkeypatch):
+    assert (trial_jobs.SEARCH_START.n_trees, trial_jobs.SEARCH_LIMITS["n_trees"]) == (100, (50, 500))
+    use_few_trees(monkeypatch, 4)
     trace, again = (trial_jobs.search_boosting_settings(spark, plant, steps=2).toPandas() for _ in range(2))
     assert_scored(trace)
     assert trace.equals(again) and list(trace.best_so_far) == list(trace.score.cummin())
-    assert list(trace.iloc[0, 1:5]) == [len(clean_coils(plant, SECOND_STAND)), 0.5, 0.04, 100]
+    assert list(trace.iloc[0, 1:5]) == [len(clean_coils(plant, SECOND_STAND)), 0.5, 0.04, 2]
     assert all(
         trace[name].between(*bounds).all() and trace[name].nunique() > 1
         for name, bounds in trial_jobs.SEARCH_LIMITS.items()
