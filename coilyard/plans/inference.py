@@ -16,7 +16,7 @@ from coilyard.sources import exchange, exports
 from coilyard.sources.specs import read_named_files
 from coilyard.sources.tables import read_coils, read_table, store
 from coilyard.spec import CsvFormat
-from coilyard.workspace import checkpoint, job_folder
+from coilyard.workspace import job_folder
 
 __all__ = ["score_exports_to_files", "external_model_sensitivity", "search_model_inputs"]
 
@@ -53,7 +53,7 @@ def score_exports_to_files(
     categories = sorted({name for model in models.values() for name in model.categories})
     lines = exports.read_lines(spark.read, landing_dir or unpack_exports(spark, data_dir))
     records = exports.records(exports.parse_lines(lines, numerics, categories, csv_format, exports.landing_labels()))
-    scores = checkpoint(score_with_each(records, models, ["file_id", "line_no", "mill", "ts"]))
+    scores = store(score_with_each(records, models, ["file_id", "line_no", "mill", "ts"]), f"{folder}/scores")
     exchange.write_tsv(scores, f"{folder}/tsv", ["spec_name"])
     exchange.write_csv(scores, f"{folder}/csv", ["spec_name"])
     dates = compact_time(F.col("ts")).alias("tsv_date"), slashed_time(F.col("ts")).alias("csv_date")
