@@ -30,11 +30,28 @@ def bucket_start(time: Column, frequency: str, offset: timedelta = timedelta(0))
     """The start of the bucket that holds ``time``. Days start ``offset`` after midnight, and weeks on Monday."""
     if frequency == "Month":
         return F.trunc((time - F.lit(offset)).cast("date"), "month").cast("timestamp_ntz") + F.lit(offset)
-    origin = moment(_FIRST_MONDAY + offset % timedelta(weeks=1))
+    origin = _origin(offset)
     elapsed = seconds_between(origin, time)
     return add_seconds(origin, elapsed - F.pmod(elapsed, F.lit(BUCKET_SECONDS[frequency])))
 
 
+def event_time(time: Column, offset: timedelta = timedelta(0)) -> Column:
+    """A clock time, to the second, as the instant that watermarks need. Spark's windows on it are the plant's buckets.
+
+    The instant's epoch stands for the first Monday at ``offset``, so no time zone or date before 1970 comes into it.
+    """
+    return F.timestamp_seconds(seconds_between(_origin(offset), time))
+
+
+def clock_time(instant: Column, offset: timedelta = timedelta(0)) -> Column:
+    """The inverse of ``event_time``."""
+    return add_seconds(_origin(offset), F.unix_seconds(instant))
+
+
+def _origin(offset: timedelta) -> Column:
+    return moment(_FIRST_MONDAY + offset % timedelta(weeks=1))
+
+
 def parse_time(text: Column, date_format: str) -> Column:
     """Read text in a format made of ``%d %m %Y %H %M %S``; null unless it fits digit for digit and is a real time."""
     pattern, fields = r"\A", dict(_FIELD_DEFAULTS)

@@ -22,3 +22,14 @@ FROM explained GROUP BY ALL"""
 
 STREAM_DAILY_SPECIFIC_ENERGY = f"""
 SELECT * EXCLUDE (freq) RENAME (bucket_start AS day_start) FROM ({EXPLAIN_SPECIFIC_ENERGY}) WHERE freq = 'Day'"""
+
+STREAM_CLOSED_SHIFTS = f"""
+WITH {linear_fit(CLEAN, "0")}, {explained(USABLE, "0")},
+timed AS (
+    SELECT *, {BUCKETS["ShiftWork"]} AS shift_start, shift_start + INTERVAL 10 HOUR AS deadline,
+           ts <= logged_at AND logged_at < deadline AS on_time
+    FROM explained)
+SELECT mill, shift_start, count(*) FILTER (on_time) AS n_coils, count(*) FILTER (NOT on_time) AS n_late,
+       min(baseline) FILTER (on_time) AS baseline, {each("avg(contrib_{0}) FILTER (on_time) AS contrib_{0}", FACTORS)},
+       avg(pf1 - prediction) FILTER (on_time) AS remainder
+FROM timed WHERE deadline <= (SELECT max(ts) FROM timed WHERE on_time) GROUP BY ALL"""
