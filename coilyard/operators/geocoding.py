@@ -5,14 +5,20 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coilyard.functions.numeric import is_finite
+from coilyard.functions.numeric import holds, is_finite
 from coilyard.functions.records import once
-from coilyard.operators.partitioning import hash_blocks, spread
-from coilyard.workspace import checkpoint
+from coilyard.operators.partitioning import attach, hash_blocks, spread
+from coilyard.operators.similar_text import similar_pairs
+from coilyard.workspace import checkpoint, stage
 
 MATCHES = 5
+MAX_DISTANCE = 3
 STREETS_PER_PAGE = 128
 
+# Street types as addresses abbreviate them.
+ABBREVIATIONS = {"R": "RUE", "AV": "AVENUE", "BD": "BOULEVARD", "CH": "CHEMIN"}
+POSTCODE = r"\b[0-9]{5}\b"
+
 _STREET = ["postcode", "street"]
 
 
@@ -29,6 +35,50 @@ def normalise(text: Column | str) -> Column:
     return F.trim(F.regexp_replace(F.upper(bare), "[^A-Z0-9]+", " "))
 
 
+def _last_postcode(text: str) -> Column:
+    return F.try_element_at(F.regexp_extract_all(text, F.lit(POSTCODE), 0), F.lit(-1))
+
+
+def _spelled_out(text: Column | str) -> Column:
+    """A normalised text without its postcodes, and with its street types in full."""
+    text = F.trim(F.regexp_replace(text, f"{POSTCODE} ?", ""))
+    for short, full in ABBREVIATIONS.items():
+        text = F.regexp_replace(text, rf"\b{short}\b", full)
+    return text
+
+
+def geocode_anywhere(
+    points: DataFrame, register: DataFrame, key: str, matches: int = MATCHES, max_distance: int = MAX_DISTANCE
+) -> DataFrame:
+    """The best register entries within ``max_distance`` of each point's ``address``, whatever their postcode.
+
+    Postcodes are left out of the comparison. Of equally near entries, those with the address's postcode come first,
+    and then the lower ids. An unmatched point gets rank 0. Each distinct text is compared once, and of a text that the
+    register has many times only those entries go on that can be among the best.
+    """
+    addresses = points.select(key, once(normalise("address")).alias("raw"))
+    addresses = stage(addresses.select(key, _spelled_out("raw").alias("text"), _last_postcode("raw").alias("asked")))
+    addresses = addresses.fillna("", ["text", "asked"])
+    label = _spelled_out(normalise(F.concat_ws(" ", "house_no", "street", "town"))).alias("label")
+    located = register.where(is_finite("lon") & is_finite("lat"))
+    entries = stage(located.select(label, "postcode", "address_id", "lon", "lat"))
+
+    def first(frame: DataFrame, by: list[str], *order: Column | str, number=F.row_number) -> DataFrame:
+        ranked = frame.withColumn("match_rank", number().over(Window.partitionBy(by).orderBy(*order)))
+        return ranked.where(F.col("match_rank") <= matches)
+
+    questions = stage(addresses.where("text != ''").select("text", "asked").distinct())
+    pairs = similar_pairs(questions.select("text").distinct(), entries.select("label").distinct(), max_distance)
+    near = stage(attach(questions, first(pairs, ["text"], "distance", number=F.rank).drop("match_rank"), ["text"]))
+    anywhere = attach(near, first(entries, ["label"], "address_id"), ["label"])
+    at_home = first(entries, ["label", "postcode"], "address_id").withColumn("asked", F.col("postcode"))
+    offered = anywhere.unionByName(attach(near, at_home, ["label", "asked"])).drop("match_rank").distinct()
+    is_elsewhere = ~holds((F.col("postcode") == F.col("asked")) & (F.col("asked") != ""))
+    best = first(offered, ["text", "asked"], "distance", is_elsewhere, "address_id")
+    matched = attach(addresses, best, ["text", "asked"], "left").fillna({"match_rank": 0})
+    return matched.select(key, "match_rank", "address_id", "distance", "postcode", "lon", "lat")
+
+
 def geocode(points: DataFrame, register: DataFrame, key: str, matches: int = MATCHES) -> DataFrame:
     """The best register entries with the postcode of each point's ``address``; an unmatched point gets rank 0.
 
@@ -36,8 +86,7 @@ def geocode(points: DataFrame, register: DataFrame, key: str, matches: int = MAT
     sample than a known ``radius``, so by the triangle inequality most streets are ruled out whole.
     """
     addresses = checkpoint(spread(points.select(key, "address"), key).select(key, normalise("address").alias("text")))
-    postcode = F.try_element_at(F.regexp_extract_all("text", F.lit(r"\b[0-9]{5}\b"), 0), F.lit(-1))
-    questions = addresses.select("text").distinct().withColumn("postcode", once(postcode))
+    questions = addresses.select("text").distinct().withColumn("postcode", once(_last_postcode("text")))
 
     located = register.where(is_finite("lon") & is_finite("lat") & F.col("postcode").isNotNull())
     label = F.concat_ws(" ", "house_no", "street", "postcode", "town").alias("label")

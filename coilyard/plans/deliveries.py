@@ -14,6 +14,7 @@ from coilyard.workspace import checkpoint, job_folder
 
 __all__ = [
     "geocode_addresses",
+    "geocode_free_text",
     "geocoder_first_feature",
     "snap_delivery_points",
     "label_road_nodes",
@@ -44,6 +45,14 @@ def geocode_addresses(spark: SparkSession, data_dir: str, matches: int = geocodi
     return geocoding.geocode(points, register, "point_id", matches)
 
 
+def geocode_free_text(
+    spark: SparkSession, data_dir: str, matches: int = geocoding.MATCHES, max_distance: int = geocoding.MAX_DISTANCE
+) -> DataFrame:
+    """Find each delivery address anywhere in the register, even if its postcode is missing or wrong."""
+    points, register = (widen(read_table(spark, data_dir, name)) for name in ("delivery_points", "gazetteer"))
+    return geocoding.geocode_anywhere(points, register, "point_id", matches, max_distance)
+
+
 def geocoder_first_feature(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first match in each stored reply of the outside geocoder."""
     return geojson.first_features(widen(read_table(spark, data_dir, "delivery_points")), "geocoder_reply", ["point_id"])

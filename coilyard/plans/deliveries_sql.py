@@ -72,6 +72,31 @@ SELECT point_id, ((address_id IS NOT NULL)::INT * row_number() OVER best)::INT A
        lat
 FROM compared WINDOW best AS (PARTITION BY point_id ORDER BY distance, address_id) QUALIFY match_rank <= 5"""
 
+_SPELLED_OUT = """coalesce(array_to_string([
+    CASE word WHEN 'R' THEN 'RUE' WHEN 'AV' THEN 'AVENUE' WHEN 'BD' THEN 'BOULEVARD'
+              WHEN 'CH' THEN 'CHEMIN' ELSE word END
+    FOR word IN words IF NOT regexp_full_match(word, '[0-9]{5}')], ' '), '')"""
+
+GEOCODE_FREE_TEXT = f"""
+WITH questions AS MATERIALIZED (
+    SELECT point_id, {_SPELLED_OUT} AS question,
+           [word FOR word IN words IF regexp_full_match(word, '[0-9]{{5}}')][-1] AS asked
+    FROM (SELECT *, string_split({_NORMALISED.format("address")}, ' ') AS words FROM delivery_points)),
+entries AS MATERIALIZED (
+    SELECT address_id, postcode, lon, lat, {_SPELLED_OUT} AS entry
+    FROM (SELECT *, string_split({_NORMALISED.format("concat_ws(' ', house_no, street, town)")}, ' ') AS words
+          FROM gazetteer WHERE isfinite(lon) AND isfinite(lat))),
+compared AS MATERIALIZED (
+    SELECT point_id, asked, address_id, postcode, lon, lat, levenshtein(question, entry)::INT AS distance
+    FROM questions JOIN entries ON length(entry) BETWEEN length(question) - 3 AND length(question) + 3
+    WHERE question != ''),
+best AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY point_id ORDER BY distance, (postcode = asked) IS NOT TRUE, address_id)::INT AS match_rank
+    FROM compared WHERE distance <= 3 QUALIFY match_rank <= 5)
+SELECT point_id, coalesce(match_rank, 0) AS match_rank, address_id, distance, postcode, lon, lat
+FROM delivery_points LEFT JOIN best USING (point_id)"""
+
 _PROPERTY = "(first ->> '$.properties.{0}') AS {0}"
 
 GEOCODER_FIRST_FEATURE = f"""
