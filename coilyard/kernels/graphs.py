@@ -9,19 +9,31 @@ from itertools import count
 UNREACHED = (math.inf, math.inf)
 
 
+def _root(parent: dict, node):
+    while parent[node] != node:
+        parent[node] = node = parent[parent[node]]
+    return node
+
+
+def _join(parent: dict, first, second) -> bool:
+    """Put two nodes under the least of their roots, and say whether they were apart."""
+    low, high = sorted((_root(parent, first), _root(parent, second)))
+    parent[high] = low
+    return low != high
+
+
 def pieces(firsts: list, seconds: list) -> list[tuple]:
     """Each node of the given edges with the least node that it is connected to."""
     parent = {node: node for node in firsts + seconds}
+    for ends in zip(firsts, seconds):
+        _join(parent, *ends)
+    return [(node, _root(parent, node)) for node in parent]
 
-    def root(node):
-        while parent[node] != node:
-            parent[node] = node = parent[parent[node]]
-        return node
 
-    for ends in zip(firsts, seconds):
-        low, high = sorted(map(root, ends))
-        parent[high] = low
-    return [(node, root(node)) for node in parent]
+def joining_edges(firsts: list, seconds: list) -> list[int]:
+    """The places of the edges that, taken in order, join two pieces. From the shortest on, that is Kruskal's rule."""
+    parent = {node: node for node in firsts + seconds}
+    return [at for at, ends in enumerate(zip(firsts, seconds)) if _join(parent, *ends)]
 
 
 def greedy_colours(firsts: list, seconds: list, fixed: list[tuple] | None) -> list[tuple]:

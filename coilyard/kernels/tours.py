@@ -26,16 +26,16 @@ def shortest_tour(distances: np.ndarray) -> np.ndarray:
         tour = _improve(distances, _nearest_neighbours(distances, start))
         if (length := distances[tour, np.roll(tour, -1)].sum()) < least:
             best, least = tour, length
-        bound = _lower_bound(distances, least) if bound is None else bound
+        bound = lower_bound(distances, least) if bound is None else bound
         if least <= (1 + LENGTH_GAP) * bound:
             break
     return np.roll(best, -best.argmin())
 
 
-def _lower_bound(distances: np.ndarray, length: float) -> float:
+def lower_bound(distances: np.ndarray, length: float, gap: float = LENGTH_GAP) -> float:
     """A tour is a spanning tree and one more leg, whatever tolls the places charge (Held and Karp, 1970).
 
-    Tolls rise at the places where the shortest such tree branches, until a tour of ``length`` is proven good enough.
+    Tolls rise at the places where the shortest such tree branches, until a tour of ``length`` is proven within ``gap``.
     """
     size, best = len(distances), 0.0
     tolls = np.zeros(size)
@@ -50,7 +50,7 @@ def _lower_bound(distances: np.ndarray, length: float) -> float:
         ends = np.array([[0, 0, *range(2, size)], [*np.argsort(legs[0, 1:])[:2] + 1, *link[2:]]])
         value, excess = legs[*ends].sum() - 2 * tolls.sum(), np.bincount(ends.ravel()) - 2
         best = max(best, value)
-        if length <= (1 + LENGTH_GAP) * best or not excess.any():
+        if length <= (1 + gap) * best or not excess.any():
             break
         tolls += 0.96**step * (length - value) * excess / (excess @ excess)
     return best

@@ -65,11 +65,11 @@ def _components(graph: TiledGraph) -> DataFrame:
     pieces = checkpoint(pieces)
     least = pieces.groupBy("node").agg(F.min("component").alias("piece"), F.min("tile").alias("tile"))
     touching = pieces.join(least, "node").selectExpr("component AS high", "piece AS low").where("high != low")
-    merged = _merge_stars(touching).withColumnRenamed("high", "piece")
+    merged = merge_stars(touching).withColumnRenamed("high", "piece")
     return least.join(merged, "piece", "left").select("node", F.coalesce("low", "piece").alias("component"), "tile")
 
 
-def _merge_stars(links: DataFrame) -> DataFrame:
+def merge_stars(links: DataFrame) -> DataFrame:
     """Rewire links (``high``, ``low``) until each points at the least node of its component.
 
     Large-star and small-star steps alternate (Kiveris et al., 2014). Their number grows with the logarithm of the

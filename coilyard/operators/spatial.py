@@ -1,5 +1,6 @@
-"""Planar positions: an order that keeps neighbours together, and exact nearest-node search."""
+"""Planar positions: an order that keeps neighbours together, and exact searches for nearest nodes."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,6 +16,9 @@ FAN_OUT = 48
 
 _COORDINATE_BITS = 30
 
+# The octants from 0 to 180 degrees, each as the two forms that are not negative in it.
+_FORMS = ("y", "x - y", "y - x", "x", "-x", "x + y", "-x - y", "y")
+
 
 def z_order(x: str, y: str) -> Column:
     """The place of a position, to the nearest unit, along the Z curve. It decides what lies together, nothing else."""
@@ -58,13 +62,54 @@ def nearest_nodes(points: DataFrame, nodes: DataFrame, key: str, by: Sequence[st
     )
 
 
-def _search_tree(nodes: DataFrame, by: Sequence[str]) -> list[DataFrame]:
-    """Pages from the leaves to the roots. An entry has the ``slot`` of a page or node, its box and a sample node."""
+def octant_neighbours(nodes: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Edges with a ``length`` from each ``node``, as ``a``, to the nearest ``b`` in each of its four upper octants.
+
+    A group's positions must be distinct. An octant is where neither of two linear forms is below the node's own. The
+    search descends the tree of ``nearest_nodes``, whose boxes here also know their greatest value of each form.
+    """
+    levels = _search_tree(nodes, by, {f"form_{at}": form for at, form in enumerate(_FORMS)} | {"node": "node"})
+
+    def in_octant(values: list[str]) -> str:
+        tests = [f"{value} >= {form}" for value, form in zip(values, _FORMS)]
+        cases = (f"WHEN {at} THEN {tests[2 * at]} AND {tests[2 * at + 1]}" for at in range(4))
+        return f"CASE octant {' '.join(cases)} END"
+
+    box_touches = in_octant([f"it.form_{at}" for at in range(len(_FORMS))])
+    sample_inside = in_octant([re.sub("[xy]", r"it.sample_\g<0>", form) for form in _FORMS])
+    to_sample = f"IF({sample_inside}, nullif(hypot(x - it.sample_x, y - it.sample_y), 0D), NULL)"
+    # The distance to the nearest sample in the octant, with a margin for rounding.
+    reach = F.expr(f"least(reach, array_min(transform(entries, it -> {to_sample})) * (1 + 1e-12))")
+    gap = F.expr("hypot(greatest(it.x0 - x, x - it.x1, 0D), greatest(it.y0 - y, y - it.y1, 0D))")
+    search = [*by, "node", "x", "y", "octant"]
+
+    def within_reach(pages: DataFrame) -> DataFrame:
+        entries = pages.withColumn("reach", once(reach)).select(*search, "reach", F.explode("entries").alias("it"))
+        return entries.where(box_touches).withColumn("length", gap).where("length <= reach")
+
+    at_root = attach(spread(nodes.withColumn("page", F.lit(0).cast("long")), *by, "node"), levels.pop(), [*by, "page"])
+    visits = at_root.selectExpr("*", "double('Infinity') AS reach", "explode(sequence(0, 3)) AS octant")
+    for depth, level in enumerate(reversed(levels)):
+        boxes = within_reach(visits)
+        if depth:
+            boxes = boxes.withColumn("reach", F.min("reach").over(Window.partitionBy(search))).where("length <= reach")
+        visits = boxes.selectExpr(*search, "reach", "it.slot AS page").join(level.hint("merge"), [*by, "page"])
+    nearest = F.min(F.struct("length", F.col("it.node").alias("b"))).alias("edge")
+    found = within_reach(visits).where("it.node != node").groupBy(*by, "node", "octant").agg(nearest)
+    return found.select(*by, F.col("node").alias("a"), "edge.b", "edge.length")
+
+
+def _search_tree(nodes: DataFrame, by: Sequence[str], greatest: dict[str, str] | None = None) -> list[DataFrame]:
+    """Pages from the leaves to the roots. An entry has the ``slot`` of a page or node, its box and a sample node.
+
+    It also has the ``greatest`` value, over its nodes, of each of some named expressions.
+    """
+    greatest = greatest or {}
     size = largest_group(nodes, by)
-    placed = nodes.select(*by, "x", "y", z_order("x", "y").alias("z"))
-    boxes = number_rows(placed, by, ["z", "x", "y"], size).selectExpr(
-        *by, "row_no AS slot", "x AS x0", "x AS x1", "y AS y0", "y AS y1", "x AS sample_x", "y AS sample_y"
-    )
+    values = (F.expr(value).alias(name) for name, value in greatest.items())
+    placed = nodes.select(*by, "x", "y", z_order("x", "y").alias("z"), *values)
+    points = ["x AS x0", "x AS x1", "y AS y0", "y AS y1", "x AS sample_x", "y AS sample_y"]
+    boxes = number_rows(placed, by, ["z", "x", "y"], size).selectExpr(*by, "row_no AS slot", *points, *greatest)
     levels = []
     while not levels or size > 1:
         pages = boxes.groupBy(*by, F.floor(F.col("slot") / FAN_OUT).alias("page")).agg(
@@ -78,5 +123,6 @@ def _search_tree(nodes: DataFrame, by: Sequence[str]) -> list[DataFrame]:
             for side, end in enumerate(("min", "max"))
         ]
         sample = [f"entries[int(size(entries) / 2)].sample_{axis} AS sample_{axis}" for axis in "xy"]
-        boxes = levels[-1].selectExpr(*by, "page AS slot", *corners, *sample)
+        highs = (f"array_max(entries.{name}) AS {name}" for name in greatest)
+        boxes = levels[-1].selectExpr(*by, "page AS slot", *corners, *sample, *highs)
     return levels

@@ -7,7 +7,7 @@ section of that order is improved by itself.
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from itertools import accumulate, groupby
 
 import numpy as np
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from coilyard.functions.numeric import array_sum
 from coilyard.functions.records import per_case, record, stack
-from coilyard.kernels.tours import improve_passage, join_chains, shortest_tour
+from coilyard.kernels.tours import improve_passage, join_chains, lower_bound, shortest_tour
 from coilyard.operators.partitioning import attach, largest_group, number_rows, spread
 from coilyard.operators.spatial import z_order
 from coilyard.workspace import checkpoint, stage
@@ -66,6 +66,14 @@ def plan_tours(places: DataFrame, route: str, name: str, measure: Measure | None
     return _visits(sections, _solve(sections.places, sections.keys, measure, _legs, _TOUR, sections.is_passage))
 
 
+def toll_bounds(visits: DataFrame, route: str) -> DataFrame:
+    """The ``toll_bound``, which no straight-line tour can beat, of planned routes of 3 to ``SECTION_PLACES`` places."""
+    places = visits.select(route, F.col("position").alias("place_no"), "x", "y", "tour_length")
+    length = F.col("places")[0]["tour_length"]
+    solved = _solve(places, [route], None, partial(lower_bound, gap=0.0), "double", length)
+    return solved.select(route, F.col("tour").alias("toll_bound"))
+
+
 def _cut_sections(places: DataFrame, route: str, name: str, measure: Measure | None) -> Sections:
     largest = largest_group(places, [route])
     if largest <= SECTION_PLACES:

@@ -1,13 +1,16 @@
-"""Province maps: a tour through the capitals, and a colouring of the provinces."""
+"""Tours through the capitals of maps and the points of whole areas, and colourings of the provinces."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from coilyard.operators import maps, tours
-from coilyard.sources.geojson import keyed_places
+from coilyard.functions.numeric import holds, is_finite
+from coilyard.operators import certificates, maps, tours
+from coilyard.operators.graph import TILE_EDGES
+from coilyard.sources.geojson import BAD_COORDINATES, keyed_places
 from coilyard.sources.tables import read_table, store
-from coilyard.workspace import checkpoint, job_folder
+from coilyard.workspace import checkpoint, job_folder, stage, staged
 
-__all__ = ["capital_tours", "map_four_colouring"]
+__all__ = ["capital_tours", "certified_tours", "map_four_colouring"]
 
 
 def capital_tours(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -22,6 +25,33 @@ def capital_tours(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return toured.select("map_id", "province", "capital", "n_stops", "position", "leg", "tour_length")
 
 
+def certified_tours(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, task_edges: int = TILE_EDGES
+) -> DataFrame:
+    """Store a closed tour of each map's capitals and of each area's delivery points, with proof of how good it is.
+
+    Unreadable maps, entries and points are set aside with a reason. Earlier tours are replaced only once the new ones
+    are known to visit each of their stops exactly once.
+    """
+    folder = job_folder(spark, output_dir)
+    capitals = keyed_places(read_table(spark, data_dir, "province_maps"), "map_id", "capitals", "left_out").selectExpr(
+        "'map' AS kind", "map_id AS tour_id", "province AS stop", "province AS turn", "lat AS x", "long AS y", "reason"
+    )
+    # With its sign bit flipped, an id's hexadecimal digits sort as the number does.
+    turn = F.lpad(F.hex(F.col("point_id").bitwiseXOR(-(2**63))), 16, "0")
+    reason = F.when(~holds(is_finite("x") & is_finite("y")), BAD_COORDINATES)
+    points = read_table(spark, data_dir, "delivery_points")
+    points = points.select(F.lit("area"), "area_id", F.col("point_id").cast("string"), turn, "x", "y", reason)
+    listed = stage(capitals.union(points).withColumn("route", F.concat_ws(" ", "kind", "tour_id")))
+    store(listed.dropna(subset="reason").select("kind", "tour_id", "stop", "reason"), f"{folder}/skipped")
+
+    stops = listed.where("reason IS NULL").drop("reason")
+    figures = ["position", "n_stops", "tour_length", "tree_length", "lower_bound", "gap", "is_optimal"]
+    with staged(certificates.certify_tours(stops, "route", "turn", task_edges)) as visits:
+        certificates.check_visits(visits, stops, "route", "turn")
+        return store(visits.select("kind", "tour_id", "stop", *figures), f"{folder}/tours")
+
+
 def map_four_colouring(spark: SparkSession, data_dir: str, colours: int = maps.MAP_COLOURS) -> DataFrame:
     """Colour every map so that neighbours differ, or say that the colours do not suffice."""
     return maps.colour_maps(read_table(spark, data_dir, "province_maps"), "map_id", colours)
