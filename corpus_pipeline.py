@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from coilyard.llm import contamination, jobs, language, mixing, quality, simhash
 from coilyard.llm.frames import other_columns, spread_if_small
 from coilyard.sources.tables import read_table
-from coilyard.workspace import stage
+from coilyard.workspace import restage, stage
 
 # A document's language must account for at least this share of it.
 MIN_LANGUAGE_SCORE = 0.5
@@ -68,8 +68,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` of a data folder, writing each one's result to the shared workspace."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
+    """Apply all stages to the ``documents`` of a data folder, writing each one's result to the shared workspace.
+
+    A result is removed once the next is written, so there are never more than two copies of the corpus.
+    """
+    (_, first), *others = STAGES
+    docs = stage(first(spark, read_table(spark, sf_dir, "documents"), sf_dir))
+    for _, apply in others:
+        docs = restage(docs, apply(spark, docs, sf_dir))
     return docs
