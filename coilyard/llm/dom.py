@@ -26,8 +26,8 @@ ENDED_BY = {
     "tr": {"td", "th", "tr"},
 }
 
-# Python refuses to read a number of thousands of digits, and older parsers fail on unknown marked sections.
-UNREADABLE = re.compile(r"&#[0-9]{100,};?|<!\[(?!CDATA\[)[^>]{0,200}>?")
+# Python refuses to read a number of thousands of digits.
+UNREADABLE = re.compile(r"&#[0-9]{100,};?")
 
 
 @dataclass(slots=True)
@@ -56,6 +56,12 @@ class Page(HTMLParser):
         if not self.rawdata.startswith("<"):
             self.close()
 
+    def parse_html_declaration(self, start: int) -> int:
+        """Like a browser, take a marked section such as ``<![endif]>`` for a comment. Older parsers fail on some."""
+        if self.rawdata.startswith("<![", start) and not self.rawdata.startswith("<![CDATA[", start):
+            return self.parse_bogus_comment(start)
+        return super().parse_html_declaration(start)
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in BLOCKS:
             while (open_tag := self.elements[self._current.block].tag) == "p" or open_tag in ENDED_BY.get(tag, ()):

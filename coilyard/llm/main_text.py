@@ -5,6 +5,7 @@ for agreeing with its parent. One pass of sum-product messages up the tree and o
 for extraction and for the gradient of training. All pages of a batch pass their messages together, level by level.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -26,16 +27,22 @@ TRAINING_PAGE_CHARS = 100_000
 PRIOR_PULL = 0.1
 TRAINING_STEPS, STEP_SIZE = 60, 0.3
 
+# A word of class names and ids gets a weight if so many training pages have it. Nothing is known of it beforehand,
+# so it may go this many times as far from 0.
+NAME_PAGES, NAME_FREEDOM = 3, 3.0
+
 PARSED_BYTES = 2**19
 
 FEATURE_NUMBERS = {name: number for number, name in enumerate(NODE_PRIORS)}
+PRIORS = (*NODE_PRIORS.values(), *EDGE_PRIORS.values())
 
 
 @dataclass(frozen=True)
 class ContentModel:
-    """A weight for each feature of ``NODE_PRIORS``, followed by one for each kind of element of ``EDGE_PRIORS``."""
+    """A weight for each feature of ``NODE_PRIORS``, each kind of element of ``EDGE_PRIORS``, and each of ``names``."""
 
-    weights: tuple[float, ...] = (*NODE_PRIORS.values(), *EDGE_PRIORS.values())
+    weights: tuple[float, ...] = PRIORS
+    names: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True)
@@ -52,12 +59,14 @@ class Forest:
     feature: np.ndarray
 
     @classmethod
-    def of(cls, layouts: Sequence[Layout]) -> "Forest":
+    def of(cls, layouts: Sequence[Layout], learned_names: Sequence[str]) -> "Forest":
         parent, kind, depth, features = [], [], [], []
+        learned = {word: number for number, word in enumerate(learned_names, len(PRIORS))}
         for layout in layouts:
             root = len(parent)
-            for element, names in zip(layout.page.elements, layout.features()):
+            for element, names, words in zip(layout.page.elements, layout.features(), layout.name_features()):
                 features += [(len(parent), FEATURE_NUMBERS[name]) for name in names]
+                features += [(len(parent), learned[word]) for word in sorted(words) if word in learned]
                 depth.append(depth[root + element.parent] + 1 if element.parent >= 0 else 0)
                 parent.append(root + element.parent if element.parent >= 0 else -1)
             kind += layout.kind
@@ -69,10 +78,10 @@ class Forest:
         own = np.bincount(self.owner, weights[self.feature], len(self.parent)).astype(float)
         return sum_product(own, weights[len(NODE_PRIORS) + self.kind], self.parent, self.levels)
 
-    def statistics(self, is_main: np.ndarray, agrees: np.ndarray) -> np.ndarray:
+    def statistics(self, is_main: np.ndarray, agrees: np.ndarray, n_weights: int) -> np.ndarray:
         """How often each weight applies, under labels or in expectation under marginals."""
-        nodes = np.bincount(self.feature, is_main[self.owner], len(NODE_PRIORS))
-        return np.concatenate([nodes, np.bincount(self.kind, agrees, len(EDGE_PRIORS))])
+        nodes = np.bincount(self.feature, is_main[self.owner], n_weights)
+        return nodes + np.bincount(len(NODE_PRIORS) + self.kind, agrees, n_weights)
 
 
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
@@ -99,10 +108,12 @@ def sum_product(
     return _sigmoid(belief), agrees
 
 
-def label_by_markup(pages: DataFrame, training_pages: int = TRAINING_PAGES, html: str = "html") -> DataFrame:
+def label_by_markup(
+    pages: DataFrame, training_pages: int = TRAINING_PAGES, page_chars: int = TRAINING_PAGE_CHARS, html: str = "html"
+) -> DataFrame:
     """Labelled pages at no cost: a sample of ``html`` with the ``main_text`` that its ``article`` or ``main`` holds."""
     page = F.col(html)
-    fitting = pages.where(page.rlike(r"(?i)<(article|main)\b") & (F.length(page) <= TRAINING_PAGE_CHARS))
+    fitting = pages.where(page.rlike(r"(?i)<(article|main)\b") & (F.length(page) <= page_chars))
     label = per_slice(lambda sources: [Layout(Page(one)).marked_text() for one in sources], "string", PARSED_BYTES)
     sample = sample_distinct(fitting.select(page.alias("html")), training_pages)
     return stage(sample.withColumn("main_text", label("html")))
@@ -127,14 +138,16 @@ def _element_labels(layout: Layout, main_text: str) -> list[bool]:
     return [number >= innermost and 2 * count > layout.n_chars[number] for number, count in enumerate(main_chars)]
 
 
-def fit_content_model(labelled: DataFrame, training_pages: int = TRAINING_PAGES) -> ContentModel:
+def fit_content_model(
+    labelled: DataFrame, training_pages: int = TRAINING_PAGES, page_chars: int = TRAINING_PAGE_CHARS
+) -> ContentModel:
     """Fit the weights to a sample of at most ``training_pages`` rows of ``html`` and its known ``main_text``.
 
     Each page is shown twice, the second time without the marks of its markup, so that the model also learns from
-    place and shape. Rows with a null or an overlong page teach nothing, and without rows the prior weights stand.
+    place and shape. Rows with a null or over ``page_chars`` teach nothing, and without rows the prior weights stand.
     """
     usable = labelled.select("html", "main_text").dropna()
-    usable = usable.where(F.greatest(F.length("html"), F.length("main_text")) <= TRAINING_PAGE_CHARS)
+    usable = usable.where(F.greatest(F.length("html"), F.length("main_text")) <= page_chars)
     layouts, labels = [], []
     for html, main_text in sample_distinct(usable, training_pages).collect():
         page = Page(html)
@@ -143,24 +156,26 @@ def fit_content_model(labelled: DataFrame, training_pages: int = TRAINING_PAGES)
     if not layouts:
         return ContentModel()
 
-    forest, is_main = Forest.of(layouts), np.array(labels)
+    seen = Counter(word for layout in layouts for word in set().union(*layout.name_features()))
+    names = tuple(sorted(word for word, n_pages in seen.items() if n_pages >= NAME_PAGES))
+    forest, is_main = Forest.of(layouts, names), np.array(labels)
     is_empty = np.concatenate([layout.n_chars for layout in layouts]) == 0
     for level in forest.levels:
         is_main[level] |= is_empty[level] & is_main[forest.parent[level]]
-    observed = forest.statistics(is_main, (is_main == is_main[forest.parent]) & (forest.parent >= 0))
-    weights = prior = np.array(ContentModel().weights)
-    squares = np.full(len(prior), 0.01)
+    weights = prior = np.append(PRIORS, np.zeros(len(names)))
+    freedom, squares = np.where(np.arange(len(prior)) < len(PRIORS), 1.0, NAME_FREEDOM), np.full(len(prior), 0.01)
+    observed = forest.statistics(is_main, (is_main == is_main[forest.parent]) & (forest.parent >= 0), len(prior))
     for _ in range(TRAINING_STEPS):
-        expected = forest.statistics(*forest.marginals(weights))
-        gradient = (observed - expected) / len(layouts) - PRIOR_PULL * (weights - prior)
+        expected = forest.statistics(*forest.marginals(weights), len(prior))
+        gradient = (observed - expected) / len(layouts) - PRIOR_PULL * (weights - prior) / freedom**2
         squares += gradient**2
-        weights = weights + STEP_SIZE * gradient / np.sqrt(squares)
-    return ContentModel(tuple(weights.tolist()))
+        weights = weights + STEP_SIZE * freedom * gradient / np.sqrt(squares)
+    return ContentModel(tuple(weights.tolist()), names)
 
 
 def _extract(sources: list[str], model: ContentModel) -> list[tuple[str, float]]:
     layouts = [Layout(Page(source)) for source in sources]
-    is_main, _ = Forest.of(layouts).marginals(np.array(model.weights))
+    is_main, _ = Forest.of(layouts, model.names).marginals(np.array(model.weights))
     found = []
     for layout, own in zip(layouts, np.split(is_main, np.cumsum([len(layout.kind) for layout in layouts]))):
         doubt = np.minimum(own, 1 - own) @ [element.n_chars for element in layout.page.elements]

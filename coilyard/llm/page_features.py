@@ -3,6 +3,7 @@
 import re
 from bisect import bisect
 from collections import Counter
+from collections.abc import Collection
 from functools import cached_property
 from itertools import takewhile
 
@@ -22,6 +23,8 @@ FURNITURE_COMPOUND = re.compile(
     r"advert|breadcrumb|comment(?!ar[yi]|able)|cookie|footer|menu|navigation|newsletter|sidebar"
     r"|\bads?(banner|block|box|bygoogle|container|slot|unit|wrap)"
 )
+# Those of the words that also name parts of ordinary articles, as in "related-work" or "side-effects".
+EVERYDAY_WORDS = frozenset("discussion foot recommended related search share sharing side social".split())
 ARTICLE_TAGS = frozenset(["article", "main"])
 ARTICLE_WORDS = frozenset("article content entry main post story".split())
 
@@ -41,6 +44,9 @@ HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNO
 LENGTH_STEPS, LENGTH_NAMES = (25, 100, 300), ("few words", "a line", "a paragraph", "a long paragraph")
 MOSTLY_LINKS = 0.7
 
+# With this much text in paragraphs of its own, a box in an article is not furniture by its name alone.
+RUNNING_CHARS = 80
+
 # In the choice of the core, a container of bare text may be a paragraph of the one around it, which so gets a share of
 # that text. Text that is marked as an article counts several times, and with a head start.
 PARAGRAPH_SHARE = 0.8
@@ -50,6 +56,11 @@ MARKED_FACTOR, MARKED_CHARS = 5, 400
 NODE_PRIORS = {
     "marked as furniture": -12.0,
     "inside furniture": -8.0,
+    "running text under a name": 5.0,
+    "named as furniture": -12.0,
+    "named by an everyday word": -4.0,
+    "named by a class": -7.0,
+    "heading repeats the name": 5.0,
     "marked as article": 1.0,
     "is the core": 5.0,
     "inside the core": 2.5,
@@ -76,9 +87,9 @@ EDGE_PRIORS = {INLINE: 4.0, LEAF: 1.5, CONTAINER: 1.5}
 
 
 def _name_words(element: Element) -> set[str]:
-    """The words with which attributes say what an element is. A heading's id of several words only repeats its text."""
+    """The words with which attributes say what an element is. A heading's id mostly just repeats its text."""
     names = {name: element.attributes.get(name) or "" for name in ("class", "id", "role", "itemprop")}
-    if element.tag in HEADINGS and "-" in names["id"]:
+    if element.tag in HEADINGS and (re.search("[-_]", names["id"]) or names["id"].lower() in EVERYDAY_WORDS):
         del names["id"]
     spelled = (map(str.lower, NAME_WORD.findall(name)) for name in " ".join(names.values()).split())
     return {word for words in spelled for word in takewhile(lambda word: word not in QUALIFIERS, words)}
@@ -123,12 +134,36 @@ class Layout:
         self.is_tagged = [use_marks and element.tag in ARTICLE_TAGS for element in elements]
         headers = {number for number, (words, _) in enumerate(marks) if words == {"header"}}
         furniture = {number for number, (words, _) in enumerate(marks) if words} - headers
+        self.doubted = self._with_running_text({number: marks[number][0] for number in furniture}, marks)
+        furniture -= self.doubted.keys()
         furniture |= self._without_article_headings(headers) | self._headed_as_furniture()
+        self.in_doubted = page.inherited([number in self.doubted for number in range(len(elements))])
+        self.names = [frozenset()]
+        for element, plain in zip(elements[1:], is_unmarked[1:]):
+            self.names.append(not plain and element.attributes and _name_words(element) or self.names[element.parent])
         self.is_furniture = [number in furniture and not self._wraps_page(number) for number in range(len(elements))]
         self.in_furniture = page.inherited(self.is_furniture)
         self.is_article = [is_marked and not inside for (_, is_marked), inside in zip(marks, self.in_furniture)]
         self.in_article = page.inherited(self.is_article)
 
+    def _with_running_text(self, named: dict[int, frozenset[str]], marks: list[tuple]) -> dict[int, frozenset[str]]:
+        """Of the boxes with words of furniture, those in an article that read like it and are only named so."""
+        elements, prose = self.page.elements, Counter()
+        for number in range(len(elements) - 1, 0, -1):
+            if elements[number].tag == "p":
+                prose[number] = self.n_chars[number] - self.link_chars[number]
+            if elements[number].tag in ("p", "section") and number not in named:
+                prose[elements[number].parent] += prose[number]
+        in_article = self.page.inherited([is_article for _, is_article in marks])
+        return {
+            number: words
+            for number, words in named.items()
+            if (element := elements[number]).tag in ("div", "section")
+            and in_article[element.parent]
+            and prose[number] + element.n_chars >= RUNNING_CHARS
+            and not ("hidden" in words or "role" in element.attributes or self._wraps_page(number))
+        }
+
     def _without_article_headings(self, headers: set[int]) -> set[int]:
         """The furniture among headers. Of one inside an ``article``, that is only what stands beside its headings."""
         elements = self.page.elements
@@ -142,15 +177,19 @@ class Layout:
 
     def _headed_as_furniture(self) -> set[int]:
         """The boxes that open with a heading such as "3 comments"."""
+        return {number for number, text in self._headings.items() if FURNITURE_HEADING.fullmatch(text)}
+
+    @cached_property
+    def _headings(self) -> dict[int, str]:
+        """The boxes that open with a heading, and its text."""
         elements = self.page.elements
         openers = (block[0] for block in self.page.blocks if len(block) == 1)
         return {
-            number - 1
+            number - 1: text
             for number, text in openers
             if elements[number].tag in HEADINGS - {"h1"}
             and elements[number].parent == number - 1
             and elements[number - 1].tag in ("div", "section", "td")
-            and FURNITURE_HEADING.fullmatch(text)
         }
 
     @cached_property
@@ -174,7 +213,7 @@ class Layout:
     def _core(self) -> int:
         elements, held = self.page.elements, [0.0] * len(self.kind)
         for number, element in enumerate(elements):
-            if element.n_chars and not element.in_link and not self.in_furniture[number]:
+            if element.n_chars and not (element.in_link or self.in_furniture[number] or self.in_doubted[number]):
                 holder = block = element.block
                 while holder and not self._can_hold_article(holder):
                     holder = elements[elements[holder].parent].block
@@ -249,8 +288,29 @@ class Layout:
             "is a heading": tag in HEADINGS,
             LENGTH_NAMES[bisect(LENGTH_STEPS, self.n_chars[number])]: is_leaf,
         }
+        if number in self.doubted:
+            found |= self._doubts(number)
+        elif self.in_doubted[number]:
+            # Running text has no say of its own here, and so goes the way of its box.
+            found = {name: found[name] for name in ("list of links", "mostly a link")}
         return [name for name, is_found in found.items() if is_found]
 
+    def _doubts(self, number: int) -> dict[str, bool]:
+        """What speaks for and against a box of running text. An id anchors a section, where a class styles a widget."""
+        words, classes = self.doubted[number], (self.page.elements[number].attributes.get("class") or "").lower()
+        heading = NAME_WORD.findall(self._headings.get(number, "").lower())
+        return {
+            "running text under a name": True,
+            "named as furniture": not words <= EVERYDAY_WORDS,
+            "named by an everyday word": words <= EVERYDAY_WORDS,
+            "named by a class": any(word in classes for word in words),
+            "heading repeats the name": words <= {word for word in heading if not FURNITURE_HEADING.fullmatch(word)},
+        }
+
+    def name_features(self) -> list[Collection[str]]:
+        """For each block with text, the words of its own name or else of the nearest around it. Any can be learned."""
+        return [names if self.kind[at] != INLINE and self.n_chars[at] else () for at, names in enumerate(self.names)]
+
     def marked_text(self) -> str | None:
         """The text of the page's one ``article``, or else its one ``main``, less furniture; None without either."""
         for tag in ("article", "main"):

@@ -12,7 +12,7 @@ from coilyard.functions.records import small_frame
 from coilyard.llm import jobs, main_text
 from coilyard.sources.tables import read_table
 from tests.llm.support import in_order, prose
-from tests.support import read_rows, rows_of, shared_tables
+from tests.support import read_rows, rows_of, shared_tables, write_tables
 
 A, B, C, NOISE, TALK = prose(1, 70), prose(2, 45), prose(3, 25), prose(4, 14), prose(5, 150)
 PARAGRAPHS = f"<h1>Title</h1><p>{A}<p>Yes.<p>{B} <a href='/x'>a link</a></p><ul><li>one<li>two</ul><p>{C}</p>"
@@ -84,6 +84,22 @@ LAYOUTS = {
         "&#32;&amp;amp;\n&lt;b&gt; un<b>broken</b><span hidden>no</span></p><pre>a\n  b</pre><table><tr><td>c<td>d",
         "café &amp; <b> unbroken a b c d",
     ),
+    "conditional comments": (
+        '<head><!--[if lt IE 9]><script src="shiv.js"></script><![endif]--><!--[if !IE]><!--><meta><!--<![endif]-->'
+        f"</head><article><![if !IE]>{PARAGRAPHS}<![endif]></article>",
+        ARTICLE,
+    ),
+    "sections named like furniture": (
+        f"<article><h1>Title</h1><p>{A}</p><section id=discussion><h2>Discussion</h2><p>{B}</section>"
+        f"<section id=related-work><p>{C}</section><div id=side-effects><h2>Harms</h2><p>{B}</div>"
+        f"<section id=cookies><h2>Cookies</h2><p>{C}</section><h2 id=search>Search</h2><p>{C}</p></article>",
+        f"Title {A} Discussion {B} {C} Harms {B} Cookies {C} Search {C}",
+    ),
+    "furniture of running text": (
+        f"<main><article>{PARAGRAPHS}<div class=related><p>{C}</div><div id=comments><h2>Kommentare</h2><p>{TALK}</div>"
+        f"<div class=ad><p>{B}</div><div id=discussion>{COMMENTS}</div></article><div id=side><p>{TALK}</div></main>",
+        ARTICLE,
+    ),
     "bare text": ("just text", "just text"),
     "only furniture": (f"<nav>{LINKS}</nav><footer>{NOISE}</footer>", ""),
     "broken": (f"</div></p><![odd]><p>{A}</b>&#{'9' * 5000};</i><p", A),
@@ -129,6 +145,28 @@ def test_labels_teach_the_model(spark):
     assert rows_of(taught.select("text")) == [page(20)[1:]] * 2
 
 
+def test_names_that_no_list_has_are_learned_and_carry_over_to_other_layouts(spark, tmp_path):
+    def page(seed: int, frame: str) -> tuple[str, str]:
+        first, advert, second, letter = (prose(4 * seed + at, 40) for at in range(4))
+        body = f"<p>{first}</p><div class=werbung><p>{advert}</div><p>{second}</p><div id=leserpost><p>{letter}</div>"
+        return frame.format(body), f"{first} {second}"
+
+    labelled = [page(seed, f"<div>{LINKS}</div><div>{{}}</div>") for seed in range(12)]
+    small_frame(spark, labelled, "html string, main_text string").write.parquet(f"{tmp_path}/labelled")
+    held_out = [page(50, "<article>{}</article>"), page(51, f"<table><tr><td>{LINKS}<td>{{}}</table>")]
+    data = write_tables(tmp_path, pages=[{"page_id": at, "html": source} for at, (source, _) in enumerate(held_out)])
+    untaught = main_text.extract_main_text(read_table(spark, data, "pages"), main_text.ContentModel())
+    taught = jobs.page_texts(spark, data, labelled_pages=f"{tmp_path}/labelled")
+    assert [row.text for row in in_order(taught, "page_id")] == [text for _, text in held_out]
+    assert not {row.text for row in untaught.collect()} & {text for _, text in held_out}
+
+
+def test_an_even_chance_drops_the_text(spark):
+    undecided = main_text.ContentModel((0.0,) * len(main_text.PRIORS))
+    found = main_text.extract_main_text(small_frame(spark, [(PARAGRAPHS,)], "html string"), undecided).first()
+    assert (found.text, found.confidence) == ("", 0.5)
+
+
 def test_articles_of_a_whole_table_from_a_few_labelled_pages(spark):
     pages = sorted(read_rows(shared_tables("sf0.01"), "pages"), key=lambda page: page["page_id"])
     found = in_order(jobs.page_texts(spark, shared_tables("sf0.01"), training_pages=20), "page_id")
