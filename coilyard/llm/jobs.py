@@ -29,6 +29,7 @@ from coilyard.llm import (
 from coilyard.llm.byte_pairs import load_vocabulary
 from coilyard.llm.encoders import load_encoder
 from coilyard.llm.frames import or_empty, spread_if_small
+from coilyard.llm.page_labels import is_junk
 from coilyard.sources.tables import read_table
 from coilyard.workspace import job_folder, stage
 
@@ -106,10 +107,14 @@ def quality_verdicts(spark: SparkSession, data_dir: str, min_score: float = qual
 
 
 def url_verdicts(spark: SparkSession, data_dir: str, reject_purity: float = urls.REJECT_PURITY) -> DataFrame:
-    """Allow or block every page's URL, by the longest rule that fits or else by its host's path templates."""
-    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
-    is_spam = F.when(F.col("url").rlike(rf"(?i)\b({'|'.join(SPAM_WORDS)})\b"), True)
-    return urls.judge_urls(pages, URL_RULES, is_spam, reject_purity).drop("url")
+    """Allow or block every page's URL, by the longest rule that fits or else by its host's path templates.
+
+    Beside the rules, the templates learn from spam words in URLs, and from whether each page's text is junk or prose.
+    """
+    pages = read_corpus(spark, data_dir, "pages")
+    is_spam = F.col("url").rlike(rf"(?i)\b({'|'.join(SPAM_WORDS)})\b")
+    labelled = stage(pages.select("page_id", "url", (is_spam | is_junk("html")).alias("is_bad")))
+    return urls.judge_urls(labelled, URL_RULES, F.col("is_bad"), reject_purity).drop("url", "is_bad")
 
 
 def document_languages(
@@ -173,10 +178,22 @@ def archive_pages(
     )
 
 
-def page_texts(spark: SparkSession, data_dir: str, training_pages: int = main_text.TRAINING_PAGES) -> DataFrame:
-    """Extract the main text of every page, with a model trained on pages whose markup says where the article is."""
+def page_texts(
+    spark: SparkSession,
+    data_dir: str,
+    training_pages: int = main_text.TRAINING_PAGES,
+    training_page_chars: int = main_text.TRAINING_PAGE_CHARS,
+    labelled_pages: str | None = None,
+) -> DataFrame:
+    """Extract the main text of every page, however long.
+
+    The model learns from at most ``training_pages`` pages of at most ``training_page_chars`` each. They come from the
+    table ``labelled_pages`` (html, main_text), or else are pages whose own markup says where the article is.
+    """
     pages = read_corpus(spark, data_dir, "pages").select("page_id", "url", "html")
-    model = main_text.fit_content_model(main_text.label_by_markup(pages, training_pages), training_pages)
+    sample = training_pages, training_page_chars
+    labelled = spark.read.parquet(labelled_pages) if labelled_pages else main_text.label_by_markup(pages, *sample)
+    model = main_text.fit_content_model(labelled, *sample)
     extracted = main_text.extract_main_text(pages, model)
     return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "confidence")
 

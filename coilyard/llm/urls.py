@@ -2,21 +2,23 @@
 
 The tree grows one path segment at a time. Segments that vary from page to page become wildcards, and sibling
 branches whose labels cannot be told apart are merged, together with everything below them. A template is rejected
-if its smoothed share of bad labels is high. URLs are first reduced to counts per path shape, so a host with a third
-of all pages is only as large as it has shapes. Joins salt the nodes with many, and no task gathers a node's children.
+if its smoothed share of bad labels is high. A branch grows as deep as it has support. URLs are first reduced to counts
+per path shape, so a host with a third of all pages is only as large as it has shapes. Joins salt the nodes with many,
+and no task gathers a node's children.
 """
 
 import string
 from collections.abc import Iterable, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coilyard.functions.records import record
-from coilyard.llm.frames import or_empty, other_columns
+from coilyard.llm.frames import let, other_columns
 from coilyard.operators.partitioning import attach
-from coilyard.workspace import stage
+from coilyard.workspace import stage, staged
 
 ALLOW, BLOCK = "allow", "block"
 HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
@@ -24,8 +26,8 @@ HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 # The variable parts of a segment: UUIDs, long hexadecimal ids and numbers.
 VARIABLE = r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|[0-9a-fA-F]{16,}|[0-9]+"
 
-# The levels of the tree. Whatever follows in a longer path is the one wildcard ``**``.
-TREE_DEPTH = 6
+# A path that repeats its segments more often than this is a crawler's loop. It is known by its distinct segments.
+MAX_REPEATS = 8
 
 # A segment that fewer URLs of a node share is a variable one, such as a title or a user's name.
 MIN_SUPPORT = 5
@@ -35,8 +37,10 @@ MIN_LABELS = 3
 N_BANDS = 20
 SIGNIFICANT_Z = 1.96
 
-# Purity is smoothed with this many good and as many bad labels, so that an unlabelled template has 0.5.
-PRIOR_LABELS = 1.0
+# Purity is smoothed with this many labels that are as bad as the rest of the parent node. An unlabelled URL counts as
+# this much of a label that is half bad, so that a few labels cannot speak for a large template.
+PRIOR_LABELS = 2.0
+UNLABELLED_WEIGHT = 0.05
 REJECT_PURITY = 0.8
 
 _COUNTS = ("n_urls", "n_labelled", "n_bad")
@@ -80,8 +84,9 @@ def judge_urls(
     """Add ``host``, ``path``, ``rule``, ``verdict``, ``template`` and its ``purity``, in place of columns so named.
 
     A URL's label is the verdict of its rule, else ``is_bad``, which is null where nothing is known. A URL without
-    a rule is blocked if its template's purity reaches ``reject_purity``. Null and malformed URLs share the empty
-    host, repeated rows stay and count as often as they occur, and an empty table gives an empty result.
+    a rule is blocked if its template's purity reaches ``reject_purity``. Of two rules as long, one that blocks wins.
+    Null and malformed URLs share the empty host, a very long one is read whole, repeated rows stay and count as often
+    as they occur, and an empty table gives an empty result.
     """
     label = F.lit(is_bad).cast("boolean").alias("is_bad")
     rows = pages.select(F.struct(*other_columns(pages, [])).alias("page"), label, F.inline(F.array(split_url(url))))
@@ -90,7 +95,7 @@ def judge_urls(
     shapes = labelled.groupBy("host", "shape").agg(
         F.count("*").alias("n_urls"), F.count("is_bad").alias("n_labelled"), F.count_if("is_bad").alias("n_bad")
     )
-    judged = attach(rows, _templates(stage(shapes)), ["host", "shape"])
+    judged = attach(rows, _templates(shapes), ["host", "shape"])
     verdict = F.coalesce("ruling.verdict", F.when(F.col("purity") >= reject_purity, BLOCK).otherwise(ALLOW))
     added = ["host", "path", "ruling.rule", verdict.alias("verdict"), "template", "purity"]
     taken = judged.select(*added).columns
@@ -99,10 +104,14 @@ def judge_urls(
 
 
 def _shape(path: str) -> Column:
-    """A path's segments, with variable parts as ``*`` and those below the tree as ``**``."""
-    segments = F.regexp_extract_all(F.regexp_replace(path, VARIABLE, "*"), F.lit("[^/]+"), 0)
-    with_tail = F.array_append(F.slice(segments, 1, TREE_DEPTH), "**")
-    return F.when(F.size(segments) > TREE_DEPTH, with_tail).otherwise(segments)
+    """A path's segments, with variable parts as ``*``, and the repeats of a loop as ``**``."""
+
+    def without_loops(segments: Column) -> Column:
+        distinct = F.array_distinct(segments)
+        is_loop = F.size(segments) - F.size(distinct) > MAX_REPEATS
+        return F.when(is_loop, F.array_append(distinct, "**")).otherwise(segments)
+
+    return let(F.regexp_extract_all(F.regexp_replace(path, VARIABLE, "*"), F.lit("[^/]+"), 0), without_loops)
 
 
 def _sums() -> list[Column]:
@@ -110,18 +119,56 @@ def _sums() -> list[Column]:
 
 
 def _templates(shapes: DataFrame) -> DataFrame:
-    """The ``template`` and ``purity`` of each host's shapes."""
-    grown, goes_on = shapes.withColumn("template", F.lit("")), F.col("segment") != ""
-    for level in range(shapes.agg(F.max(F.size("shape"))).first()[0] or 0):
-        stepping = grown.withColumn("segment", or_empty(F.get("shape", level)))
-        children = stepping.where(goes_on).groupBy(*_NODE, "segment").agg(*_sums())
-        frequent = stage(children.where(F.col("n_urls") >= MIN_SUPPORT))
+    """The ``template`` and ``purity`` of each host's shapes. A shape leaves the loop once it has no ``rest``."""
+    no_counts = record(**dict.fromkeys(_COUNTS, F.lit(0).cast("long")))
+    at_root = {"template": F.lit(""), "rest": F.col("shape"), "node": no_counts, "parent": no_counts}
+    growing, ended, goes_on = shapes.withColumns(at_root), [], F.size("rest") > 0
+    while True:
+        with staged(growing) as level:
+            arrived = stage(_descend(level))
+        ended.append(arrived.where(~goes_on))
+        stepping = arrived.where(goes_on).withColumn("segment", F.get("rest", 0))
+        if stepping.isEmpty():
+            break
+        frequent = stage(stepping.groupBy(*_NODE, "segment").agg(*_sums()).where(F.col("n_urls") >= MIN_SUPPORT))
         placed = attach(stepping, _branches(frequent), [*_NODE, "segment"], "left")
-        branch = F.when(goes_on, F.coalesce("branch", F.lit("*")))
-        grown = stage(placed.withColumn("template", F.concat_ws("/", "template", branch)).select(*grown.columns))
-    purity = (F.sum("n_bad") + PRIOR_LABELS) / (F.sum("n_labelled") + 2 * PRIOR_LABELS)
-    scored = attach(grown, grown.groupBy(*_NODE).agg(purity.alias("purity")), _NODE)
-    return scored.select("host", "shape", F.regexp_replace("template", "^$", "/").alias("template"), "purity")
+        template = F.concat_ws("/", "template", F.coalesce("branch", F.lit("*")))
+        growing = placed.withColumns({"template": template, "rest": _after(1)}).select(arrived.columns)
+
+    ended = reduce(DataFrame.unionByName, ended)
+    scored = _enter(attach(ended, ended.groupBy(*_NODE).agg(F.struct(*_sums()).alias("entered")), _NODE))
+    return scored.select("host", "shape", F.regexp_replace("template", "^$", "/").alias("template"), _purity())
+
+
+def _after(n_segments: Column | int) -> Column:
+    return F.slice("rest", n_segments + 1, F.size("rest"))
+
+
+def _enter(shapes: DataFrame) -> DataFrame:
+    """Make the ``entered`` counts those of the ``node``. Its ``parent`` is the nearest node above with more URLs."""
+    parent = F.when(F.col("node.n_urls") > F.col("entered.n_urls"), F.col("node")).otherwise(F.col("parent"))
+    return shapes.withColumn("parent", parent).withColumn("node", F.col("entered")).drop("entered")
+
+
+def _descend(shapes: DataFrame) -> DataFrame:
+    """Take each node down the segments that all its shapes share. Without support, all their rest is ``**``."""
+    differs = F.zip_with(F.min("rest"), F.max("rest"), lambda first, last: ~first.eqNullSafe(last))
+    n_shared = (F.array_position(F.array_append(differs, True), True) - 1).cast("int").alias("n_shared")
+    nodes = shapes.groupBy(*_NODE).agg(F.struct(*_sums()).alias("entered"), n_shared)
+    ends_here = (F.col("node.n_urls") < MIN_SUPPORT) & (F.size("rest") > 0)
+    passed = F.when(ends_here, F.lit(["**"])).otherwise(F.slice("rest", 1, F.col("n_shared")))
+    rest = _after(F.when(ends_here, F.size("rest")).otherwise(F.col("n_shared")))
+    moved = _enter(attach(shapes, nodes, _NODE)).withColumn("template", F.concat_ws("/", "template", passed))
+    return moved.withColumn("rest", rest).drop("n_shared")
+
+
+def _purity() -> Column:
+    own = {name: F.col("node")[name] for name in _COUNTS}
+    others = {name: F.greatest(F.col("parent")[name] - count, F.lit(0)) for name, count in own.items()}
+    prior = (others["n_bad"] + 1) / (others["n_labelled"] + 2)
+    doubt = UNLABELLED_WEIGHT * (own["n_urls"] - own["n_labelled"])
+    purity = (own["n_bad"] + PRIOR_LABELS * prior + doubt / 2) / (own["n_labelled"] + PRIOR_LABELS + doubt)
+    return purity.alias("purity")
 
 
 def _branches(children: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """URL rules by hand, and path templates on made-up sites."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 from pytest import approx
@@ -7,8 +9,8 @@ from pytest import approx
 from coilyard.functions.records import small_frame
 from coilyard.llm import jobs, urls
 from coilyard.operators import partitioning
-from tests.llm.support import in_order
-from tests.support import write_tables
+from tests.llm.support import in_order, prose
+from tests.support import rows_of, write_tables
 
 RULED = {
     "https://A.Example.ORG/es/7?x=/1": ("a.example.org", "/es/7", "example.org/es/", "block"),
@@ -39,7 +41,6 @@ def test_the_longest_rule_that_fits_decides(spark, tmp_path):
 def test_templates_generalise_merge_and_reject(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(partitioning, "MAX_BROADCAST_BYTES", broadcast_bytes)
     monkeypatch.setattr(partitioning, "JOIN_BLOCK_ROWS", 10)
-    monkeypatch.setattr(urls, "TREE_DEPTH", 3)
     slugs = [a + b for a in "abcde" for b in "fghijk"]
     rows = [(f"http://a.net/{part}/{slug}", True) for part in ("tag", "search") for slug in slugs]
     rows += [(f"http://a.net/blog/{number}/{slug}", number == 0) for number, slug in enumerate(slugs)]
@@ -53,10 +54,84 @@ def test_templates_generalise_merge_and_reject(spark, monkeypatch, broadcast_byt
     found = {row.host + row.path[:18]: (row.template, row.purity, row.verdict) for row in judged}
 
     assert len(judged) == len(rows) and {row.shape for row in judged} == {2}
-    assert found["a.net/tag/unseen"] == ("/{search..tag}/*", approx(61 / 62), "block")
-    assert found["a.net/blog/2031/unseen"] == ("/blog/*/*", approx(2 / 32), "allow")
-    assert found["a.net/user/unseen/ads"] == ("/user/*/ads", approx(31 / 32), "block")
-    assert found["a.net/user/unseen/posts"] == ("/user/*/posts", approx(1 / 32), "allow")
-    assert found["a.net/news/af"] == ("/news/*", 0.5, "allow")
-    assert found["b.net/tag/unseen"] == ("/*/*", approx(2 / 3), "allow")
-    assert found["c.net/deep/deep/deep/de"] == ("/*/*/*/*", 0.5, "allow")
+    assert {url: found[url][::2] for url in [*probes, "a.net/tag/unseen", "a.net/news/af"]} == {
+        "a.net/tag/unseen": ("/{search..tag}/*", "block"),
+        "a.net/blog/2031/unseen": ("/blog/*/*", "allow"),
+        "a.net/user/unseen/ads": ("/user/*/ads", "block"),
+        "a.net/user/unseen/posts": ("/user/*/posts", "allow"),
+        "a.net/news/af": ("/news/*", "allow"),
+        "b.net/tag/unseen": ("/**", "allow"),
+    }
+    # Thirty bad labels and one URL without, beside a sibling with thirty good ones.
+    assert found["a.net/user/unseen/ads"][1] == approx((30 + 2 * 1 / 32 + 0.05 / 2) / (30 + 2 + 0.05))
+    assert found["c.net/deep/deep/deep/de"] == ("/**", 0.5, "allow")
+
+
+def plain_tree(rows: list[tuple], template: str = "", above: tuple = ()) -> dict[int, tuple]:
+    """The template and purity of rows of (number, segments, label), by recursion over one host."""
+
+    def counts(some: list[tuple]) -> tuple[int, int]:
+        return sum(row[2] is not None for row in some), sum(bool(row[2]) for row in some)
+
+    def leaf(some: list[tuple], name: str) -> dict[int, tuple]:
+        parent = next((node for node in (rows, *above) if len(node) > len(some)), some)
+        (n, bad), (n_parent, bad_parent) = counts(some), counts(parent)
+        doubt = 0.05 * (len(some) - n)
+        purity = (bad + 2 * (bad_parent - bad + 1) / (n_parent - n + 2) + doubt / 2) / (n + 2 + doubt)
+        return {row[0]: (name or "/", approx(purity)) for row in some}
+
+    found, going = leaf([row for row in rows if not row[1]], template), [row for row in rows if row[1]]
+    if len(rows) < 5:
+        return found | leaf(going, f"{template}/**")
+    children = {row[1][0]: [other for other in going if other[1][0] == row[1][0]] for row in going}
+    branch, bands, groups = {name: name for name, own in children.items() if len(own) >= 5}, {}, []
+    for name in branch:
+        if (labels := counts(children[name]))[0] >= 3:
+            bands.setdefault(20 * labels[1] // labels[0], []).append(name)
+    for _, names in sorted(bands.items()):
+        if groups:
+            (n, bad), (m, worse) = (counts(sum(map(children.get, some), [])) for some in (groups[-1], names))
+            share = (bad + worse) / (n + m)
+            if (worse / m - bad / n) ** 2 <= 1.96**2 * share * (1 - share) * (1 / n + 1 / m):
+                names = groups.pop() + names
+        groups.append(names)
+    branch |= {name: f"{{{min(names)}..{max(names)}}}" for names in groups if len(names) > 1 for name in names}
+    for name in {branch.get(segment, "*") for segment in children}:
+        below = [(number, path[1:], label) for number, path, label in going if branch.get(path[0], "*") == name]
+        found |= plain_tree(below, f"{template}/{name}", (rows, *above))
+    return found
+
+
+def test_the_tree_equals_plain_recursion_at_any_depth(spark):
+    draw, rows = random.Random(1), []
+    for number in range(900):
+        path = draw.choices("abcdefgh", [30, 20, 10, 5, 3, 1, 1, 1], k=draw.randrange(4))
+        path = [*"zyxwvutsr", draw.choice("ab")] if number % 9 == 0 else path
+        rows.append((number, path, draw.choice([None, *[draw.random() < (0.9 if "b" in path else 0.1)] * 3])))
+    listed = [(number, f"http://a.net/{'/'.join(path)}", label) for number, path, label in rows]
+    judged = urls.judge_urls(small_frame(spark, listed, "number int, url string, bad boolean"), is_bad=F.col("bad"))
+    found = {row.number: (row.template, row.purity) for row in judged.collect()}
+    deepest = {name[-4:]: purity > urls.REJECT_PURITY for name, purity in found.values() if name.count("/") == 10}
+    assert found == plain_tree(rows) and deepest == {"/r/a": False, "/r/b": True}
+
+
+def test_pages_are_labelled_by_their_text_and_a_few_spam_words_block_no_site(spark, tmp_path):
+    slugs = [prose(seed, 4).replace(" ", "-") for seed in range(300)]
+    slugs += ["adult-education-grows", "how-spam-filters-work", "ban-on-tobacco-ads"]
+    pages = [(f"http://news.net/story/{slug}", f"<p>{prose(at, 90)}") for at, slug in enumerate(slugs)]
+    pages += [(f"http://unread.net/story/{slug}", None) for slug in slugs]
+    pages += [(f"http://news.net/tag/{slug}", "<p>" + "buy now " * 40) for slug in slugs[:20]]
+    pages += [(f"http://news.net/print/{slug}", prose(1, 90).replace(" ", " &amp;# ")) for slug in slugs[:20]]
+    rows = [{"page_id": at, "url": url, "html": html} for at, (url, html) in enumerate(pages)]
+    judged = jobs.url_verdicts(spark, write_tables(tmp_path, pages=rows))
+    assert rows_of(judged.groupBy("host", "template", "verdict").count()) == [
+        ("news.net", "/story/*", "allow", 303),
+        ("news.net", "/{print..tag}/*", "block", 40),
+        ("unread.net", "/story/*", "allow", 303),
+    ]
+
+
+def test_of_two_rules_as_long_the_blocking_one_wins(spark):
+    rules = [urls.Rule(urls.ALLOW, "a.net", "/"), urls.Rule(urls.BLOCK, "net", "/xy")]
+    ruling = urls.longest_rule(F.lit("a.net"), F.lit("/xyz"), rules)
+    assert spark.range(1).select(ruling).first()[0] == ("net/xy", urls.BLOCK)
