@@ -1,11 +1,14 @@
 """Benchmark decontamination: rare n-grams join passages to test items, and local alignment scores each pair.
 
-An n-gram is rare if its words seldom meet by chance, given how often each occurs in the whole corpus. Its own count
-would not do: an item that leaked into many documents would make its n-grams look common, and so hide itself.
+A seed is two words that are neighbours or have one between them, on either side, so that it outlasts even a change
+of every other word. It is rare if its words seldom meet by chance, given how often each occurs in the whole corpus.
+Its own count would not do: an item that leaked widely would make its n-grams look common, and so hide itself.
 Only seed hits are shuffled while the seeds and the list of suspects fit a broadcast. Beyond that, so are the n-grams
 and the texts that pass a Bloom filter of them.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -17,16 +20,21 @@ from coilyard.llm.lookups import join_sparse, sift
 from coilyard.operators.partitioning import attach_stored, fits_broadcast
 from coilyard.workspace import stage
 
-# Case, punctuation and spacing do not tell a copy from its item.
-TERM = r"[\p{L}\p{M}\p{N}]+"
+# Scripts that are written without spaces: Thai and Lao, Myanmar, Khmer, kana, and the Han ideographs.
+UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{323AF}"
+
+# Case, punctuation and spacing do not tell a copy from its item. In an unspaced script every character is a word.
+TERM = rf"[a-z0-9]++(?![^\x00-\x7F])|[\p{{L}}\p{{M}}\p{{N}}&&[^{UNSPACED}]]+|[\p{{L}}\p{{N}}]"
 
-SEED_WORDS = 3
+# How far a seed's second word is from its first. An item of one word is its own seed, at the distance 0.
+SEED_GAPS = (1, 2)
 
 # A seed is expected to hit by chance at most this often per corpus word, or is in the rarer half of its item.
 MAX_CHANCE = 1e-7
 
-# A passage needs this many seed hits, whose places in it drift by at most so many words from one to the next.
-MIN_HITS = 2
+# A passage needs this many seed hits, or one more if its item has many seeds, whose places in it drift by at most so
+# many words from one to the next.
+MIN_HITS, MANY_SEEDS = 2, 24
 MAX_DRIFT = 32
 
 MATCH, MISMATCH, GAP = 2, -1, -1
@@ -42,12 +50,12 @@ def _terms(text: str) -> Column:
     return F.regexp_extract_all(F.lower(or_empty(text)), F.lit(TERM), 0)
 
 
-def _places(frame: DataFrame, *keep: str) -> DataFrame:
-    """One row per ``place`` in ``terms`` where an n-gram begins, with its hash ``gram`` and each ``term_<i>``."""
-    places = frame.select(*keep, "terms", F.posexplode("terms").alias("place", "term_0"))
-    following = {f"term_{step}": F.get("terms", F.col("place") + step) for step in range(1, SEED_WORDS)}
-    places = places.where(F.col("place") + SEED_WORDS <= F.size("terms")).withColumns(following)
-    return places.withColumn("gram", F.xxhash64("term_0", *following)).drop("terms")
+def _places(frame: DataFrame, gaps: Sequence[int], *keep: str) -> DataFrame:
+    """One row per ``place`` in ``terms`` and ``gap``, with the words ``first`` and ``second`` as ``gram``."""
+    places = frame.select(*keep, "terms", F.posexplode("terms").alias("place", "first"))
+    places = places.withColumn("gap", F.explode(F.lit(list(gaps)))).where("place + gap < size(terms)")
+    second = F.when(F.col("gap") > 0, F.get("terms", F.col("place") + F.col("gap")))
+    return places.withColumn("second", second).withColumn("gram", F.xxhash64("first", "second")).drop("terms")
 
 
 def smith_waterman(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
@@ -93,27 +101,29 @@ def _seeds(corpus: DataFrame, items: DataFrame) -> DataFrame:
     counts = stage(_term_counts(corpus, items))
     n_terms = counts.agg(F.sum("count")).first()[0] or 1
 
-    grams = _places(items, "item", "n_words")
-    hashes = F.array(*(F.xxhash64(f"term_{step}") for step in range(SEED_WORDS)))
+    grams = _places(items, (0, *SEED_GAPS), "item", "n_words").where("gap > 0 OR n_words = 1")
+    hashes = F.transform(F.array_compact(F.array("first", "second")), lambda term: F.xxhash64(term))
     log_chance = F.sum(F.log(F.col("count") / n_terms).cast("decimal(12, 6)"))
     possible = (
         attach_stored(grams.withColumn("hash", F.explode(hashes)), counts, ["hash"])
-        .groupBy("gram", "item", "n_words", F.col("place").alias("offset"))
+        .groupBy("gram", "gap", "item", "n_words", F.col("place").alias("offset"))
         .agg(log_chance.alias("log_chance"), F.count("*").alias("n_found"))
-        .where(F.col("n_found") == SEED_WORDS)
+        .where("n_found = least(n_words, 2)")
     )
     shared = possible.join(grams.groupBy("gram").count(), "gram")
     chances = shared.withColumn("chance", F.exp("log_chance") * F.col("count"))
     of_item = Window.partitionBy("item")
     ranked = chances.withColumn("rank", F.percent_rank().over(of_item.orderBy("chance")))
     rare = ranked.where((F.col("chance") <= MAX_CHANCE) | (F.col("rank") <= 0.5))
-    needed = F.least(F.count("*").over(of_item), F.lit(MIN_HITS))
+    n_seeds = F.count("*").over(of_item)
+    needed = F.when(n_seeds >= MANY_SEEDS, MIN_HITS + 1).otherwise(F.least(n_seeds, F.lit(MIN_HITS)))
     return rare.select("gram", "item", "n_words", "offset", needed.alias("needed"))
 
 
 def _hits(corpus: DataFrame, seeds: DataFrame) -> DataFrame:
     """Every ``place`` of a seed in a document. Where seeds are shuffled, those of a widely leaked item are salted."""
-    grams = _places(corpus, "doc_id").select("doc_id", "place", "gram")
+    gaps = SEED_GAPS if seeds.where("n_words = 1").isEmpty() else (0, *SEED_GAPS)
+    grams = _places(corpus, gaps, "doc_id").select("doc_id", "place", "gram")
     if fits_broadcast(seeds):
         return grams.join(F.broadcast(seeds), "gram")
     likely, _ = sift(grams, seeds, "gram")
@@ -175,9 +185,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, min_similarity: fl
     copy), its item, and its words from ``start_word`` up to ``end_word``, counted from 0. ``similarity`` is the best
     one's, or 0.
 
-    Null texts are empty. Items of fewer words than a seed match nothing, and items with equal words are one, under
-    their least id. Rows that share a ``doc_id`` are one document, rows without one are left out, and further columns
-    are ignored. No documents give no rows, and an empty benchmark contaminates nothing.
+    Of equally similar leaks, the greater item id and then the later one comes first. Null texts are empty, and very
+    long ones are searched whole. An item of under eight words must be copied verbatim, one without words matches
+    nothing, and items with equal words are one, under their least id. Rows that share a ``doc_id`` are one document,
+    rows without one are left out, and further columns are ignored. No documents give no rows, and an empty benchmark
+    contaminates nothing.
     """
     docs = one_row_per_id(docs, "doc_id")
     leak = F.struct("similarity", "item_id", "start_word", "end_word")

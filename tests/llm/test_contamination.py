@@ -1,5 +1,8 @@
 """Decontamination on planted copies, and its alignment against the plain table."""
 
+import random
+from itertools import product
+
 import numpy as np
 import pytest
 
@@ -10,6 +13,7 @@ from tests.llm.support import ODD_TEXTS, documents, in_order, prose
 from tests.support import read_rows, rows_of, shared_tables
 
 ITEMS = "item_id long, text string"
+UNSPACED = "世界上最长的河流流经多少个国家"
 
 
 def plain_score(item: list, passage: list) -> int:
@@ -44,12 +48,16 @@ def test_edited_copies_are_found_and_chance_is_not(spark, monkeypatch, broadcast
         item[:12] + item[16:30] + ["some", "words", "put", "in"] + item[30:],
         item[20:] + item[:20],
         *[reworded(popular)] * 20,
+        ["Too", "short!"],
+        ["zyzzyva"],
+        [f"他问{UNSPACED}然后就走了"],
     ]
-    innocent = [item[:6], sorted(item), ["too", "short"], *[[]] * 30]
+    innocent = [item[:6], sorted(item), ["too", "very", "short"], [UNSPACED[:5]], *[[]] * 30]
     passages = enumerate(map(" ".join, copies + innocent), 10)
     texts = [f"{prose(seed, 30)} {passage} {prose(seed + 500, 30)}" for seed, passage in passages]
     texts += [*ODD_TEXTS, f"{prose(3, 60_000)} {' '.join(item)} {prose(4, 500)} {' '.join(popular)}"]
     items = [(7, " ".join(item)), (9, " ".join(item)), (8, " ".join(popular)), (5, "too short"), (6, None), (None, "")]
+    items += [(3, "Zyzzyva?"), (4, UNSPACED)]
     found = in_order(contamination.find_contamination(documents(spark, texts), small_frame(spark, items, ITEMS)))
 
     assert [row.doc_id for row in found if row.contaminated] == [*range(len(copies)), len(texts) - 1]
@@ -60,6 +68,39 @@ def test_edited_copies_are_found_and_chance_is_not(spark, monkeypatch, broadcast
     assert {(leak.item_id, leak.start_word) for leak in found[-1].leaks} == {(7, 60_000), (8, 60_540)}
 
 
+EDITS = {
+    "every second word": lambda at, word, draw: "changed" if at % 2 else word,
+    "every third word": lambda at, word, draw: "changed" if at % 3 == 2 else word,
+    "every third left out": lambda at, word, draw: "" if at % 3 == 2 else word,
+    "a word after each": lambda at, word, draw: f"{word} um",
+    "three in ten at random": lambda at, word, draw: draw.choice(["changed", "", f"{word} um", *[word] * 7]),
+}
+
+
+def test_recall_against_aligning_every_document_with_every_item(spark, record_property):
+    draw, numbers = random.Random(6), {}
+    items = [prose(900 + at, 14 + 3 * at) for at in range(20)]
+    copies = [
+        (kind, f"{prose(at, 40)} {' '.join(edit(*pair, draw) for pair in enumerate(item.split()))} {prose(~at, 40)}")
+        for at, ((kind, edit), item) in enumerate(product(EDITS.items(), items))
+    ]
+
+    def numbered(text: str) -> np.ndarray:
+        return np.array([numbers.setdefault(word, len(numbers)) for word in text.split()])
+
+    def leaks(item: np.ndarray, text: str) -> bool:
+        return contamination.smith_waterman(item, numbered(text))[0] >= 2 * min(max(len(item) / 2, 8), 13)
+
+    pairs = product(enumerate(copies), enumerate(map(numbered, items)))
+    expected = {(doc_id, item_id): kind for (doc_id, (kind, text)), (item_id, item) in pairs if leaks(item, text)}
+    docs, benchmark = documents(spark, [text for _, text in copies]), small_frame(spark, [*enumerate(items)], ITEMS)
+    rows = contamination.find_contamination(docs, benchmark).collect()
+    found = {(row.doc_id, leak.item_id) for row in rows for leak in row.leaks}
+    hits = {kind: [pair in found for pair, own in expected.items() if own == kind] for kind in EDITS}
+    record_property("found", {kind: f"{sum(own)} of {len(own)}" for kind, own in hits.items()})
+    assert found <= set(expected) and all(own and np.mean(own) >= 0.9 for own in hits.values())
+
+
 def test_exactly_the_documents_with_an_item_are_flagged(spark):
     data = shared_tables("sf0.01")
     items = [" ".join(item["text"].lower().split()) for item in read_rows(data, "benchmark")]
