@@ -49,8 +49,8 @@ def word_occurrences(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame
     Further columns are ignored.
     """
     runs = F.regexp_extract_all(or_empty("text"), F.lit(f"{LETTER}{{{max(min_length, 1)},}}"), 0)
-    is_ascii = F.octet_length("run") == F.length("run")
-    word = F.when(is_ascii, F.lower("run")).otherwise(F.translate("run", string.ascii_uppercase, string.ascii_lowercase))
+    letter_by_letter = F.translate("run", string.ascii_uppercase, string.ascii_lowercase)
+    word = F.when(F.octet_length("run") == F.length("run"), F.lower("run")).otherwise(letter_by_letter)
     return docs.select("doc_id", F.explode(runs).alias("run")).select("doc_id", word.alias("word"))
 
 
