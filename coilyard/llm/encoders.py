@@ -3,27 +3,25 @@
 import os
 import re
 from dataclasses import dataclass
-from itertools import chain, count
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, pre_tokenizers
 
+from coilyard.llm import batches
+from coilyard.llm.byte_pairs import PRINTABLE_BYTES
 from coilyard.operators.partitioning import share
 
-# The bytes that a byte-level vocabulary writes as themselves. The others are written, in order, from U+0100 on.
-VISIBLE_BYTES = frozenset([*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)])
-
 # How SentencePiece writes a space.
 SPACE_MARK = "▁"
 
-# A library takes a hundred times a text's size in memory, so it is given a long one in parts of about this length.
-PART_CHARS = 2**16
-
-_AFTER_WORD = re.compile(r"(?<=[!-~]) (?=.)", re.DOTALL)
+# A library takes a hundred times a text's size in memory, so it is given this many words at a time.
+WORDS_AT_ONCE = 512
 
 
 @dataclass(frozen=True)
@@ -45,26 +43,50 @@ class Encoder:
     def id_type(self) -> np.dtype:
         return np.min_scalar_type(self.size - 1)
 
-    def encode(self, texts: list[str]) -> pa.Array:
-        """The ids of a space followed by each text, without special tokens, whose strings are plain text."""
-        tokenizer, cut = self.shared.value[0], list(map(self._parts, texts))
-        if isinstance(tokenizer, Tokenizer):
-            # A task has one core, and the second setting does not survive pickling.
-            os.environ["TOKENIZERS_PARALLELISM"], tokenizer.encode_special_tokens = "false", True
-            each = (tokenizer.encode_batch_fast([f" {part}"], add_special_tokens=False) for part in chain(*cut))
-            ids = [np.array(encoding.ids, self.id_type) for (encoding,) in each]
-        else:
-            ids = [np.array(tokenizer.encode(part), self.id_type) for part in chain(*cut)]
-        bounds = np.cumsum([0, *map(len, ids)])[np.cumsum([0, *map(len, cut)])]
-        return pa.LargeListArray.from_arrays(bounds, np.concatenate(ids))
-
-    def _parts(self, text: str) -> list[str]:
-        """Stretches that spaces join into the text. Encoding puts each of those spaces back."""
-        parts, start = [], 0
-        while self.keeps_words_apart and (space := _AFTER_WORD.search(text, start + PART_CHARS)):
-            parts.append(text[start : space.start()])
-            start = space.end()
-        return [*parts, text[start:]]
+    def encode(self, spaced: pa.Array) -> pa.Array:
+        """The ids of UTF-8 texts that each begin with a space, without special tokens, whose strings are plain text.
+
+        Every distinct word among them is encoded once.
+        """
+        data, bounds = batches.join_bytes(spaced, np.uint8)
+        begins = np.zeros(len(data) + 1, bool)
+        begins[1:-1] = self.keeps_words_apart & (data[1:] == ord(" ")) & _is_visible(data[:-1])
+        begins[bounds[1:] - 1], begins[bounds] = False, True
+        starts = np.flatnonzero(begins)
+        words = batches.cut_bytes(data, starts).dictionary_encode()
+        in_place = self._encode_words(words.dictionary).take(words.indices)
+        return pa.LargeListArray.from_arrays(in_place.offsets.take(np.searchsorted(starts, bounds)), in_place.values)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Words are encoded in runs and parted again by their sizes, or one by one if a run's tokens lose bytes."""
+        data, bounds = batches.join_bytes(words, np.uint8)
+        sizes = pc.binary_length(self.token_bytes).to_numpy()
+        # After anything but visible ASCII, such as a line break that ends a text, a space might not be a border.
+        ends_run = ~(self.keeps_words_apart & _is_visible(data[bounds[1:] - 1]))
+        ends_run[WORDS_AT_ONCE - 1 :: WORDS_AT_ONCE] = ends_run[-1] = True
+        ids, counts = [], []
+        for first, last in pairwise([0, *(1 + np.flatnonzero(ends_run))]):
+            borders = bounds[first : last + 1]
+            run = self._ids(data[borders[0] : borders[-1]])
+            ends = borders[0] + np.append(0, sizes[run].cumsum())
+            places = np.searchsorted(ends, borders)
+            is_exact = ends[-1] == borders[-1] and (ends[places] == borders).all()
+            parts = [run] if is_exact else [self._ids(data[start:end]) for start, end in pairwise(borders)]
+            counts.append(np.diff(places) if is_exact else list(map(len, parts)))
+            ids += parts
+        return pa.LargeListArray.from_arrays(np.concatenate([[0], *counts]).cumsum(), np.concatenate(ids))
+
+    def _ids(self, spaced: np.ndarray) -> np.ndarray:
+        tokenizer, text = self.shared.value[0], spaced.tobytes().decode()
+        if isinstance(tokenizer, SentencePieceProcessor):
+            return np.array(tokenizer.encode(text[1:]), self.id_type)
+        # A task has one core, and the second setting does not survive pickling.
+        os.environ["TOKENIZERS_PARALLELISM"], tokenizer.encode_special_tokens = "false", True
+        return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.id_type)
+
+
+def _is_visible(data: np.ndarray) -> np.ndarray:
+    return (data >= ord("!")) & (data <= ord("~"))
 
 
 def load_encoder(spark: SparkSession, path: str) -> Encoder:
@@ -81,7 +103,7 @@ def _read_byte_level(path: str) -> tuple[Tokenizer, list[bytes]]:
     tokenizer.no_truncation()
     tokenizer.no_padding()
     stand_ins = count(0x100)
-    byte_of = {chr(byte if byte in VISIBLE_BYTES else next(stand_ins)): bytes([byte]) for byte in range(256)}
+    byte_of = {chr(byte if byte in PRINTABLE_BYTES else next(stand_ins)): bytes([byte]) for byte in range(256)}
     entries = (tokenizer.id_to_token(number) or "" for number in range(tokenizer.get_vocab_size()))
     return tokenizer, [b"".join(byte_of.get(letter) or letter.encode() for letter in entry) for entry in entries]
 

@@ -26,7 +26,9 @@ from coilyard.workspace import stage, staged
 # Tasks get the counts of this many of the most frequent pairs, 32 MB at most. Rarer pairs are looked up by a join.
 SHARED_PAIRS = 1_900_000
 
-_SLICE_BYTES = 2**20
+# Encoding takes several slices at once, as it gains from the words that repeat among them.
+_SLICE_BYTES, _ENCODED_SLICES = 2**20, 16
+
 _NO_TWIN = -1
 _PARTIAL_COUNTS = "twins array<long>, pair array<long>, n_documents array<long>"
 _FIGURES = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
@@ -143,13 +145,12 @@ def align_tokens(docs: DataFrame, a: Encoder, b: Encoder) -> Alignment:
 def _encode(texts: pa.Array, a: Encoder, b: Encoder) -> pa.Array:
     """Both lists of ids of each text as packed numbers. They are empty unless both spell a space plus the text."""
     parts, nothing = [], pa.scalar(b"", pa.large_binary())
-    for rows in batches.slices(texts, _SLICE_BYTES):
-        some = batches.strings(texts[rows])
-        wanted = pa.array([f" {text}".encode() if text else None for text in some], pa.large_binary())
-        lists, is_exact = [a.encode(some), b.encode(some)], np.ones(len(some), bool)
+    for rows in batches.slices(texts, _ENCODED_SLICES * _SLICE_BYTES):
+        spaced = pa.array([f" {text}".encode() for text in batches.strings(texts[rows])], pa.large_binary())
+        lists, is_exact = [a.encode(spaced), b.encode(spaced)], pc.binary_length(spaced).to_numpy() > 1
         for ids, encoder in zip(lists, (a, b)):
             spellings = pa.LargeListArray.from_arrays(ids.offsets, encoder.token_bytes.take(ids.values))
-            is_exact &= np.array(pc.equal(pc.binary_join(spellings, nothing), wanted).fill_null(False))
+            is_exact &= np.array(pc.equal(pc.binary_join(spellings, nothing), spaced))
         packed = (batches.cut_bytes(ids.values.to_numpy(), ids.offsets.to_numpy()) for ids in lists)
         kept = [pc.if_else(is_exact, ids, nothing).cast(pa.binary()) for ids in packed]
         parts.append(pa.StructArray.from_arrays(kept, ["a", "b"]))
@@ -213,7 +214,8 @@ def _look_up(known: Broadcast, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarra
 def _rare_links(a: Encoder, b: Encoder, known: Broadcast, parts: Iterator[pa.RecordBatch]) -> Iterator:
     for links in _aligned(parts, a, b):
         is_rare = _look_up(known, links.pair)[0] == 0
-        yield pa.record_batch({"row": links.documents["row"].take(links.document[is_rare]), "pair": links.pair[is_rare]})
+        rows = links.documents["row"].take(links.document[is_rare])
+        yield pa.record_batch({"row": rows, "pair": links.pair[is_rare]})
 
 
 def _numerals(size: int) -> pa.Array:

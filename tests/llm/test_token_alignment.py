@@ -60,7 +60,7 @@ def plain_alignment(texts: list[str | None]) -> tuple[list[tuple], Counter]:
 def test_odd_texts_align_as_byte_by_byte(spark, monkeypatch, shared_pairs):
     monkeypatch.setattr(token_alignment, "SHARED_PAIRS", shared_pairs)
     monkeypatch.setattr(token_alignment, "_SLICE_BYTES", 500)
-    monkeypatch.setattr(encoders, "PART_CHARS", 3)
+    monkeypatch.setattr(encoders, "WORDS_AT_ONCE", 7)
     texts = [*ODD_TEXTS, *AWKWARD, " ".join(AWKWARD[1:]), *(prose(seed % 9, 80) for seed in range(12)), prose(9, 9000)]
     ids = [None, 1, 1, *range(3, len(texts))]
     docs = small_frame(spark, list(zip(ids, texts)), "doc_id long, text string").withColumn("row", F.lit("mine"))
