@@ -20,6 +20,7 @@ from coilyard.functions.draws import uniform_draw
 from coilyard.functions.records import small_frame
 from coilyard.llm import batches
 from coilyard.llm.frames import with_fields
+from coilyard.operators.partitioning import share
 
 UNDETERMINED = "und"
 
@@ -280,5 +281,9 @@ def identify_languages(
     with score 0. Each row is judged by its text alone, so repeated rows stay; an empty table gives an empty result.
     """
     slice_bytes = batches.SLICE_BYTES * 4 // max(4, len(model.languages))
-    identify = batches.per_slice(lambda texts: _identify(texts, model, switch_penalty), VERDICT, slice_bytes)
-    return with_fields(docs, identify(text))
+    shared = share(docs.sparkSession, vars(model))
+
+    def identify(texts: list[str]) -> list[tuple]:
+        return _identify(texts, LanguageModel(**shared.value), switch_penalty)
+
+    return with_fields(docs, batches.per_slice(identify, VERDICT, slice_bytes)(text))

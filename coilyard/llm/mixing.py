@@ -81,7 +81,7 @@ def mix_sources(
 
     A null source is a source of its own, and one that a mapping of weights lacks gives nothing. Null and empty texts
     have size 0 and are never taken. Rows that share a ``doc_id`` are one document, and rows without one are left
-    out. An empty table gives an empty mix.
+    out. A very long text runs over as many blocks as it needs. An empty table gives an empty mix.
     """
     docs = one_row_per_id(docs, "doc_id")
     size = F.size(words("text")) if size is None else F.greatest(size, F.lit(0))

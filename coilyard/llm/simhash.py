@@ -105,7 +105,8 @@ def near_duplicate_groups(
 
     Fingerprints link at up to ``max_distance`` differing bits, and a component is named by its least id. Null and
     empty texts share the fingerprint zero, which links like any other. Rows that share an id are one document, rows
-    without an id are left out, and further columns are ignored. An empty table gives an empty result.
+    without an id are left out, and further columns are ignored. A very long text counts with all its shingles. An empty
+    table gives an empty result.
     """
     return _groups(one_row_per_id(docs, "doc_id"), shingle_words, max_distance)
 

@@ -34,7 +34,7 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) ->
     Of pages with equal payloads of at least ``min_revisit_bytes``, the least id is a response and the others revisit
     it. Only digests are grouped to find them. A null html is an empty payload, a null or empty URL is ``about:blank``
     and a null time is the start of 1970. Rows that share an id are one page, rows without one are left out, and
-    further columns are ignored. An empty table gives a folder without records.
+    further columns are ignored. A very long page is one whole record. An empty table gives a folder without records.
     """
     captured_at = F.coalesce(F.col("captured_at").cast("timestamp_ntz"), F.lit("1970-01-01").cast("timestamp_ntz"))
     captures = one_row_per_id(pages, "page_id").select(

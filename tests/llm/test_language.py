@@ -93,3 +93,23 @@ def test_without_labels_everything_is_undetermined(spark):
     docs = small_frame(spark, [(1, None, "some words")], LABELLED)
     found = language.identify_languages(docs, language.fit_language_model(docs))
     assert rows_of(found.select("lang_pred", "score", "n_letters")) == [("und", 0.0, 9)]
+
+
+def test_word_scores_are_those_of_plainly_counted_ngrams(spark):
+    samples = {"en": "the cat sat on the mat", "fr": "le chat est sur le mat"}
+
+    def ngrams(word: str) -> list[tuple]:
+        places = product(range(language.NGRAM_ORDERS), range(len(word) + 1))
+        return [(order, f"{word} "[max(end - order, 0) : end + 1]) for order, end in places]
+
+    def plain_scores(word: str) -> np.ndarray:
+        seen = [[gram for known in text.split() for gram in ngrams(known)] for text in samples.values()]
+        shares = np.array([[grams.count(gram) / len(grams) for gram in ngrams(word)] for grams in seen])
+        smoothed = (1 - language.SMOOTHING) * shares + language.SMOOTHING / 2**language.BUCKET_BITS
+        scores = np.log(smoothed).sum(axis=1) / language.NGRAM_ORDERS
+        return np.maximum(scores - scores.max(), -language.MAX_WORD_EVIDENCE)
+
+    docs = small_frame(spark, [(0, *sample) for sample in samples.items()], "doc_id long, lang string, text string")
+    words = ["the", "chat", "mat", "at", "set", "zzz"]
+    found = language.Words([" ".join(words).title()]).scores(language.fit_language_model(docs))
+    np.testing.assert_allclose(found, list(map(plain_scores, words)), atol=1e-4)

@@ -105,3 +105,26 @@ def test_notices_of_a_whole_table(spark):
     expected = {(doc["doc_id"], name) for doc in docs for phrase, name in phrases.items() if phrase in doc["text"]}
     found = jobs.license_notices(spark, shared_tables("sf0.01")).selectExpr("doc_id", "explode(notices.license)")
     assert set(rows_of(found)) == expected != set()
+
+
+def test_coverage_is_the_longest_common_subsequence_of_a_template_of_distinct_words(spark):
+    draw, wording = random.Random(8), list(dict.fromkeys(prose(3, 90).split()))[:40]
+
+    def edited() -> list[str]:
+        words = [part for word in wording for part in draw.choice([[], [word, "also"], *[[word]] * 25])]
+        words.insert(draw.randrange(len(words)), words.pop(draw.randrange(len(words))))
+        return words
+
+    def in_common(words: list[str]) -> int:
+        row = [0] * (len(words) + 1)
+        for ours in wording:
+            above, row = row, [0]
+            for at, theirs in enumerate(words):
+                row.append(above[at] + 1 if ours == theirs else max(above[at + 1], row[at]))
+        return row[-1]
+
+    # Two made-up licenses with the same wording, of which the first must win.
+    twins = [license_texts.Template(name, license_texts.TERMS[0], f"[granted] {' '.join(wording)}") for name in "BA"]
+    copies = [edited() for _ in range(30)]
+    found = in_order(licenses.scan_licenses(documents(spark, [f"granted {' '.join(it)}" for it in copies]), twins))
+    assert [(row.license, row.coverage) for row in found] == [("B", (1 + in_common(words)) / 41) for words in copies]

@@ -94,3 +94,15 @@ def test_twice_as_many_points_as_blocks_reach_every_block():
     for n_blocks in [*range(1, 700), 10_945, 10_946, 75_024]:
         points = np.arange(1, 2 * n_blocks + 1) * float(mixing.GOLDEN_FRACTION) % 1
         assert len(np.unique(np.floor(points * n_blocks))) == n_blocks
+
+
+def test_slots_are_those_of_the_golden_ratio_points_taken_one_by_one(spark):
+    docs = spark.range(90).selectExpr("id AS doc_id", "char(97 + id % 3) AS source", "repeat('word ', 16) AS text")
+    pieces = mixing.mix_sources(docs, (5, 2, 1), block_tokens=10).pieces.join(docs, "doc_id")
+    stretches = "a" * 90 + "b" * 36 + "c" * 18
+    blocks_left, expected = Counter(stretches), []
+    for slot in range(2 * len(stretches)):
+        source = stretches[int((slot + 1) * (5**0.5 - 1) / 2 % 1 * len(stretches))]
+        expected += [(slot, source, 10)] * (blocks_left[source] > 0)
+        blocks_left[source] -= 1
+    assert rows_of(pieces.groupBy("slot", "source").sum("n_tokens")) == expected

@@ -1,5 +1,6 @@
 """The corpus pipeline stage by stage, and every corpus job on empty tables."""
 
+import random
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -32,6 +33,7 @@ def test_each_stage_drops_its_own_cases(spark, tmp_path):
     planted = [
         (clean, None),
         (" ".join(words[::-1]), None),
+        (" ".join(random.Random(0).choices(words, k=150_000)), None),
         (None, "language_id"),
         ("12 345 " * 60, "language_id"),
         ("Это текст на языке, которого нет среди меток. " * 9, "language_id"),
