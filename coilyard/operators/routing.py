@@ -1,13 +1,16 @@
 """Delivery routes on the road graph. All operators take points that are already snapped to their ``node``."""
 
+from dataclasses import replace
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coilyard.operators.graph import TiledGraph
-from coilyard.operators.partitioning import attach, largest_group, number_rows, unordered_pairs
+from coilyard.operators.partitioning import attach, attach_stored, largest_group, number_rows, unordered_pairs
 from coilyard.operators.paths import shortest_paths
 from coilyard.operators.tours import plan_tours
-from coilyard.workspace import checkpoint
+from coilyard.workspace import checkpoint, stage
 
 ROUTE = "route_id"
 
@@ -17,19 +20,29 @@ START_TYPE = "depart"
 
 def distance_matrix(graph: TiledGraph, snapped: DataFrame) -> DataFrame:
     """The road distance between every two points of a route; null where there is no way."""
-    pairs = unordered_pairs(snapped.select(ROUTE, "point_id", "node"), [ROUTE], "point_id").selectExpr(
+    graph, stops = _with_numbered_nodes(graph, snapped.select(ROUTE, "point_id", "node"))
+    pairs = unordered_pairs(stops, [ROUTE], "point_id").selectExpr(
         ROUTE, "a.point_id AS point_a", "b.point_id AS point_b", "a.node AS first", "b.node AS second"
     )
     return _measure(graph, pairs).select(ROUTE, "point_a", "point_b", "distance")
 
 
-def _measure(graph: TiledGraph, pairs: DataFrame) -> DataFrame:
-    """Add the distance between nodes ``first`` and ``second``, searched from one end and once for all routes.
+def _with_numbered_nodes(graph: TiledGraph, stops: DataFrame) -> tuple[TiledGraph, DataFrame]:
+    """The same with numbers for node names. That takes joins of edges and stops, and makes their many pairs narrow."""
+    names = graph.edges.select(F.explode(F.array("a", "b"))).distinct()
+    numbers = stage(names.withColumn("_number", F.monotonically_increasing_id()))
+
+    def numbered(rows: DataFrame, column: str) -> DataFrame:
+        found = attach_stored(rows, numbers.toDF(column, "_number"), [column], "left")
+        return found.withColumn(column, F.col("_number")).drop("_number")
 
-    Pairs are cheaper to make again from their stops than to store.
-    """
+    return replace(graph, edges=stage(reduce(numbered, "ab", graph.edges))), numbered(stops, "node")
+
+
+def _measure(graph: TiledGraph, pairs: DataFrame) -> DataFrame:
+    """Add the distance between nodes ``first`` and ``second``, searched from one end and once for all routes."""
     ends = ["IF(first < second, first, second) AS source", "IF(first < second, second, first) AS node"]
-    directed = pairs.selectExpr("*", *ends).drop("first", "second")
+    directed = stage(pairs.selectExpr("*", *ends).drop("first", "second"))
     return directed.join(shortest_paths(graph, directed).drop("hops", "path").hint("merge"), ["source", "node"], "left")
 
 

@@ -201,3 +201,24 @@ def results(spark, tmp_path_factory) -> dict[str, Future]:
 def test_answer(results, name):
     rows = results[name].result()
     assert [tuple(approx(it, abs=1e-8) if type(it) is float else it for it in row) for row in rows] == ANSWERS[name][1]
+
+
+def test_a_domain_is_what_the_clean_coils_span(spark, tmp_path):
+    clean = [coil(1, -1, 1, -1, 1), coil(2, 1, 1, 1, -1), *[coil(3, 0, -1, 0, 1)] * 2]
+    unclean = [coil(4, 9, 0, 0, 1), coil(5, 2, 2, 2, 1) | {"ts": LATER, "metal": "C"}]
+    domain = jobs()["model_domain"](spark, write_tables(tmp_path, coils=clean + unclean))
+    found = {row.term: row[2:] for row in domain.collect()}
+    assert len(found) == 11 and found["esort_2"] == (12, 12, 3)
+    assert [found[term] for term in ("larg", "epentr_1", "esort_7")] == [(900, 1100, 3), (29, 31, 3), (2.875, 3.125, 3)]
+    assert (found["metal=A"], found["metal=B"]) == ((None, None, 2), (None, None, 1))
+
+
+def test_a_planted_power_law_is_found(spark, tmp_path):
+    weighed = [("m", tons, tons * 60 / math.sqrt(tons)) for tons in (1, 4, 9, 25)]
+    weighed += [("m", 0, 5), ("m", 3, -1), ("one weight", 2, 10), ("one weight", 2, 30)]
+    named = (dict(zip(("mill", "tonnage", "energy"), row)) for row in weighed)
+    coils = [coil(at, 0, 0, 0, 1) | own for at, own in enumerate(named)]
+    assert rows_of(jobs()["fit_power_law"](spark, write_tables(tmp_path, coils=coils))) == [
+        ("m", 4, approx(60), approx(-0.5), approx(1)),
+        ("one weight", 2, None, None, None),
+    ]
