@@ -76,6 +76,15 @@ def test_every_tour_is_stored_with_a_bound_that_holds(spark, tmp_path):
             assert figures.is_optimal and figures.lower_bound == approx(least_tour_length(distances))
 
 
+def test_a_tour_too_long_for_one_task_is_bounded_by_its_tree(spark, monkeypatch):
+    monkeypatch.setattr(certificates.tours, "SECTION_PLACES", 60)
+    stops = spark.range(100).selectExpr("1 AS ring", "id", "cos(id * pi() * 0.74) AS x", "sin(id * pi() * 0.74) AS y")
+    visits = certificates.certify_tours(stops, "ring", "id").toPandas()
+    side, figures = 2 * math.sin(math.pi / 100), visits.iloc[0]
+    assert sorted(visits.position) == list(range(1, 101)) and figures.gap <= 0.1
+    assert (figures.tree_length, figures.lower_bound) == approx((99 * side, 100 * side))
+
+
 def test_a_tour_that_repeats_a_stop_is_refused(spark):
     stops = small_frame(spark, [(1, "a"), (1, "b")], "tour int, stop string")
     visits = small_frame(spark, [(1, "a", 1, 2), (1, "a", 2, 2)], "tour int, stop string, position int, n_stops int")
