@@ -2,7 +2,7 @@
 
 import json
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import cached_property
 
 import numpy as np
@@ -124,6 +124,11 @@ class TreeModel:
         """The numerics, then an indicator ``factor=level`` for every known level."""
         return [term for term in self.grid.terms if term]
 
+    def first_trees(self, n_trees: int) -> "TreeModel":
+        """A boosted model as it was after so many trees."""
+        nodes = {name: column[self.nodes["tree"] < n_trees] for name, column in self.nodes.items()}
+        return replace(self, settings=replace(self.settings, n_trees=n_trees), nodes=nodes)
+
     def prediction(self) -> Column:
         """The model's output; null where a factor is missing."""
         grid, base, shared = self.grid, self.base, self.shared_masks

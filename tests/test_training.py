@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
+from coilyard.functions.draws import choice
 from coilyard.kernels.trees import Settings
 from coilyard.mill import FIRST_STAND, POWER_SPECS, SECOND_STAND
 from coilyard.operators import tree_training, tuning
@@ -179,6 +180,15 @@ def test_trials_that_share_a_fit_score_as_they_would_alone(rows):
     assert together[0].trees_used == 3
 
 
+def test_the_first_trees_of_an_early_refit_are_the_best_trial_refitted(spark, rows, monkeypatch):
+    # With the score turned round, the trial with the fewest trees wins.
+    monkeypatch.setattr(tuning, "trial_score", lambda rmse_train, _: -rmse_train)
+    study = tuning.Study(range(2, 5), {"max_depth": choice(2)}, Settings(row_share=0.6), n_trials=3, n_fits=1)
+    binned = binned_rows(rows, HELD_OUT)
+    tuned, alone = tuning.tune(binned, study)[1], tree_training.fit_ensemble(binned, Settings(2, 2, row_share=0.6))
+    assert tuned.settings == alone.settings and np.array_equal(tuned.nodes["value"], alone.nodes["value"])
+
+
 def test_a_trial_keeps_its_best_count_before_its_patience_runs_out():
     curve = [(0.0, error) for error in (9, 7, 7, 8, 6, 8, 8, 8, 1)]
     assert [tuning.trees_used(curve, patience) for patience in (None, 2, 3, 4)] == [9, 2, 5, 9]
