@@ -103,6 +103,11 @@ def modified_at(spark: SparkSession, path: str) -> datetime:
     return datetime.fromtimestamp(file_system.getFileStatus(place).getModificationTime() / 1000, UTC)
 
 
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    file_system, folder = _locate(spark, path)
+    return file_system.getContentSummary(folder).getLength()
+
+
 def list_folder(spark: SparkSession, path: str, most: int | None = None) -> list[str]:
     """The names directly inside a folder of any Hadoop file system; none if it does not exist."""
     file_system, folder = _locate(spark, path)
