@@ -16,7 +16,8 @@ from coilyard.operators.domain import sensitivity
 from coilyard.operators.features import polynomial_terms, term_value
 from coilyard.operators.moments import cell_moments
 from coilyard.operators.partitioning import attach, spread
-from coilyard.sources.tables import list_folder, read_stored, store, store_partitions
+from coilyard.sources.tables import list_folder, read_stored, store
+from coilyard.sources.versions import Versions
 from coilyard.spec import ModelSpec
 from coilyard.workspace import checkpoint
 
@@ -102,14 +103,14 @@ class LinearModel:
         return self.save(path)
 
     def save_each(self, path: str) -> "LinearModel":
-        """Like ``save``, but the stored models of other groups stay, and are part of the copy."""
+        """Publish these models as the next version at ``path``. Other groups keep theirs, also in the copy."""
         stored = store_each(self.table, path, self.by)
         return replace(self, table=stored.where(F.col("target") == self.design.target))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, target: str | None = None) -> "LinearModel":
-        """Read stored models. ``target`` picks one from a table that holds several."""
-        table = spark.read.parquet(path).drop("model_name")
+        """Read stored models, in their current version if they have several. ``target`` picks one target's."""
+        table = spark.read.parquet(Versions(spark, path).resolve())
         table = table.where(F.col("target") == target) if target else table
         designs = table.select("target", "numerics", "categories", "degree").distinct().take(2)
         if len(designs) != 1:
@@ -271,16 +272,27 @@ def with_model_name(frame: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def store_each(models: DataFrame, path: str, by: Sequence[str] = ()) -> DataFrame:
-    """Store each target's and group's model in a partition of its own, and return all models at ``path``.
+    """Publish a version in which these models replace those of their targets and groups, and return all its models.
 
-    Fails unless every parameter is read back bit for bit, which makes the stored models predict as these do.
+    All are replaced at once, and only after every parameter was read back bit for bit, which makes the stored models
+    predict as these do. Until then the earlier version stays current.
     """
-    named = checkpoint(with_model_name(models, by))
-    store_partitions(spread(named, "model_name"), path, ["model_name"])
-    stored = checkpoint(read_stored(named.sparkSession, path, named.schema))
-    if not named.subtract(stored).isEmpty():
-        raise OSError(f"the models read back from {path} differ from those written")
-    return stored.drop("model_name")
+    spark, models = models.sparkSession, checkpoint(models)
+
+    def save(current: str | None, folder: str) -> DataFrame:
+        merged = models
+        if current:
+            earlier = spark.read.parquet(current)
+            if earlier.columns != models.columns:
+                raise ValueError(f"the models at {path} are not grouped by {list(by)}")
+            is_replaced = [earlier[key].eqNullSafe(models[key]) for key in ["target", *by]]
+            merged = models.union(earlier.join(models, is_replaced, "left_anti"))
+        stored = store(merged, folder)
+        if not models.subtract(stored).isEmpty():
+            raise OSError(f"the models read back from {folder} differ from those written")
+        return stored
+
+    return Versions(spark, path).revise(save)[1]
 
 
 def _product(factors: Sequence[str]) -> str:

@@ -139,9 +139,8 @@ def save_model(spark: SparkSession, model: Model, path: str) -> Model:
 
 def model_folder(spark: SparkSession, path: str, version: int | None = None) -> str:
     """Where a version of a model lies, by default the current one. A model without versions lies at ``path`` itself."""
-    versions = Versions(spark, path)
     try:
-        return versions.folder(version) if version is not None or versions.numbers() else path
+        return Versions(spark, path).resolve(version)
     except VersionError as error:
         raise ModelError(str(error)) from error
 

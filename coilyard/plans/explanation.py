@@ -14,6 +14,7 @@ from coilyard.operators import attribution, series
 from coilyard.operators.cleaning import VALIDATION, clean, is_clean, is_usable, split_label
 from coilyard.operators.linear import Design, LinearModel, fit_several
 from coilyard.operators.rollups import ladder_sums
+from coilyard.operators.training import model_path, save_model
 from coilyard.plans.regression import fit_spec
 from coilyard.sources.exchange import write_listing
 from coilyard.sources.specs import load_specs, store_reasons
@@ -48,7 +49,7 @@ def explain_power_by_period(
     """Split each mill's mean power by shift, day and month into baseline, factor contributions and a remainder."""
     folder = job_folder(spark, output_dir)
     coils = read_coils(spark, data_dir, spec.columns).where(is_usable(spec))
-    model = fit_spec(coils, spec, ["mill"]).save(f"{folder}/models")
+    model = save_model(spark, fit_spec(coils, spec, ["mill"]), f"{folder}/models")
     explained = attribution.explain_rows(coils, model, ["mill", "ts"])
     means = attribution.mean_components(explained, ["mill"], model.design.factors, POWER_FREQUENCIES, offset)
     return store(means, f"{folder}/series", ["freq"])
@@ -71,7 +72,7 @@ def explain_specific_energy(
     """Split each mill's energy per ton, from minute to month, into baseline, factors, out-of-domain and remainder."""
     folder = job_folder(spark, output_dir)
     coils = metered(read_coils(spark, data_dir, ENERGY_COLUMNS))
-    model = specific_energy_model(coils).save(f"{folder}/model")
+    model = save_model(spark, specific_energy_model(coils), f"{folder}/model")
     explanation = attribution.SpecificExplanation(model, "tonnage", "energy")
     per_coil = store(explanation.rows(coils, COIL_KEYS), f"{folder}/coil_amounts")
     amounts = {name: F.col(name) for name in explanation.amounts}
@@ -116,7 +117,7 @@ def explain_consumption_by_spec(
     def explain(spec: ModelSpec) -> DataFrame:
         frequency, *columns = settings[spec.name]
         amounts = {name: F.col(column).cast("double") for name, column in zip(("production", "consumption"), columns)}
-        model = fit_spec(coils, spec).save(f"{folder}/models/{folder_name(spec.name)}")
+        model = save_model(spark, fit_spec(coils, spec), model_path(folder, spec.name))
         explanation = attribution.SpecificExplanation(model, *amounts, needs_production=False)
         per_coil = explanation.rows(metered(coils.withColumns(amounts), *amounts), COIL_KEYS)
         per_coil = store(per_coil, f"{folder}/coil_amounts/{folder_name(spec.name)}")

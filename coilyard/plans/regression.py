@@ -75,8 +75,8 @@ def fit_linear_per_mill(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, spec: ModelSpec = FIRST_STAND_WITH_CREW
 ) -> DataFrame:
     """Store one linear model per mill (by default with grade and crew effects), and list the mills without one."""
-    folder = job_folder(spark, output_dir)
-    model = fit_spec(read_coils(spark, data_dir, spec.columns), spec, ["mill"]).save(f"{folder}/models")
+    folder, coils = job_folder(spark, output_dir), read_coils(spark, data_dir, spec.columns)
+    model = save_model(spark, fit_spec(coils, spec, ["mill"]), f"{folder}/models")
     store(model.unfitted, f"{folder}/mills_without_model")
     return model.coefficients().select("mill", "term", "coefficient", "standardized", "n_rows")
 
@@ -105,11 +105,14 @@ def coefficient_significance(
 
 
 def fit_polynomial(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the quadratic model of the first stand on min-max scaled factors, together with its scaling."""
-    folder = job_folder(spark, output_dir)
+    """Store the quadratic model of the first stand on min-max scaled factors, in one version with its scaling."""
     coils, scales = scaled_first_stand(spark, data_dir)
-    store(scales, f"{folder}/scales")
-    model = fit_linear(clean(coils, FIRST_STAND), _SCALED_QUADRATIC).save(f"{folder}/model")
+
+    def save(version: str) -> LinearModel:
+        store(scales, f"{version}/scales")
+        return fit_linear(clean(coils, FIRST_STAND), _SCALED_QUADRATIC).save(f"{version}/model")
+
+    _, model = Versions(spark, f"{job_folder(spark, output_dir)}/polynomial").publish(save)
     term = F.regexp_replace("term", r"^([abc])\*([abc])$", "$1$2").alias("term")
     return model.coefficients().select(term, "coefficient", "n_rows", "r2")
 
@@ -192,7 +195,7 @@ def model_report(
     """Store each mill's linear model with a JSON report beside it, and return the report's figures."""
     folder = job_folder(spark, output_dir)
     coils = checkpoint(read_coils(spark, data_dir, spec.columns).where(in_period(spec)).drop("coil_id"))
-    model = fit_spec(coils, spec, ["mill"]).save(f"{folder}/models")
+    model = save_model(spark, fit_spec(coils, spec, ["mill"]), f"{folder}/models")
     reports = checkpoint(report.model_reports(coils, spec, model, datetime.now(UTC)))
     named, path = spread(with_model_name(reports, ["mill"]), "model_name"), f"{folder}/reports"
     replacing_writer(named, path, ["model_name"]).json(path, ignoreNullFields=False)

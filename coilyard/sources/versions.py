@@ -35,6 +35,10 @@ class Versions:
             raise VersionError(f"{self.path} has no version {number}")
         return f"{self.path}/{read_document(self.spark, self._pointer(number))}"
 
+    def resolve(self, number: int | None = None) -> str:
+        """Like ``folder``, except that what was stored without versions lies at ``path`` itself."""
+        return self.folder(number) if number is not None or self.numbers() else self.path
+
     def publish[Stored](self, save: Callable[[str], Stored]) -> tuple[int, Stored]:
         """Have ``save`` fill a new folder and then make that current. Returns its number and what ``save`` returned."""
         name = f"saves/{uuid.uuid4().hex}"
@@ -45,5 +49,16 @@ class Versions:
             number += 1
         return number, stored
 
+    def revise[Stored](self, save: Callable[[str | None, str], Stored]) -> tuple[int, Stored]:
+        """Like ``publish``, for a version that builds on the current one, whose folder or None ``save`` gets first.
+
+        If another writer publishes meanwhile, the revision is made again on top of theirs, so that neither is lost.
+        """
+        while True:
+            base, name = max(self.numbers(), default=0), f"saves/{uuid.uuid4().hex}"
+            stored = save(self.folder(base) if base else None, f"{self.path}/{name}")
+            if publish_document(self.spark, self._pointer(base + 1), name):
+                return base + 1, stored
+
     def _pointer(self, number: int) -> str:
         return f"{self.path}/versions/{number:06}"

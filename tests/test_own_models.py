@@ -16,6 +16,7 @@ from coilyard.kernels.trees import Settings
 from coilyard.mill import FIRST_STAND, SECOND_STAND
 from coilyard.operators import training
 from coilyard.operators.cleaning import clean
+from coilyard.operators.linear import Design, LinearModel, fit_linear
 from coilyard.operators.training import ModelError, load_model, model_path
 from coilyard.operators.tree_formulas import evaluated, whole_formula
 from coilyard.operators.tree_training import fit_trees
@@ -111,6 +112,37 @@ def test_a_stopped_save_leaves_the_earlier_version_current_and_a_rerun_completes
     assert versions.Versions(spark, path).numbers() == [1, 2]
 
 
+def test_groups_are_replaced_all_at_once_or_not_at_all(spark, tmp_path, monkeypatch):
+    def lines(slope: int, groups: str, by: str = "line") -> LinearModel:
+        rows = spark.range(9).selectExpr(f"explode(array({groups})) AS {by}", "double(id) AS x", f"{slope}D * id AS y")
+        return fit_linear(rows, Design("y", ["x"]), [by]).frozen()
+
+    def slopes(version: int | None = None) -> dict:
+        return dict(load_model(spark, str(tmp_path), version).terms().select("line", "coefficient").collect())
+
+    lines(2, "'a', 'b', NULL").save_each(str(tmp_path))
+    steeper = lines(5, "'b', 'c', NULL")
+    fail_once(monkeypatch, versions, "publish_document", on_call=1)
+    with pytest.raises(OSError, match="lost"):
+        steeper.save_each(str(tmp_path))
+    assert slopes() == approx({"a": 2, "b": 2, None: 2})
+    assert steeper.save_each(str(tmp_path)).table.count() == 4
+    assert slopes() == approx({"a": 2, "b": 5, "c": 5, None: 5}) and slopes(1) == approx({"a": 2, "b": 2, None: 2})
+    with pytest.raises(ValueError, match="not grouped by"):
+        lines(1, "'a'", by="site").save_each(str(tmp_path))
+
+
+def test_a_revision_that_was_overtaken_is_made_again_on_top_of_the_other(spark, tmp_path):
+    stored = versions.Versions(spark, str(tmp_path))
+
+    def add_ours(current: str | None, folder: str) -> None:
+        if not current:
+            stored.publish(lambda other: write_document(spark, f"{other}/note", "theirs"))
+        write_document(spark, f"{folder}/note", f"{current and read_document(spark, f'{current}/note')}, ours")
+
+    assert stored.revise(add_ours)[0] == 2 and read_document(spark, f"{stored.folder()}/note") == "theirs, ours"
+
+
 def test_a_number_that_another_writer_took_is_passed_over(spark, tmp_path, monkeypatch):
     stored = versions.Versions(spark, str(tmp_path))
     stored.publish(lambda folder: write_document(spark, f"{folder}/note", "theirs"))
