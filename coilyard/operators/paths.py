@@ -6,7 +6,7 @@ nearer than its farthest target, so the work follows the stretch that a search s
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
@@ -18,8 +18,8 @@ from pyspark.sql.types import StructType
 
 from coilyard.kernels import graphs
 from coilyard.operators.graph import TiledGraph
-from coilyard.operators.partitioning import spread
-from coilyard.workspace import checkpoint, stage, staged
+from coilyard.operators.partitioning import hash_blocks, spread
+from coilyard.workspace import checkpoint, release, stage, staged
 
 MAX_STEPS = 10_000
 
@@ -32,6 +32,9 @@ TARGETS_PER_LANE = 500_000
 # many with each step, to let the neighbouring tiles find one.
 FIRST_BUDGET = 400
 
+# A group's nodes are cut into lists of about this many, and a join key brings together two such lists.
+NODES_PER_LIST = 500
+
 _PAIR = ["source", "node"]
 _LABEL = ["hops", "distance", "path"]
 _BELOW_LIMIT = "limit IS NULL OR struct(hops, distance) < limit"
@@ -59,7 +62,32 @@ def shortest_paths(
     # Pairs with no path between them are dropped first, as their searches would flood a whole component.
     from_home = pairs.select(*_PAIR).distinct().join(graph.components.toDF("source", "component", "home"), "source")
     connected = from_home.join(graph.components, ["node", "component"])
-    targets = checkpoint(connected.groupBy("source", "home", "tile").agg(F.collect_list("node").alias("targets")))
+    return _search(graph, connected, _Sweep(int(fewest_edges), with_edges), max_steps)
+
+
+def distances_within(graph: TiledGraph, members: DataFrame, by: Sequence[str], max_steps: int = MAX_STEPS) -> DataFrame:
+    """The ``distance`` from ``source`` to ``node`` for all connected nodes ``source <= node`` that share a group.
+
+    Searches start from the groups' lists of nodes, so no table of pairs is stored, joined or shuffled to set them
+    up. A node that many groups have is searched from once, and each distance is given once.
+    """
+    blocked = hash_blocks(members.select(*by, "node").dropna(subset="node"), by, ["node"], NODES_PER_LIST)
+    located, piece = blocked.distinct().join(graph.components, "node"), [*by, "component"]
+    every_block, square = "explode(sequence(0, n_blocks - 1))", [*piece, "row", "col"]
+    sources = located.selectExpr(*piece, "node AS source", "tile AS home", "block AS row", f"{every_block} AS col")
+    lists = located.groupBy(*piece, "tile", "block", "n_blocks").agg(F.collect_list("node").alias("nodes"))
+    lists = lists.selectExpr(*piece, "tile", "nodes", f"{every_block} AS row", "block AS col")
+    met = spread(sources, *square).join(spread(lists, *square).hint("merge"), square)
+    wanted = met.selectExpr("source", "home", "tile", "explode(nodes) AS node").where("source <= node")
+    return _search(graph, wanted, _Sweep(hop_cost=0, with_edges=False), max_steps).select(*_PAIR, "distance")
+
+
+def _search(graph: TiledGraph, wanted: DataFrame, sweep: _Sweep, max_steps: int) -> DataFrame:
+    """The final label of every ``node``, in its ``tile``, that a connected ``source`` in its ``home`` tile wants.
+
+    A source's targets are gathered per tile, which bounds them. Only the latest step's labels are kept on disk.
+    """
+    targets = checkpoint(wanted.groupBy("source", "home", "tile").agg(F.collect_set("node").alias("targets")))
     sources = targets.groupBy("source", "home").agg(F.sum(F.size("targets")).alias("n_targets"))
     frontier = sources.selectExpr(
         "source",
@@ -71,19 +99,22 @@ def shortest_paths(
         "0D AS distance",
         "CAST(array() AS array<bigint>) AS path",
     )
-    sweep = _Sweep(int(fewest_edges), with_edges)
     if not graph.has_gates:
         return _advance(graph, targets, frontier, sweep).select(*_PAIR, *_LABEL)
 
-    known, finished = None, []
+    known, finished, outdated = None, [], []
     for step in range(max_steps):
         budgeted = replace(sweep, budget=FIRST_BUDGET << min(step, 40))
         with staged(_advance(graph, targets, frontier, budgeted).hint("rebalance")) as found:
             known = stage(_keep_best(known, found.dropna(subset="node")))
             frontier = stage(_next_frontier(graph, frontier, found, known))
-        finished.append(known.where("is_target").join(frontier, "source", "left_anti").select(*_PAIR, *_LABEL))
+        for table in outdated:
+            release(table)
+        reached, outdated = known.where("is_target").select(*_PAIR, *_LABEL), [known, frontier]
         if frontier.isEmpty():
-            return reduce(DataFrame.union, finished)
+            release(frontier)
+            return reduce(DataFrame.union, finished, reached)
+        finished.append(stage(reached.join(frontier, "source", "left_anti")))
         known = known.join(frontier, "source", "left_semi")
     raise RuntimeError(f"shortest paths were still improving after {max_steps} steps")
 

@@ -1,14 +1,14 @@
 """Delivery routes on the road graph. All operators take points that are already snapped to their ``node``."""
 
 from dataclasses import replace
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coilyard.operators.graph import TiledGraph
 from coilyard.operators.partitioning import attach, attach_stored, largest_group, number_rows, unordered_pairs
-from coilyard.operators.paths import shortest_paths
+from coilyard.operators.paths import distances_within, shortest_paths
 from coilyard.operators.tours import plan_tours
 from coilyard.workspace import checkpoint, stage
 
@@ -21,10 +21,7 @@ START_TYPE = "depart"
 def distance_matrix(graph: TiledGraph, snapped: DataFrame) -> DataFrame:
     """The road distance between every two points of a route; null where there is no way."""
     graph, stops = _with_numbered_nodes(graph, snapped.select(ROUTE, "point_id", "node"))
-    pairs = unordered_pairs(stops, [ROUTE], "point_id").selectExpr(
-        ROUTE, "a.point_id AS point_a", "b.point_id AS point_b", "a.node AS first", "b.node AS second"
-    )
-    return _measure(graph, pairs).select(ROUTE, "point_a", "point_b", "distance")
+    return _measure(graph, "point_id", stops, [ROUTE]).toDF(ROUTE, "point_a", "point_b", "distance")
 
 
 def _with_numbered_nodes(graph: TiledGraph, stops: DataFrame) -> tuple[TiledGraph, DataFrame]:
@@ -39,11 +36,14 @@ def _with_numbered_nodes(graph: TiledGraph, stops: DataFrame) -> tuple[TiledGrap
     return replace(graph, edges=stage(reduce(numbered, "ab", graph.edges))), numbered(stops, "node")
 
 
-def _measure(graph: TiledGraph, pairs: DataFrame) -> DataFrame:
-    """Add the distance between nodes ``first`` and ``second``, searched from one end and once for all routes."""
-    ends = ["IF(first < second, first, second) AS source", "IF(first < second, second, first) AS node"]
-    directed = stage(pairs.selectExpr("*", *ends).drop("first", "second"))
-    return directed.join(shortest_paths(graph, directed).drop("hops", "path").hint("merge"), ["source", "node"], "left")
+def _measure(graph: TiledGraph, name: str, members: DataFrame, keys: list[str]) -> DataFrame:
+    """The ``distance`` between the nodes of each group's members named ``a`` < ``b``; pairs are made at the end."""
+    is_in_order = "a.node < b.node"
+    ends = [f"IF({is_in_order}, a.node, b.node) AS source", f"IF({is_in_order}, b.node, a.node) AS node"]
+    pairs = unordered_pairs(members.select(*keys, name, "node"), keys, name)
+    pairs = pairs.selectExpr(*keys, f"a.{name} AS a", f"b.{name} AS b", *ends)
+    found = distances_within(graph, members, keys).hint("merge")
+    return pairs.join(found, ["source", "node"], "left").select(*keys, "a", "b", "distance")
 
 
 def paths_from_start(graph: TiledGraph, snapped: DataFrame, fewest_edges: bool = False) -> DataFrame:
@@ -78,13 +78,7 @@ def road_tours(graph: TiledGraph, stops: DataFrame) -> DataFrame:
     place = [ROUTE, "node"]
     stops = stops.withColumn("precedence", ~F.col("is_start"))
     places = stops.groupBy(*place, "x", "y").agg(F.count("*").alias("n"), F.min("precedence").alias("precedence"))
-
-    def by_road(members: DataFrame, keys: list[str]) -> DataFrame:
-        pairs = unordered_pairs(members.select(*keys, "place_no", "node"), keys, "place_no")
-        ends = ["a.place_no AS a", "b.place_no AS b", "a.node AS first", "b.node AS second"]
-        return _measure(graph, pairs.selectExpr(*keys, *ends))
-
-    visits = plan_tours(checkpoint(places), ROUTE, "node", by_road).select(
+    visits = plan_tours(checkpoint(places), ROUTE, "node", partial(_measure, graph, "place_no")).select(
         *place, "n", "n_stops", "position", "leg", "tour_length"
     )
     queued = number_rows(stops, place, ["precedence", "point_id"], largest_group(stops, place))

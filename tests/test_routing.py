@@ -2,6 +2,7 @@
 
 import json
 import math
+import os
 from collections import defaultdict
 from itertools import combinations
 
@@ -12,8 +13,9 @@ from pytest import approx
 
 from coilyard.operators import geocoding, partitioning, spatial, tours
 from coilyard.operators.graph import TILE_EDGES, TiledGraph
-from coilyard.operators.paths import shortest_paths
+from coilyard.operators.paths import distances_within, shortest_paths
 from coilyard.plans import deliveries, deliveries_sql, provinces, roads, roads_sql
+from coilyard.workspace import shared_root
 from tests import brute_force
 from tests.odd_tables import ODD_AREA
 from tests.support import assert_same_rows, grouped, read_rows, rows_of, run_sql, write_tables
@@ -168,6 +170,22 @@ def test_paths_that_are_not_final_are_not_returned(spark):
         shortest_paths(chain, spark.sql("SELECT 0L AS source, 6L AS node"), max_steps=2)
 
 
+def test_distances_within_groups_come_once_from_short_lists_and_leave_few_tables(spark, monkeypatch):
+    monkeypatch.setattr("coilyard.operators.paths.NODES_PER_LIST", 3)
+    # Two straight roads, of the nodes 0 to 20 and 21 to 30. The first crosses two tiles.
+    roads_apart = spark.range(30).where("id != 20")
+    graph = TiledGraph(roads_apart.selectExpr("id DIV 10 AS tile", "id a", "id + 1 b", "2D length", "id edge_id"))
+    groups = {"long": [*range(0, 31, 3), 3, 3], "same": [0, 3, 19], "adrift": [None, 99, 7]}
+    members = spark.createDataFrame([(name, it) for name in groups for it in groups[name]], "name string, node long")
+    pairs = {(a, b) for own in groups.values() for a in range(31) for b in range(a, 31) if {a, b} <= set(own)}
+    assert graph.components.count() == 31
+    before = set(os.listdir(shared_root(spark)))
+    found = rows_of(distances_within(graph, members, ["name"]))
+    assert found == sorted((a, b, 2.0 * (b - a)) for a, b in pairs if (a > 20) == (b > 20))
+    # Each of the two steps leaves only the table with its part of the result.
+    assert len(set(os.listdir(shared_root(spark))) - before) == 2
+
+
 def test_geometries_get_their_status(spark, plant, tmp_path):
     lines = roads.read_road_geometries(spark, plant, tmp_path).where(f"area_id = {ODD_AREA}")
     statuses = [status for _, status in rows_of(lines.select("segment_id", "status").distinct())]
