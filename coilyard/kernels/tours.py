@@ -10,6 +10,9 @@ MAX_STARTS = 20
 BOUND_STEPS = 60
 NEARBY_PLACES = 8
 
+# Where no tour is known to aim at, tolls aim this far above the best bound so far.
+BOUND_AIM = 1.1
+
 
 def shortest_tour(distances: np.ndarray) -> np.ndarray:
     """The places in visiting order from place 0: optimal up to ``EXACT_PLACES``, else a strong local optimum.
@@ -41,13 +44,7 @@ def lower_bound(distances: np.ndarray, length: float, gap: float = LENGTH_GAP) -
     tolls = np.zeros(size)
     for step in range(BOUND_STEPS):
         legs = distances + tolls + tolls[:, None]
-        reach, link, closed = legs[1].copy(), np.ones(size, int), np.where(np.arange(size) < 2, np.inf, 0.0)
-        for _ in range(size - 2):
-            nearest = (reach + closed).argmin()
-            closed[nearest] = np.inf
-            nearer = legs[nearest] + closed < reach
-            reach[nearer], link[nearer] = legs[nearest, nearer], nearest
-        ends = np.array([[0, 0, *range(2, size)], [*np.argsort(legs[0, 1:])[:2] + 1, *link[2:]]])
+        ends = np.array([[0, 0, *range(2, size)], [*np.argsort(legs[0, 1:])[:2] + 1, *_tree_links(legs[1:, 1:]) + 1]])
         value, excess = legs[*ends].sum() - 2 * tolls.sum(), np.bincount(ends.ravel()) - 2
         best = max(best, value)
         if length <= (1 + gap) * best or not excess.any():
@@ -56,6 +53,37 @@ def lower_bound(distances: np.ndarray, length: float, gap: float = LENGTH_GAP) -
     return best
 
 
+def visit_bound(distances: np.ndarray, exits: np.ndarray) -> float:
+    """Like ``lower_bound``, for the part of a tour inside a cell whose border lies ``exits`` away from its places.
+
+    The outside is one more place, which charges no toll and may be visited any number of times.
+    """
+    ways = np.block([[np.zeros((1, 1)), exits[None]], [exits[:, None], distances]])
+    tolls, best = np.zeros(len(ways)), 0.0
+    for step in range(BOUND_STEPS):
+        legs = ways + tolls + tolls[:, None]
+        ends = np.array([range(len(ways)), [legs[0, 1:].argmin() + 1, *_tree_links(legs)]])
+        value, excess = legs[*ends].sum() - 2 * tolls.sum(), np.bincount(ends.ravel()) - 2
+        best = max(best, value)
+        # No toll may make a way out pay, or further visits to the outside could undercut the tree.
+        excess[0] = excess[(tolls <= -ways[0]) & (excess < 0)] = 0
+        if not excess.any():
+            break
+        tolls = np.maximum(tolls + 0.96**step * (BOUND_AIM * best - value) * excess / (excess @ excess), -ways[0])
+    return best
+
+
+def _tree_links(legs: np.ndarray) -> np.ndarray:
+    """For every place but the first, its neighbour towards the first in a shortest spanning tree."""
+    reach, link, closed = legs[0].copy(), np.zeros(len(legs), int), np.where(np.arange(len(legs)) < 1, np.inf, 0.0)
+    for _ in range(len(legs) - 1):
+        nearest = (reach + closed).argmin()
+        closed[nearest] = np.inf
+        nearer = legs[nearest] + closed < reach
+        reach[nearer], link[nearer] = legs[nearest, nearer], nearest
+    return link[1:]
+
+
 def improve_passage(distances: np.ndarray) -> np.ndarray:
     """A way from the first place to the last through all others that is no longer than their given order."""
     tour = _improve_tied(distances, np.arange(len(distances)), [[0, len(distances) - 1]])

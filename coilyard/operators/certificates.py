@@ -1,12 +1,12 @@
 """Closed tours in the plane, each with a proof of how far it can be from the shortest."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coilyard.kernels.tours import EXACT_PLACES
 from coilyard.operators import tours
 from coilyard.operators.graph import TILE_EDGES
-from coilyard.operators.partitioning import attach_stored, largest_group, number_rows
+from coilyard.operators.partitioning import attach, attach_stored, largest_group, number_rows
 from coilyard.operators.spanning import tree_lengths
 from coilyard.workspace import run_together, stage
 
@@ -20,8 +20,9 @@ def certify_tours(stops: DataFrame, tour: str, order: str, task_edges: int = TIL
     ``order`` is unique within a tour, and its least value has position 1. Stops that coincide follow each other.
 
     - ``n_stops``, ``tour_length``, and the ``tree_length`` of their minimum spanning tree;
-    - ``lower_bound`` on any tour: the length itself where the tour was solved exactly, else the 1-tree bound, which
-      tolls raise further where the places fit one task, or twice the diagonal of the stops' box if that is more;
+    - ``lower_bound`` on any tour: the length itself where the tour was solved exactly, else the greatest of the 1-tree
+      bound, twice the diagonal of the stops' box, and a bound with tolls: over all places where they fit one task,
+      else ``cell_bounds``;
     - ``gap``, by which the length exceeds the bound as a share of it, and whether that ``is_optimal``.
     """
     # Adding zero turns -0.0 into 0.0, so that both are one place.
@@ -35,14 +36,15 @@ def certify_tours(stops: DataFrame, tour: str, order: str, task_edges: int = TIL
         toured = tours.plan_tours(places.withColumn("precedence", ~F.col("is_start")), tour, "node")
         return toured.select(*place, "n_places", "box_bound", "position", "n_stops", "tour_length")
 
-    steps = [plan, lambda: tree_lengths(places, tour, task_edges)]
-    visits, trees = run_together(stops.sparkSession, lambda step: stage(step()), steps)
+    steps = [plan, lambda: tree_lengths(places, tour, task_edges), lambda: cell_bounds(places, tour)]
+    visits, trees, cells = run_together(stops.sparkSession, lambda step: stage(step()), steps)
     unproven = visits.where(F.col("n_places").between(EXACT_PLACES + 1, tours.SECTION_PLACES))
     length, bound = F.col("tour_length"), F.col("lower_bound")
-    best = F.when(F.col("n_places") > EXACT_PLACES, F.greatest("one_tree", "toll_bound", "box_bound"))
+    best = F.when(F.col("n_places") > EXACT_PLACES, F.greatest("one_tree", "toll_bound", "cell_bound", "box_bound"))
     figures = (
         visits.where("position = 1")
         .join(trees, tour, "left")
+        .join(cells, tour, "left")
         .join(tours.toll_bounds(unproven, tour), tour, "left")
         .withColumns({"tree_length": F.coalesce("tree_length", F.lit(0.0)), "lower_bound": F.least(length, best)})
         .withColumn("gap", F.when(length > 0, length / bound - 1).otherwise(0.0))
@@ -53,6 +55,41 @@ def certify_tours(stops: DataFrame, tour: str, order: str, task_edges: int = TIL
     return attach_stored(placed, stage(figures), [tour])
 
 
+def cell_bounds(places: DataFrame, tour: str) -> DataFrame:
+    """The ``cell_bound``, which no closed tour can beat, of each tour whose ``n_places`` are too many for one task.
+
+    The plane is cut into strips, and those into cells of at most ``SECTION_PLACES`` distinct places. A leg between two
+    cells is at least as long as the ways from its ends to the borders of their own cells. So each cell can be bounded
+    by itself, and the bounds add up.
+    """
+    long_ones = places.where(F.col("n_places") > tours.SECTION_PLACES)
+    if long_ones.isEmpty():
+        return long_ones.select(tour, F.lit(0.0).alias("cell_bound"))
+    whole = long_ones.selectExpr(tour, "x", "y", "n_places AS size", "double(NULL) AS exit")
+    n_cells = F.col("size") / tours.SECTION_PLACES
+    strips = _cut(whole, [tour], "xy", "strip", F.ceil(F.sqrt(n_cells))).drop("place_no")
+    cells = _cut(strips, [tour, "strip"], "yx", "cell", F.ceil(n_cells))
+    bounds = tours.visit_bounds(cells, [tour, "strip", "cell"])
+    return bounds.groupBy(tour).agg(F.sum("visit_bound").alias("cell_bound"))
+
+
+def _cut(places: DataFrame, by: list[str], axes: str, part: str, n_parts: Column) -> DataFrame:
+    """Cut groups of some ``size`` into equal parts along the first axis, with a border midway between neighbours.
+
+    Each place gets its ``part``, that part's ``size``, and as ``exit`` the way to the nearest border so far.
+    """
+    axis, in_order = F.col(axes[0]), Window.partitionBy(*by).orderBy(part)
+    numbered = number_rows(places, by, list(axes)).withColumnRenamed("row_no", "place_no")
+    parted = numbered.withColumn(part, F.floor(F.col("place_no") * n_parts / F.col("size"))).drop("size")
+    extents = parted.groupBy(*by, part).agg(
+        F.count("*").alias("size"), F.min(axis).alias("low"), F.max(axis).alias("high")
+    )
+    start = (F.lag("high").over(in_order) + F.col("low")) / 2
+    end = (F.col("high") + F.lead("low").over(in_order)) / 2
+    bordered = attach(parted, extents.select(*by, part, "size", start.alias("start"), end.alias("end")), [*by, part])
+    return bordered.withColumn("exit", F.least("exit", axis - F.col("start"), F.col("end") - axis)).drop("start", "end")
+
+
 def check_visits(visits: DataFrame, stops: DataFrame, tour: str, order: str) -> None:
     """Fail unless every stop is visited exactly once, and the positions of a tour run from 1 without a gap."""
     positions = F.count_distinct(F.when(F.col("position").between(1, F.col("n_stops")), F.col("position")))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from coilyard.functions.numeric import array_sum
 from coilyard.functions.records import per_case, record, stack
-from coilyard.kernels.tours import improve_passage, join_chains, lower_bound, shortest_tour
+from coilyard.kernels.tours import improve_passage, join_chains, lower_bound, shortest_tour, visit_bound
 from coilyard.operators.partitioning import attach, largest_group, number_rows, spread
 from coilyard.operators.spatial import z_order
 from coilyard.workspace import checkpoint, stage
@@ -74,6 +74,16 @@ def toll_bounds(visits: DataFrame, route: str) -> DataFrame:
     return solved.select(route, F.col("tour").alias("toll_bound"))
 
 
+def visit_bounds(places: DataFrame, cell: list[str]) -> DataFrame:
+    """The ``visit_bound`` on what a tour spends in each cell, from its places' ``place_no``, position and ``exit``."""
+
+    def bound(distances: np.ndarray, exits: list[float]) -> float:
+        return visit_bound(distances, np.array(exits))
+
+    listed = places.select(*cell, "place_no", "x", "y", "exit")
+    return _solve(listed, cell, None, bound, "double", F.col("places.exit")).selectExpr(*cell, "tour AS visit_bound")
+
+
 def _cut_sections(places: DataFrame, route: str, name: str, measure: Measure | None) -> Sections:
     largest = largest_group(places, [route])
     if largest <= SECTION_PLACES:

@@ -8,6 +8,7 @@ import pytest
 from pytest import approx
 
 from coilyard.functions.records import small_frame
+from coilyard.kernels.tours import shortest_tour, visit_bound
 from coilyard.operators import certificates, spanning, spatial
 from coilyard.plans import provinces
 from tests.brute_force import least_tour_length
@@ -85,6 +86,44 @@ def test_a_tour_too_long_for_one_task_is_bounded_by_its_tree(spark, monkeypatch)
     assert (figures.tree_length, figures.lower_bound) == approx((99 * side, 100 * side))
 
 
+def test_the_bounds_of_four_quadrants_never_add_up_to_more_than_the_shortest_tour():
+    draw, shares = np.random.default_rng(7), []
+    for _ in range(60):
+        places = draw.normal(0, 1, (draw.integers(4, 12), 2)) * draw.uniform(0.1, 3, 2)
+        places[:2] = np.abs(places[:2]) * [[1], [-1]]
+        distances, quadrant = distances_of(places), (places > 0) @ [1, 2]
+        cells = (places[quadrant == number] for number in np.unique(quadrant))
+        bound = sum(visit_bound(distances_of(cell), np.abs(cell).min(axis=1)) for cell in cells)
+        tour = shortest_tour(distances)
+        shares.append(bound / distances[tour, np.roll(tour, 1)].sum())
+    assert max(shares) <= 1 + 1e-12 and np.mean(shares) > 0.4
+
+
+def test_cells_bound_long_tours_from_below_and_better_than_a_tree(spark, monkeypatch):
+    monkeypatch.setattr(certificates.tours, "SECTION_PLACES", 300)
+    layouts = {
+        "lattice": np.indices((40, 34)).reshape(2, -1).T * 10.0,
+        "line": np.arange(700)[:, None] * [0.0, 2.0],
+        "scattered": np.random.default_rng(3).uniform(0, 1000, (1200, 2)),
+        "short": np.eye(2),
+    }
+    rows = [(name, len(layout), *xy) for name, layout in layouts.items() for xy in layout.tolist()]
+    places = small_frame(spark, rows, "name string, n_places long, x double, y double")
+    bounds = dict(certificates.cell_bounds(places, "name").collect())
+    # The shortest tour of the lattice takes one step of 10 per place, and that of the line goes up and down.
+    assert set(bounds) == {"lattice", "line", "scattered"}
+    assert 0.9 * 13_600 <= bounds["lattice"] <= 13_600 * (1 + 1e-12) and 0 <= bounds["line"] <= 2 * 1398
+
+    def halves(points: np.ndarray, axis: int) -> list[tuple]:
+        ordered = points[points[:, axis].argsort()]
+        return [(half, np.median(points[:, axis])) for half in np.split(ordered, 2)]
+
+    cells = [(cell, (x, y)) for strip, x in halves(layouts["scattered"], 0) for cell, y in halves(strip, 1)]
+    plain = sum(visit_bound(distances_of(cell), np.abs(cell - corner).min(axis=1)) for cell, corner in cells)
+    assert bounds["scattered"] == approx(plain, rel=2e-3)
+    assert bounds["scattered"] > 1.02 * one_tree(distances_of(layouts["scattered"]))
+
+
 def test_a_tour_that_repeats_a_stop_is_refused(spark):
     stops = small_frame(spark, [(1, "a"), (1, "b")], "tour int, stop string")
     visits = small_frame(spark, [(1, "a", 1, 2), (1, "a", 2, 2)], "tour int, stop string, position int, n_stops int")
