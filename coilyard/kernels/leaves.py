@@ -93,34 +93,44 @@ def shapley_tables(layout: Layout, nodes: dict[str, np.ndarray]) -> tuple[float,
 
     A leaf is worth its value times, for each term on its path, whether the row satisfies the term if it is present
     or the term's share of training rows if it is absent. The Shapley values of such a product are integrals of
-    polynomials, which Gauss-Legendre points give exactly.
+    polynomials, which Gauss-Legendre points give exactly. Leaves with equally many terms are stacked in one table.
     """
     leaves, steps = leaf_paths(nodes)
+    values, factors, tables = nodes["value"][leaves], layout.factors, []
     if not steps:
-        return nodes["value"][leaves].sum(), []
-    points, weights = np.polynomial.legendre.leggauss(len(steps) // 2 + 1)
-    points, slot_terms, factors = (points[:, None, None] + 1) / 2, layout.terms, layout.factors
-    expected, tables = 0.0, []
-    for value, tests, went_right, shares in zip(nodes["value"][leaves], *(np.transpose(part) for part in zip(*steps))):
-        tests, went_right, shares = (part[tests >= 0] for part in (tests, went_right, shares))
-        expected += value * shares.prod()
-        terms, firsts = np.unique(slot_terms[tests], return_index=True)
-        about = slot_terms[tests] == terms[:, None]
-        satisfying = ~(about @ ~_admitted(layout, tests, went_right))
-        absent = np.where(about, shares, 1.0).prod(axis=1)
-        present = np.arange(1 << len(terms))[:, None] >> np.arange(len(terms)) & 1
-        blend = absent + points * (present - absent)
-        others = np.tensordot(weights / 2, blend.prod(axis=2, keepdims=True) / blend, axes=1)
-        pattern_bits = satisfying << np.arange(len(terms))[:, None]
-        tables.append((terms, factors[tests[firsts]], pattern_bits, (value * (present - absent) * others).T.copy()))
-    return expected, tables
+        return values.sum(), tables
+    tests, went_right, shares = (np.transpose(part) for part in zip(*steps))
+    shares, step_terms = np.where(tests >= 0, shares, 1.0), np.where(tests >= 0, layout.terms[tests], -1)
+    is_new_term = (tests >= 0) & ~np.tril(step_terms[:, :, None] == step_terms[:, None], -1).any(axis=2)
+    sizes = is_new_term.sum(axis=1)
+    for size in np.unique(sizes[sizes > 0]).tolist():
+        alike, most = np.flatnonzero(sizes == size), max(_CHUNK_WORDS // max(1 << size, len(factors)), 1)
+        bits = (1 << np.arange(size)[:, None]).astype(np.min_scalar_type((1 << size) - 1))
+        for some in np.split(alike, range(most, len(alike), most)):
+            firsts = tests[some][is_new_term[some]].reshape(-1, size)
+            terms = layout.terms[firsts]
+            about = terms[:, :, None] == step_terms[some, None]
+            refused = ~_admitted(layout, tests[some].ravel(), went_right[some].ravel())
+            satisfying = ~(about[..., None] & refused.reshape(len(some), 1, len(steps), -1)).any(axis=2)
+            absent = np.where(about, shares[some, None], 1.0).prod(axis=2)
+            tables.append((terms, factors[firsts], satisfying * bits, values[some, None, None] * _unit_values(absent)))
+    return values @ shares.prod(axis=1), tables
+
+
+def _unit_values(absent: np.ndarray) -> np.ndarray:
+    """For leaves of value 1 with these shares of their terms, each term's Shapley value by pattern."""
+    size, absent = absent.shape[1], absent[:, :, None]
+    points, weights = np.polynomial.legendre.leggauss(size // 2 + 1)
+    gains = (np.arange(1 << size) >> np.arange(size)[:, None] & 1) - absent
+    blend = absent + (points[:, None, None, None] + 1) / 2 * gains
+    return gains * np.tensordot(weights / 2, blend.prod(axis=2, keepdims=True) / blend, axes=1)
 
 
 def shapley_values(n_terms: int, tables: list[tuple], slots: np.ndarray) -> np.ndarray:
     """Each row's exact Shapley value of each term, with absent terms averaged over the branches by training counts."""
     values = np.zeros((n_terms, slots.shape[1]))
-    for terms, factors, pattern_bits, by_pattern in tables:
-        pattern = sum(pick(bits, slots[factor]) for bits, factor in zip(pattern_bits, factors))
+    for terms, factors, pattern_bits, by_pattern in (leaf for stacked in tables for leaf in zip(*stacked)):
+        pattern = sum(pick(bits, slots[factor]) for bits, factor in zip(pattern_bits, factors)).astype(np.intp)
         for term, table in zip(terms, by_pattern):
             values[term] += pick(table, pattern)
     return values.T
