@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
@@ -17,6 +18,7 @@ CONCURRENT_JOBS = 8
 
 _setup_lock = threading.Lock()
 _staged_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_helper_folders: ContextVar[list[str]] = ContextVar("helper_folders")
 
 
 def is_single_machine(spark: SparkSession) -> bool:
@@ -57,9 +59,21 @@ def stage(frame: DataFrame) -> DataFrame:
     frame.write.parquet(path)
     table = frame.sparkSession.read.schema(frame.schema).parquet(path)
     _staged_folders[table] = path
+    _helper_folders.get([]).append(path)
     return table
 
 
+def stage_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what ``build`` returns, and remove the tables that it staged on its way there, also if it fails."""
+    helpers, context = [], copy_context()
+    context.run(_helper_folders.set, helpers)
+    try:
+        return stage(context.run(build))
+    finally:
+        for path in helpers:
+            _remove_own(spark, path)
+
+
 def release(table: DataFrame) -> None:
     """Remove the folder that ``stage`` made for a table in this run, once nothing will read it again."""
     _remove_own(table.sparkSession, _staged_folders.pop(table))
@@ -109,5 +123,10 @@ def persisted(frame: DataFrame) -> Iterator[DataFrame]:
 def run_together(spark: SparkSession, job: Callable, items: Iterable) -> list:
     """Apply ``job`` to every item, submitting their Spark jobs side by side so that the cluster stays full."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in futures]
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """``run_together`` for different steps, none of which needs another's result."""
+    return run_together(spark, lambda step: step(), steps)

@@ -3,6 +3,7 @@
 import math
 import re
 from datetime import datetime, timedelta
+from pathlib import Path
 from types import SimpleNamespace
 
 import numpy as np
@@ -17,7 +18,7 @@ from coilyard.operators import partitioning, rollups
 from coilyard.operators.cleaning import clean
 from coilyard.plans import profiling
 from coilyard.sources.tables import folder_name, read_coils, store
-from coilyard.workspace import job_folder, shared_root
+from coilyard.workspace import job_folder, shared_root, side_by_side, stage, stage_result
 from tests.support import read_rows, rows_of
 
 FIVE = timedelta(hours=5)
@@ -132,3 +133,19 @@ def test_command_line(spark, plant, tmp_path):
     days = {it["day_id"] for it in read_rows(plant, "grid_days") if it["plan_date"] == first and it["loads"]}
     assert days and set(pd.read_parquet(tmp_path / "result").day_id) == days
     assert all(name in build_parser().format_help() for name in ("mine_plan", "train_from_specs"))
+
+
+def test_a_staged_result_outlives_its_helper_tables_and_spares_all_others(spark):
+    earlier, root = stage(spark.range(3)), Path(shared_root(spark))
+    before = set(root.glob("run-*"))
+
+    def build():
+        (in_a_thread,) = side_by_side(spark, lambda: stage(earlier.selectExpr("id + 3 AS id")))
+        return in_a_thread.union(stage_result(spark, lambda: stage(earlier)))
+
+    with pytest.raises(KeyError):
+        stage_result(spark, lambda: stage(earlier).schema["absent"])
+    assert set(root.glob("run-*")) == before
+    result = stage_result(spark, build)
+    assert len(set(root.glob("run-*")) ^ before) == 1
+    assert rows_of(result) == [*zip(range(6))] and earlier.count() == 3
