@@ -5,13 +5,15 @@ but the last return rows of their input with exactly its columns, whatever those
 empty table, a null or a very long text; each says what it makes of them.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coilyard.llm import contamination, jobs, language, mixing, quality, simhash
 from coilyard.llm.frames import other_columns, spread_if_small
 from coilyard.sources.tables import read_table
-from coilyard.workspace import restage, stage
+from coilyard.workspace import release, stage_result
 
 # A document's language must account for at least this share of it.
 MIN_LANGUAGE_SCORE = 0.5
@@ -70,10 +72,12 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` of a data folder, writing each one's result to the shared workspace.
 
-    A result is removed once the next is written, so there are never more than two copies of the corpus.
+    A result is removed once the next is written, so there are never more than two copies of the corpus. A stage's
+    own tables, such as fingerprints and seeds, go as soon as it has finished.
     """
-    (_, first), *others = STAGES
-    docs = stage(first(spark, read_table(spark, sf_dir, "documents"), sf_dir))
-    for _, apply in others:
-        docs = restage(docs, apply(spark, docs, sf_dir))
+    docs = given = read_table(spark, sf_dir, "documents")
+    for _, apply in STAGES:
+        previous, docs = docs, stage_result(spark, partial(apply, spark, docs, sf_dir))
+        if previous is not given:
+            release(previous)
     return docs
