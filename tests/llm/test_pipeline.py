@@ -2,6 +2,7 @@
 
 import random
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from coilyard.__main__ import build_parser
 from coilyard.llm import jobs
 from coilyard.operators import partitioning
 from coilyard.sources.tables import read_table
-from coilyard.workspace import stage
+from coilyard.workspace import shared_root, stage
 from tests.support import read_rows, rows_of, shared_tables, write_tables
 
 TABLES = ("documents", "labels", "benchmark", "pages", "embeddings")
@@ -64,6 +65,14 @@ def test_each_stage_drops_its_own_cases(spark, tmp_path):
     assert mixed.agg(F.sum("taken"), F.max("epoch")).first() == (pytest.approx(n_words, rel=0.001), 2)
 
 
+def test_a_run_leaves_no_staged_table_but_its_result(spark):
+    root = Path(shared_root(spark))
+    before = set(root.glob("run-*"))
+    mixed = corpus_pipeline.run(spark, shared_tables("sf0.001"))
+    (left,) = set(root.glob("run-*")) - before
+    assert spark.read.parquet(str(left)).count() == mixed.count() > 0
+
+
 def test_results_are_the_same_when_nothing_fits_a_broadcast(spark, monkeypatch):
     measuring = [corpus_pipeline.run, jobs.url_verdicts, jobs.archive_pages]
 
