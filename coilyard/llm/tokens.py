@@ -19,9 +19,13 @@ from tokenizers.pre_tokenizers import ByteLevel
 from coilyard.llm import batches
 from coilyard.llm.byte_pairs import Vocabulary, count_prefixes
 from coilyard.llm.frames import other_columns
+from coilyard.sources.tables import read_stored, replacing_writer
 
 PREFIX_TOKENS = "prefix_tokens"
 
+# With these settings Parquet stores whole numbers as bit-packed differences.
+_DELTA_ENCODING = {"parquet.writer.version": "v2", "parquet.enable.dictionary": "false"}
+
 # Byte-level tokenizers split a text into runs of one kind of character, and split these endings off an apostrophe.
 LETTER, NUMBER, SIGN, SPACE, TEXT_EDGE = range(5)
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
@@ -136,6 +140,16 @@ def with_prefix_tokens(
     return docs.mapInArrow(count, StructType([*kept, StructField(PREFIX_TOKENS, ArrayType(IntegerType()))]))
 
 
+def store_prefix_tokens(counted: DataFrame, path: str) -> DataFrame:
+    """Write rows that have ``prefix_tokens`` in place of an earlier table, and return the stored rows.
+
+    Neighbouring counts hardly differ, so each takes a few bits. Any Parquet reader gets the whole counts back, and
+    the questions below can be asked of them without the texts or the tokenizer.
+    """
+    replacing_writer(counted, path).options(**_DELTA_ENCODING).parquet(path)
+    return read_stored(counted.sparkSession, path, counted.schema)
+
+
 def n_tokens() -> Column:
     """The tokens of the whole text."""
     return F.element_at(PREFIX_TOKENS, -1).cast("long")
