@@ -3,24 +3,25 @@
 A bucket's deadline is its end plus a delay. Rows logged before it are on time; they are summed in Spark's state store
 under a watermark, and leave it with their bucket once any row on time has a ``ts`` at or past that deadline. All other
 rows go to a side table. As lateness is read off each row, how the rows are cut into batches changes nothing, provided
-that batches come in the order of ``logged_at``.
+that batches come in the order of ``logged_at``. Where they do not, a row may find its bucket closed although it was
+logged in time. It is then late too, so that every row is either in a bucket's figures or in the side table.
 """
 
-import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coilyard.functions.clock import BUCKET_SECONDS, bucket_start, clock_time, event_time, moment
 from coilyard.functions.records import small_frame
 from coilyard.mill import DAY_START
 from coilyard.operators.rollups import bucket_sums
+from coilyard.sources.batch_table import BATCH, BatchTable
 from coilyard.sources.keyed_table import Partitioning
-from coilyard.sources.tables import read_if_written
+from coilyard.sources.tables import list_folder, publish_document, read_document, read_if_written
 from coilyard.streaming import arrivals
 from coilyard.streaming.sinks import Ledger
 from coilyard.workspace import persisted
@@ -48,6 +49,10 @@ class Closing:
     def deadline(self, start: Column) -> Column:
         return start + F.lit(timedelta(seconds=BUCKET_SECONDS[self.frequency]) + self.delay)
 
+    def is_closed(self, start: Column, clock: datetime) -> Column:
+        """``clock`` is the latest ``ts`` of the rows that were admitted so far."""
+        return self.deadline(start) <= moment(clock)
+
     def is_on_time(self) -> Column:
         """A row logged before its own time is not, so that a wrong clock cannot close buckets early."""
         return (F.col("ts") <= F.col("logged_at")) & (F.col("logged_at") < self.deadline(self.start()))
@@ -70,7 +75,10 @@ def rollup_stream(
 
 @dataclass(frozen=True)
 class ClosedBuckets:
-    """The tables in ``folder`` of each mill's closed buckets, of the coils that were not on time, and of the batches.
+    """The tables in ``folder`` of each mill's closed buckets, of the admitted and the late coils, and of the batches.
+
+    A first stream sorts the arriving coils into admitted and late ones, and a second sums the former. The second
+    thus never meets a row behind its watermark, which Spark would drop without a trace.
 
     ``prepare`` gives coils their ``amounts``, and keeps their id, mill and both times. ``figures`` turns the sums of
     the amounts into what is published.
@@ -87,41 +95,65 @@ class ClosedBuckets:
     def late(self) -> Ledger:
         return Ledger.like(self._no_rows, f"{self.folder}/late_coils", ["coil_id"], Partitioning("Month"))
 
+    @cached_property
+    def admitted(self) -> BatchTable:
+        return replace(self.late.table, path=f"{self.folder}/admitted_coils")
+
     def catch_up(self, coils: DataFrame) -> None:
-        """Work off what is new in a stream of coils, going on from the saved state, and stop."""
-        rows = self.prepare(coils)
-        sums = rollup_stream(rows.where(self.closing.is_on_time()), ["mill"], "coil_id", self.amounts, self.closing)
+        """Work off what is new in a stream of coils, going on from the saved state, and stop.
+
+        The streams take turns, so the second reads only batches that the first will not write again.
+        """
+        arrivals.start(self.prepare(coils), self._sort_out, f"{self.folder}/progress/sorted").awaitTermination()
+        if self._clock() == datetime.min:
+            return
+        reader = self._spark.readStream.schema(self._no_rows.schema)
+        admitted = reader.parquet(self.admitted.path, recursiveFileLookup=True)
+        sums = rollup_stream(admitted, ["mill"], "coil_id", self.amounts, self.closing)
         writer = sums.select("mill", "bucket_start", *self.figures()).writeStream.trigger(availableNow=True)
         closed = writer.start(f"{self.folder}/closed", "parquet", checkpointLocation=f"{self.folder}/progress/closed")
-        try:
-            arrivals.start(rows, self._set_aside, f"{self.folder}/progress/late").awaitTermination()
-            closed.awaitTermination()
-        finally:
-            closed.stop()
+        closed.awaitTermination()
         self._record(closed.recentProgress)
 
     def read(self) -> DataFrame:
         """Every closed bucket with its figures and ``n_late``. One that has only late coils has null figures."""
-        spark, keys = self.no_coils.sparkSession, ["mill", "bucket_start"]
-        amounts = {name: F.col(name) for name in self.amounts}
+        keys, amounts = ["mill", "bucket_start"], {name: F.col(name) for name in self.amounts}
         sums = bucket_sums(self._no_rows, ["mill"], amounts, self.closing.frequency, self.closing.offset)
-        schema = sums.select(*keys, *self.figures()).schema
-        (latest,) = read_if_written(spark, f"{self.folder}/clock", "latest timestamp_ntz").agg(F.max("latest")).first()
-        is_closed = self.closing.deadline(F.col("bucket_start")) <= moment(latest or datetime.min)
+        closed = read_if_written(self._spark, f"{self.folder}/closed", sums.select(*keys, *self.figures()).schema)
         late = self.late.read().groupBy("mill", self.closing.start().alias("bucket_start"))
+        is_closed = self.closing.is_closed(F.col("bucket_start"), self._clock())
         late = late.agg(F.count("*").alias("n_late")).where(is_closed)
-        return read_if_written(spark, f"{self.folder}/closed", schema).join(late, keys, "full").fillna({"n_late": 0})
+        return closed.join(late, keys, "full").fillna({"n_late": 0})
+
+    @property
+    def _spark(self) -> SparkSession:
+        return self.no_coils.sparkSession
 
     @cached_property
     def _no_rows(self) -> DataFrame:
         return self.prepare(self.no_coils)
 
-    def _set_aside(self, batch: DataFrame, batch_id: int) -> None:
-        """Store the coils that are not on time, and how far the others have moved the clock. A replay does no harm."""
+    def _clock(self, batch_id: int | None = None) -> datetime:
+        """The latest ``ts`` admitted up to a batch, by default the last. Each batch leaves it in a small document."""
+        folder = f"{self.folder}/clock"
+        if batch_id is None:
+            batch_id = max((int(name) for name in list_folder(self._spark, folder) if name.isdecimal()), default=-1)
+        if batch_id < 0:
+            return datetime.min
+        return datetime.fromisoformat(read_document(self._spark, f"{folder}/{batch_id}"))
+
+    def _sort_out(self, batch: DataFrame, batch_id: int) -> None:
+        """Admit the coils that are on time for an open bucket, and set the others aside. A replay does no harm."""
+        clock, is_on_time = self._clock(batch_id - 1), self.closing.is_on_time()
+        is_admitted = is_on_time & ~self.closing.is_closed(self.closing.start(), clock)
         with persisted(batch):
-            self.late.append(batch.where(~self.closing.is_on_time()), batch_id)
-            latest = batch.where(self.closing.is_on_time()).agg(F.max("ts").alias("latest"))
-            latest.write.parquet(f"{self.folder}/clock", "append")
+            admitted, refused = batch.where(is_admitted), batch.where(~is_admitted)
+            # A coil that is on time for a closed bucket is not late if it is a copy of one that counted there.
+            counted = self.admitted.read_days(self.admitted.days(refused.where(is_on_time)))
+            self.late.append(refused.join(counted, "coil_id", "left_anti"), batch_id)
+            self.admitted.write(admitted.withColumn(BATCH, F.lit(batch_id)))
+            (latest,) = admitted.agg(F.max("ts")).first()
+        publish_document(self._spark, f"{self.folder}/clock/{batch_id}", max(clock, latest or clock).isoformat())
 
     def _record(self, progress: list) -> None:
         def total(batch, figure: str) -> int:
@@ -131,5 +163,3 @@ class ClosedBuckets:
         rows = [(batch.batchId, batch.numInputRows, *(total(batch, name) for name in figures)) for batch in progress]
         table = small_frame(self.no_coils.sparkSession, rows, _BATCHES)
         table.coalesce(1).write.parquet(f"{self.folder}/batches", "append")
-        if dropped := sum(row[-1] for row in rows):
-            logging.getLogger(__name__).warning("%d rows were sent again or out of order after closing", dropped)
