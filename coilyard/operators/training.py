@@ -34,12 +34,14 @@ POWER_LAWS = (model_types.POWER_LAW, model_types.POWER_LAW_OFFSET)
 class Effort:
     """How hard to tune: ``n_trials``, else as many as suit the rows if ``by_size``, else the model type's usual number.
 
-    Boosted trees take few and long steps, unless ``long_boosting`` asks for hundreds of short ones.
+    Boosted trees take few and long steps, unless ``long_boosting`` asks for hundreds of short ones. Trials of those,
+    and of forests, have at least ``min_trees``, which ``by_size`` raises with the rows.
     """
 
     n_trials: int | None = None
     by_size: bool = False
     long_boosting: bool = False
+    min_trees: int = 0
 
 
 # Takes the rows to learn from, and returns None if they determine no model.
@@ -81,7 +83,8 @@ def _power_law(fit: Callable[..., PowerLaw], rows: DataFrame, spec: ModelSpec, _
 
 
 def _trees(study: tuning.Study, rows: DataFrame, spec: ModelSpec, effort: Effort) -> TreeModel | None:
-    binned, study = binned_rows(rows, spec), replace(study, n_trials=effort.n_trials or study.n_trials)
+    binned = binned_rows(rows, spec)
+    study = tuning.within_budget(study, tuning.Budget(effort.n_trials or study.n_trials, effort.min_trees))
     return binned and tuning.tune(binned, study if effort.long_boosting else tuning.shortened(study))[1]
 
 
@@ -112,8 +115,9 @@ def train(rows: DataFrame, spec: ModelSpec, effort: Effort = Effort()) -> Model
     """Tune and fit the spec's model type on modelling rows, leaving the validation rows out."""
     if spec.model_type not in TRAINERS:
         raise ValueError(f"unknown model type {spec.model_type!r}")
-    if effort.by_size and not effort.n_trials:
-        effort = replace(effort, n_trials=tuning.sized_trials(rows))
+    if effort.by_size:
+        n_trials, min_trees = tuning.budget_of(rows)
+        effort = replace(effort, n_trials=effort.n_trials or n_trials, min_trees=max(effort.min_trees, min_trees))
     return TRAINERS[spec.model_type](learning_rows(rows), spec, effort)
 
 

@@ -2,6 +2,9 @@
 
 Boosting trials that differ only in their number of trees share a fit. ``n_fits`` says how many there are at least;
 with as many as trials, every trial has settings of its own, at many times the cost.
+
+With ``trials_by_size``, a job takes its number of trials, in place of ``n_trials``, and its least number of trees from
+the number of its clean coils, as trial_budget reports them.
 """
 
 from dataclasses import replace
@@ -53,9 +56,10 @@ def tune_random_forest(
     output_dir: str | None = None,
     spec: ModelSpec = FIRST_STAND,
     n_trials: int = tuning.FOREST.n_trials,
+    trials_by_size: bool = False,
 ) -> DataFrame:
     """Tune a random forest, by default of the first stand's power, and store the best."""
-    return _tune(spark, data_dir, output_dir, spec, replace(tuning.FOREST, n_trials=n_trials))
+    return _tune(spark, data_dir, output_dir, spec, replace(tuning.FOREST, n_trials=n_trials), trials_by_size)
 
 
 def tune_gradient_boosting(
@@ -65,10 +69,11 @@ def tune_gradient_boosting(
     spec: ModelSpec = FIRST_STAND,
     n_trials: int = tuning.BOOSTING.n_trials,
     n_fits: int = tuning.BOOSTING.n_fits,
+    trials_by_size: bool = False,
 ) -> DataFrame:
     """Tune plain gradient boosting, by default of the first stand's power, and store the best."""
     study = replace(tuning.BOOSTING, n_trials=n_trials, n_fits=n_fits)
-    return _tune(spark, data_dir, output_dir, spec, study)
+    return _tune(spark, data_dir, output_dir, spec, study, trials_by_size)
 
 
 def tune_early_stop_boosting(
@@ -78,10 +83,11 @@ def tune_early_stop_boosting(
     spec: ModelSpec = FIRST_STAND,
     n_trials: int = tuning.EARLY_STOP_BOOSTING.n_trials,
     n_fits: int = tuning.EARLY_STOP_BOOSTING.n_fits,
+    trials_by_size: bool = False,
 ) -> DataFrame:
     """Tune boosting with row and column sampling, whose trials stop early, and store the best grown in full."""
     study = replace(tuning.EARLY_STOP_BOOSTING, n_trials=n_trials, n_fits=n_fits)
-    return _tune(spark, data_dir, output_dir, spec, study)
+    return _tune(spark, data_dir, output_dir, spec, study, trials_by_size)
 
 
 def tune_wide_boosting(
@@ -91,10 +97,11 @@ def tune_wide_boosting(
     spec: ModelSpec = FIRST_STAND,
     n_trials: int = tuning.WIDE_BOOSTING.n_trials,
     n_fits: int = tuning.WIDE_BOOSTING.n_fits,
+    trials_by_size: bool = False,
 ) -> DataFrame:
     """Tune boosting over wide ranges of depth, rate and sampling, and store the best."""
     study = replace(tuning.WIDE_BOOSTING, n_trials=n_trials, n_fits=n_fits)
-    return _tune(spark, data_dir, output_dir, spec, study)
+    return _tune(spark, data_dir, output_dir, spec, study, trials_by_size)
 
 
 def _modelling_rows(spark: SparkSession, data_dir: str, spec: ModelSpec, holdout: bool) -> DataFrame:
@@ -104,10 +111,11 @@ def _modelling_rows(spark: SparkSession, data_dir: str, spec: ModelSpec, holdout
 
 
 def _tune(
-    spark: SparkSession, data_dir: str, output_dir: str | None, spec: ModelSpec, study: tuning.Study
+    spark: SparkSession, data_dir: str, output_dir: str | None, spec: ModelSpec, study: tuning.Study, by_size: bool
 ) -> DataFrame:
     """Store a study's trials and its best model, and add that model's R-squared on the validation coils."""
     folder, rows = job_folder(spark, output_dir), _modelling_rows(spark, data_dir, spec, holdout=True)
+    study = tuning.within_budget(study, tuning.budget_of(rows)) if by_size else study
     if binned := training.binned_rows(rows, spec):
         trials, model = tuning.tune(binned, study)
         stored = training.save_model(spark, model, f"{folder}/model")

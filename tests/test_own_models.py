@@ -14,17 +14,17 @@ from coilyard.functions.draws import choice
 from coilyard.functions.records import small_frame
 from coilyard.kernels.trees import Settings
 from coilyard.mill import FIRST_STAND, SECOND_STAND
-from coilyard.operators import training
+from coilyard.operators import training, tuning
 from coilyard.operators.cleaning import clean
 from coilyard.operators.linear import Design, LinearModel, fit_linear
 from coilyard.operators.training import ModelError, load_model, model_path
 from coilyard.operators.tree_formulas import evaluated, whole_formula
 from coilyard.operators.tree_training import fit_trees
-from coilyard.plans import model_store, regression, regression_sql, tree_explanation
+from coilyard.plans import model_store, regression, regression_sql, tree_explanation, trials
 from coilyard.plans import training as training_jobs
 from coilyard.sources import versions
 from coilyard.sources.tables import read_coils, read_document, write_document
-from coilyard.spec import LINEAR
+from coilyard.spec import EARLY_STOP_BOOSTING, FOREST, LINEAR
 from tests.brute_force import r_squared
 from tests.odd_tables import AWKWARD_GRADE
 from tests.support import (
@@ -57,8 +57,8 @@ def tweedie_means(coils: pd.DataFrame, is_learned: pd.Series, power: float) -> n
 def test_the_tweedie_type_is_tuned_refitted_and_reloaded(spark, tmp_path):
     scored = training_jobs.train_own_model_type(spark, DATA, tmp_path, n_trials=4).toPandas()
     coils = clean_coils(DATA, FIRST_STAND).query("pf1 > 0").merge(scored, how="outer", validate="1:1")
-    trials = load_model(spark, model_path(tmp_path, "pf1")).trials.toPandas().sort_values(["score", "trial"])
-    best, is_train = trials.iloc[0], coils.split == "train"
+    tried = load_model(spark, model_path(tmp_path, "pf1")).trials.toPandas().sort_values(["score", "trial"])
+    best, is_train = tried.iloc[0], coils.split == "train"
     assert len(coils) == len(scored) and set(zip(coils.n_trials, coils.variance_power)) == {(4, best.variancePower)}
     trial_errors = (tweedie_means(coils, is_train, best.variancePower) - coils.pf1)[is_train]
     assert best.rmse_train == approx(math.sqrt(np.square(trial_errors).mean())) and best.trial_rank == 1
@@ -85,6 +85,35 @@ def test_a_spec_that_names_a_registered_type_takes_the_usual_way(spark, tmp_path
     assert model.trials.count() == 3 and list(scores.prediction.notna()) == list(is_complete)
 
 
+@pytest.mark.parametrize(
+    ("model_type", "effort", "n_rows", "n_trials", "trees"),
+    [
+        (FOREST, training.Effort(), 252_500, 30, range(10, 501, 10)),
+        (FOREST, training.Effort(by_size=True), 10, 50, range(30, 501, 10)),
+        (FOREST, training.Effort(by_size=True), 252_500, 28, range(170, 501, 10)),
+        (FOREST, training.Effort(7, by_size=True, min_trees=900), 10, 7, range(500, 501)),
+        (EARLY_STOP_BOOSTING, training.Effort(), 10, 100, tuning.SHORT_TREES),
+        (EARLY_STOP_BOOSTING, training.Effort(by_size=True), 600_000, 5, tuning.SHORT_TREES),
+        (EARLY_STOP_BOOSTING, training.Effort(by_size=True, long_boosting=True), 600_000, 5, range(300, 501, 10)),
+    ],
+)
+def test_more_rows_get_fewer_trials_of_more_trees(spark, monkeypatch, model_type, effort, n_rows, n_trials, trees):
+    monkeypatch.setattr(training, "binned_rows", lambda rows, spec: rows)
+    monkeypatch.setattr(tuning, "tune", lambda binned, study: (None, study))
+    rows = spark.range(n_rows).withColumn("split", F.lit("train"))
+    study = training.train(rows, replace(FIRST_STAND, model_type=model_type), effort)
+    assert (study.n_trials, study.trees) == (n_trials, trees)
+
+
+def test_a_tuning_job_keeps_to_the_budget_that_is_reported(spark, monkeypatch):
+    monkeypatch.setattr(tuning, "BUDGET_TRIALS", (4, 2))
+    monkeypatch.setattr(tuning, "BUDGET_TREES", (3, 4))
+    monkeypatch.setattr(tuning, "BOOSTING", replace(tuning.BOOSTING, trees=range(1, 5)))
+    budget = trials.trial_budget(spark, DATA).where("scope = 'all'").first()
+    tried = trials.tune_gradient_boosting(spark, DATA, trials_by_size=True).toPandas()
+    assert (len(tried), tried.n_trees.min()) == (budget.n_trials, budget.min_trees) == (4, 3)
+
+
 def test_built_in_types_and_unknown_parameters_are_refused(spark):
     with pytest.raises(ValueError, match="built-in"):
         training.register_model_type(LINEAR, LinearRegression())
