@@ -52,6 +52,11 @@ class TiledGraph:
         """Each ``node`` with its ``component``, named by its least node, and with the first ``tile`` that has it."""
         return checkpoint(_components(self))
 
+    def with_components(self) -> "TiledGraph":
+        """This graph, with its ``components`` found now and not at their first use."""
+        _ = self.components
+        return self
+
     def tiles(self) -> DataFrame:
         return spread(self.edges, "tile").groupBy("tile").agg(F.collect_list(F.struct("a", "b")).alias("edges"))
 

@@ -1,6 +1,6 @@
 """Delivery routes on the road graph. All operators take points that are already snapped to their ``node``."""
 
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -10,7 +10,7 @@ from coilyard.operators.graph import TiledGraph
 from coilyard.operators.partitioning import attach, attach_stored, largest_group, number_rows, unordered_pairs
 from coilyard.operators.paths import distances_within, shortest_paths
 from coilyard.operators.tours import plan_tours
-from coilyard.workspace import checkpoint, stage
+from coilyard.workspace import checkpoint, side_by_side, stage
 
 ROUTE = "route_id"
 
@@ -18,32 +18,44 @@ ROUTE = "route_id"
 START_TYPE = "depart"
 
 
-def distance_matrix(graph: TiledGraph, snapped: DataFrame) -> DataFrame:
-    """The road distance between every two points of a route; null where there is no way."""
-    graph, stops = _with_numbered_nodes(graph, snapped.select(ROUTE, "point_id", "node"))
-    return _measure(graph, "point_id", stops, [ROUTE]).toDF(ROUTE, "point_a", "point_b", "distance")
+@dataclass(frozen=True)
+class NumberedRoads:
+    """A ``graph`` whose nodes go by the stored ``numbers`` of their names, which makes their many pairs narrow."""
+
+    graph: TiledGraph
+    numbers: DataFrame
 
 
-def _with_numbered_nodes(graph: TiledGraph, stops: DataFrame) -> tuple[TiledGraph, DataFrame]:
-    """The same with numbers for node names. That takes joins of edges and stops, and makes their many pairs narrow."""
+def number_roads(graph: TiledGraph) -> NumberedRoads:
+    """All that a distance matrix needs of the roads alone, so that it can be made while the points are snapped."""
     names = graph.edges.select(F.explode(F.array("a", "b"))).distinct()
     numbers = stage(names.withColumn("_number", F.monotonically_increasing_id()))
+    edges = stage(reduce(partial(_numbered, numbers), "ab", graph.edges))
+    return NumberedRoads(replace(graph, edges=edges).with_components(), numbers)
+
 
-    def numbered(rows: DataFrame, column: str) -> DataFrame:
-        found = attach_stored(rows, numbers.toDF(column, "_number"), [column], "left")
-        return found.withColumn(column, F.col("_number")).drop("_number")
+def _numbered(numbers: DataFrame, rows: DataFrame, column: str) -> DataFrame:
+    found = attach_stored(rows, numbers.toDF(column, "_number"), [column], "left")
+    return found.withColumn(column, F.col("_number")).drop("_number")
 
-    return replace(graph, edges=stage(reduce(numbered, "ab", graph.edges))), numbered(stops, "node")
+
+def distance_matrix(roads: NumberedRoads, snapped: DataFrame) -> DataFrame:
+    """The road distance between every two points of a route; null where there is no way."""
+    stops = _numbered(roads.numbers, snapped.select(ROUTE, "point_id", "node"), "node")
+    return _measure(roads.graph, "point_id", stops, [ROUTE]).toDF(ROUTE, "point_a", "point_b", "distance")
 
 
 def _measure(graph: TiledGraph, name: str, members: DataFrame, keys: list[str]) -> DataFrame:
     """The ``distance`` between the nodes of each group's members named ``a`` < ``b``; pairs are made at the end."""
+    pairs, found = side_by_side(
+        members.sparkSession,
+        lambda: unordered_pairs(members.select(*keys, name, "node"), keys, name),
+        lambda: distances_within(graph, members, keys),
+    )
     is_in_order = "a.node < b.node"
     ends = [f"IF({is_in_order}, a.node, b.node) AS source", f"IF({is_in_order}, b.node, a.node) AS node"]
-    pairs = unordered_pairs(members.select(*keys, name, "node"), keys, name)
     pairs = pairs.selectExpr(*keys, f"a.{name} AS a", f"b.{name} AS b", *ends)
-    found = distances_within(graph, members, keys).hint("merge")
-    return pairs.join(found, ["source", "node"], "left").select(*keys, "a", "b", "distance")
+    return pairs.join(found.hint("merge"), ["source", "node"], "left").select(*keys, "a", "b", "distance")
 
 
 def paths_from_start(graph: TiledGraph, snapped: DataFrame, fewest_edges: bool = False) -> DataFrame:

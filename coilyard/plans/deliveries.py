@@ -10,7 +10,7 @@ from coilyard.operators.partitioning import unordered_pairs, widen
 from coilyard.plans.roads import read_edges, read_layers
 from coilyard.sources import geojson
 from coilyard.sources.tables import read_table, store
-from coilyard.workspace import checkpoint, job_folder
+from coilyard.workspace import checkpoint, job_folder, side_by_side
 
 __all__ = [
     "geocode_addresses",
@@ -84,11 +84,19 @@ def road_distance_matrix(
     """Each route's matrix of road distances; stores the graph, the snapped points and the rejected segments."""
     folder, lines = job_folder(spark, output_dir), checkpoint(read_layers(spark, data_dir))
     rejected = lines.select("segment_id", "area_id", roads.rejection().alias("reason"), "geojson", "longueur")
-    store(rejected.dropna(subset="reason"), f"{folder}/quarantine")
     edges = store(roads.segment_edges(lines), f"{folder}/edges")
-    nodes = store(roads.edge_nodes(edges), f"{folder}/nodes")
-    snapped = store(_snapped(spark, data_dir, nodes), f"{folder}/snapped_points")
-    return routing.distance_matrix(roads.road_graph(edges, tile_edges), snapped)
+
+    def snap_points() -> DataFrame:
+        nodes = store(roads.edge_nodes(edges), f"{folder}/nodes")
+        return store(_snapped(spark, data_dir, nodes), f"{folder}/snapped_points")
+
+    network, snapped, _ = side_by_side(
+        spark,
+        lambda: routing.number_roads(roads.road_graph(edges, tile_edges)),
+        snap_points,
+        lambda: store(rejected.dropna(subset="reason"), f"{folder}/quarantine"),
+    )
+    return routing.distance_matrix(network, snapped)
 
 
 def route_shortest_paths(spark: SparkSession, data_dir: str, tile_edges: int = TILE_EDGES) -> DataFrame:
