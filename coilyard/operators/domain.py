@@ -19,7 +19,7 @@ LOW_PROBE = 0.25
 HIGH_PROBE = 0.75
 NEUTRAL_LEVEL = "other"
 
-# No model type of a spec takes a factor with more levels than this.
+# A formula or a report spells out at most this many levels of a factor. More are counted, and kept in tables.
 MAX_LISTED_LEVELS = 20_000
 
 _OBSERVED = "struct<spec_name: string, factors: array<string>, numbers: array<double>, levels: array<string>>"

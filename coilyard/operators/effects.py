@@ -9,7 +9,7 @@ they are backfitted: each is absorbed in turn with the others held fixed, until
 import json
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from functools import reduce
 from itertools import combinations_with_replacement
 
@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 
 from coilyard.functions.numeric import add_up, all_of, finite
 from coilyard.functions.records import record, small_frame
+from coilyard.operators import moments
+from coilyard.operators.features import term_value
+from coilyard.operators.linear import Design
 from coilyard.operators.partitioning import attach_stored
 from coilyard.sources.tables import folder_name, read_document, store, write_document
 from coilyard.workspace import release, restage, stage, staged
@@ -42,12 +45,16 @@ class ConvergenceError(ArithmeticError):
 
 @dataclass(frozen=True)
 class EffectsModel:
-    """An intercept, a slope per numeric, and per factor a table of its key columns, ``effect`` and ``n_rows``."""
+    """An intercept, a slope per term, and per factor a table of its key columns, ``effect`` and ``n_rows``.
+
+    A term is a numeric, or the product of the numerics that ``products`` lists under its name.
+    """
 
     target: str
     intercept: float
     slopes: dict[str, float]
     effects: dict[str, DataFrame]
+    products: dict[str, list[str]] = field(default_factory=dict)
 
     def explain(self, frame: DataFrame) -> DataFrame:
         """All rows with each ``<factor>_effect``, the ``numeric_part`` and their sum, the ``prediction``.
@@ -58,13 +65,18 @@ class EffectsModel:
             keys, effect = table.columns[:-2], f"{name}_effect"
             frame = attach_stored(frame, table.select(*keys, F.col("effect").alias(effect)), keys, "left")
             frame = frame.withColumn(effect, F.when(all_of(map(F.isnotnull, keys)), F.coalesce(effect, F.lit(0.0))))
-        numeric_part = self.intercept + add_up(slope * finite(name) for name, slope in self.slopes.items())
+        numeric_part = self.intercept + add_up(slope * math.prod(map(finite, term)) for slope, term in self._terms())
         prediction = add_up([*(F.col(f"{name}_effect") for name in self.effects), numeric_part])
         return frame.withColumns({"numeric_part": numeric_part, "prediction": prediction})
 
     def predict(self, frame: DataFrame) -> DataFrame:
         return self.explain(frame).select(*frame.columns, "prediction")
 
+    def formula(self) -> str:
+        """The prediction as SQL, in which ``<factor>_effect`` is what the factor's table holds for the row's level."""
+        terms = (" * ".join([f"({slope:.17E})", *term]) for slope, term in self._terms())
+        return " + ".join([f"{self.intercept:.17E}", *terms, *(f"{name}_effect" for name in self.effects)])
+
     def save(self, path: str) -> "EffectsModel":
         """Store the model in a new folder, and return the reloaded copy."""
         spark = next(iter(self.effects.values())).sparkSession
@@ -79,6 +91,9 @@ class EffectsModel:
         effects = {name: spark.read.parquet(f"{path}/effects/{folder_name(name)}") for name in description["effects"]}
         return cls(**description | {"effects": effects})
 
+    def _terms(self) -> list[tuple[float, list[str]]]:
+        return [(slope, self.products.get(name, [name])) for name, slope in self.slopes.items()]
+
 
 @dataclass(frozen=True)
 class _System:
@@ -101,6 +116,24 @@ class _System:
         return add_up([levels, *(float(slope) * F.col(name) for name, slope in zip(numerics, coefficients))])
 
 
+def has_many_levels(rows: DataFrame, categories: Sequence[str]) -> bool:
+    """Whether the levels are too many for one dense system, or their combinations too many for one task."""
+    if not categories:
+        return False
+    cells = rows.select(*categories).distinct()
+    n_cells, *n_levels = cells.agg(F.count("*"), *map(F.count_distinct, categories)).first()
+    return n_cells > moments.MAX_CELLS or sum(n_levels) > DENSE_LEVELS
+
+
+def fit_design(rows: DataFrame, design: Design) -> EffectsModel | None:
+    """``fit_effects`` for a linear or quadratic design, each of whose categories is a factor."""
+    products = {"*".join(term): list(term) for term in design.terms if len(term) > 1}
+    expanded = rows.withColumns({name: term_value(term) for name, term in products.items()})
+    factors = {name: [name] for name in design.categories}
+    model = fit_effects(expanded, design.target, [*design.numerics, *products], factors)
+    return model and replace(model, products=products)
+
+
 def fit_effects(
     rows: DataFrame,
     target: str,

@@ -73,8 +73,11 @@ def binned_rows(rows: DataFrame, spec: ModelSpec) -> Binned | None:
     return grid and bin_rows(learning_rows(rows), spec.target.name, grid)
 
 
-def _least_squares(degree: int, rows: DataFrame, spec: ModelSpec, _: Effort) -> LinearModel | None:
-    model = fit_linear(rows, Design.of(spec, degree), least_norm=True).frozen()
+def _least_squares(degree: int, rows: DataFrame, spec: ModelSpec, _: Effort) -> LinearModel | EffectsModel | None:
+    design = Design.of(spec, degree)
+    if effects.has_many_levels(rows, spec.categories):
+        return effects.fit_design(rows, design)
+    model = fit_linear(rows, design, least_norm=True).frozen()
     return None if model.fitted.isEmpty() else model
 
 

@@ -79,7 +79,7 @@ def test_a_config_file_trains_on_its_own_csv_files(spark, tmp_path):
     assert outcome[:3] == ("trial", "trained", 31) and outcome.r2_test == approx(1)
 
 
-def test_a_spec_with_too_many_levels_stops_no_other(spark, tmp_path, monkeypatch):
+def test_a_spec_with_too_many_levels_for_trees_stops_no_other(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(binning, "MAX_LEVELS", 20)
     monkeypatch.setattr(moments, "MAX_CELLS", 20)
     any_grade = re.sub(r'"modalites": \[.*]', '"modalites": ""', CONFIG)
@@ -91,10 +91,11 @@ def test_a_spec_with_too_many_levels_stops_no_other(spark, tmp_path, monkeypatch
     outcomes = training.train_from_specs(spark, "", tmp_path / "out", str(tmp_path), str(tmp_path / "march.csv"))
     assert rows_of(outcomes.select("spec_name", "n_rows", "r2_train")) == [
         ("good", 30, approx(1)),
-        ("linear", 60, None),
+        ("linear", 60, approx(1)),
         ("trees", 60, None),
     ]
-    assert pd.read_parquet(tmp_path / "out" / "bad_specs").reason.str.contains("at most 20").sum() == 2
+    (refused,) = pd.read_parquet(tmp_path / "out" / "bad_specs").itertuples()
+    assert refused.spec_name == "trees" and "at most 20" in refused.reason
 
 
 def test_spec_table(spark, plant, specs):
