@@ -40,7 +40,6 @@ __all__ = [
     "document_languages",
     "benchmark_leaks",
     "token_counts",
-    "token_budgets",
     "license_notices",
     "source_mix",
     "archive_pages",
@@ -137,42 +136,28 @@ def benchmark_leaks(
 
 
 def token_counts(
-    spark: SparkSession, data_dir: str, tokenizer: str | None = None, token_limit: int = TOKEN_LIMIT
-) -> DataFrame:
-    """Count every document's tokens, and how many of its characters fit a limit.
-
-    ``tokenizer`` is a byte-level BPE file; by default byte_bpe_50k.json in the folder that TOKENIZER_DIR names.
-    """
-    return _against_limit(_prefix_tokens(spark, data_dir, tokenizer), token_limit)
-
-
-def token_budgets(
     spark: SparkSession,
     data_dir: str,
-    output_dir: str | None = None,
-    tables_dir: str | None = None,
     tokenizer: str | None = None,
     token_limit: int = TOKEN_LIMIT,
+    output_dir: str | None = None,
+    tables_dir: str | None = None,
 ) -> DataFrame:
-    """Give what token_counts does, and keep the count of every prefix so that other limits need no encoding.
+    """Count every document's tokens, and how many of its characters fit a limit.
 
-    The counts are stored in ``output_dir``. A later run that names that folder as its ``tables_dir`` answers from
-    them alone, and reads neither the documents nor the tokenizer.
+    ``tokenizer`` is a byte-level BPE file; by default byte_bpe_50k.json in the folder that TOKENIZER_DIR names.
+    With a new ``output_dir``, the count of every prefix is stored there. A later run that names that folder as its
+    ``tables_dir`` answers from those counts alone, and reads neither the documents nor the tokenizer.
     """
     if tables_dir:
-        return _against_limit(spark.read.parquet(f"{tables_dir}/{tokens.PREFIX_TOKENS}"), token_limit)
-    path = f"{job_folder(spark, output_dir)}/{tokens.PREFIX_TOKENS}"
-    return _against_limit(tokens.store_prefix_tokens(_prefix_tokens(spark, data_dir, tokenizer), path), token_limit)
-
-
-def _prefix_tokens(spark: SparkSession, data_dir: str, tokenizer: str | None) -> DataFrame:
-    vocabulary = load_vocabulary(tokenizer or tokenizer_path(TOKENIZER_FILE))
-    n_bytes = F.octet_length(or_empty("text")).cast("long")
-    docs = read_corpus(spark, data_dir).select("doc_id", n_bytes.alias("n_bytes"), "text")
-    return tokens.with_prefix_tokens(docs, vocabulary, keep_text=False)
-
-
-def _against_limit(counted: DataFrame, token_limit: int) -> DataFrame:
+        counted = spark.read.parquet(f"{tables_dir}/{tokens.PREFIX_TOKENS}")
+    else:
+        vocabulary = load_vocabulary(tokenizer or tokenizer_path(TOKENIZER_FILE))
+        n_bytes = F.octet_length(or_empty("text")).cast("long")
+        docs = read_corpus(spark, data_dir).select("doc_id", n_bytes.alias("n_bytes"), "text")
+        counted = tokens.with_prefix_tokens(docs, vocabulary, keep_text=False)
+        if output_dir:
+            counted = tokens.store_prefix_tokens(counted, f"{output_dir}/{tokens.PREFIX_TOKENS}")
     return counted.select(
         "doc_id",
         "n_bytes",

@@ -19,7 +19,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from coilyard.llm import batches
 from coilyard.llm.byte_pairs import Vocabulary, count_prefixes
 from coilyard.llm.frames import other_columns
-from coilyard.sources.tables import read_stored, replacing_writer
+from coilyard.sources.tables import read_stored
 
 PREFIX_TOKENS = "prefix_tokens"
 
@@ -141,12 +141,12 @@ def with_prefix_tokens(
 
 
 def store_prefix_tokens(counted: DataFrame, path: str) -> DataFrame:
-    """Write rows that have ``prefix_tokens`` in place of an earlier table, and return the stored rows.
+    """Write rows that have ``prefix_tokens`` to a new folder, and return the stored rows.
 
     Neighbouring counts hardly differ, so each takes a few bits. Any Parquet reader gets the whole counts back, and
     the questions below can be asked of them without the texts or the tokenizer.
     """
-    replacing_writer(counted, path).options(**_DELTA_ENCODING).parquet(path)
+    counted.write.options(**_DELTA_ENCODING).parquet(path)
     return read_stored(counted.sparkSession, path, counted.schema)
 
 

@@ -67,8 +67,9 @@ def test_stored_counts_answer_another_limit_without_texts_or_tokenizer(spark, tm
     texts = [*ODD_TEXTS, prose(2, 300), prose(1, 40_000)]
     data = write_tables(tmp_path / "data", documents=[{"doc_id": at, "text": text} for at, text in enumerate(texts)])
     stored, absent = tmp_path / "stored", str(tmp_path / "absent")
-    assert [row.n_tokens for row in in_order(jobs.token_budgets(spark, data, stored))] == list(map(count, texts))
-    later = jobs.token_budgets(spark, absent, tables_dir=str(stored), tokenizer=absent, token_limit=7)
+    first = jobs.token_counts(spark, data, output_dir=str(stored))
+    assert [row.n_tokens for row in in_order(first)] == list(map(count, texts))
+    later = jobs.token_counts(spark, absent, tables_dir=str(stored), tokenizer=absent, token_limit=7)
     assert rows_of(later) == rows_of(jobs.token_counts(spark, data, token_limit=7))
     n_chars = sum(len(text or "") for text in texts)
     assert sum(file.stat().st_size for file in stored.rglob("*.parquet")) < 0.6 * n_chars
