@@ -12,7 +12,7 @@ from pytest import approx
 from coilyard.functions.draws import choice
 from coilyard.kernels.trees import Settings
 from coilyard.mill import FIRST_STAND, POWER_SPECS, SECOND_STAND
-from coilyard.operators import tree_training, tuning
+from coilyard.operators import binning, tree_training, tuning
 from coilyard.operators.training import Effort, binned_rows, load_model, modelling_rows, train
 from coilyard.plans import preparation, training, tree_explanation
 from coilyard.plans import trials as trial_jobs
@@ -154,6 +154,24 @@ def test_rows_are_sampled_even_where_they_share_a_cell(spark):
     assert list(model.nodes["n_rows"]) == approx([1200, 600, 600], rel=0.15)
 
 
+def test_boosting_scans_crowded_cells_in_place_of_rows_and_grows_the_same_trees(spark, monkeypatch):
+    monkeypatch.setattr(binning, "TREE_TASK_ROWS", 1000)
+    factors = ["id", "double(id % 7) AS x", "double(int(sqrt(id)) % 5) AS z", "IF(id < 30, 'rare', id % 2 || '') AS c"]
+    law = "x * z + IF(c = 'rare', 50, 0) + hash(id) / 1e9 AS y"
+    rows = spark.range(6000).selectExpr(*factors, law, "IF(id % 11 < 2, 'tuning', 'train') AS split")
+    binned = binning.bin_rows(rows, "y", binning.fit_grid(rows, ["x", "z"], ["c"]))
+    settings, scanned, fit = Settings(4, 3, 0.5, min_leaf=40), [], tree_training.GBTRegressor.fit
+    monkeypatch.setattr(tree_training.GBTRegressor, "fit", lambda *it: scanned.append(it[1].count()) or fit(*it))
+    nodes, curve = tree_training.fit_ensemble(binned, settings).nodes, tree_training.learning_curve(binned, settings)
+    assert max(scanned) == rows.select("x", "z", "c").distinct().count() < 100
+
+    monkeypatch.setattr(binning, "CELL_SHARE", 0)
+    np.testing.assert_allclose(curve, tree_training.learning_curve(binned, settings), rtol=1e-9)
+    for name, column in tree_training.fit_ensemble(binned, settings).nodes.items():
+        np.testing.assert_allclose(nodes[name], column, atol=1e-9)
+    assert scanned[-1] == 6000
+
+
 @pytest.mark.parametrize("law", ["10 * x0 * x4", "10 * x8"])
 def test_boosted_trees_see_all_factors_in_any_order(spark, law):
     names = [f"x{at}" for at in range(9)]
