@@ -2,6 +2,7 @@
 
 import math
 from dataclasses import replace
+from datetime import datetime
 
 import numpy as np
 import pandas as pd
@@ -19,7 +20,7 @@ from coilyard.plans import trials as trial_jobs
 from coilyard.sources.tables import read_coils
 from coilyard.spec import EARLY_STOP_BOOSTING, FOREST
 from tests.brute_force import evaluate, least_squares, r_squared
-from tests.support import clean_coils, rows_of, shared_tables, use_few_trees
+from tests.support import clean_coils, rows_of, shared_tables, use_few_trees, write_tables
 
 HELD_OUT = replace(FIRST_STAND, holdout=True)
 
@@ -307,3 +308,14 @@ def test_kept_terms_get_a_model_of_their_contribution(contribution_models):
     np.testing.assert_allclose(
         values.expected_value + values.shapley.map(lambda it: sum(dict(it).values())), values.prediction
     )
+
+
+def test_a_term_is_learned_without_reading_the_values_of_all_terms(spark, tmp_path, monkeypatch):
+    read = []
+    monkeypatch.setattr(tree_explanation, "bin_rows", lambda *it: read.append(it[0]) or binning.bin_rows(*it))
+    coil = {"mill": "m", "ts": datetime(2024, 3, 9), "epentr_1": 30.0, "esort_1": 20.0, "metal": "a"}
+    coils = [coil | {"coil_id": at, "larg": 900.0 + at % 2, "pf1": 5.0 + at % 2} for at in range(20)]
+    data = write_tables(tmp_path / "data", coils=coils)
+    terms = tree_explanation.explain_boosted_model(spark, data, tmp_path / "out", settings=Settings(1, 1))
+    assert rows_of(terms.where("kept").select("term", "surrogate_r2")) == [("larg", approx(1))]
+    assert read and not any("shapley_values" in file for rows in read for file in rows.inputFiles())
