@@ -120,9 +120,11 @@ def align_tokens(docs: DataFrame, a: Encoder, b: Encoder) -> Alignment:
     Every row is a document, also if it repeats another or has a null id. Further columns are ignored, and an empty
     table gives empty results.
     """
-    encode = F.arrow_udf(lambda texts: _encode(texts, a, b), "struct<a: binary, b: binary>")
-    ids = F.inline(F.array(encode(F.try_validate_utf8("text"))))
-    encoded = stage(docs.select("doc_id", ids).withColumn("row", F.monotonically_increasing_id()))
+    # Every pass maps batches. A UDF would get Python workers of its own, which hold their memory beside the others.
+    doc_id = f"doc_id {docs.select('doc_id').dtypes[0][1]}"
+    texts = docs.select("doc_id", F.try_validate_utf8("text")).toDF("doc_id", "text")
+    encoded = texts.mapInArrow(partial(_encode, a, b), f"{doc_id}, a binary, b binary")
+    encoded = stage(encoded.withColumn("row", F.monotonically_increasing_id()))
     pairs = _count_pairs(encoded, a, b)
 
     # Pairs with equal counts stay together, so that the count alone says on which side a pair is.
@@ -137,24 +139,33 @@ def align_tokens(docs: DataFrame, a: Encoder, b: Encoder) -> Alignment:
         encoded = join_sparse(encoded, sums, "row", "left")
         rare = {name: F.coalesce(name, zero) for name, zero in rare.items()}
 
-    schema = f"doc_id {dict(encoded.dtypes)['doc_id']}, {' long, '.join(_FIGURES)} long, groups string"
+    schema = f"{doc_id}, {' long, '.join(_FIGURES)} long, groups string"
     documents = encoded.withColumns(rare).mapInArrow(partial(_describe, a, b, known), schema)
     return Alignment(documents, pairs.select("a_id", (F.col("pair") % b.size).alias("b_id"), "n_documents", "is_best"))
 
 
-def _encode(texts: pa.Array, a: Encoder, b: Encoder) -> pa.Array:
-    """Both lists of ids of each text as packed numbers. They are empty unless both spell a space plus the text."""
-    parts, nothing = [], pa.scalar(b"", pa.large_binary())
-    for rows in batches.slices(texts, _ENCODED_SLICES * _SLICE_BYTES):
-        spaced = pa.array([f" {text}".encode() for text in batches.strings(texts[rows])], pa.large_binary())
-        lists, is_exact = [a.encode(spaced), b.encode(spaced)], pc.binary_length(spaced).to_numpy() > 1
-        for ids, encoder in zip(lists, (a, b)):
-            spellings = pa.LargeListArray.from_arrays(ids.offsets, encoder.token_bytes.take(ids.values))
-            is_exact &= np.array(pc.equal(pc.binary_join(spellings, nothing), spaced))
-        packed = (batches.cut_bytes(ids.values.to_numpy(), ids.offsets.to_numpy()) for ids in lists)
-        kept = [pc.if_else(is_exact, ids, nothing).cast(pa.binary()) for ids in packed]
-        parts.append(pa.StructArray.from_arrays(kept, ["a", "b"]))
-    return pa.chunked_array(parts, pa.struct(dict.fromkeys("ab", pa.binary()))).combine_chunks()
+def _encode(a: Encoder, b: Encoder, parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Both lists of ids of each text as packed numbers, checked and handed on one slice at a time."""
+    space, nothing = (pa.scalar(text, pa.large_binary()) for text in (b" ", b""))
+    for docs in (part[rows] for part in parts for rows in batches.slices(part["text"], _ENCODED_SLICES * _SLICE_BYTES)):
+        spaced = pc.binary_join_element_wise(nothing, docs["text"].cast(pa.large_binary()).fill_null(nothing), space)
+        lists = [(encoder.encode(spaced), encoder) for encoder in (a, b)]
+        pa.default_memory_pool().release_unused()
+        for rows in batches.slices(spaced, _SLICE_BYTES):
+            packed = _packed_if_exact(spaced[rows], [(ids[rows], encoder) for ids, encoder in lists])
+            yield pa.record_batch([docs["doc_id"][rows], *packed], ["doc_id", "a", "b"])
+
+
+def _packed_if_exact(spaced: pa.Array, lists: list[tuple[pa.Array, Encoder]]) -> list[pa.Array]:
+    """Each tokenizer's ids as packed numbers. They are empty unless those of all spell the space and the text."""
+    packed, nothing = [], pa.scalar(b"", pa.large_binary())
+    is_exact = pc.binary_length(spaced).to_numpy() > 1
+    for listed, encoder in lists:
+        ids, bounds = listed.flatten(), listed.offsets.to_numpy() - listed.offsets[0].as_py()
+        spellings = pa.LargeListArray.from_arrays(bounds, encoder.token_bytes.take(ids))
+        is_exact &= np.array(pc.equal(pc.binary_join(spellings, nothing), spaced))
+        packed.append(batches.cut_bytes(ids.to_numpy(), bounds))
+    return [pc.if_else(is_exact, ids, nothing).cast(pa.binary()) for ids in packed]
 
 
 def _aligned(parts: Iterator[pa.RecordBatch], a: Encoder, b: Encoder) -> Iterator[_Links]:

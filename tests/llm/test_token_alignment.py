@@ -3,6 +3,7 @@
 import hashlib
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -72,6 +73,16 @@ def test_odd_texts_align_as_byte_by_byte(spark, monkeypatch, shared_pairs):
     assert rows[len(ODD_TEXTS)] == rows[0] == rows[1] == (0, 0, 0, 0, 0, 0, "")
 
 
+def test_a_large_batch_is_handed_on_in_small_slices_with_the_same_ids(spark, monkeypatch):
+    texts = [*ODD_TEXTS, *AWKWARD, *(prose(seed, 80) for seed in range(40))]
+    batch = pa.record_batch({"doc_id": range(len(texts)), "text": texts})
+    both = [encoders.load_encoder(spark, path) for path in PATHS]
+    (whole,) = token_alignment._encode(*both, [batch])
+    monkeypatch.setattr(token_alignment, "_SLICE_BYTES", 500)
+    slices = list(token_alignment._encode(*both, [batch]))
+    assert len(slices) > 20 and pa.Table.from_batches(slices).to_pylist() == whole.to_pylist()
+
+
 def test_texts_without_tokens_need_no_counts(spark):
     docs = small_frame(spark, [(1, None), (2, "")], "doc_id int, text string")
     found = token_alignment.align_tokens(docs, *(encoders.load_encoder(spark, path) for path in PATHS))
