@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from coilyard.functions.numeric import holds, is_finite
 from coilyard.functions.records import once
 from coilyard.operators.partitioning import attach, hash_blocks, spread
-from coilyard.operators.similar_text import similar_pairs
+from coilyard.operators.similar_text import similar_numbered_pairs
 from coilyard.workspace import checkpoint, stage
 
 MATCHES = 5
@@ -68,7 +68,8 @@ def geocode_anywhere(
         return ranked.where(F.col("match_rank") <= matches)
 
     questions = stage(addresses.where("text != ''").select("text", "asked").distinct())
-    pairs = similar_pairs(questions.select("text").distinct(), entries.select("label").distinct(), max_distance)
+    texts, labels = questions.select("text").distinct(), entries.select("label").distinct()
+    pairs = similar_numbered_pairs(texts, labels, max_distance)
     near = stage(attach(questions, first(pairs, ["text"], "distance", number=F.rank).drop("match_rank"), ["text"]))
     anywhere = attach(near, first(entries, ["label"], "address_id"), ["label"])
     at_home = first(entries, ["label", "postcode"], "address_id").withColumn("asked", F.col("postcode"))

@@ -7,6 +7,7 @@ indexed again in the same way, under that gram's key. Keys that are still common
 """
 
 from functools import reduce
+from string import digits
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,29 @@ KEY_ENTRIES = 128
 MAX_SPLITS = 2
 
 
+def similar_numbered_pairs(questions: DataFrame, entries: DataFrame, max_distance: int) -> DataFrame:
+    """``similar_pairs`` for texts of which many differ only in their digits, as the addresses of a street do.
+
+    Leaving out the digits never takes two texts further apart. So the distinct stems that remain are paired first,
+    and only the texts of near stems are compared. The entries of a stem that has many are indexed with their digits.
+    """
+    asking = stage(questions.select("text", F.translate("text", digits, "").alias("asked")))
+    listed = stage(entries.select("label", F.translate("label", digits, "").alias("stem")))
+    stems = stage(listed.groupBy("stem").agg((F.count("*") > KEY_ENTRIES).alias("is_common")))
+    near = similar_pairs(asking.select("asked").distinct().toDF("text"), stems.selectExpr("stem label"), max_distance)
+    near = stage(attach_stored(near.selectExpr("text AS asked", "label AS stem"), stems, ["stem"]))
+    listed = attach_stored(listed, stems, ["stem"])
+
+    lists = listed.where("NOT is_common").groupBy("stem").agg(F.collect_list("label").alias("labels"))
+    probes = spread(attach_stored(asking, near.where("NOT is_common"), ["asked"]), "text")
+    candidates = attach(probes, lists, ["stem"]).select("text", F.explode("labels").alias("label"))
+    pairs = _within(candidates, max_distance)
+    if near.where("is_common").isEmpty():
+        return pairs
+    others = attach(asking, near.where("is_common").select("asked").distinct(), ["asked"])
+    return pairs.union(similar_pairs(others, listed.where("is_common"), max_distance))
+
+
 def similar_pairs(questions: DataFrame, entries: DataFrame, max_distance: int) -> DataFrame:
     """Each ``text`` of the questions with every ``label`` of the entries at a Levenshtein ``distance`` up to the given.
 
@@ -43,8 +67,12 @@ def similar_pairs(questions: DataFrame, entries: DataFrame, max_distance: int) -
         asking, listed = (side.where(is_common).drop("n_blocks") for side in (asking, listed))
 
     candidates = attach(spread(reduce(DataFrame.union, probes)), reduce(DataFrame.union, postings), ["key", "block"])
+    return _within(candidates, max_distance).distinct()
+
+
+def _within(candidates: DataFrame, max_distance: int) -> DataFrame:
     measured = candidates.select("text", "label", once(F.levenshtein("text", "label", max_distance)).alias("distance"))
-    return measured.where("distance >= 0").distinct()
+    return measured.where("distance >= 0")
 
 
 def _grams(side: DataFrame, max_distance: int, may_shift: bool) -> DataFrame:

@@ -28,6 +28,21 @@ def test_common_grams_are_split_without_losing_a_pair(spark, monkeypatch, max_di
     assert rows_of(similar_text.similar_pairs(*sides, max_distance)) == sorted(expected) != []
 
 
+def test_a_street_is_indexed_once_for_its_numbers_without_losing_a_pair(spark, monkeypatch):
+    monkeypatch.setattr(similar_text, "KEY_ENTRIES", 20)
+    indexed, pair = [], similar_text.similar_pairs
+    monkeypatch.setattr(similar_text, "similar_pairs", lambda *given: indexed.append(given[1].count()) or pair(*given))
+    # These addresses are made up for the test.
+    streets = {"RUE HAUTE YS": 20, "RUE HALTE YS": 15, "RUE DU 8 MAI YS": 10, "QUAI NEUF YS": 21}
+    entries = ["", "12", *(f"{number * 7} {street}" for street, count in streets.items() for number in range(count))]
+    questions = ["7 RUE HAUTE YS", "RUE HAUTE YS", "I4 RUE HA1TE Y5", "7 RUE DU B MAI YS", "70 QUAI NEF YS", "3", "AB"]
+    pairs = "SELECT a, b, levenshtein(a, b) AS d FROM unnest($1) questions(a), unnest($2) entries(b) WHERE d <= 3"
+    sides = small_frame(spark, [*zip(questions)], "text string"), small_frame(spark, [*zip(entries)], "label string")
+    found = similar_text.similar_numbered_pairs(*sides, 3)
+    assert rows_of(found) == sorted(duckdb.execute(pairs, [questions, entries]).fetchall())
+    assert indexed == [5, 21]
+
+
 def test_the_own_postcode_wins_a_tie_however_many_entries_share_a_text(spark, tmp_path):
     entry = {"house_no": "7", "street": "Avenue de l'Été", "town": "Ys", "lon": 1.0, "lat": 2.0}
     register = [entry | {"address_id": at, "postcode": f"{at:05}" if at else None} for at in range(9)]
