@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,9 +23,20 @@ def bucket_sums(
 
 
 def ladder_sums(
-    frame: DataFrame, by: Sequence[str], values: dict[str, Column], frequencies: Sequence[str], offset: timedelta
+    frame: DataFrame,
+    by: Sequence[str],
+    values: dict[str, Column],
+    frequencies: Sequence[str],
+    offset: timedelta,
+    n_tasks: int | None = None,
 ) -> DataFrame:
-    """``bucket_sums`` at each ``freq``. The rows are summed once; coarser buckets are summed from the finest."""
+    """``bucket_sums`` at each ``freq``. The rows are summed once; coarser buckets are summed from the finest.
+
+    That gains nothing where the finest buckets hold hardly more than a row each. Then pass ``n_tasks``: the rows are
+    dealt to that many by group and day, and no bucket within a day takes another shuffle.
+    """
+    if n_tasks:
+        return _sums_day_by_day(frame, by, values, frequencies, offset, n_tasks)
     # Weeks straddle months, so nothing coarser than a day can serve as the common base.
     base = min({*frequencies, "Day"} - {"Month"}, key=BUCKET_SECONDS.get)
     finest = bucket_sums(frame, by, values, base, offset)
@@ -41,6 +53,28 @@ def ladder_sums(
     return labelled.unionByName(coarser) if base in frequencies else coarser
 
 
+def _sums_day_by_day(
+    frame: DataFrame,
+    by: Sequence[str],
+    values: dict[str, Column],
+    frequencies: Sequence[str],
+    offset: timedelta,
+    n_tasks: int,
+) -> DataFrame:
+    amounts = (value.alias(name) for name, value in values.items())
+    day = bucket_start(F.col("ts"), "Day", offset).alias("_day")
+    dealt = frame.select(*by, "ts", day, *amounts).repartition(n_tasks, *by, "_day")
+
+    def sums(names: list[str], *keys: str) -> DataFrame:
+        buckets = [record(freq=name, bucket_start=bucket_start(F.col("ts"), name, offset)) for name in names]
+        grouped = dealt.select("*", stack(buckets)).groupBy(*by, "freq", "bucket_start", *keys)
+        return grouped.agg(*(F.sum(name).alias(name) for name in values)).drop(*keys)
+
+    longer = [name for name in frequencies if name in ("Week", "Month")]
+    ladders = [([name for name in frequencies if name not in longer], "_day"), (longer,)]
+    return reduce(DataFrame.union, (sums(*ladder) for ladder in ladders if ladder[0]))
+
+
 def fill_grid(sums: DataFrame, by: Sequence[str], frequency: str, value: float = 0) -> DataFrame:
     """Add the buckets missing between each group's first and last ``bucket_start``, with ``value`` for every number."""
     first, last, step, run = F.col("first"), F.col("last"), F.col("step"), F.col("run")

@@ -13,6 +13,7 @@ from coilyard.mill import DAY_START, FIRST_STAND, SPECIFIC_ENERGY
 from coilyard.operators import attribution, series
 from coilyard.operators.cleaning import VALIDATION, clean, is_clean, is_usable, split_label
 from coilyard.operators.linear import Design, LinearModel, fit_several
+from coilyard.operators.partitioning import task_count
 from coilyard.operators.rollups import ladder_sums
 from coilyard.operators.training import model_path, save_model
 from coilyard.plans.regression import fit_spec
@@ -36,6 +37,9 @@ POWER_FREQUENCIES = ("ShiftWork", "Day", "Month")
 ENERGY_FREQUENCIES = ("Minute", "Hour", "ShiftWork", "Day", "Week", "Month")
 ENERGY_COLUMNS = ["tonnage", "energy", *SPECIFIC_ENERGY.numerics, *SPECIFIC_ENERGY.categories]
 
+# A task sorts the series that it writes by their folders. It gets at most about this many rows, so as not to spill.
+SERIES_TASK_ROWS = 5_000_000
+
 _SPEC_SERIES = "spec_name string, mill string, freq string, bucket_start timestamp_ntz, component string, value double"
 
 
@@ -122,8 +126,9 @@ def explain_consumption_by_spec(
         per_coil = explanation.rows(metered(coils.withColumns(amounts), *amounts), COIL_KEYS)
         per_coil = store(per_coil, f"{folder}/coil_amounts/{folder_name(spec.name)}")
         coarser = [name for name in FREQUENCIES[FREQUENCIES.index(frequency) + 1 :] if name in ENERGY_FREQUENCIES]
-        sums = ladder_sums(per_coil, ["mill"], {name: F.col(name) for name in explanation.amounts}, coarser, offset)
         names = ["baseline", *model.design.factors, "out_of_domain", "remainder"]
+        n_tasks = max(task_count(spark), per_coil.count() * len(coarser) * len(names) // SERIES_TASK_ROWS)
+        sums = ladder_sums(per_coil, ["mill"], {it: F.col(it) for it in explanation.amounts}, coarser, offset, n_tasks)
         components = (record(component=name, value=value) for name, value in zip(names, explanation.figures()[1:]))
         return sums.select(F.lit(spec.name), "mill", "freq", "bucket_start", stack(components))
 
