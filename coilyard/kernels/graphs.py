@@ -49,6 +49,21 @@ def greedy_colours(firsts: list, seconds: list, fixed: list[tuple] | None) -> li
     return [(node, colours[node]) for node in waiting]
 
 
+def edges_around(firsts: list, seconds: list, starts: list, most: int) -> list[int]:
+    """The places of the ``most`` edges that a breadth-first walk from the given nodes meets first."""
+    ways = adjacency(firsts, seconds, [0.0] * len(firsts), range(len(firsts)))
+    queue, seen, met = list(starts), set(starts), {}
+    for node in queue:
+        if len(met) >= most:
+            break
+        for other, _, place in ways[node]:
+            met[place] = None
+            if other not in seen:
+                seen.add(other)
+                queue.append(other)
+    return list(met)[:most]
+
+
 def adjacency(firsts: list, seconds: list, lengths: list[float], edge_ids: list[int]) -> dict:
     """The ways out of each node."""
     ways = defaultdict(list)

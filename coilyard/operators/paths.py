@@ -3,6 +3,9 @@
 One search per source serves all its targets. In each step, tasks run the searches through whole tiles; Spark then
 hands the improved costs at shared nodes to the neighbouring tiles. A search ends when nothing on its frontier is
 nearer than its farthest target, so the work follows the stretch that a search spans and not the size of the graph.
+
+A tile is searched with a margin of its neighbours' edges. Without it, a path along the border would cost a step, and
+another search of the whole tile, each time that it changes sides.
 """
 
 import math
@@ -11,15 +14,15 @@ from dataclasses import dataclass, replace
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from coilyard.kernels import graphs
 from coilyard.operators.graph import TiledGraph
-from coilyard.operators.partitioning import hash_blocks, spread
-from coilyard.workspace import checkpoint, release, stage, staged
+from coilyard.operators.partitioning import broadcast_if_small, hash_blocks, spread
+from coilyard.workspace import checkpoint, release, run_together, stage, staged
 
 MAX_STEPS = 10_000
 
@@ -28,14 +31,18 @@ MAX_STEPS = 10_000
 SEARCHES_PER_LANE = 2500
 TARGETS_PER_LANE = 500_000
 
-# A search that has not reached all its targets has no limit yet. It pauses after this many nodes per tile, twice as
-# many with each step, to let the neighbouring tiles find one.
-FIRST_BUDGET = 400
+# A search that has not reached all its targets has no limit yet. Unless they all lie in the tile, it pauses after this
+# many nodes to let the neighbouring tiles find one. Each step multiplies that number.
+FIRST_BUDGET, BUDGET_GROWTH = 400, 8
+
+# A tile's margin has this many edges of a neighbour for each gate between the two, and at most the tile's own number.
+MARGIN_EDGES = 48
 
 # A group's nodes are cut into lists of about this many, and a join key brings together two such lists.
 NODES_PER_LIST = 500
 
 _PAIR = ["source", "node"]
+_EDGE = ["a", "b", "length", "edge_id"]
 _LABEL = ["hops", "distance", "path"]
 _BELOW_LIMIT = "limit IS NULL OR struct(hops, distance) < limit"
 
@@ -70,16 +77,25 @@ def distances_within(graph: TiledGraph, members: DataFrame, by: Sequence[str], m
 
     Searches start from the groups' lists of nodes, so no table of pairs is stored, joined or shuffled to set them
     up. A node that many groups have is searched from once, and each distance is given once.
+
+    Members may have a ``remoteness``, the same for a group's equal nodes. A pair is then searched from its remoter end,
+    so that a node far from its group costs one long search, and not one from each of the others.
     """
-    blocked = hash_blocks(members.select(*by, "node").dropna(subset="node"), by, ["node"], NODES_PER_LIST)
+    is_ranked = "remoteness" in members.columns
+    turn = F.struct((-F.col("remoteness") if is_ranked else F.lit(0)).alias("rank"), "node").alias("turn")
+    blocked = hash_blocks(members.select(*by, "node", turn).dropna(subset="node"), by, ["node"], NODES_PER_LIST)
     located, piece = blocked.distinct().join(graph.components, "node"), [*by, "component"]
     every_block, square = "explode(sequence(0, n_blocks - 1))", [*piece, "row", "col"]
-    sources = located.selectExpr(*piece, "node AS source", "tile AS home", "block AS row", f"{every_block} AS col")
-    lists = located.groupBy(*piece, "tile", "block", "n_blocks").agg(F.collect_list("node").alias("nodes"))
+    starts = ["node AS source", "turn AS first", "tile AS home"]
+    sources = located.selectExpr(*piece, *starts, "block AS row", f"{every_block} AS col")
+    lists = located.groupBy(*piece, "tile", "block", "n_blocks").agg(F.collect_list("turn").alias("nodes"))
     lists = lists.selectExpr(*piece, "tile", "nodes", f"{every_block} AS row", "block AS col")
     met = spread(sources, *square).join(spread(lists, *square).hint("merge"), square)
-    wanted = met.selectExpr("source", "home", "tile", "explode(nodes) AS node").where("source <= node")
-    return _search(graph, wanted, _Sweep(hop_cost=0, with_edges=False), max_steps).select(*_PAIR, "distance")
+    wanted = met.withColumn("turn", F.explode("nodes")).where("first <= turn").withColumn("node", F.col("turn.node"))
+    found = _search(graph, wanted, _Sweep(hop_cost=0, with_edges=False), max_steps).select(*_PAIR, "distance")
+    if not is_ranked:
+        return found
+    return found.groupBy(F.least(*_PAIR), F.greatest(*_PAIR)).min("distance").toDF(*found.columns)
 
 
 def _search(graph: TiledGraph, wanted: DataFrame, sweep: _Sweep, max_steps: int) -> DataFrame:
@@ -102,10 +118,21 @@ def _search(graph: TiledGraph, wanted: DataFrame, sweep: _Sweep, max_steps: int)
     if not graph.has_gates:
         return _advance(graph, targets, frontier, sweep).select(*_PAIR, *_LABEL)
 
-    known, finished, outdated = None, [], []
+    # Searches that start in a tile without gates end there, and take no part in the steps.
+    open_tiles = broadcast_if_small(checkpoint(graph.gates.select("tile").distinct()))
+    closed = (side.join(open_tiles, "tile", "left_anti") for side in (graph.edges, targets, frontier))
+    enclosed = _advance(TiledGraph(next(closed), tiles_touch=False), *closed, sweep).select(*_PAIR, *_LABEL)
+    edges, targets, frontier = run_together(
+        wanted.sparkSession,
+        lambda side: checkpoint(side.join(open_tiles, "tile", "left_semi").hint("rebalance")),
+        (graph.edges, targets, frontier),
+    )
+    edges = checkpoint(_with_margins(edges.select("tile", *_EDGE), graph.gates).hint("rebalance"))
+
+    known, finished, outdated = None, [enclosed], []
     for step in range(max_steps):
-        budgeted = replace(sweep, budget=FIRST_BUDGET << min(step, 40))
-        with staged(_advance(graph, targets, frontier, budgeted).hint("rebalance")) as found:
+        budgeted = replace(sweep, budget=FIRST_BUDGET * BUDGET_GROWTH ** min(step, 12))
+        with staged(_advance(graph, targets, frontier, budgeted, edges).hint("rebalance")) as found:
             known = stage(_keep_best(known, found.dropna(subset="node")))
             frontier = stage(_next_frontier(graph, frontier, found, known))
         for table in outdated:
@@ -119,6 +146,28 @@ def _search(graph: TiledGraph, wanted: DataFrame, sweep: _Sweep, max_steps: int)
     raise RuntimeError(f"shortest paths were still improving after {max_steps} steps")
 
 
+def _with_margins(edges: DataFrame, gates: DataFrame) -> DataFrame:
+    """The edges, and under each tile a copy of its neighbours' edges around the gates between them."""
+    borders = gates.toDF(*(f"own_{name}" for name in gates.columns)).join(gates, F.expr("own_node = node"))
+    borders = borders.where("own_tile != tile").groupBy("own_tile", "tile").agg(F.collect_list("node").alias("nodes"))
+    share = F.col("count") / F.sum(F.size("nodes")).over(Window.partitionBy("tile"))
+    most = F.floor(F.size("nodes") * F.least(share, F.lit(MARGIN_EDGES))).alias("most")
+    borders = borders.join(edges.groupBy("tile").count(), "tile").select("own_tile", "tile", "nodes", most)
+    borders = checkpoint(borders.toDF("giver", "taker", "nodes", "most"))
+
+    def margins(borders: pa.Table, tile: pa.Table) -> pa.Table:
+        tile, parts = tile.sort_by("edge_id"), []
+        ends = [tile[end].to_numpy().tolist() for end in "ab"]
+        for border in borders.to_pylist():
+            places = graphs.edges_around(*ends, sorted(border["nodes"]), border["most"])
+            taker = pa.array([border["taker"]] * len(places), tile["tile"].type)
+            parts.append(tile.take(pa.array(places, pa.int64())).set_column(0, tile.field(0), taker))
+        return pa.concat_tables([tile[:0], *parts])
+
+    with_tile = spread(borders, "giver").groupBy("giver").cogroup(spread(edges, "tile").groupBy("tile"))
+    return edges.union(with_tile.applyInArrow(margins, edges.schema))
+
+
 def _keep_best(known: DataFrame | None, found: DataFrame) -> DataFrame:
     """The cheapest label per source and node. It is ``fresh`` only if this step strictly improved on it."""
     offers = found.withColumn("fresh", F.lit(True))
@@ -146,8 +195,10 @@ def _next_frontier(graph: TiledGraph, frontier: DataFrame, found: DataFrame, kno
     return frontier.drop("limit").join(paused, ["source", "tile"]).unionByName(handed_on.select(*frontier.columns))
 
 
-def _advance(graph: TiledGraph, targets: DataFrame, frontier: DataFrame, sweep: _Sweep) -> DataFrame:
-    """Run each source's search through the tiles that its frontier touches.
+def _advance(
+    graph: TiledGraph, targets: DataFrame, frontier: DataFrame, sweep: _Sweep, edges: DataFrame | None = None
+) -> DataFrame:
+    """Run each source's search through the tiles that its frontier touches, along the graph's or the given ``edges``.
 
     Labels come back for targets and gates. One without a node tells at which cost a search has paused.
     """
@@ -156,10 +207,12 @@ def _advance(graph: TiledGraph, targets: DataFrame, frontier: DataFrame, sweep:
     )
     searches = seeds.join(targets.drop("home").hint("merge"), ["source", "tile"], "left")
     full_lanes = F.greatest(F.count("*") / SEARCHES_PER_LANE, F.sum(F.array_size("targets")) / TARGETS_PER_LANE)
-    n_lanes = F.ceil(F.greatest(full_lanes, F.least(10 * full_lanes, F.lit(16))))
+    # The searches that are left in later steps are few, but long.
+    effort = 1 if math.isinf(sweep.budget) else min(sweep.budget / FIRST_BUDGET, 25)
+    n_lanes = F.ceil(F.greatest(full_lanes, F.least(10 * effort * full_lanes, F.lit(16))))
     lanes = checkpoint(searches.groupBy("tile").agg(n_lanes.alias("n_lanes")))
     laned = searches.join(lanes, "tile").withColumn("lane", F.pmod(F.xxhash64("source"), "n_lanes"))
-    parts = graph.edges.select("tile", "a", "b", "length", "edge_id")
+    parts = (edges or graph.edges).select("tile", *_EDGE)
     if graph.has_gates:
         parts = parts.unionByName(graph.gates.withColumnRenamed("node", "gate"), allowMissingColumns=True)
     copies = parts.join(lanes, "tile").selectExpr(
@@ -185,14 +238,14 @@ def _advance(graph: TiledGraph, targets: DataFrame, frontier: DataFrame, sweep:
 
 def _labels(searches: pa.Table, tile: pa.Table, sweep: _Sweep) -> Iterator[tuple]:
     gates = set(tile["gate"].drop_null().to_pylist()) if "gate" in tile.column_names else set()
-    edges = tile.select(["a", "b", "length", "edge_id"]).drop_null().sort_by("edge_id")
+    edges = tile.select(_EDGE).drop_null().sort_by("edge_id")
     ways = graphs.adjacency(*(column.to_numpy().tolist() for column in edges.columns))
     for search in searches.to_pylist():
         offered = sorted(tuple(seed.values()) for seed in search["seeds"])
         seeds = {node: ((hops, distance), path) for hops, distance, path, node in reversed(offered)}
         limit = tuple(search["limit"].values()) if search["limit"] else graphs.UNREACHED
-        budget = math.inf if search["limit"] else sweep.budget
         targets, missing, arrivals = set(search["targets"] or []), search["n_targets"], {}
+        budget = math.inf if search["limit"] or len(targets) == missing else sweep.budget
         costs = {node: cost for node, (cost, _) in seeds.items()}
         for visited, (node, cost) in enumerate(graphs.sweep(ways, costs, sweep.hop_cost, limit, arrivals)):
             if visited >= budget:

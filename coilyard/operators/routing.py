@@ -41,7 +41,7 @@ def _numbered(numbers: DataFrame, rows: DataFrame, column: str) -> DataFrame:
 
 def distance_matrix(roads: NumberedRoads, snapped: DataFrame) -> DataFrame:
     """The road distance between every two points of a route; null where there is no way."""
-    stops = _numbered(roads.numbers, snapped.select(ROUTE, "point_id", "node"), "node")
+    stops = _numbered(roads.numbers, snapped.selectExpr(ROUTE, "point_id", "node", "node_x x", "node_y y"), "node")
     return _measure(roads.graph, "point_id", stops, [ROUTE]).toDF(ROUTE, "point_a", "point_b", "distance")
 
 
@@ -50,7 +50,7 @@ def _measure(graph: TiledGraph, name: str, members: DataFrame, keys: list[str])
     pairs, found = side_by_side(
         members.sparkSession,
         lambda: unordered_pairs(members.select(*keys, name, "node"), keys, name),
-        lambda: distances_within(graph, members, keys),
+        lambda: distances_within(graph, _with_remoteness(members, keys) if graph.has_gates else members, keys),
     )
     is_in_order = "a.node < b.node"
     ends = [f"IF({is_in_order}, a.node, b.node) AS source", f"IF({is_in_order}, b.node, a.node) AS node"]
@@ -58,6 +58,12 @@ def _measure(graph: TiledGraph, name: str, members: DataFrame, keys: list[str])
     return pairs.join(found.hint("merge"), ["source", "node"], "left").select(*keys, "a", "b", "distance")
 
 
+def _with_remoteness(members: DataFrame, keys: list[str]) -> DataFrame:
+    """How far each member lies from the middle of its group. That matters once a search can outgrow a tile."""
+    middles = members.groupBy(*keys).agg(F.avg("x").alias("_x"), F.avg("y").alias("_y"))
+    return attach(members, middles, keys).selectExpr(*keys, "node", "hypot(x - _x, y - _y) AS remoteness")
+
+
 def paths_from_start(graph: TiledGraph, snapped: DataFrame, fewest_edges: bool = False) -> DataFrame:
     """The best path from each route's start to each of its other points; routes without a start give no rows."""
     starts = snapped.where(F.col("stop_type") == START_TYPE).groupBy(ROUTE).agg(

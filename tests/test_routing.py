@@ -11,7 +11,7 @@ import pandas as pd
 import pytest
 from pytest import approx
 
-from coilyard.operators import geocoding, partitioning, spatial, tours
+from coilyard.operators import geocoding, partitioning, paths, spatial, tours
 from coilyard.operators.graph import TILE_EDGES, TiledGraph
 from coilyard.operators.paths import distances_within, shortest_paths
 from coilyard.plans import deliveries, deliveries_sql, provinces, roads, roads_sql
@@ -170,6 +170,26 @@ def test_paths_that_are_not_final_are_not_returned(spark):
         shortest_paths(chain, spark.sql("SELECT 0L AS source, 6L AS node"), max_steps=2)
 
 
+def test_a_road_along_a_border_takes_no_step_for_each_change_of_sides(spark):
+    # The short road changes between two tiles at every node. Beside it, each tile has a long road of its own.
+    short = spark.range(30).selectExpr("id % 2 AS tile", "id AS a", "id + 1 AS b", "1D AS length", "id AS edge_id")
+    long = spark.range(60).selectExpr("id % 2", "id DIV 2", "id DIV 2 + 1", "9D", "id + 100")
+    pair = spark.sql("SELECT 0L AS source, 30L AS node")
+    found = shortest_paths(TiledGraph(short.union(long)), pair, with_edges=True, max_steps=3)
+    assert rows_of(found.select("distance", "path")) == [(30.0, list(range(30)))]
+
+
+def test_a_remote_node_is_searched_from_and_not_for(spark, monkeypatch):
+    asked, search = [], paths._search
+    monkeypatch.setattr(paths, "_search", lambda *given: asked.append(given[1]) or search(*given))
+    graph = TiledGraph(spark.range(20).selectExpr("id DIV 10 AS tile", "id a", "id + 1 b", "2D length", "id edge_id"))
+    members = [("far", 0, 1.0), ("far", 1, 2.0), ("far", 20, 9.0), ("near", 0, 2.0), ("near", 1, 1.0)]
+    members = spark.createDataFrame(members, "name string, node long, remoteness double")
+    found = rows_of(distances_within(graph, members, ["name"]))
+    assert found == [(a, b, 2.0 * (b - a)) for a in (0, 1, 20) for b in (0, 1, 20) if a <= b]
+    assert rows_of(asked[0].where("node = 20").select("source")) == [(20,)]
+
+
 def test_distances_within_groups_come_once_from_short_lists_and_leave_few_tables(spark, monkeypatch):
     monkeypatch.setattr("coilyard.operators.paths.NODES_PER_LIST", 3)
     # Two straight roads, of the nodes 0 to 20 and 21 to 30. The first crosses two tiles.
