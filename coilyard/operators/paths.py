@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from coilyard.kernels import graphs
 from coilyard.operators.graph import TiledGraph
-from coilyard.operators.partitioning import broadcast_if_small, hash_blocks, spread
+from coilyard.operators.partitioning import attach, broadcast_if_small, hash_blocks, spread
 from coilyard.workspace import checkpoint, release, run_together, stage, staged
 
 MAX_STEPS = 10_000
@@ -38,6 +38,9 @@ FIRST_BUDGET, BUDGET_GROWTH = 400, 8
 # A tile's margin has this many edges of a neighbour for each gate between the two, and at most the tile's own number.
 MARGIN_EDGES = 48
 
+# A node is a hub if more sources than this want a path to it.
+HUB_SOURCES = 16
+
 # A group's nodes are cut into lists of about this many, and a join key brings together two such lists.
 NODES_PER_LIST = 500
 
@@ -69,7 +72,19 @@ def shortest_paths(
     # Pairs with no path between them are dropped first, as their searches would flood a whole component.
     from_home = pairs.select(*_PAIR).distinct().join(graph.components.toDF("source", "component", "home"), "source")
     connected = from_home.join(graph.components, ["node", "component"])
-    return _search(graph, connected, _Sweep(int(fewest_edges), with_edges), max_steps)
+    search = _search_from_hubs if graph.has_gates else _search
+    return search(graph, connected, _Sweep(int(fewest_edges), with_edges), max_steps)
+
+
+def _search_from_hubs(graph: TiledGraph, wanted: DataFrame, sweep: _Sweep, max_steps: int) -> DataFrame:
+    """``_search``, but a node that many sources want is searched from, once for them all, however far off they are."""
+    wanted = checkpoint(wanted)
+    hubs = wanted.groupBy("node").agg((F.count("*") > HUB_SOURCES).alias("is_hub")).where("is_hub")
+    swaps = {"source": "node", "node": "source", "home": "tile", "tile": "home"}
+    ends = (f"IF(is_hub, {other}, {name}) AS {name}" for name, other in swaps.items())
+    turned = attach(wanted, hubs, ["node"], "left").selectExpr("struct(source, node) AS asked", "is_hub", *ends)
+    found = turned.join(_search(graph, turned, sweep, max_steps).hint("merge"), _PAIR)
+    return found.selectExpr("asked.*", "hops", "distance", "IF(is_hub, reverse(path), path) AS path")
 
 
 def distances_within(graph: TiledGraph, members: DataFrame, by: Sequence[str], max_steps: int = MAX_STEPS) -> DataFrame:

@@ -179,6 +179,17 @@ def test_a_road_along_a_border_takes_no_step_for_each_change_of_sides(spark):
     assert rows_of(found.select("distance", "path")) == [(30.0, list(range(30)))]
 
 
+def test_one_search_from_a_hub_gives_every_path_to_it_in_driving_order(spark, monkeypatch):
+    asked, search = [], paths._search
+    monkeypatch.setattr(paths, "_search", lambda *given: asked.append(given[1]) or search(*given))
+    graph = TiledGraph(spark.range(20).selectExpr("id DIV 10 AS tile", "id a", "id + 1 b", "2D length", "id edge_id"))
+    pairs = [(3, 1), (20, 0), *((source, 20) for source in range(21))]
+    found = shortest_paths(graph, spark.createDataFrame(pairs, "source long, node long"), True, True)
+    ways = {(a, b): list(range(a, b) or range(a - 1, b - 1, -1)) for a, b in pairs}
+    assert rows_of(found) == sorted((*pair, len(way), 2.0 * len(way), way) for pair, way in ways.items())
+    assert rows_of(asked[0].select("source").distinct()) == [(3,), (20,)]
+
+
 def test_a_remote_node_is_searched_from_and_not_for(spark, monkeypatch):
     asked, search = [], paths._search
     monkeypatch.setattr(paths, "_search", lambda *given: asked.append(given[1]) or search(*given))
