@@ -30,3 +30,12 @@ def test_boosting_scans_all_rows_in_few_tasks_however_many_a_cluster_allows(spar
     tree_training.fit_ensemble(on_grid(made_up_rows(spark, 160_000)), Settings(1, 1, row_share=0.5))
     assert seen == [(160_000, 4)]
     assert [binning.tree_tasks(size) for size in (0, 65_000, 650_000, 40_000_000)] == [1, 3, 4, 100]
+
+
+def test_a_forest_is_grown_again_only_for_a_least_leaf_that_changes_it(spark, monkeypatch):
+    binned = on_grid(made_up_rows(spark, 6000))
+    trials = [Settings(3, 3, None, min_leaf=size) for size in (1, 2, 4, 900)]
+    fits = watch(monkeypatch, tree_training.RandomForestRegressor, "fit", id)
+    together = tree_training.forest_errors(binned, trials)
+    assert len(fits) == 2 and together[0] != together[3]
+    assert together[2:] == [tree_training.forest_errors(binned, [trial])[0] for trial in trials[2:]]
