@@ -39,3 +39,10 @@ def test_a_forest_is_grown_again_only_for_a_least_leaf_that_changes_it(spark, mo
     together = tree_training.forest_errors(binned, trials)
     assert len(fits) == 2 and together[0] != together[3]
     assert together[2:] == [tree_training.forest_errors(binned, [trial])[0] for trial in trials[2:]]
+
+
+def test_many_rows_reach_the_trees_cell_by_cell(spark, monkeypatch):
+    monkeypatch.setattr(binning, "TREE_TASK_ROWS", 1000)
+    binned = on_grid(made_up_rows(spark, 6000))
+    slots = binned.rows.toPandas()[binned.slots]
+    assert len(slots) == 6000 and (slots != slots.shift()).any(axis=1).sum() == 70
