@@ -1,5 +1,6 @@
 """The shortcuts that tree models take on large tables do less work for the same results."""
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from coilyard.kernels.trees import Settings
@@ -46,3 +47,13 @@ def test_many_rows_reach_the_trees_cell_by_cell(spark, monkeypatch):
     binned = on_grid(made_up_rows(spark, 6000))
     slots = binned.rows.toPandas()[binned.slots]
     assert len(slots) == 6000 and (slots != slots.shift()).any(axis=1).sum() == 70
+
+
+def test_boosting_that_samples_rows_has_its_errors_summed_by_cell(spark, monkeypatch):
+    monkeypatch.setattr(binning, "TREE_TASK_ROWS", 1000)
+    binned, settings = on_grid(made_up_rows(spark, 6000)), Settings(3, 2, 0.5, row_share=0.7)
+    scored = watch(monkeypatch, tree_training.GBTRegressionModel, "evaluateEachIteration", lambda it: it.count())
+    by_cell = tree_training.learning_curve(binned, settings)
+    monkeypatch.setattr(binning, "CELL_SHARE", 0)
+    np.testing.assert_allclose(by_cell, tree_training.learning_curve(binned, settings), rtol=1e-9)
+    assert scored[:2] == [70, 70] and sum(scored[2:]) == 6000
