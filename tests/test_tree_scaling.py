@@ -2,7 +2,9 @@
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pytest import approx
 
+from coilyard.kernels import leaves
 from coilyard.kernels.trees import Settings
 from coilyard.operators import binning, tree_training
 
@@ -57,3 +59,36 @@ def test_boosting_that_samples_rows_has_its_errors_summed_by_cell(spark, monkeyp
     monkeypatch.setattr(binning, "CELL_SHARE", 0)
     np.testing.assert_allclose(by_cell, tree_training.learning_curve(binned, settings), rtol=1e-9)
     assert scored[:2] == [70, 70] and sum(scored[2:]) == 6000
+
+
+def test_bootstraps_draw_every_row_by_itself_even_among_copies(spark):
+    binned = on_grid(spark.range(4000).selectExpr("id % 20D AS x", "0D AS z", "'' AS c", "double(id < 2000) AS y"))
+    tickets = binned.tickets(binning.PARTS)
+    cells = binned.bootstraps(tickets, Settings(learning_rate=None, row_share=0.5), range(30)).toPandas()
+    counts, sums = cells.filter(regex="^n_").to_numpy(), binned.unit * cells.filter(regex="^sum_").to_numpy()
+    # A sum of independent Poisson draws has its mean as its variance.
+    assert (counts.mean(), sums.mean()) == approx((100, 50), rel=0.02)
+    assert (counts.var(axis=0, ddof=1).mean(), sums.var(axis=1, ddof=1).mean()) == approx((100, 50), rel=0.2)
+
+
+def test_a_forest_on_crowded_cells_has_the_trees_of_the_rows_that_they_drew(spark, monkeypatch):
+    monkeypatch.setattr(tree_training, "FIT_COST_ROWS", 0)
+    monkeypatch.setattr(tree_training, "TREES_PER_PASS", 2)
+    binned, settings = on_grid(made_up_rows(spark, 6000)), Settings(3, 4, None, min_leaf=200)
+    scanned = watch(monkeypatch, tree_training.RandomForestRegressor, "fit", lambda it: it.count())
+    forest = tree_training.fit_ensemble(binned, settings, ["train"])
+    assert scanned == [70] * 3 and len(set(forest.nodes["n_rows"][forest.nodes["node"] == 0])) == 3
+
+    # With its ticket for a slot, every row is a cell of its own and shows how often it was drawn.
+    tickets = binned.tickets(["train"])
+    counts = binned.bootstraps(tickets.withColumn("slot_0", tickets.ticket), settings, [2])
+    drawn = counts.selectExpr("slot_0 AS ticket", "explode(array_repeat(0, int(n_2)))").join(tickets, "ticket")
+    examples = drawn.select(tree_training._features(binned), (drawn.label - binned.mean(["train"])).alias("label"))
+    plain = tree_training.RandomForestRegressor(numTrees=1, bootstrap=False, maxDepth=4, minInstancesPerNode=200)
+    expected = tree_training._nodes(binned, plain.fit(examples))
+    last = {name: column[forest.nodes["tree"] == 2] for name, column in forest.nodes.items()}
+    # Either level's indicator makes the same split, with the sides swapped.
+    assert sorted(last["n_rows"]) == sorted(expected["n_rows"])
+    slots = binned.cells.toPandas()[binned.slots].to_numpy().T
+    found, wanted = (leaves.outputs(leaves.leaf_masks(binned.grid.layout, tree), slots) for tree in (last, expected))
+    np.testing.assert_allclose(3 * found, binned.unit * wanted, atol=1e-6)
