@@ -6,7 +6,7 @@ from pytest import approx
 
 from coilyard.kernels import leaves
 from coilyard.kernels.trees import Settings
-from coilyard.operators import binning, tree_training
+from coilyard.operators import binning, partitioning, tree_training
 
 
 def made_up_rows(spark, count: int) -> DataFrame:
@@ -92,3 +92,22 @@ def test_a_forest_on_crowded_cells_has_the_trees_of_the_rows_that_they_drew(spar
     slots = binned.cells.toPandas()[binned.slots].to_numpy().T
     found, wanted = (leaves.outputs(leaves.leaf_masks(binned.grid.layout, tree), slots) for tree in (last, expected))
     np.testing.assert_allclose(3 * found, binned.unit * wanted, atol=1e-6)
+
+
+def test_contributions_reach_the_rows_without_a_shuffle_where_all_shapley_values_would_not(spark, monkeypatch):
+    monkeypatch.setattr(partitioning, "MAX_BROADCAST_BYTES", 70 * 72)
+    rows = made_up_rows(spark, 700)
+    model = tree_training.fit_trees(rows, "y", ["x", "z"], ["c"], Settings(2, 4))
+    derived = {f"of_{name}": value for name, value in model.factor_contributions().items()}
+    narrow, wide = model.explain(rows, derived), model.explain(rows).withColumns(derived).drop("shapley")
+    plans = [frame._jdf.queryExecution().executedPlan().toString() for frame in (narrow, wide)]
+    assert ["SortMergeJoin" in plan for plan in plans] == [False, True]
+    assert sorted(narrow.collect()) == sorted(wide.collect()) and narrow.count() == 700
+
+
+def test_cells_of_more_factors_than_one_key_holds_stay_apart(spark):
+    names = [f"x{at}" for at in range(9)]
+    rows = spark.range(512).selectExpr("double(id) AS y", *(f"double(getbit(id, {it[1]})) AS {it}" for it in names))
+    model = tree_training.fit_trees(rows, "y", names, [], Settings(1, 4))
+    explained, scored = (way(rows).select("y", "prediction").collect() for way in (model.explain, model.predict))
+    assert sorted(explained) == sorted(scored)
