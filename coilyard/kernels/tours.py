@@ -75,13 +75,15 @@ def visit_bound(distances: np.ndarray, exits: np.ndarray) -> float:
 
 def _tree_links(legs: np.ndarray) -> np.ndarray:
     """For every place but the first, its neighbour towards the first in a shortest spanning tree."""
-    reach, link, closed = legs[0].copy(), np.zeros(len(legs), int), np.where(np.arange(len(legs)) < 1, np.inf, 0.0)
+    reach, closed, joined_by, order = np.full(len(legs), np.inf), np.zeros(len(legs)), np.zeros(len(legs)), [0]
     for _ in range(len(legs) - 1):
-        nearest = (reach + closed).argmin()
-        closed[nearest] = np.inf
-        nearer = legs[nearest] + closed < reach
-        reach[nearer], link[nearer] = legs[nearest, nearer], nearest
-    return link[1:]
+        closed[order[-1]] = np.inf
+        np.minimum(reach, legs[order[-1]], out=reach)
+        reach += closed
+        order.append(nearest := reach.argmin())
+        joined_by[nearest] = reach[nearest]
+    # The neighbours are found all at once: each is the earliest place with a leg of the joining length.
+    return np.take(order, (legs == joined_by)[order].argmax(axis=0)[1:])
 
 
 def improve_passage(distances: np.ndarray) -> np.ndarray:

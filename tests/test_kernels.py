@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from coilyard.kernels import commitment, graphs, leaves, trees
 from coilyard.kernels.colouring import colour_exactly
 from coilyard.kernels.simplex import Program
-from coilyard.kernels.tours import shortest_tour
+from coilyard.kernels.tours import _tree_links, shortest_tour
 from coilyard.operators.significance import two_sided_p
 from tests import brute_force
 
@@ -263,3 +263,20 @@ def test_shapley_values_equal_their_definition():
         ]
         np.testing.assert_allclose(values, defined, atol=1e-12)
         assert expected_value == pytest.approx(game[frozenset()])
+
+
+@pytest.mark.parametrize("size", [2, 3, 30])
+def test_a_spanning_tree_reads_each_place_once_and_ties_go_to_the_earliest(size):
+    class Counted(np.ndarray):
+        def __getitem__(self, key):
+            reads.extend([key] if self.dtype == float else [])
+            return np.asarray(self)[key]
+
+    reads, links = [], {0: 0}
+    legs = np.random.default_rng(size).integers(-2, 4, (size, size)).astype(float)
+    legs += legs.T
+    while len(links) < size:
+        offers = ((legs[a, b], b, turn, a) for turn, a in enumerate(links) for b in range(size) if b not in links)
+        _, place, _, links[place] = min(offers)
+    assert _tree_links(legs.view(Counted)).tolist() == [links[place] for place in range(1, size)]
+    assert len(reads) < size
