@@ -65,3 +65,11 @@ def test_schedules_are_planned_without_a_row_per_candidate(spark, models, tmp_pa
     assert rows_of(planned.groupBy("stand").count()) == [(stand.number, 20) for stand in STANDS]
     highest = dict(planned.where("found").groupBy("stand").max("stand_power").collect())
     assert all(highest[stand.number] <= stand.power_cap + 1e-6 for stand in STANDS)
+
+
+def test_setpoints_are_recommended_without_a_row_per_candidate(spark, models, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "_stored_models", lambda *_: models)
+    monkeypatch.delattr(search, "_draw")
+    coils = jobs.recommend_setpoints(spark, write_tables(tmp_path, coils=made_up_coils(300)), models_dir="models")
+    gains = coils.where("start_feasible").selectExpr("predicted_now - predicted_opt AS gain").toPandas().gain
+    assert coils.count() == 300 and (gains >= 0).all() and (gains > 0).any()
