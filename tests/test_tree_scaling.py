@@ -1,7 +1,10 @@
 """The shortcuts that tree models take on large tables do less work for the same results."""
 
+import math
+
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pytest import approx
 
 from coilyard.kernels import leaves
@@ -111,3 +114,30 @@ def test_cells_of_more_factors_than_one_key_holds_stay_apart(spark):
     model = tree_training.fit_trees(rows, "y", names, [], Settings(1, 4))
     explained, scored = (way(rows).select("y", "prediction").collect() for way in (model.explain, model.predict))
     assert sorted(explained) == sorted(scored)
+
+
+def test_trials_of_a_forest_on_crowded_cells_are_scored_without_dealing_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(tree_training, "FIT_COST_ROWS", 0)
+    monkeypatch.setattr(binning, "TREE_TASK_ROWS", 1000)
+    monkeypatch.delattr(binning.Binned, "rows")
+    rows, settings = made_up_rows(spark, 6000), Settings(2, 3, None)
+    stored = watch(monkeypatch, tree_training.RandomForestRegressor, "fit", lambda it: len(it.first().features.values))
+    binned = on_grid(rows)
+    (errors,) = tree_training.forest_errors(binned, [settings])
+    assert errors == approx(errors_on_rows(tree_training.fit_ensemble(binned, settings, ["train"]), rows), rel=1e-7)
+    assert set(stored) == {3}
+
+
+def errors_on_rows(model, rows: DataFrame) -> tuple:
+    errors = dict(model.predict(rows).groupBy("split").agg(F.expr("sqrt(avg(pow(prediction - y, 2)))")).collect())
+    return errors["train"], errors["tuning"]
+
+
+def test_a_bootstrap_follows_from_the_hash_of_ticket_seed_and_tree(spark):
+    binned = on_grid(made_up_rows(spark, 3000))
+    tickets = binned.tickets(binning.PARTS)
+    chances = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(12)]).tolist()
+    draws = sum((F.expr("xxhash64(ticket, 5, 3)") / 2.0**64 + 0.5 > chance).cast("long") for chance in chances)
+    expected = tickets.groupBy(binned.slots).agg(F.sum(draws), F.sum(draws * F.col("label")))
+    found = binned.bootstraps(tickets.repartition(3), Settings(learning_rate=None, seed=5), [3])
+    assert sorted(found.collect()) == sorted(expected.collect())
