@@ -141,3 +141,26 @@ def test_a_bootstrap_follows_from_the_hash_of_ticket_seed_and_tree(spark):
     expected = tickets.groupBy(binned.slots).agg(F.sum(draws), F.sum(draws * F.col("label")))
     found = binned.bootstraps(tickets.repartition(3), Settings(learning_rate=None, seed=5), [3])
     assert sorted(found.collect()) == sorted(expected.collect())
+
+
+def test_boosted_trees_on_very_crowded_cells_fit_the_residuals_of_the_rows_that_they_drew(spark, monkeypatch):
+    monkeypatch.setattr(tree_training, "FIT_COST_ROWS", 0)
+    monkeypatch.setattr(tree_training, "TREES_PER_PASS", 2)
+    monkeypatch.setattr(binning, "TREE_TASK_ROWS", 1000)
+    monkeypatch.delattr(binning.Binned, "rows")
+    rows, settings = made_up_rows(spark, 6000), Settings(3, 3, 0.5, min_split=400, row_share=0.6)
+    binned = on_grid(rows)
+    model = tree_training.fit_ensemble(binned, settings, ["train"])
+    curve = tree_training.learning_curve(binned, settings)
+    np.testing.assert_allclose(curve, [errors_on_rows(model.first_trees(count), rows) for count in (1, 2, 3)])
+    roots = model.nodes["n_rows"][model.nodes["node"] == 0]
+    assert len(set(roots)) == 3 and roots == approx(0.6 * binned.count(["train"]), rel=0.05)
+
+    drawn = binned.tickets(["train"]).where("xxhash64(ticket, 0, 2) / pow(2, 64) + 0.5 > 0.4")
+    earlier = tree_training._output(binned, [model.first_trees(2).nodes]) / binned.unit
+    residuals = (drawn.label - binned.mean(["train"]) - earlier).alias("label")
+    plain = tree_training.RandomForestRegressor(numTrees=1, bootstrap=False, maxDepth=3, minInstancesPerNode=200)
+    expected = tree_training._nodes(binned, plain.fit(drawn.select(tree_training._features(binned), residuals)))
+    last = {name: column[model.nodes["tree"] == 2] for name, column in model.nodes.items()}
+    assert sorted(last["n_rows"]) == sorted(expected["n_rows"])
+    np.testing.assert_allclose(sorted(last["value"]), sorted(0.5 * binned.unit * expected["value"]), atol=1e-6)
