@@ -9,7 +9,7 @@ from pytest import approx
 
 from coilyard.kernels import leaves
 from coilyard.kernels.trees import Settings
-from coilyard.operators import binning, partitioning, tree_training
+from coilyard.operators import binning, partitioning, tree_training, tuning
 
 
 def made_up_rows(spark, count: int) -> DataFrame:
@@ -164,3 +164,10 @@ def test_boosted_trees_on_very_crowded_cells_fit_the_residuals_of_the_rows_that_
     last = {name: column[model.nodes["tree"] == 2] for name, column in model.nodes.items()}
     assert sorted(last["n_rows"]) == sorted(expected["n_rows"])
     np.testing.assert_allclose(sorted(last["value"]), sorted(0.5 * binned.unit * expected["value"]), atol=1e-6)
+
+
+def test_shares_that_come_to_the_same_number_of_columns_take_one_fit(spark, monkeypatch):
+    binned, trials = on_grid(made_up_rows(spark, 600)), [Settings(2, 2, column_share=it) for it in (0.5, 0.41, 0.4)]
+    fits = watch(monkeypatch, tree_training.GBTRegressor, "fit", id)
+    together = tuning.run_trials(binned, trials)
+    assert len(fits) == 2 and together[:2] == [tuning.run_trials(binned, [trial])[0] for trial in trials[:2]]
