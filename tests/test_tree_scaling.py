@@ -1,6 +1,7 @@
 """The shortcuts that tree models take on large tables do less work for the same results."""
 
 import math
+from datetime import datetime
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -9,7 +10,10 @@ from pytest import approx
 
 from coilyard.kernels import leaves
 from coilyard.kernels.trees import Settings
+from coilyard.mill import FIRST_STAND
 from coilyard.operators import binning, partitioning, tree_training, tuning
+from coilyard.plans import trials as trial_jobs
+from tests.support import write_tables
 
 
 def made_up_rows(spark, count: int) -> DataFrame:
@@ -171,3 +175,10 @@ def test_shares_that_come_to_the_same_number_of_columns_take_one_fit(spark, monk
     fits = watch(monkeypatch, tree_training.GBTRegressor, "fit", id)
     together = tuning.run_trials(binned, trials)
     assert len(fits) == 2 and together[:2] == [tuning.run_trials(binned, [trial])[0] for trial in trials[:2]]
+
+
+def test_a_study_reads_only_the_columns_that_a_pass_needs(spark, tmp_path):
+    coil = {"mill": "m", "ts": datetime(2024, 3, 9), "larg": 900.0, "epentr_1": 30.0, "esort_1": 20.0, "metal": "a"}
+    data = write_tables(tmp_path, coils=[coil | {"coil_id": at % 5, "pf1": 5.0} for at in range(9)])
+    targets = trial_jobs._modelling_rows(spark, data, FIRST_STAND, holdout=True).select("pf1")
+    assert targets.count() == 5 and "struct<pf1:double>" in targets._jdf.queryExecution().executedPlan().toString()
