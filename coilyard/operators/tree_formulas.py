@@ -2,13 +2,19 @@
 
 import re
 from collections.abc import Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coilyard.operators.formulas import UNPORTABLE
-from coilyard.operators.tree_model import TreeModel
+from coilyard.operators.partitioning import attach_stored, spread
+from coilyard.operators.tree_model import TreeModel, bisection
+from coilyard.workspace import stage
+
+# Rows are worth grouping into ``Likeness`` classes if they are this many, and so many more for each class.
+GROUPING_COST_ROWS, CLASS_COST_ROWS = 100_000, 2
 
 
 class TreeFormula(NamedTuple):
@@ -60,6 +66,52 @@ def evaluated(formula: str) -> Column:
     return F.expr(f"transform(array({formula}), value -> value)[0]")
 
 
+@dataclass(frozen=True)
+class Likeness:
+    """Classes of complete rows that pass the same tests of a formula, so that any one stands for all of its class.
+
+    Their number is bounded by the formula. They are known by ``keys``, which follow from its text alone.
+    """
+
+    numerics: Sequence[str]
+    categories: Sequence[str]
+    keys: dict[str, Column]
+
+    @classmethod
+    def of(cls, formula: str, numerics: Sequence[str], categories: Sequence[str]) -> "Likeness":
+        def interval(name: str) -> Column:
+            thresholds = re.findall(rf"WHEN {re.escape(_name(name))} < (-?\d+\.?\d*E[+-]?\d+) THEN", formula)
+            return F.expr(bisection(_name(name), sorted(set(map(float, thresholds))), 0))
+
+        keys = [*map(interval, numerics), *map(F.col, categories)]
+        return cls(numerics, categories, {f"_like_{at}": key for at, key in enumerate(keys)})
+
+    def pays_for(self, rows: DataFrame) -> bool:
+        n_rows, n_classes = rows.agg(F.count("*"), F.approx_count_distinct(F.xxhash64(*self.keys.values()))).first()
+        return n_rows > GROUPING_COST_ROWS + CLASS_COST_ROWS * n_classes
+
+    def classes(self, rows: DataFrame) -> DataFrame:
+        """Each class with its keys, its levels, its ``_size`` and the least value of every numeric."""
+        keyed = rows.withColumns(self.keys).groupBy(*self.keys, *self.categories)
+        return spread(keyed.agg(F.count("*").alias("_size"), *(F.min(name).alias(name) for name in self.numerics)))
+
+
+def formula_predictions(rows: DataFrame, formula: str, likeness: Likeness, is_complete: Column) -> DataFrame:
+    """The rows with the formula's ``prediction``, which is null unless they are complete. Pass stored rows."""
+    if not likeness.pays_for(rows.where(is_complete)):
+        return rows.withColumn("prediction", F.when(is_complete, evaluated(formula)))
+    values = stage(likeness.classes(rows.where(is_complete)).select(*likeness.keys, evaluated(formula).alias("_value")))
+    joined = attach_stored(rows.withColumns(likeness.keys), values, list(likeness.keys), "left")
+    return joined.select(*rows.columns, F.when(is_complete, F.col("_value")).alias("prediction"))
+
+
+def mean_outputs(rows: DataFrame, trees: Sequence[TreeFormula], likeness: Likeness) -> DataFrame:
+    """Each tree's place in the list, and the mean of its formula over stored, complete rows."""
+    outputs = F.posexplode(evaluated(f"array({', '.join(tree.formula for tree in trees)})"))
+    classes = likeness.classes(rows) if likeness.pays_for(rows) else rows.withColumn("_size", F.lit(1))
+    return classes.select("_size", outputs).groupBy("pos").agg(F.expr("sum(_size * col) / sum(_size)"))
+
+
 def _sum(terms: Sequence[str]) -> str:
     """Halves in parentheses, as parsers limit the depth of an expression and a chain of sums is as deep as long."""
     middle = len(terms) // 2
