@@ -6,8 +6,12 @@ from collections import defaultdict
 from collections.abc import Iterator
 from itertools import count
 
+import numpy as np
+
 UNREACHED = (math.inf, math.inf)
 
+_TRACED_NODES = 256
+
 
 def _root(parent: dict, node):
     while parent[node] != node:
@@ -98,3 +102,43 @@ def trace(arrivals: dict, node) -> tuple:
         node, edge_id = arrivals[node]
         edges.append(edge_id)
     return node, edges[::-1]
+
+
+def flood(tails: np.ndarray, heads: np.ndarray, steps: np.ndarray, costs: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+    """``sweep`` to its end for several searches at once, along ways that are sorted by their tails.
+
+    ``costs`` has a row per search and is lowered in place; ``seeds`` are flat places in it. A cost is the complex
+    number of hops and length, which numpy orders as that pair. Returns the way by which each node is reached, or -1.
+    """
+    best, size = costs.reshape(-1), costs.shape[1]
+    starts, arrivals = np.searchsorted(tails, np.arange(size + 1)), np.full(best.size, -1, np.int32)
+    waiting, is_waiting = seeds, np.zeros(best.size, bool)
+    major = np.real if steps.real.any() else np.imag
+    floors, stride = major(costs).min(axis=1), 2 * np.median(major(steps))
+    while len(waiting):
+        # Only the nearest nodes go on, as the costs of the others may still fall.
+        ahead = major(best[waiting]) - floors[waiting // size]
+        is_near = ahead <= max(ahead.min() + stride, np.partition(ahead, len(ahead) // 8)[len(ahead) // 8])
+        near, waiting = waiting[is_near], waiting[~is_near]
+        is_waiting[near], nodes = False, near % size
+        degrees = starts[nodes + 1] - starts[nodes]
+        ways = np.arange(degrees.sum()) + np.repeat(starts[nodes + 1] - degrees.cumsum(), degrees)
+        places, offers = np.repeat(near - nodes, degrees) + heads[ways], np.repeat(best[near], degrees) + steps[ways]
+        while len(better := np.flatnonzero(offers < best[places])):
+            places, offers, ways = places[better], offers[better], ways[better]
+            arrivals[places] = ways
+            won = places[is_winner := arrivals[places] == ways]
+            waiting = np.append(waiting, won[~is_waiting[won]])
+            best[won], is_waiting[won] = offers[is_winner], True
+    return arrivals.reshape(costs.shape)
+
+
+def trace_ways(tails: np.ndarray, arrivals: np.ndarray, nodes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """``trace`` for some nodes of one search of ``flood``: each one's seed, and the ways from there."""
+    for first in range(0, len(nodes), _TRACED_NODES):
+        at, steps = nodes[first : first + _TRACED_NODES], []
+        while ((ways := arrivals[at]) >= 0).any():
+            steps.append(ways)
+            at = np.where(ways >= 0, tails[ways], at)
+        paths = np.array(steps[::-1], np.int32).reshape(len(steps), len(at)).T
+        yield from zip(at.tolist(), (path[path >= 0] for path in paths))

@@ -12,8 +12,11 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
+from itertools import batched, repeat
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -35,6 +38,9 @@ TARGETS_PER_LANE = 500_000
 # many nodes to let the neighbouring tiles find one. Each step multiplies that number.
 FIRST_BUDGET, BUDGET_GROWTH = 400, 8
 
+# A search that outlasts this many nodes floods its tile on arrays, together with others up to so many costs in all.
+LONG_SEARCH_NODES, FLOOD_COSTS = 3500, 2**20
+
 # A tile's margin has this many edges of a neighbour for each gate between the two, and at most the tile's own number.
 MARGIN_EDGES = 48
 
@@ -238,10 +244,10 @@ def _advance(
         f"""source {graph.node_type}, node {graph.node_type}, hops int, distance double, path array<bigint>,
         is_target boolean, tile {graph.edges.schema["tile"].dataType.simpleString()}"""
     )
-    arrow_schema = to_arrow_schema(schema)
+    arrow_schema, most_nodes = to_arrow_schema(schema), LONG_SEARCH_NODES
 
     def search_tile(searches: pa.Table, tile: pa.Table) -> pa.Table:
-        columns = [list(column) for column in zip(*_labels(searches, tile, sweep))]
+        columns = [list(column) for column in zip(*_labels(searches, tile, sweep, most_nodes))]
         return pa.table(columns, schema=arrow_schema) if columns else arrow_schema.empty_table()
 
     # Searches without a budget differ widely in cost.
@@ -251,24 +257,57 @@ def _advance(
     return with_tile.applyInArrow(search_tile, schema)
 
 
-def _labels(searches: pa.Table, tile: pa.Table, sweep: _Sweep) -> Iterator[tuple]:
+def _labels(searches: pa.Table, tile: pa.Table, sweep: _Sweep, most_nodes: int) -> Iterator[tuple]:
+    """Searches go node by node. Those that have not ended or paused within ``most_nodes`` start again together."""
     gates = set(tile["gate"].drop_null().to_pylist()) if "gate" in tile.column_names else set()
     edges = tile.select(_EDGE).drop_null().sort_by("edge_id")
-    ways = graphs.adjacency(*(column.to_numpy().tolist() for column in edges.columns))
+    ways, long = graphs.adjacency(*(column.to_numpy().tolist() for column in edges.columns)), []
     for search in searches.to_pylist():
         offered = sorted(tuple(seed.values()) for seed in search["seeds"])
         seeds = {node: ((hops, distance), path) for hops, distance, path, node in reversed(offered)}
         limit = tuple(search["limit"].values()) if search["limit"] else graphs.UNREACHED
-        targets, missing, arrivals = set(search["targets"] or []), search["n_targets"], {}
+        targets, missing, arrivals, labels = set(search["targets"] or []), search["n_targets"], {}, []
         budget = math.inf if search["limit"] or len(targets) == missing else sweep.budget
         costs = {node: cost for node, (cost, _) in seeds.items()}
         for visited, (node, cost) in enumerate(graphs.sweep(ways, costs, sweep.hop_cost, limit, arrivals)):
             if visited >= budget:
-                yield search["source"], None, *cost, [], False, search["tile"]
+                labels.append((search["source"], None, *cost, [], False, search["tile"]))
+                break
+            if visited >= most_nodes:
+                labels.clear()
+                long.append(search | {"seeds": seeds, "limit": limit, "targets": targets})
                 break
             if node in targets or node in gates:
                 seed, onward = graphs.trace(arrivals, node) if sweep.with_edges else (offered[0][-1], [])
-                yield search["source"], node, *cost, seeds[seed][1] + onward, node in targets, search["tile"]
+                labels.append((search["source"], node, *cost, seeds[seed][1] + onward, node in targets, search["tile"]))
                 missing -= node in targets
                 if not missing:
                     break
+        yield from labels
+    if long:
+        yield from _flood_labels(long, edges, sorted(ways), gates, sweep)
+
+
+def _flood_labels(searches: list[dict], edges: pa.Table, nodes: list, gates: set, sweep: _Sweep) -> Iterator[tuple]:
+    numbers = {node: at for at, node in enumerate(nodes)}
+    ends = np.transpose([pc.index_in(edges[end], pa.array(nodes, edges[end].type)).to_numpy() for end in "ab"])
+    order = ends.argsort(axis=None, kind="stable")
+    tails, heads, edge_ids = ends.take(order), ends.take(order ^ 1), edges["edge_id"].to_numpy()[order // 2]
+    steps = sweep.hop_cost + 1j * edges["length"].to_numpy()[order // 2]
+    for some in batched(searches, max(FLOOD_COSTS // len(nodes), 1)):
+        costs = np.repeat([[complex(*search["limit"])] for search in some], len(nodes), axis=1)
+        is_seed = np.zeros(costs.shape, bool)
+        for row, search in enumerate(some):
+            for node, (cost, _) in search["seeds"].items():
+                costs[row, numbers[node]], is_seed[row, numbers[node]] = complex(*cost), True
+        all_arrivals = graphs.flood(tails, heads, steps, costs, np.flatnonzero(is_seed))
+        for search, cost, arrivals, is_reached in zip(some, costs, all_arrivals, is_seed | (all_arrivals >= 0)):
+            targets = [numbers[node] for node in search["targets"]]
+            if is_reached[targets].sum() == search["n_targets"]:
+                is_reached = is_reached & (cost <= cost[targets].max())
+            places = np.array([at for at in map(numbers.get, search["targets"] | gates) if is_reached[at]], int)
+            traced = graphs.trace_ways(tails, arrivals, places)
+            paths = (search["seeds"][nodes[seed]][1] + edge_ids[ways].tolist() for seed, ways in traced)
+            for at, found, path in zip(places, cost[places].tolist(), paths if sweep.with_edges else repeat([])):
+                is_target = nodes[at] in search["targets"]
+                yield search["source"], nodes[at], int(found.real), found.imag, path, is_target, search["tile"]
