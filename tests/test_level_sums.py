@@ -59,3 +59,15 @@ def test_nodes_draw_their_terms_alike_however_the_rows_are_partitioned(spark, mo
     monkeypatch.setattr(level_sums, "MERGED_TASKS", 3)
     again = tree_training.fit_ensemble(on_grid(rows.repartition(3)), settings).nodes
     assert all(np.array_equal(again[name], column) for name, column in drawn.items())
+
+
+def test_a_forest_shares_its_aggregations_and_has_the_trees_of_mllib(spark, monkeypatch, small_is_large):
+    monkeypatch.setattr(tree_training, "TREES_PER_PASS", 6)
+    rows, settings = made_up_rows(spark, 6000), Settings(7, 3, None, min_leaf=200)
+    binned = on_grid(rows)
+    expected = tree_training.fit_ensemble(binned, settings, ["train"])
+    monkeypatch.setattr(tree_training, "SUMMED_FOREST_ROWS", 0)
+    monkeypatch.delattr(tree_training, "RandomForestRegressor")
+    sums = watch(monkeypatch, RDD, "treeReduce", id)
+    assert_same_trees(tree_training.fit_ensemble(binned, settings, ["train"]), expected, rows)
+    assert len(sums) == 4
