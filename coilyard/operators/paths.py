@@ -23,6 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from coilyard.kernels import graphs
+from coilyard.kernels.waves import spread_waves
 from coilyard.operators.graph import TiledGraph
 from coilyard.operators.partitioning import attach, broadcast_if_small, hash_blocks, spread
 from coilyard.workspace import checkpoint, release, run_together, stage, staged
@@ -41,6 +42,9 @@ FIRST_BUDGET, BUDGET_GROWTH = 400, 8
 # A search that outlasts this many nodes floods its tile on arrays, together with others up to so many costs in all.
 LONG_SEARCH_NODES, FLOOD_COSTS = 3500, 2**20
 
+# Searches for distances alone run on arrays from the start, together up to so many distances in all.
+WAVE_DISTANCES = 2**23
+
 # A tile's margin has this many edges of a neighbour for each gate between the two, and at most the tile's own number.
 MARGIN_EDGES = 48
 
@@ -247,7 +251,10 @@ def _advance(
     arrow_schema, most_nodes = to_arrow_schema(schema), LONG_SEARCH_NODES
 
     def search_tile(searches: pa.Table, tile: pa.Table) -> pa.Table:
-        columns = [list(column) for column in zip(*_labels(searches, tile, sweep, most_nodes))]
+        if sweep.hop_cost or sweep.with_edges or not len(searches):
+            columns = [list(column) for column in zip(*_labels(searches, tile, sweep, most_nodes))]
+        else:
+            columns = _distance_labels(searches, tile, sweep.budget)
         return pa.table(columns, schema=arrow_schema) if columns else arrow_schema.empty_table()
 
     # Searches without a budget differ widely in cost.
@@ -257,6 +264,35 @@ def _advance(
     return with_tile.applyInArrow(search_tile, schema)
 
 
+def _distance_labels(searches: pa.Table, tile: pa.Table, budget: float) -> list:
+    """The columns of ``_labels`` where neither hops nor paths are wanted, without a step per search, node or label."""
+    edges = tile.select(_EDGE).drop_null()
+    coded = pa.chunked_array([*edges["a"].chunks, *edges["b"].chunks]).combine_chunks().dictionary_encode()
+    nodes, tails = coded.dictionary, coded.indices.to_numpy().astype(np.intp)
+    order, starts = tails.argsort(), np.append(0, np.bincount(tails).cumsum())
+    ways = starts, np.roll(tails, len(edges))[order], np.tile(edges["length"], 2)[order]
+
+    def numbers(names: pa.ChunkedArray) -> np.ndarray:
+        return pc.index_in(names, nodes).to_numpy().astype(np.intp)
+
+    def rows(name: str) -> np.ndarray:
+        return np.repeat(np.arange(len(searches)), pc.list_value_length(searches[name]).fill_null(0))
+
+    offered = pc.list_flatten(searches["seeds"])
+    seeds = rows("seeds"), numbers(pc.struct_field(offered, "node")), pc.struct_field(offered, "distance").to_numpy()
+    targets = rows("targets"), numbers(pc.list_flatten(searches["targets"]))
+    gates = numbers(tile["gate"].drop_null()) if "gate" in tile.column_names else np.zeros(0, np.intp)
+    limits = pc.struct_field(searches["limit"], "distance").fill_null(math.inf).to_numpy()
+    has_all = np.bincount(targets[0], minlength=len(searches)) == searches["n_targets"].to_numpy()
+    budgets = np.where(has_all | np.isfinite(limits), math.inf, budget)
+    found = spread_waves(ways, gates, seeds, targets, has_all, limits, budgets, max(WAVE_DISTANCES // len(nodes), 1))
+    row, node, distance, is_target = map(np.concatenate, zip(*found))
+    source, home = searches.select(["source", "tile"]).take(row).columns
+    zeros = np.zeros(len(row) + 1, np.int32)
+    no_paths = pa.ListArray.from_arrays(zeros, pa.array([], pa.int64()))
+    return [source, nodes.take(pa.array(node, mask=node < 0)), zeros[1:], distance, no_paths, is_target, home]
+
+
 def _labels(searches: pa.Table, tile: pa.Table, sweep: _Sweep, most_nodes: int) -> Iterator[tuple]:
     """Searches go node by node. Those that have not ended or paused within ``most_nodes`` start again together."""
     gates = set(tile["gate"].drop_null().to_pylist()) if "gate" in tile.column_names else set()

@@ -35,8 +35,12 @@ def _snapped(spark: SparkSession, data_dir: str, nodes: DataFrame) -> DataFrame:
 def _network(spark: SparkSession, data_dir: str, tile_edges: int) -> tuple[TiledGraph, DataFrame]:
     """The road graph, and the delivery points snapped to it."""
     edges = read_edges(spark, data_dir)
-    nodes = checkpoint(roads.edge_nodes(edges))
-    return roads.road_graph(edges, tile_edges), checkpoint(_snapped(spark, data_dir, nodes))
+    graph, snapped = side_by_side(
+        spark,
+        lambda: roads.road_graph(edges, tile_edges).with_components(),
+        lambda: checkpoint(_snapped(spark, data_dir, checkpoint(roads.edge_nodes(edges)))),
+    )
+    return graph, snapped
 
 
 def geocode_addresses(spark: SparkSession, data_dir: str, matches: int = geocoding.MATCHES) -> DataFrame:

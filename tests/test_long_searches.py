@@ -56,3 +56,36 @@ def test_floods_carry_paths_from_tile_to_tile(spark, monkeypatch):
     pairs = spark.createDataFrame([(at, node) for at in wanted for node in wanted[at]], "source long, node long")
     expected = sorted(label[:5] for label in paths._labels(searches(wanted), tile, paths._Sweep(0, True), math.inf))
     assert rows_of(paths.shortest_paths(graph, pairs, with_edges=True)) == expected
+
+
+def distance_labels(wanted: pa.Table, tile: pa.Table, budget: float = math.inf) -> list[tuple]:
+    columns = pa.table(paths._distance_labels(wanted, tile, budget), names=list("abcdefg"))
+    return list(zip(*columns.to_pydict().values()))
+
+
+@pytest.mark.parametrize("lengths", [None, [0.0, 1.0, 1.0, 2.0], [0.0]])
+@pytest.mark.parametrize("limit", [None, {"hops": 0, "distance": 3.0}, {"hops": 0, "distance": 900.0}])
+def test_waves_give_the_distances_of_single_searches(monkeypatch, lengths, limit):
+    monkeypatch.setattr(paths, "WAVE_DISTANCES", 7 * 225)
+    tile, wanted = lattice(15, lengths), searches({at: [*{at, at // 2, at * 7 % 225}] for at in range(225)}, limit)
+    expected = paths._labels(wanted, tile, paths._Sweep(0, False), math.inf)
+    assert sorted(distance_labels(wanted, tile)) == sorted(expected)
+
+
+def test_a_paused_wave_reports_all_gates_up_to_its_pause():
+    tile = pa.concat_tables([lattice(15), pa.table({"gate": range(0, 225, 2)})], promote_options="default")
+    wanted = searches({0: [2]}).set_column(3, "n_targets", pa.array([2]))
+    *labels, pause = distance_labels(wanted, tile, budget=40)
+    unpaused = sorted(paths._labels(wanted, tile, paths._Sweep(0, False), math.inf))
+    assert pause[1] is None and 10 < len(labels) < len(unpaused)
+    assert sorted(labels) == [label for label in unpaused if label[3] <= pause[3]]
+
+
+def test_distances_across_tiles_are_never_sought_node_by_node(spark, monkeypatch):
+    tile, wanted = lattice(20), {0: [399, 7], 390: [19], 200: [201]}
+    expected = sorted(label[:5] for label in paths._labels(searches(wanted), tile, paths._Sweep(0, False), math.inf))
+    monkeypatch.delattr(graphs, "sweep")
+    monkeypatch.setattr(paths, "FIRST_BUDGET", 30)
+    graph = TiledGraph(spark.createDataFrame(tile).selectExpr("a DIV 140 AS tile", "*"))
+    pairs = spark.createDataFrame([(at, node) for at in wanted for node in wanted[at]], "source long, node long")
+    assert rows_of(paths.shortest_paths(graph, pairs)) == expected
